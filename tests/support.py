@@ -3,8 +3,7 @@
 import math
 import os
 from collections.abc import Iterable
-from datetime import datetime, timezone
-from functools import cache
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
@@ -16,11 +15,15 @@ from trendspark.sources.schemas import TABLES
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+def day(number: int) -> date:
+    """A day counted from the start of January 2025, so that ``day(29)`` is the default production date."""
+    return date(2025, 1, 1) + timedelta(days=number - 1)
+
+
 def data_folder(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
-@cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     connection = duckdb.connect()

@@ -62,7 +62,7 @@ def publish_extract(rows: DataFrame, kind: str, runs: DataFrame, release: Releas
         if extract.name not in current:
             retire(extract)
     # A part file's folder is its CSV. The name is escaped once by the layout and once more as a URI.
-    file_name = F.url_decode(F.url_decode(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))))
+    file_name = F.url_decode(F.url_decode(F.split_part(F.input_file_name(), F.lit("/"), F.lit(-2))))
     return read_outputs(rows.sparkSession, written.values(), dict(rows.dtypes)).select(file_name.alias("file_name"), "*")
 
 

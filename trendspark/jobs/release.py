@@ -140,7 +140,7 @@ class _Build:
             if last.has(self.request.fingerprint) and not last.has(STEPS[-1]):
                 return last
         if not self.request.overwrite and self.release.internal.children():
-            raise OutputExists(f"{self.release.folder} is already published; set overwrite to replace it")
+            raise OutputExists(self.release.folder)
         return _Journal(self.release.builds / stamp())
 
     def _run_step(self, step: str) -> None:
@@ -170,7 +170,8 @@ class _Build:
 
     @property
     def _published_runs(self) -> DataFrame:
-        return read_output(self.release.metadata, {"job_id": "string", "task_id": "string", "run_at": "timestamp"})
+        columns = {**dict.fromkeys([*TASK_KEY, "disease"], "string"), "run_at": "timestamp"}
+        return read_output(self.release.metadata, columns)
 
     def _merge(self, kind: str, flawed: str) -> None:
         strict = self.request.strict

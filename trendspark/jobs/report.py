@@ -83,7 +83,7 @@ def publish_report(
 
     summaries = read_output(release.summaries)
     previous, current = (snapshot_of(snapshots, day) for day in compared)
-    charts = review.review_inputs(summaries, current, previous, report_date)
+    charts = review.ReviewInputs(summaries, current, previous, report_date)
 
     def write(table: str, rows: DataFrame) -> None:
         _publish_table(rows, release.report, table, diseases, overwrite=overwrite, even_if_empty=diseases)

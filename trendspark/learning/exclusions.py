@@ -2,10 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +39,14 @@ def score_withholding(
     )
     runs = runs.fillna({name: mean or 0.0 for name, mean in zip(features, means)})
 
+    p_withheld = F.lit((n_withheld + 1) / (n_past + 2))
     if 0 < n_withheld < n_past:
+        examples = runs.where(is_past).select("label", array_to_vector(F.array(*features)).alias("features"))
         # The measures largely tell the same story, so a firm penalty steadies the fit at little cost.
-        regression = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4)
-        model = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression])
-        scored = model.fit(runs.where(is_past)).transform(runs.where(~is_past))
-        p_withheld = vector_to_array(F.col("probability"))[1]
-    else:
-        scored, p_withheld = runs.where(~is_past), F.lit((n_withheld + 1) / (n_past + 2))
-    return scored.select(*SERIES_KEY, *TASK_KEY, p_withheld.alias("p_withheld"))
+        model = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4).fit(examples)
+        terms = [weight * F.col(name) for name, weight in zip(features, model.coefficients.toArray().tolist())]
+        p_withheld = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return runs.where(~is_past).select(*SERIES_KEY, *TASK_KEY, p_withheld.alias("p_withheld"))
 
 
 def _features() -> dict[str, Column]:

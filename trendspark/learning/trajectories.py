@@ -1,5 +1,7 @@
 """Group runs by the shape of their recent Rt curve, so that a few typical curves stand for thousands."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +46,12 @@ def cluster_trajectories(
     centres, _ = _mean_curves(assigned.withColumn("moved", F.lit(False)), days)
 
     for _ in range(max_iterations if centres else 0):
-        proposed = assigned.withColumns({"cluster": _nearest(centres), "earlier": F.col("cluster")})
+        nearest = _nearest(centres)
+        proposed = assigned.withColumns({"cluster": nearest, "earlier": F.col("cluster")})
         next_centres, share_moved = _mean_curves(proposed.withColumn("moved", F.expr("cluster != earlier")), days)
         if share_moved <= tolerance:
             break
-        assigned, centres = curves.withColumn("cluster", _nearest(centres)), next_centres
+        assigned, centres = curves.withColumn("cluster", nearest), next_centres
 
     own_centre = _as_column(centres)[F.col("cluster")]
     return assigned.select(*RUN_KEY, "mean_rt", "cluster", F.sqrt(_squared_distance(own_centre)).alias("distance"))
@@ -65,7 +68,8 @@ def _mean_curves(assigned: DataFrame, days: int) -> tuple[Centres, float]:
 
 
 def _as_column(centres: Centres) -> Column:
-    return F.map_from_arrays(F.lit(list(centres)), F.lit(list(centres.values()))).cast("map<int, array<double>>")
+    """The centres as one constant, so that every iteration reuses the same generated code."""
+    return F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>").cast("map<int, array<double>>")
 
 
 def _squared_distance(centre: Column) -> Column:

@@ -17,32 +17,28 @@ COVERAGE_SCHEMA = (
 
 
 def coverage_fit(iterations: int):
-    """Fit facility sizes and day levels in turn to the cells of one series."""
+    """Fit facility sizes and day levels in turn to the cells of some whole series."""
 
     def ratio(numerators, denominators):
         return np.divide(numerators, denominators, out=np.zeros(len(numerators)), where=denominators != 0)
 
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
-        facility, _ = pd.factorize(cells["facility_id"])
-        day, dates = pd.factorize(cells["reference_date"])
-        visits = cells["visits"].to_numpy()
-        day_visits = np.zeros(len(dates), dtype=np.int64)
-        np.add.at(day_visits, day, visits)
-        facility_visits = np.bincount(facility, visits)
-        sizes = np.ones(len(facility_visits))
+        cells = cells.assign(series=cells.groupby(["geo_value", "disease"]).ngroup())
+        by_facility, by_day = cells.groupby(["series", "facility_id"]), cells.groupby(["series", "reference_date"])
+        facility, day = by_facility.ngroup().to_numpy(), by_day.ngroup().to_numpy()
+        facilities = by_facility["visits"].sum().reset_index()
+        days = by_day.agg(
+            geo_value=("geo_value", "first"),
+            disease=("disease", "first"),
+            n_reporting=("visits", "size"),
+            visits=("visits", "sum"),
+        ).reset_index()
+        sizes = np.ones(len(facilities))
         for _ in range(iterations):
-            levels = ratio(day_visits, np.bincount(day, sizes[facility]))
-            sizes = ratio(facility_visits, np.bincount(facility, levels[day]))
-        return pd.DataFrame(
-            {
-                "geo_value": cells["geo_value"].iat[0],
-                "disease": cells["disease"].iat[0],
-                "reference_date": dates,
-                "n_reporting": np.bincount(day),
-                "visits": day_visits,
-                "adjusted_visits": levels * sizes.sum(),
-            }
-        )
+            levels = ratio(days["visits"].to_numpy(), np.bincount(day, sizes[facility]))
+            sizes = ratio(facilities["visits"].to_numpy(), np.bincount(facility, levels[day]))
+        capacity = np.bincount(facilities["series"], sizes)
+        return days.assign(adjusted_visits=levels * capacity[days["series"]]).drop(columns="series")
 
     return fit
 

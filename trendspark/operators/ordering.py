@@ -16,21 +16,25 @@ from trendspark.functions.numbers import interpolate, quantile_position, sorted_
 from trendspark.operators.joins import broadcast_if_small, join_null_safe
 from trendspark.settings import GROUP_ROWS
 
+# How many rows of a group at the size limit the size estimate sees, which makes it good to about 3%.
+_PROBED_ROWS = 1000
+
 
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
     """Unite ``compute(small groups, False)`` with ``compute(large groups, True)``.
 
-    The flag tells ``compute`` whether it must spread each group over tasks. Counting the groups reads
-    only their keys and shuffles one row per group and partition.
+    The flag tells ``compute`` whether it must spread each group over tasks. Sizes are only estimated,
+    since they merely pick the route: every row takes exactly one of the two, and both are exact.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large = materialize(sizes.where(F.col("_size") > GROUP_ROWS.of(rows.sparkSession)).select(*keys))
-    n_large = large.count()
-    if n_large == 0:
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _PROBED_ROWS / limit)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > limit).select(*keys))
+    if large.isEmpty():
         return compute(rows, False)
-    large = broadcast_if_small(large, n_large)
+    large = broadcast_if_small(large)
     in_one_task = compute(join_null_safe(rows, large, keys, "left_anti"), False)
     return in_one_task.unionByName(compute(join_null_safe(rows, large, keys, "left_semi"), True))
 
@@ -38,16 +42,16 @@ def by_group_size(
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str], spread: bool
 ) -> DataFrame:
-    """Sum ``weights`` per distinct ``keys`` and ``order``, and accumulate them in that order per group.
+    """Accumulate ``weights`` per group in ascending ``order``; other columns are dropped.
 
     Each weight ``w`` gains ``w_through``, its sum up to and including the row, and ``w_total``, its sum
-    over the group. With ``spread`` no task holds more than a range of a group.
+    over the group. With ``spread`` no task holds more than a range of a group, and rows that tie in
+    ``order`` are merged into one with their summed weights.
     """
-    sums = [F.sum(weight).alias(weight) for weight in weights]
     if not spread:
-        merged = rows.repartition(*keys).groupBy(*keys, *order).agg(*sums)
-        return _accumulate(merged, keys, order, weights)
+        return _accumulate(rows.select(*keys, *order, *weights), keys, order, weights)
 
+    sums = [F.sum(weight).alias(weight) for weight in weights]
     merged = rows.groupBy(*keys, *order).agg(*sums)
     # The checkpoint pins each row to its range, since the ranges are read twice.
     ranges = materialize(merged.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
@@ -126,8 +130,8 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], column: str, name: str
 def place_among_baseline(rows: DataFrame, keys: Sequence[str], owner: Sequence[str], spread: bool) -> DataFrame:
     """Tell where each ``value`` stands among the values of its group that are flagged ``is_baseline``.
 
-    Gives one row per group, owner and distinct value that is not baseline, with ``n`` (its repeats),
-    ``n_below`` and ``n_up_to`` (baseline values less than it, and less or equal) and ``n_baseline``.
+    Gives the other values with their ``owner``, ``n`` (how many equal ones the row stands for), ``n_below``
+    and ``n_up_to`` (baseline values less than it, and less or equal) and ``n_baseline``.
     One ordered pass serves all owners, so no pair is formed and the baseline is not copied to each.
     """
     # A baseline value is counted once just before equal values and once just after them. That settles

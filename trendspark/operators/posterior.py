@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendspark.checkpoints import materialize
 from trendspark.functions import bits
 from trendspark.functions.numbers import is_finite
+from trendspark.operators.joins import broadcast_if_small
 from trendspark.operators.ordering import by_group_size, exact_quantiles, place_among_baseline, running_totals
 from trendspark.operators.runs import distinct_tasks, label_by_run, weekly_winners
 from trendspark.operators.summaries import is_variable
@@ -60,12 +61,13 @@ def regional_nowcast(runs: DataFrame, samples: DataFrame, shapes: DataFrame) ->
     """
     region_day = ["production_date", "disease", "region_code", "reference_date"]
     regions = shapes.where(F.col("region_code").isNotNull()).select("geo_value", "region_code").distinct()
-    members = runs.join(regions, "geo_value")
+    members = broadcast_if_small(materialize(runs.join(regions, "geo_value").select(*TASK_KEY, *RUN_KEY, "region_code")))
     draws = finite_draws(samples, NOWCAST)
 
-    cells = draws.groupBy(*TASK_DAY, "_draw").agg(F.max("value").alias("value"))
     totals = (
-        label_by_run(cells, members, "region_code")
+        label_by_run(draws, members, "region_code")
+        .groupBy(*region_day, "_draw", "geo_value")
+        .agg(F.max("value").alias("value"))
         .groupBy(*region_day, "_draw")
         .agg(F.sum("value").alias("total"), F.count("*").alias("n_places"))
     )
@@ -115,20 +117,21 @@ def rerun_shift(metadata: DataFrame, samples: DataFrame) -> DataFrame:
         .select(*TASK_KEY, *winner_key, is_winner.alias("is_baseline"))
     )
     contested = tasks.join(tasks.where(~F.col("is_baseline")).select(*winner_key).distinct(), winner_key)
+    contested = broadcast_if_small(materialize(contested))
     draws = materialize(finite_draws(samples, RT).select(*TASK_DAY, "value").join(contested, TASK_KEY))
 
     def distances(part: DataFrame, spread: bool) -> DataFrame:
-        # The old distribution is flat between its own values, so the widest gap lies at one of them or
-        # just before it. The winner's values therefore need not be copied to each task it replaced.
+        # The old distribution is flat between its own values, so it leads most at one of them and lags
+        # most just before one. The winner's values therefore need not be copied to each task it replaced.
         keys = [*TASK_DAY, *winner_key, "n_baseline"]
         placed = place_among_baseline(part, winner_day, TASK_KEY, spread).where(F.col("n_baseline") > 0)
         steps = running_totals(placed, keys, ["value", "n_below", "n_up_to"], ["n"], spread)
         n_old, n_new = F.col("n_total"), F.col("n_baseline")
-        gap_at = F.col("n_through") / n_old - F.col("n_up_to") / n_new
-        gap_before = (F.col("n_through") - F.col("n")) / n_old - F.col("n_below") / n_new
+        lead_at = F.col("n_through") / n_old - F.col("n_up_to") / n_new
+        lag_before = F.col("n_below") / n_new - (F.col("n_through") - F.col("n")) / n_old
         return steps.groupBy(*keys).agg(
             (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("old_mean"),
-            F.max(F.greatest(F.abs(gap_at), F.abs(gap_before))).alias("ks_distance"),
+            F.max(F.greatest(lead_at, lag_before)).alias("ks_distance"),
         )
 
     new_means = draws.where("is_baseline").groupBy(*winner_day).agg(F.avg("value").alias("new_mean"))
@@ -233,4 +236,4 @@ def choose_draws(samples: DataFrame, per_task: int = 10, seed: int = 42) -> Data
 
 def rows_of_draws(samples: DataFrame, chosen: DataFrame) -> DataFrame:
     """Every row of the chosen curves, with all columns."""
-    return samples.join(chosen.select(*CURVE_KEY), CURVE_KEY, "left_semi")
+    return samples.join(chosen.select(*CURVE_KEY), CURVE_KEY, "left_semi").to(samples.schema)

@@ -14,6 +14,7 @@ from trendspark.operators import kernels
 from trendspark.operators.joins import broadcast_if_small
 from trendspark.operators.ordering import by_group_size
 from trendspark.operators.snapshots import SNAPSHOT_DAY, clean_snapshot, date_array
+from trendspark.settings import GROUP_ROWS
 from trendspark.vocabulary import DAY_KEY, LOOKBACK_DAYS, SERIES_KEY, WEEK_DAYS
 
 SKETCH_COLUMNS = {
@@ -71,18 +72,20 @@ def with_baseline(counts: DataFrame, radius_days: int = WEEK_DAYS, min_neighbour
 
     Medians keep one spike from hiding the next. Counts with too few neighbours are left out.
     """
-    series = Window.partitionBy("report_date", *SERIES_KEY).orderBy(F.unix_date("reference_date"))
+    series = Window.partitionBy(*SERIES_KEY, "report_date").orderBy(F.unix_date("reference_date"))
     visits = F.collect_list(F.col("visits").cast("double"))
-    around = F.concat(visits.over(series.rangeBetween(-radius_days, -1)), visits.over(series.rangeBetween(1, radius_days)))
+    before, after = series.rangeBetween(-radius_days, -1), series.rangeBetween(1, radius_days)
+    surrounded = counts.withColumn("neighbours", F.concat(visits.over(before), visits.over(after)))
+    centred = _with_median(surrounded.where(F.size("neighbours") >= min_neighbours), F.col("neighbours"), "baseline")
     distances = F.transform("neighbours", lambda count: F.abs(count - F.col("baseline")))
-    return (
-        counts.withColumn("neighbours", F.sort_array(around))
-        .where(F.size("neighbours") >= min_neighbours)
-        .withColumn("baseline", sorted_quantile(F.col("neighbours"), 0.5))
-        .withColumn("distances", F.sort_array(distances))
-        .withColumn("spread", sorted_quantile(F.col("distances"), 0.5))
-        .drop("neighbours", "distances")
-    )
+    return _with_median(centred, distances, "spread").drop("neighbours")
+
+
+def _with_median(rows: DataFrame, values: Column, name: str) -> DataFrame:
+    # Going through a one-row generator sorts once. From a plain projection Spark would copy the sort
+    # into every use of the median in a later filter.
+    ordered = rows.withColumn("_sorted", F.explode(F.array(F.sort_array(values))))
+    return ordered.withColumn(name, F.explode(F.array(sorted_quantile(F.col("_sorted"), 0.5)))).drop("_sorted")
 
 
 def spike_flags(counts: DataFrame, tolerance: float = 5.0) -> DataFrame:
@@ -128,11 +131,14 @@ def coverage_adjusted_counts(visits: DataFrame, iterations: int = 10) -> DataFra
         .groupBy(*DAY_KEY, "facility_id")
         .agg(F.sum("value").alias("visits"))
     )
+    # Small series are fitted many at a time, in bundles of about the size that one task may hold.
+    n_bundles = 1 + cells.count() // GROUP_ROWS.of(cells.sparkSession)
 
     def fit(part: DataFrame, spread: bool) -> DataFrame:
         if spread:
             return _fit_coverage_across_tasks(part, iterations)
-        return part.groupBy(*SERIES_KEY).applyInPandas(kernels.coverage_fit(iterations), kernels.COVERAGE_SCHEMA)
+        bundles = part.groupBy(F.pmod(F.xxhash64(*SERIES_KEY), n_bundles))
+        return bundles.applyInPandas(kernels.coverage_fit(iterations), kernels.COVERAGE_SCHEMA)
 
     return by_group_size(cells, SERIES_KEY, fit)
 

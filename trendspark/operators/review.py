@@ -4,8 +4,8 @@ Every function works on all places and diseases at once.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,22 +34,32 @@ MEDIAN = "Median"
 RT_SERIES_WIDTHS = {MEDIAN: INNER_WIDTH, "50% Width": INNER_WIDTH, "95% Width": OUTER_WIDTH}
 
 
-class ReviewInputs(NamedTuple):
-    observations: DataFrame
-    intervals: DataFrame
-    ribbons: DataFrame
+@dataclass(frozen=True)
+class ReviewInputs:
+    """The data of the visit charts, from merged summaries and the snapshots of this week and last."""
 
+    summaries: DataFrame
+    current: DataFrame
+    previous: DataFrame
+    report_date: date
 
-def review_inputs(summaries: DataFrame, current: DataFrame, previous: DataFrame, report_date: date) -> ReviewInputs:
-    """The data of the visit charts, from merged summaries and the snapshots of this week and last."""
-    counts = snapshot_revisions(current, previous, report_date)
-    # The visit rows end on the same day as the observations, and are far cheaper to ask.
-    observed = clean_snapshot(current, lookback_start(F.lit(report_date)))
-    return ReviewInputs(
-        observations=attach_estimates(counts, pivot_summaries(summaries, POINT_KEY)),
-        intervals=interval_rows(pivot_summaries(summaries), observed),
-        ribbons=interval_ribbons(summaries, observed),
-    )
+    @property
+    def observations(self) -> DataFrame:
+        counts = snapshot_revisions(self.current, self.previous, self.report_date)
+        return attach_estimates(counts, pivot_summaries(self.summaries, POINT_KEY))
+
+    @property
+    def intervals(self) -> DataFrame:
+        return interval_rows(pivot_summaries(self.summaries), self._visits)
+
+    @property
+    def ribbons(self) -> DataFrame:
+        return interval_ribbons(self.summaries, self._visits)
+
+    @property
+    def _visits(self) -> DataFrame:
+        """These end on the same day as the observations, and are far cheaper to ask for it."""
+        return clean_snapshot(self.current, lookback_start(F.lit(self.report_date)))
 
 
 def attach_estimates(counts: DataFrame, wide: DataFrame) -> DataFrame:

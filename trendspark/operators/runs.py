@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.labels import artifact_path, first_that_applies
 from trendspark.functions.times import as_utc, parse_run_at, utc_date
 from trendspark.problems import report
+from trendspark.settings import LISTED_JOBS
 from trendspark.vocabulary import RUN_KEY, SERIES_KEY, TASK_KEY
 
 Layout = Callable[[Column, str, Column], Column]
@@ -94,6 +95,17 @@ def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.join(runs.select(*TASK_KEY), TASK_KEY, "left_semi")
 
 
+def in_jobs_of(runs: DataFrame) -> Column:
+    """A filter that holds for every row of these runs, and that lets a scan skip other weeks' data.
+
+    Unlike a join, a list of job ids reaches partition pruning and Parquet's row-group filters. If there are
+    too many jobs to list, the filter lets everything through.
+    """
+    limit = LISTED_JOBS.of(runs.sparkSession)
+    jobs = [row.job_id for row in job_ids(runs).take(limit + 1)]
+    return F.col("job_id").isin(jobs) if len(jobs) <= limit else F.lit(True)
+
+
 def label_by_run(rows: DataFrame, runs: DataFrame, *extra: str) -> DataFrame:
     """Keep the rows of these runs, with production date, place, disease and ``extra`` from the metadata."""
     labels = runs.select(*TASK_KEY, *RUN_KEY, *extra)

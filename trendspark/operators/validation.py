@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendspark.checkpoints import materialize
 from trendspark.functions import bits
 from trendspark.functions.labels import all_that_apply, first_that_applies
-from trendspark.functions.numbers import finite, has_width, is_finite
+from trendspark.functions.numbers import finite, has_width, is_finite, total
 from trendspark.operators.joins import broadcast_if_small, join_null_safe, stack
 from trendspark.operators.publication import flag_excluded
 from trendspark.operators.summaries import is_variable
@@ -73,7 +73,7 @@ def summary_totals(summaries: DataFrame, *labels: str) -> DataFrame:
 def validate_samples(samples: DataFrame) -> Validation:
     """Per task and variable, count bad values, repeated or conflicting cells, and holes in the curves.
 
-    A first pass reduces every curve to the set of its days. Only the curves that it finds at fault are
+    A first pass reduces every curve to the set of its days. Only the curves with more rows than days are
     then examined cell by cell, so clean draws are never shuffled.
     """
     group = [*TASK_KEY, "_variable"]
@@ -84,8 +84,9 @@ def validate_samples(samples: DataFrame) -> Validation:
     bad_counts = [f"n_{fault}" for fault in bad_values]
 
     offset = F.pmod(F.unix_date("reference_date"), bits.MAX_BITS)
+    in_blocks = samples.withColumn("_block", F.date_sub("reference_date", offset))
     blocks = materialize(
-        samples.groupBy(*curve, F.date_sub("reference_date", offset).alias("block")).agg(
+        in_blocks.groupBy(*curve, "_block").agg(
             F.count("*").alias("n_rows"),
             F.bit_count(F.bit_or(bits.bit(offset))).alias("n_cells"),
             *[F.count_if(rule).alias(f"n_{fault}") for fault, rule in bad_values.items()],
@@ -94,8 +95,12 @@ def validate_samples(samples: DataFrame) -> Validation:
         )
     )
     repeats = F.col("n_rows") - F.col("n_cells")
-    flawed_curves = blocks.where(F.greatest(repeats, *bad_counts) > 0).select(*curve)
-    suspects = materialize(samples.join(broadcast_if_small(flawed_curves), curve, "left_semi"))
+    repeating = blocks.where(repeats > 0).select(*curve, "_block", F.lit(True).alias("_repeating"))
+    suspects = materialize(
+        in_blocks.join(broadcast_if_small(repeating), [*curve, "_block"], "left")
+        .where(F.greatest("_repeating", *bad_values.values()))
+        .drop("_block", "_repeating")
+    )
     repeated = (
         suspects.groupBy(*cell)
         .agg(F.count("*").alias("_copies"), (F.min(finite("value")) < F.max(finite("value"))).alias("_conflict"))
@@ -129,51 +134,47 @@ def validate_summaries(summaries: DataFrame) -> Validation:
 
     numbers = {"value": "value", "lower": "_lower", "upper": "_upper"}
     cells = summaries.groupBy(*cell).agg(
-        F.count("*").alias("n_rows"),
-        *[F.count_if(rule).alias(f"n_{fault}") for fault, rule in row_faults.items()],
+        (F.count("*") - 1).alias("_repeats"),
         *[F.min(F.when(complete, F.col(column))).alias(f"min_{name}") for name, column in numbers.items()],
         *[F.max(F.when(complete, F.col(column))).alias(f"max_{name}") for name, column in numbers.items()],
     )
     widths = Window.partitionBy(*day).orderBy("_width")
     narrower = widths.rowsBetween(Window.unboundedPreceding, -1)
     all_widths = widths.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    exceeded = (F.min("min_lower").over(narrower) < F.col("max_lower")) | (
-        F.max("max_upper").over(narrower) > F.col("min_upper")
-    )
-    flagged = materialize(
-        cells.withColumn("exceeded", exceeded).select(
+    undercut = F.min("min_lower").over(narrower) < F.col("max_lower")
+    overtopped = F.max("max_upper").over(narrower) > F.col("min_upper")
+    flawed_cells = materialize(
+        cells.withColumn("exceeded", undercut | overtopped)
+        .select(
             *cell,
-            "n_rows",
-            "n_incomplete",
-            "n_disordered",
-            (F.row_number().over(widths) == 1).alias("opens_day"),
-            (F.col("n_rows") > 1).alias("_repeat"),
+            "_repeats",
             (F.min("min_value").over(all_widths) < F.max("max_value").over(all_widths)).alias("_median_conflict"),
             F.max("exceeded").over(all_widths).alias("_not_nested"),
         )
+        .where((F.col("_repeats") > 0) | F.col("_median_conflict") | F.col("_not_nested"))
     )
 
-    flags = ["_repeat", "_median_conflict", "_not_nested"]
-    flawed_cells = broadcast_if_small(flagged.where(F.greatest(*flags)).select(*cell, *flags))
     faults = {
         **row_faults,
-        "repeat": F.col("_repeat"),
+        "repeat": F.col("_repeats") > 0,
         "median_conflict": complete & F.col("_median_conflict"),
         "not_nested": complete & F.col("_not_nested"),
     }
-    offending = _with_reason(join_null_safe(summaries, flawed_cells, cell, "left"), faults).drop(*flags)
-
-    problems = {
-        "n_repeats": F.sum(F.col("n_rows") - 1),
-        "n_incomplete": F.sum("n_incomplete"),
-        "n_disordered": F.sum("n_disordered"),
-        "n_median_conflicts": F.count_if(F.col("opens_day") & F.col("_median_conflict")),
-        "n_not_nested": F.count_if(F.col("opens_day") & F.col("_not_nested")),
-    }
-    report = flagged.groupBy(*TASK_KEY).agg(
-        F.sum("n_rows").alias("n_rows"), *[count.alias(name) for name, count in problems.items()]
+    examined = join_null_safe(summaries, broadcast_if_small(flawed_cells), cell, "left")
+    offending = _with_reason(examined, faults).drop("_repeats", "_median_conflict", "_not_nested")
+
+    row_counts = summaries.groupBy(*TASK_KEY).agg(
+        F.count("*").alias("n_rows"), *[F.count_if(rule).alias(f"n_{fault}") for fault, rule in row_faults.items()]
+    )
+    day_counts = flawed_cells.groupBy(*day).agg(
+        F.sum("_repeats").alias("n_repeats"),
+        F.max(F.col("_median_conflict").cast("int")).alias("n_median_conflicts"),
+        F.max(F.col("_not_nested").cast("int")).alias("n_not_nested"),
     )
-    return Validation(_verdict(report, TASK_KEY, list(problems)), offending)
+    problems = ["n_repeats", "n_incomplete", "n_disordered", "n_median_conflicts", "n_not_nested"]
+    sums = [total(name).alias(name) for name in ["n_rows", *problems]]
+    report = stack([row_counts, day_counts]).groupBy(*TASK_KEY).agg(*sums)
+    return Validation(_verdict(report, TASK_KEY, problems), offending)
 
 
 def with_diagnostics(runs: DataFrame, diagnostics: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from trendspark.operators import geography
 from trendspark.operators.runs import weekly_winners
 from trendspark.operators.trends import current_trends
-from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek
+from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
 from trendspark.sources.tables import Tables
 
 
 def trend_map_table(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Give every map shape the week's trend band and colour, white where there is no estimate."""
-    tables = Tables(spark, data_dir)
-    trends = current_trends(week.runs(tables.metadata), tables.summaries, tables.samples)
+    tables = WeekTables(spark, data_dir, week)
+    trends = current_trends(tables.runs, tables.summaries, tables.samples)
     return geography.map_table(tables.shapes, trends)
 
 
@@ -34,13 +34,13 @@ def growing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_to_growth(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Tell for every shape how many borders lie between it and the week's nearest growing one."""
-    tables = Tables(spark, data_dir)
-    trends = current_trends(week.runs(tables.metadata), tables.summaries, tables.samples)
+    tables = WeekTables(spark, data_dir, week)
+    trends = current_trends(tables.runs, tables.summaries, tables.samples)
     return geography.distance_to_growth(trends, tables.shapes, tables.borders)
 
 
 def smooth_rt_over_borders(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Steady the noisy Rt of small areas on the eve of the report date by blending it with their neighbours'."""
-    tables = Tables(spark, data_dir)
+    tables = WeekTables(spark, data_dir, week)
     eve = week.report_date - timedelta(days=1)
-    return geography.smooth_rt(week.runs(tables.metadata), tables.summaries, tables.shapes, tables.borders, eve)
+    return geography.smooth_rt(tables.runs, tables.summaries, tables.shapes, tables.borders, eve)

@@ -8,7 +8,7 @@ from trendspark.learning.exclusions import score_withholding
 from trendspark.learning.recalibration import fit_recalibration
 from trendspark.learning.trajectories import cluster_trajectories
 from trendspark.operators.runs import weekly_winners
-from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek
+from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
 from trendspark.sources.tables import Tables
 
 
@@ -37,5 +37,5 @@ def cluster_rt_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_anomalous_series(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Rank the week's series by how odd their counts, revisions and model fit look together, and say why."""
-    tables = Tables(spark, data_dir)
-    return score_signals(series_signals(week.runs(tables.metadata), tables.summaries, tables.snapshots, week.report_date))
+    tables = WeekTables(spark, data_dir, week)
+    return score_signals(series_signals(tables.runs, tables.summaries, tables.snapshots, week.report_date))

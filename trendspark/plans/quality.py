@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendspark.operators import model_fit, validation
 from trendspark.operators.runs import weekly_winners
 from trendspark.operators.snapshots import place_counts, settled_counts, snapshot_of
-from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek
+from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
 from trendspark.sources.locations import output_folder
 from trendspark.sources.schemas import TASK_SAMPLES, TASK_SUMMARIES, require_columns
 from trendspark.sources.sinks import publish
@@ -50,9 +50,9 @@ def model_input_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_priority_ranking(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Rank the week's series by how often reported visits leave the model's 95% interval, worst first."""
-    tables = Tables(spark, data_dir)
+    tables = WeekTables(spark, data_dir, week)
     counts = place_counts(snapshot_of(tables.snapshots, week.report_date))
-    return model_fit.review_priorities(week.runs(tables.metadata), tables.summaries, counts)
+    return model_fit.review_priorities(tables.runs, tables.summaries, counts)
 
 
 def nowcast_interval_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from trendspark.operators import publication
 from trendspark.operators.production_index import current_index, sort_index
 from trendspark.operators.requests import resolve_requests
 from trendspark.operators.runs import RunWindow, for_production_date, select_runs, weekly_winners
-from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek
+from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
 from trendspark.sources.index_files import IndexFiles
 from trendspark.sources.locations import Location, output_folder
 from trendspark.sources.model_store import TableStore
@@ -61,7 +61,7 @@ def patch_release_after_rerun(
     first_cut: time = time(18),
 ) -> DataFrame:
     """Publish the week's trends on the evening of the run, then replace only the series that were rerun."""
-    tables = Tables(spark, data_dir)
+    tables = WeekTables(spark, data_dir, week)
     table = PatchableTrends(_release(spark, output_root, week).internal / "trend_versions")
     first_window = RunWindow(week.window.start, datetime.combine(week.production_date, first_cut))
     for window in (first_window, week.window):
@@ -82,9 +82,9 @@ def advance_production_index(
     production: bool = True,
 ) -> DataFrame:
     """Record in a new version of the index which run backs the week's release. A trial changes nothing."""
-    tables = Tables(spark, data_dir)
+    tables = WeekTables(spark, data_dir, week)
     index = IndexFiles(_indexed_root(tables, output_root))
-    return index.read(advance_index(index, week.runs(tables.metadata), week.build_date) if production else None)
+    return index.read(advance_index(index, tables.runs, week.build_date) if production else None)
 
 
 def replay_production_index(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -98,7 +98,7 @@ def merged_job_table(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
     """Write each job's wide internal table, from which the plots and public files derive."""
-    merged = _merged(Tables(spark, data_dir), week)
+    merged = _merged(WeekTables(spark, data_dir, week))
     return public_files.publish_job_tables(merged, _release(spark, output_root, week))
 
 
@@ -106,15 +106,15 @@ def public_release_table(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
     """Write the public table of all diseases without the withheld series, and report exclusions that miss."""
-    tables = Tables(spark, data_dir)
+    tables = WeekTables(spark, data_dir, week)
     release = _release(spark, output_root, week)
     exclusions = for_production_date(tables.exclusions, week.production_date)
-    released = publication.release_table(_merged(tables, week), exclusions)
+    released = publication.release_table(_merged(tables), exclusions)
     published, _ = run_together(
         spark,
         [
             lambda: public_files.publish_release_table(released, release),
-            lambda: public_files.report_unmatched_exclusions(exclusions, week.runs(tables.metadata), release),
+            lambda: public_files.report_unmatched_exclusions(exclusions, tables.runs, release),
         ],
     )
     return published
@@ -124,19 +124,18 @@ def map_data_extract(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
     """Write the website's map file of each disease: the current trend of every released place."""
-    tables = Tables(spark, data_dir)
-    rows = publication.map_extract(_merged(tables, week), tables.exclusions)
-    return public_files.publish_extract(rows, "map", week.runs(tables.metadata), _release(spark, output_root, week))
+    tables = WeekTables(spark, data_dir, week)
+    rows = publication.map_extract(_merged(tables), tables.exclusions)
+    return public_files.publish_extract(rows, "map", tables.runs, _release(spark, output_root, week))
 
 
 def timeseries_data_extract(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
     """Write the website's time-series file of each disease: Rt and its interval for every released place."""
-    tables = Tables(spark, data_dir)
-    runs = week.runs(tables.metadata)
-    rows = publication.timeseries_extract(publication.estimate_table(runs, tables.summaries), tables.exclusions)
-    return public_files.publish_extract(rows, "timeseries", runs, _release(spark, output_root, week))
+    tables = WeekTables(spark, data_dir, week)
+    rows = publication.timeseries_extract(publication.estimate_table(tables.runs, tables.summaries), tables.exclusions)
+    return public_files.publish_extract(rows, "timeseries", tables.runs, _release(spark, output_root, week))
 
 
 def upsert_production_database(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -162,5 +161,5 @@ def _release(spark: SparkSession, output_root: str | None, week: ReleaseWeek) ->
     return ReleaseFolder(output_folder(spark, output_root, "release"), week.release_name)
 
 
-def _merged(tables: Tables, week: ReleaseWeek) -> DataFrame:
-    return publication.merged_table(week.runs(tables.metadata), tables.summaries, tables.samples, week.release_name)
+def _merged(tables: WeekTables) -> DataFrame:
+    return publication.merged_table(tables.runs, tables.summaries, tables.samples, tables.week.release_name)

@@ -10,7 +10,7 @@ from trendspark.jobs.merge import merge_output, publish_runs
 from trendspark.operators import review, summaries
 from trendspark.operators.runs import rows_of_runs, weekly_winners
 from trendspark.operators.snapshots import snapshot_of, week_before
-from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek
+from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
 from trendspark.sources.locations import output_folder
 from trendspark.sources.model_store import TableStore
 from trendspark.sources.tables import Tables
@@ -28,7 +28,7 @@ def pivot_summaries(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def review_point_estimates(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Give the model's input and its median estimates of visits for each place, disease and day of the week."""
-    merged = _merged_summaries(Tables(spark, data_dir), week)
+    merged = _merged_summaries(WeekTables(spark, data_dir, week))
     return summaries.point_estimates(summaries.pivot_summaries(merged, summaries.POINT_KEY))
 
 
@@ -54,12 +54,12 @@ def interval_ribbons(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEF
 
 def review_places(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """List in order the places that get a panel in the week's report."""
-    return review.places(_merged_summaries(Tables(spark, data_dir), week)).orderBy("geo_value")
+    return review.places(_merged_summaries(WeekTables(spark, data_dir, week))).orderBy("geo_value")
 
 
 def rt_panels_with_national(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Give each place's Rt chart its own median and bands together with the nation's."""
-    panels = review.rt_with_national(_merged_summaries(Tables(spark, data_dir), week), week.report_date)
+    panels = review.rt_with_national(_merged_summaries(WeekTables(spark, data_dir, week)), week.report_date)
     return review.rt_chart_series(panels).select(*report.REPORT_TABLES["rt_panels"])
 
 
@@ -71,9 +71,9 @@ def review_report_tables(
     strict: bool = False,
 ) -> DataFrame:
     """Merge the week's summaries, publish all tables of the report, and list its panels."""
-    tables = Tables(spark, data_dir)
+    tables = WeekTables(spark, data_dir, week)
     release = ReleaseFolder(output_folder(spark, output_root, "report"), week.release_name)
-    runs = publish_runs(week.runs(tables.metadata), release, overwrite=True)
+    runs = publish_runs(tables.runs, release, overwrite=True)
     merge_output(TableStore(tables), "summaries", runs, release, overwrite=True, strict=strict)
     report.publish_report(release, tables.snapshots, week.report_date, overwrite=True, strict=strict)
     return report.read_report_table(release.report, "panels")
@@ -97,12 +97,12 @@ def publish_latest_review(
     return report.read_report_table(root / LATEST, report.RT_REVIEW).select(*rows.columns)
 
 
-def _merged_summaries(tables: Tables, week: ReleaseWeek) -> DataFrame:
-    return rows_of_runs(tables.summaries, week.runs(tables.metadata))
+def _merged_summaries(tables: WeekTables) -> DataFrame:
+    return rows_of_runs(tables.summaries, tables.runs)
 
 
 def _chart_data(spark: SparkSession, data_dir: str, week: ReleaseWeek) -> review.ReviewInputs:
-    tables = Tables(spark, data_dir)
+    tables = WeekTables(spark, data_dir, week)
     snapshots, day = tables.snapshots, week.report_date
     current, previous = snapshot_of(snapshots, day), snapshot_of(snapshots, week_before(day))
-    return review.review_inputs(_merged_summaries(tables, week), current, previous, day)
+    return review.ReviewInputs(_merged_summaries(tables), current, previous, day)

@@ -6,7 +6,7 @@ from trendspark.checkpoints import materialize
 from trendspark.jobs.concurrency import run_together
 from trendspark.operators import documents, runs
 from trendspark.operators.requests import resolve_requests
-from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek
+from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
 from trendspark.sources.locations import output_folder
 from trendspark.sources.sinks import publish
 from trendspark.sources.tables import Tables
@@ -54,17 +54,17 @@ def run_selection_audit(spark: SparkSession, data_dir: str, week: ReleaseWeek =
 
 def release_jobs(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """List the jobs that the week's release draws on."""
-    return runs.job_ids(week.runs(Tables(spark, data_dir).metadata))
+    return runs.job_ids(WeekTables(spark, data_dir, week).runs)
 
 
 def release_run_date(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Give the run date that the index would record for the week, and on how many days its tasks ran."""
-    return runs.run_date(week.runs(Tables(spark, data_dir).metadata))
+    return runs.run_date(WeekTables(spark, data_dir, week).runs)
 
 
 def release_report_dates(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Count the week's runs by the snapshot they were fitted to; a sound release has a single one."""
-    return runs.report_dates(week.runs(Tables(spark, data_dir).metadata))
+    return runs.report_dates(WeekTables(spark, data_dir, week).runs)
 
 
 def resolve_release_requests(spark: SparkSession, data_dir: str) -> DataFrame:

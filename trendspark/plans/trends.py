@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendspark.operators import estimates, trends
 from trendspark.operators.production_index import current_index
 from trendspark.operators.runs import rows_of_runs, weekly_winners
-from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek
+from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
 from trendspark.sources.tables import Tables
 
 
@@ -16,8 +16,8 @@ def growth_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_rt_draws(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """List the draws of Rt that the week's trend table is counted from."""
-    tables = Tables(spark, data_dir)
-    return trends.rt_draws(rows_of_runs(tables.samples, week.runs(tables.metadata)))
+    tables = WeekTables(spark, data_dir, week)
+    return trends.rt_draws(rows_of_runs(tables.samples, tables.runs))
 
 
 def growth_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ def trend_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_interval_ranking(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Rank the week's places by current Rt, each with its 95% interval and the national median."""
-    tables = Tables(spark, data_dir)
-    return estimates.rank_places(week.runs(tables.metadata), tables.summaries)
+    tables = WeekTables(spark, data_dir, week)
+    return estimates.rank_places(tables.runs, tables.summaries)
 
 
 def published_estimates_by_release(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from trendspark.operators.runs import RunWindow, select_runs
+from trendspark.operators.runs import RunWindow, for_production_date, in_jobs_of, select_runs
+from trendspark.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,32 @@ class ReleaseWeek:
     def earlier(self, weeks: int) -> "ReleaseWeek":
         return ReleaseWeek(self.production_date - timedelta(weeks=weeks), self.days_to_release)
 
-    def runs(self, metadata: DataFrame) -> DataFrame:
-        """The runs that go into this week's release."""
-        return select_runs(metadata, self.window, self.production_date)
-
 
 DEFAULT_WEEK = ReleaseWeek(date(2025, 1, 29))
+
+
+class WeekTables(Tables):
+    """The input tables for a query about one release.
+
+    ``samples`` and ``summaries`` hold all rows of the week's ``runs``, and skip most of the rest unread.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, week: ReleaseWeek):
+        super().__init__(spark, data_dir)
+        self.week = week
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return select_runs(self.metadata, self.week.window, self.week.production_date)
+
+    @property
+    def samples(self) -> DataFrame:
+        return super().samples.where(self._in_weeks_jobs)
+
+    @property
+    def summaries(self) -> DataFrame:
+        return super().summaries.where(self._in_weeks_jobs)
+
+    @cached_property
+    def _in_weeks_jobs(self) -> Column:
+        return in_jobs_of(for_production_date(self.metadata, self.week.production_date))

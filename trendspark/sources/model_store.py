@@ -9,9 +9,9 @@ from trendspark.checkpoints import materialize
 from trendspark.functions.labels import artifact_path
 from trendspark.operators import documents
 from trendspark.operators.joins import broadcast_if_small
-from trendspark.operators.runs import Layout, RunWindow, job_ids
+from trendspark.operators.runs import Layout, RunWindow, in_jobs_of, rows_of_runs
 from trendspark.problems import logger, report
-from trendspark.settings import LISTED_NAMES
+from trendspark.settings import LISTED_FILES
 from trendspark.sources.drift import SOURCE_FILE, read_drifting
 from trendspark.sources.locations import Location
 from trendspark.sources.schemas import REQUIRED_OUTPUT, TABLES, empty_table, quoted, require_columns
@@ -38,12 +38,7 @@ class TableStore:
 
     def output(self, kind: str, runs: DataFrame) -> DataFrame:
         rows = require_columns(self.tables.read_as_stored(f"task_{kind}"), REQUIRED_OUTPUT[kind], kind)
-        limit = LISTED_NAMES.of(rows.sparkSession)
-        jobs = [row.job_id for row in job_ids(runs).take(limit + 1)]
-        if len(jobs) <= limit:
-            # A list of jobs reaches the scan, which then skips the partitions and row groups of other weeks.
-            rows = rows.where(F.col("job_id").isin(jobs))
-        return rows.join(runs.select(*TASK_KEY), TASK_KEY, "left_semi")
+        return rows_of_runs(rows.where(in_jobs_of(runs)), runs)
 
 
 class FileStore:
@@ -74,7 +69,7 @@ class FileStore:
         if n_files == 0:
             return empty_table(spark, TABLES[f"task_{kind}"])
         # Too many files to name one by one are read by folder, and the join drops those of other tasks.
-        listed = [row.path for row in files.select("path").collect()] if n_files <= LISTED_NAMES.of(spark) else folders
+        listed = [row.path for row in files.select("path").collect()] if n_files <= LISTED_FILES.of(spark) else folders
         rows, drift = read_drifting(spark, {f"the {kind} files": listed}, expected, REQUIRED_OUTPUT[kind], True)
         for finding in drift:
             logger.info(finding)

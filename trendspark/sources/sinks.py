@@ -32,6 +32,9 @@ _PART = "part_of_output"
 class OutputExists(FileExistsError):
     """An output is already published and the caller did not allow overwriting."""
 
+    def __init__(self, target: Location):
+        super().__init__(f"{target} is already published, and overwriting is not allowed")
+
 
 @dataclass(frozen=True)
 class Published:
@@ -66,7 +69,7 @@ def publish(
 def publishing(target: Location, overwrite: bool = False) -> Iterator[Location]:
     """Yield a place to write and check a draft, which becomes ``target`` if the block ends without error."""
     if not overwrite and target.exists():
-        raise OutputExists(target.uri)
+        raise OutputExists(target)
     with target.parent.staging() as staging:
         yield staging / target.name
         retire(target)
@@ -104,9 +107,9 @@ def publish_each(
         targets = {value: target_of(value) for value in parts}
         refused = [] if overwrite else [value for value, target in targets.items() if target.exists()]
         if refused and not skip_existing:
-            raise OutputExists(targets[refused[0]].uri)
+            raise OutputExists(targets[refused[0]])
         for value in refused:
-            report(f"Kept {targets.pop(value)}: overwriting is not allowed")
+            report(str(OutputExists(targets.pop(value))))
         for value, target in targets.items():
             (parts[value] / "_SUCCESS").touch()
             retire(target)

@@ -17,6 +17,7 @@ _DAY = {"geo_value": "string", "disease": "string", "reference_date": "date"}
 class CurrentCounts(MaintainedTable):
     """Each day's count in the newest snapshot that has the day. The stored table is the only state."""
 
+    inputs = ("visit_snapshots",)
     columns = {**_DAY, "report_date": "date", "first_report_date": "date", "visits": "bigint"}
     keys = DAY_KEY
     output_mode = "append"
@@ -47,6 +48,7 @@ class RevisionAlerts(MaintainedTable):
     One that a half-delivered snapshot raised is withdrawn when the rest arrives.
     """
 
+    inputs = ("visit_snapshots",)
     columns = {"report_date": "date", **_DAY, "visits": "bigint", "previous_visits": "bigint", "decrease": "bigint"}
     keys = SNAPSHOT_DAY
 

@@ -23,6 +23,7 @@ class MaintainedTable:
     and the table ignores a version that it already has, so each batch takes effect exactly once.
     """
 
+    inputs: tuple[str, ...]
     columns: Columns
     keys: list[str]
     output_mode = "update"
@@ -31,8 +32,9 @@ class MaintainedTable:
         self.root = root
         self.table = KeyedTable(root / "table", self.columns, self.keys)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs as a streaming plan, with whatever state that needs."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The part of the work that runs as a streaming plan, given one stream per name in ``inputs``."""
+        (stream,) = streams
         return stream
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -44,25 +46,26 @@ class MaintainedTable:
             # A replayed batch must still be run through, or the state store would miss it.
             batch.write.format("noop").mode("append").save()
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries by the names of their progress folders."""
-        upserts = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
+        upserts = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
         return {"table": upserts}
 
-    def start(self, stream: DataFrame, every: str | None = "1 minute") -> list[StreamingQuery]:
-        """Start or resume. With ``every=None`` the queries end once they have read what has arrived."""
+    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        """Start or resume, with a batch ``every`` so often, or else until what has arrived is worked off."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return [
             writer.option("checkpointLocation", (self.root / "progress" / name).uri).trigger(**trigger).start()
-            for name, writer in self.writers(stream).items()
+            for name, writer in self.writers(*streams).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Work off everything that has arrived since the last stop, and stop again."""
-        queries = self.start(stream, every=None)
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """:meth:`start` and wait for the end. If one query fails, the others are stopped and it raises."""
+        queries = self.start(*streams, every=every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=5)]
         finally:
             for query in queries:
                 query.stop()

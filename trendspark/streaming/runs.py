@@ -26,6 +26,7 @@ class LatestRuns(MaintainedTable):
     Rows whose ``run_at`` cannot be read go to the ``quarantine`` folder.
     """
 
+    inputs = ("task_metadata",)
     columns = {
         "disease": "string",
         "geo_value": "string",
@@ -55,6 +56,7 @@ class LatestRuns(MaintainedTable):
 class LiveTrends(MaintainedTable):
     """Each task's growth probability per day, from a stream of draws. The state is two counts per row."""
 
+    inputs = ("task_samples",)
     columns = {
         "job_id": "string",
         "task_id": "string",
@@ -74,6 +76,7 @@ class RunBursts(MaintainedTable):
     A pause longer than ``gap_seconds`` ends a burst. A late task may unite bursts that are already stored.
     """
 
+    inputs = ("task_metadata",)
     columns = {
         "disease": "string",
         "production_date": "date",
@@ -120,8 +123,9 @@ class RunBursts(MaintainedTable):
 
 
 class JobReadiness(MaintainedTable):
-    """Which jobs have all their output and can be merged. Feed it the stream that :meth:`arrivals` makes."""
+    """Which jobs have all their output and can be merged, from streams of metadata, samples and summaries."""
 
+    inputs = ("task_metadata", "task_samples", "task_summaries")
     columns = {
         "job_id": "string",
         "n_tasks": "bigint",
@@ -137,8 +141,7 @@ class JobReadiness(MaintainedTable):
         seen_key = [*TASK_KEY, "kind"]
         self.seen = KeyedTable(root / "seen", dict.fromkeys(seen_key, "string"), seen_key)
 
-    @staticmethod
-    def arrivals(metadata: DataFrame, samples: DataFrame, summaries: DataFrame) -> DataFrame:
+    def prepare(self, metadata: DataFrame, samples: DataFrame, summaries: DataFrame) -> DataFrame:
         """Three streams as one of task and kind. A union, unlike a join, never has to hold rows back."""
 
         def tagged(stream: DataFrame, kind: str) -> DataFrame:
