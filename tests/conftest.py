@@ -15,6 +15,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         # Hundreds of tiny queries never repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Even small files are read in several partitions, so partial results really have to be merged.
+        "spark.sql.files.openCostInBytes": "16k",
         # No result may depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,13 +17,20 @@ DISEASES = ["COVID-19", "Influenza", "_RSV/é+ *"]
 WEEKS = [date(2025, 1, 15), date(2025, 1, 22), date(2025, 1, 29)]
 SNAPSHOTS = [date(2025, 1, 4), *WEEKS, date(2025, 2, 5)]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -1.0, 1.0, 0.0, -0.0]
-UNREADABLE_TIMES = [None, "", "2025-01-29 10:00:00", "2025-02-30T10:00:00Z", "2025-01-29T24:00:00", "2025-01-29T10:00:00\n"]
+UNREADABLE_TIMES = [
+    None,
+    "",
+    "2025-01-29 10:00:00",
+    "2025-02-30T10:00:00Z",
+    "2025-01-29T24:00:00",
+    "2025-01-29T10:00:00\n",
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all input tables; those not given are empty."""
     for name, columns in TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, []), columns), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), columns), folder / f"{name}.parquet", row_group_size=2000)
     return str(folder)
 
 
@@ -71,24 +79,22 @@ class OddTables:
         return (instant + timedelta(minutes=minutes)).strftime("%Y-%m-%dT%H:%M:%S") + suffix
 
     def tasks(self):
-        for week in [date(2025, 1, 3), *WEEKS]:
-            for disease in DISEASES:
-                for place in PLACES:
-                    for attempt in ["a", "b =%/:*[é]", "c"]:
-                        common = disease != DISEASES[-1] and week in WEEKS
-                        if self.chance((0.95 if attempt == "a" else 0.3) * (1 if common else 0.25)):
-                            ran = self.instant(week)
-                            yield {
-                                "job_id": f"{disease[:3]}-{week}-{attempt}",
-                                "task_id": f"{place}_task",
-                                "disease": disease,
-                                "geo_value": place,
-                                "production_date": self.mostly(week, [None]),
-                                "report_date": self.mostly(week, [week - timedelta(7), week + timedelta(1)]),
-                                "run_at": self.mostly(self.spelled(ran), UNREADABLE_TIMES, 0.08),
-                                "model": self.pick(["gp", "gp", " walk\r\n2", "", None]),
-                                "created_at": self.mostly(ran, [ran + timedelta(3), ran + timedelta(microseconds=1)], 0.1),
-                            }
+        attempts = ["a", "b =%/:*[é]", "c"]
+        for week, disease, place, attempt in product([date(2025, 1, 3), *WEEKS], DISEASES, PLACES, attempts):
+            common = disease != DISEASES[-1] and week in WEEKS
+            if self.chance((0.95 if attempt == "a" else 0.3) * (1 if common else 0.25)):
+                ran = self.instant(week)
+                yield {
+                    "job_id": f"{disease[:3]}-{week}-{attempt}",
+                    "task_id": f"{place}_task",
+                    "disease": disease,
+                    "geo_value": place,
+                    "production_date": self.mostly(week, [None]),
+                    "report_date": self.mostly(week, [week - timedelta(7), week + timedelta(1)]),
+                    "run_at": self.mostly(self.spelled(ran), UNREADABLE_TIMES, 0.08),
+                    "model": self.pick(["gp", "gp", " walk\r\n2", "", None]),
+                    "created_at": self.mostly(ran, [ran + timedelta(3), ran + timedelta(microseconds=1)], 0.1),
+                }
 
     def cells(self, task: dict, variables: list[str]):
         for variable in variables:
@@ -174,7 +180,8 @@ class OddTables:
         saved = datetime(2025, 1, 22, tzinfo=timezone.utc)
         files = [("production_index/b.csv", 1), ("production_index/b.csv", 0), ("production_index_a.csv", 1)]
         for name, microseconds in [*files, ("production_index/c.csv.bak", 2), ("drafts/production_index.csv", 2)]:
-            for release_date in [date(2025, 1, 17), date(2025, 1, 24), *[date(2025, 1, 31)] * self.pick([0, 2]), None, None]:
+            this_friday = [date(2025, 1, 31)] * self.pick([0, 2])
+            for release_date in [date(2025, 1, 17), date(2025, 1, 24), *this_friday, None, None]:
                 yield {
                     "file_name": name,
                     "created_at": saved + timedelta(microseconds=microseconds),
@@ -212,7 +219,8 @@ class OddTables:
                 "sampler": {"chains": 4, "job_id": "nested"},
             }
             text = json.dumps(document, indent=self.pick([None, 2]))
-            broken = [None, "", "[]", f"[{text}]", text[:40], text + "]", text + text, text[:-1] + ', "task_id": "last"}']
+            repeated_field = text[:-1] + ', "task_id": "last"}'
+            broken = [None, "", "[]", f"[{text}]", text[:40], text + "]", text + text, repeated_field]
             name = self.mostly("metadata.json", ["old_metadata.json", "metadata.json.tmp", "METADATA.JSON"], 0.1)
             contents = {f"{folder}/{name}": self.mostly(text, broken, 0.3)}
             contents |= {f"{folder}/{log}": self.log() for log in ["stdout.log", "stderr.log", "old_stderr.log"]}

@@ -46,9 +46,14 @@ def test_sketches_of_overlapping_weeks_combine_into_any_span(spark):
         F.lit("count_ed_visits").alias("metric"),
         F.lit(1).alias("value"),
     )
-    two_weeks = reporting.facility_sketches(snapshot).where(F.col("week_ending") <= day(10))
-    estimates = dict(rows_of(reporting.estimate_facilities(two_weeks), "week_ending", "n_facilities"))
+
+    def first_two_weeks(rows):
+        sketches = reporting.facility_sketches(rows).where(F.col("week_ending") <= day(10))
+        return dict(rows_of(reporting.estimate_facilities(sketches), "week_ending", "n_facilities"))
+
+    estimates = first_two_weeks(snapshot.coalesce(1))
     assert estimates == pytest.approx({day(3): 100_000, day(10): 100_000, None: 150_000}, rel=0.03)
+    assert first_two_weeks(snapshot.union(snapshot)) == estimates
 
 
 def test_thinning_keeps_ten_whole_curves_of_each_task(spark, root, data_dir):

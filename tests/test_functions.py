@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, day
 from trendspark.functions import bits
 from trendspark.functions.bands import trend_category
 from trendspark.functions.labels import artifact_path, canonical_disease, ribbon_label
-from trendspark.functions.numbers import has_width, is_finite
+from trendspark.functions.numbers import has_width, is_finite, variance
 from trendspark.functions.times import parse_clock_time, parse_date, parse_run_at, release_friday, stamp, utc_date
 
 
@@ -63,6 +63,11 @@ def test_finite(table):
     assert_maps(table, "double", is_finite, expected)
 
 
+def test_equal_values_have_no_variance_however_they_are_partitioned(spark):
+    flat = spark.range(0, 997, numPartitions=7).select((F.col("id") % 20 / 7).alias("x"))
+    assert {row[1] for row in flat.groupBy("x").agg(variance("x")).collect()} == {0.0}
+
+
 def test_a_width_stored_as_a_short_float_is_still_found(table):
     assert table("_width float", (0.95,), (0.5,), (0.951,), (None,)).where(has_width(0.95)).count() == 1
 
@@ -79,7 +84,8 @@ def test_a_null_id_gives_no_path(table):
 
 def test_ribbon_labels(table):
     written = {0.5: "0.5", 0.949999988: "0.95", 1.0: "1.0"}
-    assert_maps(table, "double", ribbon_label, {width: f"Est. Total Interval: {text}" for width, text in written.items()})
+    expected = {width: f"Est. Total Interval: {text}" for width, text in written.items()}
+    assert_maps(table, "double", ribbon_label, expected)
 
 
 def test_runs_of_three_days_in_a_set(table):

@@ -39,13 +39,9 @@ def distances(start: int, adjacent: dict[int, set[int]]) -> dict[int, int]:
     return hops
 
 
-@pytest.fixture(params=[10_000, 150], ids=["one block", "several blocks"], autouse=True)
-def block_size(request, lower_limit):
+@pytest.fixture(params=[10_000, 150], ids=["one block", "several blocks"])
+def borders(request, table, lower_limit):
     lower_limit(BLOCK_EDGES, request.param)
-
-
-@pytest.fixture
-def borders(table):
     return graph.both_ways(table("id bigint, neighbor_id bigint", *PAIRS, (1, 0), (7, 7), (3, 12345)))
 
 
@@ -84,12 +80,9 @@ def test_blending_solves_the_linear_system(nodes, borders):
     assert_same_rows(graph.blend_with_neighbours(nodes, borders, ["graph"], "value").drop("value"), expected)
 
 
-def test_a_block_finds_the_components_of_any_edges():
-    @settings(database=None, deadline=None, derandomize=True)
-    @given(st.lists(st.tuples(st.integers(-15, 15), st.integers(-15, 15)), min_size=1, max_size=40))
-    def check(pairs):
-        roots = kernels.lowest_connected(pd.DataFrame(pairs, columns=["id", "neighbor_id"]), pd.DataFrame())
-        adjacent = neighbours(roots["id"].tolist(), pairs)
-        assert roots["root"].tolist() == [min(distances(node, adjacent)) for node in adjacent]
-
-    check()
+@settings(database=None, deadline=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(-15, 15), st.integers(-15, 15)), min_size=1, max_size=40))
+def test_a_block_finds_the_components_of_any_edges(pairs):
+    roots = kernels.lowest_connected(pd.DataFrame(pairs, columns=["id", "neighbor_id"]))
+    adjacent = neighbours(roots["id"].tolist(), pairs)
+    assert roots["root"].tolist() == [min(distances(node, adjacent)) for node in adjacent]

@@ -61,8 +61,9 @@ def test_a_patch_counts_only_changed_series_and_survives_a_failure(table, root):
     trends.update(runs(AA="first", BB="first", DD="first"), samples("first", 0.5))
     first, rerun = published(), runs(AA="first", BB="rerun", CC="rerun")
 
+    unreadable = samples("rerun", 2.0).withColumn("value", F.raise_error("the update fails").cast("double"))
     with pytest.raises(Exception, match="the update fails"):
-        trends.update(rerun, samples("rerun", 2.0).withColumn("value", F.raise_error("the update fails").cast("double")))
+        trends.update(rerun, unreadable)
     assert published() == first
 
     # The kept series' draws are not even at hand.
@@ -96,7 +97,8 @@ def test_a_history_merged_week_by_week_gives_back_every_snapshot(tables, root, o
 
     assert_matches_sql(history.read(), visits_sql.SNAPSHOT_VALUE_HISTORY, odd_data)
     for report_date in dates:
-        cells = snapshot_of(tables.snapshots, report_date).fillna(0, ["value"]).groupBy(*revisions.CELL_KEY).sum("value")
+        snapshot = snapshot_of(tables.snapshots, report_date).fillna(0, ["value"])
+        cells = snapshot.groupBy(*revisions.CELL_KEY).sum("value")
         assert_same_rows(revisions.as_of(history.read(), report_date), cells)
 
 

@@ -35,19 +35,30 @@ def test_every_row_takes_exactly_one_route(values, groups):
 
 def test_quantiles_are_exact(values, groups):
     probabilities = {"least": 0.0, "low": 0.025, "median": 0.5, "high": 0.975, "greatest": 1.0}
-    expected = [(key, len(group), *np.quantile(group, [*probabilities.values()]).tolist()) for key, group in groups.items()]
+    levels = list(probabilities.values())
+    expected = [(key, len(group), *np.quantile(group, levels).tolist()) for key, group in groups.items()]
     assert_same_rows(ordering.exact_quantiles(values, ["key"], "value", probabilities), expected)
 
 
 def test_ties_share_a_rank(values, groups):
-    expected = [(key, value, 1 + sum(other > value for other in group)) for key, group in groups.items() for value in group]
+    expected = [
+        (key, value, 1 + sum(other > value for other in group)) for key, group in groups.items() for value in group
+    ]
     assert_same_rows(ordering.rank_descending(values, ["key"], "value", "rank"), expected)
 
 
+@pytest.mark.parametrize("n_rows", [3, 6, 23])
+def test_equal_groups_give_the_remainder_to_the_first(spark, lower_limit, n_rows):
+    lower_limit(GROUP_ROWS, 10)
+    expected = [(row, group) for group, rows in enumerate(np.array_split(range(n_rows), 4)) for row in rows.tolist()]
+    assert_same_rows(ordering.equal_groups(spark.range(n_rows), "id", 4, "group"), expected)
+
+
 @pytest.mark.parametrize("spread", [False, True])
 def test_values_are_placed_among_the_baseline_without_pairs(table, lower_limit, spread):
     baseline, others = [1.0, 2.0, 2.0, 4.0], [0.0, 2.0, 3.0, 4.0, 5.0]
-    rows = [("k", "US", value, True) for value in baseline] + [("k", who, value, False) for who in "AZ" for value in others]
+    rows = [("k", "US", value, True) for value in baseline]
+    rows += [("k", who, value, False) for who in "AZ" for value in others]
     values = table("key string, owner string, value double, is_baseline bool", *rows)
     placed = rows_of(ordering.place_among_baseline(values, ["key"], ["owner"], spread), "value", "n_below", "n_up_to")
     assert_same_rows(placed, [(0.0, 0, 0), (2.0, 1, 3), (3.0, 3, 3), (4.0, 3, 4), (5.0, 4, 4)] * 2)

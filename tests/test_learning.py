@@ -51,8 +51,8 @@ def test_with_one_snapshot_the_prediction_is_the_count_itself(spark, odd_data):
 
 def test_withheld_runs_outscore_the_others_in_a_held_out_week(spark):
     data_dir = data_folder("sf0.1")
-    week = f"SELECT job_id, task_id, excluded FROM ({quality_sql.DIAGNOSTICS_BY_RUN}) WHERE production_date = '2025-01-29'"
-    withheld = {row[:2]: row[2] for row in duck(data_dir).sql(week).fetchall()}
+    week = duck(data_dir).sql(quality_sql.DIAGNOSTICS_BY_RUN).filter("production_date = '2025-01-29'")
+    withheld = {row[:2]: row[2] for row in week.select("job_id, task_id, excluded").fetchall()}
     scores = {row[2:4]: row[4] for row in rows_of(predictions.learn_review_exclusions(spark, data_dir))}
     assert scores.keys() == withheld.keys()
     high, low = ([scores[task] for task in scores if withheld[task] == label] for label in (True, False))
@@ -63,7 +63,8 @@ def test_this_weeks_decisions_do_not_reach_the_scores(spark, odd_data):
     tables = Tables(spark, odd_data)
 
     def scores(condition):
-        return rows_of(score_withholding(weekly_winners(tables.metadata), tables.diagnostics, tables.exclusions.where(condition), day(29)))
+        decisions = tables.exclusions.where(condition)
+        return rows_of(score_withholding(weekly_winners(tables.metadata), tables.diagnostics, decisions, day(29)))
 
     with_all = scores("true")
     assert all(0 <= row[-1] <= 1 for row in with_all) and len({row[-1] for row in with_all}) > 1
@@ -100,7 +101,7 @@ def test_clusters_are_settled_and_tighter_than_quarters_by_level(spark, odd_data
     assert_sound_clusters(predictions.cluster_rt_trajectories(spark, data_dir), curves)
 
 
-@pytest.mark.parametrize("levels", [[1.0], [1.0] * 6, [0.5, 1.0, 1.5], [0.5, 0.5, 1.0, 2.0, 3.0], [1, 1, 2, 2, 2, 2, 2, 9]])
+@pytest.mark.parametrize("levels", [[1], [1] * 6, [0.5, 1, 1.5], [0.5, 0.5, 1, 2, 3], [1, 1, 2, 2, 2, 2, 2, 9]])
 def test_clusters_of_very_few_or_equal_curves(table, levels):
     runs = [run_of(str(number)) for number in range(len(levels))]
     rows = [
@@ -128,13 +129,15 @@ def test_each_planted_flaw_is_found_and_named(table):
                 snapshots.append({**cell, "facility_id": 1, "value": before, "report_date": day(22)})
             if number < 10 or place != "silent_facilities":
                 snapshots.append({**cell, "facility_id": 2, "value": 0})
-            centre = now + 50 * (place == "poor_fit")
-            summaries.append({**cell, "_variable": "processed_obs_data", "value": now * (1 + (place == "input_mismatch"))})
-            summaries.append({**cell, "_variable": "expected_obs_cases", "_width": 0.95, "_lower": centre - 9, "_upper": centre + 9})
+            fed, centre = now + now * (place == "input_mismatch"), now + 50 * (place == "poor_fit")
+            interval = {"_width": 0.95, "_lower": centre - 9, "_upper": centre + 9}
+            summaries.append({**cell, "_variable": "processed_obs_data", "value": fed})
+            summaries.append({**cell, "_variable": "expected_obs_cases", **interval})
 
     runs = table(TASK_METADATA, *map(run_of, places))
     signals = series_signals(runs, table(TASK_SUMMARIES, *summaries), table(VISIT_SNAPSHOTS, *snapshots), day(29))
     scored = rows_of(score_signals(signals), "geo_value", "main_signal", "is_anomalous", "priority")
     assert len(scored) == len(places)
-    assert {place: signal for place, signal, is_anomalous, _ in scored if is_anomalous} == {name: name for name in SIGNALS}
+    flagged = {place: signal for place, signal, is_anomalous, _ in scored if is_anomalous}
+    assert flagged == {name: name for name in SIGNALS}
     assert {place for place, _, _, priority in scored if priority <= len(SIGNALS)} == set(SIGNALS)

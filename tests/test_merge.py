@@ -1,4 +1,7 @@
+from pathlib import Path
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.model_output import WINDOW, write_file, write_task
@@ -9,8 +12,9 @@ from trendspark.operators.runs import select_runs
 from trendspark.operators.validation import sample_totals
 from trendspark.problems import DataProblem
 from trendspark.settings import LISTED_FILES
-from trendspark.sources.model_store import FileStore
+from trendspark.sources.model_store import FileStore, TableStore
 from trendspark.sources.sinks import read_output
+from trendspark.sources.tables import Tables
 
 
 @pytest.fixture
@@ -64,7 +68,16 @@ def test_very_many_files_are_read_by_folder_with_the_same_result(store, merge, r
     write_task(store, "first", "BB")
     write_task(store, "rerun", "AA", run_at="2025-01-30T10:00:00+0000")
     merge()
-    assert_same_rows(read_output(release.samples).groupBy("job_id", "task_id").count(), [("first", "BB", 4), ("rerun", "AA", 4)])
+    merged = read_output(release.samples).groupBy("job_id", "task_id").count()
+    assert_same_rows(merged, [("first", "BB", 4), ("rerun", "AA", 4)])
+
+
+def test_a_table_that_mixes_tasks_can_be_clustered_while_it_is_merged(spark, odd_data, release):
+    tables = Tables(spark, odd_data)
+    merge_output(TableStore(tables), "summaries", select_runs(tables.metadata, WINDOW), release, cluster=True)
+    for file in Path(release.summaries.uri).glob("part-*"):
+        tasks = [tuple(row.values()) for row in pq.read_table(file, columns=["job_id", "task_id"]).to_pylist()]
+        assert tasks == sorted(tasks)
 
 
 def test_a_broken_document_is_reported_and_the_others_go_on(store, merge, caplog):
@@ -120,7 +133,8 @@ def test_sets_of_files_are_merged_by_name_and_their_drift_is_told(root, tmp_path
     write_file(tmp_path / "new/a.parquet", pa.table({"note": ["x"], "n": [2.5]}))
     file_sets = {name: [str(tmp_path / name)] * 2 for name in ("old", "new")}
     drift = merge_file_sets(file_sets, {"n": "int", "low": "double"}, root / "merged.parquet")
-    assert [finding[:3] for finding in drift] == [("new", "n", "retyped"), ("new", "low", "absent"), ("new", "note", "extra")]
+    expected = [("new", "n", "retyped"), ("new", "low", "absent"), ("new", "note", "extra")]
+    assert [finding[:3] for finding in drift] == expected
     assert_same_rows(read_output(root / "merged.parquet"), [(1.0, 0.5, None), (2.5, None, "x")])
 
 

@@ -22,7 +22,7 @@ THIS_WEEK, NEXT_WEEK = (FRIDAY, WEDNESDAY), (day(38), day(36))
         pytest.param([THIS_WEEK], NEXT_WEEK, [THIS_WEEK, NEXT_WEEK], id="following release"),
         pytest.param([NEXT_WEEK], THIS_WEEK, [THIS_WEEK, NEXT_WEEK], id="earlier release"),
         pytest.param([THIS_WEEK], (FRIDAY, None), [THIS_WEEK], id="no run date"),
-        pytest.param([(FRIDAY, None)] * 2 + [(None, None)], THIS_WEEK, [(None, None)] + [THIS_WEEK] * 2, id="odd lines"),
+        pytest.param([(FRIDAY, None)] * 2 + [(None, None)], THIS_WEEK, [(None, None)] + [THIS_WEEK] * 2, id="nulls"),
     ],
 )
 def test_upsert(table, before, update, after):

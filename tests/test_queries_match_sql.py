@@ -37,9 +37,10 @@ def check(spark, name: str, data_dir: str) -> None:
 def checks(request, spark, odd_data, empty_data):
     """The selected cases, run a few at a time, since a small query leaves most cores idle."""
     folders = {"sample": data_folder("sf0.01"), "odd": odd_data, "empty": empty_data}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], case["data"]) for case in selected]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]]) for case in cases}
+    yield {(name, data): pool.submit(check, spark, name, folders[data]) for name, data in cases}
     pool.shutdown(cancel_futures=True)
 
 

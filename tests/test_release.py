@@ -9,9 +9,10 @@ import pytest
 from tests.model_output import DAYS, WINDOW, write_snapshots, write_task
 from tests.support import assert_same_rows, day, rows_of
 from trendspark.jobs import release as job
+from trendspark.jobs.journal import STEPS
 from trendspark.jobs.layout import LATEST
 from trendspark.jobs.public_files import publish_public_files
-from trendspark.jobs.release import STEPS, ReleaseRequest, read_trends, release_inventory, run_release
+from trendspark.jobs.release import ReleaseRequest, read_trends, release_inventory, run_release
 from trendspark.jobs.report import REPORT_TABLES, publish_report, read_report_table
 from trendspark.problems import DataProblem
 from trendspark.sources.index_files import IndexFiles
@@ -170,7 +171,11 @@ def test_a_strict_report_needs_both_snapshots(build, table):
 
 
 def test_public_files_leave_out_withheld_series_and_replace_earlier_ones(build, store, table):
-    exclusions = table(REVIEW_EXCLUSIONS, ("BB", "Influenza", day(29)), ("aa", "Influenza", day(29)), ("AA", "Influenza", day(22)))
+    decisions = [("BB", "Influenza", day(29)), ("aa", "Influenza", day(29)), ("AA", "Influenza", day(22))]
+    exclusions = table(REVIEW_EXCLUSIONS, *decisions)
+    with pytest.raises(DataProblem, match="not finished"):
+        publish_public_files(build(TRIAL, stop_after="trends").release, exclusions)
+
     release = build(TRIAL).release
     publish_public_files(release, exclusions)
     assert len(csv_lines(release.job_table("wednesday"))) == len(TRENDS)

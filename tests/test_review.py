@@ -78,5 +78,5 @@ def test_every_panel_has_the_national_curve_once_and_draws_it_first(table):
 
 def test_a_band_series_takes_the_bounds_of_its_width(table):
     rt = table(TASK_SUMMARIES, summary("Rt", 0.5, 1), summary("Rt", 0.95, 1), summary("Rt", 0.8, 1))
-    assert_same_rows(review.rt_band_series(rt, 0.95).select("label", "_lower", "_upper"), [("AA 95% Width", 0.05, 1.95)])
-    assert_same_rows(review.rt_band_series(rt, 0.5).select("label", "_lower", "_upper"), [("AA 50% Width", 0.5, 1.5)])
+    for width, band in {0.95: ("AA 95% Width", 0.05, 1.95), 0.5: ("AA 50% Width", 0.5, 1.5)}.items():
+        assert_same_rows(review.rt_band_series(rt, width).select("label", "_lower", "_upper"), [band])

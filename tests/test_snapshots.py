@@ -20,8 +20,9 @@ def revisions(table, current: list[dict], previous: list[dict]):
 
 def test_both_names_of_a_disease_add_up_and_other_rows_drop_out(table):
     others = [visit("AA", 9, disease="RSV"), visit("AA", 9, disease="COVID-19 "), visit("AA", 9, metric="admissions")]
-    snapshot = table(SNAPSHOT_FILE, visit("AA", 2, disease="COVID-19/Omicron"), visit("AA", 3), visit("BB", None), *others)
-    assert_same_rows(snapshots.daily_counts(snapshot, "n").drop("reference_date"), [("AA", "COVID-19", 5), ("BB", "COVID-19", 0)])
+    counted = [visit("AA", 2, disease="COVID-19/Omicron"), visit("AA", 3), visit("BB", None)]
+    counts = snapshots.daily_counts(table(SNAPSHOT_FILE, *counted, *others), "n")
+    assert_same_rows(counts.drop("reference_date"), [("AA", "COVID-19", 5), ("BB", "COVID-19", 0)])
 
 
 def test_the_review_period_is_eight_weeks_and_keys_of_last_week_alone_vanish(table):
@@ -43,7 +44,8 @@ def test_rows_filed_under_the_nation_or_under_no_place_stay_out_of_the_total(tab
 
 def test_the_total_can_replace_rows_filed_under_the_nation(table):
     counts = table("geo_value string, n bigint", ("AA", 3), ("BB", 4), ("US", 10))
-    assert_same_rows(snapshots.with_national(counts, ["n"], replace_national=True).drop("is_total"), [("AA", 3), ("BB", 4), ("US", 7)])
+    replaced = snapshots.with_national(counts, ["n"], replace_national=True)
+    assert_same_rows(replaced.drop("is_total"), [("AA", 3), ("BB", 4), ("US", 7)])
     assert_same_rows(snapshots.national_totals(counts, ["n"]), [("US", 7)])
 
 

@@ -91,7 +91,8 @@ def test_an_alert_from_half_a_snapshot_is_withdrawn(deliver):
 
 def test_a_late_task_unites_two_bursts(deliver):
     def spans(bursts):
-        return [(f"{start:%X}", f"{end:%X}", n) for start, end, n in sorted_rows(bursts, "min_runat", "max_runat", "n_tasks")]
+        rows = sorted_rows(bursts, "min_runat", "max_runat", "n_tasks")
+        return [(f"{start:%H:%M:%S}", f"{end:%H:%M:%S}", n_tasks) for start, end, n_tasks in rows]
 
     first = deliver(RunBursts, [task("a", "10:00:00"), task("b", "11:00:00"), task("c", "11:30:01")])
     assert len(spans(first)) == 3

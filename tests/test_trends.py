@@ -41,7 +41,8 @@ def test_bands_are_assigned_by_their_upper_threshold_alone(table):
 
 def test_trends_depend_neither_on_partitioning_nor_on_doubling_every_row(spark, odd_data):
     samples = Tables(spark, odd_data).samples
-    assert_same_rows(trends.growth_probability(samples.union(samples).repartition(5)), trends.growth_probability(samples))
+    doubled = samples.union(samples).repartition(5)
+    assert_same_rows(trends.growth_probability(doubled), trends.growth_probability(samples))
 
 
 def test_published_order(spark, odd_data):

@@ -39,8 +39,9 @@ def test_contradictory_summaries_are_quarantined_with_every_reason(spark, root,
         "not_nested": [(0.5, 2, 5, 6), (0.95, 3, 5, 7)],
         "repeat": [(0.5, 4, 5, 6), (0.5, 3, 5, 7)],
     }
+    numbers = ["_width", "_lower", "value", "_upper"]
     rows = [
-        {**TASK, "_variable": "Rt", "reference_date": day(n), **dict(zip(["_width", "_lower", "value", "_upper"], cell))}
+        {**TASK, "_variable": "Rt", "reference_date": day(n), **dict(zip(numbers, cell))}
         for n, cells in enumerate(days.values())
         for cell in cells
     ]
@@ -81,5 +82,6 @@ def test_a_repeated_field_takes_its_last_value_and_other_types_are_read_as_text(
 def test_ingestion_keeps_extra_fields_and_quarantines_broken_documents(spark, root, tmp_path):
     files = [{"path": "a/metadata.json", "content": DOCUMENT}, {"path": "b/metadata.json", "content": "{}"}]
     runs.ingest_metadata_documents(spark, write_tables(tmp_path, {"experiment_files": files}), root.uri)
-    assert read_output(root / "runs.parquet").select("job_id", "extra_fields").collect() == [("job", {"priors": '{"mean":1}'})]
+    (run,) = read_output(root / "runs.parquet").collect()
+    assert (run.job_id, run.extra_fields) == ("job", {"priors": '{"mean":1}'})
     assert rows_of(read_output(root / "quarantine/documents.parquet")) == [("b/metadata.json", "{}", "missing_field")]

@@ -8,9 +8,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendspark.jobs.journal import STEPS
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.public_files import publish_public_files
-from trendspark.jobs.release import STEPS, ReleaseRequest, run_release
+from trendspark.jobs.release import ReleaseRequest, run_release
 from trendspark.operators.runs import RunWindow
 from trendspark.plans.catalog import QUERIES
 from trendspark.plans.week import ReleaseWeek

@@ -29,6 +29,11 @@ def total(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 
 
+def variance(column: str) -> Column:
+    """The sample variance, exactly 0 for equal values. Spark's own leaves a trace when it merges partitions."""
+    return F.when(F.min(column) < F.max(column), F.var_samp(column)).otherwise(0.0)
+
+
 def quantile_position(probability: float, n_values: Column) -> Column:
     """Where a quantile lies among ``n_values`` sorted values, counted from 0."""
     return (n_values - 1) * probability

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendspark.vocabulary import LOOKBACK_DAYS, RELEASE_WEEKDAY
 
 # yyyy-MM-dd, HH:mm:ss, and an offset written as Z, ±HHMM or ±HH:MM.
-DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 OFFSET_PATTERN = "Z|[+-][0-9]{2}:?[0-9]{2}"
 

@@ -1,12 +1,14 @@
-"""Record the runs of a release and merge their output."""
+"""Record the runs of a release, merge their output, and derive its trend table."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.checkpoints import materialize
 from trendspark.jobs.layout import ReleaseFolder
-from trendspark.operators.runs import with_artifact_paths
+from trendspark.operators.runs import cluster_by_task, with_artifact_paths
+from trendspark.operators.trends import growth_probability, sort_trends
 from trendspark.problems import report
 from trendspark.sources.drift import Drift, read_drifting
 from trendspark.sources.locations import Location
@@ -34,18 +36,27 @@ def merge_output(
     overwrite: bool = False,
     strict: bool = False,
     zstd_level: int = DEFAULT_ZSTD_LEVEL,
+    cluster: bool = False,
 ) -> list[str]:
     """Publish the runs' ``samples`` or ``summaries`` as one table, and return what is amiss with it.
 
     In ``strict`` mode an empty selection or a run without output is an error, and nothing is published.
-    The rows stream from scan to sink and are not sorted, so each task's rows stay together as stored.
+    The rows stream from scan to sink, so each task's rows stay together as stored. For a store that mixes
+    tasks, ``cluster`` brings them together within each written file.
     """
     rows = store.output(kind, runs)
     with publishing(release.merged(kind), overwrite) as draft:
-        save(rows, draft, zstd_level)
+        save(cluster_by_task(rows) if cluster else rows, draft, zstd_level)
         return _missing_output(runs, read_output(draft, dict(rows.dtypes)), kind, strict)
 
 
+def publish_trends(release: ReleaseFolder, overwrite: bool = False) -> None:
+    """Count a release's merged draws once, and write the ordered trend table as Parquet and as CSV."""
+    trends = materialize(sort_trends(growth_probability(read_output(release.samples))))
+    for target in (release.trends, release.trends_csv):
+        publish(trends, target, overwrite)
+
+
 def merge_file_sets(
     file_sets: Mapping[str, Sequence[str]], expected: Columns, target: Location, overwrite: bool = False
 ) -> list[Drift]:

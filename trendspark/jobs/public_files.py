@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
 from trendspark.jobs.concurrency import run_together
+from trendspark.jobs.journal import Journal
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.operators import publication
 from trendspark.operators.runs import run_date
-from trendspark.problems import report
+from trendspark.problems import DataProblem, report
 from trendspark.sources.sinks import publish, publish_each, read_output, read_outputs, retire
 
 _PUBLIC_ORDER = ["location", "reference_date"]
@@ -63,11 +64,15 @@ def publish_extract(rows: DataFrame, kind: str, runs: DataFrame, release: Releas
             retire(extract)
     # A part file's folder is its CSV. The name is escaped once by the layout and once more as a URI.
     file_name = F.url_decode(F.url_decode(F.split_part(F.input_file_name(), F.lit("/"), F.lit(-2))))
-    return read_outputs(rows.sparkSession, written.values(), dict(rows.dtypes)).select(file_name.alias("file_name"), "*")
+    extracts = read_outputs(rows.sparkSession, written.values(), dict(rows.dtypes))
+    return extracts.select(file_name.alias("file_name"), "*")
 
 
 def publish_public_files(release: ReleaseFolder, exclusions: DataFrame) -> None:
     """Write all CSV files of a built release. Run it again whenever the review decisions change."""
+    build = Journal.last(release)
+    if build is None or not build.is_finished:
+        raise DataProblem(f"The build of {release.folder} is not finished")
     runs = read_output(release.metadata)
     samples, summaries = read_output(release.samples), read_output(release.summaries)
     merged = materialize(publication.merged_table(runs, summaries, samples, release.name))

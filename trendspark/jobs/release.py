@@ -10,25 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
-from trendspark.functions.times import stamp
 from trendspark.jobs.concurrency import run_together
+from trendspark.jobs.journal import STEPS, Journal
 from trendspark.jobs.layout import LATEST, ReleaseFolder
-from trendspark.jobs.merge import merge_output, publish_runs
+from trendspark.jobs.merge import merge_output, publish_runs, publish_trends
 from trendspark.jobs.production_index import advance_index
 from trendspark.jobs.report import promote_report, publish_report
 from trendspark.operators.production_index import INDEX_PREFIX
 from trendspark.operators.runs import RunWindow, select_runs
-from trendspark.operators.trends import TREND_COLUMNS, growth_probability, sort_trends
+from trendspark.operators.trends import TREND_COLUMNS
 from trendspark.problems import DataProblem, report
 from trendspark.sources.index_files import IndexFiles
 from trendspark.sources.locations import Location
 from trendspark.sources.model_store import ModelStore
 from trendspark.sources.schemas import Columns
-from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, OutputExists, publish, read_output, read_outputs
+from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, OutputExists, read_output, read_outputs
 from trendspark.vocabulary import SERIES_KEY, TASK_KEY
 
-STEPS = ("metadata", "samples", "summaries", "trends", "report", "latest", "index")
-
 
 @dataclass(frozen=True)
 class ReleaseRequest:
@@ -78,20 +76,9 @@ class ReleaseOutcome:
     index_version: Location | None
 
 
-class _Journal:
-    """The progress of one build, as an empty file per event, each written after the work it stands for."""
-
-    def __init__(self, folder: Location):
-        self.folder = folder
-
-    def has(self, event: str) -> bool:
-        return (self.folder / event).exists()
-
-    def record(self, event: str) -> None:
-        (self.folder / event).touch()
-
-
 class _Build:
+    """One start of the release job. Leave to overwrite is checked once, when a build begins."""
+
     def __init__(
         self,
         request: ReleaseRequest,
@@ -130,18 +117,16 @@ class _Build:
             chains = [partial(run_in_turn, "samples", "trends"), partial(run_in_turn, "summaries", "report")]
             run_together(self.release.root.spark, chains)
             run_in_turn("latest", "index")
-        finished = self.journal.has(STEPS[-1])
-        return ReleaseOutcome(self.release, self.steps_run, self.problems, finished, self.index_version)
+        return ReleaseOutcome(self.release, self.steps_run, self.problems, self.journal.is_finished, self.index_version)
 
-    def _open_journal(self) -> _Journal:
+    def _open_journal(self) -> Journal:
         """Continue the last build if it was for this request and did not finish; otherwise begin anew."""
-        for folder in self.release.builds.children()[-1:]:
-            last = _Journal(folder)
-            if last.has(self.request.fingerprint) and not last.has(STEPS[-1]):
-                return last
+        last = Journal.last(self.release)
+        if last is not None and last.has(self.request.fingerprint) and not last.is_finished:
+            return last
         if not self.request.overwrite and self.release.internal.children():
             raise OutputExists(self.release.folder)
-        return _Journal(self.release.builds / stamp())
+        return Journal.new(self.release)
 
     def _run_step(self, step: str) -> None:
         flawed = f"{step}-incomplete"
@@ -153,7 +138,7 @@ class _Build:
             "metadata": lambda: publish_runs(self._selection, self.release, overwrite=True),
             "samples": partial(self._merge, "samples", flawed),
             "summaries": partial(self._merge, "summaries", flawed),
-            "trends": self._publish_trends,
+            "trends": partial(publish_trends, self.release, overwrite=True),
             "report": self._publish_report,
             "latest": self._promote_report,
             "index": self._advance_index,
@@ -170,21 +155,15 @@ class _Build:
 
     @property
     def _published_runs(self) -> DataFrame:
-        columns = {**dict.fromkeys([*TASK_KEY, "disease"], "string"), "run_at": "timestamp"}
-        return read_output(self.release.metadata, columns)
+        return read_output(self.release.metadata, {"job_id": "string", "task_id": "string", "run_at": "timestamp"})
 
     def _merge(self, kind: str, flawed: str) -> None:
-        strict = self.request.strict
-        problems = merge_output(self.store, kind, self._published_runs, self.release, True, strict, self.zstd_level)
+        options = {"overwrite": True, "strict": self.request.strict, "zstd_level": self.zstd_level}
+        problems = merge_output(self.store, kind, self._published_runs, self.release, **options)
         if problems:
             self.journal.record(flawed)
         self.problems.extend(problems)
 
-    def _publish_trends(self) -> None:
-        trends = materialize(sort_trends(growth_probability(read_output(self.release.samples))))
-        for target in (self.release.trends, self.release.trends_csv):
-            publish(trends, target, overwrite=True)
-
     def _publish_report(self) -> None:
         if self.snapshots is not None:
             publish_report(self.release, self.snapshots, overwrite=True, strict=self.request.strict)
@@ -198,7 +177,7 @@ class _Build:
             report(f"{self.request.name} is incomplete, so the production index stays as it is")
         elif self.request.production:
             # Named after the build, so that a restart right after the write adds no second version.
-            self.index_version = advance_index(self.index, self._published_runs, self.today, self.journal.folder.name)
+            self.index_version = advance_index(self.index, self._published_runs, self.today, self.journal.build_name)
 
 
 def run_release(

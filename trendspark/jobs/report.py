@@ -93,13 +93,16 @@ def publish_report(
         observations = read_report_table(release.report, "observations", diseases)
         write("panels", review.panel_list(summaries, observations, report_date, diseases))
 
+    def write_rt_panels() -> None:
+        write("rt_panels", review.rt_chart_series(review.rt_with_national(summaries, report_date, diseases)))
+
     run_together(
         release.root.spark,
         [
             write_observations_and_contents,
+            write_rt_panels,
             lambda: write("intervals", charts.intervals),
             lambda: write("ribbons", charts.ribbons),
-            lambda: write("rt_panels", review.rt_chart_series(review.rt_with_national(summaries, report_date, diseases))),
         ],
     )
 

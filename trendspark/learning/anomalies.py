@@ -50,39 +50,15 @@ def series_signals(runs: DataFrame, summaries: DataFrame, snapshots: DataFrame,
     )
     counts = materialize(recent.groupBy(*SNAPSHOT_DAY).agg(total("value").alias("visits")))
     current = snapshot_of(counts, report_date)
-    previous = snapshot_of(counts, week_before(report_date)).select(*DAY_KEY, F.col("visits").alias("earlier"))
-    visits, earlier, age = F.col("visits"), F.col("earlier"), F.datediff("report_date", "reference_date")
-
-    def per_series(rows: DataFrame, **signals: Column) -> DataFrame:
-        return rows.groupBy(*SERIES_KEY).agg(*[signal.alias(name) for name, signal in signals.items()])
-
-    def share(part: Column, whole: Column) -> Column:
-        return F.sum(part) / F.greatest(F.sum(whole), F.lit(1))
-
-    settled = age > 2 * WEEK_DAYS
-    last_reports = (
-        snapshot_of(recent, report_date)
-        .dropna(subset=["facility_id", "value"])
-        .groupBy(*SERIES_KEY, "facility_id")
-        .agg(F.min(age).alias("days_silent"))
-    )
-    fed, reported = F.coalesce("model_input", F.lit(0)), F.coalesce("raw_count", F.lit(0))
-    parts = [
+    signals = [
         place_runs(runs).select(*SERIES_KEY, *TASK_KEY),
-        per_series(with_baseline(current), spike=F.max(F.abs(visits - F.col("baseline")) / _noise("baseline", "spread"))),
-        per_series(
-            current.join(previous, DAY_KEY, "left"),
-            retraction=F.max((earlier - F.least(visits, earlier)) / _noise("visits")),
-            late_revision=share(F.when(settled, F.abs(visits - earlier)), F.when(settled, earlier)),
-        ),
-        per_series(last_reports, silent_facilities=F.avg((F.col("days_silent") > WEEK_DAYS).cast("int"))),
+        _spikes(current),
+        _revisions(current, snapshot_of(counts, week_before(report_date))),
+        _silence(snapshot_of(recent, report_date)),
         interval_misses(runs, summaries, current).select(*SERIES_KEY, F.col("share_outside").alias("poor_fit")),
-        per_series(
-            inputs_beside_counts(runs, summaries, counts),
-            input_mismatch=share(F.abs(fed - reported), F.greatest(fed, reported)),
-        ),
+        _mismatch(inputs_beside_counts(runs, summaries, counts)),
     ]
-    return per_series(stack(parts), **{name: F.max(name) for name in [*TASK_KEY, *SIGNALS]})
+    return stack(signals).groupBy(*SERIES_KEY).agg(*[F.max(name).alias(name) for name in [*TASK_KEY, *SIGNALS]])
 
 
 def score_signals(signals: DataFrame) -> DataFrame:
@@ -102,7 +78,7 @@ def score_signals(signals: DataFrame) -> DataFrame:
         return F.greatest((F.col(name) - median) / spread, F.lit(0.0))
 
     scores = {name: F.col(f"{name}_score") for name in SIGNALS}
-    strongest = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()])
+    strongest = F.greatest(*[F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in SIGNALS])
     scored = (
         signals.join(peers, "disease")
         .withColumns({f"{name}_score": excess(name) for name in SIGNALS})
@@ -116,6 +92,40 @@ def score_signals(signals: DataFrame) -> DataFrame:
     return rank_descending(scored, ["disease"], "anomaly_score", "priority")
 
 
-def _noise(level: str, *observed_spreads: str) -> Column:
-    """The spread that counting alone gives a count of this level, or the observed one if that is more."""
-    return F.greatest(F.sqrt(F.greatest(level, F.lit(1.0))), F.lit(1.0), *observed_spreads)
+def _spikes(counts: DataFrame) -> DataFrame:
+    jump = F.abs(F.col("visits") - F.col("baseline")) / F.greatest(_counting_noise("baseline"), "spread")
+    return with_baseline(counts).groupBy(*SERIES_KEY).agg(F.max(jump).alias("spike"))
+
+
+def _revisions(current: DataFrame, previous: DataFrame) -> DataFrame:
+    compared = current.join(previous.select(*DAY_KEY, F.col("visits").alias("earlier")), DAY_KEY)
+    visits, earlier = F.col("visits"), F.col("earlier")
+    settled = F.datediff("report_date", "reference_date") > 2 * WEEK_DAYS
+    return compared.groupBy(*SERIES_KEY).agg(
+        F.max(F.greatest(earlier - visits, F.lit(0)) / _counting_noise("visits")).alias("retraction"),
+        _share_differing(F.when(settled, visits), F.when(settled, earlier)).alias("late_revision"),
+    )
+
+
+def _silence(visits: DataFrame) -> DataFrame:
+    facilities = (
+        visits.dropna(subset=["facility_id", "value"])
+        .groupBy(*SERIES_KEY, "facility_id")
+        .agg(F.min(F.datediff("report_date", "reference_date")).alias("days_silent"))
+    )
+    is_silent = (F.col("days_silent") > WEEK_DAYS).cast("int")
+    return facilities.groupBy(*SERIES_KEY).agg(F.avg(is_silent).alias("silent_facilities"))
+
+
+def _mismatch(days: DataFrame) -> DataFrame:
+    differing = _share_differing(F.col("model_input"), F.col("raw_count"))
+    return days.fillna(0).groupBy(*SERIES_KEY).agg(differing.alias("input_mismatch"))
+
+
+def _share_differing(one: Column, other: Column) -> Column:
+    return F.sum(F.abs(one - other)) / F.greatest(F.sum(F.greatest(one, other)), F.lit(1))
+
+
+def _counting_noise(level: str) -> Column:
+    """The spread that chance alone gives a count of this level."""
+    return F.sqrt(F.greatest(level, F.lit(1.0)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
 from trendspark.operators.estimates import median_curves
+from trendspark.operators.ordering import equal_groups
 from trendspark.vocabulary import RUN_KEY
 
 Centres = dict[int, list[float]]
@@ -39,10 +40,7 @@ def cluster_trajectories(
     from lowest to highest. It ends once at most ``tolerance`` of the curves would still change cluster.
     """
     curves = materialize(recent_curves(runs, summaries, days))
-    shares = [cut / n_clusters for cut in range(1, n_clusters + 1)]
-    cuts = curves.agg(F.percentile_approx("mean_rt", shares)).first()[0] or []
-    start = sum((F.when(F.col("mean_rt") > cut, 1).otherwise(0) for cut in cuts[:-1]), F.lit(0))
-    assigned = curves.withColumn("cluster", start)
+    assigned = materialize(equal_groups(curves, "mean_rt", n_clusters, "cluster"))
     centres, _ = _mean_curves(assigned.withColumn("moved", F.lit(False)), days)
 
     for _ in range(max_iterations if centres else 0):
@@ -73,7 +71,8 @@ def _as_column(centres: Centres) -> Column:
 
 
 def _squared_distance(centre: Column) -> Column:
-    return F.aggregate(F.zip_with("curve", centre, lambda a, b: a - b), F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+    gaps = F.zip_with("curve", centre, lambda own, typical: own - typical)
+    return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
 
 
 def _nearest(centres: Centres) -> Column:

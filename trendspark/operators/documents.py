@@ -101,6 +101,7 @@ def _with_json_fields(documents: DataFrame) -> DataFrame:
 
     Spark ignores whatever follows a first complete value. So the content is parsed inside an array that
     ends with its own hash, and counts only if that hash comes out as the second of two elements.
+    A name that is repeated takes its last value.
     """
     seal = F.md5("content")
     sealed = F.concat(F.lit("["), "content", F.lit(',{"seal":"'), seal, F.lit('"}]'))
@@ -115,4 +116,5 @@ def _with_json_fields(documents: DataFrame) -> DataFrame:
 
 
 def _first_per_name(entries: Column, names: Column) -> Column:
-    return F.map_from_entries(F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1))
+    firsts = F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
+    return F.map_from_entries(firsts)

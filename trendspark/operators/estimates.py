@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.labels import each_of
+from trendspark.functions.numbers import variance
 from trendspark.functions.times import utc_date
 from trendspark.operators.ordering import rank_descending
 from trendspark.operators.runs import label_by_run, latest_runs, timed_runs
@@ -98,6 +99,6 @@ def national_lead_lag(
     )
     pairs = curves.where(F.col("geo_value") != NATION).join(shifted, ["disease", "reference_date"])
     # Spark's own corr fails on a flat curve where this gives null.
-    correlation = F.try_divide(F.covar_pop("own", "national"), F.stddev_pop("own") * F.stddev_pop("national"))
+    correlation = F.try_divide(F.covar_samp("own", "national"), F.sqrt(variance("own")) * F.sqrt(variance("national")))
     lags = pairs.groupBy(*SERIES_KEY, "lead_days").agg(F.count("*").alias("n_days"), correlation.alias("correlation"))
     return lags.where(F.col("n_days") >= min_days)

@@ -11,6 +11,7 @@ from trendspark.functions.labels import each_of
 from trendspark.functions.numbers import total
 from trendspark.operators import graph
 from trendspark.operators.estimates import median_curves
+from trendspark.operators.joins import as_lookup
 from trendspark.operators.trends import assign_band
 from trendspark.vocabulary import DISEASES, GROWING, LIKELY_GROWING, NOT_ESTIMATED, SERIES_KEY
 
@@ -31,22 +32,16 @@ def population_by_trend(runs: DataFrame, trends: DataFrame, shapes: DataFrame) -
     Each release starts with all of a region as not estimated, and a shape with a trend moves over to its
     category. So shapes without an estimate are never listed once per release.
     """
-
-    def tally(category, sign: int, n_shapes=F.lit(1)):
-        return F.struct(
-            F.lit(category).alias("category"),
-            (sign * n_shapes).cast("bigint").alias("n_shapes"),
-            (sign * F.col("population")).alias("population"),
-        )
-
-    moves = trends.join(shapes, "geo_value").select(
-        *RELEASE_KEY,
-        "region_code",
-        F.inline(F.array(tally(F.col("five_cat_p_growing"), 1), tally(NOT_ESTIMATED.cat, -1))),
+    population = F.col("population")
+    joining = F.struct(F.col("five_cat_p_growing").alias("category"), F.lit(1).alias("n_shapes"), population)
+    leaving = F.struct(
+        F.lit(NOT_ESTIMATED.cat).alias("category"), F.lit(-1).alias("n_shapes"), (-population).alias("population")
     )
+    moves = trends.join(shapes, "geo_value").select(*RELEASE_KEY, "region_code", F.inline(F.array(joining, leaving)))
+
     # One entry per production date and disease, whatever the number of places.
     releases = runs.agg(F.collect_set(F.struct(*RELEASE_KEY))).scalar()
-    regions = shapes.groupBy("region_code").agg(F.count("*").alias("n_shapes"), total("population").alias("population"))
+    regions = shapes.groupBy("region_code").agg(F.count("*").alias("n_shapes"), total(population).alias("population"))
     start = regions.withColumn("releases", releases).select(
         F.inline("releases"), "region_code", F.lit(NOT_ESTIMATED.cat).alias("category"), "n_shapes", "population"
     )
@@ -60,7 +55,7 @@ def population_by_trend(runs: DataFrame, trends: DataFrame, shapes: DataFrame) -
         .agg(total("n_shapes").alias("n_shapes"), total("population").alias("population"))
         .where(F.col("n_shapes") > 0)
     )
-    return categories.withColumn("share", F.try_divide("population", F.sum("population").over(Window.partitionBy(*area))))
+    return categories.withColumn("share", F.try_divide(population, F.sum(population).over(Window.partitionBy(*area))))
 
 
 def growing_clusters(
@@ -73,8 +68,11 @@ def growing_clusters(
     members = graph.connected_components(nodes, edges, RELEASE_KEY)
     members = materialize(members.withColumnRenamed("component", "cluster_id"))
     cluster = [*RELEASE_KEY, "cluster_id"]
-    sizes = members.groupBy(*cluster).agg(F.count("*").alias("n_shapes"), total("population").alias("cluster_population"))
-    return members.join(sizes, cluster).select(*RELEASE_KEY, "id", "cluster_id", "n_shapes", "cluster_population")
+    sizes = members.groupBy(*cluster).agg(
+        F.count("*").alias("n_shapes"), total("population").alias("cluster_population")
+    )
+    sized = members.join(as_lookup(sizes), cluster)
+    return sized.select(*RELEASE_KEY, "id", "cluster_id", "n_shapes", "cluster_population")
 
 
 def distance_to_growth(

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from trendspark.checkpoints import materialize
 from trendspark.functions.numbers import finite, total
 from trendspark.operators import kernels
+from trendspark.operators.joins import as_lookup
 from trendspark.settings import BLOCK_EDGES
 
-Kernel = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
+Kernel = Callable[..., pd.DataFrame]
 
 
 class _Blocks:
@@ -28,6 +29,7 @@ class _Blocks:
 
     def __init__(self, edges: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
+        self.block_key = [*keys, "block"]
         edges = materialize(edges)
         self.count = math.ceil(edges.count() / BLOCK_EDGES.of(edges.sparkSession))
         if self.count > 1:
@@ -40,17 +42,26 @@ class _Blocks:
     def _members(self) -> DataFrame:
         return materialize(self.edges.select(*self.keys, "id", "block").distinct())
 
-    def apply(self, kernel: Kernel, nodes: DataFrame, columns: str) -> DataFrame:
-        """Run ``kernel`` on each block's edges and those of ``nodes`` that have an edge starting in it."""
+    def apply(self, kernel: Kernel, columns: str) -> DataFrame:
+        """Run ``kernel(edges)`` on every block; it returns ``columns``."""
+        pieces = self.edges.select(*self.block_key, "id", "neighbor_id").groupBy(*self.block_key)
+        return pieces.applyInPandas(kernels.on_edges(kernel, self.keys), self._schema(columns))
+
+    def apply_to_nodes(self, kernel: Kernel, nodes: DataFrame, columns: str) -> DataFrame:
+        """Run ``kernel(edges, nodes)`` on the blocks in which an edge starts from one of ``nodes``."""
+        edges = self.edges.select(*self.block_key, "id", "neighbor_id")
         if self.count > 1:
             placed = nodes.join(self._members, [*self.keys, "id"])
+            edges = edges.join(as_lookup(placed.select("block").distinct()), "block", "left_semi")
         else:
             placed = nodes.withColumn("block", F.lit(0))
-        block_key = [*self.keys, "block"]
-        key_columns = [f"{name} {kind}" for name, kind in self.edges.select(*self.keys).dtypes]
-        edges = self.edges.select(*block_key, "id", "neighbor_id")
-        pieces = edges.groupBy(*block_key).cogroup(placed.toDF(*placed.columns).groupBy(*block_key))
-        return pieces.applyInPandas(kernels.keyed(kernel, self.keys), ", ".join([*key_columns, columns]))
+        # Both sides derive from the edges, and cogroup needs their columns to be distinct ones.
+        placed = placed.toDF(*placed.columns)
+        pieces = edges.groupBy(*self.block_key).cogroup(placed.groupBy(*self.block_key))
+        return pieces.applyInPandas(kernels.on_edges_and_nodes(kernel, self.keys), self._schema(columns))
+
+    def _schema(self, columns: str) -> str:
+        return ", ".join([*[f"{name} {kind}" for name, kind in self.edges.select(*self.keys).dtypes], columns])
 
 
 def both_ways(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +87,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
     node_key = [*keys, "id"]
     labelled = nodes.withColumn("component", F.col("id"))
     while (blocks := _Blocks(edges, keys)).count:
-        roots = blocks.apply(kernels.lowest_connected, nodes.select(*node_key).limit(0), "id bigint, root bigint")
+        roots = blocks.apply(kernels.lowest_connected, "id bigint, root bigint")
         roots = roots if blocks.count == 1 else materialize(roots)
         lowest = roots.groupBy(*node_key).agg(F.min("root").alias("lowest"))
         labelled = (
@@ -87,8 +98,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
         if blocks.count == 1:
             break
         labelled = materialize(labelled)
-        links = roots.join(lowest, node_key).select(*keys, F.col("root").alias("id"), F.col("lowest").alias("neighbor_id"))
-        edges = both_ways(links, keys)
+        links = roots.join(lowest, node_key).select(*keys, "root", "lowest")
+        edges = both_ways(links.toDF(*keys, "id", "neighbor_id"), keys)
     return labelled
 
 
@@ -99,7 +110,7 @@ def nearest_source(sources: DataFrame, edges: DataFrame, keys: Sequence[str]) ->
     reached = sources.select(*node_key, F.lit(0).alias("hops"), F.col("id").alias("source_id"))
     frontier = reached = materialize(reached)
     while not frontier.isEmpty():
-        offers = blocks.apply(kernels.walk_from_seeds, frontier, "id bigint, hops int, source_id bigint")
+        offers = blocks.apply_to_nodes(kernels.walk_from_seeds, frontier, "id bigint, hops int, source_id bigint")
         candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
         best = candidates.groupBy(*node_key).agg(F.min(F.struct("hops", "source_id", "is_new")).alias("best"))
         best = best.select(*node_key, "best.*")
@@ -113,11 +124,11 @@ def nearest_source(sources: DataFrame, edges: DataFrame, keys: Sequence[str]) ->
 def blend_with_neighbours(
     nodes: DataFrame, edges: DataFrame, keys: Sequence[str], column: str, pull: float = 0.5, tolerance: float = 1e-13
 ) -> DataFrame:
-    """Add ``n_neighbors`` and ``blended``, where each node is ``1 - pull`` of its own value plus ``pull`` of
-    the mean ``blended`` of its neighbours. ``edges`` are those of a common map, without ``keys``.
+    """Add ``n_neighbors`` and ``blended``: ``1 - pull`` of a node's value plus ``pull`` of its neighbours' blend.
 
     A node's change moves its neighbours by at most ``pull`` times as much, so changes die down
     geometrically, and passing them on until they are below ``tolerance`` reaches the one solution.
+    Here ``edges`` are those of a common map, without ``keys``.
     """
     if not 0 <= pull < 1:
         raise ValueError("pull must be at least 0 and below 1")
@@ -134,7 +145,7 @@ def blend_with_neighbours(
     ripple = kernels.pass_on_changes(pull, tolerance / 100)
     uptake = pull / F.max("n_neighbors")
     while True:
-        received = blocks.apply(ripple, state, "id bigint, settled double, waiting double")
+        received = blocks.apply_to_nodes(ripple, state, "id bigint, settled double, waiting double")
         state = (
             state.unionByName(received, allowMissingColumns=True)
             .groupBy(*node_key)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.checkpoints import materialize
 from trendspark.settings import BROADCAST_ROWS
 
 
@@ -31,3 +32,12 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """
     n_rows = rows.count() if n_rows is None else n_rows
     return F.broadcast(rows) if n_rows <= BROADCAST_ROWS.of(rows.sparkSession) else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare a derived table for a join with far more rows, among which a key may be hot.
+
+    It is computed once and counted. A small one is broadcast. A large one enters the join as a plain
+    shuffle, which is the only kind whose skewed partitions Spark's adaptive execution will split.
+    """
+    return broadcast_if_small(materialize(rows))

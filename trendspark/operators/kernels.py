@@ -43,16 +43,17 @@ def coverage_fit(iterations: int):
     return fit
 
 
-def keyed(kernel, keys):
-    """Make a block kernel fit ``cogroup``: its rows get the key of the graph that the block is part of."""
+def on_edges(kernel, keys):
+    """Make a block kernel fit ``applyInPandas``: its rows get the key of the graph that the block is part of."""
+    return lambda key, edges: kernel(edges).assign(**dict(zip(keys, key)))
 
-    def apply(key: tuple, edges: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        return kernel(edges, nodes).assign(**dict(zip(keys, key)))
 
-    return apply
+def on_edges_and_nodes(kernel, keys):
+    """The same for ``cogroup``. Spark tells the two apart by their number of parameters."""
+    return lambda key, edges, nodes: kernel(edges, nodes).assign(**dict(zip(keys, key)))
 
 
-def lowest_connected(edges: pd.DataFrame, _nodes: pd.DataFrame) -> pd.DataFrame:
+def lowest_connected(edges: pd.DataFrame) -> pd.DataFrame:
     """For each node of a block, the lowest id that the block's edges connect it with."""
     ids, ends = np.unique(edges[["id", "neighbor_id"]].to_numpy(), return_inverse=True)
     ends = ends.reshape(-1, 2)

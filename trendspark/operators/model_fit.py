@@ -9,7 +9,6 @@ from trendspark.operators.ordering import by_group_size, rank_descending, runnin
 from trendspark.operators.posterior import finite_draws
 from trendspark.operators.runs import distinct_tasks, label_by_run
 from trendspark.operators.summaries import daily_estimates, is_variable
-from trendspark.operators.trends import TASK_DAY
 from trendspark.vocabulary import (
     DAY_KEY,
     DISEASES,
@@ -21,7 +20,6 @@ from trendspark.vocabulary import (
     REPORTED,
     RUN_KEY,
     SERIES_KEY,
-    TASK_KEY,
 )
 
 
@@ -99,17 +97,15 @@ def nowcast_crps(runs: DataFrame, samples: DataFrame, truths: DataFrame) -> Data
     The score is defined over all pairs of draws. It equals twice the mean pinball loss of the sorted
     draws, each taken as the quantile at its mid-rank, which needs one ordered pass.
     """
-    targets = place_runs(runs).select(*TASK_KEY, *RUN_KEY).join(truths, SERIES_KEY)
-    draws = finite_draws(samples, NOWCAST).select(*TASK_DAY, "value", F.lit(1).alias("n"))
-    draws = draws.join(place_runs(runs).select(*TASK_KEY), TASK_KEY, "left_semi")
-    ranked = by_group_size(
-        draws, TASK_DAY, lambda part, spread: running_totals(part, TASK_DAY, ["value"], ["n"], spread)
-    )
+    run_day = [*DAY_KEY, "production_date"]
+    targets = place_runs(runs).select(*RUN_KEY).join(truths, SERIES_KEY)
+    draws = label_by_run(finite_draws(samples, NOWCAST), place_runs(runs)).withColumn("n", F.lit(1))
+    ranked = by_group_size(draws, run_day, lambda part, spread: running_totals(part, run_day, ["value"], ["n"], spread))
     error = F.col("value") - F.col("truth")
     level = (F.col("n_through") - F.col("n") / 2) / F.col("n_total")
     pinball = error * ((error > 0).cast("int") - level)
     return (
-        ranked.join(targets, TASK_DAY)
+        ranked.join(targets, run_day)
         .groupBy(*RUN_KEY, "reference_date", "truth")
         .agg(F.sum("n").alias("n_values"), (2 * F.sum(F.col("n") * pinball) / F.sum("n")).alias("crps"))
     )

@@ -127,6 +127,23 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], column: str, name: str
     return by_group_size(materialize(rows), keys, rank)
 
 
+def equal_groups(rows: DataFrame, column: str, n_groups: int, name: str) -> DataFrame:
+    """Add ``name``, which numbers distinct rows from 0 into equal groups by ascending ``column``.
+
+    This is ``ntile`` over a whole table, so the first groups take the remainder.
+    """
+    order = [column, *[other for other in rows.columns if other != column]]
+    counted = by_group_size(
+        rows.withColumns({"_table": F.lit(0), "n": F.lit(1)}),
+        ["_table"],
+        lambda part, spread: running_totals(part, ["_table"], order, ["n"], spread),
+    )
+    position = F.col("n_through") - 1
+    size, remainder = F.floor(F.col("n_total") / n_groups), F.col("n_total") % n_groups
+    group = F.floor(F.greatest(position / (size + 1), F.try_divide(position - remainder, size)))
+    return counted.select(*rows.columns, group.cast("int").alias(name))
+
+
 def place_among_baseline(rows: DataFrame, keys: Sequence[str], owner: Sequence[str], spread: bool) -> DataFrame:
     """Tell where each ``value`` stands among the values of its group that are flagged ``is_baseline``.
 

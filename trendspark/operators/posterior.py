@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
 from trendspark.functions import bits
-from trendspark.functions.numbers import is_finite
-from trendspark.operators.joins import broadcast_if_small
+from trendspark.functions.numbers import is_finite, variance
+from trendspark.operators.joins import as_lookup
 from trendspark.operators.ordering import by_group_size, exact_quantiles, place_among_baseline, running_totals
 from trendspark.operators.runs import distinct_tasks, label_by_run, weekly_winners
 from trendspark.operators.summaries import is_variable
@@ -61,7 +61,7 @@ def regional_nowcast(runs: DataFrame, samples: DataFrame, shapes: DataFrame) ->
     """
     region_day = ["production_date", "disease", "region_code", "reference_date"]
     regions = shapes.where(F.col("region_code").isNotNull()).select("geo_value", "region_code").distinct()
-    members = broadcast_if_small(materialize(runs.join(regions, "geo_value").select(*TASK_KEY, *RUN_KEY, "region_code")))
+    members = as_lookup(runs.join(regions, "geo_value").select(*TASK_KEY, *RUN_KEY, "region_code"))
     draws = finite_draws(samples, NOWCAST)
 
     totals = (
@@ -116,8 +116,7 @@ def rerun_shift(metadata: DataFrame, samples: DataFrame) -> DataFrame:
         .join(winners.select(*RUN_KEY, *winner_key), RUN_KEY)
         .select(*TASK_KEY, *winner_key, is_winner.alias("is_baseline"))
     )
-    contested = tasks.join(tasks.where(~F.col("is_baseline")).select(*winner_key).distinct(), winner_key)
-    contested = broadcast_if_small(materialize(contested))
+    contested = as_lookup(tasks.join(tasks.where(~F.col("is_baseline")).select(*winner_key).distinct(), winner_key))
     draws = materialize(finite_draws(samples, RT).select(*TASK_DAY, "value").join(contested, TASK_KEY))
 
     def distances(part: DataFrame, spread: bool) -> DataFrame:
@@ -208,7 +207,7 @@ def chain_convergence(samples: DataFrame) -> DataFrame:
     chains = (
         finite_draws(samples, RT)
         .groupBy(*TASK_DAY, "_chain")
-        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("variance"))
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), variance("value").alias("variance"))
         .where(F.col("n") >= 2)
     )
     length = F.avg("n")

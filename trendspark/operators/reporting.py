@@ -114,8 +114,11 @@ def estimate_facilities(sketches: DataFrame) -> DataFrame:
     Filter the sketches first to estimate any other span of weeks.
     """
     weekly = ["report_date", "disease", "week_ending"]
+    # A sketch that was never merged estimates from the order of its updates too. Merging it with itself
+    # makes the estimate depend on the set of facilities alone.
+    merged = F.hll_union_agg("facilities")
     return sketches.groupingSets([weekly, weekly[:-1]], *weekly).agg(
-        F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("facilities")).alias("n_facilities")
+        F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("n_facilities")
     )
 
 
@@ -144,12 +147,17 @@ def coverage_adjusted_counts(visits: DataFrame, iterations: int = 10) -> DataFra
 
 
 def _fit_coverage_across_tasks(cells: DataFrame, iterations: int) -> DataFrame:
-    """The same fit for series with very many facilities, which stay put while only day levels move."""
+    """The same fit for series with very many facilities, which stay put while only day levels move.
+
+    The lists here have one entry per calendar day.
+    """
     facilities = materialize(
         cells.groupBy(*SERIES_KEY, "facility_id").agg(
-            F.sum("visits").alias("facility_visits"), F.collect_list(F.struct("reference_date", "visits")).alias("cells")
+            F.sum("visits").alias("facility_visits"),
+            F.collect_list(F.struct("reference_date", "visits")).alias("cells")
         )
     )
+    exposure = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + F.col("levels")[cell["reference_date"]])
     sized = facilities.withColumn("size", F.lit(1.0))
     for _ in range(iterations):
         days = materialize(
@@ -164,7 +172,6 @@ def _fit_coverage_across_tasks(cells: DataFrame, iterations: int) -> DataFrame:
         levels = days.groupBy(*SERIES_KEY).agg(
             F.map_from_entries(F.collect_list(F.struct("reference_date", "level"))).alias("levels")
         )
-        exposure = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + F.col("levels")[cell["reference_date"]])
         sized = facilities.join(broadcast_if_small(levels, days.count()), SERIES_KEY).withColumn(
             "size", _ratio(F.col("facility_visits"), exposure)
         )

@@ -84,7 +84,11 @@ def extend_history(open_rows: DataFrame, snapshot: DataFrame, report_date: date)
     cells = (
         stored.unionByName(arrived, allowMissingColumns=True)
         .groupBy(*CELL_KEY)
-        .agg(side_total(is_old=True).alias("old"), side_total(is_old=False).alias("new"), F.max("valid_from").alias("since"))
+        .agg(
+            side_total(is_old=True).alias("old"),
+            side_total(is_old=False).alias("new"),
+            F.max("valid_from").alias("since"),
+        )
     )
 
     def period(valid_from: Column, valid_to: Column, value: Column) -> Column:
@@ -147,7 +151,11 @@ def delay_profile(
         settled.withColumn("report_date", F.explode(soon_after))
         .join(early, SNAPSHOT_DAY, "left")
         .groupBy(*SERIES_KEY, delay.alias("delay_days"))
-        .agg(F.count("*").alias("n_days"), total("visits").alias("early_total"), total("settled").alias("settled_total"))
+        .agg(
+            F.count("*").alias("n_days"),
+            total("visits").alias("early_total"),
+            total("settled").alias("settled_total"),
+        )
     )
     return profile.withColumn("completeness", F.try_divide("early_total", "settled_total"))
 

@@ -95,6 +95,11 @@ def rows_of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.join(runs.select(*TASK_KEY), TASK_KEY, "left_semi")
 
 
+def cluster_by_task(rows: DataFrame) -> DataFrame:
+    """Bring each task's rows together within every partition. Draws are never worth a global sort."""
+    return rows.sortWithinPartitions(*TASK_KEY)
+
+
 def in_jobs_of(runs: DataFrame) -> Column:
     """A filter that holds for every row of these runs, and that lets a scan skip other weeks' data.
 

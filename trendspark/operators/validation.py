@@ -9,7 +9,7 @@ from trendspark.checkpoints import materialize
 from trendspark.functions import bits
 from trendspark.functions.labels import all_that_apply, first_that_applies
 from trendspark.functions.numbers import finite, has_width, is_finite, total
-from trendspark.operators.joins import broadcast_if_small, join_null_safe, stack
+from trendspark.operators.joins import as_lookup, broadcast_if_small, join_null_safe, stack
 from trendspark.operators.publication import flag_excluded
 from trendspark.operators.summaries import is_variable
 from trendspark.vocabulary import MODEL_INPUT, OUTER_WIDTH, RUN_KEY, TASK_KEY
@@ -101,7 +101,7 @@ def validate_samples(samples: DataFrame) -> Validation:
         .where(F.greatest("_repeating", *bad_values.values()))
         .drop("_block", "_repeating")
     )
-    repeated = (
+    repeated = as_lookup(
         suspects.groupBy(*cell)
         .agg(F.count("*").alias("_copies"), (F.min(finite("value")) < F.max(finite("value"))).alias("_conflict"))
         .where(F.col("_copies") > 1)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.checkpoints import materialize
 from trendspark.operators import posterior
-from trendspark.operators.joins import broadcast_if_small
+from trendspark.operators.joins import as_lookup
 from trendspark.operators.runs import weekly_winners
 from trendspark.sources.locations import output_folder
 from trendspark.sources.sinks import publish, read_output
@@ -62,7 +61,7 @@ def rerun_posterior_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def thin_draws(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Write ten random whole curves of each task as a small posterior for plots, and list them."""
     samples = Tables(spark, data_dir).read_as_stored("task_samples")
-    chosen = broadcast_if_small(materialize(posterior.choose_draws(samples)))
+    chosen = as_lookup(posterior.choose_draws(samples))
     target = output_folder(spark, output_root, "thinned") / "thinned_samples.parquet"
     publish(posterior.rows_of_draws(samples, chosen), target, overwrite=True)
     kept = read_output(target, dict(samples.dtypes)).groupBy(*posterior.CURVE_KEY).agg(F.count("*").alias("n_rows"))

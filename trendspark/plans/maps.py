@@ -22,7 +22,8 @@ def population_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many people live under each trend category, per region and nationwide, for every release."""
     tables = Tables(spark, data_dir)
     winners = weekly_winners(tables.metadata)
-    return geography.population_by_trend(winners, current_trends(winners, tables.summaries, tables.samples), tables.shapes)
+    trends = current_trends(winners, tables.summaries, tables.samples)
+    return geography.population_by_trend(winners, trends, tables.shapes)
 
 
 def growing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def learn_count_revisions(spark: SparkSession, data_dir: str, week: ReleaseWeek
 def learn_review_exclusions(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Score how likely each of the week's runs is to be withheld, from the decisions of earlier weeks."""
     tables = Tables(spark, data_dir)
-    return score_withholding(weekly_winners(tables.metadata), tables.diagnostics, tables.exclusions, week.production_date)
+    winners = weekly_winners(tables.metadata)
+    return score_withholding(winners, tables.diagnostics, tables.exclusions, week.production_date)
 
 
 def learn_trend_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:

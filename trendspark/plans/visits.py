@@ -74,4 +74,5 @@ def approx_reporting_facilities(spark: SparkSession, data_dir: str, output_root:
 
 def coverage_adjusted_counts(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """Estimate each place's daily visits in the week's snapshot as if all its facilities had reported."""
-    return reporting.coverage_adjusted_counts(snapshots.snapshot_of(emergency_visits(spark, data_dir), week.report_date))
+    visits = snapshots.snapshot_of(emergency_visits(spark, data_dir), week.report_date)
+    return reporting.coverage_adjusted_counts(visits)
