@@ -98,7 +98,7 @@ class OddTables:
 
     def cells(self, task: dict, variables: list[str]):
         for variable in variables:
-            for time, age in enumerate([*range(17, -3, -1), *[400] * self.chance(0.05)]):
+            for time, age in enumerate([*range(17, -3, -1), *self.mostly([], [[400], [700_000]], 0.05)]):
                 for _ in range(self.mostly(1, [0, 2], 0.03)):
                     yield {
                         "job_id": task["job_id"],

@@ -3,6 +3,7 @@ import pytest
 from tests.model_output import write_file, write_task
 from tests.support import arrow_table, data_folder, day, rows_of
 from trendspark.cli import main
+from trendspark.operators.publication import RELEASE_COLUMNS
 from trendspark.plans.catalog import QUERIES
 from trendspark.sources.index_files import IndexFiles
 from trendspark.sources.schemas import TASK_SAMPLES
@@ -16,9 +17,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(f"{name}\n    {query.__doc__[:20]}" in listing for name, query in QUERIES.items())
 
 
-def test_release_and_publish(spark, root, tmp_path):
+def test_release_and_publish(spark, root, tmp_path, caplog):
     write_task(tmp_path / "store", "job", "AA")
-    (tmp_path / "exclusions.csv").write_text("geo_value,disease,production_date,reason,decided_at\n")
+    write_task(tmp_path / "store", "job", "BB")
+    decisions = ["disease,geo_value,production_date", "Influenza,BB,2025-01-29", "Influenza,AA,29.1.2025"]
+    (tmp_path / "exclusions.csv").write_text("\r\n".join(decisions))
     output = ["--output-root", f"{root}/out"]
     release = ["release", "week", "2025-01-29", "2025-01-31", "--model-output", f"{root}/store", *output]
 
@@ -28,7 +31,9 @@ def test_release_and_publish(spark, root, tmp_path):
     assert main(release, spark) == 1
     assert rows_of(IndexFiles(root / "out").read()) == [(day(31), day(29))]
     assert main(["publish", "week", "--exclusions", f"{root}/exclusions.csv", *output], spark) == 0
-    assert (root / "out/week/release/merged_release.csv").exists()
+    released = read_output(root / "out/week/release/merged_release.csv", RELEASE_COLUMNS)
+    assert set(rows_of(released, "location")) == {("AA",)}
+    assert "1 exclusions match no selected task" in caplog.text
 
 
 def test_a_query_runs_for_another_week(spark, root):

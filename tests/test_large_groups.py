@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 from trendspark.operators import ordering
 from trendspark.operators.joins import broadcast_if_small
+from trendspark.operators.quantiles import exact_quantiles
 from trendspark.plans.catalog import QUERIES
 from trendspark.settings import BROADCAST_ROWS, GROUP_ROWS
 
@@ -37,7 +38,16 @@ def test_quantiles_are_exact(values, groups):
     probabilities = {"least": 0.0, "low": 0.025, "median": 0.5, "high": 0.975, "greatest": 1.0}
     levels = list(probabilities.values())
     expected = [(key, len(group), *np.quantile(group, levels).tolist()) for key, group in groups.items()]
-    assert_same_rows(ordering.exact_quantiles(values, ["key"], "value", probabilities), expected)
+    assert_same_rows(exact_quantiles(values, ["key"], "value", probabilities), expected)
+
+
+def test_quantiles_of_a_group_far_larger_than_its_sketch_are_exact(spark):
+    # A third of the values are equal, and the rest arrive partly in order.
+    value = "CASE id % 3 WHEN 0 THEN 0.25D WHEN 1 THEN id / 1e6 ELSE sin(id) END AS value"
+    values = spark.range(0, 1_000_001, numPartitions=13).selectExpr("'hot' AS key", value)
+    probabilities = {"low": 0.025, "tied": 0.5, "upper": 0.75, "high": 0.999999}
+    expected = np.quantile(values.toArrow()["value"], list(probabilities.values()))
+    assert_same_rows(exact_quantiles(values, ["key"], "value", probabilities), [("hot", 1_000_001, *expected.tolist())])
 
 
 def test_ties_share_a_rank(values, groups):
@@ -54,8 +64,9 @@ def test_equal_groups_give_the_remainder_to_the_first(spark, lower_limit, n_rows
     assert_same_rows(ordering.equal_groups(spark.range(n_rows), "id", 4, "group"), expected)
 
 
+@pytest.mark.usefixtures("lower_limit")
 @pytest.mark.parametrize("spread", [False, True])
-def test_values_are_placed_among_the_baseline_without_pairs(table, lower_limit, spread):
+def test_values_are_placed_among_the_baseline_without_pairs(table, spread):
     baseline, others = [1.0, 2.0, 2.0, 4.0], [0.0, 2.0, 3.0, 4.0, 5.0]
     rows = [("k", "US", value, True) for value in baseline]
     rows += [("k", who, value, False) for who in "AZ" for value in others]

@@ -12,7 +12,7 @@ from trendspark.sources.locations import safe_name
 from trendspark.sources.sinks import OutputExists, publish, publish_each, read_output
 from trendspark.sources.versions import KeyedTable
 
-AWKWARD_TEXTS = ["", " padded ", 'a,"b"', "two\r\nlines", "back\\slash", "_é/:%2F+*[x]{y}", "null"]
+AWKWARD_TEXTS = ["", " padded ", 'a,"b"', "two\r\nlines", "back\\slash", "_é/:%2F+*[x]{y}", "null", "流感" * 20]
 KEYED = {"key": "string", "value": "bigint"}
 
 
@@ -22,7 +22,7 @@ def failing(rows):
 
 @pytest.mark.parametrize("name", ["out [1].csv", "out [1].parquet"])
 def test_an_output_reads_back_exactly(table, root, name):
-    numbers = [0.1 + 0.2, 1e-300, -math.inf, math.inf, math.nan, 0.949999988, None]
+    numbers = [0.1 + 0.2, 1e-300, -math.inf, math.inf, math.nan, 0.949999988, None, 1e308]
     rows = table("text string, number double, on date", *zip(AWKWARD_TEXTS, numbers, map(day, range(9))), (None,) * 3)
     publish(rows, root / name)
     assert_same_rows(read_output(root / name, dict(rows.dtypes)), rows)

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -17,10 +18,11 @@ from trendspark.plans.catalog import QUERIES
 from trendspark.plans.week import ReleaseWeek
 from trendspark.problems import DataProblem, logger
 from trendspark.session import build_session
+from trendspark.sources.exclusion_files import read_exclusions
 from trendspark.sources.locations import Location
 from trendspark.sources.model_store import FileStore, TableStore
-from trendspark.sources.schemas import REVIEW_EXCLUSIONS, TABLES
-from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, OutputExists, publish, read_output
+from trendspark.sources.schemas import TABLES
+from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, OutputExists, publish
 from trendspark.sources.snapshot_files import read_snapshots
 from trendspark.sources.tables import Tables
 from trendspark.streaming.counts import CurrentCounts, RevisionAlerts
@@ -48,7 +50,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     if arguments.command is None:
         for name, query in QUERIES.items():
-            print(f"{name}\n    {inspect.getdoc(query)}")
+            print(name, textwrap.indent(inspect.getdoc(query), "    "), sep="\n", end="\n\n")
         return 0
     try:
         return arguments.command(spark or build_session(), arguments) or 0
@@ -87,7 +89,7 @@ def _release(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    exclusions = read_output(Location(spark, arguments.exclusions), REVIEW_EXCLUSIONS)
+    exclusions = read_exclusions(Location(spark, arguments.exclusions))
     publish_public_files(ReleaseFolder(Location(spark, arguments.output_root), arguments.name), exclusions)
 
 
@@ -144,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     public = add_command("publish", _publish, "Write a built release's CSV files, leaving out withheld series.")
     public.add_argument("name", help="the release's folder")
     public.add_argument("--output-root", required=True, help="root of all releases")
-    public.add_argument("--exclusions", required=True, help="the review decisions, as .parquet or .csv")
+    public.add_argument("--exclusions", required=True, help=".csv or .parquet with geo_value, disease, production_date")
 
     follow = add_command("follow", _follow, "Keep a table current as Parquet files arrive.")
     follow.add_argument("table", choices=STREAMS)

@@ -19,6 +19,8 @@ LATEST = "latest"
 
 
 class ReleaseFolder:
+    """The locations of one release's outputs, whether they exist yet or not."""
+
     def __init__(self, root: Location, name: str):
         self.root = root
         self.name = name
@@ -45,7 +47,7 @@ class ReleaseFolder:
         return [folder for folder in self.internal.children() if folder.name.startswith("job_")]
 
     def extract(self, kind: str, run_date: date, disease: str) -> Location:
-        return self.public / f"{run_date}_{safe_name(disease)}_{kind}_data.csv"
+        return self.public / extract_name(kind, run_date, safe_name(disease))
 
     def extracts(self, kind: str) -> list[Location]:
         return [output for output in self.public.children() if output.name.endswith(f"_{kind}_data.csv")]
@@ -56,6 +58,11 @@ def dated_name(production_date: date) -> str:
     return production_date.isoformat().replace("-", "")
 
 
+def extract_name(kind: str, run_date: date, disease: str) -> str:
+    """The name under which the website expects a disease's ``map`` or ``timeseries`` file."""
+    return f"{run_date}_{disease}_{kind}_data.csv"
+
+
 def report_table(folder: Location, table: str, disease: str) -> Location:
     """A table's place inside a release's report folder or the latest folder."""
     return folder / safe_name(disease) / f"{table}.parquet"

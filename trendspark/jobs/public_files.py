@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendspark.checkpoints import materialize
 from trendspark.jobs.concurrency import run_together
 from trendspark.jobs.journal import Journal
-from trendspark.jobs.layout import ReleaseFolder
+from trendspark.jobs.layout import ReleaseFolder, extract_name
 from trendspark.operators import publication
 from trendspark.operators.runs import run_date
 from trendspark.problems import DataProblem, report
@@ -62,10 +62,8 @@ def publish_extract(rows: DataFrame, kind: str, runs: DataFrame, release: Releas
     for extract in release.extracts(kind):
         if extract.name not in current:
             retire(extract)
-    # A part file's folder is its CSV. The name is escaped once by the layout and once more as a URI.
-    file_name = F.url_decode(F.url_decode(F.split_part(F.input_file_name(), F.lit("/"), F.lit(-2))))
     extracts = read_outputs(rows.sparkSession, written.values(), dict(rows.dtypes))
-    return extracts.select(file_name.alias("file_name"), "*")
+    return extracts.select(F.format_string(extract_name(kind, day, "%s"), "disease").alias("file_name"), "*")
 
 
 def publish_public_files(release: ReleaseFolder, exclusions: DataFrame) -> None:
@@ -76,7 +74,9 @@ def publish_public_files(release: ReleaseFolder, exclusions: DataFrame) -> None:
     runs = read_output(release.metadata)
     samples, summaries = read_output(release.samples), read_output(release.summaries)
     merged = materialize(publication.merged_table(runs, summaries, samples, release.name))
-    relevant = exclusions.join(runs.select("production_date").distinct(), "production_date", "left_semi")
+    # An exclusion without a readable date may well be meant for this release.
+    weeks = [row.production_date for row in runs.select("production_date").distinct().collect()]
+    relevant = exclusions.where(F.col("production_date").isin(weeks) | F.col("production_date").isNull())
     run_together(
         release.root.spark,
         [

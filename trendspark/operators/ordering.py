@@ -1,4 +1,4 @@
-"""Exact running totals, ranks and quantiles within groups of any size.
+"""Exact running totals and ranks within groups of any size.
 
 A window or a collected list puts a whole group in one task. That is the fastest way for a place's hundred
 draws and a poor one for the nation's billions. So groups are counted first, and the large ones are cut
@@ -6,14 +6,13 @@ into ranges of their values. Each range is summed in a task of its own, and only
 has to meet the others.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
-from trendspark.functions.numbers import interpolate, quantile_position, sorted_quantile
-from trendspark.operators.joins import broadcast_if_small, join_null_safe
+from trendspark.operators.joins import as_lookup, broadcast_if_small, join_null_safe
 from trendspark.settings import GROUP_ROWS
 
 # How many rows of a group at the size limit the size estimate sees, which makes it good to about 3%.
@@ -62,7 +61,7 @@ def running_totals(
         *[f"{weight}_total" for weight in weights],
     )
     within = _accumulate(ranges, range_keys, order, weights).drop(*[f"{weight}_total" for weight in weights])
-    return join_null_safe(within, offsets, range_keys).select(
+    return join_null_safe(within, as_lookup(offsets), range_keys).select(
         *merged.columns,
         *[(F.col(f"{w}_before") + F.col(f"{w}_through")).alias(f"{w}_through") for w in weights],
         *[f"{weight}_total" for weight in weights],
@@ -80,39 +79,6 @@ def _accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weig
     )
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, probabilities: Mapping[str, float]
-) -> DataFrame:
-    """Per group, ``n_values`` and one interpolated quantile of a non-null column per named probability."""
-
-    def from_sorted_list(part: DataFrame) -> DataFrame:
-        values = F.col("_values")
-        lists = part.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias("_values"))
-        return lists.select(
-            *keys,
-            F.size(values).cast("bigint").alias("n_values"),
-            *[sorted_quantile(values, probability).alias(name) for name, probability in probabilities.items()],
-        )
-
-    def from_running_counts(part: DataFrame) -> DataFrame:
-        def value_at(index):
-            return F.min(F.when(F.col("n_through") > index, F.col(column)))
-
-        def quantile(probability):
-            position = quantile_position(probability, F.col("n_total"))
-            return interpolate(value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position))
-
-        counted = running_totals(part.withColumn("n", F.lit(1)), keys, [column], ["n"], spread=True)
-        return counted.groupBy(*keys).agg(
-            F.sum("n").alias("n_values"),
-            *[quantile(probability).alias(name) for name, probability in probabilities.items()],
-        )
-
-    return by_group_size(
-        rows, keys, lambda part, spread: from_running_counts(part) if spread else from_sorted_list(part)
-    )
-
-
 def rank_descending(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of the group's rows with a greater value, so ties share a rank."""
 

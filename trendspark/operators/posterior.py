@@ -9,7 +9,8 @@ from trendspark.checkpoints import materialize
 from trendspark.functions import bits
 from trendspark.functions.numbers import is_finite, variance
 from trendspark.operators.joins import as_lookup
-from trendspark.operators.ordering import by_group_size, exact_quantiles, place_among_baseline, running_totals
+from trendspark.operators.ordering import by_group_size, place_among_baseline, running_totals
+from trendspark.operators.quantiles import exact_quantiles
 from trendspark.operators.runs import distinct_tasks, label_by_run, weekly_winners
 from trendspark.operators.summaries import is_variable
 from trendspark.operators.trends import TASK_DAY
@@ -109,14 +110,15 @@ def rerun_shift(metadata: DataFrame, samples: DataFrame) -> DataFrame:
     """Compare each superseded task's daily Rt with its winner's, by means and Kolmogorov-Smirnov distance."""
     winner_key = ["winner_job_id", "winner_task_id"]
     winner_day = [*winner_key, "reference_date"]
-    winners = weekly_winners(metadata).withColumnsRenamed(dict(zip(TASK_KEY, winner_key)))
-    is_winner = (F.col("job_id") == F.col("winner_job_id")) & (F.col("task_id") == F.col("winner_task_id"))
-    tasks = (
-        distinct_tasks(metadata.select(*TASK_KEY, *RUN_KEY))
-        .join(winners.select(*RUN_KEY, *winner_key), RUN_KEY)
-        .select(*TASK_KEY, *winner_key, is_winner.alias("is_baseline"))
+    tasks = distinct_tasks(metadata.select(*TASK_KEY, *RUN_KEY))
+    rerun = tasks.groupBy(*RUN_KEY).count().where(F.col("count") > 1)
+    winners = weekly_winners(metadata).join(rerun, RUN_KEY, "left_semi").select(*RUN_KEY, *TASK_KEY)
+    is_winner = F.struct(*TASK_KEY) == F.struct(*winner_key)
+    contested = as_lookup(
+        tasks.join(materialize(winners.toDF(*RUN_KEY, *winner_key)), RUN_KEY).select(
+            *TASK_KEY, *winner_key, is_winner.alias("is_baseline")
+        )
     )
-    contested = as_lookup(tasks.join(tasks.where(~F.col("is_baseline")).select(*winner_key).distinct(), winner_key))
     draws = materialize(finite_draws(samples, RT).select(*TASK_DAY, "value").join(contested, TASK_KEY))
 
     def distances(part: DataFrame, spread: bool) -> DataFrame:

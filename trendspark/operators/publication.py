@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendspark.functions.labels import first_that_applies
 from trendspark.functions.numbers import has_width
 from trendspark.functions.times import release_friday, utc_date
 from trendspark.operators.runs import label_by_run
 from trendspark.operators.summaries import is_variable
 from trendspark.operators.trends import TASK_DAY, classify, growth_counts
-from trendspark.vocabulary import MODEL_INPUT, NOWCAST, OUTER_WIDTH, REPORTED, RT, RUN_KEY, TASK_KEY
+from trendspark.vocabulary import MODEL_INPUT, NOWCAST, OUTER_WIDTH, REPORTED, RT, RUN_KEY, SERIES_KEY, TASK_KEY
 
 _STATISTICS = {"median": "value", "lower": "_lower", "upper": "_upper"}
 
@@ -91,6 +92,33 @@ def unmatched_exclusions(exclusions: DataFrame, runs: DataFrame) -> DataFrame:
     return exclusions.join(runs.select(*RUN_KEY), RUN_KEY, "left_anti").select(*exclusions.columns)
 
 
+def audit_exclusions(exclusions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Tell for each distinct exclusion whether it withholds a run, and if not, which one it probably means.
+
+    A likely typo matches a run once case and surrounding spaces are ignored.
+    """
+
+    def with_loose_key(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({f"loose_{name}": F.lower(F.trim(name)) for name in SERIES_KEY})
+
+    meant = F.struct(*[F.col(name).alias(f"meant_{name}") for name in SERIES_KEY]).alias("meant")
+    loose_key = ["production_date", *[f"loose_{name}" for name in SERIES_KEY]]
+    decisions = exclusions.groupBy(*RUN_KEY).agg(F.count("*").alias("n_decisions"))
+    matches = (
+        with_loose_key(decisions)
+        .join(with_loose_key(runs).select(*loose_key, meant), loose_key, "left")
+        .groupBy(*RUN_KEY, "n_decisions")
+        .agg(F.max(F.col("meant") == F.struct(*SERIES_KEY)).alias("is_exact"), F.min("meant").alias("meant"))
+    )
+    incomplete = F.greatest(*[F.col(name).isNull() for name in RUN_KEY])
+    is_typo = ~F.col("is_exact")
+    effect = first_that_applies(
+        {"withheld": F.col("is_exact"), "likely_typo": is_typo, "incomplete": incomplete}, otherwise="no_such_run"
+    )
+    suggested = matches.withColumn("meant", F.when(is_typo, F.col("meant")))
+    return suggested.select(*RUN_KEY, "n_decisions", effect.alias("effect"), "meant.*")
+
+
 def release_table(merged: DataFrame, exclusions: DataFrame) -> DataFrame:
     """The published fields of all diseases' released series."""
     return _released(merged, exclusions).select(*RELEASE_COLUMNS)

@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
 from trendspark.functions import bits
-from trendspark.functions.numbers import sorted_quantile
+from trendspark.functions.labels import all_that_apply
+from trendspark.functions.numbers import sorted_quantile, total
 from trendspark.functions.times import release_friday
 from trendspark.operators import kernels
 from trendspark.operators.joins import broadcast_if_small
 from trendspark.operators.ordering import by_group_size
 from trendspark.operators.snapshots import SNAPSHOT_DAY, clean_snapshot, date_array
 from trendspark.settings import GROUP_ROWS
-from trendspark.vocabulary import DAY_KEY, LOOKBACK_DAYS, SERIES_KEY, WEEK_DAYS
+from trendspark.vocabulary import (
+    DAY_KEY,
+    DISEASE_ALIASES,
+    DISEASES,
+    LOOKBACK_DAYS,
+    NATION,
+    SERIES_KEY,
+    VISIT_METRIC,
+    WEEK_DAYS,
+)
 
 SKETCH_COLUMNS = {
     "report_date": "date",
@@ -26,6 +36,29 @@ SKETCH_COLUMNS = {
 }
 
 
+def flawed_visit_rows(snapshots: DataFrame, max_age_days: int = 180) -> DataFrame:
+    """Per snapshot and flaw, the visit rows that cleaning would silently lose or miscount, and their visits."""
+    known = [*DISEASES, *DISEASE_ALIASES]
+    disease = F.col("disease")
+    flaws = {
+        "no_disease": disease.isNull(),
+        "misspelled_disease": ~disease.isin(known),
+        "no_day": F.col("reference_date").isNull(),
+        "implausible_day": ~F.datediff("report_date", "reference_date").between(0, max_age_days),
+        "no_place": F.col("geo_value").isNull(),
+        "filed_under_nation": F.col("geo_value") == NATION,
+        "no_count": F.col("value").isNull(),
+        "negative_count": F.col("value") < 0,
+    }
+    meant_to_count = disease.isNull() | F.lower(F.trim(disease)).isin([name.lower() for name in known])
+    return (
+        snapshots.where((F.col("metric") == VISIT_METRIC) & meant_to_count & F.greatest(*flaws.values()))
+        .withColumn("flaw", F.explode(F.split(all_that_apply(flaws), ",")))
+        .groupBy("report_date", "flaw")
+        .agg(F.count("*").alias("n_rows"), total("value").alias("visits"))
+    )
+
+
 def facility_dropouts(snapshots: DataFrame, dates: Sequence[date], min_days: int = 3) -> DataFrame:
     """The stretches of each snapshot's review period in which a facility, once seen, reported nothing."""
     # Day 0 is the day before the report date, and days count backward from there.

@@ -54,7 +54,7 @@ def runs_in_window(metadata: DataFrame, window: RunWindow, check_landing: bool =
 
 def for_production_date(runs: DataFrame, day: date | None = None) -> DataFrame:
     """The runs of one production date, or all of them if none is given."""
-    return runs if day is None else runs.where(F.col("production_date") == day)
+    return runs if day is None else runs.where(F.col("production_date") == day.isoformat())
 
 
 def latest_runs(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:

@@ -15,6 +15,7 @@ WIDE_KEY = [*POINT_KEY, "_width"]
 
 
 def is_variable(name: str) -> Column:
+    """Whether a row of samples or summaries is of exactly this variable."""
     return F.col("_variable") == name
 
 

@@ -10,9 +10,10 @@ from trendspark.functions import bits
 from trendspark.functions.labels import all_that_apply, first_that_applies
 from trendspark.functions.numbers import finite, has_width, is_finite, total
 from trendspark.operators.joins import as_lookup, broadcast_if_small, join_null_safe, stack
+from trendspark.operators.posterior import finite_draws
 from trendspark.operators.publication import flag_excluded
-from trendspark.operators.summaries import is_variable
-from trendspark.vocabulary import MODEL_INPUT, OUTER_WIDTH, RUN_KEY, TASK_KEY
+from trendspark.operators.summaries import daily_estimates, is_variable
+from trendspark.vocabulary import MODEL_INPUT, OUTER_WIDTH, RT, RUN_KEY, TASK_KEY
 
 # The sampler's health measures, and the shares above which a fit is poor.
 DIAGNOSTICS = ("mean_accept_stat", "p_divergent", "p_max_treedepth", "p_high_rhat", "elapsed_seconds")
@@ -177,6 +178,29 @@ def validate_summaries(summaries: DataFrame) -> Validation:
     return Validation(_verdict(report, TASK_KEY, problems), offending)
 
 
+def draws_within_summaries(samples: DataFrame, summaries: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Per task, the share of its Rt draws inside its own 95% intervals, and whether that ``agrees`` enough.
+
+    The published trend comes from the draws and the chart beside it from the summaries. A low share means
+    that the two files do not stem from one fit. The bar is far below 95% because a task may store only a few
+    curves, and one that leaves the interval tends to stay out for days.
+    """
+    bounds = as_lookup(daily_estimates(summaries).where(F.col("lower") <= F.col("upper")).drop("median"))
+    value = F.col("value")
+    return (
+        finite_draws(samples, RT)
+        .join(bounds, [*TASK_KEY, "reference_date"])
+        .groupBy(*TASK_KEY)
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count_if(value < F.col("lower")).alias("n_below"),
+            F.count_if(value > F.col("upper")).alias("n_above"),
+        )
+        .withColumn("share_inside", (F.col("n_values") - F.col("n_below") - F.col("n_above")) / F.col("n_values"))
+        .withColumn("agrees", F.col("share_inside") >= min_share)
+    )
+
+
 def with_diagnostics(runs: DataFrame, diagnostics: DataFrame) -> DataFrame:
     """Add a column per health measure with the task's greatest finite reading, or null."""
     readings = [F.max(F.when(F.col("diagnostic") == name, finite("value"))).alias(name) for name in DIAGNOSTICS]

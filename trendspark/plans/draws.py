@@ -13,53 +13,88 @@ from trendspark.vocabulary import TASK_KEY
 
 
 def summarize_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exact medians and 50% and 95% intervals from the stored draws of every task."""
+    """Derive summaries like the model's own from the draws that were stored.
+
+    Each task, variable and day gets a row for the 50% and one for the 95% interval. The quantiles are exact and
+    use only finite draws.
+    """
     return posterior.summarize_draws(Tables(spark, data_dir).samples)
 
 
 def approx_rt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how Rt is spread over all places' draws, for each day of each release."""
+    """Show how much Rt differs across the country.
+
+    A row is a production date, disease and day, with the approximate median and 95% range of all places' draws
+    taken together.
+    """
     tables = Tables(spark, data_dir)
     return posterior.approx_rt_quantiles(weekly_winners(tables.metadata), tables.samples)
 
 
 def regional_nowcast_from_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the places' nowcasts into regional totals with proper intervals, for every release."""
+    """Nowcast the visits of whole regions, for which no model is run.
+
+    A row is a production date, disease, region and day, with the median and 95% bounds of the places' summed
+    draws.
+    """
     tables = Tables(spark, data_dir)
     return posterior.regional_nowcast(weekly_winners(tables.metadata), tables.samples, tables.shapes)
 
 
 def probability_above_national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the probability that a place's Rt exceeds the nation's, for each day of each release."""
+    """Tell whether a place is doing worse than the country as a whole.
+
+    A row is one week's run of a place and a day. ``p_above`` is the chance that a draw of its Rt is greater
+    than a draw of the nation's.
+    """
     tables = Tables(spark, data_dir)
     return posterior.probability_above_national(weekly_winners(tables.metadata), tables.samples)
 
 
 def sustained_growth_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the probability that Rt stayed above 1, or below it, for a whole week."""
+    """Tell lasting growth or decline from a single day's.
+
+    A row is one week's run of a series and a day, with the shares of curves that were above 1, and below 1, on
+    all of the seven days up to it.
+    """
     tables = Tables(spark, data_dir)
     return posterior.sustained_growth(weekly_winners(tables.metadata), tables.samples)
 
 
 def peak_day_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the probability that visits peaked on, or by, each day, for every place and release."""
+    """Tell whether a wave has passed its peak.
+
+    A row is one week's run of a series and a day on which some nowcast curve is highest, with the chance that
+    the peak is on that day, and that it is no later.
+    """
     tables = Tables(spark, data_dir)
     return posterior.peak_days(weekly_winners(tables.metadata), tables.samples)
 
 
 def chain_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for every task and day whether the sampler's chains agree on Rt."""
+    """Recompute the sampler's convergence statistic for Rt from the stored draws.
+
+    A row is a task and day with at least two usable chains. An ``r_hat`` well above 1 means that they disagree.
+    """
     return posterior.chain_convergence(Tables(spark, data_dir).samples)
 
 
 def rerun_posterior_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each rerun moved the distribution of Rt from the runs it replaced."""
+    """Tell whether running the model again made a difference.
+
+    A row is a superseded task and day, with its mean Rt, that of the run that replaced it, and the
+    Kolmogorov-Smirnov distance between their draws.
+    """
     tables = Tables(spark, data_dir)
     return posterior.rerun_shift(tables.metadata, tables.samples)
 
 
 def thin_draws(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Write ten random whole curves of each task as a small posterior for plots, and list them."""
+    """Publish a light copy of the draws, with ten randomly chosen curves per task.
+
+    A curve keeps all its variables and days, and the same data always gives the same choice. Returns a row per
+    chosen curve with its number of rows.
+    """
     samples = Tables(spark, data_dir).read_as_stored("task_samples")
     chosen = as_lookup(posterior.choose_draws(samples))
     target = output_folder(spark, output_root, "thinned") / "thinned_samples.parquet"

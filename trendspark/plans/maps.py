@@ -12,14 +12,22 @@ from trendspark.sources.tables import Tables
 
 
 def trend_map_table(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Give every map shape the week's trend band and colour, white where there is no estimate."""
+    """Colour the week's maps.
+
+    A row is a shape and disease, with its place's current growth probability, band and colour. A shape without
+    one is white and Not Estimated.
+    """
     tables = WeekTables(spark, data_dir, week)
     trends = current_trends(tables.runs, tables.summaries, tables.samples)
     return geography.map_table(tables.shapes, trends)
 
 
 def population_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many people live under each trend category, per region and nationwide, for every release."""
+    """Weigh the trends by the people they concern.
+
+    A row is a production date, disease, region and category, with its shapes, their population and its share of
+    the region. Rows marked ``is_total`` cover all regions.
+    """
     tables = Tables(spark, data_dir)
     winners = weekly_winners(tables.metadata)
     trends = current_trends(winners, tables.summaries, tables.samples)
@@ -27,21 +35,33 @@ def population_by_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the contiguous areas in which an epidemic is at least likely growing, for every release."""
+    """Group neighbouring shapes that are at least likely growing into outbreak areas.
+
+    A row is such a shape in one production date and disease. Its area is named after its lowest id, and comes
+    with its number of shapes and its population.
+    """
     tables = Tables(spark, data_dir)
     trends = current_trends(weekly_winners(tables.metadata), tables.summaries, tables.samples)
     return geography.growing_clusters(trends, tables.shapes, tables.borders)
 
 
 def distance_to_growth(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Tell for every shape how many borders lie between it and the week's nearest growing one."""
+    """Warn the places that growth is closing in on.
+
+    A row is a shape and disease, with the number of borders to the week's nearest Growing shape and that
+    shape's id. Both are null if there is no way to one.
+    """
     tables = WeekTables(spark, data_dir, week)
     trends = current_trends(tables.runs, tables.summaries, tables.samples)
     return geography.distance_to_growth(trends, tables.shapes, tables.borders)
 
 
 def smooth_rt_over_borders(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Steady the noisy Rt of small areas on the eve of the report date by blending it with their neighbours'."""
+    """Give a calmer map of Rt on the eve of the report date.
+
+    A row is a disease and a shape with an estimate. ``rt_smoothed`` is half its own median and half the mean
+    smoothed value of its neighbours, which tames small places' noise.
+    """
     tables = WeekTables(spark, data_dir, week)
     eve = week.report_date - timedelta(days=1)
     return geography.smooth_rt(tables.runs, tables.summaries, tables.shapes, tables.borders, eve)

@@ -13,30 +13,50 @@ from trendspark.sources.tables import Tables
 
 
 def learn_count_revisions(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Predict what the last seven days of the week's snapshot will read a week later."""
+    """Anticipate the late reports for the newest days of the week's snapshot.
+
+    A row is a series and one of its last seven days, with its ``visits`` and the count expected in next week's
+    snapshot. Only this and earlier snapshots are used.
+    """
     return predict_revised_counts(Tables(spark, data_dir).snapshots, week.report_date)
 
 
 def learn_review_exclusions(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Score how likely each of the week's runs is to be withheld, from the decisions of earlier weeks."""
+    """Point the review at the runs that resemble those withheld before.
+
+    A row is a run of the week with ``p_withheld``, from its sampler's health and its timing. The week's own
+    decisions are not used.
+    """
     tables = Tables(spark, data_dir)
     winners = weekly_winners(tables.metadata)
     return score_withholding(winners, tables.diagnostics, tables.exclusions, week.production_date)
 
 
 def learn_trend_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the monotone map from a real-time growth probability to the chance that next week confirms it."""
+    """Give a lookup table that corrects growth probabilities for how they have held up.
+
+    A row is a disease and a whole percent of stated probability. ``p_calibrated`` is the rate at which next
+    week's run found growth, smoothed so that it never falls.
+    """
     tables = Tables(spark, data_dir)
     return fit_recalibration(weekly_winners(tables.metadata), tables.samples)
 
 
 def cluster_rt_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort every week's runs into four groups by the shape of their last two weeks of Rt."""
+    """Sort the runs of all weeks into four kinds by their last two weeks of Rt.
+
+    A row is a run with a complete curve, its ``cluster``, and its ``distance`` from the cluster's typical
+    curve. Large distances mark the curves worth a look.
+    """
     tables = Tables(spark, data_dir)
     return cluster_trajectories(weekly_winners(tables.metadata), tables.summaries)
 
 
 def detect_anomalous_series(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Rank the week's series by how odd their counts, revisions and model fit look together, and say why."""
+    """Do a first pass over the week's report, ahead of the analysts.
+
+    A row is a series with six signals of trouble in its counts and fit, an ``anomaly_score`` relative to the
+    disease's other places, the ``main_signal`` behind it, and its ``priority``.
+    """
     tables = WeekTables(spark, data_dir, week)
     return score_signals(series_signals(tables.runs, tables.summaries, tables.snapshots, week.report_date))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.operators import model_fit, validation
+from trendspark.operators.publication import audit_exclusions
 from trendspark.operators.runs import weekly_winners
 from trendspark.operators.snapshots import place_counts, settled_counts, snapshot_of
 from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
@@ -13,13 +14,21 @@ from trendspark.sources.tables import Tables
 
 
 def task_output_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tasks whose missing output would break a merge, and the output that no metadata describes."""
+    """Take stock of what every task delivered, before a merge trips over it.
+
+    A row is a task known to any table, with its number of rows in each and a ``status`` that names the first
+    thing it lacks.
+    """
     tables = Tables(spark, data_dir)
     return validation.output_completeness(tables.metadata, tables.samples, tables.summaries, tables.diagnostics)
 
 
 def validate_samples(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Count each task's bad, repeated and missing draws, and quarantine the rows at fault."""
+    """Inspect all draws, and copy the flawed ones with their reasons to a quarantine table.
+
+    A row is a task and variable, with counts of null, non-finite, negative, repeated, conflicting and absent
+    draws. It ``is_valid`` if there are none.
+    """
     samples = require_columns(Tables(spark, data_dir).read_as_stored("task_samples"), TASK_SAMPLES, "samples")
     checked = validation.validate_samples(samples)
     root = output_folder(spark, output_root, "validation")
@@ -28,7 +37,11 @@ def validate_samples(spark: SparkSession, data_dir: str, output_root: str | None
 
 
 def validate_summaries(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Count each task's repeated, incomplete and contradictory summaries, and quarantine the rows at fault."""
+    """Inspect all summaries, and copy the flawed ones with their reasons to a quarantine table.
+
+    A row is a task, with counts of repeats, absent numbers, medians outside their bounds, medians that differ
+    by width, and narrow intervals that stick out of wider ones.
+    """
     summaries = require_columns(Tables(spark, data_dir).read_as_stored("task_summaries"), TASK_SUMMARIES, "summaries")
     checked = validation.validate_summaries(summaries)
     root = output_folder(spark, output_root, "validation")
@@ -36,32 +49,63 @@ def validate_summaries(spark: SparkSession, data_dir: str, output_root: str | No
     return checked.report
 
 
+def draws_summaries_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each task's draws fill its own 95% intervals, so that its trend and its chart tell one story."""
+    tables = Tables(spark, data_dir)
+    return validation.draws_within_summaries(tables.samples, tables.summaries)
+
+
+def exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hand-typed exclusions of all weeks that withhold nothing, and the series each probably means."""
+    tables = Tables(spark, data_dir)
+    return audit_exclusions(tables.exclusions, weekly_winners(tables.metadata))
+
+
 def diagnostics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the sampler's health for every week's runs, flag poor fits, and tell which runs were withheld."""
+    """Tell which runs the sampler struggled with, and whether the review caught them.
+
+    A row is one week's run of a series, with five health measures, a ``fit`` of good, poor or unknown, and
+    whether it was ``excluded``.
+    """
     tables = Tables(spark, data_dir)
     return validation.diagnostics_by_run(weekly_winners(tables.metadata), tables.diagnostics, tables.exclusions)
 
 
 def model_input_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which a model was fed other counts than its snapshot holds."""
+    """Audit the models' input against the snapshots it should have come from.
+
+    A row is a run and day whose count was edited, dropped, or is unsupported by any report.
+    """
     tables = Tables(spark, data_dir)
     return model_fit.input_mismatches(weekly_winners(tables.metadata), tables.summaries, place_counts(tables.snapshots))
 
 
 def review_priority_ranking(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Rank the week's series by how often reported visits leave the model's 95% interval, worst first."""
+    """Suggest the order in which to look at the week's charts.
+
+    A row is a series with the share of days on which its count lies outside the model's 95% interval.
+    ``priority`` 1 is a disease's worst fit.
+    """
     tables = WeekTables(spark, data_dir, week)
     counts = place_counts(snapshot_of(tables.snapshots, week.report_date))
     return model_fit.review_priorities(tables.runs, tables.summaries, counts)
 
 
 def nowcast_interval_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare models by the coverage and interval score of their nowcasts against counts reported later."""
+    """Tell which model's nowcast intervals turned out best.
+
+    All tasks count, reruns too. A row is a model, disease, interval width and horizon, with the share of later
+    counts that the intervals covered and their mean score; lower is better.
+    """
     tables = Tables(spark, data_dir)
     return model_fit.interval_scores(tables.metadata, tables.summaries, settled_counts(tables.snapshots))
 
 
 def nowcast_crps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the whole nowcast distribution of every week's runs against counts reported later."""
+    """Grade each nowcast by all its draws, once the day's reports are in.
+
+    A row is one week's run of a series and a day, with the count as known later and the continuous ranked
+    probability score, in visits; lower is better.
+    """
     tables = Tables(spark, data_dir)
     return model_fit.nowcast_crps(weekly_winners(tables.metadata), tables.samples, settled_counts(tables.snapshots))

@@ -1,6 +1,7 @@
 """The results of :mod:`trendspark.plans.quality` as DuckDB SQL."""
 
 from trendspark.plans.shared_sql import (
+    FINITE_RT,
     RUN_DRAWS,
     RUN_SUMMARIES,
     SELECTED_RUNS,
@@ -69,6 +70,30 @@ SELECT job_id, task_id, count(*) AS n_rows,
 FROM marked LEFT JOIN pairs USING (job_id, task_id) GROUP BY job_id, task_id
 """
 
+DRAWS_SUMMARIES_AGREEMENT = f"""
+WITH {FINITE_RT}
+SELECT job_id, task_id, count(*) AS n_values, count(*) FILTER (value < rt_lower) AS n_below,
+    count(*) FILTER (value > rt_upper) AS n_above,
+    count(*) FILTER (value BETWEEN rt_lower AND rt_upper) / count(*) AS share_inside, share_inside >= 0.5 AS agrees
+FROM task_samples JOIN rt USING (job_id, task_id, reference_date)
+WHERE _variable = 'Rt' AND isfinite(value) AND rt_lower <= rt_upper GROUP BY job_id, task_id
+"""
+
+EXCLUSION_AUDIT = f"""
+WITH {WINNING_RUNS},
+decisions AS (SELECT production_date, geo_value, disease, count(*) AS n_decisions FROM review_exclusions GROUP BY ALL)
+SELECT d.*,
+    CASE WHEN exact.job_id IS NOT NULL THEN 'withheld' WHEN near.job_id IS NOT NULL THEN 'likely_typo'
+        WHEN d.production_date || d.geo_value || d.disease IS NULL THEN 'incomplete' ELSE 'no_such_run' END AS effect,
+    near.geo_value AS meant_geo_value, near.disease AS meant_disease
+FROM decisions d LEFT JOIN runs exact USING (production_date, geo_value, disease)
+LEFT JOIN runs near ON exact.job_id IS NULL AND near.production_date = d.production_date
+    AND lower(trim(near.geo_value, ' ')) = lower(trim(d.geo_value, ' '))
+    AND lower(trim(near.disease, ' ')) = lower(trim(d.disease, ' '))
+QUALIFY row_number()
+    OVER (PARTITION BY d.production_date, d.geo_value, d.disease ORDER BY near.geo_value, near.disease) = 1
+"""
+
 DIAGNOSTICS_BY_RUN = f"""
 WITH {WINNING_RUNS},
 readings AS (

@@ -14,7 +14,7 @@ from trendspark.jobs.portal import load_releases, portal_table
 from trendspark.jobs.production_index import advance_index, replay_requests
 from trendspark.jobs.release import ReleaseRequest, read_trends, release_inventory, run_release
 from trendspark.operators import publication
-from trendspark.operators.production_index import current_index, sort_index
+from trendspark.operators.production_index import current_index
 from trendspark.operators.requests import resolve_requests
 from trendspark.operators.runs import RunWindow, for_production_date, select_runs, weekly_winners
 from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
@@ -27,7 +27,11 @@ from trendspark.sources.tables import Tables
 def build_release(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
-    """Build the week's production release from start to finish, and give its trend table."""
+    """Run the whole weekly job in production mode.
+
+    Publishes the selected runs, their merged output, the report tables and the trends, and then adds a version
+    to the production index. Returns the trend table, with a row per place, disease and day.
+    """
     tables = Tables(spark, data_dir)
     root = _indexed_root(tables, output_root)
     outcome = run_release(_production_request(week), TableStore(tables), root, tables.snapshots, week.build_date)
@@ -37,7 +41,11 @@ def build_release(
 def resume_stopped_release(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
-    """Build the week's release in two starts, pausing after the merged samples, and count what it holds."""
+    """Make the week's release in two starts, with a pause once the draws are merged.
+
+    The second start keeps what the first one finished. Returns a row per selected task with its number of rows
+    in each published table, which shows that none was lost or written twice.
+    """
     tables = Tables(spark, data_dir)
     root = _indexed_root(tables, output_root)
     request, store = _production_request(week), TableStore(tables)
@@ -46,7 +54,11 @@ def resume_stopped_release(
 
 
 def backfill_releases(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Publish the trend table of every production date that does not have one yet, each in its own folder."""
+    """Give past weeks their trend tables.
+
+    Every production date without one gets a folder named yyyyMMdd. Returns the trends of all releases under the
+    root, by ``release_name``, with the number of draws behind each.
+    """
     tables = Tables(spark, data_dir)
     root = output_folder(spark, output_root, "backfill")
     backfill(weekly_winners(tables.metadata), tables.samples, root)
@@ -60,7 +72,11 @@ def patch_release_after_rerun(
     output_root: str | None = None,
     first_cut: time = time(18),
 ) -> DataFrame:
-    """Publish the week's trends on the evening of the run, then replace only the series that were rerun."""
+    """Publish early trends at ``first_cut`` on the day of the run, then fold in the later reruns.
+
+    Only series with a new run are counted again. Returns a row per series and day with the task behind it, and
+    a ``change`` of kept, replaced or added.
+    """
     tables = WeekTables(spark, data_dir, week)
     table = PatchableTrends(_release(spark, output_root, week).internal / "trend_versions")
     first_window = RunWindow(week.window.start, datetime.combine(week.production_date, first_cut))
@@ -69,11 +85,6 @@ def patch_release_after_rerun(
     return table.trends()
 
 
-def current_production_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the newest version of the production index among all saved copies, backups and drafts."""
-    return sort_index(current_index(Tables(spark, data_dir).index_versions))
-
-
 def advance_production_index(
     spark: SparkSession,
     data_dir: str,
@@ -81,14 +92,22 @@ def advance_production_index(
     output_root: str | None = None,
     production: bool = True,
 ) -> DataFrame:
-    """Record in a new version of the index which run backs the week's release. A trial changes nothing."""
+    """Point this Friday's line of the production index at the week's run date.
+
+    The change is saved as a new version, whose lines are returned. Without ``production`` nothing is added and
+    the current lines are returned.
+    """
     tables = WeekTables(spark, data_dir, week)
     index = IndexFiles(_indexed_root(tables, output_root))
     return index.read(advance_index(index, tables.runs, week.build_date) if production else None)
 
 
 def replay_production_index(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Repair the index by applying every valid production call in the request log."""
+    """Rebuild the index lines that logged production calls should have written.
+
+    Use it when the index has fallen behind the log. Returns the repaired index, with the ``request_id`` that
+    set a line, or null where none did.
+    """
     tables = Tables(spark, data_dir)
     index = IndexFiles(_indexed_root(tables, output_root))
     return replay_requests(index, resolve_requests(tables.requests.where(F.col("is_prod_run")), tables.metadata))
@@ -97,7 +116,11 @@ def replay_production_index(spark: SparkSession, data_dir: str, output_root: str
 def merged_job_table(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
-    """Write each job's wide internal table, from which the plots and public files derive."""
+    """Publish one ``merged.csv`` per job for internal use.
+
+    A row is a selected task and day, with medians and 95% bounds of Rt and of visits, and the model's input.
+    The trend is filled only on the task's last day with input.
+    """
     merged = _merged(WeekTables(spark, data_dir, week))
     return public_files.publish_job_tables(merged, _release(spark, output_root, week))
 
@@ -105,7 +128,11 @@ def merged_job_table(
 def public_release_table(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
-    """Write the public table of all diseases without the withheld series, and report exclusions that miss."""
+    """Publish ``merged_release.csv``, the one table that the public gets.
+
+    It has Rt and the current trend per location, disease and day, without the withheld series. The week's
+    exclusions that withhold nothing are listed for internal review.
+    """
     tables = WeekTables(spark, data_dir, week)
     release = _release(spark, output_root, week)
     exclusions = for_production_date(tables.exclusions, week.production_date)
@@ -123,7 +150,11 @@ def public_release_table(
 def map_data_extract(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
-    """Write the website's map file of each disease: the current trend of every released place."""
+    """Publish the files that colour the website's maps.
+
+    Each disease's file has a row per released location, with the trend on its last day with model input.
+    Returns the rows of all files with their ``file_name``.
+    """
     tables = WeekTables(spark, data_dir, week)
     rows = publication.map_extract(_merged(tables), tables.exclusions)
     return public_files.publish_extract(rows, "map", tables.runs, _release(spark, output_root, week))
@@ -132,14 +163,22 @@ def map_data_extract(
 def timeseries_data_extract(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
 ) -> DataFrame:
-    """Write the website's time-series file of each disease: Rt and its interval for every released place."""
+    """Publish the files behind the website's Rt charts.
+
+    Each disease's file has the median and 95% bounds per released location and day, projected days included.
+    Returns the rows of all files with their ``file_name``.
+    """
     tables = WeekTables(spark, data_dir, week)
     rows = publication.timeseries_extract(publication.estimate_table(tables.runs, tables.summaries), tables.exclusions)
     return public_files.publish_extract(rows, "timeseries", tables.runs, _release(spark, output_root, week))
 
 
 def upsert_production_database(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Load each weekly release into the portals' table, so that every day shows its newest released estimate."""
+    """Bring the data portals' table up to date, one release at a time.
+
+    A newer release replaces the estimate of a location, disease and day, and days it no longer covers stay.
+    Returns the table, in which ``n_versions`` counts the releases that had the day.
+    """
     tables = Tables(spark, data_dir)
     table = portal_table(output_folder(spark, output_root, "portal") / "production_database")
     load_releases(table, publication.portal_rows(weekly_winners(tables.metadata), tables.summaries, tables.exclusions))

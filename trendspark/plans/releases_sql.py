@@ -78,8 +78,6 @@ SELECT geo_value, disease, reference_date, daily.job_id, daily.task_id, p_growin
 FROM daily LEFT JOIN first_runs USING (geo_value, disease)
 """
 
-CURRENT_PRODUCTION_INDEX = f"WITH {CURRENT_INDEX} SELECT * FROM current_index ORDER BY ALL NULLS FIRST"
-
 ADVANCE_PRODUCTION_INDEX = f"""
 WITH {SELECTED_RUNS}, {CURRENT_INDEX},
 entry AS (SELECT DATE '2025-01-31' AS release_date, min(run_at::DATE) AS run_date FROM runs HAVING count(*) > 0)

@@ -22,7 +22,11 @@ REVIEW_PUBLICATIONS = ((1, DISEASES, True), (0, ("Influenza",), True), (2, DISEA
 
 
 def pivot_summaries(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Turn every task's long count summaries into one column per variable and bound."""
+    """Lay the count summaries of all tasks out side by side.
+
+    A row is a task, day and interval width, with the model's input and its two estimates of visits with their
+    bounds. ``has_repeats`` marks cells stored twice, on which ``strict`` fails.
+    """
     return summaries.pivot_summaries(Tables(spark, data_dir).summaries, [*TASK_KEY, *summaries.WIDE_KEY], strict=strict)
 
 
@@ -33,7 +37,11 @@ def review_point_estimates(spark: SparkSession, data_dir: str, week: ReleaseWeek
 
 
 def review_observations(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Line up this week's and last week's reported visits with the model's input and estimates."""
+    """Give the points of the visit charts, on which a gap between data and model stands out.
+
+    A row is a series and day, or a national total, with the visits known now and a week ago, the count that the
+    model was fed, and its median estimates.
+    """
     return _chart_data(spark, data_dir, week).observations.select(*report.REPORT_TABLES["observations"])
 
 
@@ -43,12 +51,20 @@ def review_visit_series(spark: SparkSession, data_dir: str, week: ReleaseWeek =
 
 
 def review_intervals(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Give the model's bounds for reported and final visits, up to the last day with observations."""
+    """Give the uncertainty around the visit charts' estimates.
+
+    A row is a series, day and interval width, with the bounds of visits reported so far and of final visits.
+    Projected days beyond the snapshot are left out.
+    """
     return _chart_data(spark, data_dir, week).intervals
 
 
 def interval_ribbons(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Trace the closed outline of every nowcast band, ready to be filled."""
+    """Give the shaded bands of the visit charts as polygons.
+
+    A row is a vertex. Joining a series' and label's vertices in order of ``position`` encloses that nowcast
+    interval.
+    """
     return _chart_data(spark, data_dir, week).ribbons
 
 
@@ -58,7 +74,11 @@ def review_places(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAUL
 
 
 def rt_panels_with_national(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Give each place's Rt chart its own median and bands together with the nation's."""
+    """Give the Rt charts, in each of which a place is drawn over the nation.
+
+    A row is a point of a labelled median line or 50% or 95% band, in the chart of ``panel_geo``, up to the
+    report date.
+    """
     panels = review.rt_with_national(_merged_summaries(WeekTables(spark, data_dir, week)), week.report_date)
     return review.rt_chart_series(panels).select(*report.REPORT_TABLES["rt_panels"])
 
@@ -70,7 +90,11 @@ def review_report_tables(
     output_root: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Merge the week's summaries, publish all tables of the report, and list its panels."""
+    """Publish everything that the week's report shows, without building the rest of the release.
+
+    Returns the report's contents: a row per place and disease with its title and its numbers of Rt rows and
+    observed days, so that empty panels are easy to spot.
+    """
     tables = WeekTables(spark, data_dir, week)
     release = ReleaseFolder(output_folder(spark, output_root, "report"), week.release_name)
     runs = publish_runs(tables.runs, release, overwrite=True)
@@ -86,7 +110,11 @@ def publish_latest_review(
     output_root: str | None = None,
     publications=REVIEW_PUBLICATIONS,
 ) -> DataFrame:
-    """Publish several weeks' Rt review tables in turn, and show what the latest folder then holds."""
+    """Publish Rt review tables in turn, each to its release and to the ``latest`` folder.
+
+    ``publications`` tells which week, which diseases and whether to overwrite. Returns the rows that ``latest``
+    holds in the end, with their production date.
+    """
     tables = Tables(spark, data_dir)
     root = output_folder(spark, output_root, "reviews")
     dates = [week.earlier(weeks).production_date for weeks, _, _ in publications]

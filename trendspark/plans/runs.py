@@ -15,12 +15,20 @@ _RUN_COLUMNS = ["disease", "geo_value", "production_date", "job_id", "task_id",
 
 
 def discover_metadata_files(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Find the metadata files that landed in the week's run window, among all files of a store."""
+    """List the candidate metadata files of the week, going only by name and landing time.
+
+    A row is a file with its job folder and size. Nothing is parsed yet, so look-alikes such as
+    ``old_metadata.json`` are included.
+    """
     return documents.describe_files(documents.discover_metadata(Tables(spark, data_dir).experiment_files, week.window))
 
 
 def ingest_metadata_documents(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Parse raw metadata documents into ``runs.parquet``, quarantine the broken ones, and list each file's fate."""
+    """Turn the store's ``metadata.json`` files into a typed table of runs.
+
+    Sound documents go to ``runs.parquet`` and the others to a quarantine table. Returns a row per file with its
+    ``status`` and, if that is ok, its fields.
+    """
     root = output_folder(spark, output_root, "metadata")
     parsed = materialize(documents.parse_metadata(Tables(spark, data_dir).experiment_files))
     run_together(
@@ -34,7 +42,10 @@ def ingest_metadata_documents(spark: SparkSession, data_dir: str, output_root: s
 
 
 def candidate_runs(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """List every task that competes for the week's release, reruns and the runs they replace alike."""
+    """List every task that competes for the week's release.
+
+    Reruns and the runs that they replace are all there, once each.
+    """
     in_window = runs.runs_in_window(Tables(spark, data_dir).metadata, week.window)
     return runs.for_production_date(in_window, week.production_date).select(*_RUN_COLUMNS).distinct()
 
@@ -42,13 +53,21 @@ def candidate_runs(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAU
 def select_latest_runs(
     spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, earlier_weeks: int = 3
 ) -> DataFrame:
-    """Pick the last run per series and production date in this and earlier weeks, with its file paths."""
+    """Choose one task per series and production date, over this week and ``earlier_weeks`` before it.
+
+    Test runs, which have no production date, compete only with each other. Each row tells where the task's
+    samples and summaries lie in the store.
+    """
     window = runs.RunWindow(week.earlier(earlier_weeks).window.start, week.window.end)
     return runs.with_artifact_paths(runs.select_runs(Tables(spark, data_dir).metadata, window).select(*_RUN_COLUMNS))
 
 
 def run_selection_audit(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Explain for every task why it is in or out of the week's release, for instance a file that landed late."""
+    """Answer the question why a run did not make it into the week's release.
+
+    A row is a task with its ``fate``, such as a bad time, a late file or a newer run, and with the task that
+    was selected for its series.
+    """
     return runs.audit_selection(Tables(spark, data_dir).metadata, week.window, week.production_date)
 
 
@@ -68,7 +87,11 @@ def release_report_dates(spark: SparkSession, data_dir: str, week: ReleaseWeek =
 
 
 def resolve_release_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every logged call to the release job, and tell which runs, run date and Friday it stands for."""
+    """Dry-run every logged call to the release job.
+
+    A row is a call with its ``status`` and its Friday. For a valid call it also tells the size and the run date
+    of the selection that its window gives.
+    """
     tables = Tables(spark, data_dir)
     return resolve_requests(tables.requests, tables.metadata).select(
         "request_id", "status", "n_tasks", "n_jobs", "n_report_dates", "n_run_dates", "run_date", "release_date"
@@ -76,5 +99,9 @@ def resolve_release_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def task_log_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the warnings and errors in all task logs by message pattern, to show why a job's tasks fail."""
+    """Boil the tasks' logs down to their distinct complaints.
+
+    A row is a job, a level and a message with its numbers masked. It tells how many lines and tasks had it, and
+    when it was first and last seen.
+    """
     return documents.triage_logs(Tables(spark, data_dir).experiment_files)

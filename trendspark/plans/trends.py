@@ -10,7 +10,11 @@ from trendspark.sources.tables import Tables
 
 
 def growth_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the probability of growth and its category per place, disease and day, pooling all draws."""
+    """Tell whether each epidemic is growing, per place, disease and day.
+
+    ``p_growing`` is the share of Rt draws above 1, and ``five_cat_p_growing`` its published label. The whole
+    table counts as one merged set of draws, whichever tasks they come from.
+    """
     return trends.growth_probability(Tables(spark, data_dir).samples)
 
 
@@ -26,42 +30,69 @@ def growth_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each run's days into stretches of one category, to tell since when a place has been growing."""
+    """Tell how long each trend has lasted, within every week's run of a series.
+
+    A row is an unbroken stretch of days in one category, with the category of the day before it.
+    """
     tables = Tables(spark, data_dir)
     return trends.trend_streaks(trends.daily_trends(weekly_winners(tables.metadata), tables.samples))
 
 
 def trend_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how places moved between categories from each weekly release to the next."""
+    """Tabulate last week's published category against this week's.
+
+    A row is a production date, a disease and a pair of categories, with the number of places that made that
+    move. A series that lacks a trend in one of the weeks is Not Estimated there.
+    """
     tables = Tables(spark, data_dir)
     return trends.trend_transitions(weekly_winners(tables.metadata), tables.summaries, tables.samples)
 
 
 def trend_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether published growth probabilities held up in the next week's estimate of the same day."""
+    """Measure how far the published trends can be trusted.
+
+    Next week's run, which has seen the late reports, decides whether a day really was one of growth. A row is a
+    disease and category with the mean stated probability, the rate of growth found, and the Brier score.
+    """
     tables = Tables(spark, data_dir)
     return trends.trend_calibration(weekly_winners(tables.metadata), tables.summaries, tables.samples)
 
 
 def line_interval_ranking(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Rank the week's places by current Rt, each with its 95% interval and the national median."""
+    """Give the data of the chart that shows all places side by side.
+
+    A row is a place and disease with Rt and its 95% bounds on its last day with input, its ``rt_rank`` from the
+    highest down, and the nation's median on that day.
+    """
     tables = WeekTables(spark, data_dir, week)
     return estimates.rank_places(tables.runs, tables.summaries)
 
 
 def published_estimates_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the production index back to the runs behind each Friday and the current Rt they reported."""
+    """Look up what was said on each past Friday.
+
+    The index gives the release's run date, and that gives its tasks. A row is a release and task, with the
+    median Rt on the task's last day with input.
+    """
     tables = Tables(spark, data_dir)
     return estimates.published_estimates(current_index(tables.index_versions), tables.metadata, tables.summaries)
 
 
 def rt_revisions_between_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each day's Rt changed from release to release, and whether it left the earlier interval."""
+    """Track how later releases corrected the Rt of the same day.
+
+    A row is an estimate that has an earlier one. It tells the size of the correction, whether it crossed 1, and
+    whether it fell outside the earlier 95% interval.
+    """
     tables = Tables(spark, data_dir)
     return estimates.rt_revisions(weekly_winners(tables.metadata), tables.summaries)
 
 
 def national_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each place's Rt with the shifted national curve, to find places that lead or trail."""
+    """Find the places whose waves come before or after the nation's.
+
+    A row is a series and a shift of up to two weeks either way, with the correlation of the two Rt curves at
+    that shift. A place that peaks at a positive ``lead_days`` is an early warning.
+    """
     tables = Tables(spark, data_dir)
     return estimates.national_lead_lag(weekly_winners(tables.metadata), tables.summaries)

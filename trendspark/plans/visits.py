@@ -17,62 +17,103 @@ def emergency_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.clean_snapshot(Tables(spark, data_dir).snapshots, lookback_start(F.col("report_date")))
 
 
+def snapshot_flaw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the visit rows of each snapshot that cleaning would silently lose or miscount, by their flaw."""
+    return reporting.flawed_visit_rows(Tables(spark, data_dir).snapshots)
+
+
 def national_visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each snapshot's daily visits over all places, leaving out rows that are filed under the nation."""
     return snapshots.national_totals(snapshots.review_counts(Tables(spark, data_dir).snapshots), [snapshots.CURRENT])
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each snapshot's daily counts beside those of a week before, with national totals."""
+    """Show how much each day's count grew within a week, as late reports came in.
+
+    A row is a snapshot, series and day of the last eight weeks, with its count then and a week earlier. Rows
+    marked ``is_total`` sum the places into the nation.
+    """
     return snapshots.weekly_revisions(Tables(spark, data_dir).snapshots).select(
         "report_date", "reference_date", "geo_value", "disease", "is_total", snapshots.CURRENT, snapshots.PREVIOUS
     )
 
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what each snapshot added, removed or revised, facility by facility."""
+    """Give the differences between each snapshot and the one before it.
+
+    A row is a facility's count of one disease, metric and day that was added, removed or revised, with its old
+    and new total. A switch to a disease's current name is no change.
+    """
     rows = Tables(spark, data_dir).snapshots
     return revisions.change_feed(rows, snapshots.snapshot_dates(rows))
 
 
 def snapshot_value_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Merge the overlapping snapshots into one stored history, from which any of them can be rebuilt."""
+    """Store the snapshots without their repetition.
+
+    A row is a facility's count with the span of snapshots in which it had that value. Run again on the same
+    root, it merges only new snapshots. ``revisions.as_of`` gives any snapshot back.
+    """
     history = SnapshotHistory(output_folder(spark, output_root, "history") / "visit_history")
     history.catch_up(Tables(spark, data_dir).snapshots)
     return history.read()
 
 
 def revision_top_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three facilities behind most of each place's week-to-week revision."""
+    """Tell whom to call about a revision.
+
+    For each snapshot and series, up to three rows name the facilities whose past counts moved most since the
+    week before, with their net and gross change and their share of all movement.
+    """
     rows = Tables(spark, data_dir).snapshots
     return revisions.top_revising_facilities(rows, snapshots.weeks_with_predecessor(rows))
 
 
 def reporting_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how complete each place's counts are after each day of reporting delay."""
+    """Tell how long to wait before trusting a place's counts.
+
+    A row is a series and a delay of up to four weeks. ``completeness`` is the part of the finally known visits
+    that had been reported after that many days.
+    """
     rows = Tables(spark, data_dir).snapshots
     return revisions.delay_profile(rows, snapshots.snapshot_dates(rows))
 
 
 def facility_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a facility reported nothing, since they look like falling transmission."""
+    """List the outages of facilities, which a model would take for a fall in transmission.
+
+    A row is a snapshot, a facility and three or more days in a row without any report. It is ``ongoing`` if it
+    lasts up to the snapshot.
+    """
     rows = Tables(spark, data_dir).snapshots
     return reporting.facility_dropouts(rows, snapshots.snapshot_dates(rows))
 
 
 def count_spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the daily counts of every snapshot that stand far from the days around them."""
+    """Point out single days that break from the two weeks around them, as data errors do.
+
+    A row is a count in some snapshot that lies over five robust spreads from the median of its neighbours, as a
+    spike or a dip.
+    """
     return reporting.spike_flags(snapshots.place_counts(Tables(spark, data_dir).snapshots))
 
 
 def approx_reporting_facilities(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store weekly sketches of the facilities that saw each disease, and estimate their number from them."""
+    """Gauge how widely each disease is seen, by the number of facilities with visits.
+
+    Weekly sketches are stored, so that other spans need no new pass over the snapshots. A row is a snapshot,
+    disease and week, or all its weeks if ``week_ending`` is null.
+    """
     target = output_folder(spark, output_root, "sketches") / "facility_sketches.parquet"
     publish(reporting.facility_sketches(Tables(spark, data_dir).snapshots), target, overwrite=True)
     return reporting.estimate_facilities(read_output(target, reporting.SKETCH_COLUMNS))
 
 
 def coverage_adjusted_counts(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
-    """Estimate each place's daily visits in the week's snapshot as if all its facilities had reported."""
+    """Correct the week's daily counts for the facilities that did not report.
+
+    A row is a series and day, with how many facilities reported, their visits, and ``adjusted_visits`` scaled
+    up to all of the place's facilities by their usual sizes.
+    """
     visits = snapshots.snapshot_of(emergency_visits(spark, data_dir), week.report_date)
     return reporting.coverage_adjusted_counts(visits)

@@ -26,6 +26,21 @@ with_totals AS (
 
 EMERGENCY_VISITS = f"WITH {VISITS} SELECT * FROM visit_rows WHERE reference_date >= report_date - 56"
 
+SNAPSHOT_FLAW_COUNTS = """
+WITH checked AS (
+    SELECT report_date, value AS visits, disease IS NULL AS no_disease,
+        disease NOT IN ('COVID-19', 'COVID-19/Omicron', 'Influenza') AS misspelled_disease,
+        reference_date IS NULL AS no_day, report_date - reference_date NOT BETWEEN 0 AND 180 AS implausible_day,
+        geo_value IS NULL AS no_place, geo_value = 'US' AS filed_under_nation, value IS NULL AS no_count,
+        value < 0 AS negative_count
+    FROM visit_snapshots
+    WHERE metric = 'count_ed_visits'
+        AND coalesce(lower(trim(disease, ' ')) IN ('covid-19', 'covid-19/omicron', 'influenza'), true))
+SELECT report_date, flaw, count(*) AS n_rows, coalesce(sum(visits), 0)::BIGINT AS visits
+FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (report_date, visits)) INTO NAME flaw VALUE applies)
+WHERE applies GROUP BY report_date, flaw
+"""
+
 NATIONAL_VISIT_TOTALS = f"""
 WITH {COMPARED_COUNTS} SELECT * EXCLUDE (is_total, raw_obs_data_prev_wk) FROM with_totals WHERE is_total
 """

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A session setting with its default."""
+
     key: str
     default: int
 

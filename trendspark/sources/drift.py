@@ -30,6 +30,8 @@ class Drift(NamedTuple):
 
 
 class Merged(NamedTuple):
+    """The united rows, and how their files differed."""
+
     rows: DataFrame
     drift: list[Drift]
 

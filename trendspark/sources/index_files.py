@@ -10,9 +10,10 @@ from trendspark.sources.locations import Location
 from trendspark.sources.schemas import PRODUCTION_INDEX, empty_table
 from trendspark.sources.sinks import publish, reader
 
-# Versions saved by other tools have colons in their names, which Hadoop's checksum layer for local
-# files cannot open.
-_WITHOUT_LOCAL_CHECKSUMS = {
+# Versions saved by other tools may end their lines with CRLF. They may also have colons in their names,
+# which Hadoop's checksum layer for local files cannot open.
+_FOREIGN_FILES = {
+    "ignoreTrailingWhiteSpace": "true",
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -36,7 +37,7 @@ class IndexFiles:
         if version is None:
             return empty_table(self.root.spark, PRODUCTION_INDEX)
         csv = reader(self.root.spark, version.name, PRODUCTION_INDEX)
-        return csv.options(**_WITHOUT_LOCAL_CHECKSUMS).load(version.pattern)
+        return csv.options(**_FOREIGN_FILES).load(version.pattern)
 
     def version_named(self, name: str) -> Location:
         return self.root / INDEX_PREFIX / f"{name}{INDEX_SUFFIX}"

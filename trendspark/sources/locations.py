@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -14,10 +15,16 @@ from pyspark.sql import SparkSession
 
 from trendspark.checkpoints import shared_folder
 
+# File systems allow 255 bytes, and the layout adds prefixes and endings.
+_MAX_NAME_LENGTH = 180
+
 
 def safe_name(text: str) -> str:
     """Text from the data as a single path segment that Spark does not take for a hidden file."""
-    return re.sub(r"^[._]", lambda match: f"%{ord(match.group()):02X}", quote(text, safe=""))
+    name = re.sub(r"^[._]", lambda match: f"%{ord(match.group()):02X}", quote(text, safe=""))
+    if len(name) <= _MAX_NAME_LENGTH:
+        return name
+    return f"{name[:_MAX_NAME_LENGTH]}-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
 
 
 def escape_glob(path: str) -> str:

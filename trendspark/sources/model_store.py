@@ -20,6 +20,8 @@ from trendspark.vocabulary import TASK_KEY
 
 
 class ModelStore(Protocol):
+    """What the release job needs from a store."""
+
     def metadata(self, landed_in: RunWindow | None = None) -> DataFrame:
         """The tasks' metadata. Documents that landed outside the window need not be included."""
 

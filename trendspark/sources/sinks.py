@@ -5,12 +5,12 @@ ending picks the format. Executors write it under a hidden name and it is then r
 output that gets replaced is kept under ``_replaced`` beside it, so that a bad release can be taken back.
 """
 
+from base64 import urlsafe_b64decode
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.functions.times import stamp
@@ -23,8 +23,15 @@ DEFAULT_ZSTD_LEVEL = 3
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 _CSV_WRITING = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# An empty field always reads as null. Naming another null marker keeps a quoted "" as empty text.
-_CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\u0000null", "mode": "FAILFAST"}
+_CSV_READING = {
+    **_CSV_DIALECT,
+    "multiLine": "true",
+    # Fail on a header or a line that does not fit the columns, instead of reading nulls.
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    # An empty field always reads as null. Naming another null marker keeps a quoted "" as empty text.
+    "nullValue": "\u0000null",
+}
 
 _PART = "part_of_output"
 
@@ -94,14 +101,10 @@ def publish_each(
     output is an error, or with ``skip_existing`` is reported and stays. A value without rows is published
     only if it is among ``even_if_empty``.
     """
-    # The prefix keeps an empty value apart from Spark's folder for nulls.
-    folder_name = F.concat(F.lit("v"), F.url_encode(column))
-    ordered = rows.withColumn(_PART, folder_name).orderBy(_PART, *order_by)
+    ordered = rows.withColumn(_PART, _encoded(column)).orderBy(_PART, *order_by)
     with root.staging() as staging:
         writer(ordered, target_of("any").name).partitionBy(_PART).save(staging.uri)
-        parts = {
-            unquote_plus(unquote(part.name.removeprefix(f"{_PART}=v"))): part for part in staging.children()
-        }
+        parts = {_decoded(part.name.removeprefix(f"{_PART}=")): part for part in staging.children()}
         for number, value in enumerate(even_if_empty):
             parts.setdefault(value, staging / f"empty-{number}")
         targets = {value: target_of(value) for value in parts}
@@ -140,3 +143,12 @@ def reader(spark: SparkSession, name: str, columns: Columns | None) -> DataFrame
     """A reader of what :func:`writer` writes under ``name``."""
     source = spark.read if columns is None else spark.read.schema(ddl(columns))
     return source.format("csv").options(**_CSV_READING) if name.endswith(".csv") else source.format("parquet")
+
+
+def _encoded(column: str) -> Column:
+    """Any text as a short partition value. The prefix keeps empty text apart from Spark's folder for nulls."""
+    return F.concat(F.lit("v"), F.translate(F.base64(column), "+/=\r\n", "-_"))
+
+
+def _decoded(partition_value: str) -> str:
+    return urlsafe_b64decode(partition_value.removeprefix("v") + "==").decode()

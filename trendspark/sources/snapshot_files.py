@@ -16,6 +16,7 @@ SNAPSHOT_FOLDER = "gold"
 
 
 def snapshot_path(report_date: date | str) -> str:
+    """Where a snapshot lies under the root."""
     return f"{SNAPSHOT_FOLDER}/{report_date}.parquet"
 
 
