@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import OddTables, write_tables
 from tests.support import arrow_table
 from trendspark.session import build_session
-from trendspark.settings import Limit
 from trendspark.sources.locations import Location
 
 
@@ -55,16 +54,23 @@ def table(spark):
 
 
 @pytest.fixture
-def lower_limit(spark):
-    """Lower a size limit for one test, so that a few rows take the route meant for very many."""
-    lowered = []
+def configure(spark):
+    """Change session settings for one test."""
+    changed = set()
 
-    def lower(limit: Limit, value: int) -> None:
-        lowered.append(limit.key)
-        spark.conf.set(limit.key, str(value))
+    def change(settings: dict[str, object]) -> None:
+        changed.update(settings)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
 
-    # Otherwise Spark would put the few rows back into a single partition.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield lower
-    for key in [*lowered, "spark.sql.adaptive.coalescePartitions.enabled"]:
+    yield change
+    for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def lower_limit(configure):
+    """Lower a size limit for one test, so that a few rows take the route meant for very many."""
+    # Otherwise Spark would put the few rows back into a single partition.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    return lambda limit, value: configure({limit.key: value})

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tests.support import data_folder
+from trendspark.operators import posterior
+from trendspark.operators.runs import rows_of_runs, weekly_winners
 from trendspark.plans import draws, maps, review, runs, trends, visits
 
 
@@ -52,3 +54,41 @@ def test_a_query_about_one_week_tells_the_scans_its_jobs(plan_of):
 
 def test_curves_shrink_to_sets_of_days_before_the_shuffle(plan_of):
     assert "partial_bit_or" in plan_of(draws.sustained_growth_probability)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda selected, samples: rows_of_runs(samples, selected),
+        posterior.approx_rt_quantiles,
+        posterior.probability_above_national,
+    ],
+    ids=["merge", "pooled quantiles", "above national"],
+)
+def test_a_hot_task_is_split_when_the_runs_are_too_many_to_broadcast(spark, configure, capsys, operator):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    metadata = spark.range(100).selectExpr(
+        "'job' AS job_id",
+        "string(id) AS task_id",
+        "if(id = 1, 'US', string(id)) AS geo_value",
+        "'Influenza' AS disease",
+        "DATE '2025-01-29' AS production_date",
+        "'2025-01-29T10:00:00Z' AS run_at",
+    )
+    samples = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "'job' AS job_id",
+        "string(if(id % 3 = 0, id % 100, 0)) AS task_id",
+        "'Rt' AS _variable",
+        "DATE '2025-01-28' AS reference_date",
+        "sin(id) AS value",
+    )
+    result = operator(weekly_winners(metadata), samples)
+    result.collect()
+    result.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out

@@ -86,7 +86,7 @@ def test_upserts_replace_add_and_remove_rows(table, root, compact_every):
     keyed.upsert(5, table(KEYED, ("c", 5)))
     assert not keyed.upsert(5, table(KEYED, ("again", 0)))
     assert_same_rows(keyed.read(), [("a", None), ("c", 5), ("d", 2), (None, 2)])
-    assert_same_rows(keyed.read(matching=table("key string", ("b",), (None,))), [(None, 2)])
+    assert_same_rows(keyed.read().where("key IN ('b', 'c')"), [("c", 5)])
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == min(compact_every, 4)
 
 

@@ -3,9 +3,9 @@
 import argparse
 import inspect
 import logging
-import textwrap
 from collections.abc import Sequence
 from datetime import date, datetime
+from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +49,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     if arguments.command is None:
-        for name, query in QUERIES.items():
-            print(name, textwrap.indent(inspect.getdoc(query), "    "), sep="\n", end="\n\n")
+        print("\n\n".join(f"{name}\n{indent(inspect.getdoc(query), '    ')}" for name, query in QUERIES.items()))
         return 0
     try:
         return arguments.command(spark or build_session(), arguments) or 0

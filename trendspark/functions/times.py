@@ -1,6 +1,6 @@
 """Dates and instants. No result here depends on the session's time zone."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))
 
 
+def date_literal(day: date) -> Column:
+    """A day that came from the data, as a constant. ``F.lit`` fails on mistyped years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_date(instant: Column) -> Column:
     """The calendar day on which an instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))

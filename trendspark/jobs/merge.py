@@ -1,11 +1,13 @@
 """Record the runs of a release, merge their output, and derive its trend table."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
+from trendspark.jobs.concurrency import run_together
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.operators.runs import cluster_by_task, with_artifact_paths
 from trendspark.operators.trends import growth_probability, sort_trends
@@ -15,7 +17,7 @@ from trendspark.sources.locations import Location
 from trendspark.sources.model_store import ModelStore
 from trendspark.sources.schemas import Columns
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, publish, publishing, read_output, save
-from trendspark.vocabulary import TASK_KEY
+from trendspark.vocabulary import DAY_KEY, TASK_KEY
 
 
 def publish_runs(runs: DataFrame, release: ReleaseFolder, overwrite: bool = False) -> DataFrame:
@@ -53,8 +55,8 @@ def merge_output(
 def publish_trends(release: ReleaseFolder, overwrite: bool = False) -> None:
     """Count a release's merged draws once, and write the ordered trend table as Parquet and as CSV."""
     trends = materialize(sort_trends(growth_probability(read_output(release.samples))))
-    for target in (release.trends, release.trends_csv):
-        publish(trends, target, overwrite)
+    writes = [partial(publish, trends, target, overwrite) for target in (release.trends, release.trends_csv)]
+    run_together(trends.sparkSession, writes)
 
 
 def merge_file_sets(
@@ -69,8 +71,9 @@ def merge_file_sets(
 
 
 def _missing_output(runs: DataFrame, merged: DataFrame, kind: str, strict: bool) -> list[str]:
-    # A file without the value column reads as all nulls, which would look like a sure decline.
-    delivered = merged.where(F.col("value").isNotNull()).select(*TASK_KEY, F.lit(True).alias("delivered")).distinct()
+    # A column that only some files lack reads as nulls there, and null draws would look like a sure decline.
+    usable = merged.dropna(subset=[*DAY_KEY, "_variable", "value"])
+    delivered = usable.select(*TASK_KEY, F.lit(True).alias("delivered")).distinct()
     lacking = F.when(F.col("delivered").isNull(), F.concat_ws("/", *TASK_KEY))
     tally = runs.join(delivered, TASK_KEY, "left").agg(F.count("*"), F.count(lacking), F.min(lacking))
     n_runs, n_lacking, example = tally.first()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
+from trendspark.functions.times import date_literal
 from trendspark.jobs.layout import dated_name
 from trendspark.operators.publication import PORTAL_COLUMNS
 from trendspark.operators.runs import for_production_date
@@ -35,7 +36,7 @@ def load_releases(table: KeyedTable, offered: DataFrame) -> list[date]:
         if version in done:
             continue
         # A release restates only its last weeks, so the older part of the table is not even read.
-        known = table.read().where(F.col("reference_date") >= first_day.isoformat()).select(*PORTAL_KEY, "n_versions")
+        known = table.read().where(F.col("reference_date") >= date_literal(first_day)).select(*PORTAL_KEY, "n_versions")
         rows = for_production_date(offered, production_date).join(known, PORTAL_KEY, "left")
         if table.upsert(version, rows.withColumn("n_versions", F.coalesce("n_versions", F.lit(0)) + 1)):
             loaded.append(production_date)

@@ -19,6 +19,9 @@ from trendspark.vocabulary import GROWTH_THRESHOLD, NATION, NOWCAST, RT, RUN_KEY
 CURVE_KEY = [*TASK_KEY, "_draw"]
 RELEASE_DAY = ["production_date", "disease", "reference_date"]
 
+_WINNER_KEY = ["winner_job_id", "winner_task_id"]
+_WINNER_DAY = [*_WINNER_KEY, "reference_date"]
+
 
 def finite_draws(samples: DataFrame, variable: str) -> DataFrame:
     """The usable draws of one variable."""
@@ -108,36 +111,38 @@ def probability_above_national(runs: DataFrame, samples: DataFrame) -> DataFrame
 
 def rerun_shift(metadata: DataFrame, samples: DataFrame) -> DataFrame:
     """Compare each superseded task's daily Rt with its winner's, by means and Kolmogorov-Smirnov distance."""
-    winner_key = ["winner_job_id", "winner_task_id"]
-    winner_day = [*winner_key, "reference_date"]
+    rt = finite_draws(samples, RT).select(*TASK_DAY, "value")
+    draws = materialize(rt.join(as_lookup(_contested_tasks(metadata)), TASK_KEY))
+    new_means = draws.where("is_baseline").groupBy(*_WINNER_DAY).agg(F.avg("value").alias("new_mean"))
+    shifts = by_group_size(draws, _WINNER_DAY, _distances_from_winner).join(new_means, _WINNER_DAY)
+    return shifts.select(*TASK_DAY, *_WINNER_KEY, "old_mean", "new_mean", "ks_distance")
+
+
+def _contested_tasks(metadata: DataFrame) -> DataFrame:
+    """The tasks of series that ran more than once in a week, each with the winner, which ``is_baseline``."""
     tasks = distinct_tasks(metadata.select(*TASK_KEY, *RUN_KEY))
     rerun = tasks.groupBy(*RUN_KEY).count().where(F.col("count") > 1)
     winners = weekly_winners(metadata).join(rerun, RUN_KEY, "left_semi").select(*RUN_KEY, *TASK_KEY)
-    is_winner = F.struct(*TASK_KEY) == F.struct(*winner_key)
-    contested = as_lookup(
-        tasks.join(materialize(winners.toDF(*RUN_KEY, *winner_key)), RUN_KEY).select(
-            *TASK_KEY, *winner_key, is_winner.alias("is_baseline")
-        )
-    )
-    draws = materialize(finite_draws(samples, RT).select(*TASK_DAY, "value").join(contested, TASK_KEY))
-
-    def distances(part: DataFrame, spread: bool) -> DataFrame:
-        # The old distribution is flat between its own values, so it leads most at one of them and lags
-        # most just before one. The winner's values therefore need not be copied to each task it replaced.
-        keys = [*TASK_DAY, *winner_key, "n_baseline"]
-        placed = place_among_baseline(part, winner_day, TASK_KEY, spread).where(F.col("n_baseline") > 0)
-        steps = running_totals(placed, keys, ["value", "n_below", "n_up_to"], ["n"], spread)
-        n_old, n_new = F.col("n_total"), F.col("n_baseline")
-        lead_at = F.col("n_through") / n_old - F.col("n_up_to") / n_new
-        lag_before = F.col("n_below") / n_new - (F.col("n_through") - F.col("n")) / n_old
-        return steps.groupBy(*keys).agg(
-            (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("old_mean"),
-            F.max(F.greatest(lead_at, lag_before)).alias("ks_distance"),
-        )
+    contested = tasks.join(materialize(winners.toDF(*RUN_KEY, *_WINNER_KEY)), RUN_KEY)
+    return contested.select(*TASK_KEY, *_WINNER_KEY, (F.struct(TASK_KEY) == F.struct(_WINNER_KEY)).alias("is_baseline"))
+
+
+def _distances_from_winner(draws: DataFrame, spread: bool) -> DataFrame:
+    """``old_mean`` and ``ks_distance`` per superseded task and day.
 
-    new_means = draws.where("is_baseline").groupBy(*winner_day).agg(F.avg("value").alias("new_mean"))
-    shifts = by_group_size(draws, winner_day, distances).join(new_means, winner_day)
-    return shifts.select(*TASK_DAY, *winner_key, "old_mean", "new_mean", "ks_distance")
+    The old distribution is flat between its own values, so it leads most at one of them and lags most just
+    before one. The winner's values therefore need not be copied to each task it replaced.
+    """
+    keys = [*TASK_DAY, *_WINNER_KEY, "n_baseline"]
+    placed = place_among_baseline(draws, _WINNER_DAY, TASK_KEY, spread).where(F.col("n_baseline") > 0)
+    steps = running_totals(placed, keys, ["value", "n_below", "n_up_to"], ["n"], spread)
+    n_old, n_new = F.col("n_total"), F.col("n_baseline")
+    lead_at = F.col("n_through") / n_old - F.col("n_up_to") / n_new
+    lag_before = F.col("n_below") / n_new - (F.col("n_through") - F.col("n")) / n_old
+    return steps.groupBy(*keys).agg(
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("old_mean"),
+        F.max(F.greatest(lead_at, lag_before)).alias("ks_distance"),
+    )
 
 
 def sustained_growth(runs: DataFrame, samples: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
@@ -167,6 +172,7 @@ def sustained_growth(runs: DataFrame, samples: DataFrame, days: int = WEEK_DAYS)
     )
 
     def sustained(column: str) -> Column:
+        """The block's days that end an unbroken stretch in the set, which may begin in the block before."""
         blocks = Window.partitionBy(*CURVE_KEY).orderBy("block")
         adjoins = F.lag("block").over(blocks) == F.date_sub("block", block_days)
         tail = F.when(adjoins, F.shiftrightunsigned(F.lag(column).over(blocks), block_days - lead_in)).otherwise(0)

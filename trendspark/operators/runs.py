@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.labels import artifact_path, first_that_applies
-from trendspark.functions.times import as_utc, parse_run_at, utc_date
+from trendspark.functions.times import as_utc, date_literal, parse_run_at, utc_date
 from trendspark.problems import report
 from trendspark.settings import LISTED_JOBS
 from trendspark.vocabulary import RUN_KEY, SERIES_KEY, TASK_KEY
@@ -54,7 +54,7 @@ def runs_in_window(metadata: DataFrame, window: RunWindow, check_landing: bool =
 
 def for_production_date(runs: DataFrame, day: date | None = None) -> DataFrame:
     """The runs of one production date, or all of them if none is given."""
-    return runs if day is None else runs.where(F.col("production_date") == day.isoformat())
+    return runs if day is None else runs.where(F.col("production_date") == date_literal(day))
 
 
 def latest_runs(runs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:

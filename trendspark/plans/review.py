@@ -1,5 +1,7 @@
 """The data of the weekly anomaly report, in which analysts look over every place before a release."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +110,7 @@ def publish_latest_review(
     data_dir: str,
     week: ReleaseWeek = DEFAULT_WEEK,
     output_root: str | None = None,
-    publications=REVIEW_PUBLICATIONS,
+    publications: Sequence[tuple[int, Sequence[str], bool]] = REVIEW_PUBLICATIONS,
 ) -> DataFrame:
     """Publish Rt review tables in turn, each to its release and to the ``latest`` folder.
 

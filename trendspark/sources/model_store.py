@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
@@ -72,7 +72,8 @@ class FileStore:
             return empty_table(spark, TABLES[f"task_{kind}"])
         # Too many files to name one by one are read by folder, and the join drops those of other tasks.
         listed = [row.path for row in files.select("path").collect()] if n_files <= LISTED_FILES.of(spark) else folders
-        rows, drift = read_drifting(spark, {f"the {kind} files": listed}, expected, REQUIRED_OUTPUT[kind], True)
+        file_sets = {f"{kind} files": listed}
+        rows, drift = read_drifting(spark, file_sets, expected, REQUIRED_OUTPUT[kind], with_source=True)
         for finding in drift:
             logger.info(finding)
         stored = [quoted(name) for name in rows.columns if name not in (*TASK_KEY, SOURCE_FILE)]
@@ -83,13 +84,13 @@ class FileStore:
         """The runs' job folders that exist, and the runs' files in them. Only these folders are listed."""
         spark = self.root.spark
         wanted = runs.select(*TASK_KEY, self.layout(F.col("job_id"), kind, F.col("task_id")).alias("artifact"))
-        names = wanted.select(F.regexp_replace("artifact", r"/?[^/]*\z", "").alias("folder")).distinct()
+        names = wanted.select(_folder_of(F.col("artifact")).alias("folder")).distinct()
         folders = [folder for row in names.toLocalIterator() if (folder := self.root / row.folder).exists()]
         if not folders:
             return [], empty_table(spark, {"path": "string"})
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        relative = F.substring("path", len(self.root.absolute) + 2, F.length("path"))
-        own_or_parent = F.array(relative, F.regexp_replace(relative, r"/?[^/]*\z", ""))
+        relative = _path_under(self.root)
+        own_or_parent = F.array(relative, _folder_of(relative))
         files = listing.load([folder.pattern for folder in folders]).select(
             "path", F.col("_metadata.file_path").alias(SOURCE_FILE), F.explode(own_or_parent).alias("artifact")
         )
@@ -103,7 +104,16 @@ def read_text_files(root: Location, name_pattern: str = "*") -> DataFrame:
     """
     reader = root.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
     return reader.load(root.pattern).select(
-        F.substring("path", len(root.absolute) + 2, F.length("path")).alias("path"),
+        _path_under(root).alias("path"),
         F.col("modificationTime").alias("created_at"),
         F.col("content").cast("string").alias("content"),
     )
+
+
+def _path_under(root: Location) -> Column:
+    """A listed file's ``path`` without the root."""
+    return F.substring("path", len(f"{root.absolute}/") + 1, F.length("path"))
+
+
+def _folder_of(path: Column) -> Column:
+    return F.regexp_replace(path, r"/?[^/]*\z", "")

@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.operators.joins import join_null_safe
 from trendspark.sources.locations import Location
 from trendspark.sources.schemas import Columns
 from trendspark.sources.sinks import read_outputs, save
@@ -62,15 +61,11 @@ class KeyedTable:
         self.keys = list(keys)
         self.compact_every = compact_every
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
+    def read(self) -> DataFrame:
+        """The current rows. A filter on key columns reaches the files."""
         folders = self._live_folders()
         changes = self._changes(folders)
-        if matching is not None:
-            changes = join_null_safe(changes, matching, matching.columns, "left_semi")
-        if len(folders) > 1:
-            changes = self._newest_per_key(changes)
-        return changes.select(*self.columns)
+        return (self._newest_per_key(changes) if len(folders) > 1 else changes).select(*self.columns)
 
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """Commit ``rows`` as version ``number``; if that is already done, do nothing and return False.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
+from trendspark.functions.times import date_literal
 from trendspark.operators.revisions import as_both_sides, side_total
 from trendspark.operators.snapshots import SNAPSHOT_DAY, clean_snapshot, place_counts
 from trendspark.sources.locations import Location
@@ -26,9 +27,8 @@ class CurrentCounts(MaintainedTable):
         arrived = materialize(place_counts(batch)).withColumns(
             {"first_report_date": F.col("report_date"), "is_new": F.lit(True)}
         )
-        # A batch has at most one of these rows per calendar day.
-        days = F.broadcast(arrived.select("reference_date").distinct())
-        stored = self.table.read(matching=days).withColumn("is_new", F.lit(False))
+        days = [date_literal(row.reference_date) for row in arrived.select("reference_date").distinct().collect()]
+        stored = self.read().where(F.col("reference_date").isin(days)).withColumn("is_new", F.lit(False))
         carried = [F.min("first_report_date").alias("first_report_date"), F.max("is_new").alias("is_new")]
         return (
             arrived.unionByName(stored)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trendspark.checkpoints import materialize
 from trendspark.functions.times import parse_run_at
-from trendspark.operators.runs import distinct_tasks, timed_runs
+from trendspark.operators.runs import distinct_tasks, in_jobs_of, timed_runs
 from trendspark.operators.trends import TREND_COLUMNS, classify, growth_counts
 from trendspark.sources.locations import Location
 from trendspark.sources.versions import REMOVED, KeyedTable
@@ -157,7 +157,8 @@ class JobReadiness(MaintainedTable):
     def changes(self, batch: DataFrame) -> DataFrame:
         kinds = ("metadata", "samples", "summaries")
         tasks = (
-            self.seen.read(matching=batch.select("job_id").distinct())
+            self.seen.read()
+            .where(in_jobs_of(batch))
             .groupBy(*TASK_KEY)
             .agg(*[F.max(F.col("kind") == kind).alias(kind) for kind in kinds])
         )
