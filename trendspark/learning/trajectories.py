@@ -10,8 +10,6 @@ from trendspark.operators.estimates import median_curves
 from trendspark.operators.ordering import equal_groups
 from trendspark.vocabulary import RUN_KEY
 
-Centres = dict[int, list[float]]
-
 
 def recent_curves(runs: DataFrame, summaries: DataFrame, days: int) -> DataFrame:
     """The runs that have a median for each of the ``days`` before their report date: ``curve``, ``mean_rt``."""
@@ -41,42 +39,41 @@ def cluster_trajectories(
     """
     curves = materialize(recent_curves(runs, summaries, days))
     assigned = materialize(equal_groups(curves, "mean_rt", n_clusters, "cluster"))
-    centres, _ = _mean_curves(assigned.withColumn("moved", F.lit(False)), days)
+    centres, _ = _mean_curves(assigned, days, moved=F.lit(False))
 
-    for _ in range(max_iterations if centres else 0):
+    for _ in range(max_iterations):
         nearest = _nearest(centres)
         proposed = assigned.withColumns({"cluster": nearest, "earlier": F.col("cluster")})
-        next_centres, share_moved = _mean_curves(proposed.withColumn("moved", F.expr("cluster != earlier")), days)
+        next_centres, share_moved = _mean_curves(proposed, days, moved=F.col("cluster") != F.col("earlier"))
         if share_moved <= tolerance:
             break
         assigned, centres = curves.withColumn("cluster", nearest), next_centres
 
-    own_centre = _as_column(centres)[F.col("cluster")]
+    own_centre = F.map_from_entries(centres)[F.col("cluster")]
     return assigned.select(*RUN_KEY, "mean_rt", "cluster", F.sqrt(_squared_distance(own_centre)).alias("distance"))
 
 
-def _mean_curves(assigned: DataFrame, days: int) -> tuple[Centres, float]:
-    """The mean curve of each cluster that has members, and the share of curves marked ``moved``."""
+def _mean_curves(assigned: DataFrame, days: int, moved: Column) -> tuple[Column, float]:
+    """The mean curve of each cluster that has members, and the share of curves that ``moved``.
+
+    The means come as one constant, so that every iteration reuses the same generated code.
+    """
     mean_curve = F.array(*[F.avg(F.col("curve")[day]) for day in range(days)]).alias("centre")
-    sizes = [F.count("*").alias("n_curves"), F.count_if("moved").alias("n_moved")]
+    sizes = [F.count("*").alias("n_curves"), F.count_if(moved).alias("n_moved")]
     clusters = assigned.groupBy("cluster").agg(mean_curve, *sizes).collect()
+    as_json = F.lit(json.dumps([cluster.asDict() for cluster in clusters]))
     n_curves = sum(cluster.n_curves for cluster in clusters)
     n_moved = sum(cluster.n_moved for cluster in clusters)
-    return {cluster.cluster: cluster.centre for cluster in clusters}, n_moved / max(n_curves, 1)
+    return F.from_json(as_json, "array<struct<cluster int, centre array<double>>>"), n_moved / max(n_curves, 1)
 
 
-def _as_column(centres: Centres) -> Column:
-    """The centres as one constant, so that every iteration reuses the same generated code."""
-    return F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>").cast("map<int, array<double>>")
+def _nearest(centres: Column) -> Column:
+    def candidate(entry: Column) -> Column:
+        return F.struct(_squared_distance(entry["centre"]).alias("distance"), entry["cluster"].alias("cluster"))
+
+    return F.array_min(F.transform(centres, candidate))["cluster"]
 
 
 def _squared_distance(centre: Column) -> Column:
     gaps = F.zip_with("curve", centre, lambda own, typical: own - typical)
     return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
-
-
-def _nearest(centres: Centres) -> Column:
-    def candidate(entry: Column) -> Column:
-        return F.struct(_squared_distance(entry["value"]).alias("distance"), entry["key"].alias("cluster"))
-
-    return F.array_min(F.transform(F.map_entries(_as_column(centres)), candidate))["cluster"]

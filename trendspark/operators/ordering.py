@@ -4,6 +4,8 @@ A window or a collected list puts a whole group in one task. That is the fastest
 draws and a poor one for the nation's billions. So groups are counted first, and the large ones are cut
 into ranges of their values. Each range is summed in a task of its own, and only one subtotal per range
 has to meet the others.
+
+List a group's most varied key first: Spark sorts by a prefix of that one before it compares whole rows.
 """
 
 from collections.abc import Callable, Sequence

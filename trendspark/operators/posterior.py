@@ -20,7 +20,7 @@ CURVE_KEY = [*TASK_KEY, "_draw"]
 RELEASE_DAY = ["production_date", "disease", "reference_date"]
 
 _WINNER_KEY = ["winner_job_id", "winner_task_id"]
-_WINNER_DAY = [*_WINNER_KEY, "reference_date"]
+_WINNER_DAY = ["reference_date", *_WINNER_KEY]
 
 
 def finite_draws(samples: DataFrame, variable: str) -> DataFrame:
@@ -30,7 +30,7 @@ def finite_draws(samples: DataFrame, variable: str) -> DataFrame:
 
 def summarize_draws(samples: DataFrame, widths_pct: Sequence[int] = (50, 95)) -> DataFrame:
     """Exact medians and central intervals per task, variable and day, one row per width."""
-    keys = [*TASK_KEY, "_variable", "reference_date"]
+    keys = ["task_id", "reference_date", "_variable", "job_id"]
     probabilities = {"value": 0.5}
     for width in widths_pct:
         probabilities |= {f"lower_{width}": (100 - width) / 200, f"upper_{width}": (100 + width) / 200}
@@ -44,7 +44,7 @@ def summarize_draws(samples: DataFrame, widths_pct: Sequence[int] = (50, 95)) ->
         for width in widths_pct
     ]
     long = exact_quantiles(draws, keys, "draw", probabilities).select("*", F.inline(F.array(*intervals)))
-    return long.select(*keys, "width_pct", "n_values", "value", "_lower", "_upper")
+    return long.select(*TASK_KEY, "_variable", "reference_date", "width_pct", "n_values", "value", "_lower", "_upper")
 
 
 def approx_rt_quantiles(runs: DataFrame, samples: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -94,9 +94,8 @@ def probability_above_national(runs: DataFrame, samples: DataFrame) -> DataFrame
     draws = label_by_run(finite_draws(samples, RT), runs).select(
         *RELEASE_DAY, "geo_value", "value", (F.col("geo_value") == NATION).alias("is_baseline")
     )
-    placed = by_group_size(
-        draws, RELEASE_DAY, lambda part, spread: place_among_baseline(part, RELEASE_DAY, ["geo_value"], spread)
-    )
+    keys = ["reference_date", "production_date", "disease"]
+    placed = by_group_size(draws, keys, lambda part, spread: place_among_baseline(part, keys, ["geo_value"], spread))
     pairs_won = F.sum(F.col("n") * ((F.col("n_below") + F.col("n_up_to")) / 2))
     return (
         placed.where(F.col("n_baseline") > 0)
@@ -133,7 +132,7 @@ def _distances_from_winner(draws: DataFrame, spread: bool) -> DataFrame:
     The old distribution is flat between its own values, so it leads most at one of them and lags most just
     before one. The winner's values therefore need not be copied to each task it replaced.
     """
-    keys = [*TASK_DAY, *_WINNER_KEY, "n_baseline"]
+    keys = ["reference_date", *TASK_KEY, *_WINNER_KEY, "n_baseline"]
     placed = place_among_baseline(draws, _WINNER_DAY, TASK_KEY, spread).where(F.col("n_baseline") > 0)
     steps = running_totals(placed, keys, ["value", "n_below", "n_up_to"], ["n"], spread)
     n_old, n_new = F.col("n_total"), F.col("n_baseline")
