@@ -8,8 +8,8 @@ from tests.model_output import WINDOW, write_file, write_task
 from tests.support import assert_same_rows, rows_of
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.merge import merge_file_sets, merge_output, publish_runs
+from trendspark.operators.reconciliation import sample_totals
 from trendspark.operators.runs import select_runs
-from trendspark.operators.validation import sample_totals
 from trendspark.problems import DataProblem
 from trendspark.settings import LISTED_FILES
 from trendspark.sources.model_store import FileStore, TableStore

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 MAX_BITS = 63
 
 
+def block_start(day: str, block_days: int = MAX_BITS) -> Column:
+    """The first day of the block that a day falls in. Within a block, a day's position is its distance from that."""
+    return F.date_sub(day, F.pmod(F.unix_date(day), block_days))
+
+
 def bit(position: Column) -> Column:
     """The set that holds only ``position``."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))

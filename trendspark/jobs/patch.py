@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import first_that_applies
+from trendspark.functions.rules import first_that_applies
 from trendspark.operators.runs import rows_of_runs
 from trendspark.operators.trends import classify, growth_counts
 from trendspark.sources.locations import Location

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
 from trendspark.functions.times import utc_date
+from trendspark.operators.diagnostics import with_diagnostics
 from trendspark.operators.publication import flag_excluded
-from trendspark.operators.validation import with_diagnostics
 from trendspark.vocabulary import RUN_KEY, SERIES_KEY, TASK_KEY
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import first_that_applies, job_folder
+from trendspark.functions.labels import job_folder
+from trendspark.functions.rules import any_of, first_that_applies
 from trendspark.functions.times import CLOCK_PATTERN, DATE_PATTERN, parse_date, parse_run_at, utc_instant
 from trendspark.operators.runs import RunWindow
 
@@ -45,8 +46,8 @@ def parse_metadata(files: DataFrame) -> DataFrame:
     status = first_that_applies(
         {
             "malformed": fields.isNull(),
-            "missing_field": F.greatest(*[fields[name].isNull() for name in _REQUIRED_FIELDS]),
-            "bad_value": F.greatest(*[fields[name].isNotNull() & F.col(name).isNull() for name in _PARSERS]),
+            "missing_field": any_of(fields[name].isNull() for name in _REQUIRED_FIELDS),
+            "bad_value": any_of(fields[name].isNotNull() & F.col(name).isNull() for name in _PARSERS),
         },
         otherwise="ok",
     )

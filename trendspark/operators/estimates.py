@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import each_of
 from trendspark.functions.numbers import variance
+from trendspark.functions.rules import each_of
 from trendspark.functions.times import utc_date
 from trendspark.operators.ordering import rank_descending
 from trendspark.operators.runs import label_by_run, latest_runs, timed_runs

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
-from trendspark.functions.labels import each_of
 from trendspark.functions.numbers import total
+from trendspark.functions.rules import each_of
 from trendspark.operators import graph
 from trendspark.operators.estimates import median_curves
 from trendspark.operators.joins import as_lookup

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import first_that_applies
 from trendspark.functions.numbers import has_width, is_finite
+from trendspark.functions.rules import first_that_applies
 from trendspark.operators.ordering import by_group_size, rank_descending, running_totals
 from trendspark.operators.posterior import finite_draws
 from trendspark.operators.runs import distinct_tasks, label_by_run

@@ -153,16 +153,17 @@ def sustained_growth(runs: DataFrame, samples: DataFrame, days: int = WEEK_DAYS)
         raise ValueError(f"days must be from 1 to {bits.MAX_BITS // 2}")
     lead_in = days - 1
     block_days = bits.MAX_BITS - lead_in
-    offset = F.pmod(F.unix_date("reference_date"), block_days)
+    own_day = bits.bit(F.datediff("reference_date", "block"))
 
     def days_where(condition: Column) -> Column:
-        return F.bit_or(F.when(condition, bits.bit(offset)).otherwise(0))
+        return F.bit_or(F.when(condition, own_day).otherwise(0))
 
     # A repeated day takes its greatest value: above if any row is above, below only if all are.
-    known = F.bit_or(bits.bit(offset))
+    known = F.bit_or(own_day)
     curves = (
         finite_draws(samples, RT)
-        .groupBy(*CURVE_KEY, F.date_sub("reference_date", offset).alias("block"))
+        .withColumn("block", bits.block_start("reference_date", block_days))
+        .groupBy(*CURVE_KEY, "block")
         .agg(
             known.alias("known"),
             days_where(F.col("value") > GROWTH_THRESHOLD).alias("above"),

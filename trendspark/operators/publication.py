@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import first_that_applies
 from trendspark.functions.numbers import has_width
+from trendspark.functions.rules import any_of, first_that_applies
 from trendspark.functions.times import release_friday, utc_date
 from trendspark.operators.runs import label_by_run
 from trendspark.operators.summaries import is_variable
@@ -110,7 +110,7 @@ def audit_exclusions(exclusions: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy(*RUN_KEY, "n_decisions")
         .agg(F.max(F.col("meant") == F.struct(*SERIES_KEY)).alias("is_exact"), F.min("meant").alias("meant"))
     )
-    incomplete = F.greatest(*[F.col(name).isNull() for name in RUN_KEY])
+    incomplete = any_of(F.col(name).isNull() for name in RUN_KEY)
     is_typo = ~F.col("is_exact")
     effect = first_that_applies(
         {"withheld": F.col("is_exact"), "likely_typo": is_typo, "incomplete": incomplete}, otherwise="no_such_run"

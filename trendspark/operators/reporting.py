@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
 from trendspark.functions import bits
-from trendspark.functions.labels import all_that_apply
 from trendspark.functions.numbers import sorted_quantile, total
+from trendspark.functions.rules import all_that_apply, any_of
 from trendspark.functions.times import release_friday
 from trendspark.operators import kernels
 from trendspark.operators.joins import broadcast_if_small
@@ -52,7 +52,7 @@ def flawed_visit_rows(snapshots: DataFrame, max_age_days: int = 180) -> DataFram
     }
     meant_to_count = disease.isNull() | F.lower(F.trim(disease)).isin([name.lower() for name in known])
     return (
-        snapshots.where((F.col("metric") == VISIT_METRIC) & meant_to_count & F.greatest(*flaws.values()))
+        snapshots.where((F.col("metric") == VISIT_METRIC) & meant_to_count & any_of(flaws.values()))
         .withColumn("flaw", F.explode(F.split(all_that_apply(flaws), ",")))
         .groupBy("report_date", "flaw")
         .agg(F.count("*").alias("n_rows"), total("value").alias("visits"))

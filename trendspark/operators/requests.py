@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import first_that_applies
+from trendspark.functions.rules import first_that_applies
 from trendspark.functions.times import parse_clock_time, release_friday, utc_date
 from trendspark.operators.runs import latest_runs, timed_runs
 from trendspark.vocabulary import RUN_KEY

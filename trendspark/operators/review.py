@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import each_of, panel_title, ribbon_label, series_label
+from trendspark.functions.labels import panel_title, ribbon_label, series_label
 from trendspark.functions.numbers import has_width, is_finite
+from trendspark.functions.rules import each_of
 from trendspark.functions.times import lookback_start
 from trendspark.operators.joins import broadcast_if_small
 from trendspark.operators.runs import label_by_run

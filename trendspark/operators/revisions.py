@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import canonical_disease, each_of, first_that_applies
+from trendspark.functions.labels import canonical_disease
 from trendspark.functions.numbers import total
+from trendspark.functions.rules import each_of, first_that_applies
 from trendspark.functions.times import lookback_start
 from trendspark.operators.snapshots import SNAPSHOT_DAY, clean_snapshot, date_array, place_counts, snapshot_of
 from trendspark.vocabulary import LOOKBACK_DAYS, SERIES_KEY, WEEK_DAYS

@@ -7,7 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import artifact_path, first_that_applies
+from trendspark.functions.labels import artifact_path
+from trendspark.functions.rules import first_that_applies
 from trendspark.functions.times import as_utc, date_literal, parse_run_at, utc_date
 from trendspark.problems import report
 from trendspark.settings import LISTED_JOBS

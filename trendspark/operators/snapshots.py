@@ -6,8 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.functions.labels import canonical_disease, each_of
+from trendspark.functions.labels import canonical_disease
 from trendspark.functions.numbers import total
+from trendspark.functions.rules import each_of
 from trendspark.functions.times import lookback_start
 from trendspark.vocabulary import DAY_KEY, DISEASE_ALIASES, DISEASES, NATION, VISIT_METRIC, WEEK_DAYS
 

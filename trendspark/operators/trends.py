@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.bands import band_field, exceeds, or_not_estimated, trend_category
-from trendspark.functions.labels import each_of
+from trendspark.functions.rules import each_of
 from trendspark.operators.runs import label_by_run
 from trendspark.operators.summaries import final_dates, is_variable
 from trendspark.vocabulary import (

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
 from trendspark.functions import bits
-from trendspark.functions.labels import all_that_apply, first_that_applies
-from trendspark.functions.numbers import finite, has_width, is_finite, total
-from trendspark.operators.joins import as_lookup, broadcast_if_small, join_null_safe, stack
-from trendspark.operators.posterior import finite_draws
-from trendspark.operators.publication import flag_excluded
-from trendspark.operators.summaries import daily_estimates, is_variable
-from trendspark.vocabulary import MODEL_INPUT, OUTER_WIDTH, RT, RUN_KEY, TASK_KEY
+from trendspark.functions.numbers import finite, is_finite, total
+from trendspark.functions.rules import all_that_apply, any_of
+from trendspark.operators.joins import broadcast_if_small, join_null_safe, stack
+from trendspark.operators.summaries import is_variable
+from trendspark.vocabulary import MODEL_INPUT, TASK_KEY
 
-# The sampler's health measures, and the shares above which a fit is poor.
-DIAGNOSTICS = ("mean_accept_stat", "p_divergent", "p_max_treedepth", "p_high_rhat", "elapsed_seconds")
-MAX_DIVERGENT = 0.01
-MAX_HIGH_RHAT = 0.05
+_TASK_VARIABLE = [*TASK_KEY, "_variable"]
+_CURVE_BLOCK = [*_TASK_VARIABLE, "_draw", "_block"]
+_SAMPLE_CELL = [*_TASK_VARIABLE, "_draw", "reference_date"]
+_SUMMARY_DAY = [*_TASK_VARIABLE, "reference_date"]
+_SUMMARY_CELL = [*_SUMMARY_DAY, "_width"]
 
 
 class Validation(NamedTuple):
@@ -28,103 +27,45 @@ class Validation(NamedTuple):
     offending: DataFrame
 
 
-def output_completeness(
-    metadata: DataFrame, samples: DataFrame, summaries: DataFrame, diagnostics: DataFrame
-) -> DataFrame:
-    """Count each task's rows in the four tables and name what it lacks."""
-    tables = {"n_metadata": metadata, "n_samples": samples, "n_summaries": summaries, "n_diagnostics": diagnostics}
-    tallies = stack(rows.groupBy(*TASK_KEY).agg(F.count("*").alias(name)) for name, rows in tables.items())
-    counts = tallies.groupBy(*TASK_KEY).agg(*[F.sum(name).alias(name) for name in tables]).fillna(0)
-    lacks = {name: F.col(name) == 0 for name in tables}
-    status = first_that_applies(
-        {
-            "orphan": lacks["n_metadata"],
-            "no_output": lacks["n_samples"] & lacks["n_summaries"],
-            "no_samples": lacks["n_samples"],
-            "no_summaries": lacks["n_summaries"],
-            "no_diagnostics": lacks["n_diagnostics"],
-        },
-        otherwise="complete",
-    )
-    return counts.withColumn("status", status)
-
-
-def sample_totals(samples: DataFrame) -> DataFrame:
-    """Control totals per task and variable, by which a merged table can be held against its sources."""
-    return samples.groupBy(*TASK_KEY, "_variable").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.count_distinct("_draw").alias("n_draws"),
-        F.min("reference_date").alias("first_date"),
-        F.max("reference_date").alias("last_date"),
-        F.sum(finite("value")).alias("finite_sum"),
-    )
-
-
-def summary_totals(summaries: DataFrame, *labels: str) -> DataFrame:
-    """Control totals per task, disease and further ``labels``, over the columns that tend to drift."""
-    return summaries.groupBy(*TASK_KEY, "disease", *labels).agg(
-        F.count("*").alias("n_rows"),
-        F.count("_lower").alias("n_lower"),
-        F.count_if(has_width(OUTER_WIDTH)).alias("n_width_95"),
-        F.max("time").alias("max_time"),
-    )
-
-
 def validate_samples(samples: DataFrame) -> Validation:
     """Per task and variable, count bad values, repeated or conflicting cells, and holes in the curves.
 
     A first pass reduces every curve to the set of its days. Only the curves with more rows than days are
     then examined cell by cell, so clean draws are never shuffled.
     """
-    group = [*TASK_KEY, "_variable"]
-    curve = [*group, "_draw"]
-    cell = [*curve, "reference_date"]
     value = F.col("value")
     bad_values = {"null": value.isNull(), "not_finite": ~is_finite(value), "negative": is_finite(value) & (value < 0)}
-    bad_counts = [f"n_{fault}" for fault in bad_values]
+    in_blocks = samples.withColumn("_block", bits.block_start("reference_date"))
+    blocks = materialize(_tally_blocks(in_blocks, bad_values))
 
-    offset = F.pmod(F.unix_date("reference_date"), bits.MAX_BITS)
-    in_blocks = samples.withColumn("_block", F.date_sub("reference_date", offset))
-    blocks = materialize(
-        in_blocks.groupBy(*curve, "_block").agg(
-            F.count("*").alias("n_rows"),
-            F.bit_count(F.bit_or(bits.bit(offset))).alias("n_cells"),
-            *[F.count_if(rule).alias(f"n_{fault}") for fault, rule in bad_values.items()],
-            F.min("reference_date").alias("first_date"),
-            F.max("reference_date").alias("last_date"),
-        )
-    )
-    repeats = F.col("n_rows") - F.col("n_cells")
-    repeating = blocks.where(repeats > 0).select(*curve, "_block", F.lit(True).alias("_repeating"))
+    repeating = blocks.where(F.col("n_rows") > F.col("n_cells")).select(*_CURVE_BLOCK, F.lit(True).alias("_repeating"))
     suspects = materialize(
-        in_blocks.join(broadcast_if_small(repeating), [*curve, "_block"], "left")
-        .where(F.greatest("_repeating", *bad_values.values()))
+        in_blocks.join(broadcast_if_small(repeating), _CURVE_BLOCK, "left")
+        .where(any_of([F.col("_repeating"), *bad_values.values()]))
         .drop("_block", "_repeating")
     )
-    repeated = as_lookup(
-        suspects.groupBy(*cell)
-        .agg(F.count("*").alias("_copies"), (F.min(finite("value")) < F.max(finite("value"))).alias("_conflict"))
-        .where(F.col("_copies") > 1)
-    )
+    repeated = materialize(_repeated_sample_cells(suspects))
+    examined = suspects.join(broadcast_if_small(repeated), _SAMPLE_CELL, "left")
     faults = {**bad_values, "repeat": F.col("_copies") > 1, "conflict": F.col("_conflict")}
-    offending = _with_reason(suspects.join(repeated, cell, "left"), faults).drop("_copies", "_conflict")
+    offending = _with_reason(examined, faults).drop("_copies", "_conflict")
 
+    bad_counts = [f"n_{fault}" for fault in bad_values]
     n_days = F.datediff(F.max("last_date"), F.min("first_date")) + 1
-    counts = blocks.groupBy(*group).agg(
+    counts = blocks.groupBy(*_TASK_VARIABLE).agg(
         *[F.sum(name).alias(name) for name in ["n_rows", *bad_counts]],
-        F.sum(repeats).alias("n_repeats"),
+        (F.sum("n_rows") - F.sum("n_cells")).alias("n_repeats"),
         (F.count_distinct("_draw") * n_days - F.sum("n_cells")).alias("n_missing"),
     )
-    conflicts = repeated.groupBy(*group).agg(F.count_if("_conflict").alias("n_conflicts"))
-    report = counts.join(conflicts, group, "left").fillna(0, ["n_conflicts"])
-    return Validation(_verdict(report, group, [*bad_counts, "n_repeats", "n_conflicts", "n_missing"]), offending)
+    conflicts = repeated.select(*_TASK_VARIABLE, F.col("_conflict").cast("int").alias("n_conflicts"))
+    problems = [*bad_counts, "n_repeats", "n_conflicts", "n_missing"]
+    return Validation(_verdict([counts, conflicts], _TASK_VARIABLE, problems), offending)
 
 
 def validate_summaries(summaries: DataFrame) -> Validation:
-    """Per task, count repeated cells, missing numbers, and intervals that contradict each other."""
-    day = [*TASK_KEY, "_variable", "reference_date"]
-    cell = [*day, "_width"]
+    """Per task, count repeated cells, missing numbers, and intervals that contradict each other.
+
+    Only ``complete`` estimates, whose four numbers are all finite, can contradict anything.
+    """
     is_estimate = ~is_variable(MODEL_INPUT)
     all_finite = is_finite("value") & is_finite("_lower") & is_finite("_upper") & is_finite("_width")
     complete = is_estimate & all_finite
@@ -132,92 +73,71 @@ def validate_summaries(summaries: DataFrame) -> Validation:
         "incomplete": is_estimate & ~all_finite.eqNullSafe(True),
         "disordered": complete & ~F.col("value").between(F.col("_lower"), F.col("_upper")),
     }
-
-    numbers = {"value": "value", "lower": "_lower", "upper": "_upper"}
-    cells = summaries.groupBy(*cell).agg(
-        (F.count("*") - 1).alias("_repeats"),
-        *[F.min(F.when(complete, F.col(column))).alias(f"min_{name}") for name, column in numbers.items()],
-        *[F.max(F.when(complete, F.col(column))).alias(f"max_{name}") for name, column in numbers.items()],
-    )
-    widths = Window.partitionBy(*day).orderBy("_width")
-    narrower = widths.rowsBetween(Window.unboundedPreceding, -1)
-    all_widths = widths.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    undercut = F.min("min_lower").over(narrower) < F.col("max_lower")
-    overtopped = F.max("max_upper").over(narrower) > F.col("min_upper")
-    flawed_cells = materialize(
-        cells.withColumn("exceeded", undercut | overtopped)
-        .select(
-            *cell,
-            "_repeats",
-            (F.min("min_value").over(all_widths) < F.max("max_value").over(all_widths)).alias("_median_conflict"),
-            F.max("exceeded").over(all_widths).alias("_not_nested"),
-        )
-        .where((F.col("_repeats") > 0) | F.col("_median_conflict") | F.col("_not_nested"))
-    )
-
-    faults = {
-        **row_faults,
+    cell_faults = {
         "repeat": F.col("_repeats") > 0,
         "median_conflict": complete & F.col("_median_conflict"),
         "not_nested": complete & F.col("_not_nested"),
     }
-    examined = join_null_safe(summaries, broadcast_if_small(flawed_cells), cell, "left")
-    offending = _with_reason(examined, faults).drop("_repeats", "_median_conflict", "_not_nested")
+    flawed_cells = materialize(_flawed_summary_cells(summaries, complete))
+    examined = join_null_safe(summaries, broadcast_if_small(flawed_cells), _SUMMARY_CELL, "left")
+    offending = _with_reason(examined, row_faults | cell_faults).drop("_repeats", "_median_conflict", "_not_nested")
 
-    row_counts = summaries.groupBy(*TASK_KEY).agg(
-        F.count("*").alias("n_rows"), *[F.count_if(rule).alias(f"n_{fault}") for fault, rule in row_faults.items()]
-    )
-    day_counts = flawed_cells.groupBy(*day).agg(
+    row_counts = summaries.groupBy(*TASK_KEY).agg(*_fault_counts(row_faults))
+    day_counts = flawed_cells.groupBy(*_SUMMARY_DAY).agg(
         F.sum("_repeats").alias("n_repeats"),
         F.max(F.col("_median_conflict").cast("int")).alias("n_median_conflicts"),
         F.max(F.col("_not_nested").cast("int")).alias("n_not_nested"),
     )
     problems = ["n_repeats", "n_incomplete", "n_disordered", "n_median_conflicts", "n_not_nested"]
-    sums = [total(name).alias(name) for name in ["n_rows", *problems]]
-    report = stack([row_counts, day_counts]).groupBy(*TASK_KEY).agg(*sums)
-    return Validation(_verdict(report, TASK_KEY, problems), offending)
+    return Validation(_verdict([row_counts, day_counts], TASK_KEY, problems), offending)
 
 
-def draws_within_summaries(samples: DataFrame, summaries: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """Per task, the share of its Rt draws inside its own 95% intervals, and whether that ``agrees`` enough.
-
-    The published trend comes from the draws and the chart beside it from the summaries. A low share means
-    that the two files do not stem from one fit. The bar is far below 95% because a task may store only a few
-    curves, and one that leaves the interval tends to stay out for days.
-    """
-    bounds = as_lookup(daily_estimates(summaries).where(F.col("lower") <= F.col("upper")).drop("median"))
-    value = F.col("value")
-    return (
-        finite_draws(samples, RT)
-        .join(bounds, [*TASK_KEY, "reference_date"])
-        .groupBy(*TASK_KEY)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(value < F.col("lower")).alias("n_below"),
-            F.count_if(value > F.col("upper")).alias("n_above"),
-        )
-        .withColumn("share_inside", (F.col("n_values") - F.col("n_below") - F.col("n_above")) / F.col("n_values"))
-        .withColumn("agrees", F.col("share_inside") >= min_share)
+def _tally_blocks(in_blocks: DataFrame, bad_values: dict[str, Column]) -> DataFrame:
+    days = F.bit_or(bits.bit(F.datediff("reference_date", "_block")))
+    return in_blocks.groupBy(*_CURVE_BLOCK).agg(
+        *_fault_counts(bad_values),
+        F.bit_count(days).alias("n_cells"),
+        F.min("reference_date").alias("first_date"),
+        F.max("reference_date").alias("last_date"),
     )
 
 
-def with_diagnostics(runs: DataFrame, diagnostics: DataFrame) -> DataFrame:
-    """Add a column per health measure with the task's greatest finite reading, or null."""
-    readings = [F.max(F.when(F.col("diagnostic") == name, finite("value"))).alias(name) for name in DIAGNOSTICS]
-    return runs.join(diagnostics.groupBy(*TASK_KEY).agg(*readings), TASK_KEY, "left")
+def _repeated_sample_cells(samples: DataFrame) -> DataFrame:
+    conflict = F.min(finite("value")) < F.max(finite("value"))
+    cells = samples.groupBy(*_SAMPLE_CELL).agg(F.count("*").alias("_copies"), conflict.alias("_conflict"))
+    return cells.where(F.col("_copies") > 1)
+
+
+def _flawed_summary_cells(summaries: DataFrame, complete: Column) -> DataFrame:
+    """The cells that repeat or whose day contradicts itself. A cell's extremes stand for all its rows."""
+    numbers = {"value": "value", "lower": "_lower", "upper": "_upper"}
+    cells = summaries.groupBy(*_SUMMARY_CELL).agg(
+        (F.count("*") - 1).alias("_repeats"),
+        *[F.min(F.when(complete, F.col(column))).alias(f"min_{name}") for name, column in numbers.items()],
+        *[F.max(F.when(complete, F.col(column))).alias(f"max_{name}") for name, column in numbers.items()],
+    )
+    widths = Window.partitionBy(*_SUMMARY_DAY).orderBy("_width")
+    narrower = widths.rowsBetween(Window.unboundedPreceding, -1)
+    all_widths = widths.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    undercut = F.min("min_lower").over(narrower) < F.col("max_lower")
+    overtopped = F.max("max_upper").over(narrower) > F.col("min_upper")
+    flagged = cells.withColumn("exceeded", undercut | overtopped).select(
+        *_SUMMARY_CELL,
+        "_repeats",
+        (F.min("min_value").over(all_widths) < F.max("max_value").over(all_widths)).alias("_median_conflict"),
+        F.max("exceeded").over(all_widths).alias("_not_nested"),
+    )
+    return flagged.where((F.col("_repeats") > 0) | F.col("_median_conflict") | F.col("_not_nested"))
 
 
-def diagnostics_by_run(runs: DataFrame, diagnostics: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Each run's health measures, a verdict on its fit, and whether it was withheld."""
-    poor = (F.col("p_divergent") > MAX_DIVERGENT) | (F.col("p_high_rhat") > MAX_HIGH_RHAT)
-    fit = first_that_applies({"poor": poor, "good": ~poor}, otherwise="unknown")
-    table = flag_excluded(with_diagnostics(runs, diagnostics), exclusions)
-    return table.select(*RUN_KEY, *TASK_KEY, *DIAGNOSTICS, fit.alias("fit"), "excluded")
+def _fault_counts(faults: dict[str, Column]) -> list[Column]:
+    return [F.count("*").alias("n_rows"), *[F.count_if(rule).alias(f"n_{fault}") for fault, rule in faults.items()]]
 
 
 def _with_reason(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
     return rows.withColumn("reason", all_that_apply(faults)).where(F.col("reason") != "")
 
 
-def _verdict(report: DataFrame, keys: list[str], problems: list[str]) -> DataFrame:
-    return report.select(*keys, "n_rows", *problems, (F.greatest(*problems) == 0).alias("is_valid"))
+def _verdict(tallies: list[DataFrame], keys: list[str], problems: list[str]) -> DataFrame:
+    report = stack(tallies).groupBy(*keys).agg(*[total(name).alias(name) for name in ["n_rows", *problems]])
+    return report.withColumn("is_valid", F.greatest(*problems) == 0)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendspark.operators import model_fit, validation
+from trendspark.operators import diagnostics, model_fit, reconciliation, validation
 from trendspark.operators.publication import audit_exclusions
 from trendspark.operators.runs import weekly_winners
 from trendspark.operators.snapshots import place_counts, settled_counts, snapshot_of
@@ -20,7 +20,7 @@ def task_output_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     thing it lacks.
     """
     tables = Tables(spark, data_dir)
-    return validation.output_completeness(tables.metadata, tables.samples, tables.summaries, tables.diagnostics)
+    return reconciliation.output_completeness(tables.metadata, tables.samples, tables.summaries, tables.diagnostics)
 
 
 def validate_samples(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def validate_summaries(spark: SparkSession, data_dir: str, output_root: str | No
 def draws_summaries_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each task's draws fill its own 95% intervals, so that its trend and its chart tell one story."""
     tables = Tables(spark, data_dir)
-    return validation.draws_within_summaries(tables.samples, tables.summaries)
+    return reconciliation.draws_within_summaries(tables.samples, tables.summaries)
 
 
 def exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def diagnostics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     whether it was ``excluded``.
     """
     tables = Tables(spark, data_dir)
-    return validation.diagnostics_by_run(weekly_winners(tables.metadata), tables.diagnostics, tables.exclusions)
+    return diagnostics.diagnostics_by_run(weekly_winners(tables.metadata), tables.diagnostics, tables.exclusions)
 
 
 def model_input_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
