@@ -34,6 +34,18 @@ def test_predicted_counts_beat_the_reported_ones_a_week_later(spark, size):
     assert error < 0.7 * sum(abs(reported - revised) for reported, _, revised in judged)
 
 
+def test_rows_that_were_sent_twice_are_expected_to_be_taken_back(spark):
+    snapshots = Tables(spark, data_folder("sf0.01")).snapshots
+    fresh = F.datediff("report_date", "reference_date") <= 7
+    repeats = snapshots.where(fresh & (F.pmod(F.hash("facility_id", "reference_date"), 5) == 0))
+    plain, inflated = (
+        predict_revised_counts(rows, day(29)).agg(F.sum("visits"), F.sum("predicted_visits")).first()
+        for rows in (snapshots, snapshots.union(repeats))
+    )
+    assert inflated[0] > 1.1 * plain[0]
+    assert inflated[1] == pytest.approx(plain[1], rel=0.05)
+
+
 def test_later_snapshots_do_not_reach_the_prediction(spark, odd_data):
     snapshots = Tables(spark, odd_data).snapshots
     predicted = rows_of(predict_revised_counts(snapshots, day(29)))

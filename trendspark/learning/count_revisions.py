@@ -1,5 +1,6 @@
 """Predict what the counts of the last seven days will read a week later."""
 
+import json
 from datetime import date
 
 import numpy as np
@@ -7,23 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
-from trendspark.functions import bits
 from trendspark.functions.numbers import total
 from trendspark.operators.snapshots import SNAPSHOT_DAY, clean_snapshot, place_counts, snapshot_of
 from trendspark.vocabulary import DAY_KEY, SERIES_KEY, WEEK_DAYS
 
-# Each is a number of visits: those reported in the ordinary range, those in spikes above it, and the
-# usual visits of the facilities that reported the day, that are just late with it, and that have gone quiet.
-FEATURES = ("ordinary", "spiking", "usual_if_present", "usual_if_late", "usual_if_quiet")
+# Each feature is a number of visits of one series and day.
+FEATURES = (
+    # What was reported: in a facility's ordinary range, above it, more than once, and by no known facility.
+    "ordinary",
+    "spiking",
+    "repeated",
+    "anonymous",
+    # What is usual for the facilities that reported the day, that are late with it, and that have gone quiet.
+    "usual_if_present",
+    "usual_if_late",
+    "usual_if_quiet",
+)
 
 # A facility's usual level comes from the days up to this age that are over a week old.
 _USUAL_DAYS = 21
-# The weight, in visits, of the prior belief that nothing gets revised and that a place is like all others.
-_RIDGE = 20.0
-_PLACE_PRIOR = 10.0
+# The strength of the prior beliefs that nothing gets revised and that a place is like all others.
+_RIDGE = 50.0
+_PLACE_PRIOR = 150.0
 
 
-def predict_revised_counts(snapshots: DataFrame, report_date: date) -> DataFrame:
+def predict_revised_counts(snapshots: DataFrame, report_date: date, passes: int = 4) -> DataFrame:
     """``visits`` and ``predicted_visits`` for the last week of a snapshot, learned from it and earlier ones.
 
     The revision is a linear function of ``FEATURES`` for each day of delay, scaled by how much more or
@@ -33,74 +42,87 @@ def predict_revised_counts(snapshots: DataFrame, report_date: date) -> DataFrame
     a_week_on = place_counts(known.where(_delay().between(WEEK_DAYS + 1, 2 * WEEK_DAYS))).select(
         F.date_sub("report_date", WEEK_DAYS).alias("report_date"), *DAY_KEY, F.col("visits").alias("later")
     )
-    # The noise in a count grows with its size, so large places weigh less per visit.
-    weight = 1 / (1 + sum(F.col(feature) for feature in FEATURES))
-    days = materialize(
-        _features(known)
-        .join(a_week_on, SNAPSHOT_DAY, "left")
-        .withColumns({"revision": F.col("later") - F.col("visits"), "weight": weight})
-    )
+    days = _features(known).join(a_week_on, SNAPSHOT_DAY, "left")
+    fitted = _fit(materialize(days.withColumn("revision", F.col("later") - F.col("visits"))), passes)
 
-    is_example = F.col("revision").isNotNull()
-    fitted = days.withColumn("expected", _fit_per_delay(days.where(is_example)))
     pull = F.col("weight") * F.col("expected")
     factor = (F.sum(pull * F.col("revision")) + _PLACE_PRIOR) / (F.sum(pull * F.col("expected")) + _PLACE_PRIOR)
-    places = fitted.where(is_example).groupBy("geo_value").agg(F.greatest(factor, F.lit(0.0)).alias("factor"))
+    places = _examples(fitted).groupBy("geo_value").agg(F.greatest(factor, F.lit(0.0)).alias("factor"))
 
     predicted = F.col("visits") + F.coalesce("factor", F.lit(1.0)) * F.col("expected")
     fresh = snapshot_of(fitted, report_date).join(places, "geo_value", "left")
     return fresh.select(*DAY_KEY, "visits", F.greatest(predicted, F.lit(0.0)).alias("predicted_visits"))
 
 
-def _features(snapshots: DataFrame) -> DataFrame:
-    """``visits`` and ``FEATURES`` for the days of each snapshot's last week that have rows."""
+def _facility_days(snapshots: DataFrame) -> DataFrame:
+    """A row per facility and day of each snapshot's last week, whether the facility reported it or not."""
     delay, value = _delay(), F.col("value")
-    is_usual = (delay > WEEK_DAYS) & (value >= 0)
     week = [
         F.struct(
             F.lit(days).alias("delay"),
             F.max(delay == days).alias("has_rows"),
-            F.sum(F.when(delay == days, value)).alias("count"),
+            F.sum(F.when(delay == days, value)).alias("summed"),
+            F.avg(F.when((delay == days) & (value >= 0), value)).alias("once"),
         )
         for days in range(1, WEEK_DAYS + 1)
     ]
-    usual = F.sum(F.when(is_usual, value)) / F.bit_count(F.bit_or(F.when(is_usual, bits.bit(delay))))
-    facilities = (
+    usual = F.avg(F.when((delay > WEEK_DAYS) & (value >= 0) & F.col("facility_id").isNotNull(), value))
+    return (
         clean_snapshot(snapshots)
         .where(delay.between(1, _USUAL_DAYS))
         .groupBy("report_date", *SERIES_KEY, "facility_id")
         .agg(usual.alias("usual"), F.max(delay <= WEEK_DAYS).alias("is_active"), F.array(*week).alias("week"))
+        .select("*", F.inline("week"))
     )
 
-    count, usual = F.col("count"), F.col("usual")
-    present = (count >= 0).eqNullSafe(True)
-    spike = F.when(count > usual + 4 * F.sqrt(usual + 1), count - usual)
+
+def _features(snapshots: DataFrame) -> DataFrame:
+    """``visits`` and ``FEATURES`` for the days of each snapshot's last week that have rows."""
+    once, usual, is_named = F.col("once"), F.col("usual"), F.col("facility_id").isNotNull()
+    spiking = total(F.when(once > usual + 4 * F.sqrt(usual + 1), once - usual))
     days = (
-        facilities.select("*", F.inline("week"))
+        _facility_days(snapshots)
         .groupBy("report_date", *SERIES_KEY, "delay")
         .agg(
             F.max("has_rows").alias("has_rows"),
-            total(count).alias("visits"),
-            (total(F.when(present, count)) - total(spike)).alias("ordinary"),
-            total(spike).alias("spiking"),
-            total(F.when(present, usual)).alias("usual_if_present"),
-            total(F.when(~present & F.col("is_active"), usual)).alias("usual_if_late"),
+            total("summed").alias("visits"),
+            (total(F.when(is_named, once)) - spiking).alias("ordinary"),
+            spiking.alias("spiking"),
+            total(F.col("summed") - once).alias("repeated"),
+            total(F.when(~is_named, once)).alias("anonymous"),
+            total(F.when(once.isNotNull(), usual)).alias("usual_if_present"),
+            total(F.when(once.isNull() & F.col("is_active"), usual)).alias("usual_if_late"),
             total(F.when(~F.col("is_active"), usual)).alias("usual_if_quiet"),
         )
     )
     return days.where("has_rows").withColumn("reference_date", F.date_sub("report_date", "delay"))
 
 
-def _fit_per_delay(examples: DataFrame) -> Column:
-    """The expected revision by weighted ridge regression, solved from seven rows of sums of products."""
+def _fit(days: DataFrame, passes: int) -> DataFrame:
+    """Add the ``expected`` revision, and the ``weight`` that an example ends up with.
+
+    Each pass is a ridge regression per delay, solved from seven rows of sums. Weighting an example by one
+    over its last error leads toward the least absolute error, so a few wild revisions do not set the fit.
+    """
     terms = [*FEATURES, "revision"]
-    products = [F.sum(F.col("weight") * F.col(feature) * F.col(term)) for feature in FEATURES for term in terms]
-    coefficients = np.zeros((WEEK_DAYS + 1, len(FEATURES)))
-    for delay, *sums in examples.groupBy("delay").agg(*products).collect():
-        moments = np.reshape(sums, (len(FEATURES), len(terms)))
-        coefficients[delay] = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(FEATURES)), moments[:, -1])
-    by_delay = [F.lit(column.tolist())[F.col("delay")] for column in coefficients.T]
-    return sum(coefficient * F.col(feature) for coefficient, feature in zip(by_delay, FEATURES))
+    products = [F.expr(f"sum(weight * {feature} * {term})") for feature in FEATURES for term in terms]
+    weight = 1 / (1 + F.abs(F.col("revision") - F.col("expected")))
+    expected = sum(F.col("coefficients")[index] * F.col(feature) for index, feature in enumerate(FEATURES))
+
+    fitted = days.withColumn("expected", F.lit(0.0)).withColumn("weight", weight)
+    for _ in range(passes):
+        by_delay = np.zeros((WEEK_DAYS + 1, len(FEATURES)))
+        for delay, *sums in _examples(fitted).groupBy("delay").agg(*products).collect():
+            moments = np.reshape(sums, (len(FEATURES), len(terms)))
+            by_delay[delay] = np.linalg.pinv(moments[:, :-1] + _RIDGE * np.eye(len(FEATURES))) @ moments[:, -1]
+        coefficients = F.from_json(F.lit(json.dumps(by_delay.tolist())), "array<array<double>>")[F.col("delay")]
+        fitted = days.withColumn("coefficients", coefficients).withColumn("expected", expected)
+        fitted = fitted.withColumn("weight", weight)
+    return fitted
+
+
+def _examples(days: DataFrame) -> DataFrame:
+    return days.where(F.col("revision").isNotNull())
 
 
 def _delay() -> Column:

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A merge names thousands of files. By default Spark would start a task to look at each one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A release runs dozens of queries. Keep their generated code, and look classes up without a detour.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -7,6 +7,7 @@ output that gets replaced is kept under ``_replaced`` beside it, so that a bad r
 
 from base64 import urlsafe_b64decode
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -79,8 +80,7 @@ def publishing(target: Location, overwrite: bool = False) -> Iterator[Location]:
         raise OutputExists(target)
     with target.parent.staging() as staging:
         yield staging / target.name
-        retire(target)
-        (staging / target.name).move_to(target)
+        _install(staging / target.name, target)
 
 
 def publish_each(
@@ -113,10 +113,9 @@ def publish_each(
             raise OutputExists(targets[refused[0]])
         for value in refused:
             report(str(OutputExists(targets.pop(value))))
-        for value, target in targets.items():
-            (parts[value] / "_SUCCESS").touch()
-            retire(target)
-            parts[value].move_to(target)
+        # Each move is a few slow calls to the file system, and there may be thousands of outputs.
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(_install, [parts[value] for value in targets], targets.values()))
     return Published(targets, refused)
 
 
@@ -145,6 +144,12 @@ def reader(spark: SparkSession, name: str, columns: Columns | None) -> DataFrame
     return source.format("csv").options(**_CSV_READING) if name.endswith(".csv") else source.format("parquet")
 
 
+def _install(draft: Location, target: Location) -> None:
+    (draft / "_SUCCESS").touch()
+    retire(target)
+    draft.move_to(target)
+
+
 def _encoded(column: str) -> Column:
     """Any text as a short partition value. The prefix keeps empty text apart from Spark's folder for nulls."""
     return F.concat(F.lit("v"), F.translate(F.base64(column), "+/=\r\n", "-_"))
