@@ -231,7 +231,8 @@ def chain_convergence(samples: DataFrame) -> DataFrame:
 def choose_draws(samples: DataFrame, per_task: int = 10, seed: int = 42) -> DataFrame:
     """A uniform sample of each task's curves: ``_draw``, its ``slot`` among the chosen, and ``n_draws``.
 
-    The choice goes by a seeded hash, so it survives task retries and does not depend on row order.
+    The choice goes by a seeded hash, so it survives task retries and does not depend on row order. Each
+    partition keeps only its own best picks before the shuffle, so a task may have any number of curves.
     """
     curves = samples.select(*CURVE_KEY).distinct()
     task = Window.partitionBy(*TASK_KEY)

@@ -60,7 +60,10 @@ def flawed_visit_rows(snapshots: DataFrame, max_age_days: int = 180) -> DataFram
 
 
 def facility_dropouts(snapshots: DataFrame, dates: Sequence[date], min_days: int = 3) -> DataFrame:
-    """The stretches of each snapshot's review period in which a facility, once seen, reported nothing."""
+    """The stretches of each snapshot's review period in which a facility, once seen, reported nothing.
+
+    A facility is reduced to one set of days per snapshot, so its silent days are never listed as rows.
+    """
     # Day 0 is the day before the report date, and days count backward from there.
     day = F.datediff("report_date", "reference_date") - 1
     is_report = day.between(0, LOOKBACK_DAYS - 1) & F.col("value").isNotNull()
@@ -78,6 +81,7 @@ def facility_dropouts(snapshots: DataFrame, dates: Sequence[date], min_days: int
 
     reported = F.coalesce(F.col("per_snapshot")[F.col("report_date")], F.lit(0))
     silent = F.col("silent")
+    # A stretch is bounded by the silent days whose neighbour on that side is not silent.
     latest_days = bits.positions(silent.bitwiseAND(F.bitwise_not(F.shiftleft(silent, 1))), LOOKBACK_DAYS)
     earliest_days = bits.positions(silent.bitwiseAND(F.bitwise_not(F.shiftright(silent, 1))), LOOKBACK_DAYS)
     stretches = (

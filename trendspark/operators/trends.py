@@ -137,6 +137,7 @@ def trend_transitions(winners: DataFrame, summaries: DataFrame, samples: DataFra
     tally = moves.groupBy("production_date", "disease", "from_category", "to_category").agg(
         F.count("*").alias("n_places"), F.max("ran_before").alias("ran_before"), F.max("ran_now").alias("ran_now")
     )
+    # A week of the tally has at most 36 rows per disease.
     week = Window.partitionBy("production_date")
     compared = tally.withColumn("compared", F.max("ran_before").over(week) & F.max("ran_now").over(week))
     return compared.where("compared").drop("compared", "ran_before", "ran_now")

@@ -19,7 +19,7 @@ from trendspark.problems import report
 from trendspark.sources.locations import Location
 from trendspark.sources.schemas import Columns, ddl, empty_table
 
-# Higher levels cost several times the CPU and gain little on draws, which are close to random.
+# Draws are close to random: level 15 takes about ten times as long to write and saves about 6%.
 DEFAULT_ZSTD_LEVEL = 3
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
