@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -69,6 +70,19 @@ def test_nearest_source(nodes, borders):
     assert_same_rows(graph.nearest_source(nodes.where(nodes.id.isin(sources)), edges, ["graph"]), expected)
 
 
+def test_a_long_path_with_scrambled_ids_is_walked_in_few_steps(table, lower_limit, monkeypatch):
+    lower_limit(BLOCK_EDGES, 1000)
+    path = random.Random(1).sample(range(10_000), 1500)
+    edges = table("graph int, id bigint, neighbor_id bigint", *[(0, *pair) for pair in pairwise(path)])
+    steps = Mock(wraps=kernels.on_edges_and_nodes)
+    monkeypatch.setattr(kernels, "on_edges_and_nodes", steps)
+
+    source = table("graph int, id bigint", (0, path[0]))
+    reached = graph.nearest_source(source, graph.both_ways(edges, ["graph"]), ["graph"])
+    assert_same_rows(reached.select("hops", "id"), enumerate(path))
+    assert steps.call_count <= 15
+
+
 def test_blending_solves_the_linear_system(nodes, borders):
     expected = []
     for name, members in MEMBERS.items():

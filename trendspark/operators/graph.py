@@ -12,10 +12,10 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.checkpoints import materialize
+from trendspark.checkpoints import materialize, materialize_as_table
 from trendspark.functions.numbers import finite, total
 from trendspark.operators import kernels
 from trendspark.operators.joins import as_lookup
@@ -23,21 +23,39 @@ from trendspark.settings import BLOCK_EDGES
 
 Kernel = Callable[..., pd.DataFrame]
 
+# If more edges than this lead out of their block, the ids say little about where a shape lies.
+_MAX_SHARE_LEAVING = 0.25
+
 
 class _Blocks:
     """Edges cut by ranges of ``id``, which keeps together the shapes that were numbered together."""
 
-    def __init__(self, edges: DataFrame, keys: Sequence[str]):
+    def __init__(self, edges: DataFrame, keys: Sequence[str], cut_by: Sequence[Column | str] = ("id", "neighbor_id")):
         self.keys = list(keys)
         self.block_key = [*keys, "block"]
         edges = materialize(edges)
         self.count = math.ceil(edges.count() / BLOCK_EDGES.of(edges.sparkSession))
         if self.count > 1:
-            ranges = edges.repartitionByRange(self.count, *keys, "id", "neighbor_id")
+            ranges = edges.repartitionByRange(self.count, *keys, *cut_by)
             self.edges = materialize(ranges.withColumn("block", F.spark_partition_id()))
         else:
             self.edges = edges.withColumn("block", F.lit(0))
 
+    def compacted(self) -> "_Blocks":
+        """These blocks if the ids follow the map; otherwise ones cut by areas that are grown from the edges."""
+        if self.count <= 1:
+            return self
+        spans = self.edges.groupBy(*self.block_key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        leaves = ~F.col("neighbor_id").between(F.col("first_id"), F.col("last_id"))
+        share_leaving = self.edges.join(as_lookup(spans), self.block_key).agg(F.avg(leaves.cast("int"))).first()[0]
+        if share_leaving <= _MAX_SHARE_LEAVING:
+            return self
+        edges = self.edges.drop("block")
+        degrees = edges.groupBy(*self.keys, "id").agg(F.count("*").alias("n_edges"))
+        placed = edges.join(_grow_areas(edges, degrees, self.keys), [*self.keys, "id"])
+        loose = F.when(F.col("piece").isNull(), F.struct("id", "neighbor_id"))
+        return _Blocks(placed, self.keys, cut_by=["piece", loose])
+
     @cached_property
     def _members(self) -> DataFrame:
         return materialize(self.edges.select(*self.keys, "id", "block").distinct())
@@ -64,6 +82,30 @@ class _Blocks:
         return ", ".join([*[f"{name} {kind}" for name, kind in self.edges.select(*self.keys).dtypes], columns])
 
 
+def _grow_areas(edges: DataFrame, sizes: DataFrame, keys: Sequence[str], level: int = 0) -> DataFrame:
+    """Give each node a ``piece``: the widest area around it that fits a block, or null if none does.
+
+    Every node joins whichever of itself and its neighbours has the lowest hash. That about halves even a
+    path, so repeating it on the graph of the areas takes logarithmically many levels. ``sizes`` has the
+    ``n_edges`` that each node stands for.
+    """
+    node_key, area_key = [*keys, "id"], [*keys, "area"]
+    candidates = edges.select(*node_key, F.explode(F.array("id", "neighbor_id")).alias("area"))
+    luckiest = F.min_by("area", F.xxhash64(F.lit(level), "area")).alias("area")
+    areas = materialize_as_table(candidates.groupBy(*node_key).agg(luckiest).join(sizes, node_key))
+    area_sizes = areas.groupBy(*area_key).agg(F.sum("n_edges").alias("n_edges"))
+    fits = F.col("n_edges") <= BLOCK_EDGES.of(edges.sparkSession)
+    pieces = area_sizes.select(*area_key, F.when(fits, F.struct(F.lit(level).alias("level"), "area")).alias("piece"))
+
+    far_areas = areas.select(*node_key, "area").toDF(*keys, "neighbor_id", "far_area")
+    crossing = edges.join(areas, node_key).join(far_areas, [*keys, "neighbor_id"]).where("area != far_area")
+    links = materialize_as_table(crossing.select(*area_key, "far_area").distinct().toDF(*node_key, "neighbor_id"))
+    if not links.isEmpty():
+        wider = _grow_areas(links, area_sizes.toDF(*node_key, "n_edges"), keys, level + 1).toDF(*area_key, "wider")
+        pieces = pieces.join(wider, area_key, "left").withColumn("piece", F.coalesce("wider", "piece"))
+    return materialize(areas.join(pieces, area_key).select(*node_key, "piece"))
+
+
 def both_ways(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Edges from pairs listed in any way. Repeats and self-pairs are dropped."""
     forward = F.struct("id", "neighbor_id")
@@ -88,7 +130,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
     labelled = nodes.withColumn("component", F.col("id"))
     while (blocks := _Blocks(edges, keys)).count:
         roots = blocks.apply(kernels.lowest_connected, "id bigint, root bigint")
-        roots = roots if blocks.count == 1 else materialize(roots)
+        roots = roots if blocks.count == 1 else materialize_as_table(roots)
         lowest = roots.groupBy(*node_key).agg(F.min("root").alias("lowest"))
         labelled = (
             labelled.join(lowest.withColumnRenamed("id", "component"), [*keys, "component"], "left")
@@ -106,7 +148,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
 def nearest_source(sources: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each node that a source can reach: the fewest ``hops``, and the lowest ``source_id`` that near."""
     node_key = [*keys, "id"]
-    blocks = _Blocks(edges, keys)
+    blocks = _Blocks(edges, keys).compacted()
     reached = sources.select(*node_key, F.lit(0).alias("hops"), F.col("id").alias("source_id"))
     frontier = reached = materialize(reached)
     while not frontier.isEmpty():
