@@ -107,7 +107,9 @@ def _merge_sort(order: np.ndarray, bucket_starts: np.ndarray, in_order: Callable
         sources = ranges(middles, sizes)
         moving, before_left = order[sources], np.repeat(middles - width - 1, sizes)
         n_smaller = _largest(lambda n: in_order(order[before_left + n], moving), len(moving), width)
-        targets = sources - width + n_smaller
+        # After a collision the searches may contradict each other. Each item must still get a place of its own.
+        rank = np.arange(len(moving))
+        targets = np.maximum.accumulate(sources - width + n_smaller - rank) + rank
         is_free = np.ones(len(order), bool)
         is_free[targets] = False
         staying, order = np.delete(order, sources), np.empty_like(order)
