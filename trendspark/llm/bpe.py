@@ -28,6 +28,16 @@ from trendspark.llm.documents import text_bytes
 from trendspark.llm.runtime import ship_library
 from trendspark.llm.word_cache import SPLIT_PATTERN, WordCache
 
+# The letters and digits that were added after Unicode 16. The regex package knows them, but tiktoken, whose ids
+# these must equal, takes them for punctuation.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 _REMEMBERED_PAIRS = 600_000
 _NONE = -1
 
@@ -60,7 +70,7 @@ class BacktrackingEncoder:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._tokens = {rank: token for token, rank in self._ranks.items()}
         self._size = max(self._tokens) + 1
-        self._pieces_of = regex.compile(SPLIT_PATTERN).findall
+        self._pieces_of = _splitter().findall
         self._compatible: dict[int, bool] = {}
         # A token that merges never produce is used only for a piece that is exactly that token.
         reachable = {token: rank for token, rank in self._ranks.items() if self._merged(token) == [token]}
@@ -131,6 +141,11 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, content.splitlines()))}
 
 
+def _splitter() -> regex.Pattern:
+    newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+    return regex.compile(regex.sub(r"\\p\{.\}", lambda known: f"[{known[0]}--[{newer}]]", SPLIT_PATTERN), regex.V1)
+
+
 @lru_cache(maxsize=1)
 def _cached_encoder(ranks: bytes) -> WordCache:
     """One encoder per worker process, so that later tasks find the automaton built and the frequent words known."""
