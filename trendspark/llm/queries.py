@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trendspark.llm import bpe, decontamination, quality, repeats, secret_scan, simhash, token_files, topk, warc
 from trendspark.llm.rule_ensemble import RuleEnsemble
 from trendspark.llm.runtime import scratch_folder
+from trendspark.llm.token_ids import n_packed_ids
 from trendspark.sources.locations import fresh_folder
 from trendspark.sources.tables import Tables
 
@@ -100,11 +101,8 @@ def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     folder = fresh_folder(spark, "tokens").uri
     docs = read_table(spark, data_dir, "documents")
     token_files.write_tokens(docs, folder, vocabulary_file(TOKENIZER, tokenizer_dir), END_ID)
-    return token_files.read_tokens(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"),
+    return token_files.read_tokens(spark, folder, packed=True).select(
+        "doc_id", "start", n_packed_ids("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 

@@ -5,9 +5,9 @@ and appears last. A task always writes the same bytes under the same names, so i
 """
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from os import PathLike
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trendspark.llm.arrays import as_bytes, cut, offsets_of, portions
+from trendspark.llm.arrays import as_bytes, offsets_of, portions
 from trendspark.llm.documents import text_bytes
 from trendspark.llm.runtime import (
     create_file,
@@ -28,8 +28,9 @@ from trendspark.llm.runtime import (
     unused_folder,
     write_table,
 )
+from trendspark.llm.token_ids import ID_TYPE, ids_column, ids_type
 from trendspark.llm.token_shard import Layout, ShardReader, ShardWriter
-from trendspark.llm.word_cache import ID_TYPE, WordCache
+from trendspark.llm.word_cache import WordCache
 from trendspark.sources.locations import Location
 
 MANIFEST = "manifest.parquet"
@@ -43,7 +44,7 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 def write_tokens(
     docs: DataFrame,
     folder: str,
-    tokenizer_file: str | PathLike,
+    tokenizer_file: str | os.PathLike,
     end_id: int,
     shard_ids: int = 1 << 26,
     layout: Layout = Layout(),
@@ -72,13 +73,17 @@ def write_tokens(
         return write_table(shards.join(tasks, "task").select("file", start, "n_ids"), target / MANIFEST)
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, the ``start`` of its ids in the stream, and its ``ids``, end id included."""
+def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each document's ``doc_id``, the ``start`` of its ids in the stream, and its ``ids``, end id included.
+
+    The ids are a list, or if ``packed`` are bytes (see ``token_ids``).
+    """
     ship_library(spark)
     source = Location(spark, folder)
     shards = spark.read.parquet((source / MANIFEST).pattern)
     one_each = shards.repartitionByRange(max(shards.count(), 1), "start")
-    return one_each.mapInArrow(partial(_read_shards, source.absolute), "doc_id long, start long, ids array<int>")
+    read = partial(_read_shards, source.absolute, packed)
+    return one_each.mapInArrow(read, f"doc_id long, start long, ids {ids_type(packed)}")
 
 
 def _write_shards(
@@ -99,7 +104,7 @@ def _write_shards(
         written += shard.n_ids
 
 
-def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_shards(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with open_file(f"{folder}/{entry['file']}") as file:
             shard = ShardReader(file)
@@ -107,12 +112,12 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             offsets = offsets_of(documents["n_tokens"].to_numpy())
             bounds = [*np.flatnonzero(np.diff(offsets[:-1] // _IDS_PER_BATCH, prepend=-1)).tolist(), len(documents)]
             for first, last in zip(bounds, bounds[1:]):
-                ids = shard.ids(offsets[first], offsets[last]).view(ID_TYPE)
+                ids = shard.ids(offsets[first], offsets[last])
                 yield pa.record_batch(
                     {
                         "doc_id": documents["doc_id"][first:last],
                         "start": entry["start"] + offsets[first:last],
-                        "ids": pa.ListArray.from_arrays(offsets[first : last + 1] - offsets[first], ids),
+                        "ids": ids_column(ids, offsets[first : last + 1] - offsets[first], packed),
                     }
                 )
 
@@ -120,6 +125,8 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> Encoder:
     """A function from UTF-8 texts to their ids and offsets, by a tokenizer's JSON. One is kept per worker process."""
+    # Spark already runs one worker per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -163,4 +170,4 @@ def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: list[byt
         ids += tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
     ids = np.array(ids, ID_TYPE)
     word_offsets = offsets_of(np.fromiter(map(len, map(str.encode, decoded)), np.int64))
-    return as_bytes(cut(ids, ID_TYPE.itemsize * np.searchsorted(offsets_of(token_bytes[ids]), word_offsets)))
+    return as_bytes(ids_column(ids, np.searchsorted(offsets_of(token_bytes[ids]), word_offsets), packed=True))

@@ -11,12 +11,11 @@ import numpy as np
 import pyarrow as pa
 
 from trendspark.llm.arrays import as_bytes, cut, flat
+from trendspark.llm.token_ids import ID_TYPE
 
 # The split pattern of the public GPT-2 vocabulary and those derived from it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ID_TYPE = np.dtype("<i4")
-
 # For any two bytes, whether they may be the end of a white space character in UTF-8.
 _ENDS_WHITE_SPACE = np.zeros((256, 256), bool)
 _ENDS_WHITE_SPACE[:, : ord(" ") + 1] = True
@@ -33,7 +32,7 @@ class WordCache:
 
     _ENTRY_OVERHEAD = 120
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Sequence[bytes]], max_bytes: int = 128 << 20):
+    def __init__(self, encode_words: Callable[[list[bytes]], Sequence[bytes]], max_bytes: int = 48 << 20):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
