@@ -61,9 +61,9 @@ def test_one_very_long_piece(encoders, unit):
     assert encoders[0](text.encode()) == encoders[1](text)
 
 
-def test_other_columns_pass_through_and_invalid_utf8_survives(table):
-    ranks = vocabulary_file(RANKS)
-    docs = table(f"{DOCS}, ids string, note string", (1, "", "clash", "mine")).withColumn(
-        "text", F.lit(b"ok \xff\xc3 end").cast("string")
-    )
-    assert rows_of(bpe.decode(bpe.encode(docs, ranks), ranks), "note", "decoded") == [("mine", b"ok \xff\xc3 end")]
+@pytest.mark.parametrize("packed", [False, True])
+def test_other_columns_pass_through_and_invalid_utf8_survives(table, packed):
+    # The bytes are deliberately not UTF-8.
+    ranks, text = vocabulary_file(RANKS), b"ok \xff\xc3 end"
+    docs = table("ids string, note string", ("clash", "mine")).withColumn("text", F.lit(text).cast("string"))
+    assert rows_of(bpe.decode(bpe.encode(docs, ranks, packed), ranks), "note", "decoded") == [("mine", text)]

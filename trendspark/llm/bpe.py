@@ -17,15 +17,14 @@ from pathlib import Path
 
 import ahocorasick
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
-from trendspark.llm.arrays import cut, flat, offsets_of, portions
+from trendspark.llm.arrays import cut, flat, portions
 from trendspark.llm.documents import text_bytes
 from trendspark.llm.runtime import ship_library
+from trendspark.llm.token_ids import flat_ids, ids_column, ids_type
 from trendspark.llm.word_cache import SPLIT_PATTERN, WordCache
 
 # The letters and digits that were added after Unicode 16. The regex package knows them, but tiktoken, whose ids
@@ -38,27 +37,35 @@ _AFTER_UNICODE_16 = """
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 
-_REMEMBERED_PAIRS = 600_000
+_REMEMBERED_PAIRS = 340_000
 _NONE = -1
 
 
-def encode(docs: DataFrame, ranks_file: str | PathLike) -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str | PathLike, packed: bool = False, with_decoded: bool = False) -> DataFrame:
     """``docs`` with ``text`` replaced by its token ``ids``, in one pass without a shuffle.
 
     ``ranks_file`` has a token in base64 and its rank on each line; it is read here and sent to the executors. There
-    are no special tokens. A null or empty text has no ids. Every row stays, and an older ``ids`` is replaced.
+    are no special tokens. The ids are a list, or if ``packed`` are bytes (see ``token_ids``). ``with_decoded`` also
+    does :func:`decode` in the same pass, so that the round trip can be checked.
+
+    A null or empty text has no ids. Every row stays, and an older column ``ids`` is replaced.
     """
-    rows = docs.withColumn("ids", text_bytes()).drop("text")
-    return _convert(rows, "ids", partial(_encode_texts, Path(ranks_file).read_bytes()), ArrayType(IntegerType()))
+    ranks = Path(ranks_file).read_bytes()
+
+    def convert(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = ids_column(*_cached_encoder(ranks).encode(texts), packed)
+        return {"ids": ids, **(_decoded(ranks, ids) if with_decoded else {})}
+
+    outputs = {"ids": ids_type(packed), **({"decoded": "binary"} if with_decoded else {})}
+    return _convert_ids(docs.withColumn("ids", text_bytes()).drop("text"), convert, outputs)
 
 
 def decode(rows: DataFrame, ranks_file: str | PathLike) -> DataFrame:
     """``rows`` with the bytes that their ``ids`` stand for as ``decoded``, which replaces any column of that name.
 
-    Null lists and null ids give no bytes. An id outside the vocabulary raises.
+    The ids may be a list or packed. Null gives no bytes, and an id outside the vocabulary raises.
     """
-    convert = partial(_decode_ids, Path(ranks_file).read_bytes())
-    return _convert(rows.withColumn("decoded", F.col("ids")), "decoded", convert, BinaryType())
+    return _convert_ids(rows, partial(_decoded, Path(ranks_file).read_bytes()), {"decoded": "binary"})
 
 
 class BacktrackingEncoder:
@@ -159,28 +166,23 @@ def _tokens_by_id(ranks: bytes) -> pa.Array:
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
 
-def _encode_texts(ranks: bytes, texts: pa.Array) -> pa.Array:
-    ids, offsets = _cached_encoder(ranks).encode(texts)
-    return pa.ListArray.from_arrays(offsets, ids)
-
-
-def _decode_ids(ranks: bytes, ids: pa.Array) -> pa.Array:
-    tokens = _tokens_by_id(ranks).take(ids.flatten())
-    if tokens.null_count > ids.flatten().null_count:
+def _decoded(ranks: bytes, column: pa.Array) -> dict[str, pa.Array]:
+    ids, offsets = flat_ids(column)
+    tokens = _tokens_by_id(ranks).take(ids)
+    if tokens.null_count:
         raise IndexError("An id is not in the vocabulary")
     data, token_offsets = flat(tokens)
-    return cut(data, token_offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())]).cast(pa.binary())
+    return {"decoded": cut(data, token_offsets[offsets]).cast(pa.binary())}
 
 
-def _convert(rows: DataFrame, name: str, convert: Callable[[pa.Array], pa.Array], result_type: DataType) -> DataFrame:
-    """Replace one column by a function of it. The results go back to Spark in small batches."""
+def _convert_ids(rows: DataFrame, convert: Callable[[pa.Array], dict], outputs: dict[str, str]) -> DataFrame:
+    """Add or replace columns by a function of the column ``ids``. The results go back to Spark in small batches."""
     ship_library(rows.sparkSession)
-    position = rows.columns.index(name)
+    schema = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in outputs.items()}).schema
 
-    def convert_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch[position]):
-                yield batch[part].set_column(position, name, convert(batch[position][part]))
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[portion] for batch in batches for portion in portions(batch["ids"])):
+            new = convert(part["ids"])
+            yield pa.record_batch([new[name] if name in new else part[name] for name in schema.names], schema.names)
 
-    fields = [StructField(name, result_type) if field.name == name else field for field in rows.schema]
-    return rows.mapInArrow(convert_column, StructType(fields))
+    return rows.mapInArrow(convert_batches, schema)

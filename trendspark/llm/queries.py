@@ -4,13 +4,9 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
 """
 
-import hashlib
 import os
-import zlib
-from collections.abc import Callable
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,12 +109,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens``, digests of the ids and of what they decode to, and the ``ids``."""
+    """``doc_id``, ``n_tokens``, digests of the ids and of what they decode to, and the packed ``ids``."""
     ranks = vocabulary_file(RANKS, tokenizer_dir)
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks).select(
+    return bpe.encode(docs.select("doc_id", "text"), ranks, packed=True, with_decoded=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda packed: hashlib.sha256(packed).hexdigest(), "string").alias("ids_sha256"),
+        n_packed_ids("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
@@ -151,13 +147,3 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
-
-
-def _digest_of_ids(digest: Callable[[memoryview], object], result_type: str) -> Column:
-    """A digest of each row's ``ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(ids: pa.Array) -> pa.Array:
-        packed, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
-        return pa.array([digest(packed[start:end].data) for start, end in zip(offsets, offsets[1:])])
-
-    return F.arrow_udf(digests, result_type)("ids")
