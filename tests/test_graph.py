@@ -100,3 +100,18 @@ def test_a_block_finds_the_components_of_any_edges(pairs):
     roots = kernels.lowest_connected(pd.DataFrame(pairs, columns=["id", "neighbor_id"]))
     adjacent = neighbours(roots["id"].tolist(), pairs)
     assert roots["root"].tolist() == [min(distances(node, adjacent)) for node in adjacent]
+
+
+@settings(database=None, deadline=None, derandomize=True)
+@given(
+    st.lists(st.tuples(st.integers(0, 15), st.integers(0, 15)), max_size=25),
+    st.lists(st.tuples(st.integers(0, 15), st.integers(0, 9), st.integers(-3, 3)), max_size=5),
+)
+def test_a_block_is_walked_from_seeds_at_any_distance(pairs, seeds):
+    edges = pd.DataFrame([*pairs, *[pair[::-1] for pair in pairs]], columns=["id", "neighbor_id"], dtype="int64")
+    reached = kernels.walk_from_seeds(edges, pd.DataFrame(seeds, columns=["id", "hops", "source_id"], dtype="int64"))
+    adjacent, best = neighbours(range(16), pairs), {}
+    for seed, hops, source in seeds:
+        for node, further in distances(seed, adjacent).items():
+            best[node] = min(best.get(node, (99, 0)), (hops + further, source))
+    assert {node: (hops, source) for node, hops, source in reached.to_numpy().tolist()} == best

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from tests.support import data_folder
-from trendspark.operators import posterior
+from trendspark.checkpoints import materialize
+from trendspark.operators import ordering, posterior
 from trendspark.operators.runs import rows_of_runs, weekly_winners
-from trendspark.plans import draws, maps, review, runs, trends, visits
+from trendspark.plans import draws, maps, quality, review, runs, trends, visits
+from trendspark.settings import BROADCAST_ROWS
 
 
 @pytest.fixture
@@ -19,6 +21,25 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run(monkeypatch, capsys):
+    """Run a query, and give the final plans of the ranked sums that it checkpoints and of its result."""
+    plans = []
+
+    def run(rows):
+        rows.collect()
+        rows.explain()
+        plans.append(capsys.readouterr().out.partition("== Initial Plan ==")[0])
+        return materialize(rows)
+
+    def plans_of(query, *arguments) -> list[str]:
+        run(query(*arguments))
+        return plans
+
+    monkeypatch.setattr(ordering, "materialize", run)
+    return plans_of
+
+
 def count(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\s*$", plan, re.MULTILINE))
 
@@ -56,6 +77,14 @@ def test_curves_shrink_to_sets_of_days_before_the_shuffle(plan_of):
     assert "partial_bit_or" in plan_of(draws.sustained_growth_probability)
 
 
+@pytest.mark.parametrize("query", [draws.probability_above_national, quality.nowcast_crps])
+def test_statistics_over_all_pairs_shuffle_the_draws_once(spark, plans_run, query):
+    ranking, rest = plans_run(query, spark, data_folder("sf0.001"))
+    assert re.findall(r"- Exchange (\w+)", ranking) == ["hashpartitioning", "rangepartitioning"]
+    assert ranking.index("hashpartitioning") < ranking.index("partial_sum") < ranking.index("rangepartitioning")
+    assert "FileScan" not in rest
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -65,9 +94,10 @@ def test_curves_shrink_to_sets_of_days_before_the_shuffle(plan_of):
     ],
     ids=["merge", "pooled quantiles", "above national"],
 )
-def test_a_hot_task_is_split_when_the_runs_are_too_many_to_broadcast(spark, configure, capsys, operator):
+def test_a_hot_task_is_split_when_the_runs_are_too_many_to_broadcast(spark, configure, plans_run, operator):
     configure(
         {
+            BROADCAST_ROWS.key: 10,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -86,9 +116,7 @@ def test_a_hot_task_is_split_when_the_runs_are_too_many_to_broadcast(spark, conf
         "string(if(id % 3 = 0, id % 100, 0)) AS task_id",
         "'Rt' AS _variable",
         "DATE '2025-01-28' AS reference_date",
+        "id AS _draw",
         "sin(id) AS value",
     )
-    result = operator(weekly_winners(metadata), samples)
-    result.collect()
-    result.explain()
-    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+    assert "SortMergeJoin(skew=true)" in "".join(plans_run(operator, weekly_winners(metadata), samples))

@@ -73,12 +73,20 @@ def test_a_document_must_be_exactly_one_strict_json_object(table):
 
 def test_a_repeated_field_takes_its_last_value_and_other_types_are_read_as_text(table):
     last_values = {'"again"': ("ok", "again"), "12": ("ok", "12"), "[1, true]": ("ok", "[1,true]")}
+    last_values |= {number: ("ok", number) for number in ("1.50", "1e2", "-0")} | {r'"a\": 1.50"': ("ok", 'a": 1.50')}
     last_values["null"] = ("missing_field", None)
     texts = [f'{DOCUMENT[:-1]}, "job_id": {value}}}' for value in last_values]
     files = table(EXPERIMENT_FILES, *[{"path": "a/metadata.json", "content": text} for text in texts])
     assert_same_rows(documents.parse_metadata(files).select("status", "job_id"), last_values.values())
 
 
+def test_a_document_may_have_very_many_fields(table):
+    fields = ", ".join(f'"field {number % 50_000}": {number}' for number in range(100_000))
+    files = table(EXPERIMENT_FILES, {"path": "metadata.json", "content": f"{DOCUMENT[:-1]}, {fields}}}"})
+    parsed = documents.parse_metadata(files).selectExpr("status", "size(extra_fields)", "extra_fields['field 7']")
+    assert rows_of(parsed) == [("ok", 50_001, "50007")]
+
+
 def test_ingestion_keeps_extra_fields_and_quarantines_broken_documents(spark, root, tmp_path):
     files = [{"path": "a/metadata.json", "content": DOCUMENT}, {"path": "b/metadata.json", "content": "{}"}]
     runs.ingest_metadata_documents(spark, write_tables(tmp_path, {"experiment_files": files}), root.uri)

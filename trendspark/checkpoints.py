@@ -1,7 +1,6 @@
 """Intermediate results that outlive any executor, kept in the folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,14 +26,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
-
-
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for loops that join a result with itself.
-
-    A checkpoint keeps Spark's size estimate, which every self-join squares until planning itself stalls.
-    A written table starts again from its true size.
-    """
-    folder = f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendspark.checkpoints import materialize
 from trendspark.functions.numbers import total
 from trendspark.functions.times import lookback_start
-from trendspark.operators.joins import stack
+from trendspark.operators.joins import as_lookup, stack
 from trendspark.operators.model_fit import inputs_beside_counts, interval_misses, place_runs
 from trendspark.operators.ordering import rank_descending
 from trendspark.operators.reporting import with_baseline
@@ -80,7 +80,7 @@ def score_signals(signals: DataFrame) -> DataFrame:
     scores = {name: F.col(f"{name}_score") for name in SIGNALS}
     strongest = F.greatest(*[F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in SIGNALS])
     scored = (
-        signals.join(peers, "disease")
+        signals.join(as_lookup(peers), "disease")
         .withColumns({f"{name}_score": excess(name) for name in SIGNALS})
         .select(
             *signals.columns,

@@ -25,12 +25,7 @@ def recent_curves(runs: DataFrame, summaries: DataFrame, days: int) -> DataFrame
 
 
 def cluster_trajectories(
-    runs: DataFrame,
-    summaries: DataFrame,
-    n_clusters: int = 4,
-    days: int = 14,
-    tolerance: float = 0.02,
-    max_iterations: int = 100,
+    runs: DataFrame, summaries: DataFrame, n_clusters: int = 4, days: int = 14, tolerance: float = 0.02
 ) -> DataFrame:
     """Each complete curve's ``cluster`` by k-means, and its ``distance`` from that cluster's mean curve.
 
@@ -41,7 +36,8 @@ def cluster_trajectories(
     assigned = materialize(equal_groups(curves, "mean_rt", n_clusters, "cluster"))
     centres, _ = _mean_curves(assigned, days, moved=F.lit(False))
 
-    for _ in range(max_iterations):
+    # Every move lowers the summed squared distance, so no assignment recurs and the loop ends.
+    while True:
         nearest = _nearest(centres)
         proposed = assigned.withColumns({"cluster": nearest, "earlier": F.col("cluster")})
         next_centres, share_moved = _mean_curves(proposed, days, moved=F.col("cluster") != F.col("earlier"))

@@ -15,6 +15,7 @@ DOCUMENT_FIELDS = ("job_id", "task_id", "disease", "geo_value", "production_date
 _REQUIRED_FIELDS = tuple(field for field in DOCUMENT_FIELDS if field != "production_date")
 _PARSERS = {"production_date": parse_date, "report_date": parse_date, "run_at": parse_run_at}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*)'
 
 # A log line is `LEVEL [yyyy-MM-dd HH:mm:ss] message`.
 _PROBLEM_LINE = rf"\A(WARN|ERROR) \[({DATE_PATTERN} {CLOCK_PATTERN})\] "
@@ -38,8 +39,8 @@ def parse_metadata(files: DataFrame) -> DataFrame:
     ``extra_fields``. One that is ``malformed`` or has a ``missing_field`` or ``bad_value`` gains nulls.
     """
     documents = files.where(F.substring_index("path", "/", -1) == METADATA_FILE)
-    parsed = _with_json_fields(documents)
-    fields = F.col("_fields")
+    parsed = with_json_fields(documents)
+    fields = F.col("fields")
     typed = parsed.withColumns(
         {name: _PARSERS[name](fields[name]) if name in _PARSERS else fields[name] for name in DOCUMENT_FIELDS}
     )
@@ -97,25 +98,33 @@ def triage_logs(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_json_fields(documents: DataFrame) -> DataFrame:
-    """Add ``_fields``, the top-level fields as text, null unless the content is exactly one JSON object.
+def with_json_fields(documents: DataFrame) -> DataFrame:
+    """Add ``fields``, the top-level fields as text, null unless the ``content`` is exactly one JSON object.
 
     Spark ignores whatever follows a first complete value. So the content is parsed inside an array that
     ends with its own hash, and counts only if that hash comes out as the second of two elements.
-    A name that is repeated takes its last value.
+
+    A name that is repeated takes its last value. A number keeps its spelling, which comes from a second reading
+    with all numbers in quotes. An array or object is given in compact form.
     """
     seal = F.md5("content")
     sealed = F.concat(F.lit("["), "content", F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    objects = F.col("_objects")
+    objects, entries = F.col("_objects"), F.col("_entries")
     is_one_object = (F.size(objects) == 2) & (F.get(objects, 1)["seal"] == seal)
+    spelled = F.from_json(F.regexp_replace("content", _STRING_OR_NUMBER, '"$1$2"'), "map<string, string>")
+
+    def with_spelling(entry: Column, spelling: Column) -> Column:
+        return entry.withField("value", F.when(entry["value"].rlike(r"\A[\[{]"), entry["value"]).otherwise(spelling))
+
+    def numbered(entry: Column, index: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), index.alias("index"), entry.alias("entry"))
+
+    in_order = F.zip_with(F.map_entries(F.get(objects, 0)), F.map_values(spelled), with_spelling)
+    last_per_name = F.filter(entries, lambda entry, index: ~entry["key"].eqNullSafe(F.get(entries, index + 1)["key"]))
     return (
         documents.withColumn("_objects", F.from_json(sealed, "array<map<string, string>>", _STRICT_JSON))
-        .withColumn("_entries", F.when(is_one_object, F.reverse(F.map_entries(F.get(objects, 0)))))
-        .withColumn("_names", F.col("_entries.key"))
-        .withColumn("_fields", _first_per_name(F.col("_entries"), F.col("_names")))
+        # A one-row generator keeps Spark from copying the sort into the lookup of each entry's neighbour.
+        .withColumn("_entries", F.explode(F.array(F.when(is_one_object, F.sort_array(F.transform(in_order, numbered))))))
+        .withColumn("fields", F.map_from_entries(last_per_name["entry"]))
+        .drop("_objects", "_entries")
     )
-
-
-def _first_per_name(entries: Column, names: Column) -> Column:
-    firsts = F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
-    return F.map_from_entries(firsts)

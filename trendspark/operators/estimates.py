@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.numbers import variance
 from trendspark.functions.rules import each_of
 from trendspark.functions.times import utc_date
+from trendspark.operators.joins import as_lookup
 from trendspark.operators.ordering import rank_descending
 from trendspark.operators.runs import label_by_run, latest_runs, timed_runs
 from trendspark.operators.summaries import current_rt, daily_estimates
@@ -30,7 +31,7 @@ def rank_places(runs: DataFrame, summaries: DataFrame) -> DataFrame:
         "disease", "reference_date", F.col("median").alias("national_median")
     )
     shown = ["disease", "geo_value", "reference_date", *_RT_NAMES.values()]
-    compared = current.withColumnsRenamed(_RT_NAMES).join(national, ["disease", "reference_date"], "left")
+    compared = current.withColumnsRenamed(_RT_NAMES).join(as_lookup(national), ["disease", "reference_date"], "left")
     ranked = rank_descending(compared.select(*shown, "national_median"), ["disease"], "rt_median", "rt_rank")
     return ranked.select(*shown, "rt_rank", "national_median")
 
@@ -40,7 +41,7 @@ def published_estimates(index: DataFrame, metadata: DataFrame, summaries: DataFr
     releases = index.dropna().groupBy("release_date").agg(F.max("run_date").alias("run_date"))
     production_runs = timed_runs(metadata).dropna(subset=["production_date", "run_at"])
     runs = latest_runs(production_runs.withColumn("run_date", utc_date(F.col("run_at"))), ["run_date", *RUN_KEY])
-    published = runs.join(releases, "run_date").join(current_rt(summaries), TASK_KEY, "left")
+    published = runs.join(as_lookup(releases), "run_date").join(current_rt(summaries), TASK_KEY, "left")
     return published.select(
         "release_date",
         *TASK_KEY,
@@ -97,7 +98,7 @@ def national_lead_lag(
             F.col("own").alias("national"),
         )
     )
-    pairs = curves.where(F.col("geo_value") != NATION).join(shifted, ["disease", "reference_date"])
+    pairs = curves.where(F.col("geo_value") != NATION).join(as_lookup(shifted), ["disease", "reference_date"])
     # Spark's own corr fails on a flat curve where this gives null.
     correlation = F.try_divide(F.covar_samp("own", "national"), F.sqrt(variance("own")) * F.sqrt(variance("national")))
     lags = pairs.groupBy(*SERIES_KEY, "lead_days").agg(F.count("*").alias("n_days"), correlation.alias("correlation"))

@@ -15,11 +15,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.checkpoints import materialize, materialize_as_table
+from trendspark.checkpoints import materialize
 from trendspark.functions.numbers import finite, total
 from trendspark.operators import kernels
-from trendspark.operators.joins import as_lookup
+from trendspark.operators.joins import as_lookup, broadcast_if_small
 from trendspark.settings import BLOCK_EDGES
+from trendspark.sources.locations import Location, materialize_in, scratch_folder
 
 Kernel = Callable[..., pd.DataFrame]
 
@@ -52,7 +53,8 @@ class _Blocks:
             return self
         edges = self.edges.drop("block")
         degrees = edges.groupBy(*self.keys, "id").agg(F.count("*").alias("n_edges"))
-        placed = edges.join(_grow_areas(edges, degrees, self.keys), [*self.keys, "id"])
+        with scratch_folder(edges.sparkSession) as scratch:
+            placed = edges.join(_grow_areas(edges, degrees, self.keys, scratch), [*self.keys, "id"])
         loose = F.when(F.col("piece").isNull(), F.struct("id", "neighbor_id"))
         return _Blocks(placed, self.keys, cut_by=["piece", loose])
 
@@ -82,7 +84,7 @@ class _Blocks:
         return ", ".join([*[f"{name} {kind}" for name, kind in self.edges.select(*self.keys).dtypes], columns])
 
 
-def _grow_areas(edges: DataFrame, sizes: DataFrame, keys: Sequence[str], level: int = 0) -> DataFrame:
+def _grow_areas(edges: DataFrame, sizes: DataFrame, keys: list[str], scratch: Location, level: int = 0) -> DataFrame:
     """Give each node a ``piece``: the widest area around it that fits a block, or null if none does.
 
     Every node joins whichever of itself and its neighbours has the lowest hash. That about halves even a
@@ -92,17 +94,18 @@ def _grow_areas(edges: DataFrame, sizes: DataFrame, keys: Sequence[str], level:
     node_key, area_key = [*keys, "id"], [*keys, "area"]
     candidates = edges.select(*node_key, F.explode(F.array("id", "neighbor_id")).alias("area"))
     luckiest = F.min_by("area", F.xxhash64(F.lit(level), "area")).alias("area")
-    areas = materialize_as_table(candidates.groupBy(*node_key).agg(luckiest).join(sizes, node_key))
+    areas = materialize_in(scratch, candidates.groupBy(*node_key).agg(luckiest).join(sizes, node_key))
     area_sizes = areas.groupBy(*area_key).agg(F.sum("n_edges").alias("n_edges"))
     fits = F.col("n_edges") <= BLOCK_EDGES.of(edges.sparkSession)
     pieces = area_sizes.select(*area_key, F.when(fits, F.struct(F.lit(level).alias("level"), "area")).alias("piece"))
 
     far_areas = areas.select(*node_key, "area").toDF(*keys, "neighbor_id", "far_area")
     crossing = edges.join(areas, node_key).join(far_areas, [*keys, "neighbor_id"]).where("area != far_area")
-    links = materialize_as_table(crossing.select(*area_key, "far_area").distinct().toDF(*node_key, "neighbor_id"))
+    links = materialize_in(scratch, crossing.select(*area_key, "far_area").distinct().toDF(*node_key, "neighbor_id"))
     if not links.isEmpty():
-        wider = _grow_areas(links, area_sizes.toDF(*node_key, "n_edges"), keys, level + 1).toDF(*area_key, "wider")
-        pieces = pieces.join(wider, area_key, "left").withColumn("piece", F.coalesce("wider", "piece"))
+        wider = _grow_areas(links, area_sizes.toDF(*node_key, "n_edges"), keys, scratch, level + 1)
+        pieces = pieces.join(wider.toDF(*area_key, "wider"), area_key, "left")
+        pieces = pieces.withColumn("piece", F.coalesce("wider", "piece"))
     return materialize(areas.join(pieces, area_key).select(*node_key, "piece"))
 
 
@@ -128,39 +131,53 @@ def connected_components(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]
     """
     node_key = [*keys, "id"]
     labelled = nodes.withColumn("component", F.col("id"))
-    while (blocks := _Blocks(edges, keys)).count:
-        roots = blocks.apply(kernels.lowest_connected, "id bigint, root bigint")
-        roots = roots if blocks.count == 1 else materialize_as_table(roots)
-        lowest = roots.groupBy(*node_key).agg(F.min("root").alias("lowest"))
-        labelled = (
-            labelled.join(lowest.withColumnRenamed("id", "component"), [*keys, "component"], "left")
-            .withColumn("component", F.coalesce("lowest", "component"))
-            .drop("lowest")
-        )
-        if blocks.count == 1:
-            break
-        labelled = materialize(labelled)
-        links = roots.join(lowest, node_key).select(*keys, "root", "lowest")
-        edges = both_ways(links.toDF(*keys, "id", "neighbor_id"), keys)
+    with scratch_folder(nodes.sparkSession) as scratch:
+        while (blocks := _Blocks(edges, keys)).count:
+            roots = blocks.apply(kernels.lowest_connected, "id bigint, root bigint")
+            roots = roots if blocks.count == 1 else materialize_in(scratch, roots)
+            lowest = roots.groupBy(*node_key).agg(F.min("root").alias("lowest"))
+            labelled = (
+                labelled.join(lowest.withColumnRenamed("id", "component"), [*keys, "component"], "left")
+                .withColumn("component", F.coalesce("lowest", "component"))
+                .drop("lowest")
+            )
+            if blocks.count == 1:
+                break
+            labelled = materialize(labelled)
+            links = roots.join(lowest, node_key).select(*keys, "root", "lowest")
+            edges = both_ways(links.toDF(*keys, "id", "neighbor_id"), keys)
     return labelled
 
 
 def nearest_source(sources: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each node that a source can reach: the fewest ``hops``, and the lowest ``source_id`` that near."""
-    node_key = [*keys, "id"]
+    """For each node that a source can reach: the fewest ``hops``, and the lowest ``source_id`` that near.
+
+    A step shuffles and writes only the nodes of the blocks that it walks. The ways that it improves are appended
+    to a log, which is reduced once at the end.
+    """
+    node_key, spark = [*keys, "id"], sources.sparkSession
     blocks = _Blocks(edges, keys).compacted()
-    reached = sources.select(*node_key, F.lit(0).alias("hops"), F.col("id").alias("source_id"))
-    frontier = reached = materialize(reached)
-    while not frontier.isEmpty():
-        offers = blocks.apply_to_nodes(kernels.walk_from_seeds, frontier, "id bigint, hops int, source_id bigint")
-        candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
-        best = candidates.groupBy(*node_key).agg(F.min(F.struct("hops", "source_id", "is_new")).alias("best"))
-        best = best.select(*node_key, "best.*")
-        if blocks.count <= 1:
-            return best.drop("is_new")
-        best = materialize(best)
-        reached, frontier = best.drop("is_new"), best.where("is_new").drop("is_new")
-    return reached
+
+    def walk(seeds: DataFrame) -> DataFrame:
+        return blocks.apply_to_nodes(kernels.walk_from_seeds, seeds, "id bigint, hops int, source_id bigint")
+
+    def best(ways: DataFrame, *tiebreak: str) -> DataFrame:
+        shortest = F.min(F.struct("hops", "source_id", *tiebreak)).alias("best")
+        return ways.groupBy(*node_key).agg(shortest).select(*node_key, "best.*")
+
+    frontier = materialize(sources.select(*node_key, F.lit(0).alias("hops"), F.col("id").alias("source_id")))
+    if blocks.count <= 1:
+        return best(frontier.unionByName(walk(frontier)))
+    with scratch_folder(spark) as log:
+        while True:
+            frontier.write.mode("append").parquet(log.uri)
+            logged = spark.read.schema(frontier.schema).parquet(log.pattern)
+            if frontier.isEmpty():
+                return materialize(best(logged))
+            offers = materialize(walk(frontier).withColumn("is_new", F.lit(True)))
+            known = logged.join(broadcast_if_small(offers.select(*node_key)), node_key, "left_semi")
+            compared = best(offers.unionByName(known.withColumn("is_new", F.lit(False))), "is_new")
+            frontier = materialize(compared.where("is_new").drop("is_new"))
 
 
 def blend_with_neighbours(

@@ -1,46 +1,27 @@
 """The few steps that run in Python, each on one piece of bounded size that Spark hands to a task."""
 
-import heapq
 import sys
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-COVERAGE_SCHEMA = (
-    "geo_value string, disease string, reference_date date, n_reporting bigint, visits bigint, adjusted_visits double"
-)
 
-
-def coverage_fit(iterations: int):
-    """Fit facility sizes and day levels in turn to the cells of some whole series."""
-
-    def ratio(numerators, denominators):
-        return np.divide(numerators, denominators, out=np.zeros(len(numerators)), where=denominators != 0)
-
-    def fit(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.assign(series=cells.groupby(["geo_value", "disease"]).ngroup())
-        by_facility, by_day = cells.groupby(["series", "facility_id"]), cells.groupby(["series", "reference_date"])
-        facility, day = by_facility.ngroup().to_numpy(), by_day.ngroup().to_numpy()
-        facilities = by_facility["visits"].sum().reset_index()
-        days = by_day.agg(
-            geo_value=("geo_value", "first"),
-            disease=("disease", "first"),
-            n_reporting=("visits", "size"),
-            visits=("visits", "sum"),
-        ).reset_index()
-        sizes = np.ones(len(facilities))
-        for _ in range(iterations):
-            levels = ratio(days["visits"].to_numpy(), np.bincount(day, sizes[facility]))
-            sizes = ratio(facilities["visits"].to_numpy(), np.bincount(facility, levels[day]))
-        capacity = np.bincount(facilities["series"], sizes)
-        return days.assign(adjusted_visits=levels * capacity[days["series"]]).drop(columns="series")
-
-    return fit
+def weight_before(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For each row of a partition that is sorted by group, the summed weights of its group's rows before it."""
+    last_group, carried = None, 0
+    for groups, weights in batches:
+        groups, weights = groups.to_numpy(), weights.to_numpy()
+        before = carried + np.cumsum(weights) - weights
+        opens_group = np.append(groups[0] != last_group, groups[1:] != groups[:-1])
+        before -= np.maximum.accumulate(np.where(opens_group, before, 0))
+        last_group, carried = groups[-1], before[-1] + weights[-1]
+        yield pa.array(before)
 
 
 def on_edges(kernel, keys):
@@ -68,20 +49,30 @@ def lowest_connected(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def walk_from_seeds(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    """The least ``hops``, and then ``source_id``, with which the seeds reach each node through a block."""
-    neighbours = defaultdict(list)
-    for node, neighbour in zip(edges["id"].tolist(), edges["neighbor_id"].tolist()):
-        neighbours[node].append(neighbour)
-    queue = sorted(seeds[["hops", "source_id", "id"]].itertuples(index=False, name=None))
-    reached = {}
-    while queue:
-        hops, source, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = (node, hops, source)
-            for neighbour in neighbours[node]:
-                if neighbour not in reached:
-                    heapq.heappush(queue, (hops + 1, source, neighbour))
-    return pd.DataFrame(list(reached.values()), columns=["id", "hops", "source_id"], dtype="int64")
+    """The least ``hops``, and then ``source_id``, with which the seeds reach each node through a block.
+
+    All nodes at one distance advance together. A seed joins in when the walk has come as far as it has.
+    """
+    ids, places = np.unique(np.concatenate([edges["id"], edges["neighbor_id"], seeds["id"]]), return_inverse=True)
+    tails, heads, seed_nodes = np.split(places, [len(edges), 2 * len(edges)])
+    heads, degree = heads[np.argsort(tails)], np.bincount(tails, minlength=len(ids))
+    edges_end = np.cumsum(degree)
+    waiting = np.stack([seeds["hops"], seed_nodes, seeds["source_id"]])[:, np.argsort(seeds["hops"].to_numpy())]
+    hops, source = np.full(len(ids), -1), np.full(len(ids), np.iinfo(np.int64).max)
+    nodes = sources = np.empty(0, np.int64)
+    level = 0
+    while len(nodes) or waiting.size:
+        level = level + 1 if len(nodes) else waiting[0, 0]
+        if waiting.size and waiting[0, 0] == level:
+            joining, waiting = np.hsplit(waiting, [np.searchsorted(waiting[0], level, "right")])
+            nodes, sources = np.append(nodes, joining[1]), np.append(sources, joining[2])
+        is_new = hops[nodes] < 0
+        np.minimum.at(source, nodes[is_new], sources[is_new])
+        front = np.unique(nodes[is_new])
+        hops[front], fan = level, degree[front]
+        nodes = heads[np.repeat(edges_end[front] - np.cumsum(fan), fan) + np.arange(fan.sum())]
+        sources = np.repeat(source[front], fan)
+    return pd.DataFrame({"id": ids, "hops": hops, "source_id": source})[hops >= 0]
 
 
 def pass_on_changes(pull: float, tolerance: float):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.numbers import has_width, is_finite
 from trendspark.functions.rules import first_that_applies
-from trendspark.operators.ordering import by_group_size, rank_descending, running_totals
+from trendspark.operators.joins import as_lookup
+from trendspark.operators.ordering import rank_descending, rank_sums
 from trendspark.operators.posterior import finite_draws
 from trendspark.operators.runs import distinct_tasks, label_by_run
 from trendspark.operators.summaries import daily_estimates, is_variable
@@ -20,6 +21,7 @@ from trendspark.vocabulary import (
     REPORTED,
     RUN_KEY,
     SERIES_KEY,
+    TASK_KEY,
 )
 
 
@@ -94,18 +96,19 @@ def interval_scores(metadata: DataFrame, summaries: DataFrame, truths: DataFrame
 def nowcast_crps(runs: DataFrame, samples: DataFrame, truths: DataFrame) -> DataFrame:
     """The continuous ranked probability score of each run's nowcast draws per day; lower is better.
 
-    The score is defined over all pairs of draws. It equals twice the mean pinball loss of the sorted
-    draws, each taken as the quantile at its mid-rank, which needs one ordered pass.
+    The score is the mean error less half the mean gap between two draws. In sorted order a draw is the greater
+    of a pair as often as its rank says, so the gaps follow from ranks. Only days with a truth are sorted.
     """
-    run_day = [*DAY_KEY, "production_date"]
-    targets = place_runs(runs).select(*RUN_KEY).join(truths, SERIES_KEY)
-    draws = label_by_run(finite_draws(samples, NOWCAST), place_runs(runs)).withColumn("n", F.lit(1))
-    ranked = by_group_size(draws, run_day, lambda part, spread: running_totals(part, run_day, ["value"], ["n"], spread))
-    error = F.col("value") - F.col("truth")
-    level = (F.col("n_through") - F.col("n") / 2) / F.col("n_total")
-    pinball = error * ((error > 0).cast("int") - level)
-    return (
-        ranked.join(targets, run_day)
-        .groupBy(*RUN_KEY, "reference_date", "truth")
-        .agg(F.sum("n").alias("n_values"), (2 * F.sum(F.col("n") * pinball) / F.sum("n")).alias("crps"))
+    targets = place_runs(runs).select(*TASK_KEY, *RUN_KEY).join(truths, SERIES_KEY)
+    keys = ["geo_value", "reference_date", "disease", "production_date", "truth"]
+    errors = (
+        finite_draws(samples, NOWCAST)
+        .drop(*SERIES_KEY)
+        .join(as_lookup(targets), [*TASK_KEY, "reference_date"])
+        .select(*keys, "_draw", (F.col("value") - F.col("truth")).alias("amount"), F.lit(1).alias("weight"))
+    )
+    n = F.col("n")
+    half_mean_gap = (2 * F.col("rank_sum") - (n - 1) * F.col("amount")) / n / n
+    return rank_sums(errors, keys, ["amount", "_draw"]).select(
+        *RUN_KEY, "reference_date", "truth", n.alias("n_values"), (F.col("absolute") / n - half_mean_gap).alias("crps")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
+from trendspark.operators import kernels
 from trendspark.operators.joins import as_lookup, broadcast_if_small, join_null_safe
 from trendspark.settings import GROUP_ROWS
 
@@ -81,6 +82,40 @@ def _accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weig
     )
 
 
+def rank_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], owner: Sequence[str] = ()) -> DataFrame:
+    """Statistics over all pairs of a group's rows, from one shuffle and no pairs, for groups of any size.
+
+    Each row has an ``amount`` and a whole-number ``weight``, and its rank is the weight of the group's rows before
+    it in ``order``. Per group and ``owner`` this gives the number of rows ``n``, their ``amount`` and its
+    ``absolute`` total, the ``rank_sum`` of amount times rank, and the whole group's ``weight_total``.
+
+    The rows are dealt into ranges, which may end in the middle of a group, and are ranked within them. What the
+    earlier ranges add to the ranks is then made up for on the sums alone.
+    """
+    count_before = F.arrow_udf(kernels.weight_before, "long").asNondeterministic()
+    ranked = (
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_rank", count_before(F.xxhash64(*keys), F.col("weight").cast("long")))
+        .withColumn("_range", F.spark_partition_id())
+    )
+    amount, range_keys = F.col("amount"), [*keys, "_range"]
+    sums = {"n": F.lit(1), "amount": amount, "absolute": F.abs(amount), "rank_sum": amount * F.col("_rank")}
+    partial = ranked.groupBy(*range_keys, *owner).agg(
+        F.sum("weight").alias("weight"), *[F.sum(term).alias(name) for name, term in sums.items()]
+    )
+    # The checkpoint pins the ranges, since their sums are read twice.
+    partial = materialize(partial)
+    ranges = _accumulate(partial.groupBy(*range_keys).agg(F.sum("weight").alias("weight")), keys, ["_range"], ["weight"])
+    offsets = ranges.select(*range_keys, (F.col("weight_through") - F.col("weight")).alias("_before"), "weight_total")
+    return (
+        join_null_safe(partial, offsets, range_keys)
+        .withColumn("rank_sum", F.col("rank_sum") + amount * F.col("_before"))
+        .groupBy(*keys, *owner, "weight_total")
+        .agg(*[F.sum(name).alias(name) for name in sums])
+    )
+
+
 def rank_descending(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of the group's rows with a greater value, so ties share a rank."""
 

@@ -9,9 +9,9 @@ from trendspark.checkpoints import materialize
 from trendspark.functions import bits
 from trendspark.functions.numbers import is_finite, variance
 from trendspark.operators.joins import as_lookup
-from trendspark.operators.ordering import by_group_size, place_among_baseline, running_totals
+from trendspark.operators.ordering import by_group_size, place_among_baseline, rank_sums, running_totals
 from trendspark.operators.quantiles import exact_quantiles
-from trendspark.operators.runs import distinct_tasks, label_by_run, weekly_winners
+from trendspark.operators.runs import distinct_tasks, label_by_run, run_lookup, weekly_winners
 from trendspark.operators.summaries import is_variable
 from trendspark.operators.trends import TASK_DAY
 from trendspark.vocabulary import GROWTH_THRESHOLD, NATION, NOWCAST, RT, RUN_KEY, TASK_KEY, WEEK_DAYS
@@ -49,7 +49,7 @@ def summarize_draws(samples: DataFrame, widths_pct: Sequence[int] = (50, 95)) ->
 
 def approx_rt_quantiles(runs: DataFrame, samples: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The spread of Rt over all places per release, disease and day, to a rank error of 1 / ``accuracy``."""
-    draws = label_by_run(finite_draws(samples, RT), runs.where(F.col("geo_value") != NATION))
+    draws = label_by_run(finite_draws(samples, RT), run_lookup(runs.where(F.col("geo_value") != NATION)))
     pooled = draws.groupBy(*RELEASE_DAY).agg(
         F.count("*").alias("n_values"), F.percentile_approx("value", [0.025, 0.5, 0.975], accuracy).alias("rt")
     )
@@ -91,20 +91,23 @@ def probability_above_national(runs: DataFrame, samples: DataFrame) -> DataFrame
 
     It equals the share among all pairs of draws, but comes from ranks, so no pair is formed.
     """
-    draws = label_by_run(finite_draws(samples, RT), runs).select(
-        *RELEASE_DAY, "geo_value", "value", (F.col("geo_value") == NATION).alias("is_baseline")
+    # A national draw is counted once just before equal values and once just after them. That makes a tie worth
+    # half of a win by order alone, so a range may end in the middle of the ties.
+    turns = F.when(F.col("geo_value") == NATION, F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(0)))
+    is_place = F.col("turn") == 0
+    draws = (
+        label_by_run(finite_draws(samples, RT), run_lookup(runs))
+        .select(*RELEASE_DAY, "geo_value", "value", "_draw", F.explode(turns).alias("turn"))
+        .withColumns({"amount": is_place.cast("double"), "weight": (~is_place).cast("int")})
     )
     keys = ["reference_date", "production_date", "disease"]
-    placed = by_group_size(draws, keys, lambda part, spread: place_among_baseline(part, keys, ["geo_value"], spread))
-    pairs_won = F.sum(F.col("n") * ((F.col("n_below") + F.col("n_up_to")) / 2))
-    return (
-        placed.where(F.col("n_baseline") > 0)
-        .groupBy(*RUN_KEY, "reference_date")
-        .agg(
-            F.sum("n").alias("n_place"),
-            F.max("n_baseline").alias("n_national"),
-            (pairs_won / (F.sum("n").cast("double") * F.max("n_baseline"))).alias("p_above"),
-        )
+    sums = rank_sums(draws, keys, ["value", "turn", "_draw", "geo_value"], ["geo_value"])
+    return sums.where((F.col("geo_value") != NATION) & (F.col("weight_total") > 0)).select(
+        *RUN_KEY,
+        "reference_date",
+        F.col("n").alias("n_place"),
+        F.shiftright("weight_total", 1).alias("n_national"),
+        (F.col("rank_sum") / F.col("n") / F.col("weight_total")).alias("p_above"),
     )
 
 

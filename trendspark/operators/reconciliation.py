@@ -59,19 +59,21 @@ def draws_within_summaries(samples: DataFrame, summaries: DataFrame, min_share:
 
     The published trend comes from the draws and the chart beside it from the summaries. A low share means
     that the two files do not stem from one fit. The bar is far below 95% because a task may store only a few
-    curves, and one that leaves the interval tends to stay out for days.
+    curves, and one that leaves the interval tends to stay out for days. A draw of a day without a usable
+    interval is counted in ``n_unmatched``, and is not inside.
     """
     bounds = as_lookup(daily_estimates(summaries).where(F.col("lower") <= F.col("upper")).drop("median"))
-    value = F.col("value")
+    value, lower, upper = F.col("value"), F.col("lower"), F.col("upper")
     return (
         finite_draws(samples, RT)
-        .join(bounds, [*TASK_KEY, "reference_date"])
+        .join(bounds, [*TASK_KEY, "reference_date"], "left")
         .groupBy(*TASK_KEY)
         .agg(
             F.count("*").alias("n_values"),
-            F.count_if(value < F.col("lower")).alias("n_below"),
-            F.count_if(value > F.col("upper")).alias("n_above"),
+            F.count_if(value < lower).alias("n_below"),
+            F.count_if(value > upper).alias("n_above"),
+            F.count_if(lower.isNull()).alias("n_unmatched"),
+            (F.count_if(value.between(lower, upper)) / F.count("*")).alias("share_inside"),
         )
-        .withColumn("share_inside", (F.col("n_values") - F.col("n_below") - F.col("n_above")) / F.col("n_values"))
         .withColumn("agrees", F.col("share_inside") >= min_share)
     )

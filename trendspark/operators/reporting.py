@@ -11,11 +11,8 @@ from trendspark.functions import bits
 from trendspark.functions.numbers import sorted_quantile, total
 from trendspark.functions.rules import all_that_apply, any_of
 from trendspark.functions.times import release_friday
-from trendspark.operators import kernels
 from trendspark.operators.joins import broadcast_if_small
-from trendspark.operators.ordering import by_group_size
 from trendspark.operators.snapshots import SNAPSHOT_DAY, clean_snapshot, date_array
-from trendspark.settings import GROUP_ROWS
 from trendspark.vocabulary import (
     DAY_KEY,
     DISEASE_ALIASES,
@@ -37,7 +34,10 @@ SKETCH_COLUMNS = {
 
 
 def flawed_visit_rows(snapshots: DataFrame, max_age_days: int = 180) -> DataFrame:
-    """Per snapshot and flaw, the visit rows that cleaning would silently lose or miscount, and their visits."""
+    """Per snapshot and flaw, the visit rows that cleaning would silently lose or miscount, and their visits.
+
+    Of rows that are equal in every column, all but one count as ``repeated_row``.
+    """
     known = [*DISEASES, *DISEASE_ALIASES]
     disease = F.col("disease")
     flaws = {
@@ -49,13 +49,19 @@ def flawed_visit_rows(snapshots: DataFrame, max_age_days: int = 180) -> DataFram
         "filed_under_nation": F.col("geo_value") == NATION,
         "no_count": F.col("value").isNull(),
         "negative_count": F.col("value") < 0,
+        "repeated_row": F.col("copies") > 1,
     }
     meant_to_count = disease.isNull() | F.lower(F.trim(disease)).isin([name.lower() for name in known])
+    n_rows = F.col("copies") - (F.col("flaw") == "repeated_row").cast("int")
     return (
-        snapshots.where((F.col("metric") == VISIT_METRIC) & meant_to_count & any_of(flaws.values()))
+        snapshots.where((F.col("metric") == VISIT_METRIC) & meant_to_count)
+        .groupBy(*SNAPSHOT_DAY, "facility_id", "value")
+        .agg(F.count("*").alias("copies"))
+        .where(any_of(flaws.values()))
         .withColumn("flaw", F.explode(F.split(all_that_apply(flaws), ",")))
+        .withColumn("visits", n_rows * F.col("value"))
         .groupBy("report_date", "flaw")
-        .agg(F.count("*").alias("n_rows"), total("value").alias("visits"))
+        .agg(F.sum(n_rows).alias("n_rows"), total("visits").alias("visits"))
     )
 
 
@@ -164,36 +170,22 @@ def coverage_adjusted_counts(visits: DataFrame, iterations: int = 10) -> DataFra
 
     A facility's count on a day is taken to be its size times the day's level. The two are fitted in turn,
     and the estimate is the level times the sum of all sizes. ``visits`` is one cleaned snapshot.
+
+    The facilities stay put while only day levels move, so a place may have any number of them. The lists here
+    have one entry per calendar day.
     """
-    cells = materialize(
+    facilities = materialize(
         visits.where(F.col("value") >= 0)
         .dropna(subset=["geo_value", "facility_id", "reference_date"])
         .groupBy(*DAY_KEY, "facility_id")
         .agg(F.sum("value").alias("visits"))
-    )
-    # Small series are fitted many at a time, in bundles of about the size that one task may hold.
-    n_bundles = 1 + cells.count() // GROUP_ROWS.of(cells.sparkSession)
-
-    def fit(part: DataFrame, spread: bool) -> DataFrame:
-        if spread:
-            return _fit_coverage_across_tasks(part, iterations)
-        bundles = part.groupBy(F.pmod(F.xxhash64(*SERIES_KEY), n_bundles))
-        return bundles.applyInPandas(kernels.coverage_fit(iterations), kernels.COVERAGE_SCHEMA)
-
-    return by_group_size(cells, SERIES_KEY, fit)
-
-
-def _fit_coverage_across_tasks(cells: DataFrame, iterations: int) -> DataFrame:
-    """The same fit for series with very many facilities, which stay put while only day levels move.
-
-    The lists here have one entry per calendar day.
-    """
-    facilities = materialize(
-        cells.groupBy(*SERIES_KEY, "facility_id").agg(
+        .groupBy(*SERIES_KEY, "facility_id")
+        .agg(
             F.sum("visits").alias("facility_visits"),
-            F.collect_list(F.struct("reference_date", "visits")).alias("cells")
+            F.collect_list(F.struct("reference_date", "visits")).alias("cells"),
         )
     )
+    n_days = facilities.select(*SERIES_KEY, F.explode("cells.reference_date")).distinct().count()
     exposure = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + F.col("levels")[cell["reference_date"]])
     sized = facilities.withColumn("size", F.lit(1.0))
     for _ in range(iterations):
@@ -209,7 +201,7 @@ def _fit_coverage_across_tasks(cells: DataFrame, iterations: int) -> DataFrame:
         levels = days.groupBy(*SERIES_KEY).agg(
             F.map_from_entries(F.collect_list(F.struct("reference_date", "level"))).alias("levels")
         )
-        sized = facilities.join(broadcast_if_small(levels, days.count()), SERIES_KEY).withColumn(
+        sized = facilities.join(broadcast_if_small(levels, n_days), SERIES_KEY).withColumn(
             "size", _ratio(F.col("facility_visits"), exposure)
         )
     capacity = sized.groupBy(*SERIES_KEY).agg(F.sum("size").alias("capacity"))

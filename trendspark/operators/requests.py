@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.rules import first_that_applies
 from trendspark.functions.times import parse_clock_time, release_friday, utc_date
+from trendspark.operators.joins import as_lookup
 from trendspark.operators.runs import latest_runs, timed_runs
 from trendspark.vocabulary import RUN_KEY
 
@@ -45,7 +46,7 @@ def runs_per_request(checked: DataFrame, metadata: DataFrame) -> DataFrame:
         "request_id", *_WINDOW, F.explode(F.sequence(_week(start), _week(end))).alias("week")
     )
     tasks = timed_runs(metadata).withColumn("week", _week(F.col("created_at")))
-    candidates = tasks.join(windows, "week").where(
+    candidates = tasks.join(as_lookup(windows), "week").where(
         F.col("run_at").between(start, end)
         & F.col("created_at").between(start, end)
         & (F.col("prod_date").isNull() | (F.col("prod_date") == F.col("production_date")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.labels import artifact_path
 from trendspark.functions.rules import first_that_applies
 from trendspark.functions.times import as_utc, date_literal, parse_run_at, utc_date
+from trendspark.operators.joins import as_lookup
 from trendspark.problems import report
 from trendspark.settings import LISTED_JOBS
 from trendspark.vocabulary import RUN_KEY, SERIES_KEY, TASK_KEY
@@ -105,11 +106,18 @@ def in_jobs_of(runs: DataFrame) -> Column:
     """A filter that holds for every row of these runs, and that lets a scan skip other weeks' data.
 
     Unlike a join, a list of job ids reaches partition pruning and Parquet's row-group filters. If there are
-    too many jobs to list, the filter lets everything through.
+    too many jobs to list, the filter is the range of their ids.
     """
     limit = LISTED_JOBS.of(runs.sparkSession)
     jobs = [row.job_id for row in job_ids(runs).take(limit + 1)]
-    return F.col("job_id").isin(jobs) if len(jobs) <= limit else F.lit(True)
+    if len(jobs) <= limit:
+        return F.col("job_id").isin(jobs)
+    return F.col("job_id").between(*runs.agg(F.min("job_id"), F.max("job_id")).first())
+
+
+def run_lookup(runs: DataFrame) -> DataFrame:
+    """The runs' ids and labels, prepared for a join with raw draws, among which the nation's tasks are hot."""
+    return as_lookup(runs.select(*TASK_KEY, *RUN_KEY))
 
 
 def label_by_run(rows: DataFrame, runs: DataFrame, *extra: str) -> DataFrame:

@@ -73,10 +73,10 @@ FROM marked LEFT JOIN pairs USING (job_id, task_id) GROUP BY job_id, task_id
 DRAWS_SUMMARIES_AGREEMENT = f"""
 WITH {FINITE_RT}
 SELECT job_id, task_id, count(*) AS n_values, count(*) FILTER (value < rt_lower) AS n_below,
-    count(*) FILTER (value > rt_upper) AS n_above,
+    count(*) FILTER (value > rt_upper) AS n_above, count(*) FILTER (rt_lower IS NULL) AS n_unmatched,
     count(*) FILTER (value BETWEEN rt_lower AND rt_upper) / count(*) AS share_inside, share_inside >= 0.5 AS agrees
-FROM task_samples JOIN rt USING (job_id, task_id, reference_date)
-WHERE _variable = 'Rt' AND isfinite(value) AND rt_lower <= rt_upper GROUP BY job_id, task_id
+FROM task_samples LEFT JOIN (FROM rt WHERE rt_lower <= rt_upper) USING (job_id, task_id, reference_date)
+WHERE _variable = 'Rt' AND isfinite(value) GROUP BY job_id, task_id
 """
 
 EXCLUSION_AUDIT = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.operators import estimates, trends
 from trendspark.operators.production_index import current_index
-from trendspark.operators.runs import rows_of_runs, weekly_winners
+from trendspark.operators.runs import rows_of_runs, run_lookup, weekly_winners
 from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
 from trendspark.sources.tables import Tables
 
@@ -21,7 +21,7 @@ def growth_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_rt_draws(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """List the draws of Rt that the week's trend table is counted from."""
     tables = WeekTables(spark, data_dir, week)
-    return trends.rt_draws(rows_of_runs(tables.samples, tables.runs))
+    return trends.rt_draws(rows_of_runs(tables.samples, run_lookup(tables.runs)))
 
 
 def growth_bands(spark: SparkSession, data_dir: str) -> DataFrame:

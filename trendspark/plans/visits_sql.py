@@ -32,7 +32,9 @@ WITH checked AS (
         disease NOT IN ('COVID-19', 'COVID-19/Omicron', 'Influenza') AS misspelled_disease,
         reference_date IS NULL AS no_day, report_date - reference_date NOT BETWEEN 0 AND 180 AS implausible_day,
         geo_value IS NULL AS no_place, geo_value = 'US' AS filed_under_nation, value IS NULL AS no_count,
-        value < 0 AS negative_count
+        value < 0 AS negative_count,
+        row_number() OVER (PARTITION BY report_date, reference_date, geo_value, facility_id, disease, value) > 1
+            AS repeated_row
     FROM visit_snapshots
     WHERE metric = 'count_ed_visits'
         AND coalesce(lower(trim(disease, ' ')) IN ('covid-19', 'covid-19/omicron', 'influenza'), true))

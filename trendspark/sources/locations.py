@@ -6,12 +6,12 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 from os import PathLike
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.checkpoints import shared_folder
 
@@ -131,6 +131,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A new shared folder for intermediate tables, which is removed when the block ends."""
+    return Location(spark, shared_folder(spark)).staging()
+
+
+def materialize_in(scratch: Location, rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a new table, for loops that join a result with itself.
+
+    A checkpoint keeps Spark's size estimate, which every self-join squares until planning itself stalls.
+    A written table starts again from its true size.
+    """
+    table = scratch / uuid.uuid4().hex
+    rows.write.parquet(table.uri)
+    return scratch.spark.read.schema(rows.schema).parquet(table.pattern)
+
+
 def output_folder(spark: SparkSession, root: str | None, purpose: str) -> Location:
     """The caller's output root, or a fresh shared folder if none is given."""
     return fresh_folder(spark, purpose) if root is None else Location(spark, root)
