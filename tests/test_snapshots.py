@@ -60,4 +60,17 @@ def test_snapshot_files_may_have_categorical_text_and_narrow_counts(root, tmp_pa
 
     stored = read_snapshots(root)
     assert_same_rows(stored.select("report_date", "geo_value", "value"), [(day(22), "AA", 3), (day(29), "AA", 3)])
-    assert [file[-18:] for file in snapshots.snapshot_of(stored, day(29)).inputFiles()] == ["2025-01-29.parquet"]
+
+    # Deliberately not Parquet: a filter on the report date must keep this file from being opened.
+    (tmp_path / snapshot_path(day(22))).write_text("made up for the test")
+    assert rows_of(snapshots.snapshot_of(read_snapshots(root), day(29)), "value") == [(3,)]
+
+
+def test_five_years_of_snapshots_are_one_scan(root, tmp_path, capsys):
+    (tmp_path / "gold").mkdir()
+    for week in range(260):
+        pq.write_table(arrow_table([visit("AA", week)], SNAPSHOT_FILE), tmp_path / snapshot_path(day(7 * week)))
+    stored = read_snapshots(root)
+    stored.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert_same_rows(stored.select("report_date", "value"), [(day(7 * week), week) for week in range(260)])

@@ -1,8 +1,8 @@
 """Visit snapshots kept as ``gold/<report_date>.parquet``, each a file or a folder of part files."""
 
 import re
+from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.times import DATE_PATTERN
 from trendspark.sources.locations import Location
 from trendspark.sources.schemas import SNAPSHOT_FILE, VISIT_SNAPSHOTS, empty_table
-from trendspark.sources.sinks import read_output
+from trendspark.sources.sinks import read_outputs
 
 SNAPSHOT_FOLDER = "gold"
 
@@ -26,13 +26,14 @@ def stored_report_dates(root: Location) -> list[date]:
     return [date.fromisoformat(name.group(1)) for name in names if name]
 
 
-def read_snapshot(root: Location, report_date: date) -> DataFrame:
-    """One snapshot with its ``report_date``. The categorical columns of older files arrive as plain text."""
-    rows = read_output(root / snapshot_path(report_date), SNAPSHOT_FILE)
-    return rows.select(F.lit(report_date).alias("report_date"), "*")
+def read_snapshots(root: Location, report_dates: Iterable[date] | None = None) -> DataFrame:
+    """The snapshots of these dates, by default all, in one scan. Categorical columns arrive as plain text.
 
-
-def read_snapshots(root: Location) -> DataFrame:
-    """All snapshots as one table. Each has a constant ``report_date``, so a filter on it skips whole files."""
-    snapshots = [read_snapshot(root, report_date) for report_date in stored_report_dates(root)]
-    return reduce(DataFrame.union, snapshots, empty_table(root.spark, VISIT_SNAPSHOTS))
+    ``report_date`` comes from the file's path alone, so Spark applies a filter on it before it opens a file.
+    """
+    report_dates = stored_report_dates(root) if report_dates is None else sorted(set(report_dates))
+    if not report_dates:
+        return empty_table(root.spark, VISIT_SNAPSHOTS)
+    rows = read_outputs(root.spark, [root / snapshot_path(day) for day in report_dates], SNAPSHOT_FILE)
+    name = F.substring_index("_metadata.file_path", f"/{SNAPSHOT_FOLDER}/", -1)
+    return rows.select(F.substring_index(name, ".", 1).cast("date").alias("report_date"), "*")
