@@ -1,5 +1,7 @@
 """Jobs that build on what they stored before must end up where a single pass would."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from trendspark.operators.publication import portal_rows
 from trendspark.operators.review import rt_review_rows
 from trendspark.operators.runs import weekly_winners
 from trendspark.operators.snapshots import snapshot_dates, snapshot_of
+from trendspark.operators.trends import growth_counts
 from trendspark.plans import releases_sql, visits_sql
+from trendspark.problems import DataProblem
 from trendspark.sources.schemas import TASK_SAMPLES
 from trendspark.sources.tables import Tables
 from trendspark.vocabulary import DISEASES
@@ -45,6 +49,45 @@ def test_a_stopped_backfill_goes_on_and_a_rebuild_touches_only_its_releases(tabl
     assert_matches_sql(backfill.read_backfill(root), releases_sql.BACKFILL_RELEASES, odd_data)
 
 
+@pytest.mark.parametrize("rebuild_again", [False, True])
+def test_a_rebuild_that_stops_between_its_tables_goes_on_with_the_unfinished(tables, root, monkeypatch, rebuild_again):
+    winners, install = weekly_winners(tables.metadata), backfill.install
+    backfill.backfill(winners.where("geo_value = 'AA'"), tables.samples, root)
+
+    def install_until_stopped(draft, target):
+        if target.uri == ReleaseFolder(root, "20250122").trends.uri:
+            raise KeyboardInterrupt
+        install(draft, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(backfill, "install", install_until_stopped)
+        backfill.backfill(winners, tables.samples, root, rebuild=True)
+    assert not any("20250122" in file for file in backfill.read_backfill(root).inputFiles())
+    assert backfill.backfill(winners, tables.samples, root, rebuild=rebuild_again) == ["20250122", "20250129"]
+    assert_matches_sql(backfill.read_backfill(root), releases_sql.BACKFILL_RELEASES, tables.folder.uri)
+
+
+def test_a_backfill_and_a_patch_tell_the_scan_only_the_jobs_that_they_need(tables, root, monkeypatch, capsys):
+    def explained(samples, keys):
+        samples.explain("formatted")
+        return growth_counts(samples, keys)
+
+    def scanned_jobs() -> list[str]:
+        return re.findall(r"In\(job_id, \[(.*?)\]\)", capsys.readouterr().out)[-1].split(",")
+
+    monkeypatch.setattr("trendspark.operators.trends.growth_counts", explained)
+    monkeypatch.setattr("trendspark.jobs.patch.growth_counts", explained)
+    tasks = tables.metadata.where(F.col("disease").isin(*DISEASES))
+    first, reruns = (tasks.where(F.col("job_id").endswith(attempt)) for attempt in ("-a", "-c"))
+    backfill.backfill(first, tables.samples, root, [day(22)])
+    assert sorted(scanned_jobs()) == ["COV-2025-01-22-a", "Inf-2025-01-22-a"]
+
+    trends = PatchableTrends(root / "patched")
+    for runs in (first, first.union(reruns.withColumn("run_at", F.lit("2025-02-05T10:00:00Z")))):
+        trends.update(weekly_winners(runs).where(F.col("production_date") == day(29)), tables.samples)
+    assert sorted(scanned_jobs()) == ["COV-2025-01-29-c", "Inf-2025-01-29-c"]
+
+
 def test_a_patch_counts_only_changed_series_and_survives_a_failure(table, root):
     def runs(**job_of):
         rows = [(job_id, place, place, "Influenza") for place, job_id in job_of.items()]
@@ -102,6 +145,17 @@ def test_a_history_merged_week_by_week_gives_back_every_snapshot(tables, root, o
         assert_same_rows(revisions.as_of(history.read(), report_date), cells)
 
 
+def test_a_late_snapshot_is_refused_alone_and_merged_by_a_rebuild(tables, root, odd_data):
+    history = SnapshotHistory(root)
+    history.catch_up(tables.snapshots.where(F.col("report_date") != day(22)))
+    with pytest.raises(DataProblem, match="2025-01-22"):
+        history.merge(snapshot_of(tables.snapshots, day(22)), day(22))
+    with pytest.raises(DataProblem, match="a rebuild needs"):
+        history.catch_up(snapshot_of(tables.snapshots, day(22)))
+    history.catch_up(tables.snapshots)
+    assert_matches_sql(history.read(), visits_sql.SNAPSHOT_VALUE_HISTORY, odd_data)
+
+
 def test_the_latest_review_is_replaced_per_disease_and_only_with_leave(tables, root, caplog):
     def weeks_in(folder):
         return set(rows_of(read_report_table(folder, RT_REVIEW), "disease", "production_date"))

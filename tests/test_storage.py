@@ -1,4 +1,5 @@
 import math
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day
 from trendspark.checkpoints import materialize, shared_folder
-from trendspark.sources.locations import safe_name
+from trendspark.sources.locations import Location, safe_name
 from trendspark.sources.sinks import OutputExists, publish, publish_each, read_output
 from trendspark.sources.versions import KeyedTable
 
@@ -51,6 +52,25 @@ def test_a_failed_write_leaves_the_old_output_and_nothing_else(spark, root, tmp_
     assert [path.name for path in tmp_path.iterdir()] == ["out.parquet"]
 
 
+@pytest.mark.parametrize("failing_moves", [{2}, {2, 3}], ids=["at once", "on the next start"])
+def test_the_old_output_comes_back_if_the_new_one_cannot_be_moved_in(spark, root, monkeypatch, failing_moves):
+    publish(spark.range(1), root / "out.parquet")
+    move_to, moves = Location.move_to, count(1)
+
+    def unreliable(source: Location, target: Location) -> None:
+        if next(moves) in failing_moves:
+            raise OSError("the rename fails")
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", unreliable)
+    with pytest.raises(OSError, match="the rename fails"):
+        publish(spark.range(2), root / "out.parquet", overwrite=True)
+    assert (root / "out.parquet").exists() == (failing_moves == {2})
+    with pytest.raises(OutputExists):
+        publish(spark.range(3), root / "out.parquet")
+    assert read_output(root / "out.parquet").count() == 1
+
+
 def test_each_value_gets_an_ordered_output_whatever_its_characters(table, root):
     rows = table(KEYED, *[(text, number) for number in (3, 1, 2) for text in AWKWARD_TEXTS])
 
@@ -90,6 +110,15 @@ def test_upserts_replace_add_and_remove_rows(table, root, compact_every):
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == min(compact_every, 4)
 
 
+def test_old_versions_leave_the_listing_and_are_still_known(table, root):
+    keyed = KeyedTable(root, KEYED, ["key"], compact_every=2)
+    for number in range(9):
+        keyed.upsert(number, table(KEYED, (str(number % 5), number)))
+        assert len(root.children()) <= 4
+    assert keyed.versions.has(0) and not keyed.upsert(0, table(KEYED))
+    assert_same_rows(keyed.read(), [(str(number % 5), number) for number in range(4, 9)])
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(table, root):
     keyed = KeyedTable(root, KEYED, ["key"])
     keyed.upsert(0, table(KEYED, ("a", 1)))

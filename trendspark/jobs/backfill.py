@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
+from trendspark.functions.times import stamp
+from trendspark.jobs.journal import Journal
 from trendspark.jobs.layout import ReleaseFolder
-from trendspark.operators.runs import with_artifact_paths
+from trendspark.operators.runs import in_jobs_of, with_artifact_paths
 from trendspark.operators.trends import growth_by_release
 from trendspark.sources.locations import Location
-from trendspark.sources.sinks import publish_each, read_outputs
+from trendspark.sources.sinks import install, publish_each, read_outputs
 from trendspark.vocabulary import DAY_KEY
 
 BACKFILL_COLUMNS = {
@@ -25,6 +27,9 @@ BACKFILL_COLUMNS = {
     "five_cat_p_growing": "string",
 }
 
+# What a backfill records for each release that it takes on, in order.
+_REQUESTED, _INSTALLING, _DONE = "requested", "installing", "done"
+
 
 def backfill(
     winners: DataFrame,
@@ -36,33 +41,64 @@ def backfill(
 ) -> list[str]:
     """Publish runs and trends for each production date under ``root/<yyyyMMdd>``; return the names built.
 
-    A release's trend table is written last and marks it as finished. Finished releases are skipped unless
-    ``rebuild`` is set, so a restart goes on with the rest. One scan of the draws serves
-    ``releases_per_pass`` releases, which is also the most work that a stop can lose.
+    Releases that have a trend table are skipped unless ``rebuild`` is set. All releases to be built are noted
+    before any is touched, so after a stop the next start goes on with the unfinished ones, with or without
+    ``rebuild``. One scan of their jobs' draws serves ``releases_per_pass`` releases, which is also the most work
+    that a stop can lose.
     """
     if production_dates is not None:
         winners = winners.where(F.col("production_date").isin(list(production_dates)))
     named = with_artifact_paths(winners).withColumn("release_name", F.date_format("production_date", "yyyyMMdd"))
     runs = materialize(named)
     names = sorted(row.release_name for row in runs.select("release_name").distinct().collect())
-    pending = [name for name in names if rebuild or not ReleaseFolder(root, name).trends.exists()]
-
-    for batch in batched(pending, releases_per_pass):
-        selected = runs.where(F.col("release_name").isin(*batch))
-        publish_each(selected, "release_name", root, lambda name: ReleaseFolder(root, name).metadata, overwrite=True)
-        publish_each(
-            growth_by_release(selected, samples).select(*BACKFILL_COLUMNS),
-            "release_name",
-            root,
-            lambda name: ReleaseFolder(root, name).trends,
-            order_by=DAY_KEY,
-            overwrite=True,
-            even_if_empty=batch,
-        )
-    return pending
+    journals = _take_on([ReleaseFolder(root, name) for name in names], rebuild)
+
+    for batch in batched(journals, releases_per_pass):
+        with root.staging() as staging:
+            _draft(runs.where(F.col("release_name").isin(*batch)), samples, staging, batch)
+            for name in batch:
+                draft, release = ReleaseFolder(staging, name), ReleaseFolder(root, name)
+                journals[name].record(_INSTALLING)
+                install(draft.metadata, release.metadata)
+                install(draft.trends, release.trends)
+                journals[name].record(_DONE)
+    return list(journals)
 
 
 def read_backfill(root: Location) -> DataFrame:
-    """The trend tables of all finished releases that are named by their production date."""
-    tables = [ReleaseFolder(root, folder.name).trends for folder in root.children() if folder.name.isdigit()]
-    return read_outputs(root.spark, [table for table in tables if table.exists()], BACKFILL_COLUMNS)
+    """The trend tables of the releases that are named by their production date, but for half-replaced ones."""
+    releases = [ReleaseFolder(root, folder.name) for folder in root.children() if folder.name.isdigit()]
+    return read_outputs(root.spark, [release.trends for release in releases if _is_whole(release)], BACKFILL_COLUMNS)
+
+
+def _take_on(releases: Sequence[ReleaseFolder], rebuild: bool) -> dict[str, Journal]:
+    """The journals of the releases to build. One backfill's journals have one name, which a restart takes over."""
+    last = {release.name: Journal.last_in(release.backfills) for release in releases}
+    stopped = {name: journal for name, journal in last.items() if journal and not journal.has(_DONE)}
+    build_name = max((journal.build_name for journal in stopped.values()), default=stamp())
+    journals = {}
+    for release in releases:
+        is_rebuilt = last[release.name] is not None and last[release.name].build_name >= build_name
+        if release.name in stopped:
+            journals[release.name] = stopped[release.name]
+        elif (rebuild and not is_rebuilt) or not release.trends.exists():
+            journals[release.name] = Journal(release.backfills / build_name)
+            journals[release.name].record(_REQUESTED)
+    return journals
+
+
+def _draft(runs: DataFrame, samples: DataFrame, staging: Location, names: Sequence[str]) -> None:
+    publish_each(runs, "release_name", staging, lambda name: ReleaseFolder(staging, name).metadata)
+    publish_each(
+        growth_by_release(runs, samples.where(in_jobs_of(runs))).select(*BACKFILL_COLUMNS),
+        "release_name",
+        staging,
+        lambda name: ReleaseFolder(staging, name).trends,
+        order_by=DAY_KEY,
+        even_if_empty=names,
+    )
+
+
+def _is_whole(release: ReleaseFolder) -> bool:
+    journal = Journal.last_in(release.backfills)
+    return release.trends.exists() and (journal is None or journal.has(_DONE) or not journal.has(_INSTALLING))

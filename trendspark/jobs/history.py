@@ -1,60 +1,76 @@
 """Keep all snapshots as one history that stores a count only when it changes."""
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.jobs.layout import dated_name
 from trendspark.operators.revisions import HISTORY_COLUMNS, extend_history, value_history
 from trendspark.operators.snapshots import snapshot_dates, snapshot_of
+from trendspark.problems import DataProblem
 from trendspark.sources.locations import Location
 from trendspark.sources.sinks import read_outputs, writer
 from trendspark.sources.versions import Versions
 
+_MERGED_DATES = "_merged"
+
 
 class SnapshotHistory:
     """A version per merged snapshot, with the rows that it closed and all rows still open after it.
 
     Closed rows never change, so merging a snapshot reads and writes about one snapshot's worth of rows
-    however long the history is.
+    however long the history is. Only a snapshot that arrives out of order makes it start over.
     """
 
     def __init__(self, root: Location):
         self.versions = Versions(root)
 
-    def last_report_date(self) -> date | None:
-        newest = self.versions.newest()
-        return None if newest is None else datetime.strptime(f"{newest:08d}", "%Y%m%d").date()
+    def report_dates(self) -> list[date]:
+        """The snapshots that are merged, in ascending order."""
+        marks = [mark for folder in self.versions.live_folders() for mark in (folder / _MERGED_DATES).children()]
+        return sorted(date.fromisoformat(mark.name) for mark in marks)
 
     def read(self) -> DataFrame:
-        numbers = self.versions.numbers()
-        return self._read(numbers, is_open=False).union(self._read(numbers[-1:], is_open=True))
+        folders = self.versions.live_folders()
+        return self._read(folders, is_open=False).union(self._read(folders[:1], is_open=True))
 
     def merge(self, snapshot: DataFrame, report_date: date) -> bool:
-        """Add the next snapshot. Does nothing, and returns False, if the history already reaches that far."""
-        if self.versions.covers(int(dated_name(report_date))):
+        """Add the next snapshot, or return False if it is merged already. One that comes too late is an error."""
+        merged = self.report_dates()
+        if report_date in merged:
             return False
-        open_rows = self._read(self.versions.numbers()[-1:], is_open=True)
-        self._commit(extend_history(open_rows, snapshot, report_date), report_date)
+        if merged and report_date < merged[-1]:
+            raise DataProblem(f"The history reaches {merged[-1]}; catch up with all snapshots to add {report_date}")
+        open_rows = self._read(self.versions.live_folders()[:1], is_open=True)
+        self._commit(extend_history(open_rows, snapshot, report_date), [report_date])
         return True
 
     def catch_up(self, snapshots: DataFrame) -> None:
-        """Merge all snapshots that are new. An empty history first takes all but the newest in one pass."""
-        dates = snapshot_dates(snapshots)
-        archive = dates[:-1]
-        if archive and self.versions.newest() is None:
-            self._commit(value_history(snapshots.where(F.col("report_date") <= archive[-1]), archive), archive[-1])
-        last = self.last_report_date()
-        for report_date in dates:
-            if last is None or report_date > last:
-                self.merge(snapshot_of(snapshots, report_date), report_date)
-
-    def _commit(self, rows: DataFrame, report_date: date) -> None:
+        """Merge all snapshots that are new.
+
+        An empty history takes all but the newest in one pass. So does one that has missed an earlier snapshot,
+        for which ``snapshots`` must still hold all that were merged before.
+        """
+        dates, merged = snapshot_dates(snapshots), self.report_dates()
+        new = [day for day in dates if day not in merged]
+        if new and (not merged or new[0] < merged[-1]):
+            if lost := set(merged) - set(dates):
+                raise DataProblem(f"The snapshot of {new[0]} is late, and a rebuild needs that of {min(lost)} too")
+            *archive, newest = dates
+            if archive:
+                self._commit(value_history(snapshots.where(F.col("report_date") < newest), archive), archive, True)
+            new = [newest]
+        for report_date in new:
+            self.merge(snapshot_of(snapshots, report_date), report_date)
+
+    def _commit(self, rows: DataFrame, report_dates: Sequence[date], is_whole: bool = False) -> None:
         marked = rows.select(*HISTORY_COLUMNS, F.col("valid_to").isNull().alias("is_open"))
-        with self.versions.commit(int(dated_name(report_date))) as folder:
+        with self.versions.commit((self.versions.newest() or 0) + 1, is_whole) as folder:
             writer(marked, folder.name).partitionBy("is_open").save(folder.uri)
+            for report_date in report_dates:
+                (folder / _MERGED_DATES / report_date.isoformat()).touch()
 
-    def _read(self, numbers: list[int], is_open: bool) -> DataFrame:
-        parts = [self.versions.folder(number) / f"is_open={str(is_open).lower()}" for number in numbers]
+    def _read(self, folders: Sequence[Location], is_open: bool) -> DataFrame:
+        parts = [folder / f"is_open={str(is_open).lower()}" for folder in folders]
         return read_outputs(self.versions.root.spark, [part for part in parts if part.exists()], HISTORY_COLUMNS)

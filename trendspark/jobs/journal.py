@@ -22,7 +22,11 @@ class Journal:
 
     @classmethod
     def last(cls, release: ReleaseFolder) -> Journal | None:
-        builds = release.builds.children()
+        return cls.last_in(release.builds)
+
+    @classmethod
+    def last_in(cls, folder: Location) -> Journal | None:
+        builds = folder.children()
         return cls(builds[-1]) if builds else None
 
     @property
@@ -33,6 +37,18 @@ class Journal:
     def is_finished(self) -> bool:
         return self.has(STEPS[-1])
 
+    @property
+    def lacks_output(self) -> bool:
+        """Whether some selected task has no samples or no summaries in this build."""
+        return self.is_incomplete("samples") or self.is_incomplete("summaries")
+
+    def is_incomplete(self, step: str) -> bool:
+        """Whether a step had to do without some of its input."""
+        return self.has(f"{step}-incomplete")
+
+    def record_incomplete(self, step: str) -> None:
+        self.record(f"{step}-incomplete")
+
     def has(self, event: str) -> bool:
         return (self.folder / event).exists()
 

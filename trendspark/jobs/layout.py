@@ -3,8 +3,8 @@
 ::
 
     <release>/internal-review/metadata.parquet, samples.parquet, summaries.parquet
-    <release>/internal-review/p_growing.parquet, p_growing.csv
-    <release>/internal-review/report/<disease>/<table>.parquet
+    <release>/internal-review/p_growing.parquet, p_growing.csv, wide_summaries.parquet
+    <release>/internal-review/report/<disease>/<table>.parquet, charts.json
     <release>/internal-review/job_<job_id>/merged.csv
     <release>/release/merged_release.csv, <run date>_<disease>_<map or timeseries>_data.csv
     latest/<disease>/<table>.parquet
@@ -26,6 +26,7 @@ class ReleaseFolder:
         self.name = name
         self.folder = root / name
         self.builds = self.folder / "_builds"
+        self.backfills = self.folder / "_backfills"
         self.internal = self.folder / "internal-review"
         self.metadata = self.internal / "metadata.parquet"
         self.samples = self.merged("samples")
@@ -33,6 +34,7 @@ class ReleaseFolder:
         self.trends = self.internal / "p_growing.parquet"
         self.trends_csv = self.internal / "p_growing.csv"
         self.report = self.internal / "report"
+        self.wide_summaries = self.internal / "wide_summaries.parquet"
         self.unmatched_exclusions = self.internal / "unmatched_exclusions.csv"
         self.public = self.folder / "release"
         self.release_table = self.public / "merged_release.csv"
@@ -40,6 +42,9 @@ class ReleaseFolder:
     def merged(self, kind: str) -> Location:
         return self.internal / f"{kind}.parquet"
 
+    def charts(self, disease: str) -> Location:
+        return self.report / safe_name(disease) / "charts.json"
+
     def job_table(self, job_id: str) -> Location:
         return self.internal / f"job_{safe_name(job_id)}" / "merged.csv"
 

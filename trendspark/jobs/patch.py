@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.rules import first_that_applies
-from trendspark.operators.runs import rows_of_runs
-from trendspark.operators.trends import classify, growth_counts
+from trendspark.operators.runs import in_jobs_of, rows_of_runs
+from trendspark.operators.trends import TASK_DAY, classify, growth_counts
 from trendspark.sources.locations import Location
 from trendspark.sources.schemas import Columns
 from trendspark.sources.sinks import read_output, read_outputs, save
 from trendspark.sources.versions import Versions
-from trendspark.vocabulary import DAY_KEY, SERIES_KEY, TASK_KEY
+from trendspark.vocabulary import SERIES_KEY, TASK_KEY
 
 RUN_COLUMNS = dict.fromkeys([*SERIES_KEY, *TASK_KEY, "change"], "string")
 PATCHED_COLUMNS = {
@@ -50,8 +50,9 @@ class PatchableTrends:
             recorded = read_output(folder / "runs.parquet", RUN_COLUMNS)
             is_kept = F.col("change") == "kept"
             kept = rows_of_runs(self.trends(), recorded.where(is_kept)).withColumn("change", F.lit("kept"))
-            changed = samples.drop(*SERIES_KEY).join(recorded.where(~is_kept), TASK_KEY)
-            fresh = classify(growth_counts(changed, DAY_KEY)).join(recorded, SERIES_KEY)
+            changed = recorded.where(~is_kept)
+            counts = growth_counts(samples.where(in_jobs_of(changed)), TASK_DAY)
+            fresh = classify(counts).join(changed, TASK_KEY)
             save(kept.select(*PATCHED_COLUMNS).union(fresh.select(*PATCHED_COLUMNS)), folder / "trends.parquet")
 
     def _read(self, table: str, columns: Columns) -> DataFrame:

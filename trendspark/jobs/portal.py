@@ -29,11 +29,10 @@ def load_releases(table: KeyedTable, offered: DataFrame) -> list[date]:
     """
     offered = materialize(offered)
     releases = offered.groupBy("production_date").agg(F.min("reference_date")).collect()
-    done = table.versions.numbers()
     loaded = []
     for production_date, first_day in sorted(releases):
         version = int(dated_name(production_date))
-        if version in done:
+        if table.versions.has(version):
             continue
         # A release restates only its last weeks, so the older part of the table is not even read.
         known = table.read().where(F.col("reference_date") >= date_literal(first_day)).select(*PORTAL_KEY, "n_versions")

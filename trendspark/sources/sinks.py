@@ -53,7 +53,9 @@ class Published:
 
 
 def writer(rows: DataFrame, name: str, zstd_level: int = DEFAULT_ZSTD_LEVEL) -> DataFrameWriter:
-    """A writer of CSV with header or of zstd Parquet, by the ending of ``name``."""
+    """A writer of CSV with header, of JSON lines or of zstd Parquet, by the ending of ``name``."""
+    if name.endswith(".json"):
+        return rows.write.format("json").option("ignoreNullFields", False)
     if name.endswith(".csv"):
         return rows.write.format("csv").options(**_CSV_WRITING)
     compression = {"compression": "zstd", "parquet.compression.codec.zstd.level": str(zstd_level)}
@@ -65,6 +67,12 @@ def save(rows: DataFrame, draft: Location, zstd_level: int = DEFAULT_ZSTD_LEVEL)
     writer(rows, draft.name, zstd_level).save(draft.uri)
 
 
+def save_parts(parts: Iterable[DataFrame], draft: Location, zstd_level: int = DEFAULT_ZSTD_LEVEL) -> None:
+    """Like :func:`save`, for a table that is computed one part at a time."""
+    for part in parts:
+        writer(part, draft.name, zstd_level).mode("append").save(draft.uri)
+
+
 def publish(
     rows: DataFrame, target: Location, overwrite: bool = False, zstd_level: int = DEFAULT_ZSTD_LEVEL
 ) -> None:
@@ -76,11 +84,11 @@ def publish(
 @contextmanager
 def publishing(target: Location, overwrite: bool = False) -> Iterator[Location]:
     """Yield a place to write and check a draft, which becomes ``target`` if the block ends without error."""
-    if not overwrite and target.exists():
+    if recover(target) and not overwrite:
         raise OutputExists(target)
     with target.parent.staging() as staging:
         yield staging / target.name
-        _install(staging / target.name, target)
+        install(staging / target.name, target)
 
 
 def publish_each(
@@ -108,21 +116,40 @@ def publish_each(
         for number, value in enumerate(even_if_empty):
             parts.setdefault(value, staging / f"empty-{number}")
         targets = {value: target_of(value) for value in parts}
-        refused = [] if overwrite else [value for value, target in targets.items() if target.exists()]
+        refused = [] if overwrite else [value for value, target in targets.items() if recover(target)]
         if refused and not skip_existing:
             raise OutputExists(targets[refused[0]])
         for value in refused:
             report(str(OutputExists(targets.pop(value))))
         # Each move is a few slow calls to the file system, and there may be thousands of outputs.
         with ThreadPoolExecutor() as pool:
-            list(pool.map(_install, [parts[value] for value in targets], targets.values()))
+            list(pool.map(install, [parts[value] for value in targets], targets.values()))
     return Published(targets, refused)
 
 
+def install(draft: Location, target: Location) -> None:
+    """Move a finished draft into place. The old output steps aside first, and comes back if that move fails."""
+    (draft / "_SUCCESS").touch()
+    if recover(target):
+        target.move_to(_aside(target))
+    try:
+        draft.move_to(target)
+    finally:
+        recover(target)
+
+
+def recover(target: Location) -> bool:
+    """Finish or undo a replacement that was cut short, and tell whether the output then exists."""
+    old = _aside(target)
+    if old.exists():
+        old.move_to(_replaced(target) if target.exists() else target)
+    return target.exists()
+
+
 def retire(target: Location) -> None:
     """Take an output out of view, if there is one, and keep it under ``_replaced``."""
     if target.exists():
-        target.move_to(target.parent / "_replaced" / stamp() / target.name)
+        target.move_to(_replaced(target))
 
 
 def read_output(target: Location, columns: Columns | None = None) -> DataFrame:
@@ -141,13 +168,17 @@ def read_outputs(spark: SparkSession, targets: Iterable[Location], columns: Colu
 def reader(spark: SparkSession, name: str, columns: Columns | None) -> DataFrameReader:
     """A reader of what :func:`writer` writes under ``name``."""
     source = spark.read if columns is None else spark.read.schema(ddl(columns))
+    if name.endswith(".json"):
+        return source.format("json").option("mode", "FAILFAST")
     return source.format("csv").options(**_CSV_READING) if name.endswith(".csv") else source.format("parquet")
 
 
-def _install(draft: Location, target: Location) -> None:
-    (draft / "_SUCCESS").touch()
-    retire(target)
-    draft.move_to(target)
+def _aside(target: Location) -> Location:
+    return target.parent / f"_outgoing-{target.name}"
+
+
+def _replaced(target: Location) -> Location:
+    return target.parent / "_replaced" / stamp() / target.name
 
 
 def _encoded(column: str) -> Column:

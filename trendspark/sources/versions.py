@@ -17,6 +17,7 @@ from trendspark.sources.sinks import read_outputs, save
 REMOVED = "_removed"
 _VERSION = "_version"
 _WHOLE_TABLE = "_WHOLE_TABLE"
+_SUPERSEDED = "_superseded"
 
 
 class Versions:
@@ -26,9 +27,13 @@ class Versions:
         self.root = root
 
     def numbers(self) -> list[int]:
-        """The committed versions in ascending order."""
+        """The committed versions in ascending order, without those that were shelved."""
         return [int(folder.name) for folder in self.root.children() if folder.name.isdigit()]
 
+    def has(self, number: int) -> bool:
+        """Whether this very version was ever committed."""
+        return self.folder(number).exists() or (self.root / _SUPERSEDED / self.folder(number).name).exists()
+
     def newest(self) -> int | None:
         return max(self.numbers(), default=None)
 
@@ -39,20 +44,39 @@ class Versions:
     def folder(self, number: int) -> Location:
         return self.root / f"{number:012d}"
 
+    def live_folders(self) -> list[Location]:
+        """The versions from the newest back to the last one that holds the whole table."""
+        folders = []
+        for number in reversed(self.numbers()):
+            folders.append(self.folder(number))
+            if (folders[-1] / _WHOLE_TABLE).exists():
+                break
+        return folders
+
     @contextmanager
-    def commit(self, number: int) -> Iterator[Location]:
-        """Yield a folder to fill; it becomes the version only if the block ends without error."""
+    def commit(self, number: int, is_whole: bool = False) -> Iterator[Location]:
+        """Yield a folder to fill; it becomes the version only if the block ends without error.
+
+        A version that ``is_whole`` holds the entire table, so the earlier ones are no longer read.
+        """
         with self.root.staging() as staging:
             yield staging
+            if is_whole:
+                (staging / _WHOLE_TABLE).touch()
             staging.move_to(self.folder(number))
 
+    def shelve_before(self, folder: Location) -> None:
+        """Keep the versions before this one under ``_superseded``, so that listing the root stays cheap."""
+        for old in [self.folder(number) for number in self.numbers() if number < int(folder.name)]:
+            old.move_to(self.root / _SUPERSEDED / old.name)
+
 
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
 
     A version holds only the rows that changed, so an upsert costs what it changes and not what the table
     holds. Reading takes each key's newest row. Every ``compact_every`` versions the whole table is
-    written, which bounds the number of folders to read.
+    written, which bounds the number of folders to list and to read.
     """
 
     def __init__(self, root: Location, columns: Columns, keys: Sequence[str], compact_every: int = 16):
@@ -63,7 +87,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns reaches the files."""
-        folders = self._live_folders()
+        folders = self.versions.live_folders()
         changes = self._changes(folders)
         return (self._newest_per_key(changes) if len(folders) > 1 else changes).select(*self.columns)
 
@@ -81,27 +105,19 @@ class KeyedTable:
             removed.alias(REMOVED),
             F.lit(number).cast("bigint").alias(_VERSION),
         )
-        folders = self._live_folders()
+        folders = self.versions.live_folders()
         compact = len(folders) >= self.compact_every
         if compact:
             changes = self._newest_per_key(changes.unionByName(self._changes(folders)))
         elif not folders:
             changes = changes.where(~F.col(REMOVED))
-        with self.versions.commit(number) as folder:
+        with self.versions.commit(number, is_whole=compact) as folder:
             save(changes, folder)
-            if compact:
-                (folder / _WHOLE_TABLE).touch()
+        if compact:
+            # The versions that were live until now stay where they are, since someone may be reading them.
+            self.versions.shelve_before(folders[-1])
         return True
 
-    def _live_folders(self) -> list[Location]:
-        """The versions back to the last one that holds the whole table."""
-        folders = []
-        for number in reversed(self.versions.numbers()):
-            folders.append(self.versions.folder(number))
-            if (folders[-1] / _WHOLE_TABLE).exists():
-                break
-        return folders
-
     def _changes(self, folders: Sequence[Location]) -> DataFrame:
         columns = {**self.columns, REMOVED: "boolean", _VERSION: "bigint"}
         return read_outputs(self.versions.root.spark, folders, columns)
