@@ -25,6 +25,9 @@ def test_release_and_publish(spark, root, tmp_path, caplog):
     output = ["--output-root", f"{root}/out"]
     release = ["release", "week", "2025-01-29", "2025-01-31", "--model-output", f"{root}/store", *output]
 
+    with pytest.raises(SystemExit):
+        main(release, spark)
+    release.append("--no-report")
     with pytest.raises(SystemExit):
         main([*release, "--production"], spark)
     assert main([*release, "--production", "--overwrite", "--first-release", "--today", "2025-01-30"], spark) == 0

@@ -11,7 +11,6 @@ from trendspark.jobs.merge import merge_file_sets, merge_output, publish_runs
 from trendspark.operators.reconciliation import sample_totals
 from trendspark.operators.runs import select_runs
 from trendspark.problems import DataProblem
-from trendspark.settings import LISTED_FILES
 from trendspark.sources.model_store import FileStore, TableStore
 from trendspark.sources.sinks import read_output
 from trendspark.sources.tables import Tables
@@ -29,8 +28,8 @@ def release(root) -> ReleaseFolder:
 
 @pytest.fixture
 def merge(root, release):
-    def run(kind: str = "samples", strict: bool = False) -> list[str]:
-        files = FileStore(root / "model output")
+    def run(kind: str = "samples", strict: bool = False, **store_options) -> list[str]:
+        files = FileStore(root / "model output", **store_options)
         runs = publish_runs(select_runs(files.metadata(WINDOW), WINDOW), release, overwrite=True)
         return merge_output(files, kind, runs, release, overwrite=True, strict=strict)
 
@@ -51,7 +50,7 @@ def test_only_the_files_of_selected_tasks_are_opened(store, merge, release):
 def test_a_run_that_is_listed_twice_is_read_once(store, root, table):
     write_task(store, "job", "AA", draws=[0.5])
     runs = table("job_id string, task_id string", ("job", "AA"), ("job", "AA"))
-    assert FileStore(root / store.name).output("samples", runs).count() == 2
+    assert [part.count() for part in FileStore(root / store.name).output("samples", runs)] == [2]
 
 
 def test_the_published_runs_have_their_paths_and_extra_fields(store, merge, release):
@@ -62,14 +61,32 @@ def test_the_published_runs_have_their_paths_and_extra_fields(store, merge, rele
     assert recorded.extra_fields["seed"] == "7"
 
 
-def test_very_many_files_are_read_by_folder_with_the_same_result(store, merge, release, lower_limit):
-    lower_limit(LISTED_FILES, 1)
-    write_task(store, "first", "AA")
+@pytest.mark.parametrize("files_per_part", [1, 3, 100])
+def test_only_selected_files_shape_the_table_however_many_there_are(store, merge, release, files_per_part):
+    def wider_time(rows: pa.Table) -> pa.Table:
+        return rows.drop_columns("time").append_column("time", rows["time"].cast(pa.int64()))
+
+    write_task(store, "first", "AA", change=lambda rows: rows.append_column("superseded", rows["value"]))
     write_task(store, "first", "BB")
-    write_task(store, "rerun", "AA", run_at="2025-01-30T10:00:00+0000")
-    merge()
-    merged = read_output(release.samples).groupBy("job_id", "task_id").count()
-    assert_same_rows(merged, [("first", "BB", 4), ("rerun", "AA", 4)])
+    # Deliberately not Parquet: reading this superseded file would fail.
+    (store / "first/samples/BB.parquet").write_text("made up for the test")
+    write_task(store, "first", "CC")
+    write_task(store, "first", "DD", change=wider_time)
+    for place in ("AA", "BB"):
+        write_task(store, "rerun", place, run_at="2025-01-30T10:00:00+0000")
+
+    assert merge(strict=True, files_per_part=files_per_part) == []
+    merged = read_output(release.samples)
+    assert "superseded" not in merged.columns
+    assert {pq.read_schema(part).field("time").type for part in Path(release.samples.uri).glob("part-*")} == {pa.int64()}
+    tasks = [("first", "CC", 4), ("first", "DD", 4), ("rerun", "AA", 4), ("rerun", "BB", 4)]
+    assert_same_rows(merged.groupBy("job_id", "task_id").count(), tasks)
+
+
+def test_draws_that_are_all_null_are_merged_with_a_warning(store, merge, caplog):
+    write_task(store, "job", "AA", draws=[None])
+    assert merge(strict=True) == []
+    assert "1 selected tasks have no usable row" in caplog.text
 
 
 def test_a_table_that_mixes_tasks_can_be_clustered_while_it_is_merged(spark, odd_data, release):

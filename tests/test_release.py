@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -19,10 +20,11 @@ from trendspark.sources.index_files import IndexFiles
 from trendspark.sources.model_store import FileStore
 from trendspark.sources.schemas import REVIEW_EXCLUSIONS, VISIT_SNAPSHOTS
 from trendspark.sources.sinks import OutputExists
-from trendspark.sources.snapshot_files import read_snapshots
+from trendspark.sources.snapshot_files import read_snapshots, snapshot_path
 
-TRIAL = ReleaseRequest("2025-01-31", WINDOW, day(29))
+TRIAL = ReleaseRequest("2025-01-31", WINDOW, day(29), review_report=False)
 PRODUCTION = replace(TRIAL, overwrite=True, production=True, first_release=True)
+REVIEWED = replace(PRODUCTION, review_report=True)
 TRENDS = [
     (place, "Influenza", on, *trend)
     for place, trend in {"AA": (1.0, "Growing"), "BB": (0.0, "Declining"), "US": (0.5, "Not Changing")}.items()
@@ -67,8 +69,10 @@ def test_a_release_needs_a_folder_of_its_own(name):
         replace(TRIAL, name=name)
 
 
-def test_a_production_release_publishes_everything_and_then_the_index(build, root, index):
-    outcome = build(PRODUCTION, snapshots=read_snapshots(root))
+def test_a_production_release_publishes_everything_and_then_the_index(build, root, tmp_path, index):
+    # Deliberately not Parquet: only the two snapshots that are compared may be opened.
+    (tmp_path / snapshot_path(day(15))).write_text("made up for the test")
+    outcome = build(REVIEWED, snapshots=read_snapshots(root))
     release = outcome.release
 
     assert outcome.finished and not outcome.problems
@@ -80,6 +84,8 @@ def test_a_production_release_publishes_everything_and_then_the_index(build, roo
 
     panels = read_report_table(release.report, "panels", ["Influenza"])
     assert rows_of(panels, "geo_value", "n_rt_rows", "n_observed_days") == [("AA", 8, 3), ("BB", 8, 3), ("US", 4, 3)]
+    drawn = rows_of(read_report_table(release.report, "rt_panels", ["Influenza"]), "panel_geo", "geo_value")
+    assert [pair for pair, _ in groupby(drawn)] == [("AA", "US"), ("AA", "AA"), ("BB", "US"), ("BB", "BB"), ("US", "US")]
     for name in REPORT_TABLES:
         published = rows_of(read_report_table(release.report, name))
         assert published
@@ -87,7 +93,7 @@ def test_a_production_release_publishes_everything_and_then_the_index(build, roo
 
 
 def test_a_trial_touches_neither_the_latest_report_nor_the_index(build, root):
-    assert build(TRIAL, snapshots=read_snapshots(root)).finished
+    assert build(replace(TRIAL, review_report=True), snapshots=read_snapshots(root)).finished
     assert [folder.name for folder in (root / "out").children()] == [TRIAL.name]
 
 
@@ -123,6 +129,40 @@ def test_missing_output_keeps_a_release_out_of_the_index_even_across_a_restart(b
     assert build(PRODUCTION).index_version is not None
 
 
+def test_the_report_is_never_skipped_unasked(build, root):
+    with pytest.raises(ValueError, match="needs the visit snapshots"):
+        build(REVIEWED)
+    assert not (root / "out").exists()
+
+
+def test_a_flawed_release_reaches_neither_the_latest_folder_nor_the_public(build, root, store, index, table):
+    def latest_files() -> set[Path]:
+        return set(Path((root / "out" / LATEST).uri).rglob("part-*"))
+
+    build(REVIEWED, snapshots=read_snapshots(root))
+    sound, without_this_week = latest_files(), read_snapshots(root, [day(22)])
+
+    paused = build(REVIEWED, snapshots=without_this_week, stop_after="report")
+    assert paused.problems == ["There is no snapshot of 2025-01-29"]
+    resumed = build(REVIEWED, snapshots=without_this_week)
+    assert resumed.problems and latest_files() == sound and len(index.versions()) == 2
+
+    write_task(store, "wednesday", "CC", kinds=["summaries"])
+    incomplete = build(REVIEWED, snapshots=read_snapshots(root))
+    assert incomplete.problems and latest_files() == sound and len(index.versions()) == 2
+    with pytest.raises(DataProblem, match="have no output"):
+        publish_public_files(incomplete.release, table(REVIEW_EXCLUSIONS))
+
+
+def test_a_strict_build_stops_at_a_broken_document(build, store, root):
+    write_task(store, "thursday", "AA", run_at="2025-01-30T10:00:00+0000")
+    # Deliberately cut short. Skipping it would release the run that it supersedes.
+    (store / "thursday/tasks/AA/metadata.json").write_text('{"job_id": "thurs')
+    with pytest.raises(DataProblem, match="thursday/tasks/AA/metadata.json"):
+        build(replace(PRODUCTION, strict=True, check_landing=False))
+    assert not (root / "out").exists()
+
+
 def test_a_build_that_stops_after_every_step_does_each_once(build, store, index):
     steps_run = []
     for step in STEPS:

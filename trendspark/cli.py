@@ -1,4 +1,4 @@
-"""Build a release, publish its public files, follow arriving files, or run a named query."""
+"""Build a release, publish its public files, follow arriving files, compact a store, or run a named query."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendspark.jobs.archive import compact_store
 from trendspark.jobs.journal import STEPS
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.public_files import publish_public_files
@@ -24,6 +25,7 @@ from trendspark.sources.model_store import FileStore, TableStore
 from trendspark.sources.schemas import TABLES
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, OutputExists, publish
 from trendspark.sources.snapshot_files import read_snapshots
+from trendspark.sources.store_layouts import LAYOUTS
 from trendspark.sources.tables import Tables
 from trendspark.streaming.counts import CurrentCounts, RevisionAlerts
 from trendspark.streaming.maintained import arriving_files
@@ -71,6 +73,8 @@ def _release(spark: SparkSession, arguments: argparse.Namespace) -> int:
             first_release=arguments.first_release,
             check_landing=not arguments.ignore_landing_time,
             strict=arguments.strict,
+            review_report=not arguments.no_report,
+            cluster=arguments.cluster,
         )
     except ValueError as error:
         raise UsageError(error) from error
@@ -78,9 +82,11 @@ def _release(spark: SparkSession, arguments: argparse.Namespace) -> int:
         tables = Tables(spark, arguments.tables)
         store, snapshots = TableStore(tables), tables.snapshots
     else:
-        store, snapshots = FileStore(Location(spark, arguments.model_output)), None
+        store, snapshots = FileStore(Location(spark, arguments.model_output), LAYOUTS[arguments.layout]), None
     if arguments.snapshots:
         snapshots = read_snapshots(Location(spark, arguments.snapshots))
+    if snapshots is None and request.review_report:
+        raise UsageError("The review report needs --snapshots; pass --no-report to do without it")
     root = Location(spark, arguments.output_root)
     outcome = run_release(request, store, root, snapshots, arguments.today, arguments.stop_after, arguments.zstd_level)
     print(f"{outcome.release.folder}: ran {', '.join(outcome.steps_run) or 'nothing'}")
@@ -92,6 +98,11 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     publish_public_files(ReleaseFolder(Location(spark, arguments.output_root), arguments.name), exclusions)
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    store = FileStore(Location(spark, arguments.model_output), LAYOUTS[arguments.layout])
+    compact_store(store, Location(spark, arguments.archive), arguments.zstd_level)
+
+
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = STREAMS[arguments.table](Location(spark, arguments.output_root) / arguments.table)
     streams = [arriving_files(Location(spark, arguments.inbox) / name, TABLES[name]) for name in job.inputs]
@@ -130,6 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     source = release.add_mutually_exclusive_group(required=True)
     source.add_argument("--model-output", help="root of the model's per-task files")
     source.add_argument("--tables", help="folder of input tables")
+    release.add_argument("--layout", choices=LAYOUTS, default="plain", help="where the files lie under that root")
+    release.add_argument("--no-report", action="store_true", help="leave out the review report")
+    release.add_argument("--cluster", action="store_true", help="sort the merged rows of each file by task")
     release.add_argument("--snapshots", help="root that holds gold/<date>.parquet; needed for the review report")
     release.add_argument("--output-root", required=True, help="root of all releases and the production index")
     release.add_argument("--production-date", type=date.fromisoformat, help="take only this weekly run")
@@ -147,6 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     public.add_argument("--output-root", required=True, help="root of all releases")
     public.add_argument("--exclusions", required=True, help=".csv or .parquet with geo_value, disease, production_date")
 
+    compact = add_command("compact", _compact, "Copy all files of a model store into one table per kind.")
+    compact.add_argument("--model-output", required=True, help="root of the model's per-task files")
+    compact.add_argument("--layout", choices=LAYOUTS, default="plain", help="where the files lie under that root")
+    compact.add_argument("--archive", required=True, help="folder for the four tables")
+    compact.add_argument("--zstd-level", type=int, default=DEFAULT_ZSTD_LEVEL, help="1 to 22")
+
     follow = add_command("follow", _follow, "Keep a table current as Parquet files arrive.")
     follow.add_argument("table", choices=STREAMS)
     follow.add_argument("--inbox", required=True, help="folder with a subfolder per input table")

@@ -7,25 +7,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
+from trendspark.functions.labels import artifact_path
 from trendspark.jobs.concurrency import run_together
 from trendspark.jobs.layout import ReleaseFolder
-from trendspark.operators.runs import cluster_by_task, with_artifact_paths
-from trendspark.operators.trends import growth_probability, sort_trends
-from trendspark.problems import report
+from trendspark.operators.runs import Layout, cluster_by_task, with_artifact_paths
+from trendspark.operators.trends import pooled_trends, row_tallies, sort_trends
+from trendspark.problems import DataProblem, report
 from trendspark.sources.drift import Drift, read_drifting
 from trendspark.sources.locations import Location
 from trendspark.sources.model_store import ModelStore
 from trendspark.sources.schemas import Columns
-from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, publish, publishing, read_output, save
+from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, publish, publishing, read_output, save, save_parts
 from trendspark.vocabulary import DAY_KEY, TASK_KEY
 
+# The merged draws are counted once, for the check of their tasks and for the trends. The counts are published
+# with them, in a folder that readers of the draws do not see.
+_TALLIES = "_tallies/days.parquet"
+_TALLY_COLUMNS = {
+    **dict.fromkeys([*TASK_KEY, "geo_value", "disease"], "string"),
+    "reference_date": "date",
+    **dict.fromkeys(["n_usable", "n_draws", "n_growing"], "bigint"),
+}
 
-def publish_runs(runs: DataFrame, release: ReleaseFolder, overwrite: bool = False) -> DataFrame:
+
+def publish_runs(
+    runs: DataFrame, release: ReleaseFolder, overwrite: bool = False, layout: Layout = artifact_path
+) -> DataFrame:
     """Write the selected runs with their file paths, and give them back as published.
 
     Later steps start from this table, so they all work on one selection even if more documents land.
     """
-    recorded = with_artifact_paths(runs)
+    recorded = with_artifact_paths(runs, layout)
     publish(recorded, release.metadata, overwrite)
     return read_output(release.metadata, dict(recorded.dtypes))
 
@@ -43,18 +55,24 @@ def merge_output(
     """Publish the runs' ``samples`` or ``summaries`` as one table, and return what is amiss with it.
 
     In ``strict`` mode an empty selection or a run without output is an error, and nothing is published.
-    The rows stream from scan to sink, so each task's rows stay together as stored. For a store that mixes
-    tasks, ``cluster`` brings them together within each written file.
+    The rows stream from scan to sink in the order in which they are stored. ``cluster`` makes sure that each
+    task's rows lie together within each written file.
     """
-    rows = store.output(kind, runs)
+    parts = store.output(kind, runs)
     with publishing(release.merged(kind), overwrite) as draft:
-        save(cluster_by_task(rows) if cluster else rows, draft, zstd_level)
-        return _missing_output(runs, read_output(draft, dict(rows.dtypes)), kind, strict)
+        save_parts(map(cluster_by_task, parts) if cluster else parts, draft, zstd_level)
+        merged = read_output(draft, dict(parts[0].dtypes))
+        if kind == "samples":
+            save(row_tallies(merged, [*TASK_KEY, *DAY_KEY]), draft / _TALLIES)
+            tallies = read_output(draft / _TALLIES, _TALLY_COLUMNS)
+        else:
+            tallies = row_tallies(merged, TASK_KEY)
+        return _missing_output(store, kind, runs, tallies, strict)
 
 
 def publish_trends(release: ReleaseFolder, overwrite: bool = False) -> None:
-    """Count a release's merged draws once, and write the ordered trend table as Parquet and as CSV."""
-    trends = materialize(sort_trends(growth_probability(read_output(release.samples))))
+    """Write the ordered trend table of a release's merged draws as Parquet and as CSV."""
+    trends = materialize(sort_trends(pooled_trends(read_output(release.samples / _TALLIES, _TALLY_COLUMNS))))
     writes = [partial(publish, trends, target, overwrite) for target in (release.trends, release.trends_csv)]
     run_together(trends.sparkSession, writes)
 
@@ -63,20 +81,29 @@ def merge_file_sets(
     file_sets: Mapping[str, Sequence[str]], expected: Columns, target: Location, overwrite: bool = False
 ) -> list[Drift]:
     """Publish the files of several model versions as one table with one schema, and report how they differ."""
-    rows, drift = read_drifting(target.spark, file_sets, expected)
+    parts, drift = read_drifting(target.spark, file_sets, expected)
     for finding in drift:
         report(str(finding))
-    publish(rows, target, overwrite)
+    with publishing(target, overwrite) as draft:
+        save_parts(parts.values(), draft)
     return drift
 
 
-def _missing_output(runs: DataFrame, merged: DataFrame, kind: str, strict: bool) -> list[str]:
-    # A column that only some files lack reads as nulls there, and null draws would look like a sure decline.
-    usable = merged.dropna(subset=[*DAY_KEY, "_variable", "value"])
-    delivered = usable.select(*TASK_KEY, F.lit(True).alias("delivered")).distinct()
-    lacking = F.when(F.col("delivered").isNull(), F.concat_ws("/", *TASK_KEY))
-    tally = runs.join(delivered, TASK_KEY, "left").agg(F.count("*"), F.count(lacking), F.min(lacking))
-    n_runs, n_lacking, example = tally.first()
+def _missing_output(store: ModelStore, kind: str, runs: DataFrame, tallies: DataFrame, strict: bool) -> list[str]:
+    delivered = tallies.groupBy(*TASK_KEY).agg(F.sum("n_usable").alias("n_usable"))
+    tasks = runs.select(*TASK_KEY).join(delivered, TASK_KEY, "left")
+    is_absent, is_blank = F.col("n_usable").isNull(), F.col("n_usable") == 0
+    worst = F.min_by(F.concat_ws("/", *TASK_KEY), F.struct("n_usable", *TASK_KEY))
+    tally = tasks.agg(F.count("*"), F.count_if(is_absent), F.count_if(is_blank), worst)
+    n_runs, n_lacking, n_blank, example = tally.first()
+    if n_blank:
+        # Null draws look like a sure decline. Stored nulls count as they are, but a column that only some files
+        # lack also reads as nulls, and that shows once those files are read on their own.
+        report(f"{n_blank} selected tasks have no usable row in their {kind}")
+        try:
+            store.output(kind, tasks.where(is_blank))
+        except DataProblem:
+            n_lacking += n_blank
     if n_runs == 0:
         return [report(f"No runs are selected, so there are no {kind} to merge", strict)]
     if n_lacking:

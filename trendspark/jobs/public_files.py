@@ -67,10 +67,12 @@ def publish_extract(rows: DataFrame, kind: str, runs: DataFrame, release: Releas
 
 
 def publish_public_files(release: ReleaseFolder, exclusions: DataFrame) -> None:
-    """Write all CSV files of a built release. Run it again whenever the review decisions change."""
+    """Write all CSV files of a complete release. Run it again whenever the review decisions change."""
     build = Journal.last(release)
     if build is None or not build.is_finished:
         raise DataProblem(f"The build of {release.folder} is not finished")
+    if build.lacks_output:
+        raise DataProblem(f"Some tasks of {release.folder} have no output; build it again once they have")
     runs = read_output(release.metadata)
     samples, summaries = read_output(release.samples), read_output(release.summaries)
     merged = materialize(publication.merged_table(runs, summaries, samples, release.name))

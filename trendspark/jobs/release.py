@@ -41,6 +41,8 @@ class ReleaseRequest:
         first_release: Allows a production release under a root that has no index yet.
         check_landing: Whether a task's metadata must also have landed inside the window.
         strict: Whether flawed input stops the job instead of being reported.
+        review_report: Whether to prepare the review's tables, which needs the visit snapshots.
+        cluster: Whether to sort the merged rows of each written file by task.
     """
 
     name: str
@@ -51,6 +53,8 @@ class ReleaseRequest:
     first_release: bool = False
     check_landing: bool = True
     strict: bool = False
+    review_report: bool = True
+    cluster: bool = False
 
     def __post_init__(self):
         if not self.name or "/" in self.name or self.name == LATEST or self.name.startswith((".", "_", INDEX_PREFIX)):
@@ -61,13 +65,14 @@ class ReleaseRequest:
     @property
     def fingerprint(self) -> str:
         """Equal for requests that publish the same tables."""
-        identity = (self.name, self.window, self.production_date, self.production, self.check_landing)
+        selection = (self.window, self.production_date, self.check_landing)
+        identity = (self.name, selection, self.production, self.review_report)
         return hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
 class ReleaseOutcome:
-    """What one start of the job did. ``problems`` lists the flaws that keep a release out of the index."""
+    """What one start of the job did. ``problems`` lists the flaws that keep a release from being the latest."""
 
     release: ReleaseFolder
     steps_run: Sequence[str]
@@ -129,53 +134,61 @@ class _Build:
         return Journal.new(self.release)
 
     def _run_step(self, step: str) -> None:
-        flawed = f"{step}-incomplete"
         if self.journal.has(step):
-            if self.journal.has(flawed):
-                self.problems.append(report(f"Some selected tasks have no {step}", self.request.strict))
+            if self.journal.is_incomplete(step):
+                self.problems.append(report(f"The step {step} was done with input missing", self.request.strict))
             return
         actions = {
-            "metadata": lambda: publish_runs(self._selection, self.release, overwrite=True),
-            "samples": partial(self._merge, "samples", flawed),
-            "summaries": partial(self._merge, "summaries", flawed),
+            "metadata": self._publish_runs,
+            "samples": partial(self._merge, "samples"),
+            "summaries": partial(self._merge, "summaries"),
             "trends": partial(publish_trends, self.release, overwrite=True),
             "report": self._publish_report,
             "latest": self._promote_report,
             "index": self._advance_index,
         }
-        actions[step]()
+        if problems := actions[step]():
+            self.journal.record_incomplete(step)
+            self.problems.extend(problems)
         self.journal.record(step)
         self.steps_run.append(step)
 
     @cached_property
     def _selection(self) -> DataFrame:
         request = self.request
-        metadata = self.store.metadata(request.window if request.check_landing else None)
+        metadata = self.store.metadata(request.window if request.check_landing else None, request.strict)
         return materialize(select_runs(metadata, request.window, request.production_date, request.check_landing))
 
     @property
     def _published_runs(self) -> DataFrame:
         return read_output(self.release.metadata, {"job_id": "string", "task_id": "string", "run_at": "timestamp"})
 
-    def _merge(self, kind: str, flawed: str) -> None:
-        options = {"overwrite": True, "strict": self.request.strict, "zstd_level": self.zstd_level}
-        problems = merge_output(self.store, kind, self._published_runs, self.release, **options)
-        if problems:
-            self.journal.record(flawed)
-        self.problems.extend(problems)
+    def _publish_runs(self) -> None:
+        publish_runs(self._selection, self.release, overwrite=True, layout=self.store.layout.path)
 
-    def _publish_report(self) -> None:
-        if self.snapshots is not None:
-            publish_report(self.release, self.snapshots, overwrite=True, strict=self.request.strict)
+    def _merge(self, kind: str) -> list[str]:
+        options = {"strict": self.request.strict, "zstd_level": self.zstd_level, "cluster": self.request.cluster}
+        return merge_output(self.store, kind, self._published_runs, self.release, overwrite=True, **options)
+
+    def _publish_report(self) -> list[str]:
+        if not self.request.review_report:
+            return []
+        return publish_report(self.release, self.snapshots, overwrite=True, strict=self.request.strict)
 
     def _promote_report(self) -> None:
-        if self.request.production and self.snapshots is not None:
+        if not (self.request.production and self.request.review_report):
+            return
+        if self.problems:
+            report(f"{self.request.name} is incomplete, so the latest report stays as it is")
+        else:
             promote_report(self.release)
 
     def _advance_index(self) -> None:
-        if self.request.production and self.problems:
-            report(f"{self.request.name} is incomplete, so the production index stays as it is")
-        elif self.request.production:
+        if not self.request.production:
+            return
+        if self.journal.lacks_output:
+            report(f"{self.request.name} lacks model output, so the production index stays as it is")
+        else:
             # Named after the build, so that a restart right after the write adds no second version.
             self.index_version = advance_index(self.index, self._published_runs, self.today, self.journal.build_name)
 
@@ -192,17 +205,20 @@ def run_release(
     """Build a release under ``root``, or finish one that an equal request began.
 
     A failed write raises. The index changes last, and only if every selected task delivered its output,
-    so it never points at a broken release. An empty selection publishes nothing.
+    so it never points at a broken release. The latest report also stays as it is if one of the two snapshots
+    is absent. An empty selection publishes nothing.
 
     Args:
         request: What to release.
         store: Where the model's output lies.
         root: The output root, which holds all releases and the production index.
-        snapshots: The visit snapshots. Without them no review report is prepared.
+        snapshots: The visit snapshots. Only a request without ``review_report`` can do without them.
         today: Decides which Friday the index records; by default the present day in UTC.
         stop_after: One of ``STEPS``. Starting the job again continues from there.
         zstd_level: The compression of the merged samples and summaries, from 1 to 22.
     """
+    if request.review_report and snapshots is None:
+        raise ValueError("The review report needs the visit snapshots; give them or ask for no report")
     steps = STEPS[: STEPS.index(stop_after) + 1]
     today = today or datetime.now(timezone.utc).date()
     return _Build(request, store, root, snapshots, today, zstd_level).run(steps)
@@ -229,5 +245,18 @@ def release_inventory(release: ReleaseFolder) -> DataFrame:
     return inventory.fillna(0).select(*TASK_KEY, *SERIES_KEY, "n_metadata", "n_samples", "n_summaries", "n_trend_rows")
 
 
+def describe_release(outcome: ReleaseOutcome, release_date: date) -> DataFrame:
+    """Each published run with its row counts and daily ``p_growing``, and the run date that the build indexed."""
+    release = outcome.release
+    runs = _read_if_published(release.metadata, {**dict.fromkeys([*TASK_KEY, "model"], "string"), "run_at": "timestamp"})
+    indexed = F.lit(None).cast("date")
+    if outcome.index_version is not None:
+        index = IndexFiles(release.root).read(outcome.index_version)
+        indexed = index.where(F.col("release_date") == release_date).agg(F.max("run_date")).scalar()
+    shown = [*TASK_KEY, *SERIES_KEY, "model", "run_at", "n_samples", "n_summaries", "reference_date", "p_growing"]
+    described = release_inventory(release).join(runs, TASK_KEY).join(read_trends(release), SERIES_KEY, "left")
+    return described.select(*shown, indexed.alias("indexed_run_date"))
+
+
 def _read_if_published(table: Location, columns: Columns) -> DataFrame:
     return read_outputs(table.spark, [table] if table.exists() else [], columns)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from trendspark.jobs.concurrency import run_together
 from trendspark.jobs.layout import LATEST, ReleaseFolder, dated_name, report_table
 from trendspark.operators import review
+from trendspark.operators.charts import DOCUMENT_COLUMNS, panel_documents
 from trendspark.operators.runs import for_production_date, single_report_date
 from trendspark.operators.snapshots import CURRENT, PREVIOUS, snapshot_dates, snapshot_of, week_before
-from trendspark.operators.summaries import COUNT_VARIABLES, ESTIMATED_COUNTS
+from trendspark.operators.summaries import COUNT_VARIABLES, ESTIMATED_COUNTS, pivot_summaries, sort_wide
 from trendspark.problems import report
 from trendspark.sources.locations import Location
-from trendspark.sources.sinks import Published, publish_each, read_output, read_outputs
+from trendspark.sources.sinks import Published, publish, publish_each, read_output, read_outputs
 from trendspark.vocabulary import DISEASES
 
 _SERIES = {"geo_value": "string", "disease": "string"}
@@ -57,7 +58,7 @@ _COLUMNS = {**REPORT_TABLES, RT_REVIEW: {"production_date": "date", **_DAY, **_E
 _BY_PLACE_AND_DATE = ["geo_value", "reference_date"]
 _ORDERS = {
     "ribbons": ["geo_value", "label", "position"],
-    "rt_panels": ["panel_geo", "draw_order", "reference_date"],
+    "rt_panels": review.NATIONAL_FIRST,
     "panels": ["geo_value"],
 }
 
@@ -69,17 +70,17 @@ def publish_report(
     diseases: Sequence[str] = DISEASES,
     overwrite: bool = False,
     strict: bool = False,
-) -> None:
+) -> list[str]:
     """Write the report's tables from a release's merged summaries and two snapshots a week apart.
 
-    The report date defaults to that of the release's runs. In ``strict`` mode it is an error if they have
-    several, or if a snapshot is absent.
+    Returns a problem for each snapshot that is absent. The report date defaults to that of the release's runs.
+    In ``strict`` mode it is an error if they have several, or if a snapshot is absent.
     """
     shared_date = single_report_date(read_output(release.metadata, {"report_date": "date"}), strict)
     report_date = report_date or shared_date
     compared = [week_before(report_date), report_date]
-    for absent in sorted(set(compared) - set(snapshot_dates(snapshots.where(F.col("report_date").isin(compared))))):
-        report(f"There is no snapshot of {absent}", strict)
+    present = snapshot_dates(snapshots.where(F.col("report_date").isin(compared)))
+    problems = [report(f"There is no snapshot of {day}", strict) for day in compared if day not in present]
 
     summaries = read_output(release.summaries)
     previous, current = (snapshot_of(snapshots, day) for day in compared)
@@ -105,6 +106,21 @@ def publish_report(
             lambda: write("ribbons", charts.ribbons),
         ],
     )
+    return problems
+
+
+def export_charts(inputs: review.ReviewInputs, release: ReleaseFolder, diseases: Sequence[str] = DISEASES) -> DataFrame:
+    """Write the ordered wide summaries, and a JSON document per panel by place; give the documents back as read."""
+    documents = panel_documents(inputs, diseases)
+    options = {"order_by": ["panel_geo"], "overwrite": True, "even_if_empty": diseases}
+    run_together(
+        release.root.spark,
+        [
+            lambda: publish(sort_wide(pivot_summaries(inputs.summaries)), release.wide_summaries, overwrite=True),
+            lambda: publish_each(documents, "disease", release.report, release.charts, **options),
+        ],
+    )
+    return read_outputs(release.root.spark, map(release.charts, diseases), DOCUMENT_COLUMNS)
 
 
 def promote_report(release: ReleaseFolder, diseases: Sequence[str] = DISEASES) -> None:

@@ -34,6 +34,9 @@ from trendspark.vocabulary import (
 MEDIAN = "Median"
 RT_SERIES_WIDTHS = {MEDIAN: INNER_WIDTH, "50% Width": INNER_WIDTH, "95% Width": OUTER_WIDTH}
 
+# The order in which the rows of Rt panels are drawn.
+NATIONAL_FIRST = ["panel_geo", "disease", "draw_order", "reference_date"]
+
 
 @dataclass(frozen=True)
 class ReviewInputs:
@@ -53,6 +56,12 @@ class ReviewInputs:
     def intervals(self) -> DataFrame:
         return interval_rows(pivot_summaries(self.summaries), self._visits)
 
+    @property
+    def nowcast_intervals(self) -> DataFrame:
+        """Only the intervals that the nowcast has, which are the ones that get shaded."""
+        nowcasts = self.summaries.where(is_variable(NOWCAST) & F.col("_width").isNotNull())
+        return interval_rows(pivot_summaries(nowcasts), self._visits)
+
     @property
     def ribbons(self) -> DataFrame:
         return interval_ribbons(self.summaries, self._visits)
@@ -122,12 +131,12 @@ def places(summaries: DataFrame) -> DataFrame:
 
 def rt_with_national(summaries: DataFrame, report_date: date, diseases: Sequence[str] = DISEASES) -> DataFrame:
     """Per ``panel_geo``, the place's own Rt rows up to the report date and one copy of the nation's."""
-    rt = _charted_rt(summaries, report_date, diseases)
+    rt = charted_rt(summaries, report_date, diseases).drop("time")
     own = rt.where(F.col("geo_value") != NATION).withColumn("panel_geo", F.col("geo_value"))
     # The panels are few bytes but each fans out to a whole curve. A fixed number of partitions keeps
     # Spark from coalescing them into one task.
     parallelism = summaries.sparkSession.sparkContext.defaultParallelism
-    panels = _panels(summaries, diseases).withColumnRenamed("geo_value", "panel_geo")
+    panels = panels_of(summaries, diseases).withColumnRenamed("geo_value", "panel_geo")
     national = broadcast_if_small(rt.where(F.col("geo_value") == NATION))
     return own.unionByName(panels.repartition(parallelism, "panel_geo", "disease").join(national, "disease"))
 
@@ -162,21 +171,21 @@ def rt_band_series(rt: DataFrame, width: float) -> DataFrame:
 
 
 def national_first(series: DataFrame) -> DataFrame:
-    """The order in which the series of Rt panels are drawn."""
-    return series.orderBy("panel_geo", "disease", "draw_order", "reference_date")
+    """The series of Rt panels in the order of the published table."""
+    return series.orderBy(*NATIONAL_FIRST)
 
 
 def panel_list(
     summaries: DataFrame, observations: DataFrame, report_date: date, diseases: Sequence[str] = DISEASES
 ) -> DataFrame:
     """The report's table of contents: each panel's title and how much data it shows."""
-    rt = _charted_rt(summaries, report_date, diseases)
+    rt = charted_rt(summaries, report_date, diseases)
     is_national = F.col("geo_value") == NATION
     own = rt.where(~is_national).groupBy(*SERIES_KEY).agg(F.count("*").alias("n_own"))
     national = rt.where(is_national).groupBy("disease").agg(F.count("*").alias("n_national"))
     observed = observations.groupBy(*SERIES_KEY).agg(F.count_distinct("reference_date").alias("n_observed_days"))
     panels = (
-        _panels(summaries, diseases)
+        panels_of(summaries, diseases)
         .join(own, SERIES_KEY, "left")
         .join(observed, SERIES_KEY, "left")
         # The national side has at most one row per listed disease.
@@ -200,13 +209,15 @@ def rt_review_rows(runs: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def _panels(summaries: DataFrame, diseases: Sequence[str]) -> DataFrame:
+def panels_of(summaries: DataFrame, diseases: Sequence[str]) -> DataFrame:
+    """Each place with each disease."""
     return places(summaries).withColumn("disease", each_of(diseases))
 
 
-def _charted_rt(summaries: DataFrame, report_date: date, diseases: Sequence[str]) -> DataFrame:
+def charted_rt(summaries: DataFrame, report_date: date, diseases: Sequence[str]) -> DataFrame:
+    """The Rt summaries that the charts show: those of the reviewed diseases up to the report date."""
     shown = is_variable(RT) & F.col("disease").isin(*diseases) & (F.col("reference_date") <= report_date)
-    return summaries.where(shown).select(*DAY_KEY, "value", "_lower", "_upper", "_width")
+    return summaries.where(shown).select(*DAY_KEY, "time", "value", "_lower", "_upper", "_width")
 
 
 def _until_observed(rows: DataFrame, observations: DataFrame) -> DataFrame:

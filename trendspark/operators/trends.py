@@ -59,6 +59,22 @@ def growth_probability(samples: DataFrame, threshold: float = GROWTH_THRESHOLD)
     return classify(growth_counts(samples, DAY_KEY, threshold)).select(*TREND_COLUMNS)
 
 
+def row_tallies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`growth_counts`, but for every key, and with ``n_usable``: its rows that have all they need."""
+    needed = F.array(*[F.col(name).isNotNull() for name in [*DAY_KEY, "_variable", "value"]])
+    return rows.groupBy(*keys).agg(
+        F.count_if(F.array_min(needed)).alias("n_usable"),
+        F.count_if(is_variable(RT)).alias("n_draws"),
+        F.count_if(is_variable(RT) & exceeds(F.col("value"), GROWTH_THRESHOLD)).alias("n_growing"),
+    )
+
+
+def pooled_trends(tallies: DataFrame) -> DataFrame:
+    """The trend table from :func:`row_tallies` of draws by any key that includes the series and day."""
+    pooled = tallies.groupBy(*DAY_KEY).agg(*[F.sum(name).alias(name) for name in ("n_draws", "n_growing")])
+    return classify(pooled.where(F.col("n_draws") > 0)).select(*TREND_COLUMNS)
+
+
 def growth_by_release(runs: DataFrame, samples: DataFrame) -> DataFrame:
     """The trend tables of several releases at once, by the ``release_name`` of each run, with ``n_draws``."""
     per_task = growth_counts(samples, [*TASK_KEY, *DAY_KEY])

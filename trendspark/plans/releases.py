@@ -12,14 +12,13 @@ from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.patch import PatchableTrends
 from trendspark.jobs.portal import load_releases, portal_table
 from trendspark.jobs.production_index import advance_index, replay_requests
-from trendspark.jobs.release import ReleaseRequest, read_trends, release_inventory, run_release
+from trendspark.jobs.release import read_trends, release_inventory, run_release
 from trendspark.operators import publication
-from trendspark.operators.production_index import current_index
 from trendspark.operators.requests import resolve_requests
 from trendspark.operators.runs import RunWindow, for_production_date, select_runs, weekly_winners
-from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
+from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables, indexed_root, production_request
 from trendspark.sources.index_files import IndexFiles
-from trendspark.sources.locations import Location, output_folder
+from trendspark.sources.locations import output_folder
 from trendspark.sources.model_store import TableStore
 from trendspark.sources.tables import Tables
 
@@ -33,8 +32,8 @@ def build_release(
     to the production index. Returns the trend table, with a row per place, disease and day.
     """
     tables = Tables(spark, data_dir)
-    root = _indexed_root(tables, output_root)
-    outcome = run_release(_production_request(week), TableStore(tables), root, tables.snapshots, week.build_date)
+    root = indexed_root(tables, output_root)
+    outcome = run_release(production_request(week), TableStore(tables), root, tables.snapshots, week.build_date)
     return read_trends(outcome.release)
 
 
@@ -47,8 +46,8 @@ def resume_stopped_release(
     in each published table, which shows that none was lost or written twice.
     """
     tables = Tables(spark, data_dir)
-    root = _indexed_root(tables, output_root)
-    request, store = _production_request(week), TableStore(tables)
+    root = indexed_root(tables, output_root)
+    request, store = production_request(week, review_report=False), TableStore(tables)
     run_release(request, store, root, today=week.build_date, stop_after="samples")
     return release_inventory(run_release(request, store, root, today=week.build_date).release)
 
@@ -98,7 +97,7 @@ def advance_production_index(
     the current lines are returned.
     """
     tables = WeekTables(spark, data_dir, week)
-    index = IndexFiles(_indexed_root(tables, output_root))
+    index = IndexFiles(indexed_root(tables, output_root))
     return index.read(advance_index(index, tables.runs, week.build_date) if production else None)
 
 
@@ -109,7 +108,7 @@ def replay_production_index(spark: SparkSession, data_dir: str, output_root: str
     set a line, or null where none did.
     """
     tables = Tables(spark, data_dir)
-    index = IndexFiles(_indexed_root(tables, output_root))
+    index = IndexFiles(indexed_root(tables, output_root))
     return replay_requests(index, resolve_requests(tables.requests.where(F.col("is_prod_run")), tables.metadata))
 
 
@@ -185,17 +184,6 @@ def upsert_production_database(spark: SparkSession, data_dir: str, output_root:
     return table.read()
 
 
-def _production_request(week: ReleaseWeek) -> ReleaseRequest:
-    return ReleaseRequest(week.release_name, week.window, week.production_date, overwrite=True, production=True)
-
-
-def _indexed_root(tables: Tables, output_root: str | None) -> Location:
-    """The output root. One that has no production index yet takes over the newest archived version."""
-    root = output_folder(tables.spark, output_root, "release")
-    IndexFiles(root).adopt(current_index(tables.index_versions))
-    return root
-
-
 def _release(spark: SparkSession, output_root: str | None, week: ReleaseWeek) -> ReleaseFolder:
     return ReleaseFolder(output_folder(spark, output_root, "release"), week.release_name)
 

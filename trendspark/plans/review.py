@@ -9,7 +9,7 @@ from trendspark.checkpoints import materialize
 from trendspark.jobs import report
 from trendspark.jobs.layout import LATEST, ReleaseFolder
 from trendspark.jobs.merge import merge_output, publish_runs
-from trendspark.operators import review, summaries
+from trendspark.operators import charts, review, summaries
 from trendspark.operators.runs import rows_of_runs, weekly_winners
 from trendspark.operators.snapshots import snapshot_of, week_before
 from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
@@ -105,6 +105,18 @@ def review_report_tables(
     return report.read_report_table(release.report, "panels")
 
 
+def export_review_charts(
+    spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK, output_root: str | None = None
+) -> DataFrame:
+    """Publish one JSON document per place and disease, from which a page can draw both charts without sorting.
+
+    The wide count summaries are written beside them. Returns the entries of the documents' ``rt`` and
+    ``intervals`` lists with their ``position``; in ``rt`` the nation comes first, so that the place lies on top.
+    """
+    release = ReleaseFolder(output_folder(spark, output_root, "charts"), week.release_name)
+    return charts.chart_entries(report.export_charts(_chart_data(spark, data_dir, week), release))
+
+
 def publish_latest_review(
     spark: SparkSession,
     data_dir: str,

@@ -102,3 +102,25 @@ FROM summaries JOIN publications USING (disease, production_date)
 WHERE _variable = 'Rt' AND reference_date <= report_date
 QUALIFY rank() OVER (PARTITION BY disease ORDER BY precedence) = 1
 """
+
+EXPORT_REVIEW_CHARTS = f"""
+WITH {SELECTED_RUNS}, {VISITS},
+merged AS (SELECT * FROM task_summaries SEMI JOIN runs USING (job_id, task_id)),
+entries AS (
+    SELECT disease, if(_variable = 'Rt', 'rt', 'intervals') AS chart, geo_value, reference_date, time, _width,
+        max(value) FILTER (_variable = 'Rt') AS value, max(_lower) AS _lower, max(_upper) AS _upper
+    FROM merged
+    WHERE disease IN ('COVID-19', 'Influenza') AND CASE _variable
+        WHEN 'Rt' THEN reference_date <= DATE '2025-01-29'
+        WHEN 'expected_nowcast_cases' THEN _width IS NOT NULL AND reference_date <= (
+            SELECT max(reference_date) FROM visit_rows
+            WHERE report_date = DATE '2025-01-29' AND reference_date >= report_date - 56) END
+    GROUP BY ALL)
+SELECT panel_geo, disease, chart,
+    row_number() OVER (
+        PARTITION BY panel_geo, disease, chart ORDER BY geo_value != 'US', reference_date, time, _width NULLS FIRST
+    )::INT AS position,
+    entries.* EXCLUDE (disease, chart)
+FROM (SELECT DISTINCT geo_value AS panel_geo FROM merged)
+JOIN entries ON geo_value = panel_geo OR (geo_value = 'US' AND chart = 'rt')
+"""

@@ -1,4 +1,4 @@
-"""The calendar of a weekly release."""
+"""The calendar of a weekly release, and what the queries about one share."""
 
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
@@ -6,7 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from trendspark.jobs.release import ReleaseRequest
+from trendspark.operators.production_index import current_index
 from trendspark.operators.runs import RunWindow, for_production_date, in_jobs_of, select_runs
+from trendspark.sources.index_files import IndexFiles
+from trendspark.sources.locations import Location, output_folder
 from trendspark.sources.tables import Tables
 
 
@@ -71,3 +75,15 @@ class WeekTables(Tables):
     @cached_property
     def _in_weeks_jobs(self) -> Column:
         return in_jobs_of(for_production_date(self.metadata, self.week.production_date))
+
+
+def production_request(week: ReleaseWeek, **options: bool) -> ReleaseRequest:
+    """The request for a week's production release."""
+    return ReleaseRequest(week.release_name, week.window, week.production_date, overwrite=True, production=True, **options)
+
+
+def indexed_root(tables: Tables, output_root: str | None = None) -> Location:
+    """The output root. One that has no production index yet takes over the newest archived version."""
+    root = output_folder(tables.spark, output_root, "release")
+    IndexFiles(root).adopt(current_index(tables.index_versions))
+    return root

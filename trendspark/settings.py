@@ -25,11 +25,8 @@ GROUP_ROWS = Limit("spark.trendspark.maxGroupRows", 250_000)
 # A table with more rows than this is joined by shuffle instead of broadcast.
 BROADCAST_ROWS = Limit("spark.trendspark.maxBroadcastRows", 500_000)
 
-# Beyond this many jobs, a scan is narrowed only by a join and not also by a list of their ids.
+# Beyond this many jobs, a scan is narrowed by the range of their ids instead of a list.
 LISTED_JOBS = Limit("spark.trendspark.maxListedJobs", 10_000)
 
-# Beyond this many files, a merge reads whole job folders instead of naming each file.
-LISTED_FILES = Limit("spark.trendspark.maxListedFiles", 100_000)
-
 # The map's borders are cut into blocks of about this many edges, and a task works on one at a time.
 BLOCK_EDGES = Limit("spark.trendspark.blockEdges", 250_000)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendspark.problems import DataProblem
 from trendspark.sources.locations import escape_glob
-from trendspark.sources.schemas import INTEGER_TYPES, NUMBER_TYPES, Columns, quoted, require_columns
+from trendspark.sources.schemas import INTEGER_TYPES, NUMBER_TYPES, Columns, quoted
 
 SOURCE_FILE = "_source_file"
 
@@ -30,28 +30,24 @@ class Drift(NamedTuple):
 
 
 class Merged(NamedTuple):
-    """The united rows, and how their files differed."""
+    """The rows of each set of files, all in one schema, and how the files differed."""
 
-    rows: DataFrame
+    parts: dict[str, DataFrame]
     drift: list[Drift]
 
 
 def read_drifting(
-    spark: SparkSession,
-    file_sets: Mapping[str, Sequence[str]],
-    expected: Columns,
-    required: Columns | None = None,
-    with_source: bool = False,
+    spark: SparkSession, file_sets: Mapping[str, Sequence[str]], expected: Columns, with_source: bool = False
 ) -> Merged:
-    """Unite named sets of paths by column name, with the wider number types and nulls for absent columns.
+    """Bring named sets of paths to one schema, with the wider number types and nulls for absent columns.
 
-    Executors read the schemas from the files' footers. Drift is measured against ``expected``, and a set
-    that lacks a ``required`` column is an error. ``with_source`` adds each row's file as ``_source_file``.
+    Executors read the schemas from the files' footers. Drift is measured against ``expected``.
+    ``with_source`` adds each row's file as ``_source_file``.
     """
     scans = [(name, scan) for name, paths in file_sets.items() for scan in _agreeing_scans(spark, sorted(set(paths)))]
     merged_types: dict[str, str] = {}
-    for name, scan in scans:
-        for column, kind in require_columns(scan, required or {}, name).dtypes:
+    for _, scan in scans:
+        for column, kind in scan.dtypes:
             merged_types[column] = _wider(column, merged_types.get(column, kind), kind)
     order = [*[column for column in expected if column in merged_types], *sorted(merged_types.keys() - expected.keys())]
 
@@ -62,7 +58,8 @@ def read_drifting(
         return scan.select(*columns, *source)
 
     drift = [finding for name, scan in scans for finding in _drift(name, dict(scan.dtypes), expected, merged_types)]
-    return Merged(reduce(DataFrame.union, [conform(scan) for _, scan in scans]), list(dict.fromkeys(drift)))
+    parts = {name: reduce(DataFrame.union, [conform(scan) for of, scan in scans if of == name]) for name in file_sets}
+    return Merged(parts, list(dict.fromkeys(drift)))
 
 
 def _agreeing_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:

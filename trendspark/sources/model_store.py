@@ -1,100 +1,135 @@
 """Where the model leaves its output: as files per task, or loaded into tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, compress
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
-from trendspark.functions.labels import artifact_path
 from trendspark.operators import documents
-from trendspark.operators.joins import broadcast_if_small
-from trendspark.operators.runs import Layout, RunWindow, in_jobs_of, rows_of_runs
+from trendspark.operators.runs import RunWindow, in_jobs_of, rows_of_runs
 from trendspark.problems import logger, report
-from trendspark.settings import LISTED_FILES
 from trendspark.sources.drift import SOURCE_FILE, read_drifting
 from trendspark.sources.locations import Location
 from trendspark.sources.schemas import REQUIRED_OUTPUT, TABLES, empty_table, quoted, require_columns
+from trendspark.sources.store_layouts import KINDS, PLAIN, StoreLayout
 from trendspark.sources.tables import Tables
 from trendspark.vocabulary import TASK_KEY
 
+# What a file's place in the store tells about its rows.
+FILE_LABELS = [*TASK_KEY, "source_path"]
+
 
 class ModelStore(Protocol):
     """What the release job needs from a store."""
 
-    def metadata(self, landed_in: RunWindow | None = None) -> DataFrame:
-        """The tasks' metadata. Documents that landed outside the window need not be included."""
+    layout: StoreLayout
+
+    def metadata(self, landed_in: RunWindow | None = None, strict: bool = False) -> DataFrame:
+        """The tasks' metadata. Documents that landed outside the window need not be included.
+
+        A broken document is reported and skipped, or in ``strict`` mode is an error.
+        """
+
+    def output(self, kind: str, runs: DataFrame) -> list[DataFrame]:
+        """The ``samples`` or ``summaries`` of these runs, with all stored columns and each row once.
 
-    def output(self, kind: str, runs: DataFrame) -> DataFrame:
-        """The ``samples`` or ``summaries`` of these runs, with all stored columns and each row once."""
+        They come in one or more parts of one schema, which are meant to be written one after another.
+        """
 
 
 class TableStore:
     """Output that was loaded into one table per kind."""
 
+    layout = PLAIN
+
     def __init__(self, tables: Tables):
         self.tables = tables
 
-    def metadata(self, landed_in: RunWindow | None = None) -> DataFrame:
+    def metadata(self, landed_in: RunWindow | None = None, strict: bool = False) -> DataFrame:
         return self.tables.metadata
 
-    def output(self, kind: str, runs: DataFrame) -> DataFrame:
+    def output(self, kind: str, runs: DataFrame) -> list[DataFrame]:
         rows = require_columns(self.tables.read_as_stored(f"task_{kind}"), REQUIRED_OUTPUT[kind], kind)
-        return rows_of_runs(rows.where(in_jobs_of(runs)), runs)
+        return [rows_of_runs(rows.where(in_jobs_of(runs)), runs)]
 
 
 class FileStore:
-    """Output as the model writes it: ``<job_id>/<kind>/<task_id>.parquet`` and a ``metadata.json`` per task.
+    """Output as the model writes it: a Parquet file per task and kind, and a ``metadata.json`` per task.
 
-    A task's output may also be a folder of part files under that name. ``layout`` gives other paths.
+    A task's output may also be a folder of part files under the file's name. Files are read ``files_per_part`` at
+    a time, which bounds the list of their labels that is broadcast; the rows themselves are never shuffled.
     """
 
-    def __init__(self, root: Location, layout: Layout = artifact_path):
+    def __init__(self, root: Location, layout: StoreLayout = PLAIN, files_per_part: int = 50_000):
         self.root = root
         self.layout = layout
+        self.files_per_part = files_per_part
 
-    def metadata(self, landed_in: RunWindow | None = None) -> DataFrame:
+    def metadata(self, landed_in: RunWindow | None = None, strict: bool = False) -> DataFrame:
         files = read_text_files(self.root, documents.METADATA_FILE)
         if landed_in is not None:
             files = documents.discover_metadata(files, landed_in)
         parsed = materialize(documents.parse_metadata(files))
         n_broken, example = documents.broken_documents(parsed).agg(F.count("*"), F.min("path")).first()
         if n_broken:
-            report(f"Skipped {n_broken} broken metadata documents, such as {example}")
+            report(f"{n_broken} metadata documents are broken, such as {example}", strict)
         return documents.valid_runs(parsed)
 
-    def output(self, kind: str, runs: DataFrame) -> DataFrame:
-        spark = self.root.spark
+    def output(self, kind: str, runs: DataFrame) -> list[DataFrame]:
+        return [part.drop("source_path") for part in self.read(kind, self.files_of(kind, runs))]
+
+    def files_of(self, kind: str, runs: DataFrame) -> DataFrame:
+        """The files of one kind that these runs have. Only the folders that would hold them are listed."""
+        source_path = self.layout.path(F.col("job_id"), kind, F.col("task_id"))
+        wanted = runs.select(*TASK_KEY, source_path.alias("source_path")).dropna().distinct()
+        names = wanted.select(_folder_of(F.col("source_path")).alias("name")).distinct()
+        folders = [self.root / row.name for row in names.toLocalIterator()]
+        with ThreadPoolExecutor() as pool:
+            folders = list(compress(folders, pool.map(Location.exists, folders)))
+        return materialize(self._listing(folders).join(wanted, "source_path"))
+
+    def all_files(self) -> DataFrame:
+        """Every file that has a place in the layout, with its ``kind`` and the ids that its path spells."""
+        path = F.col("source_path")
+        readings = [
+            F.struct(F.lit(kind).alias("kind"), *[self.layout.ids(path, kind)[name].alias(name) for name in TASK_KEY])
+            for kind in KINDS
+        ]
+        files = self._listing([self.root]).select("*", F.inline(F.array(*readings)))
+        return materialize(files.dropna(subset=TASK_KEY))
+
+    def read(self, kind: str, files: DataFrame) -> list[DataFrame]:
+        """The rows of exactly these Parquet files with their :data:`FILE_LABELS`, in parts of one schema."""
         expected = {name: type_name for name, type_name in TABLES[f"task_{kind}"].items() if name not in TASK_KEY}
-        folders, files = self._files_of(kind, runs)
-        n_files = files.count()
-        if n_files == 0:
-            return empty_table(spark, TABLES[f"task_{kind}"])
-        # Too many files to name one by one are read by folder, and the join drops those of other tasks.
-        listed = [row.path for row in files.select("path").collect()] if n_files <= LISTED_FILES.of(spark) else folders
-        file_sets = {f"{kind} files": listed}
-        rows, drift = read_drifting(spark, file_sets, expected, REQUIRED_OUTPUT[kind], with_source=True)
-        for finding in drift:
+        paths = (row.path for row in files.select("path").orderBy("path").toLocalIterator())
+        batches = {f"the files from {batch[0]} on": batch for batch in batched(paths, self.files_per_part)}
+        if not batches:
+            return [empty_table(self.root.spark, {**dict.fromkeys(FILE_LABELS, "string"), **expected})]
+        merged = read_drifting(self.root.spark, batches, expected, with_source=True)
+        for finding in merged.drift:
             logger.info(finding)
-        stored = [quoted(name) for name in rows.columns if name not in (*TASK_KEY, SOURCE_FILE)]
-        owners = broadcast_if_small(files.select(SOURCE_FILE, *TASK_KEY), n_files)
-        return rows.drop(*TASK_KEY).join(owners, SOURCE_FILE).select(*TASK_KEY, *stored)
-
-    def _files_of(self, kind: str, runs: DataFrame) -> tuple[list[str], DataFrame]:
-        """The runs' job folders that exist, and the runs' files in them. Only these folders are listed."""
-        spark = self.root.spark
-        wanted = runs.select(*TASK_KEY, self.layout(F.col("job_id"), kind, F.col("task_id")).alias("artifact"))
-        names = wanted.select(_folder_of(F.col("artifact")).alias("folder")).distinct()
-        folders = [folder for row in names.toLocalIterator() if (folder := self.root / row.folder).exists()]
+
+        def labelled(rows: DataFrame, batch: tuple[str, ...]) -> DataFrame:
+            require_columns(rows, REQUIRED_OUTPUT.get(kind, {}), f"{kind} files")
+            labels = files.where(F.col("path").between(batch[0], batch[-1])).select(SOURCE_FILE, *FILE_LABELS)
+            stored = [quoted(name) for name in rows.columns if name not in labels.columns]
+            return rows.drop(*FILE_LABELS).join(F.broadcast(labels), SOURCE_FILE).select(*FILE_LABELS, *stored)
+
+        return [labelled(merged.parts[name], batch) for name, batch in batches.items()]
+
+    def _listing(self, folders: list[Location]) -> DataFrame:
+        """Each file twice, with its own path and with its folder's as the ``source_path`` that a task may have."""
         if not folders:
-            return [], empty_table(spark, {"path": "string"})
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            return empty_table(self.root.spark, dict.fromkeys(["path", SOURCE_FILE, "source_path"], "string"))
+        listing = self.root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         relative = _path_under(self.root)
-        own_or_parent = F.array(relative, _folder_of(relative))
-        files = listing.load([folder.pattern for folder in folders]).select(
-            "path", F.col("_metadata.file_path").alias(SOURCE_FILE), F.explode(own_or_parent).alias("artifact")
+        own_or_parent = F.explode(F.array(relative, _folder_of(relative)))
+        return listing.load([folder.pattern for folder in folders]).select(
+            "path", F.col("_metadata.file_path").alias(SOURCE_FILE), own_or_parent.alias("source_path")
         )
-        return [folder.uri for folder in folders], materialize(files.join(wanted.distinct(), "artifact"))
 
 
 def read_text_files(root: Location, name_pattern: str = "*") -> DataFrame:
