@@ -3,7 +3,7 @@ from collections import Counter
 
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows, rows_of
-from trendspark.llm.license_templates import TEXTS
+from trendspark.llm.license_templates import TEXTS, TITLES
 from trendspark.llm.licenses import scan_licenses
 
 FILES = "doc_id bigint, repository string, path string, text string, license string"
@@ -46,6 +46,7 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(table):
         ("a", "library/h.c", "", "MIT", "LICENSE", "inherited"),
         ("a", "closed/LICENSE", "Ask us first.", "NOASSERTION", "closed/LICENSE", "own"),
         ("a", "closed/i.c", "", "NOASSERTION", "closed/LICENSE", "inherited"),
+        ("c", "COPYING", f"{TITLES['LGPL-3.0']}\n \n{prose(4, 2000)}", "LGPL-3.0", "COPYING", "own"),
         ("a", None, "", None, None, "none"),
         ("b", "lib/j.c", "", None, None, "none"),
         (None, "LICENSE", TEXTS["MIT"], "MIT", "LICENSE", "own"),

@@ -26,6 +26,18 @@ NAMES = {
 # How such notices are worded.
 PHRASES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
+# The headings of the licences whose full texts are long.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+
 # The standard headers or the operative paragraphs of the licences themselves.
 _GNU = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
 published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
@@ -78,6 +90,7 @@ def default_templates(spark: SparkSession) -> DataFrame:
     """A row per notice, with its ``license`` and ``text``."""
     notices = [
         *TEXTS.items(),
+        *TITLES.items(),
         *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
         *((spdx_id, phrase.format(name)) for spdx_id, names in NAMES.items() for name in names for phrase in PHRASES),
     ]

@@ -44,7 +44,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
 
     Notices are sought in the whole text. Of several that reach ``min_similarity``, the one that matches the most
     template text wins, and ties go to the first identifier and path. A licence file that matches nothing is
-    ``NOASSERTION``, and still hides the folders above it, since their terms may not apply.
+    ``NOASSERTION``, and still hides the folders above it, since their terms may not apply. A version of a licence
+    that has no template is taken for the closest one that has.
 
     A null text is empty. A file without repository or path neither inherits nor passes on. Repeated rows stay, and
     other columns are ignored.
@@ -85,12 +86,12 @@ def _folder() -> Column:
 
 
 def _passages(is_license_file: Column) -> Column:
-    """What may be a notice: each line with a cue, the header that all those lines make, and all of a licence file."""
+    """What may be a notice: each line with a cue, the header that those lines make, a licence file, its paragraphs."""
     text = F.regexp_replace(F.lower(whole_text()), _HOLDER, "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("|".join(_CUES)))
     with_header = F.transform(F.array(lines), lambda lines: F.array_append(lines, F.array_join(lines, " ")))[0]
-    passages = F.array_append(with_header, F.when(is_license_file, text).otherwise(""))
-    as_words = F.transform(passages, _words)
+    with_paragraphs = F.when(is_license_file, F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
+    as_words = F.transform(F.concat(with_header, with_paragraphs), _words)
     return F.array_distinct(F.array_remove(as_words, ""))
 
 
