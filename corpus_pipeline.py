@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from trendspark.llm import decontamination, quality, queries, secret_scan, simhash
 from trendspark.llm.documents import spare_name
-from trendspark.llm.runtime import scratch_folder, store
+from trendspark.llm.runtime import store
+from trendspark.sources.locations import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
