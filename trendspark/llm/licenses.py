@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from trendspark.llm.documents import whole_text
 from trendspark.llm.license_templates import default_templates
-from trendspark.llm.runtime import scratch_folder, store, store_counted
+from trendspark.llm.runtime import store, store_counted
 from trendspark.operators.joins import broadcast_if_small
-from trendspark.sources.locations import Location
+from trendspark.sources.locations import Location, scratch_folder
 
 UNRECOGNISED = "NOASSERTION"
 

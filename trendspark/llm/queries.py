@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from trendspark.llm import bpe, decontamination, quality, repeats, secret_scan, simhash, token_files, topk, warc
 from trendspark.llm.rule_ensemble import RuleEnsemble
-from trendspark.llm.runtime import scratch_folder
 from trendspark.llm.token_ids import n_packed_ids
-from trendspark.sources.locations import fresh_folder
+from trendspark.sources.locations import fresh_folder, scratch_folder
 from trendspark.sources.tables import Tables
 
 QUERY_SPACING = 50

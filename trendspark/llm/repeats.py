@@ -32,9 +32,9 @@ from trendspark.llm.arrays import (
     substrings,
 )
 from trendspark.llm.documents import document_key, text_bytes
-from trendspark.llm.runtime import scratch_folder, ship_library, store
+from trendspark.llm.runtime import ship_library, store
 from trendspark.llm.suffix_sort import MAX_WINDOWS, find_anchors, sort_suffixes
-from trendspark.sources.locations import Location
+from trendspark.sources.locations import Location, scratch_folder
 
 _SORT_BYTES = 1 << 20
 

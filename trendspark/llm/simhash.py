@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from trendspark.llm.arrays import as_bytes
 from trendspark.llm.components import component_labels
 from trendspark.llm.documents import document_key, per_text, spare_name
-from trendspark.llm.runtime import scratch_folder, store
-from trendspark.sources.locations import Location
+from trendspark.llm.runtime import store
+from trendspark.sources.locations import Location, scratch_folder
 
 _SEED = 42
 _ALL_BITS = -1

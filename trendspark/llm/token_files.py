@@ -19,19 +19,11 @@ from tokenizers import Tokenizer
 
 from trendspark.llm.arrays import as_bytes, offsets_of, portions
 from trendspark.llm.documents import text_bytes
-from trendspark.llm.runtime import (
-    create_file,
-    open_file,
-    scratch_folder,
-    ship_library,
-    store,
-    unused_folder,
-    write_table,
-)
+from trendspark.llm.runtime import create_file, open_file, ship_library, store, unused_folder, write_table
 from trendspark.llm.token_ids import ID_TYPE, ids_column, ids_type
 from trendspark.llm.token_shard import Layout, ShardReader, ShardWriter
 from trendspark.llm.word_cache import WordCache
-from trendspark.sources.locations import Location
+from trendspark.sources.locations import Location, scratch_folder
 
 MANIFEST = "manifest.parquet"
 

@@ -17,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.llm.runtime import scratch_folder, ship_library, store, write_table
-from trendspark.sources.locations import fresh_folder
+from trendspark.llm.runtime import ship_library, store, write_table
+from trendspark.sources.locations import fresh_folder, scratch_folder
 
 RESULT = "query_id long, rank int, vec_id long, score long"
 

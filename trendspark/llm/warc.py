@@ -25,18 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trendspark.llm.arrays import portions
-from trendspark.llm.runtime import (
-    create_file,
-    open_file,
-    scratch_folder,
-    ship_library,
-    store_counted,
-    unused_folder,
-    write_table,
-)
+from trendspark.llm.runtime import create_file, open_file, ship_library, store_counted, unused_folder, write_table
 from trendspark.llm.warc_records import DamagedArchive, gzip_member, page_record, read_member, rewrite_as_members
 from trendspark.operators.joins import broadcast_if_small
-from trendspark.sources.locations import Location
+from trendspark.sources.locations import Location, scratch_folder
 
 MANIFEST = "manifest.parquet"
 INDEX_ENDING = ".index.jsonl"
