@@ -31,15 +31,16 @@ from trendspark.llm.arrays import (
     ranges,
     substrings,
 )
-from trendspark.llm.documents import document_key, text_bytes
+from trendspark.llm.documents import text_bytes
 from trendspark.llm.runtime import ship_library, store
 from trendspark.llm.suffix_sort import MAX_WINDOWS, find_anchors, sort_suffixes
 from trendspark.sources.locations import Location, scratch_folder
 
+_PIECE = "key binary, start long"
 _SORT_BYTES = 1 << 20
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_suffixes: int = 250_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_suffixes: int = 125_000) -> DataFrame:
     """Cut out of each text all bytes covered by a string of ``min_bytes`` that also starts anywhere else.
 
     Every occurrence goes, the first too. Occurrences may overlap and lie in one document, but none crosses the end
@@ -53,35 +54,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_suffixes: int =
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     ship_library(docs.sparkSession)
-    texts = docs.select(document_key().alias("key"), text_bytes().alias("bytes"))
+    # A text is known by half of its SHA-256, so that its copies, however many, travel and are sorted as one.
+    key = F.substring(F.unhex(F.sha2(text_bytes(), 256)), 1, 16)
+    texts = docs.select("doc_id", key.alias("key"), text_bytes().alias("bytes"))
     with scratch_folder(docs.sparkSession) as scratch:
-        pieces = texts.withColumn("start", F.lit(0).cast("long"))
+        pieces = texts.select("key", F.lit(0).cast("long").alias("start"), "bytes")
         found = _sort_round(pieces, min_bytes, max(min_bytes // 4, 1), bucket_suffixes, scratch)
         unsettled = found.where(F.col("bytes").isNotNull()).drop("end")
         if not unsettled.isEmpty():
             found = found.union(_sort_round(unsettled, min_bytes, min_bytes, None, scratch))
         repeated = found.where(F.col("bytes").isNull())
         spans = store(repeated.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (
-        texts.join(spans, "key", "left")
-        .select("key.doc_id", "bytes", "spans")
-        .mapInArrow(
-            _cut_out,
-            f"doc_id {_type(docs, 'doc_id')}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
-        )
-    )
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    result = f"doc_id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    return texts.join(spans, "key", "left").drop("key").mapInArrow(_cut_out, result)
 
 
 def _sort_round(pieces: DataFrame, window: int, anchor: int, slice_size: int | None, scratch: Location) -> DataFrame:
-    """Sort the suffixes of pieces of text, each given by the ``key`` of its document, its ``start`` and its ``bytes``.
+    """Sort the suffixes of pieces of text, each given by the ``key`` of its text, its ``start`` and its ``bytes``.
 
     Rows without ``bytes`` in the result are repeated spans. Those with them are the pieces for another round.
     """
-    key = f"key {_type(pieces, 'key')}"
-    segments = pieces.mapInArrow(
-        partial(_segments, window, anchor), f"{key}, start long, anchor long, offset long, n long, n_anchors long"
-    )
-    segments = store(segments, scratch)
+    cut_up = partial(_segments, window, anchor)
+    segments = store(pieces.mapInArrow(cut_up, f"{_PIECE}, anchor long, offset long, n long, n_anchors long"), scratch)
     n_slices = F.ceil(F.sum("n") / slice_size) if slice_size else F.lit(1).cast("long")
     buckets = segments.groupBy("anchor").agg(F.sum("n_anchors").alias("n_anchors"), n_slices.alias("n_slices"))
     # Stored, so that Spark is free to split the join on a frequent anchor.
@@ -91,25 +86,18 @@ def _sort_round(pieces: DataFrame, window: int, anchor: int, slice_size: int | N
         .groupBy("key", "start")
         .agg(F.collect_set(F.struct("anchor", "n_slices", "offset", "n")).alias("segments"))
     )
-    texts = (
+    # Copies of a text may be cut differently. Of their pieces with one start, the greatest is the longest.
+    found = (
         pieces.groupBy("key", "start")
-        .agg(F.any_value("bytes").alias("bytes"), F.count("*").alias("copies"))
+        .agg(F.max("bytes").alias("bytes"), F.count("*").alias("copies"))
         .join(store(wanted, scratch), ["key", "start"])
-        .mapInArrow(
-            partial(_segment_texts, window), f"{key}, start long, copies long, anchor long, n_slices long, bytes binary"
-        )
-    )
-    in_buckets = (
-        texts.withColumn("slice", F.pmod(F.xxhash64("key", "start"), "n_slices"))
+        .mapInArrow(partial(_segment_texts, window), f"{_PIECE}, copies long, anchor long, n_slices long, bytes binary")
+        .withColumn("slice", F.pmod(F.xxhash64("key", "start"), "n_slices"))
         .repartition("anchor", "slice")
         .sortWithinPartitions("anchor", "slice")
+        .mapInArrow(partial(_sort_buckets, window, anchor), f"{_PIECE}, end long, bytes binary")
     )
-    sort = partial(_sort_buckets, window, anchor)
-    return store(in_buckets.mapInArrow(sort, f"{key}, start long, end long, bytes binary"), scratch)
-
-
-def _type(rows: DataFrame, column: str) -> str:
-    return rows.select(column).dtypes[0][1]
+    return store(found, scratch)
 
 
 def _segments(window: int, anchor: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +190,8 @@ def _sort_buckets(window: int, anchor: int, batches: Iterator[pa.RecordBatch]) -
             stands_for_class = np.zeros(len(data), bool)
             stands_for_class[np.minimum.reduceat(order, classes)] = True
             text, start, end = _covered(stands_for_class & np.repeat(is_crowded, lengths), offsets, window)
-            yield _spans(rows, row_of_text[text], start, end, substrings(data, offsets[text] + start, offsets[text] + end))
+            pieces = substrings(data, offsets[text] + start, offsets[text] + end)
+            yield _spans(rows, row_of_text[text], start, end, pieces)
 
 
 def _bucket_names(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
