@@ -4,6 +4,7 @@ Cut a fingerprint into blocks. Two fingerprints that differ in at most d bits di
 equal on all the others. Joining on each choice of those others finds every close pair without trying all pairs.
 """
 
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -59,29 +60,29 @@ def drop_near_duplicates(
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int, scratch: Location) -> DataFrame:
-    """The pairs ``a < b`` of distinct values of ``fingerprint`` that differ in at most ``max_distance`` bits.
+    """Among distinct values of ``fingerprint``, the pairs ``a < b`` that differ in at most ``max_distance`` bits.
 
     A bucket holds the fingerprints that are equal outside some ``free`` bits. A bucket of more than ``bucket_size``
     is not joined with itself. Its free bits are cut into blocks again, by the same argument, until all are small.
     """
     # With no more free bits than the distance, a bucket cannot be divided, and it has at most this many members.
-    bucket_size = max(bucket_size, 2**max_distance)
+    is_small = F.col("count") <= max(bucket_size, 2**max_distance)
     crowded = fingerprints.select("fingerprint", F.lit(_ALL_BITS).cast("long").alias("free"))
-    masks, pairs = [_ALL_BITS], None
+    masks, pairs = [_ALL_BITS], []
     while masks:
         finer = F.map_from_arrays(_longs(masks), F.array(*[_longs(_block_choices(m, max_distance)) for m in masks]))
-        members = crowded.distinct().select("fingerprint", F.explode(finer[F.col("free")]).alias("free"))
+        members = crowded.select("fingerprint", F.explode(finer[F.col("free")]).alias("free"))
         members = members.withColumn("fixed", F.col("fingerprint").bitwiseAND(F.bitwise_not("free")))
-        if pairs is not None:
-            # Different buckets may have a part in common.
+        if pairs:
+            # Different crowded buckets may have a part in common.
             members = store(members.distinct(), scratch)
-        buckets = store(members.groupBy("free", "fixed").count().where(F.col("count") > 1), scratch)
-        is_small = F.col("count") <= bucket_size
-        found = _join_within_buckets(members.join(buckets.where(is_small), ["free", "fixed"]), max_distance)
-        pairs = found if pairs is None else pairs.union(found)
-        crowded = members.join(buckets.where(~is_small), ["free", "fixed"]).select("fingerprint", "free")
-        masks = [row.free for row in buckets.where(~is_small).select("free").distinct().collect()]
-    return pairs.distinct()
+        # Stored, so that Spark is free to split the join on a crowded bucket.
+        sizes = store(members.groupBy("fixed", "free").count().where(F.col("count") > 1), scratch)
+        members = store(members.join(sizes, ["fixed", "free"]), scratch)
+        pairs.append(_join_within_buckets(members.where(is_small), max_distance))
+        crowded = members.where(~is_small)
+        masks = [row.free for row in crowded.select("free").distinct().collect()]
+    return reduce(DataFrame.union, pairs).distinct()
 
 
 def _fingerprint_of(text: bytes, shingle_words: int) -> int:
@@ -128,4 +129,4 @@ def _longs(values: list[int]) -> Column:
 def _join_within_buckets(members: DataFrame, max_distance: int) -> DataFrame:
     one, other = (members.select("free", "fixed", F.col("fingerprint").alias(name)) for name in "ab")
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return one.join(other, ["free", "fixed"]).where((F.col("a") < F.col("b")) & (distance <= max_distance))["a", "b"]
+    return one.join(other, ["fixed", "free"]).where((F.col("a") < F.col("b")) & (distance <= max_distance))["a", "b"]
