@@ -25,7 +25,7 @@ def test_documents_and_wide_summaries_are_stored_in_drawing_order(spark, odd_dat
         assert list(panels) == sorted(panels) and len(panels) == len(documents)
         for document in documents:
             drawn = [(entry["geo_value"] != "US", entry["reference_date"]) for entry in document["rt"]]
-            shaded, counted = ([entry["reference_date"] for entry in document[name]] for name in ("intervals", "visits"))
+            shaded, counted = ([day["reference_date"] for day in document[name]] for name in ("intervals", "visits"))
             assert drawn == sorted(drawn) and shaded == sorted(shaded) and counted == sorted(counted)
         national, local = ({day["reference_date"] for day in panels[place]["visits"]} for place in ("US", "AA"))
         assert local and local <= national

@@ -78,7 +78,8 @@ def test_only_selected_files_shape_the_table_however_many_there_are(store, merge
     assert merge(strict=True, files_per_part=files_per_part) == []
     merged = read_output(release.samples)
     assert "superseded" not in merged.columns
-    assert {pq.read_schema(part).field("time").type for part in Path(release.samples.uri).glob("part-*")} == {pa.int64()}
+    parts = Path(release.samples.uri).glob("part-*")
+    assert {pq.read_schema(part).field("time").type for part in parts} == {pa.int64()}
     tasks = [("first", "CC", 4), ("first", "DD", 4), ("rerun", "AA", 4), ("rerun", "BB", 4)]
     assert_same_rows(merged.groupBy("job_id", "task_id").count(), tasks)
 

@@ -85,7 +85,7 @@ def test_a_production_release_publishes_everything_and_then_the_index(build, roo
     panels = read_report_table(release.report, "panels", ["Influenza"])
     assert rows_of(panels, "geo_value", "n_rt_rows", "n_observed_days") == [("AA", 8, 3), ("BB", 8, 3), ("US", 4, 3)]
     drawn = rows_of(read_report_table(release.report, "rt_panels", ["Influenza"]), "panel_geo", "geo_value")
-    assert [pair for pair, _ in groupby(drawn)] == [("AA", "US"), ("AA", "AA"), ("BB", "US"), ("BB", "BB"), ("US", "US")]
+    assert [":".join(pair) for pair, _ in groupby(drawn)] == ["AA:US", "AA:AA", "BB:US", "BB:BB", "US:US"]
     for name in REPORT_TABLES:
         published = rows_of(read_report_table(release.report, name))
         assert published

@@ -140,7 +140,7 @@ def task_output_completeness():
         "complete": (2, 3, 4, 5),
     }
     names = ["task_metadata", "task_samples", "task_summaries", "task_diagnostics"]
-    tables = {name: [task(status) for status in counts for _ in range(counts[status][n])] for n, name in enumerate(names)}
+    tables = {name: [task(case) for case in counts for _ in range(counts[case][n])] for n, name in enumerate(names)}
     return tables, [("29", status, *numbers, status) for status, numbers in counts.items()]
 
 
@@ -254,7 +254,8 @@ def rt_revisions_between_releases():
 def national_lead_lag():
     # Ten days of a place fit into the nation's eleven in two ways: in step with its zigzag and against it.
     summaries = [summary(US, on, 1 + on % 2, width=0.5) for on in range(3, 14)]
-    summaries += [summary(run, on, 1 + swing * (on % 2), width=0.5) for run, swing in [(AA, 3), (BB, 0)] for on in range(1, 11)]
+    summaries += [summary(AA, on, 1 + 3 * (on % 2), width=0.5) for on in range(1, 11)]
+    summaries += [summary(BB, on, 1, width=0.5) for on in range(1, 11)]
     expected = [("AA", FLU, 2, 10, 1.0), ("AA", FLU, 3, 10, -1.0), ("BB", FLU, 2, 10, None), ("BB", FLU, 3, 10, None)]
     return {"task_metadata": [AA, BB, US], "task_summaries": summaries}, expected
 
@@ -262,9 +263,10 @@ def national_lead_lag():
 @example
 def snapshot_change_feed():
     visits = [visit(22, 1, 4, disease="COVID-19/Omicron"), visit(29, 1, 4, disease="COVID-19")]
-    visits += [visit(22, 2, 3), visit(29, 2, 3), visit(29, 2, 3), visit(29, 3, None), visit(22, -27, 7), visit(22, -28, 7)]
+    visits += [visit(22, 2, 3), *[visit(29, 2, 3)] * 2, visit(29, 3, None), visit(22, -27, 7), visit(22, -28, 7)]
     changes = [(2, "revised", 3, 6), (3, "added", None, 0), (-27, "removed", 7, None)]
-    return {"visit_snapshots": visits}, [(day(29), 1, "AA", FLU, "count_ed_visits", day(on), *rest) for on, *rest in changes]
+    expected = [(day(29), 1, "AA", FLU, "count_ed_visits", day(on), *rest) for on, *rest in changes]
+    return {"visit_snapshots": visits}, expected
 
 
 @example
@@ -279,7 +281,8 @@ def snapshot_flaw_counts():
 @example
 def revision_top_facilities():
     visits = [visit(22, 20, 2, facility=9), visit(29, 21, 2, facility=9), visit(29, 22, 99, facility=9)]
-    visits += [visit(29, 10, 2, facility=number) for number in (3, 1, 2)] + [visit(known, 10, 50, 4) for known in (22, 29)]
+    visits += [visit(29, 10, 2, facility=number) for number in (3, 1, 2)]
+    visits += [visit(known_on, 10, 50, facility=4) for known_on in (22, 29)]
     ranking = [(1, 9, 0, 4, 0.4), (2, 1, 2, 2, 0.2), (3, 2, 2, 2, 0.2)]
     return {"visit_snapshots": visits}, [(*THIS_AA, *row) for row in ranking]
 
@@ -307,7 +310,7 @@ def facility_dropouts():
 @example
 def count_spike_flags():
     # Five above a flat baseline is within bounds, and six neighbours are too few.
-    series = {"AA": [10] * 7 + [16], "BB": [10] * 7 + [15], "CC": [10] * 6 + [99], "DD": [0, 20, 22, 24, 26, 28, 30, 32]}
+    series = {"AA": [10] * 7 + [16], "BB": [10] * 7 + [15], "CC": [10] * 6 + [99], "DD": [0, *range(20, 34, 2)]}
     visits = [visit(29, on, n, geo_value=place) for place, counts in series.items() for on, n in enumerate(counts, 1)]
     return {"visit_snapshots": visits}, [
         (*THIS_AA, day(8), 16, 10.0, 0.0, "spike"),
@@ -356,7 +359,7 @@ def nowcast_interval_scores():
 def regional_nowcast_from_draws():
     tables = {
         "task_metadata": [AA, BB],
-        "task_samples": draws(AA, 1, 1.0, 2.0, 99.0, variable=NOWCAST) + draws(BB, 1, 9.0, 48.0, None, variable=NOWCAST),
+        "task_samples": draws(AA, 1, 1, 2, 99, variable=NOWCAST) + draws(BB, 1, 9, 48, None, variable=NOWCAST),
         "map_shapes": [shape(1, "AA", "R"), shape(2, "AA", "R"), shape(3, "BB", "R"), shape(4, "BB")],
     }
     return tables, [(day(29), FLU, "R", day(1), 2, 2, 30.0, 11.0, 49.0)]
@@ -372,7 +375,8 @@ def probability_above_national():
 @example
 def sustained_growth_probability():
     # Eighty days are more than one block, so some weeks span two. The second curve touches 1, and the third has a gap.
-    samples = [row for on in range(1, 81) for row in draws(AA, on, 2.0, 1.0 if on == 20 else 0.5, None if on == 50 else 2.0)]
+    curves = {on: [2.0, 1.0 if on == 20 else 0.5, None if on == 50 else 2.0] for on in range(1, 81)}
+    samples = [row for on in curves for row in draws(AA, on, *curves[on])]
     special = {**dict.fromkeys(range(20, 27), (3, 2 / 3, 0.0)), **dict.fromkeys(range(50, 57), (2, 0.5, 0.5))}
     expected = [(*THIS_AA, day(on), *special.get(on, (3, 2 / 3, 1 / 3))) for on in range(7, 81)]
     return {"task_metadata": [AA], "task_samples": samples}, expected
@@ -390,7 +394,8 @@ def peak_day_distribution():
 def chain_convergence():
     chains = {1: [[1.0, 3.0], [5.0, 7.0], [99.0, math.nan]], 2: [[0.1] * 3, [0.7] * 3], 3: [[1.0, 2.0], [3.0]]}
     samples = [row for on in chains for n, values in enumerate(chains[on]) for row in draws(AA, on, *values, chain=n)]
-    return {"task_samples": samples}, [("29", "AA", day(1), 2, 4, math.sqrt(1 / 2 + 8 / 2)), ("29", "AA", day(2), 2, 6, None)]
+    r_hat = math.sqrt(1 / 2 + 8 / 2)
+    return {"task_samples": samples}, [("29", "AA", day(1), 2, 4, r_hat), ("29", "AA", day(2), 2, 6, None)]
 
 
 @example

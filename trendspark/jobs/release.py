@@ -248,7 +248,8 @@ def release_inventory(release: ReleaseFolder) -> DataFrame:
 def describe_release(outcome: ReleaseOutcome, release_date: date) -> DataFrame:
     """Each published run with its row counts and daily ``p_growing``, and the run date that the build indexed."""
     release = outcome.release
-    runs = _read_if_published(release.metadata, {**dict.fromkeys([*TASK_KEY, "model"], "string"), "run_at": "timestamp"})
+    run_columns = {**dict.fromkeys([*TASK_KEY, "model"], "string"), "run_at": "timestamp"}
+    runs = _read_if_published(release.metadata, run_columns)
     indexed = F.lit(None).cast("date")
     if outcome.index_version is not None:
         index = IndexFiles(release.root).read(outcome.index_version)

@@ -23,7 +23,11 @@ ENTRY = {
     "time": "int",
     **dict.fromkeys(["_width", "value", "_lower", "_upper"], "double"),
 }
-VISIT_DAY = {"reference_date": "date", CURRENT: "bigint", PREVIOUS: "bigint", **dict.fromkeys(COUNT_VARIABLES, "double")}
+VISIT_DAY = {
+    "reference_date": "date",
+    **dict.fromkeys([CURRENT, PREVIOUS], "bigint"),
+    **dict.fromkeys(COUNT_VARIABLES, "double"),
+}
 _LISTS = {"rt": ENTRY, "intervals": ENTRY, "visits": VISIT_DAY}
 
 DOCUMENT_COLUMNS = {

@@ -120,11 +120,12 @@ def with_json_fields(documents: DataFrame) -> DataFrame:
         return F.struct(entry["key"].alias("key"), index.alias("index"), entry.alias("entry"))
 
     in_order = F.zip_with(F.map_entries(F.get(objects, 0)), F.map_values(spelled), with_spelling)
+    by_name = F.sort_array(F.transform(in_order, numbered))
     last_per_name = F.filter(entries, lambda entry, index: ~entry["key"].eqNullSafe(F.get(entries, index + 1)["key"]))
     return (
         documents.withColumn("_objects", F.from_json(sealed, "array<map<string, string>>", _STRICT_JSON))
         # A one-row generator keeps Spark from copying the sort into the lookup of each entry's neighbour.
-        .withColumn("_entries", F.explode(F.array(F.when(is_one_object, F.sort_array(F.transform(in_order, numbered))))))
+        .withColumn("_entries", F.explode(F.array(F.when(is_one_object, by_name))))
         .withColumn("fields", F.map_from_entries(last_per_name["entry"]))
         .drop("_objects", "_entries")
     )

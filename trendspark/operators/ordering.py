@@ -106,7 +106,8 @@ def rank_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], owner:
     )
     # The checkpoint pins the ranges, since their sums are read twice.
     partial = materialize(partial)
-    ranges = _accumulate(partial.groupBy(*range_keys).agg(F.sum("weight").alias("weight")), keys, ["_range"], ["weight"])
+    weights = partial.groupBy(*range_keys).agg(F.sum("weight").alias("weight"))
+    ranges = _accumulate(weights, keys, ["_range"], ["weight"])
     offsets = ranges.select(*range_keys, (F.col("weight_through") - F.col("weight")).alias("_before"), "weight_total")
     return (
         join_null_safe(partial, offsets, range_keys)

@@ -79,7 +79,8 @@ class WeekTables(Tables):
 
 def production_request(week: ReleaseWeek, **options: bool) -> ReleaseRequest:
     """The request for a week's production release."""
-    return ReleaseRequest(week.release_name, week.window, week.production_date, overwrite=True, production=True, **options)
+    flags = {"overwrite": True, "production": True, **options}
+    return ReleaseRequest(week.release_name, week.window, week.production_date, **flags)
 
 
 def indexed_root(tables: Tables, output_root: str | None = None) -> Location:

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The library works with any session and never changes the settings of one that it is given.
+The library works with any session and leaves the settings of one that it is given as they were.
 """
 
 from collections.abc import Mapping

@@ -89,6 +89,14 @@ class Location:
         """Create an empty file, with its folders, unless it exists."""
         self._file_system.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, with its folders."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that does not exist yet."""
         if target.exists():
