@@ -24,7 +24,7 @@ ODD_ROWS = [
     (902, ""),
     (903, " \t\r\n\x0b\x0c "),
     (904, "One"),
-    (905, "a\x00b   c \nİSTANBUL  it's \n\n 42　 x"),
+    (905, "a\x00b   c\u2028\nİSTANBUL  it's \n\n 42\u3000 x"),
     (None, prose(906, 60)),
     (907, prose(907, 60)),
     (907, prose(907, 60)),
@@ -41,5 +41,6 @@ def sample_rows(table: str, *columns: str, size: str = "sf0.01") -> list[tuple]:
 
 
 # Texts made of what tokenizers treat specially: kinds of white space, contractions, digits and a special token.
-_TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 ᠎ ​ 　", *"' 's 'll a The 7 ٣ ! é à ß 語 😀".split()]
+_BLANKS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u200b\u2028\u3000"
+_TRICKY_PARTS = [*_BLANKS, *"' 's 'll a The 7 ٣ ! . , é à ß 語 😀".split()]
 TRICKY_TEXTS = st.lists(st.sampled_from([*_TRICKY_PARTS, " ", " ", "<|endoftext|>"]), max_size=30).map("".join)

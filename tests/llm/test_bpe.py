@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCS, ODD_ROWS, TRICKY_TEXTS, prose, sample_rows
+from tests.llm.corpus import ODD_ROWS, TRICKY_TEXTS, prose, sample_rows
 from tests.support import assert_same_rows, rows_of
 from trendspark.llm import bpe
 from trendspark.llm.queries import RANKS, bpe_round_trip, vocabulary_file

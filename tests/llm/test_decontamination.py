@@ -40,9 +40,11 @@ def brute_force(rows, items, window):
 def test_sample_and_odd_documents_match_brute_force(spark, corpus_folder):
     item = prose(1, 14).split()
     items = sample_rows("benchmark", "item_id", "text")
-    items += [(100, " ".join(item)), (99, " ".join(item[2:])), (101, "ONE"), (102, None), (103, "?!"), (None, "it's 42　")]
+    items += [(100, " ".join(item)), (99, " ".join(item[2:])), (101, "ONE"), (102, None), (103, "?!")]
+    items += [(None, "it's 42\u3000")]
     rows = sample_rows("documents", "doc_id", "text") + ODD_ROWS
-    rows += [(2000, "_".join(item)), (2001, " ".join(item[:9])), (2002, " ".join(item[9:])), (2003, ", ".join(item[:10]))]
+    rows += [(2000, "_".join(item)), (2001, " ".join(item[:9])), (2002, " ".join(item[9:]))]
+    rows += [(2003, ", ".join(item[:10]))]
     expected = [
         (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
         for doc_id, n_words, n_hit, ids in brute_force(rows, items, 10)
@@ -59,7 +61,8 @@ def test_a_benchmark_too_large_for_one_pass_gives_the_same(table):
 
 
 def test_only_contaminated_rows_are_dropped(table):
-    docs = table(f"{DOCS}, contamination string", (1, "the Short-item here", "a"), (2, "short items", "b"), (3, None, "c"))
+    rows = [(1, "the Short-item here", "a"), (2, "short items", "b"), (3, None, "c")]
+    docs = table(f"{DOCS}, contamination string", *rows)
     assert_same_rows(drop_contaminated(docs, table(ITEMS, (1, "short item"))), docs.where("doc_id > 1"))
     assert_same_rows(drop_contaminated(docs, table(ITEMS)), docs)
 

@@ -70,7 +70,8 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(table):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     cosine = sum(weight * vector(templates["A"]).get(term, 0) for term, weight in vector(notice).items())
-    scanned = scan_licenses(table(FILES, (1, "r", "f", notice, None)), table("license string, text string", *templates.items()))
+    own_templates = table("license string, text string", *templates.items())
+    scanned = scan_licenses(table(FILES, (1, "r", "f", notice, None)), own_templates)
     assert_same_rows(scanned["license", "similarity"], [("A", round(cosine, 6))])
 
 

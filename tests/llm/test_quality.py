@@ -20,7 +20,7 @@ def test_held_out_documents_are_classified_well(spark):
     assert len(scores) == len(sample_rows("documents", "doc_id"))
     assert all(held == is_held_out(n) and predicted == (score >= 0.5) for n, (held, score, predicted) in scores.items())
     for label in (0, 1):
-        held_out = [n for n, quality in sample_rows("labels", "doc_id", "quality") if is_held_out(n) and quality == label]
+        held_out = [n for n, given in sample_rows("labels", "doc_id", "quality") if is_held_out(n) and given == label]
         assert np.mean([scores[n][2] == label for n in held_out]) >= 0.9
 
 

@@ -33,7 +33,8 @@ def test_sample_and_odd_documents_match_brute_force(spark, corpus_folder):
     rows = sample_rows("documents", "doc_id", "text", size="sf0.001") + ODD_ROWS
     rows += [(1001, f"<{edge[:200]}>{edge[200:399]}"), (1002, f"({edge[:200]}){edge[200:399]}")]
     rows += [(1003, edge[400:550]), (1004, edge[550:]), (1005, edge[400:])]
-    rows += [(1006, "x" * 200), (1007, "y" * 201), (1008, "abcdefg" * 20_000), (1009, prose(910, 30_000)[50_000:90_000])]
+    rows += [(1006, "x" * 200), (1007, "y" * 201), (1008, "abcdefg" * 20_000)]
+    rows += [(1009, prose(910, 30_000)[50_000:90_000])]
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 200)
@@ -43,9 +44,11 @@ def test_sample_and_odd_documents_match_brute_force(spark, corpus_folder):
 
 @pytest.mark.parametrize("window", [1, 16])
 def test_crowded_buckets_are_sliced_without_losing_a_repeat(table, configure, window):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 70})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
     chance = random.Random(5)
     rows = [(n, "".join(chance.choices("ab", k=chance.randint(0, 80))) + chr(200 + n)) for n in range(150)]
+    rows += rows[:5] * 3
     docs = table(f"{DOCS}, key string, start string", *[(*row, "clash", "clash") for row in rows])
     assert_same_rows(remove_repeats(docs, min_bytes=window, bucket_suffixes=40), brute_force(rows, window))
 

@@ -1,8 +1,6 @@
 import math
 import random
 
-import pytest
-
 from tests.llm.corpus import sample_rows
 from tests.support import assert_same_rows, data_folder, rows_of
 from trendspark.llm.queries import nearest_embeddings
@@ -30,7 +28,7 @@ def test_ties_repeats_and_uneven_lengths_over_several_blocks_and_passes(spark):
     vectors += [(n, [3, 3, 3]) for n in range(100, 140)] + [(100, [3, 3, 3]), (7, [-1, 2, 0, 0, 9])]
     queries = [*vectors[::9], (100, [3, 3, 3]), (100, [3, 3, 3])]
     unusable = [(None, [9, 9]), (200, None)]
-    tables = [spark.createDataFrame(rows + unusable, VECTORS).selectExpr("*", "1 as block") for rows in (queries, vectors)]
+    tables = [spark.createDataFrame(rows + unusable, VECTORS).selectExpr("*", "1 block") for rows in (queries, vectors)]
     assert_same_rows(top_k(*tables, k=4, block_size=8, bins=6), brute_force(queries, vectors, 4))
 
 

@@ -15,7 +15,8 @@ from trendspark.settings import BROADCAST_ROWS
 # Records made up for the test, as another crawler might write them. The second holds what looks like a record.
 FOREIGN = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length:\r\n 0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: x:y\r\nContent-Length: 15\r\n\r\n\xff\r\n\r\nWARC/1.0\r\n\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: x:y\r\nContent-Length: 15\r\n\r\n"
+    b"\xff\r\n\r\nWARC/1.0\r\n\r\n\r\n",
 ]
 
 

@@ -116,7 +116,8 @@ def _search(index: Broadcast, texts: pa.Array, earlier: pa.StructArray | None =
             item_ids[row].add(item_id)
     spans, n_hit = flagged_spans(is_hit, offsets)
     listed = pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string()))
-    return pa.StructArray.from_arrays([np.diff(offsets), n_hit, spans, listed], ["n_words", "n_hit", "spans", "item_ids"])
+    finding = {"n_words": np.diff(offsets), "n_hit": n_hit, "spans": spans, "item_ids": listed}
+    return pa.record_batch(finding).to_struct_array()
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

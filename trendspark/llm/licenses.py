@@ -144,12 +144,13 @@ def _best_matches(wordings: DataFrame, templates: DataFrame, min_similarity: flo
     # Rounding keeps the order in which sums were added from deciding a tie.
     similarity = F.round(F.col("product") / F.col("norm") / F.col("template_norm"), 6)
     evidence = F.round(F.col("similarity") * F.col("template_norm"), 4).alias("evidence")
+    closest = F.min_by(F.struct("license", "similarity", evidence), F.struct(-F.col("similarity"), "license"))
     best_per_passage = (
         products.join(norms, ["wording", "passage"])
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= min_similarity)
         .groupBy("wording", "passage")
-        .agg(F.min_by(F.struct("license", "similarity", evidence), F.struct(-F.col("similarity"), "license")).alias("m"))
+        .agg(closest.alias("m"))
     )
     best = F.min_by("m", F.struct(-F.col("m.evidence"), "m.license", -F.col("m.similarity")))
     return best_per_passage.groupBy("wording").agg(best.alias("m")).select("wording", "m.*")

@@ -8,7 +8,7 @@ those matter, so the array is built in independent buckets:
 2. An anchor that occurs once has nothing to be sorted against. Counting anchors first keeps most text out of the sort.
 3. Tasks mergesort the suffixes of each bucket by hash comparisons and verify the order on the bytes (``suffix_sort``).
 4. A crowded bucket is sorted in slices. Each slice passes on one suffix per distinct window, and these meet in a
-   second round in which the whole window is the anchor.
+   second pass in which the whole window is the anchor.
 """
 
 from collections.abc import Iterator
@@ -59,10 +59,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_suffixes: int =
     texts = docs.select("doc_id", key.alias("key"), text_bytes().alias("bytes"))
     with scratch_folder(docs.sparkSession) as scratch:
         pieces = texts.select("key", F.lit(0).cast("long").alias("start"), "bytes")
-        found = _sort_round(pieces, min_bytes, max(min_bytes // 4, 1), bucket_suffixes, scratch)
+        found = _sort_pass(pieces, min_bytes, max(min_bytes // 4, 1), bucket_suffixes, scratch)
         unsettled = found.where(F.col("bytes").isNotNull()).drop("end")
         if not unsettled.isEmpty():
-            found = found.union(_sort_round(unsettled, min_bytes, min_bytes, None, scratch))
+            found = found.union(_sort_pass(unsettled, min_bytes, min_bytes, None, scratch))
         repeated = found.where(F.col("bytes").isNull())
         spans = store(repeated.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -70,10 +70,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_suffixes: int =
     return texts.join(spans, "key", "left").drop("key").mapInArrow(_cut_out, result)
 
 
-def _sort_round(pieces: DataFrame, window: int, anchor: int, slice_size: int | None, scratch: Location) -> DataFrame:
+def _sort_pass(pieces: DataFrame, window: int, anchor: int, slice_size: int | None, scratch: Location) -> DataFrame:
     """Sort the suffixes of pieces of text, each given by the ``key`` of its text, its ``start`` and its ``bytes``.
 
-    Rows without ``bytes`` in the result are repeated spans. Those with them are the pieces for another round.
+    Rows without ``bytes`` in the result are repeated spans. Those with them are the pieces for another pass.
     """
     cut_up = partial(_segments, window, anchor)
     segments = store(pieces.mapInArrow(cut_up, f"{_PIECE}, anchor long, offset long, n long, n_anchors long"), scratch)

@@ -28,13 +28,12 @@ def ship_library(spark: SparkSession) -> None:
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
         return
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    uri = f"{fresh_folder(spark, package.name).absolute}.zip"
-    with create_file(uri) as file:
-        file.write(content.getvalue())
-    spark.sparkContext.addPyFile(uri)
+    file = fresh_folder(spark, "library") / f"{package.name}-{uuid.uuid4().hex}.zip"
+    file.write_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(file.absolute)
     _supplied_contexts.add(spark.sparkContext)
 
 
