@@ -26,8 +26,8 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Copies of ranges of ``data``, which may overlap."""
-    text = data.tobytes()
-    return pa.array([text[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+    text = memoryview(data)
+    return pa.array([text[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
@@ -77,10 +77,15 @@ def flags_of(spans: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
     return flags
 
 
-def portions(values: pa.Array, size: int = WORK_BYTES) -> Iterator[slice]:
-    """Consecutive slices of a binary or list column, each with ``size`` elements plus at most one more value."""
+def portions(values: pa.Array) -> Iterator[slice]:
+    """Consecutive slices of a binary or list column that are small enough to work on at once."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    number = offsets_of(lengths.fill_null(0).to_numpy())[:-1] // size
-    bounds = [*np.flatnonzero(np.diff(number, prepend=-1)).tolist(), len(values)]
+    return portions_of(lengths.fill_null(0).to_numpy())
+
+
+def portions_of(lengths: np.ndarray) -> Iterator[slice]:
+    """Consecutive slices of items, whose lengths add up to :data:`WORK_BYTES` plus at most one more item."""
+    number = offsets_of(lengths)[:-1] // WORK_BYTES
+    bounds = [*np.flatnonzero(np.diff(number, prepend=-1)).tolist(), len(lengths)]
     return map(slice, bounds, bounds[1:])

@@ -28,6 +28,7 @@ from trendspark.llm.arrays import (
     offsets_of,
     parents,
     portions,
+    portions_of,
     ranges,
     substrings,
 )
@@ -128,21 +129,21 @@ def _anchors_by_block(data: np.ndarray, window: int, anchor: int) -> Iterator[tu
 
 
 def _segment_texts(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each wanted segment the bytes of its windows."""
+    """Give each wanted segment the bytes of its windows, in small batches however long a text is."""
     for batch in batches:
-        for rows in (batch[part] for part in portions(batch["bytes"])):
-            data, offsets = flat(rows["bytes"])
-            row = parents(rows["segments"])
-            anchors, n_slices, offset, n = (field.to_numpy() for field in rows["segments"].flatten().flatten())
-            starts = offsets[row] + offset
+        data, offsets = flat(batch["bytes"])
+        rows = parents(batch["segments"])
+        anchors, n_slices, offset, n = (field.to_numpy() for field in batch["segments"].flatten().flatten())
+        starts, lengths = offsets[rows] + offset, n + window - 1
+        for part in portions_of(lengths):
             yield pa.record_batch(
                 {
-                    "key": rows["key"].take(row),
-                    "start": rows["start"].to_numpy()[row] + offset,
-                    "copies": rows["copies"].take(row),
-                    "anchor": anchors,
-                    "n_slices": n_slices,
-                    "bytes": substrings(data, starts, starts + n + window - 1),
+                    "key": batch["key"].take(rows[part]),
+                    "start": batch["start"].to_numpy()[rows[part]] + offset[part],
+                    "copies": batch["copies"].take(rows[part]),
+                    "anchor": anchors[part],
+                    "n_slices": n_slices[part],
+                    "bytes": substrings(data, starts[part], starts[part] + lengths[part]),
                 }
             )
 

@@ -5,7 +5,7 @@ equal on all the others. Joining on each choice of those others finds every clos
 """
 
 from functools import reduce
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from trendspark.sources.locations import Location, scratch_folder
 
 _SEED = 42
 _ALL_BITS = -1
+_SHINGLES_AT_ONCE = 1 << 14
 
 
 def fingerprint(spark: SparkSession, shingle_words: int = 3) -> Column:
@@ -88,9 +89,12 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int, sc
 def _fingerprint_of(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*[words[start:] for start in range(min(shingle_words, len(words)))]))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), ">u8")):
+        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(some)
+    return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> DataFrame:

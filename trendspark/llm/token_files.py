@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trendspark.llm.arrays import as_bytes, offsets_of, portions
+from trendspark.llm.arrays import as_bytes, offsets_of, portions, portions_of
 from trendspark.llm.documents import text_bytes
 from trendspark.llm.runtime import create_file, open_file, ship_library, store, unused_folder, write_table
 from trendspark.llm.token_ids import ID_TYPE, ids_column, ids_type
@@ -27,7 +27,6 @@ from trendspark.sources.locations import Location, scratch_folder
 
 MANIFEST = "manifest.parquet"
 
-_IDS_PER_BATCH = 1 << 20
 _WORDS_PER_CALL = 256
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -102,14 +101,13 @@ def _read_shards(folder: str, packed: bool, batches: Iterator[pa.RecordBatch]) -
             shard = ShardReader(file)
             documents = shard.documents()
             offsets = offsets_of(documents["n_tokens"].to_numpy())
-            bounds = [*np.flatnonzero(np.diff(offsets[:-1] // _IDS_PER_BATCH, prepend=-1)).tolist(), len(documents)]
-            for first, last in zip(bounds, bounds[1:]):
-                ids = shard.ids(offsets[first], offsets[last])
+            for part in portions_of(np.diff(offsets) * ID_TYPE.itemsize):
+                bounds = offsets[part.start : part.stop + 1]
                 yield pa.record_batch(
                     {
-                        "doc_id": documents["doc_id"][first:last],
-                        "start": entry["start"] + offsets[first:last],
-                        "ids": ids_column(ids, offsets[first : last + 1] - offsets[first], packed),
+                        "doc_id": documents["doc_id"][part],
+                        "start": entry["start"] + bounds[:-1],
+                        "ids": ids_column(shard.ids(bounds[0], bounds[-1]), bounds - bounds[0], packed),
                     }
                 )
 
