@@ -69,8 +69,8 @@ def test_several_report_dates_stop_a_strict_job_and_warn_otherwise(table, caplog
     assert "2025-01-30" in caplog.text
 
 
-def test_the_job_filter_keeps_everything_when_jobs_are_too_many_to_list(table, lower_limit):
-    rows, selected = table("job_id string", ("a",), ("b",), ("c",)), table("job_id string", ("a",), ("b",))
-    assert jobs(rows.where(runs.in_jobs_of(selected))) == ["a", "b"]
+def test_the_job_filter_keeps_a_range_of_ids_when_jobs_are_too_many_to_list(table, lower_limit):
+    rows, selected = table("job_id string", *zip("abcde")), table("job_id string", *zip("bd"))
+    assert jobs(rows.where(runs.in_jobs_of(selected))) == ["b", "d"]
     lower_limit(LISTED_JOBS, 1)
-    assert_same_rows(rows.where(runs.in_jobs_of(selected)), rows)
+    assert jobs(rows.where(runs.in_jobs_of(selected))) == ["b", "c", "d"]
