@@ -13,6 +13,7 @@ from tests.llm.corpus import DOCS, ODD_ROWS, prose, sample_rows
 from tests.support import assert_same_rows
 from trendspark.llm.queries import repeated_passages
 from trendspark.llm.repeats import remove_repeats
+from trendspark.llm.runtime import store
 from trendspark.llm.suffix_sort import BASE, sort_suffixes
 
 
@@ -53,6 +54,19 @@ def test_crowded_buckets_are_sliced_without_losing_a_repeat(table, configure, wi
     assert_same_rows(remove_repeats(docs, min_bytes=window, bucket_suffixes=40), brute_force(rows, window))
 
 
+def test_whole_texts_are_shuffled_once_on_their_way_to_the_sort(table, configure, monkeypatch, capsys):
+    def explain_and_store(rows, *folder):
+        if "end" in rows.columns:
+            rows.explain()
+        return store(rows, *folder)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("trendspark.llm.repeats.store", explain_and_store)
+    remove_repeats(table(DOCS, (1, "x" * 300)))
+    # The other two carry the list of wanted segments and the segments themselves.
+    assert capsys.readouterr().out.count("Exchange") == 3
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 1, 255]), min_size=9, max_size=200).map(bytes), st.integers(1, 9))
 def test_suffixes_are_sorted_within_buckets_with_their_common_prefixes(text, depth):

@@ -82,16 +82,20 @@ def _sort_pass(pieces: DataFrame, window: int, anchor: int, slice_size: int | No
     buckets = segments.groupBy("anchor").agg(F.sum("n_anchors").alias("n_anchors"), n_slices.alias("n_slices"))
     # Stored, so that Spark is free to split the join on a frequent anchor.
     buckets = store(buckets.where(F.col("n_anchors") > 1).drop("n_anchors"), scratch)
+    # The join reuses the texts' shuffle only if its key has no constant column and the very type of a stored one.
+    piece = F.struct("key", "start").cast(f"struct<{_PIECE}>").alias("piece")
     wanted = (
         segments.join(buckets, "anchor")
         .groupBy("key", "start")
         .agg(F.collect_set(F.struct("anchor", "n_slices", "offset", "n")).alias("segments"))
+        .select(piece, "segments")
     )
     # Copies of a text may be cut differently. Of their pieces with one start, the greatest is the longest.
     found = (
-        pieces.groupBy("key", "start")
+        pieces.groupBy(piece)
         .agg(F.max("bytes").alias("bytes"), F.count("*").alias("copies"))
-        .join(store(wanted, scratch), ["key", "start"])
+        .join(store(wanted, scratch), "piece")
+        .select("piece.*", "bytes", "copies", "segments")
         .mapInArrow(partial(_segment_texts, window), f"{_PIECE}, copies long, anchor long, n_slices long, bytes binary")
         .withColumn("slice", F.pmod(F.xxhash64("key", "start"), "n_slices"))
         .repartition("anchor", "slice")
