@@ -58,8 +58,11 @@ def test_components_of_a_long_chain_a_star_and_pairs(table, root):
     assert all(labels[node] in group[node] for node in group)
 
 
-def test_exactly_one_row_of_each_group_stays(table):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(table, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     rows = [(3, prose(1, 50)), (2, prose(1, 50) + "\n"), (None, prose(1, 50)), (4, prose(2, 50)), (4, prose(2, 50))]
     rows += [(4, prose(3, 50)), (None, prose(4, 50)), (6, ""), (5, None)]
     kept = drop_near_duplicates(table(f"{DOCS}, key int, fingerprint int", *[(*row, 7, 8) for row in rows]))
+    kept.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(text|first)#", capsys.readouterr().out)) == 1
     assert_same_rows(kept, [(*rows[n], 7, 8) for n in (1, 3, 5, 6, 8)])

@@ -55,9 +55,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, one with the smallest id, with all its columns."""
     key = spare_name(docs, "key")
-    leaders = _grouped(docs, shingle_words, max_distance, bucket_size).where(F.col("key") == F.col("leader"))
-    unique = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return unique.join(leaders.select(F.col("key").alias(key)), key, "left_semi").drop(key)
+    leaders = _grouped(docs, shingle_words, max_distance, bucket_size).select(F.col("leader").alias(key)).distinct()
+    # The texts are shuffled once, for both steps, only if the join is an inner one on keys of the very same type.
+    keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(leaders, key).drop(key)
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int, scratch: Location) -> DataFrame:
