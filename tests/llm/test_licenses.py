@@ -56,6 +56,11 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(table):
     assert_same_rows(scanned.drop("doc_id", "similarity"), [(*case[:2], *case[3:]) for case in cases])
 
 
+def test_every_version_of_a_licence_is_told_apart_by_its_heading(table):
+    files = [(None, spdx_id, "LICENSE", f"{title}\n\n{prose(5, 200)}", None) for spdx_id, title in TITLES.items()]
+    assert_same_rows(scan_licenses(table(FILES, *files))["repository", "license"], list(zip(TITLES, TITLES)))
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(table):
     templates = {"A": "license to use use freely", "B": "license to look only"}
     notice = "my license to use freely"
