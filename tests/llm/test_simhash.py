@@ -50,11 +50,15 @@ def test_crowded_buckets_are_divided_without_losing_a_pair(table, root, max_dist
     assert_same_rows(found, close)
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(table, root):
+@pytest.mark.parametrize("links_at_once", [1, 40, 1000])
+def test_components_of_a_long_chain_a_star_and_pairs(table, root, links_at_once):
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(-1, -2), (-2, -1), (-3, -4)]
-    labels = dict(rows_of(component_labels(table("a bigint, b bigint", *links), root)))
+    links += [(-(2**63), 2**63 - 1), (1 - 2**63, 2**63 - 2)]
+    random.Random(3).shuffle(links)
+    with_ignored = table("a bigint, b bigint", *links, (5000, 5000), (5001, None))
+    labels = dict(rows_of(component_labels(with_ignored, root, links_at_once)))
     group = groups_of({node for link in links for node in link}, links)
-    assert labels.keys() == group.keys() and len(set(labels.values())) == 4
+    assert labels.keys() == group.keys() and len(set(labels.values())) == 6
     assert all(labels[node] in group[node] for node in group)
 
 

@@ -1,25 +1,33 @@
 """Connected components of a graph of any size, by repeated contraction."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.runtime import store, store_counted
+from trendspark.llm.runtime import ship_library, store, store_counted
+from trendspark.operators.kernels import lowest_connected
 from trendspark.sources.locations import Location
 
 
-def component_labels(links: DataFrame, scratch: Location) -> DataFrame:
-    """For each ``node`` in the links between ``a`` and ``b``, a ``label``: one fixed node of its component.
+def component_labels(links: DataFrame, scratch: Location, links_at_once: int = 1 << 18) -> DataFrame:
+    """For each ``node`` in the links between the integers ``a`` and ``b``, a ``label``: one node of its component.
 
-    In each pass, every node is merged into the first of itself and its neighbours in a new pseudo-random order.
-    That removes a constant share of the nodes even from a long chain, and a dense cluster goes in a few passes. The
-    minimum is taken in the tasks first, so a node with very many links burdens none of them.
+    In each pass, the tasks connect their own links, ``links_at_once`` at a time, and every node is merged into the
+    first node that any of them reaches from it, in a new pseudo-random order. However the links are spread, that
+    removes a constant share of the nodes even from a long chain, and a node with very many links burdens no task.
+    Links from a node to itself or to null are ignored.
     """
+    ship_library(links.sparkSession)
     merges = []
     links, n_links = store_counted(links.select("a", "b").where(F.col("a") != F.col("b")), scratch)
     while n_links:
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        first = F.least(*[F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("node")) for end in "ab"])
-        merges.append(store(ends.groupBy("node").agg(F.min(first)["node"].alias("label")), scratch))
+        connect = partial(_first_reached, len(merges), links_at_once)
+        reached = links.toDF("id", "neighbor_id").mapInPandas(connect, "node long, label long, rank long")
+        merges.append(store(reached.groupBy("node").agg(F.min_by("label", "rank").alias("label")), scratch))
         for end in "ab":
             links = links.join(merges[-1].toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
         between = links.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
@@ -29,3 +37,25 @@ def component_labels(links: DataFrame, scratch: Location) -> DataFrame:
         final = merged.join(labels.toDF("label", "final"), "label", "left")
         labels = final.select("node", F.coalesce("final", "label").alias("label"))
     return labels
+
+
+def _first_reached(seed: int, links_at_once: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node of each portion of links, the node of lowest ``rank`` that the portion connects it with."""
+    for links in _portions(batches, links_at_once):
+        nodes = lowest_connected(links)
+        rank = pd.util.hash_array(pd.util.hash_array(nodes["id"].to_numpy()) + np.uint64(seed))
+        nodes = nodes.assign(rank=rank.view(np.int64)).sort_values("rank")
+        first = nodes.groupby("root")[["id", "rank"]].transform("first")
+        yield pd.DataFrame({"node": nodes["id"], "label": first["id"], "rank": first["rank"]})
+
+
+def _portions(batches: Iterator[pd.DataFrame], n_rows: int) -> Iterator[pd.DataFrame]:
+    """The same rows in tables of ``n_rows``, and then the remainder."""
+    held = None
+    for batch in batches:
+        held = pd.concat([held, batch], ignore_index=True)
+        while len(held) > n_rows:
+            yield held[:n_rows]
+            held = held[n_rows:]
+    if held is not None:
+        yield held
