@@ -11,9 +11,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from trendspark.sources.schemas import TABLES
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<float>": pa.list_(pa.float32()),
+}
 
 
 def day(number: int) -> date:
@@ -28,10 +33,10 @@ def data_folder(size: str) -> str:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table."""
+    """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
@@ -61,8 +66,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 def arrow_table(rows: Iterable[dict], columns: dict[str, str]) -> pa.Table:
     """Rows with Spark's column types as an Arrow table. Columns that a row leaves out are null."""
-    types = {"int": pa.int32(), "bigint": pa.int64(), "date": pa.date32(), "timestamp": pa.timestamp("us", "UTC")}
-    schema = pa.schema([(name, types.get(kind) or pa.type_for_alias(kind)) for name, kind in columns.items()])
+    schema = pa.schema([(name, _ARROW_TYPES.get(kind) or pa.type_for_alias(kind)) for name, kind in columns.items()])
     return pa.Table.from_pylist(list(rows), schema)
 
 
