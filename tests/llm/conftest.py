@@ -8,6 +8,7 @@ _COLUMNS = {
     "labels": {"doc_id": "bigint", "quality": "int"},
     "benchmark": {"item_id": "bigint", "text": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<float>"},
 }
 
 
