@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, sample_rows
+from tests.llm.corpus import DOCS, ODD_ROWS, sample_rows
 from tests.support import assert_same_rows, rows_of
 from trendspark.llm.queries import secrets_per_document
 from trendspark.llm.secret_scan import find_secrets, redact_secrets
@@ -72,3 +72,16 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_all_else(table):
     redacted = redact_secrets(files, F.lit("owner"), F.lit("repository"), marker="#")
     assert redacted.columns == files.columns
     assert_same_rows(redacted, [(1, "mine", after, "mine too") for _, after in cases])
+
+
+def test_redaction_is_exact_at_every_offset_of_a_long_text(table):
+    gaps = [("😀\n é" * 300)[:length] for length in range(1, 600)]
+    texts = [HEX.join(gaps), *[f"{gap}{HEX}" for gap in gaps[220:260]]]
+    redacted = redact_secrets(table(DOCS, *enumerate(texts)), F.lit("owner"), F.lit("repository"), marker="#")
+    assert_same_rows(redacted, enumerate(text.replace(HEX, "#") for text in texts))
+
+
+def test_a_blob_of_many_megabytes_is_judged_and_redacted(spark):
+    text = F.concat(F.lit("é "), F.repeat(F.concat(F.lit("Zq7Lm2Xv9"), "id"), 2_000_000), F.lit(" é"))
+    docs = spark.range(0, 1, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert rows_of(redact_secrets(docs, F.lit("owner"), F.lit("repository"))) == [(0, "é <SECRET> é")]

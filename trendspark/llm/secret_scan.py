@@ -2,9 +2,10 @@
 
 Patterns find candidates. Each is reduced to a hash, and the hashes are counted over the whole corpus by distinct
 repositories and owners. A value that many owners hold comes from a manual; a random-looking one that only one owner
-holds is probably live. Everything here is built-in Spark functions, and no secret is ever shuffled or stored.
+holds is probably live. Everything here is built-in Spark functions, and the working tables hold only hashes.
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -44,6 +45,8 @@ KINDS = (*BASE_KINDS, OWNED)
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|password|xxxxx|123456|abcdef"
 _MIN_DISTINCT_CHARACTERS = 6
 
+_BLOCK_CHARACTERS = 256
+
 
 def find_secrets(docs: DataFrame, owner: Column, repository: Column, example_owners: int = 3) -> DataFrame:
     """``docs`` with a column ``secrets``, which replaces any of that name.
@@ -105,7 +108,7 @@ def _matches(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
 def _matches_of(kind: Kind, order: int) -> Column:
     def describe(match: Column, number: Column, gaps: Column) -> Column:
         value = F.regexp_extract(match, kind.pattern, kind.group) if kind.group else match
-        varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARACTERS
+        varied = _n_distinct_characters(value) >= _MIN_DISTINCT_CHARACTERS
         return F.struct(
             F.lit(order).alias("order"),
             number.alias("number"),
@@ -123,6 +126,12 @@ def _matches_of(kind: Kind, order: int) -> Column:
     return _let(F.regexp_extract_all("text", F.lit(kind.pattern), 0), described)
 
 
+def _n_distinct_characters(value: Column) -> Column:
+    """Counted by striking them from the alphabet, since a list of the characters of a long blob would fill the heap."""
+    unused = F.call_function("translate", F.lit(string.printable), value, F.lit(""))
+    return len(string.printable) - F.length(unused)
+
+
 def _with_positions(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key", "order").orderBy("number")
     return (
@@ -170,18 +179,20 @@ def _per_document(spans: DataFrame) -> DataFrame:
 def _masked(spans: Column, marker: str) -> Column:
     """The text outside the spans, joined by the marker.
 
-    With starts and ends sorted separately, the text between the nth end and the next start is in no span. Slices
-    of an array of characters take time by their own length, where substrings would take it by the text's.
+    With starts and ends sorted separately, the text between the nth end and the next start is in no span. A
+    substring takes time by its position, so the text is cut into short blocks and each part taken from its own.
     """
     parts = F.struct(
-        F.split("text", "").alias("characters"),
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0).alias("blocks"),
         F.concat(F.array(F.lit(0)), F.sort_array(spans["end"])).alias("from"),
         F.concat(F.sort_array(spans["start"]), F.array(F.length("text"))).alias("to"),
     )
 
     def outside(parts: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.when(start <= end, F.array_join(F.slice(parts["characters"], start + 1, end - start), ""))
+            first, last = (F.floor(position / _BLOCK_CHARACTERS) for position in (start, end))
+            around = F.array_join(F.slice(parts["blocks"], first + 1, last - first + 1), "")
+            return F.when(start <= end, F.substring(around, start % _BLOCK_CHARACTERS + 1, end - start))
 
         return F.array_join(F.zip_with(parts["from"], parts["to"], between), marker)
 
