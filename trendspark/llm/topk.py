@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.llm.runtime import ship_library, store, write_table
+from trendspark.llm.runtime import ship_library, store, store_counted, write_table
 from trendspark.sources.locations import fresh_folder, scratch_folder
 
 RESULT = "query_id long, rank int, vec_id long, score long"
@@ -66,11 +66,13 @@ def top_k(
     with scratch_folder(spark) as scratch:
         candidates = store(_usable(candidates), scratch)
         longest = candidates.agg(F.max(_norm())).first()[0]
-        n_blocks = math.ceil(_usable(queries).count() / block_size)
+        # Only the rows of a stored table are sure to get the same numbers again if a task is repeated.
+        queries, n_queries = store_counted(_usable(queries), scratch)
+        n_blocks = math.ceil(n_queries / block_size)
         if longest is None or not n_blocks:
             return spark.createDataFrame([], RESULT)
-        # Rows are numbered once and stored in order of block, so each block is one narrow read.
-        dealt = _usable(queries).withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks))
+        # In order of block, each block is one narrow read.
+        dealt = queries.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks))
         queries = store(dealt.hint("rebalance", "block").sortWithinPartitions("block"), scratch)
         for number in range(n_blocks):
             block = queries.where(F.col("block") == number).toArrow()
