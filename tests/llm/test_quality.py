@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCS, ODD_ROWS, prose, sample_rows
 from tests.support import assert_same_rows, data_folder, rows_of
 from trendspark.llm.quality import fit_quality, keep_good, score_quality
-from trendspark.llm.queries import quality_model, quality_scores
+from trendspark.llm.queries import quality_model, quality_scores, read_table
 from trendspark.llm.rule_ensemble import fit_rules
 
 
@@ -31,6 +31,13 @@ def test_the_model_ignores_held_out_labels_row_order_and_repeats(spark, corpus_f
     assert quality_model(spark, changed) == quality_model(spark, data_folder("sf0.01"))
 
 
+def test_the_bounded_sample_is_the_labelled_documents_of_lowest_hash(spark):
+    docs, labels = (read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
+    lowest = labels.where("quality is not null").orderBy(F.xxhash64("doc_id")).limit(100)
+    model = fit_quality(docs, labels, max_examples=100)
+    assert model.weights and model == fit_quality(docs, lowest)
+
+
 def test_rules_find_a_conjunction_and_compile_to_the_same_scores(spark):
     features = dict(zip("abcd", np.random.default_rng(3).random((4, 2000))))
     labels = ((features["a"] > 0.5) & (features["b"] <= 0.3)).astype(float)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from trendspark.llm.arrays import as_bytes
 from trendspark.llm.documents import per_text, spare_name
 from trendspark.llm.rule_ensemble import RuleEnsemble, fit_rules
+from trendspark.llm.runtime import store_counted
+from trendspark.sources.locations import scratch_folder
 
 # Sets of bytes whose share of a text is a statistic.
 _BYTE_CLASSES = {
@@ -50,26 +52,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     on how the tables are partitioned. Null labels and ids, labels without a document and ids with both labels are
     ignored, and repeated rows count once. ``options`` go to :func:`~trendspark.llm.rule_ensemble.fit_rules`.
     """
-    chosen = (
+    labelled = (
         labels.select("doc_id", F.col("quality").cast("int"))
         .where(F.col("quality").isin(0, 1))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .where(F.col("label").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    examples = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "label", text_statistics(docs.sparkSession).alias("statistics"))
-        .select("doc_id", "label", "statistics.*")
-        .distinct()
-        .orderBy(F.xxhash64("doc_id", *STATISTICS), "doc_id")
-        .limit(max_examples)
-        .toArrow()
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
+    with scratch_folder(docs.sparkSession) as scratch:
+        chosen = _lowest_hashes(*store_counted(labelled, scratch), max_examples)
+        examples = (
+            docs.select("doc_id", "text")
+            .join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "label", text_statistics(docs.sparkSession).alias("statistics"))
+            .select("doc_id", "label", "statistics.*")
+            .distinct()
+            .orderBy(F.xxhash64("doc_id", *STATISTICS), "doc_id")
+            .limit(max_examples)
+            .toArrow()
+        )
     return fit_rules({name: examples[name].to_numpy() for name in STATISTICS}, examples["label"].to_numpy(), **options)
 
 
@@ -92,6 +94,17 @@ def keep_good(docs: DataFrame, model: RuleEnsemble, min_score: float = 0.5) -> D
     return score_quality(docs, model, score).where(F.col(score) >= min_score).drop(score)
 
 
+def _lowest_hashes(rows: DataFrame, n_rows: int, n_wanted: int) -> DataFrame:
+    """The rows whose distinct ids have the lowest hashes.
+
+    A plain limit would send ``n_wanted`` rows from every partition to one place. Hashes are uniform, so a threshold
+    first leaves about twice that many in all, with a margin that makes too few practically impossible.
+    """
+    position = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    near = rows.where(position * n_rows <= 2 * n_wanted + 100)
+    return near.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_wanted)
+
+
 def _statistics(texts: pa.Array) -> pa.Array:
     table = np.array([_statistics_of(text) for text in as_bytes(texts)])
     return pa.StructArray.from_arrays(list(table.T), STATISTICS)
