@@ -5,13 +5,18 @@ stage before it kept. All but the last return the columns that they were given.
 null, and an empty table passes through as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.llm import decontamination, quality, queries, secret_scan, simhash
 from trendspark.llm.documents import spare_name
-from trendspark.llm.runtime import store
-from trendspark.sources.locations import scratch_folder
+from trendspark.llm.runtime import write_table
+from trendspark.session import build_session
+from trendspark.sources.locations import Location, output_folder, scratch_folder
+from trendspark.sources.sinks import publishing, read_output
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +56,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage, and the last one stays there."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each to the written result of the one before, and return the last.
+
+    With ``output``, every stage's table stays in that folder and appears only once it is whole. A run that was
+    stopped then continues with the first one that is missing, so use a new folder for new input. Without it, the
+    tables go to shared storage and only the last one stays.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
+    lasting = output_folder(spark, output, "corpus")
     with scratch_folder(spark) as scratch:
-        for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir), scratch)
-        return store(last(spark, docs, sf_dir))
+        for number, (name, stage) in enumerate(STAGES, 1):
+            table = (lasting if output or number == len(STAGES) else scratch) / f"{number}_{name}.parquet"
+            if not table.exists():
+                with publishing(table) as draft:
+                    write_table(stage(spark, docs, sf_dir), draft)
+            docs = read_output(table)
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or continue the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the table of each stage")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session("corpus-pipeline")
+    run(spark, options.tables, options.output)
+    for table in Location(spark, options.output).children():
+        print(table.name, read_output(table).count())
+
+
+if __name__ == "__main__":
+    main()
