@@ -26,6 +26,27 @@ def test_planted_cases_go_and_clean_documents_stay(spark, corpus_folder):
     assert_same_rows(corpus_pipeline.run(spark, folder)["doc_id", "decoded_sha256"], expected)
 
 
+def test_a_stopped_run_continues_with_the_stage_that_it_did_not_finish(spark, corpus_folder, root, monkeypatch, capsys):
+    started = []
+
+    def halve(spark, docs, sf_dir):
+        started.append("halve")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        started.append("fail_once")
+        return docs.where("assert_true(doc_id < 8) is null" if len(started) == 2 else "doc_id > 0")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("halve", halve), ("fail_once", fail_once)])
+    arguments = ["--tables", corpus_folder(documents=[(n, "text") for n in range(10)]), "--output", root.uri]
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(arguments, spark)
+    assert [table.name for table in root.children()] == ["1_halve.parquet"]
+    corpus_pipeline.main(arguments, spark)
+    assert started == ["halve", "fail_once", "fail_once"]
+    assert capsys.readouterr().out.splitlines() == ["1_halve.parquet 5", "2_fail_once.parquet 4"]
+
+
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, corpus_folder):
     # The password is made up for the test.
     folder = corpus_folder(documents=[*ODD_ROWS, (1, "é passwd=k8Hq2zLwPP", "en", None, 19)], benchmark=[(None, None)])

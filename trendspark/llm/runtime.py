@@ -1,6 +1,7 @@
 """What the jobs need from the cluster: their code on the executors, and tables and files on shared storage."""
 
 import io
+import threading
 import uuid
 import weakref
 import zipfile
@@ -19,6 +20,8 @@ from trendspark.sources.locations import Location, fresh_folder
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied_contexts = weakref.WeakSet()
+_found_by_writes = weakref.WeakKeyDictionary()
+_lock = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -58,12 +61,8 @@ def write_table(rows: DataFrame, table: Location) -> DataFrame:
     step to step, until some garbage collection happens to release them.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _dropping_shuffle_files(spark):
         rows.write.parquet(table.uri)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(table.pattern)
 
 
@@ -101,6 +100,20 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     storage.move(draft, path)
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Writes may overlap in several threads. The last to end gives the session back what the first one found."""
+    with _lock:
+        found = _found_by_writes.setdefault(spark, [])
+        found.append(spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(_DROP_SHUFFLE_FILES, found.pop())
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
