@@ -34,6 +34,8 @@ def test_base_spans_match_plain_regular_expressions(spark, corpus_folder):
     parts = ["token", "API_KEY", "paſſword", "=", ": ", " ", '"', "\n", "😀", "abc", HEX, HEX[:12], "AKIA", "Q7" * 4]
     rows = [(2000 + n, "".join(chance.choices(parts, k=30))) for n in range(300)]
     rows += [(3000, "token=token = abcdefgh"), (3001, f"{HEX} " * 5000), (3001, HEX), (3001, HEX), (None, HEX)]
+    shortest = ["AKIA" + "Q7" * 8, HEX[:24], "token=abcdef", "token:abcdef"]
+    rows += [(4000, f"{edge}{secret}{edge}") for secret in shortest for edge in ("", "\n", "😀", "-", "z")]
     rows += ODD_ROWS + sample_rows("documents", "doc_id", "text")
     found = secrets_per_document(spark, corpus_folder(documents=rows))
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()

@@ -19,25 +19,32 @@ from trendspark.sources.locations import scratch_folder
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern whose matches end in the secret: ``group`` of the match, if it has ``min_length`` characters."""
+    """A pattern whose matches end in the secret: ``group`` of the match, if it has ``min_length`` characters.
+
+    ``clue`` is a quicker pattern that is found, after a leading space is added, in every text that has a match.
+    """
 
     name: str
     pattern: str
+    clue: str
     group: int = 0
     min_length: int = 1
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+# The start of a run of 20 characters from hyphen to z, a range that takes in digits, letters and the underscore.
+_LONG_RUN = r"[^\--z][\--z]{20}"
+
 # Matches of these are reported whatever the corpus says about them.
 BASE_KINDS = (
-    Kind("assign", _ASSIGNMENT, group=2, min_length=6),
-    Kind("access", r"AKIA[A-Z0-9]{16,}"),
-    Kind("hex", r"[0-9a-f]{24,}"),
+    Kind("assign", _ASSIGNMENT, "[:=]", group=2, min_length=6),
+    Kind("access", r"AKIA[A-Z0-9]{16,}", _LONG_RUN),
+    Kind("hex", r"[0-9a-f]{24,}", _LONG_RUN),
 )
 
 # A long word of digits and both cases of letters has no telling shape. It is reported only if it is judged live.
-OWNED = Kind("owned", r"(?<![\w-])(?=[\w-]{20})(?=[\w-]*?[0-9])(?=[\w-]*?[a-z])(?=[\w-]*?[A-Z])[\w-]+")
+OWNED = Kind("owned", r"(?<![\w-])(?=[\w-]{20})(?=[\w-]*?[0-9])(?=[\w-]*?[a-z])(?=[\w-]*?[A-Z])[\w-]+", _LONG_RUN)
 
 KINDS = (*BASE_KINDS, OWNED)
 
@@ -101,8 +108,12 @@ def _matches(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
     rows = docs.select(
         document_key().alias("key"), owner.alias("owner"), repository.alias("repository"), whole_text().alias("text")
     )
-    per_kind = F.array(*[_matches_of(kind, order) for order, kind in enumerate(KINDS)])
-    return rows.select("key", "owner", "repository", F.inline(F.flatten(per_kind)))
+    clues = sorted({kind.clue for kind in KINDS})
+    rows = rows.withColumn("has_clue", F.array(*[F.concat(F.lit(" "), "text").rlike(clue) for clue in clues]))
+    per_kind = [
+        F.when(F.col("has_clue")[clues.index(kind.clue)], _matches_of(kind, order)) for order, kind in enumerate(KINDS)
+    ]
+    return rows.select("key", "owner", "repository", F.inline(F.flatten(F.array_compact(F.array(*per_kind)))))
 
 
 def _matches_of(kind: Kind, order: int) -> Column:
