@@ -1,5 +1,8 @@
 import math
+import re
+import textwrap
 from collections import Counter
+from itertools import product
 
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows, rows_of
@@ -15,6 +18,11 @@ def commented(text: str) -> str:
     return "".join(f"# {line}\n" for line in lines) + "\nimport os\n"
 
 
+def licenses_of(table, texts: list[str], path: str = "f.py") -> list[str | None]:
+    files = table(FILES, *[(n, str(n), path, text, None) for n, text in enumerate(texts)])
+    return [spdx_id for _, spdx_id in sorted(rows_of(scan_licenses(files), "doc_id", "license"))]
+
+
 def test_notices_are_recognised_anywhere_and_prose_is_left_alone(table):
     cases = [(commented(text), spdx_id) for spdx_id, text in TEXTS.items()]
     cases += [
@@ -33,6 +41,18 @@ def test_notices_are_recognised_anywhere_and_prose_is_left_alone(table):
     assert dict(rows_of(scan_licenses(files), "doc_id", "license")) == {n: case[1] for n, case in enumerate(cases)}
 
 
+def test_a_wrapped_header_is_scored_with_the_lines_that_have_no_cue(table):
+    def header(spdx_id, mark, gap):
+        # The holder is made up for the test.
+        text = TEXTS[spdx_id].replace("the copyright holder", "Acme Widgets Inc.")
+        clauses = re.split(r" (?=\d\. |THIS SOFTWARE)", text)
+        lines = gap.join(textwrap.fill(clause, 72 - len(mark)) for clause in clauses).splitlines()
+        return "".join(f"{mark}{line}\n" for line in lines) + "\nimport os\n"
+
+    cases = list(product(["BSD-3-Clause", "BSD-2-Clause"], ["", "# ", "//     "], ["\n", "\n\n"]))
+    assert licenses_of(table, [header(*case) for case in cases]) == [case[0] for case in cases]
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(table):
     cases = [
         ("a", "LICENSE", TEXTS["MIT"], "MIT", "LICENSE", "own"),

@@ -17,7 +17,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|[-_][^/]*\d)?(\.(txt|md|rst|lesser))?$"
 
-# A line with one of these in it may be part of a notice.
+# These only locate a notice. The text around them is scored whether it has one or not.
 _CUES = (
     "licen",
     "copyright",
@@ -31,6 +31,10 @@ _CUES = (
     "public domain",
 )
 
+# An empty line ends a comment block. Within one, a line of nothing but comment marks ends a paragraph.
+_BLOCK_END = r"\n\s*\n"
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+
 # Who holds the copyright says nothing about the terms.
 _HOLDER = r"copyright\W*(c\W+)?\d{4}[^\n]*?(?=all rights|licensed |released |\n|$)"
 
@@ -52,13 +56,14 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     """
     spark = files.sparkSession
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    may_declare = is_license_file | _has_cue(F.lower(whole_text()))
     described = files.select(
         "doc_id",
         "repository",
         "path",
         _folder().alias("folder"),
         is_license_file.alias("is_license_file"),
-        _passages(is_license_file).alias("passages"),
+        F.when(may_declare, _passages(is_license_file)).alias("passages"),
     )
     described = store(described.withColumn("wording", F.when(F.size("passages") > 0, F.md5(F.to_json("passages")))))
     with scratch_folder(spark) as scratch:
@@ -86,15 +91,24 @@ def _folder() -> Column:
 
 
 def _passages(is_license_file: Column) -> Column:
-    """What may be a notice: each line with a cue, the header that those lines make, a licence file, its paragraphs."""
+    """What may be a notice: each line, paragraph or comment block with a cue, and each series of such paragraphs.
+
+    A licence file also counts as a whole, and its blocks need no cue.
+    """
     text = F.regexp_replace(F.lower(whole_text()), _HOLDER, "")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("|".join(_CUES)))
-    with_header = F.transform(F.array(lines), lambda lines: F.array_append(lines, F.array_join(lines, " ")))[0]
-    with_paragraphs = F.when(is_license_file, F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
-    as_words = F.transform(F.concat(with_header, with_paragraphs), _words)
+    blocks, paragraphs = F.split(text, _BLOCK_END), F.split(text, _PARAGRAPH_END)
+    marked = F.transform(paragraphs, lambda paragraph: F.when(_has_cue(paragraph), paragraph).otherwise("\n\n"))
+    series = F.split(F.array_join(marked, " "), "\n\n")
+    with_cue = F.filter(F.concat(F.split(text, "\n"), paragraphs, blocks, series), _has_cue)
+    of_license_file = F.when(is_license_file, F.array_append(blocks, text)).otherwise(F.array())
+    as_words = F.transform(F.array_union(with_cue, of_license_file), _words)
     return F.array_distinct(F.array_remove(as_words, ""))
 
 
+def _has_cue(text: Column) -> Column:
+    return text.rlike("|".join(_CUES))
+
+
 def _words(text: Column) -> Column:
     """The words of a text in lower case with single spaces between them. A version such as 2.0 is one word."""
     words = F.regexp_extract_all(F.lower(text), F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
