@@ -53,6 +53,23 @@ def test_a_wrapped_header_is_scored_with_the_lines_that_have_no_cue(table):
     assert licenses_of(table, [header(*case) for case in cases]) == [case[0] for case in cases]
 
 
+def test_the_rest_of_a_line_or_file_does_not_hide_a_notice(table):
+    before, after = (" ".join(re.findall(r"\w+", prose(seed, 300))) for seed in (6, 7))
+    body = "".join(f"draw_{n} = distribution_{n}(conditions_{n})\n" for n in range(200))
+    cases = [(f"{before} {' '.join(text.split())} {after}", spdx_id) for spdx_id, text in TEXTS.items()]
+    cases += [
+        (f"{before} Released under the MIT License {after}", "MIT"),
+        (f"{before} distributed under the GPLv3 {after}", "GPL-3.0"),
+        (f"{before} all rights reserved {after}\nReleased under the MIT License.", "MIT"),
+        (f"var a=1;/*! MIT License */{body.replace('\n', ';')}", "MIT"),
+        (commented(TEXTS["Apache-2.0"]) + body, "Apache-2.0"),
+        (f"{body}{TEXTS['Apache-2.0']}\n{body}", "Apache-2.0"),
+        (f"{before} the otters were released under the bridge {after}", None),
+        (body, None),
+    ]
+    assert licenses_of(table, [text for text, _ in cases]) == [spdx_id for _, spdx_id in cases]
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(table):
     cases = [
         ("a", "LICENSE", TEXTS["MIT"], "MIT", "LICENSE", "own"),

@@ -15,6 +15,9 @@ from trendspark.sources.locations import Location, scratch_folder
 
 UNRECOGNISED = "NOASSERTION"
 
+# "All rights reserved" heads many a notice that goes on to grant a licence.
+_RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|[-_][^/]*\d)?(\.(txt|md|rst|lesser))?$"
 
 # These only locate a notice. The text around them is scored whether it has one or not.
@@ -34,6 +37,10 @@ _CUES = (
 # An empty line ends a comment block. Within one, a line of nothing but comment marks ends a paragraph.
 _BLOCK_END = r"\n\s*\n"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+_SENTENCE_END = r"[.!?]\s|/\*|\*/"
+
+# A template is laid over a text wherever the two have this many consecutive words in common.
+_ANCHOR_WORDS = 3
 
 # Who holds the copyright says nothing about the terms.
 _HOLDER = r"copyright\W*(c\W+)?\d{4}[^\n]*?(?=all rights|licensed |released |\n|$)"
@@ -46,10 +53,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     ``license_path`` the file that it was found in. ``origin`` is ``own`` for a licence file or a file with a notice,
     ``inherited`` from the nearest licence file above, or ``none``, where the other three are null.
 
-    Notices are sought in the whole text. Of several that reach ``min_similarity``, the one that matches the most
-    template text wins, and ties go to the first identifier and path. A licence file that matches nothing is
-    ``NOASSERTION``, and still hides the folders above it, since their terms may not apply. A version of a licence
-    that has no template is taken for the closest one that has.
+    Notices are sought in the whole text, around cues such as "licence" or "copyright": in sentences, lines, paragraphs
+    and comment blocks, and in the template-sized runs of words that share three consecutive words with their template.
+    Of several that reach ``min_similarity``, the one that matches the most template text wins, and ties go to the
+    first identifier and path. "All rights reserved" yields to any other notice in its file. A licence file that
+    matches nothing is ``NOASSERTION``, and still hides the folders above it, since their terms may not apply. A
+    version of a licence that has no template is taken for the closest one that has.
 
     A null text is empty. A file without repository or path neither inherits nor passes on. Repeated rows stay, and
     other columns are ignored.
@@ -64,14 +73,15 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
         _folder().alias("folder"),
         is_license_file.alias("is_license_file"),
         F.when(may_declare, _passages(is_license_file)).alias("passages"),
+        F.when(may_declare, _words(whole_text())).alias("words"),
     )
-    described = store(described.withColumn("wording", F.when(F.size("passages") > 0, F.md5(F.to_json("passages")))))
+    wording = F.when(F.size("passages") > 0, F.md5(F.to_json(F.struct("passages", "words"))))
+    described = store(described.withColumn("wording", wording))
     with scratch_folder(spark) as scratch:
-        # A notice is copied into a great many files, and each wording is scored once.
-        wordings = described.select("wording", "passages").dropna().distinct()
+        wordings = described.select("wording", "passages", "words").dropna().dropDuplicates(["wording"])
         templates = default_templates(spark) if templates is None else templates
         matches = store(_best_matches(wordings, templates, min_similarity, scratch))
-        own = _with_own_license(described.drop("passages"), matches)
+        own = _with_own_license(described.drop("passages", "words"), matches)
         nearest = store(_nearest_license_files(own, described, scratch))
     found = F.coalesce("own", "inherited")
     origin = F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").otherwise("none")
@@ -91,7 +101,7 @@ def _folder() -> Column:
 
 
 def _passages(is_license_file: Column) -> Column:
-    """What may be a notice: each line, paragraph or comment block with a cue, and each series of such paragraphs.
+    """Possible notices: sentences, lines, paragraphs and comment blocks with a cue, and series of such paragraphs.
 
     A licence file also counts as a whole, and its blocks need no cue.
     """
@@ -99,7 +109,8 @@ def _passages(is_license_file: Column) -> Column:
     blocks, paragraphs = F.split(text, _BLOCK_END), F.split(text, _PARAGRAPH_END)
     marked = F.transform(paragraphs, lambda paragraph: F.when(_has_cue(paragraph), paragraph).otherwise("\n\n"))
     series = F.split(F.array_join(marked, " "), "\n\n")
-    with_cue = F.filter(F.concat(F.split(text, "\n"), paragraphs, blocks, series), _has_cue)
+    sentences, lines = F.split(text, _SENTENCE_END), F.split(text, "\n")
+    with_cue = F.filter(F.concat(sentences, lines, paragraphs, blocks, series), _has_cue)
     of_license_file = F.when(is_license_file, F.array_append(blocks, text)).otherwise(F.array())
     as_words = F.transform(F.array_union(with_cue, of_license_file), _words)
     return F.array_distinct(F.array_remove(as_words, ""))
@@ -115,6 +126,30 @@ def _words(text: Column) -> Column:
     return F.replace(F.array_join(words, " "), F.lit("licenc"), F.lit("licens"))
 
 
+def _template_sized_runs(wordings: DataFrame, templates: DataFrame, scratch: Location) -> DataFrame:
+    """Per ``wording``, the ``words`` with a cue that a template covers when it is laid over the text at an anchor."""
+    templates = templates.withColumn("length", F.size(F.split("words", " ")))
+    n_words = templates.agg(F.least(F.min("length"), F.lit(_ANCHOR_WORDS))).first()[0]
+    anchors = F.regexp_extract_all("words", F.lit(rf"(?<![^ ])(?=({' '.join(['[^ ]++'] * n_words)}))"), 1)
+    placements = (
+        templates.withColumn("anchors", anchors)
+        .withColumn("anchor", F.explode(F.array_distinct("anchors")))
+        .select("anchor", "length", (F.array_position("anchors", F.col("anchor")) - 1).cast("int").alias("offset"))
+    )
+    spans = (
+        wordings.select("wording", F.posexplode(anchors).alias("at", "anchor"))
+        .join(broadcast_if_small(*store_counted(placements, scratch)), "anchor")
+        .select("wording", (F.col("at") - F.col("offset")).alias("start"), "length")
+        .distinct()
+    )
+    # A run that would stick out of the text is moved inside, so that it keeps the template's size.
+    start = F.greatest(F.least("start", F.size("all_words") - F.col("length")), F.lit(0))
+    run = F.array_join(F.slice("all_words", start + 1, "length"), " ")
+    texts = wordings.select("wording", F.split("words", " ").alias("all_words"))
+    # A merge join holds a text once for all of its spans, and never gathers the texts for a broadcast.
+    return spans.join(texts.hint("merge"), "wording").where(_has_cue(run)).select("wording", run.alias("words"))
+
+
 def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
     """The damped count of each word and pair of neighbouring words in ``words``, per key."""
     terms = F.concat(F.split("words", " "), F.regexp_extract_all("words", F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1))
@@ -124,7 +159,6 @@ def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _term_index(templates: DataFrame, scratch: Location) -> tuple[DataFrame, Column]:
     """Per ``term`` its ``idf`` and its ``postings`` in the templates, and the idf of a term that none of them has."""
-    templates = store(templates.select("license", _words(F.col("text")).alias("words")).dropna().distinct(), scratch)
     n_licenses = templates.select("license").distinct().count()
 
     def idf(n_licenses_with_term: Column) -> Column:
@@ -142,17 +176,22 @@ def _term_index(templates: DataFrame, scratch: Location) -> tuple[DataFrame, Col
 
 def _best_matches(wordings: DataFrame, templates: DataFrame, min_similarity: float, scratch: Location) -> DataFrame:
     """Per ``wording``, its best template. A passage meets only the templates with which it shares a term."""
+    templates = store(templates.select("license", _words(F.col("text")).alias("words")).dropna().distinct(), scratch)
     index, unseen_idf = _term_index(templates, scratch)
-    passages = wordings.select("wording", F.posexplode("passages").alias("passage", "words")).repartition("wording")
+    runs = _template_sized_runs(wordings, templates.where(F.col("words") != ""), scratch)
+    found = wordings.select("wording", F.explode("passages").alias("words")).unionByName(runs)
+    found = store(found.withColumn("passage", F.md5("words")), scratch)
+    # A notice is copied into a great many files, and each passage is scored once.
+    passages = found.select("passage", "words").dropDuplicates(["passage"])
     terms = (
-        _term_frequencies(passages, "wording", "passage")
+        _term_frequencies(passages, "passage")
         .join(index, "term", "left")
         .withColumn("weight", F.col("tf") * F.coalesce("idf", unseen_idf))
     )
-    norms = terms.groupBy("wording", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = (
-        terms.select("wording", "passage", "weight", F.inline("postings"))
-        .groupBy("wording", "passage", "license", "template", "template_norm")
+        terms.select("passage", "weight", F.inline("postings"))
+        .groupBy("passage", "license", "template", "template_norm")
         .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"))
     )
     # Rounding keeps the order in which sums were added from deciding a tie.
@@ -160,14 +199,15 @@ def _best_matches(wordings: DataFrame, templates: DataFrame, min_similarity: flo
     evidence = F.round(F.col("similarity") * F.col("template_norm"), 4).alias("evidence")
     closest = F.min_by(F.struct("license", "similarity", evidence), F.struct(-F.col("similarity"), "license"))
     best_per_passage = (
-        products.join(norms, ["wording", "passage"])
+        products.join(norms, "passage")
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= min_similarity)
-        .groupBy("wording", "passage")
+        .groupBy("passage")
         .agg(closest.alias("m"))
     )
-    best = F.min_by("m", F.struct(-F.col("m.evidence"), "m.license", -F.col("m.similarity")))
-    return best_per_passage.groupBy("wording").agg(best.alias("m")).select("wording", "m.*")
+    matched = found.select("wording", "passage").join(store(best_per_passage, scratch), "passage")
+    rank = F.struct(F.col("m.license") == _RIGHTS_RESERVED, -F.col("m.evidence"), "m.license", -F.col("m.similarity"))
+    return matched.groupBy("wording").agg(F.min_by("m", rank).alias("m")).select("wording", "m.*")
 
 
 def _with_own_license(files: DataFrame, matches: DataFrame) -> DataFrame:
