@@ -70,6 +70,20 @@ def test_the_rest_of_a_line_or_file_does_not_hide_a_notice(table):
     assert licenses_of(table, [text for text, _ in cases]) == [spdx_id for _, spdx_id in cases]
 
 
+def test_a_notice_on_the_line_of_the_copyright_is_kept(table):
+    # The holders are made up for the test.
+    cases = [(f"Copyright (c) 2020 Acme. {' '.join(text.split())}", spdx_id) for spdx_id, text in TEXTS.items()]
+    cases += [
+        ("// Copyright 2020 Acme Inc. SPDX-License-Identifier: GPL-3.0", "GPL-3.0"),
+        ("// Copyright 2020 Acme Inc. All rights reserved. SPDX-License-Identifier: ISC", "ISC"),
+        ("Copyright 2019, 2020 Acme Widget Works, MIT License", "MIT"),
+        ("Copyright 2020 Acme under the GNU Affero General Public License version 3", "AGPL-3.0"),
+    ]
+    texts = [*(text for text, _ in cases), "Copyright 2020 Acme Software Inc."]
+    for path, without_notice in (("f.c", None), ("LICENSE", "NOASSERTION")):
+        assert licenses_of(table, texts, path) == [*(spdx_id for _, spdx_id in cases), without_notice]
+
+
 def test_files_inherit_from_the_nearest_licence_file_of_their_repository(table):
     cases = [
         ("a", "LICENSE", TEXTS["MIT"], "MIT", "LICENSE", "own"),

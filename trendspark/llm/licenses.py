@@ -42,8 +42,8 @@ _SENTENCE_END = r"[.!?]\s|/\*|\*/"
 # A template is laid over a text wherever the two have this many consecutive words in common.
 _ANCHOR_WORDS = 3
 
-# Who holds the copyright says nothing about the terms.
-_HOLDER = r"copyright\W*(c\W+)?\d{4}[^\n]*?(?=all rights|licensed |released |\n|$)"
+# Who holds the copyright says nothing about the terms. The name ends at a punctuation mark or a word with a cue.
+_HOLDER = rf"copyright\W*(c\W+)?\d{{4}}[\d ,-]*[^\n]*?(?=[.,;:|(\r\n]| - |$|\b(all rights|spdx|{'|'.join(_CUES)}))"
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.6) -> DataFrame:
@@ -101,11 +101,17 @@ def _folder() -> Column:
 
 
 def _passages(is_license_file: Column) -> Column:
+    """The passages of the text without its copyright holders, and as it is, since the end of a name is only a guess."""
+    text = F.lower(whole_text())
+    readings = F.array_distinct(F.array(text, F.regexp_replace(text, _HOLDER, "")))
+    return F.array_distinct(F.flatten(F.transform(readings, lambda reading: _passages_of(reading, is_license_file))))
+
+
+def _passages_of(text: Column, is_license_file: Column) -> Column:
     """Possible notices: sentences, lines, paragraphs and comment blocks with a cue, and series of such paragraphs.
 
     A licence file also counts as a whole, and its blocks need no cue.
     """
-    text = F.regexp_replace(F.lower(whole_text()), _HOLDER, "")
     blocks, paragraphs = F.split(text, _BLOCK_END), F.split(text, _PARAGRAPH_END)
     marked = F.transform(paragraphs, lambda paragraph: F.when(_has_cue(paragraph), paragraph).otherwise("\n\n"))
     series = F.split(F.array_join(marked, " "), "\n\n")
@@ -113,7 +119,7 @@ def _passages(is_license_file: Column) -> Column:
     with_cue = F.filter(F.concat(sentences, lines, paragraphs, blocks, series), _has_cue)
     of_license_file = F.when(is_license_file, F.array_append(blocks, text)).otherwise(F.array())
     as_words = F.transform(F.array_union(with_cue, of_license_file), _words)
-    return F.array_distinct(F.array_remove(as_words, ""))
+    return F.array_remove(as_words, "")
 
 
 def _has_cue(text: Column) -> Column:
