@@ -61,6 +61,16 @@ def test_ownership_separates_copied_examples_from_live_credentials(table):
     assert told[31] == [("assign", 1, 1, "live")]
 
 
+def test_a_random_word_that_two_owners_hold_is_reported_and_redacted(table):
+    word = "Zq7Lm2Xv9Rt4Kp8Wn3Bd"
+    files = table(FILES, (1, f"use {word} here", "a", "main"), (2, f"token={word}", "b", "main"))
+    found = dict(rows_of(find_secrets(files, files.owner, files.repository), "doc_id", "secrets"))
+    told = {n: [(s["kind"], s["start"], s["end"], s["verdict"]) for s in found[n]] for n in found}
+    assert told == {1: [("owned", 4, 24, "shared")], 2: [("assign", 6, 26, "shared")]}
+    redacted = redact_secrets(files, files.owner, files.repository, marker="#")
+    assert_same_rows(redacted["doc_id", "text"], [(1, "use # here"), (2, "token=#")])
+
+
 def test_redaction_masks_overlapping_spans_once_and_keeps_all_else(table):
     cases = [
         (f'😀 token = "x.{HEX}.y" é {HEX}', '😀 token = "#" é #'),

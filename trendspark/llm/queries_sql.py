@@ -42,16 +42,17 @@ WITH docs AS MATERIALIZED (
         AND (kind <> 'owned' OR value GLOB '*[0-9]*' AND value GLOB '*[a-z]*' AND value GLOB '*[A-Z]*')
 ), verdicts AS (
     SELECT value, count(DISTINCT [source]) >= 3 AS is_example,
-        count(DISTINCT [source]) = 1 AND list_unique(string_split(value, '')) >= 6 AND NOT regexp_matches(
+        list_unique(string_split(value, '')) >= 6 AND NOT regexp_matches(
             lower(value), 'example|sample|dummy|placeholder|change_?me|your[_-]|redacted|password|xxxxx|123456|abcdef'
-        ) AS is_live
+        ) AS looks_random,
+        count(DISTINCT [source]) = 1 AND looks_random AS is_live
     FROM candidates GROUP BY value
 ), judged AS (
-    SELECT row_id, turn, kind, stop - length(value) AS start, stop, is_example, is_live
+    SELECT row_id, turn, kind, stop - length(value) AS start, stop, is_example, looks_random, is_live
     FROM candidates JOIN verdicts USING (value)
 ), reported AS (
     SELECT *, concat_ws(':', kind, start, stop) AS span FROM judged j
-    WHERE kind <> 'owned' OR is_live AND NOT EXISTS (
+    WHERE kind <> 'owned' OR looks_random AND NOT is_example AND NOT EXISTS (
         FROM judged b WHERE b.row_id = j.row_id AND b.kind <> 'owned' AND b.start <= j.start AND j.stop <= b.stop
     )
 )

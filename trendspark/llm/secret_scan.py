@@ -43,7 +43,7 @@ BASE_KINDS = (
     Kind("hex", r"[0-9a-f]{24,}", _LONG_RUN),
 )
 
-# A long word of digits and both cases of letters has no telling shape. It is reported only if it is judged live.
+# A long word of digits and both cases of letters has no telling shape. It is reported if judged live or shared.
 OWNED = Kind("owned", r"(?<![\w-])(?=[\w-]{20})(?=[\w-]*?[0-9])(?=[\w-]*?[a-z])(?=[\w-]*?[A-Z])[\w-]+", _LONG_RUN)
 
 KINDS = (*BASE_KINDS, OWNED)
@@ -173,13 +173,13 @@ def _verdicts(matches: DataFrame, example_owners: int) -> DataFrame:
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
-    """Gather the base spans, and the live words that do not lie within one."""
+    """Gather the base spans, and the live or shared words that do not lie within one."""
     is_base = F.col("order") < len(BASE_KINDS)
     base_reach = F.max(F.when(is_base, F.col("end"))).over(Window.partitionBy("key").orderBy("start", "order"))
     kind = F.lit([kind.name for kind in KINDS])[F.col("order")].alias("kind")
     span = F.struct("start", "order", "end", kind, "n_repositories", "n_owners", "verdict")
     return (
-        spans.where(is_base | (F.col("verdict") == "live"))
+        spans.where(is_base | F.col("verdict").isin("live", "shared"))
         .withColumn("base_reach", F.coalesce(base_reach, F.lit(0)))
         .where(is_base | (F.col("end") > F.col("base_reach")))
         .groupBy("key")
