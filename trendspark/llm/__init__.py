@@ -1,9 +1,10 @@
 """Prepare a text corpus for training a language model.
 
 * Filtering: ``quality``, ``decontamination``, ``secret_scan``, ``licenses``.
-* Duplicates and neighbours: ``simhash``, ``repeats``, ``topk``.
-* Formats: ``bpe``, ``token_files``, ``warc``.
-* ``queries`` applies each of them to a folder of tables, and ``queries_sql`` states five of those results as SQL.
+* Duplicates and neighbours: ``simhash``, ``repeats``, ``spelling``.
+* Search: ``topk``, ``search``.
+* Formats: ``chat``, ``bpe``, ``token_files``, ``warc``.
+* ``queries`` applies them to a folder of tables, and ``queries_sql`` states some of those results as SQL.
 
 A table of documents has a ``doc_id`` and a ``text``. Everywhere, a null text counts as empty, ids may be null or
 repeated, and other columns may have any name. Nothing else in the library imports this package.

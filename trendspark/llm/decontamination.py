@@ -15,16 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.arrays import cut, flagged_runs, flagged_spans, flags_of, flat, offsets_of, parents, ranges
+from trendspark.llm.arrays import flagged_spans, flags_of, offsets_of, parents, ranges
 from trendspark.llm.documents import per_text, spare_name, text_bytes
 from trendspark.llm.runtime import store
+from trendspark.llm.words import split_words
 from trendspark.llm.wu_manber import WuManber
 
 _FINDING = "struct<n_words: long, n_hit: long, spans: array<struct<start: long, end: long>>, item_ids: array<string>>"
 
-# Letters in lower case, digits and all that is not ASCII. Every other byte becomes 0 and separates words.
-_WORD_BYTES = bytes(byte if byte > 127 or bytes([byte]).isalnum() else 0 for byte in range(256)).lower()
-
 
 def find_contamination(
     docs: DataFrame,
@@ -94,15 +92,6 @@ class BenchmarkIndex:
                 yield start[in_one_text, None] + np.arange(search.length), row, item
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all UTF-8 texts in lower case, and the offsets at which each text's start and the last's end."""
-    data, offsets = flat(texts)
-    data = np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8)
-    in_word = data != 0
-    starts, ends = flagged_runs(in_word, offsets)
-    return cut(data[in_word], offsets_of(ends - starts)), np.searchsorted(starts, offsets)
-
-
 def _search(index: Broadcast, texts: pa.Array, earlier: pa.StructArray | None = None) -> pa.StructArray:
     """What a share of the benchmark hits in these texts, together with the findings of the passes before."""
     words, offsets = split_words(texts)

@@ -1,6 +1,7 @@
-"""Column expressions that all operators on a table of documents share."""
+"""What all operators on a table of documents share."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,3 +43,11 @@ def per_text(spark: SparkSession, compute: Callable[..., pa.Array], result_type:
 
     # The mark keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(in_portions, result_type).asNondeterministic()(text_bytes(), *more)
+
+
+def item_shares(items: DataFrame, share_bytes: int) -> Iterator[pa.Table]:
+    """The distinct rows of ``item_id`` and UTF-8 ``text`` in one or more tables of about ``share_bytes``, one by one."""
+    distinct = items.select("item_id", text_bytes().alias("text")).distinct()
+    n_shares = math.ceil((distinct.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / share_bytes)
+    for number in range(n_shares):
+        yield distinct.where(F.pmod(F.xxhash64("item_id", "text"), n_shares) == number).toArrow()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendspark.llm import bpe, decontamination, quality, repeats, secret_scan, simhash, token_files, topk, warc
 from trendspark.llm.rule_ensemble import RuleEnsemble
+from trendspark.llm.search import rank_documents
 from trendspark.llm.token_ids import n_packed_ids
 from trendspark.sources.locations import fresh_folder, scratch_folder
 from trendspark.sources.tables import Tables
@@ -146,3 +147,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents with the highest BM25 scores: where a reworded leak would be."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark, k=20)

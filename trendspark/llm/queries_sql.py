@@ -135,3 +135,26 @@ SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS
 FROM (SELECT row_id, doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (row_id)
 GROUP BY row_id, doc_id, n_words
 """
+
+BEST_MATCHING_DOCUMENTS = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, {_WORDS} AS words FROM documents
+), corpus AS (
+    SELECT count(*) AS n_documents, sum(len(words))::BIGINT AS n_terms FROM docs WHERE len(words) > 0
+), postings AS (
+    SELECT row_id, doc_id, term, count(*) AS tf, 75 + 25 * n * n_documents // n_terms AS m
+    FROM (SELECT row_id, doc_id, len(words) AS n, unnest(words) AS term FROM docs), corpus GROUP BY ALL
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_documents
+), asked AS (
+    SELECT item_id, text, unnest({_WORDS}) AS term FROM (SELECT DISTINCT item_id, text FROM benchmark)
+), scores AS (
+    SELECT item_id, text, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) GROUP BY item_id, text, row_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id, text ORDER BY score DESC, doc_id))::INTEGER AS rank,
+    doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 20
+"""

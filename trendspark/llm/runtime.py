@@ -5,7 +5,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import quote
@@ -54,6 +54,20 @@ def store_counted(rows: DataFrame, folder: Location | None = None) -> tuple[Data
     return table, written.get["n"]
 
 
+def store_parts(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """Like :func:`store` for one or more parts of one schema, each of which is planned once the last is written."""
+    table = fresh_folder(spark, "table")
+    for part in parts:
+        with _dropping_shuffle_files(spark):
+            part.write.mode("append").parquet(table.uri)
+    return spark.read.schema(part.schema).parquet(table.pattern)
+
+
+def n_shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Spark merges none that are asked for by their number."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_table(rows: DataFrame, table: Location) -> DataFrame:
     """Write a new Parquet table and read it back.
 
