@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.labels import artifact_path
 from trendspark.functions.rules import first_that_applies
 from trendspark.functions.times import as_utc, date_literal, parse_run_at, utc_date
+from trendspark.operators.asof import asof_join
 from trendspark.operators.joins import as_lookup
 from trendspark.problems import report
 from trendspark.settings import LISTED_JOBS
@@ -169,3 +170,16 @@ def audit_selection(metadata: DataFrame, window: RunWindow, production_date: dat
     )
     tasks = timed_runs(distinct_tasks(metadata)).join(winners, SERIES_KEY, "left")
     return tasks.select(*TASK_KEY, "disease", "geo_value", fate.alias("fate"), "winner_job_id", "winner_task_id")
+
+
+def runs_behind_decisions(exclusions: DataFrame, metadata: DataFrame) -> DataFrame:
+    """For each distinct decision to withhold a series, the week's run that was the newest when it was entered.
+
+    The decision ``is_outdated`` if a later run has replaced that one, so that it now withholds a fit that nobody has
+    judged. The run and the flag are null where no run had been made yet, or where the decision names no series.
+    """
+    decisions = exclusions.select(*RUN_KEY, "decided_at").distinct()
+    runs = timed_runs(metadata).select(*RUN_KEY, *TASK_KEY, "run_at")
+    last = runs.groupBy(*RUN_KEY).agg(F.max("run_at").alias("last_run_at"))
+    judged = asof_join(decisions, runs, "decided_at", "run_at", by=RUN_KEY).join(last, RUN_KEY, "left")
+    return judged.withColumn("is_outdated", F.col("run_at") < F.col("last_run_at")).drop("last_run_at")

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.bands import band_field, exceeds, or_not_estimated, trend_category
 from trendspark.functions.rules import each_of
+from trendspark.operators.asof import asof_join
 from trendspark.operators.runs import label_by_run
 from trendspark.operators.summaries import final_dates, is_variable
 from trendspark.vocabulary import (
     DAY_KEY,
     GROWTH_THRESHOLD,
+    NOT_ESTIMATED,
     RT,
     RUN_KEY,
     SERIES_KEY,
@@ -22,6 +24,7 @@ from trendspark.vocabulary import (
 )
 
 TASK_DAY = [*TASK_KEY, "reference_date"]
+BAND_COLUMNS = {"cat": "string", "hex": "string", "lower_threshold": "double", "upper_threshold": "double"}
 TREND_COLUMNS = {
     "geo_value": "string",
     "disease": "string",
@@ -91,11 +94,25 @@ def sort_trends(trends: DataFrame) -> DataFrame:
     return trends.orderBy(*DAY_KEY)
 
 
-def assign_band(trends: DataFrame, bands: Sequence[Band] = TREND_BANDS) -> DataFrame:
-    """Add the name, colour and thresholds of the first band that reaches up to ``p_growing``.
+def band_table(spark: SparkSession, bands: Sequence[Band] = (*TREND_BANDS, NOT_ESTIMATED)) -> DataFrame:
+    """Bands as a table, by default the legend of the published map."""
+    rows = [
+        F.struct(*[F.lit(getattr(band, name)).cast(kind).alias(name) for name, kind in BAND_COLUMNS.items()])
+        for band in bands
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
-    This is a forward as-of join against a handful of constants, so it needs no shuffle.
+
+def assign_band(
+    trends: DataFrame, bands: DataFrame | Sequence[Band] = TREND_BANDS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the name, colour and thresholds of the first band whose ``upper_threshold`` reaches up to ``p_growing``.
+
+    This is a forward as-of join, and a band without that threshold is never assigned. A table of bands may have any
+    size and further columns, and may differ ``by`` columns such as the disease. Constant bands need no job at all.
     """
+    if isinstance(bands, DataFrame):
+        return asof_join(trends, bands, "p_growing", "upper_threshold", by, direction="forward")
     return trends.withColumns({field: band_field(F.col("p_growing"), field, bands) for field in Band._fields})
 
 

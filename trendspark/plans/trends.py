@@ -26,7 +26,7 @@ def release_rt_draws(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEF
 
 def growth_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every place, disease and day the colour and thresholds of its trend band."""
-    return trends.assign_band(growth_categories(spark, data_dir).drop("five_cat_p_growing"))
+    return trends.assign_band(growth_categories(spark, data_dir).drop("five_cat_p_growing"), trends.band_table(spark))
 
 
 def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

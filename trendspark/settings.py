@@ -30,3 +30,9 @@ LISTED_JOBS = Limit("spark.trendspark.maxListedJobs", 10_000)
 
 # The map's borders are cut into blocks of about this many edges, and a task works on one at a time.
 BLOCK_EDGES = Limit("spark.trendspark.blockEdges", 250_000)
+
+# An as-of join searches a right table of up to this many rows in every task, and otherwise shuffles both tables.
+SEARCHED_ROWS = Limit("spark.trendspark.maxSearchedRows", 10_000)
+
+# At most this many fields of JSON documents get columns of their own. Rarer ones are kept as JSON text.
+INFERRED_FIELDS = Limit("spark.trendspark.maxInferredFields", 5_000)
