@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from trendspark.functions.labels import job_folder
 from trendspark.functions.rules import any_of, first_that_applies
 from trendspark.functions.times import CLOCK_PATTERN, DATE_PATTERN, parse_date, parse_run_at, utc_instant
+from trendspark.operators.json_schema import field_census, infer_schema, member_columns
 from trendspark.operators.runs import RunWindow
+from trendspark.problems import report
 
 METADATA_FILE = "metadata.json"
 DOCUMENT_FIELDS = ("job_id", "task_id", "disease", "geo_value", "production_date", "report_date", "run_at")
@@ -26,6 +28,11 @@ def discover_metadata(files: DataFrame, window: RunWindow) -> DataFrame:
     return files.where(F.col("path").endswith(METADATA_FILE) & window.holds("created_at"))
 
 
+def metadata_documents(files: DataFrame) -> DataFrame:
+    """The files that are called exactly ``metadata.json``, at any depth."""
+    return files.where(F.substring_index("path", "/", -1) == METADATA_FILE)
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Each file's job folder, landing time and size."""
     size = F.octet_length("content").cast("bigint")
@@ -38,8 +45,7 @@ def parse_metadata(files: DataFrame) -> DataFrame:
     A document that is ``ok`` gains its typed fields, and the others as JSON text in the map
     ``extra_fields``. One that is ``malformed`` or has a ``missing_field`` or ``bad_value`` gains nulls.
     """
-    documents = files.where(F.substring_index("path", "/", -1) == METADATA_FILE)
-    parsed = with_json_fields(documents)
+    parsed = with_json_fields(metadata_documents(files))
     fields = F.col("fields")
     typed = parsed.withColumns(
         {name: _PARSERS[name](fields[name]) if name in _PARSERS else fields[name] for name in DOCUMENT_FIELDS}
@@ -68,6 +74,19 @@ def valid_runs(parsed: DataFrame) -> DataFrame:
     return runs.withColumn("model", F.col("extra_fields")["model"])
 
 
+def typed_runs(parsed: DataFrame) -> DataFrame:
+    """Like :func:`valid_runs`, and with a column for each extra field, of a type that is learned from all the runs.
+
+    This reads ``parsed`` twice, and reports each field whose values conflict in type.
+    """
+    sound, columns = parsed.where(F.col("status") == "ok"), valid_runs(parsed).columns
+    schema = infer_schema(field_census(sound), taken=columns, skip=[*DOCUMENT_FIELDS, "model"])
+    for conflict in schema.conflicts:
+        report(conflict)
+    typed = valid_runs(sound.withColumn("document", schema.parse("content")))
+    return typed.select(*columns, *member_columns(F.col("document"), schema))
+
+
 def broken_documents(parsed: DataFrame) -> DataFrame:
     """The other documents, with their content and the reason."""
     return parsed.where(F.col("status") != "ok").select("path", "content", F.col("status").alias("reason"))

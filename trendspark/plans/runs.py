@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.checkpoints import materialize
 from trendspark.jobs.concurrency import run_together
-from trendspark.operators import documents, runs
+from trendspark.jobs.metadata_table import publish_metadata_table
+from trendspark.operators import documents, json_schema, runs
 from trendspark.operators.requests import resolve_requests
 from trendspark.plans.week import DEFAULT_WEEK, ReleaseWeek, WeekTables
 from trendspark.sources.locations import output_folder
@@ -41,6 +42,34 @@ def ingest_metadata_documents(spark: SparkSession, data_dir: str, output_root: s
     return parsed.select("path", "status", *documents.DOCUMENT_FIELDS)
 
 
+def infer_metadata_table(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Publish all ``metadata.json`` files as one table, with a typed and nested column for every field found in them.
+
+    No field need be known beforehand, so nothing that the model records is lost. Returns the table's values, one row
+    for each, with the ``field`` where it stands in its document and the type that it is stored as.
+    """
+    files, root = Tables(spark, data_dir).experiment_files, output_folder(spark, output_root, "metadata")
+    return json_schema.leaf_values(publish_metadata_table(files, root, overwrite=True), "path")
+
+
+def metadata_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every field that the model writes into its metadata, and whether its type differs between documents.
+
+    A row is a field at any depth, with the kinds of value that it has and the type that fits them all. For a conflict
+    it names a document with the rarest kind, which is where a changed or faulty model version shows.
+    """
+    return json_schema.field_census(documents.metadata_documents(Tables(spark, data_dir).experiment_files))
+
+
+def reviewed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which run each decision to withhold a series was about, and whether a rerun has replaced it since.
+
+    An exclusion holds for the whole week, so an outdated one keeps a mended fit from being published.
+    """
+    tables = Tables(spark, data_dir)
+    return runs.runs_behind_decisions(tables.exclusions, tables.metadata)
+
+
 def candidate_runs(spark: SparkSession, data_dir: str, week: ReleaseWeek = DEFAULT_WEEK) -> DataFrame:
     """List every task that competes for the week's release.
 

@@ -38,6 +38,67 @@ UNION ALL BY NAME
 SELECT path, status FROM checked WHERE status <> 'ok'
 """
 
+_JSON_FIELDS = r"""RECURSIVE nodes(path, pointer, field, parent, value) AS (
+    SELECT path, '', '', NULL::VARCHAR, if(json_valid(content), content, NULL)::JSON AS body FROM experiment_files
+    WHERE split_part(path, '/', -1) = 'metadata.json' AND json_type(body) = 'OBJECT'
+    UNION ALL
+    SELECT path, pointer || '/' || step, field || '/' || if(in_list, '*', replace(step, '*', '~2')), field, member
+    FROM (
+        SELECT nodes.path, pointer, field, json_type(nodes.value) = 'ARRAY' AS in_list, entry.value AS member, id,
+            replace(replace(key, '~', '~0'), '/', '~1') AS step
+        FROM nodes, json_each(nodes.value) entry WHERE json_type(nodes.value) IN ('OBJECT', 'ARRAY'))
+    QUALIFY row_number() OVER (PARTITION BY path, pointer, step ORDER BY id DESC) = 1),
+kinded AS (
+    SELECT *, value ->> '$' AS text, CASE
+        WHEN text IS NULL THEN NULL
+        WHEN json_type(value) = 'ARRAY' THEN 'list'
+        WHEN json_type(value) LIKE '%BIGINT' THEN if(try_cast(text AS BIGINT) IS NULL, 'double', 'bigint')
+        WHEN json_type(value) <> 'VARCHAR' THEN lower(json_type(value))
+        WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND try_cast(text AS DATE) IS NOT NULL THEN 'date'
+        ELSE 'string' END AS kind
+    FROM nodes WHERE field <> ''),
+counted AS (
+    SELECT field, parent, kind, count(DISTINCT path) AS n_documents, min(path) AS path FROM kinded GROUP BY ALL),
+listed AS (
+    SELECT field, parent, coalesce(string_agg(kind, ',' ORDER BY kind), '') AS kinds, count(kind) > 1 AS conflict,
+        sum(n_documents)::BIGINT AS n_documents,
+        first(path ORDER BY n_documents, path) FILTER (kind IS NOT NULL) AS rarest
+    FROM counted GROUP BY field, parent),
+fields AS (
+    SELECT *, CASE WHEN kinds = '' THEN 'boolean' WHEN kinds = 'bigint,double' THEN 'double' WHEN conflict THEN 'string'
+        ELSE kinds END AS data_type
+    FROM listed)"""
+
+INFER_METADATA_TABLE = f"""
+WITH {_JSON_FIELDS},
+stored AS (
+    SELECT * FROM fields WHERE parent = ''
+    UNION ALL SELECT fields.* FROM fields JOIN stored ON fields.parent = stored.field AND stored.data_type <> 'string')
+SELECT path, pointer AS field, data_type, if(data_type = 'boolean', text, NULL)::BOOLEAN AS boolean_value,
+    if(data_type = 'bigint', text, NULL)::BIGINT AS bigint_value,
+    if(data_type = 'double', text, NULL)::DOUBLE AS double_value,
+    if(data_type = 'date', text, NULL)::DATE AS date_value, if(data_type = 'string', text, NULL) AS string_value
+FROM kinded JOIN stored USING (field) WHERE text IS NOT NULL AND data_type NOT IN ('object', 'list')
+"""
+
+METADATA_FIELD_TYPES = f"""
+WITH {_JSON_FIELDS}
+SELECT field, data_type, kinds, n_documents, conflict, if(conflict, rarest, NULL) AS example FROM fields
+"""
+
+REVIEWED_RUNS = f"""
+WITH {TASKS},
+runs AS (
+    SELECT *, run_at < max(run_at) OVER (PARTITION BY production_date, geo_value, disease) AS is_outdated FROM tasks)
+SELECT d.*, job_id, task_id, run_at, is_outdated
+FROM (
+    SELECT production_date, geo_value, disease, make_timestamp(epoch_us(decided_at)) AS decided_at
+    FROM review_exclusions) d
+LEFT JOIN runs r ON r.production_date = d.production_date AND r.geo_value = d.geo_value AND r.disease = d.disease
+    AND run_at <= decided_at
+QUALIFY row_number() OVER (PARTITION BY d.production_date, d.geo_value, d.disease, decided_at {LAST_FIRST}) = 1
+"""
+
 CANDIDATE_RUNS = f"""
 WITH {TASKS}
 SELECT disease, geo_value, production_date, job_id, task_id, report_date, run_at, model
