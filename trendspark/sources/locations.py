@@ -41,7 +41,7 @@ class Location:
         self._near = near
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}", near=self)
+        return type(self)(self.spark, f"{self.uri}/{name}", near=self)
 
     def __str__(self) -> str:
         return self.uri
@@ -56,7 +56,7 @@ class Location:
     @property
     def parent(self) -> Location:
         folder, separator, _ = self.uri.rpartition("/")
-        return Location(self.spark, folder if separator else ".", near=self)
+        return type(self)(self.spark, folder if separator else ".", near=self)
 
     @property
     def pattern(self) -> str:
@@ -85,6 +85,9 @@ class Location:
         names = sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def unused_child(self) -> Location:
+        return self / uuid.uuid4().hex
+
     def touch(self) -> None:
         """Create an empty file, with its folders, unless it exists."""
         self._file_system.createNewFile(self._path)
@@ -97,6 +100,14 @@ class Location:
         finally:
             stream.close()
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that does not exist yet."""
         if target.exists():
@@ -105,6 +116,16 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def claim(self, target: Location) -> None:
+        """Rename a filled :meth:`staging` folder to a path that others may want too. All but one get an error.
+
+        A folder that is renamed onto an existing one lands inside it, and that tells a loser from the winner.
+        """
+        self.move_to(target)
+        if (target / self.name).exists():
+            (target / self.name).move_to(self)
+            raise FileExistsError(target.uri)
+
     @contextmanager
     def staging(self) -> Iterator[Location]:
         """A new hidden folder inside this one, to write into and move finished outputs out of.
@@ -150,7 +171,7 @@ def materialize_in(scratch: Location, rows: DataFrame) -> DataFrame:
     A checkpoint keeps Spark's size estimate, which every self-join squares until planning itself stalls.
     A written table starts again from its true size.
     """
-    table = scratch / uuid.uuid4().hex
+    table = scratch.unused_child()
     rows.write.parquet(table.uri)
     return scratch.spark.read.schema(rows.schema).parquet(table.pattern)
 

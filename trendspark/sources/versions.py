@@ -57,13 +57,14 @@ class Versions:
     def commit(self, number: int, is_whole: bool = False) -> Iterator[Location]:
         """Yield a folder to fill; it becomes the version only if the block ends without error.
 
-        A version that ``is_whole`` holds the entire table, so the earlier ones are no longer read.
+        A version that ``is_whole`` holds the entire table, so the earlier ones are no longer read. Of writers that
+        race for one number, all but one get a ``FileExistsError``.
         """
         with self.root.staging() as staging:
             yield staging
             if is_whole:
                 (staging / _WHOLE_TABLE).touch()
-            staging.move_to(self.folder(number))
+            staging.claim(self.folder(number))
 
     def shelve_before(self, folder: Location) -> None:
         """Keep the versions before this one under ``_superseded``, so that listing the root stays cheap."""
