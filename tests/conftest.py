@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,14 @@ def root(spark, tmp_path) -> Location:
     return Location(spark, tmp_path)
 
 
+@pytest.fixture
+def hadoop_only(spark, tmp_path) -> Location:
+    """The same folder as ``root``, through a mount table that nothing but Hadoop's client understands."""
+    name = f"mounts{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", tmp_path.as_uri())
+    return Location(spark, f"viewfs://{name}/data")
+
+
 @pytest.fixture
 def table(spark):
     """Make a DataFrame from its columns and from rows given as tuples, or as dicts that may leave some out."""

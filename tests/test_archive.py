@@ -8,7 +8,10 @@ import pytest
 from tests.model_output import write_file
 from tests.support import assert_same_rows, day, rows_of
 from trendspark.cli import main
-from trendspark.jobs.archive import archive_inventory
+from trendspark.jobs.archive import archive_inventory, archive_table, compact_store
+from trendspark.sources.locations import Location
+from trendspark.sources.manifest import BatchSize
+from trendspark.sources.model_store import FileStore
 from trendspark.sources.sinks import read_output
 from trendspark.sources.store_layouts import LAYOUTS
 
@@ -48,5 +51,85 @@ def test_a_store_is_compacted_whole_and_left_untouched(spark, root, tmp_path, co
     ]
     assert_same_rows(archive_inventory(root / "archive").drop("source_path"), expected)
     assert rows_of(read_output(root / "archive/diagnostics.parquet"), "unit") == [("s",)]
-    (part,) = (tmp_path / "archive/samples.parquet").glob("part-*")
+    (part,) = (tmp_path / "archive/samples.parquet").glob("*/*/part-*")
     assert pq.read_table(part)["task_id"].to_pylist() == ["a 50%", *"bbb", *"c" * 9]
+
+
+@pytest.fixture
+def put(tmp_path):
+    def write(job_id: str, task_id: str, value: float, **columns) -> Path:
+        file = tmp_path / "store" / job_id / "samples" / f"{task_id}.parquet"
+        write_file(file, pa.Table.from_pylist([{**DRAW, "value": value, **columns}]))
+        return file
+
+    return write
+
+
+@pytest.fixture
+def compact(root):
+    return lambda **size: compact_store(FileStore(root / "store", batch_size=BatchSize(**size)), root / "archive")
+
+
+def archived(root, *columns: str) -> list[tuple]:
+    return sorted(rows_of(archive_table(root / "archive", "samples").read(), "task_id", "value", *columns))
+
+
+def test_only_new_and_changed_files_are_written_again(root, tmp_path, put, compact):
+    def files() -> set[Path]:
+        return {file for file in (tmp_path / "archive").rglob("*") if file.is_file()}
+
+    put("first", "a", 1.0)
+    cleared = put("first", "b", 2.0)
+    assert compact().n_archived["samples"] == 2
+    before = files()
+    assert not any(compact().n_archived.values()) and files() == before
+
+    put("second", "c", 3, source_path="mine", archived_from="also mine")
+    compact()
+    (part,) = [file for file in files() - before if file.match("rows.parquet/part-*")]
+    assert before < files() and pq.read_table(part)["task_id"].to_pylist() == ["c"]
+
+    put("first", "a", 9.0)
+    cleared.unlink()
+    assert compact().n_archived["samples"] == 1 and part.exists()
+    assert archived(root, "archived_from", "source_path", "archived_from_") == [
+        ("a", 9.0, "first/samples/a.parquet", None, None),
+        ("b", 2.0, "first/samples/b.parquet", None, None),
+        ("c", 3.0, "second/samples/c.parquet", "mine", "also mine"),
+    ]
+
+
+def test_a_damaged_file_keeps_its_archived_rows_until_it_is_mended(root, put, compact):
+    file = put("job", "a", 1.0)
+    compact()
+    file.write_text("deliberately damaged for the test")
+    assert "job/samples/a.parquet" in compact().problems[0] and archived(root) == [("a", 1.0)]
+    put("job", "a", 2.0)
+    assert compact().problems == [] and archived(root) == [("a", 2.0)]
+
+
+def test_a_stopped_compaction_doubles_no_row_and_goes_on_with_the_rest(root, put, compact, monkeypatch):
+    move = Location.move_to
+
+    def stop_at(segment: int) -> None:
+        def move_or_stop(source: Location, target: Location) -> None:
+            if target.uri.endswith(f"samples.parquet/archive_segment={segment:06d}/rows.parquet"):
+                raise OSError("made up for the test")
+            move(source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+            patch.setattr(Location, "move_to", move_or_stop)
+            compact(n_files=1)
+
+    put("job", "a", 1.0)
+    put("job", "b", 2.0)
+    compact()
+    put("job", "a", 3.0)
+    put("job", "c", 4.0)
+    stop_at(1)
+    stop_at(3)
+    assert archived(root) == [("b", 2.0)]
+    stop_at(5)
+    assert archived(root) == [("a", 3.0), ("b", 2.0)]
+    assert compact().n_archived["samples"] == 1
+    assert archived(root) == [("a", 3.0), ("b", 2.0), ("c", 4.0)]

@@ -11,6 +11,7 @@ from trendspark.jobs.merge import merge_file_sets, merge_output, publish_runs
 from trendspark.operators.reconciliation import sample_totals
 from trendspark.operators.runs import select_runs
 from trendspark.problems import DataProblem
+from trendspark.sources.manifest import BatchSize
 from trendspark.sources.model_store import FileStore, TableStore
 from trendspark.sources.sinks import read_output
 from trendspark.sources.tables import Tables
@@ -47,10 +48,11 @@ def test_only_the_files_of_selected_tasks_are_opened(store, merge, release):
     assert_same_rows(totals, [("first", "BB", 2, 1.0), ("rerun [50%]", "AA", 2, 4.0)])
 
 
-def test_a_run_that_is_listed_twice_is_read_once(store, root, table):
+def test_a_run_that_is_listed_twice_is_read_once(store, root, release, table):
     write_task(store, "job", "AA", draws=[0.5])
     runs = table("job_id string, task_id string", ("job", "AA"), ("job", "AA"))
-    assert [part.count() for part in FileStore(root / store.name).output("samples", runs)] == [2]
+    merge_output(FileStore(root / store.name), "samples", runs, release)
+    assert read_output(release.samples).count() == 2
 
 
 def test_the_published_runs_have_their_paths_and_extra_fields(store, merge, release):
@@ -75,7 +77,7 @@ def test_only_selected_files_shape_the_table_however_many_there_are(store, merge
     for place in ("AA", "BB"):
         write_task(store, "rerun", place, run_at="2025-01-30T10:00:00+0000")
 
-    assert merge(strict=True, files_per_part=files_per_part) == []
+    assert merge(strict=True, batch_size=BatchSize(files_per_part)) == []
     merged = read_output(release.samples)
     assert "superseded" not in merged.columns
     parts = Path(release.samples.uri).glob("part-*")

@@ -1,6 +1,7 @@
 """Compact a model store, with its four small files per task, into one table per kind of file."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,50 +11,96 @@ from trendspark.functions.times import parse_date
 from trendspark.jobs.concurrency import run_together
 from trendspark.operators import documents
 from trendspark.operators.joins import stack
-from trendspark.sources.locations import Location
-from trendspark.sources.model_store import FILE_LABELS, FileStore, read_text_files
-from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, publishing, read_output, save_parts
+from trendspark.sources.archive_table import FILE_STATE, ORIGIN, ArchiveTable, file_states
+from trendspark.sources.census import report_unreadable
+from trendspark.sources.listing import with_texts
+from trendspark.sources.locations import Location, materialize_in, scratch_folder
+from trendspark.sources.manifest import FileManifest
+from trendspark.sources.model_store import FileStore, expected_columns
+from trendspark.sources.schemas import unused_name
+from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL
 from trendspark.sources.store_layouts import KINDS
 from trendspark.vocabulary import TASK_KEY
 
 
-def compact_store(store: FileStore, archive: Location, zstd_level: int = DEFAULT_ZSTD_LEVEL) -> None:
-    """Write every file of the store to ``archive/<kind>.parquet``, whether or not a release ever used its task.
+class Compaction(NamedTuple):
+    """How many tasks' files of each kind one run archived, and what it had to leave out."""
 
-    Rows stay as they are and gain the ids and ``source_path`` of their file. Spark packs many small files into each
-    task, which writes them as one file in order of that path, so nothing is shuffled. A metadata document is kept
-    whole, broken or not. The store is only read, and compacting it again replaces the tables by equal ones.
+    n_archived: dict[str, int]
+    problems: list[str]
+
+
+def archive_table(archive: Location, kind: str, zstd_level: int = DEFAULT_ZSTD_LEVEL) -> ArchiveTable:
+    return ArchiveTable(archive / f"{kind}.parquet", zstd_level)
+
+
+def compact_store(store: FileStore, archive: Location, zstd_level: int = DEFAULT_ZSTD_LEVEL) -> Compaction:
+    """Bring ``archive/<kind>.parquet`` up to date with the store, whether or not a release ever used a task.
+
+    Only files whose path, size or time the archive does not know are opened. So a run without news writes nothing, and
+    one that was stopped goes on at its batch. A changed file's rows replace its old ones, and the rows of a file that
+    has left the store stay. A file that cannot be read is reported, and tried again next time.
+
+    Rows stay as they are and gain the ids and path of their file. Spark packs many small files into each task, which
+    writes them as one file in order of that path, so nothing is shuffled. A metadata document is kept whole, broken
+    or not. The store is only read.
     """
-    files = store.all_files()
+    with scratch_folder(archive.spark) as scratch:
+        files = store.task_files(scratch)
 
-    def compact(kind: str) -> None:
-        of_kind = files.where(F.col("kind") == kind)
-        parts = [_documents(store, of_kind)] if kind == "metadata" else store.read(kind, of_kind)
-        with publishing(archive / f"{kind}.parquet", overwrite=True) as draft:
-            save_parts([part.sortWithinPartitions("source_path") for part in parts], draft, zstd_level)
+        def compact(kind: str) -> tuple[int, list[str]]:
+            table, of_kind = archive_table(archive, kind, zstd_level), files.where(F.col("kind") == kind)
+            table.repair()
+            if table.segments():
+                unknown = file_states(of_kind).join(table.contents(), list(FILE_STATE), "left_anti")
+                of_kind = materialize_in(scratch, of_kind.join(unknown, "source_path", "left_semi"))
+                if of_kind.isEmpty():
+                    return 0, []
+            if kind == "metadata":
+                return _add_documents(table, materialize_in(scratch, with_texts(of_kind, scratch)))
+            return _add_rows(table, FileManifest.plan(of_kind, scratch / kind, expected_columns(kind), store.batch_size))
 
-    run_together(archive.spark, [partial(compact, kind) for kind in KINDS])
+        counts, problems = zip(*run_together(archive.spark, [partial(compact, kind) for kind in KINDS]))
+    return Compaction(dict(zip(KINDS, counts)), sum(problems, []))
 
 
 def archive_inventory(archive: Location) -> DataFrame:
     """Control totals for each file that went into an archive, with the production date of its task."""
+    tables = {kind: archive_table(archive, kind).read() for kind in KINDS}
 
-    def read(kind: str, **columns: str) -> DataFrame:
-        return read_output(archive / f"{kind}.parquet", {**dict.fromkeys(FILE_LABELS, "string"), **columns})
+    def values(kind: str, rows: DataFrame) -> DataFrame:
+        value = (F.col("value") if "value" in rows.columns else F.lit(None)).try_cast("double").alias("value")
+        return rows.select(F.lit(kind).alias("kind"), *TASK_KEY, F.col(ORIGIN).alias("source_path"), value)
 
     totals = {"n_rows": F.count("*"), "n_finite": F.count(finite("value")), "finite_sum": F.sum(finite("value"))}
     return (
-        stack(read(kind, value="double").withColumn("kind", F.lit(kind)) for kind in KINDS)
-        .groupBy("kind", *FILE_LABELS)
+        stack(values(kind, rows) for kind, rows in tables.items())
+        .groupBy("kind", *TASK_KEY, "source_path")
         .agg(*[total.alias(name) for name, total in totals.items()])
-        .join(read("metadata", production_date="date").drop("source_path"), TASK_KEY, "left")
-        .select("kind", *FILE_LABELS, "production_date", *totals)
+        .join(tables["metadata"].select(*TASK_KEY, "production_date"), TASK_KEY, "left")
+        .select("kind", *TASK_KEY, "source_path", "production_date", *totals)
     )
 
 
-def _documents(store: FileStore, files: DataFrame) -> DataFrame:
+def _add_rows(table: ArchiveTable, manifest: FileManifest) -> tuple[int, list[str]]:
+    # Rows that were archived once before bring an origin of their own, which is kept under a spare name.
+    spare = unused_name(ORIGIN, manifest.columns.names)
+    swapped = {spare: ORIGIN, ORIGIN: spare}
+    for batch in manifest.batches:
+        files = manifest.files_of(batch)
+        if not (files.isEmpty() and table.segments()):
+            rows = manifest.rows(batch, {**{name: name for name in TASK_KEY}, spare: "source_path"})
+            rows = rows.toDF(*[swapped.get(name.lower(), name) for name in rows.columns])
+            table.add(rows, file_states(files), partial(manifest.check, batch))
+    archived = manifest.files.where(F.col("batch").isNotNull()).select("source_path").distinct()
+    return archived.count(), report_unreadable(manifest.files)
+
+
+def _add_documents(table: ArchiveTable, texts: DataFrame) -> tuple[int, list[str]]:
     """The metadata documents as text, and their top-level fields if they parse."""
-    texts = read_text_files(store.root, documents.METADATA_FILE).withColumnRenamed("path", "source_path")
-    labelled = files.select(*FILE_LABELS).join(documents.with_json_fields(texts), "source_path")
+    texts = texts.where(F.col("content").isNotNull())
+    origin = F.col("source_path").alias(ORIGIN)
     production_date = parse_date(F.col("fields")["production_date"]).alias("production_date")
-    return labelled.select(*FILE_LABELS, production_date, "created_at", "fields", "content")
+    rows = documents.with_json_fields(texts).select(*TASK_KEY, origin, production_date, "created_at", "fields", "content")
+    table.add(rows, file_states(texts))
+    return texts.count(), []

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +12,18 @@ from trendspark.checkpoints import materialize
 from trendspark.functions.labels import artifact_path
 from trendspark.jobs.concurrency import run_together
 from trendspark.jobs.layout import ReleaseFolder
+from trendspark.operators.joins import stack
 from trendspark.operators.runs import Layout, cluster_by_task, with_artifact_paths
 from trendspark.operators.trends import pooled_trends, row_tallies, sort_trends
-from trendspark.problems import DataProblem, report
-from trendspark.sources.drift import Drift, read_drifting
-from trendspark.sources.locations import Location
-from trendspark.sources.model_store import ModelStore
+from trendspark.problems import report
+from trendspark.sources.census import report_unreadable
+from trendspark.sources.drift import Drift, drift_of
+from trendspark.sources.listing import is_hidden, uri_table, walk
+from trendspark.sources.locations import Location, scratch_folder
+from trendspark.sources.manifest import FileManifest
+from trendspark.sources.model_store import MANIFEST, ModelStore
 from trendspark.sources.schemas import Columns
-from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, publish, publishing, read_output, save, save_parts
+from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, publish, publishing, read_output, save
 from trendspark.vocabulary import DAY_KEY, TASK_KEY
 
 # The merged draws are counted once, for the check of their tasks and for the trends. The counts are published
@@ -39,7 +45,7 @@ def publish_runs(
     """
     recorded = with_artifact_paths(runs, layout)
     publish(recorded, release.metadata, overwrite)
-    return read_output(release.metadata, dict(recorded.dtypes))
+    return runs.sparkSession.read.schema(recorded.schema).parquet(release.metadata.pattern)
 
 
 def merge_output(
@@ -57,17 +63,25 @@ def merge_output(
     In ``strict`` mode an empty selection or a run without output is an error, and nothing is published.
     The rows stream from scan to sink in the order in which they are stored. ``cluster`` makes sure that each
     task's rows lie together within each written file.
+
+    Files are merged from a manifest, a batch at a time, and one that cannot be read is named and left out. A merge
+    that is started again goes on at the batch where it stopped, unless a file has changed since.
     """
-    parts = store.output(kind, runs)
-    with publishing(release.merged(kind), overwrite) as draft:
-        save_parts(map(cluster_by_task, parts) if cluster else parts, draft, zstd_level)
-        merged = read_output(draft, dict(parts[0].dtypes))
-        if kind == "samples":
-            save(row_tallies(merged, [*TASK_KEY, *DAY_KEY]), draft / _TALLIES)
-            tallies = read_output(draft / _TALLIES, _TALLY_COLUMNS)
-        else:
-            tallies = row_tallies(merged, TASK_KEY)
-        return _missing_output(store, kind, runs, tallies, strict)
+
+    def write(rows: DataFrame, folder: Location) -> None:
+        save(cluster_by_task(rows) if cluster else rows, folder, zstd_level)
+
+    with scratch_folder(runs.sparkSession) as scratch:
+        output = store.output(kind, runs, scratch)
+        name = output.fingerprint and output.fingerprint + ("-clustered" if cluster else "")
+        with publishing(release.merged(kind), overwrite, resume_as=name) as draft:
+            sound = output.plan(draft, strict)
+            if strict and sound is not None:
+                # Stop before the copy instead of after it.
+                _missing_output(kind, runs, sound.withColumn("n_usable", F.lit(1)), strict)
+            tallies = _tallies(kind, output.copy_to(draft, write), draft)
+            delivered = tallies if sound is None else tallies.join(sound, TASK_KEY, "left_semi")
+            return _missing_output(kind, runs, delivered, strict)
 
 
 def publish_trends(release: ReleaseFolder, overwrite: bool = False) -> None:
@@ -80,16 +94,42 @@ def publish_trends(release: ReleaseFolder, overwrite: bool = False) -> None:
 def merge_file_sets(
     file_sets: Mapping[str, Sequence[str]], expected: Columns, target: Location, overwrite: bool = False
 ) -> list[Drift]:
-    """Publish the files of several model versions as one table with one schema, and report how they differ."""
-    parts, drift = read_drifting(target.spark, file_sets, expected)
+    """Publish the files of several model versions as one table with one schema, and report how they differ.
+
+    A set lists files or folders. One that is absent, or a file that cannot be read, is an error that names it.
+    """
+    with scratch_folder(target.spark) as scratch, publishing(target, overwrite) as draft:
+        listings = [partial(_files_of_set, name, paths, scratch) for name, paths in file_sets.items()]
+        manifest = FileManifest.plan(stack(run_together(target.spark, listings)), draft / MANIFEST, expected)
+        report_unreadable(manifest.files, strict=True)
+        manifest.copy_to(draft, labels={})
+        found = sorted(manifest.files.select("file_set", "schema_id").distinct().collect())
+    findings = [drift_of(name, manifest.schemas[schema].columns, expected, manifest.columns) for name, schema in found]
+    drift = list(dict.fromkeys(chain.from_iterable(findings)))
     for finding in drift:
         report(str(finding))
-    with publishing(target, overwrite) as draft:
-        save_parts(parts.values(), draft)
     return drift
 
 
-def _missing_output(store: ModelStore, kind: str, runs: DataFrame, tallies: DataFrame, strict: bool) -> list[str]:
+def _files_of_set(name: str, paths: Sequence[str], scratch: Location) -> DataFrame:
+    starts = [Location(scratch.spark, path) for path in paths]
+    if absent := [start.uri for start in starts if not start.exists()]:
+        raise FileNotFoundError(absent[0])
+    n_shared = commonprefix([f"{start.absolute}/" for start in starts]).rfind("/") + 1
+    files = walk(uri_table(scratch.spark, starts), scratch).distinct()
+    visible = files.where(~is_hidden(F.substr("uri", F.lit(n_shared + 1))))
+    return visible.withColumns({"source_path": F.col("uri"), "file_set": F.lit(name)})
+
+
+def _tallies(kind: str, merged: DataFrame, draft: Location) -> DataFrame:
+    if kind != "samples":
+        return row_tallies(merged, TASK_KEY)
+    if not (draft / _TALLIES).exists():
+        publish(row_tallies(merged, [*TASK_KEY, *DAY_KEY]), draft / _TALLIES)
+    return read_output(draft / _TALLIES, _TALLY_COLUMNS)
+
+
+def _missing_output(kind: str, runs: DataFrame, tallies: DataFrame, strict: bool) -> list[str]:
     delivered = tallies.groupBy(*TASK_KEY).agg(F.sum("n_usable").alias("n_usable"))
     tasks = runs.select(*TASK_KEY).join(delivered, TASK_KEY, "left")
     is_absent, is_blank = F.col("n_usable").isNull(), F.col("n_usable") == 0
@@ -97,13 +137,8 @@ def _missing_output(store: ModelStore, kind: str, runs: DataFrame, tallies: Data
     tally = tasks.agg(F.count("*"), F.count_if(is_absent), F.count_if(is_blank), worst)
     n_runs, n_lacking, n_blank, example = tally.first()
     if n_blank:
-        # Null draws look like a sure decline. Stored nulls count as they are, but a column that only some files
-        # lack also reads as nulls, and that shows once those files are read on their own.
+        # Stored nulls count as they are, but null draws look like a sure decline.
         report(f"{n_blank} selected tasks have no usable row in their {kind}")
-        try:
-            store.output(kind, tasks.where(is_blank))
-        except DataProblem:
-            n_lacking += n_blank
     if n_runs == 0:
         return [report(f"No runs are selected, so there are no {kind} to merge", strict)]
     if n_lacking:

@@ -1,19 +1,15 @@
-"""Read as one table the Parquet files of model versions that differ in column order, types and sets."""
+"""Bring to one schema the tables of model versions that differ in column order, types and sets."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, NullType, StructField, StructType
 
 from trendspark.problems import DataProblem
-from trendspark.sources.locations import escape_glob
 from trendspark.sources.schemas import INTEGER_TYPES, NUMBER_TYPES, Columns, quoted
 
-SOURCE_FILE = "_source_file"
-
 
 class Drift(NamedTuple):
     """One way in which a set of files departs from the expected columns: absent, extra or retyped."""
@@ -29,67 +25,38 @@ class Drift(NamedTuple):
         return f"Column {self.column} is {self.kind} in {self.files}{types}"
 
 
-class Merged(NamedTuple):
-    """The rows of each set of files, all in one schema, and how the files differed."""
-
-    parts: dict[str, DataFrame]
-    drift: list[Drift]
-
-
-def read_drifting(
-    spark: SparkSession, file_sets: Mapping[str, Sequence[str]], expected: Columns, with_source: bool = False
-) -> Merged:
-    """Bring named sets of paths to one schema, with the wider number types and nulls for absent columns.
-
-    Executors read the schemas from the files' footers. Drift is measured against ``expected``.
-    ``with_source`` adds each row's file as ``_source_file``.
-    """
-    scans = [(name, scan) for name, paths in file_sets.items() for scan in _agreeing_scans(spark, sorted(set(paths)))]
-    merged_types: dict[str, str] = {}
-    for _, scan in scans:
-        for column, kind in scan.dtypes:
-            merged_types[column] = _wider(column, merged_types.get(column, kind), kind)
-    order = [*[column for column in expected if column in merged_types], *sorted(merged_types.keys() - expected.keys())]
-
-    def conform(scan: DataFrame) -> DataFrame:
-        stored = {column: F.col(quoted(column)) for column in scan.columns}
-        columns = [stored.get(column, F.lit(None)).cast(merged_types[column]).alias(column) for column in order]
-        source = [F.col("_metadata.file_path").alias(SOURCE_FILE)] if with_source else []
-        return scan.select(*columns, *source)
-
-    drift = [finding for name, scan in scans for finding in _drift(name, dict(scan.dtypes), expected, merged_types)]
-    parts = {name: reduce(DataFrame.union, [conform(scan) for of, scan in scans if of == name]) for name in file_sets}
-    return Merged(parts, list(dict.fromkeys(drift)))
-
-
-def _agreeing_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """As few scans as the files' types allow, which is one unless a column was retyped.
+def merged_schema(schemas: Iterable[StructType], first: Iterable[str] = ()) -> StructType:
+    """Every column of the schemas with the wider of its number types: those named ``first``, then the rest by name."""
+    types: dict[str, DataType] = {}
+    for field in (field for schema in schemas for field in schema):
+        types[field.name] = _wider(field.name, types.get(field.name, NullType()), field.dataType)
+    order = dict.fromkeys([*[name for name in first if name in types], *sorted(types)])
+    return StructType([StructField(name, types[name]) for name in order])
 
-    Sorted paths keep a job's files, and so a model version's, together. Halving them therefore soon
-    finds the parts that agree.
-    """
-    try:
-        return [spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*map(escape_glob, paths))]
-    except Py4JJavaError as error:
-        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
-            raise
-    middle = len(paths) // 2
-    return _agreeing_scans(spark, paths[:middle]) + _agreeing_scans(spark, paths[middle:])
 
+def conformed(stored: StructType, merged: StructType) -> list[Column]:
+    """The columns of ``merged`` from a table that is ``stored`` otherwise, with nulls for those that it lacks."""
+    present = {name: F.col(quoted(name)) for name in stored.names}
+    return [present.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in merged]
 
-def _wider(column: str, one: str, other: str) -> str:
-    if one == other:
-        return one
-    if one in INTEGER_TYPES and other in INTEGER_TYPES:
-        return max(one, other, key=INTEGER_TYPES.index)
-    if one in NUMBER_TYPES and other in NUMBER_TYPES:
-        return "double"
-    raise DataProblem(f"Column {column} is {one} in some files and {other} in others")
 
+def drift_of(files: str, schema: StructType, expected: Columns, merged: StructType) -> list[Drift]:
+    """How the schema of some ``files`` differs from the ``expected`` columns."""
+    stored, widened = ({field.name: field.dataType.simpleString() for field in fields} for fields in (schema, merged))
 
-def _drift(files: str, stored: Columns, expected: Columns, merged: Columns) -> list[Drift]:
     def kind(column: str) -> str:
         return "absent" if column not in stored else "extra" if column not in expected else "retyped"
 
     differing = [column for column in {**expected, **stored} if stored.get(column) != expected.get(column)]
-    return [Drift(files, column, kind(column), stored.get(column), merged.get(column)) for column in differing]
+    return [Drift(files, column, kind(column), stored.get(column), widened.get(column)) for column in differing]
+
+
+def _wider(column: str, one: DataType, other: DataType) -> DataType:
+    types = {kind.simpleString(): kind for kind in (one, other) if kind != NullType()}
+    if len(types) < 2:
+        return next(iter(types.values()), NullType())
+    if all(name in INTEGER_TYPES for name in types):
+        return types[max(types, key=INTEGER_TYPES.index)]
+    if all(name in NUMBER_TYPES for name in types):
+        return DoubleType()
+    raise DataProblem(f"Column {column} is {' in some files and '.join(types)} in others")

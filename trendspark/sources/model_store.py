@@ -1,25 +1,46 @@
 """Where the model leaves its output: as files per task, or loaded into tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-from itertools import batched, compress
+import hashlib
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
 from trendspark.operators import documents
 from trendspark.operators.runs import RunWindow, in_jobs_of, rows_of_runs
-from trendspark.problems import logger, report
-from trendspark.sources.drift import SOURCE_FILE, read_drifting
-from trendspark.sources.locations import Location
-from trendspark.sources.schemas import REQUIRED_OUTPUT, TABLES, empty_table, quoted, require_columns
+from trendspark.problems import DataProblem, logger, report
+from trendspark.sources.census import column_census, report_unreadable, take_census
+from trendspark.sources.drift import drift_of
+from trendspark.sources.listing import FILE_COLUMNS, is_hidden, list_files, uri_in, with_texts
+from trendspark.sources.locations import Location, materialize_in, scratch_folder
+from trendspark.sources.manifest import BatchSize, FileManifest, Writer
+from trendspark.sources.schemas import REQUIRED_OUTPUT, TABLES, Columns, column_faults, require_columns
+from trendspark.sources.sinks import read_output
+from trendspark.sources.store_catalog import StoreCatalog
 from trendspark.sources.store_layouts import KINDS, PLAIN, StoreLayout
 from trendspark.sources.tables import Tables
 from trendspark.vocabulary import TASK_KEY
 
-# What a file's place in the store tells about its rows.
-FILE_LABELS = [*TASK_KEY, "source_path"]
+# The manifest of a merge is published with its table, in a folder that readers of the rows do not see.
+MANIFEST = "_manifest"
+
+
+class TaskOutput(Protocol):
+    """The ``samples`` or ``summaries`` of some runs.
+
+    Attributes:
+        fingerprint: Equal as long as the stored output is the same, so that a stopped copy of it can be continued.
+            None if a copy is made in one step.
+    """
+
+    fingerprint: str | None
+
+    def plan(self, draft: Location, strict: bool) -> DataFrame | None:
+        """Prepare a copy. Gives the tasks that have rows with the required columns, if that is known beforehand."""
+
+    def copy_to(self, draft: Location, write: Writer) -> DataFrame:
+        """Write each row once, with all stored columns, and give the rows back as written."""
 
 
 class ModelStore(Protocol):
@@ -33,11 +54,8 @@ class ModelStore(Protocol):
         A broken document is reported and skipped, or in ``strict`` mode is an error.
         """
 
-    def output(self, kind: str, runs: DataFrame) -> list[DataFrame]:
-        """The ``samples`` or ``summaries`` of these runs, with all stored columns and each row once.
-
-        They come in one or more parts of one schema, which are meant to be written one after another.
-        """
+    def output(self, kind: str, runs: DataFrame, scratch: Location) -> TaskOutput:
+        """The ``samples`` or ``summaries`` of these runs, for use while ``scratch`` lasts."""
 
 
 class TableStore:
@@ -51,104 +69,136 @@ class TableStore:
     def metadata(self, landed_in: RunWindow | None = None, strict: bool = False) -> DataFrame:
         return self.tables.metadata
 
-    def output(self, kind: str, runs: DataFrame) -> list[DataFrame]:
+    def output(self, kind: str, runs: DataFrame, scratch: Location) -> TaskOutput:
         rows = require_columns(self.tables.read_as_stored(f"task_{kind}"), REQUIRED_OUTPUT[kind], kind)
-        return [rows_of_runs(rows.where(in_jobs_of(runs)), runs)]
+        return _TableOutput(rows_of_runs(rows.where(in_jobs_of(runs)), runs))
 
 
 class FileStore:
     """Output as the model writes it: a Parquet file per task and kind, and a ``metadata.json`` per task.
 
-    A task's output may also be a folder of part files under the file's name. Files are read ``files_per_part`` at
-    a time, which bounds the list of their labels that is broadcast; the rows themselves are never shuffled.
+    A task's output may also be a folder of part files under the file's name. Executors list the store and read the
+    documents and the footers. Rows are read a batch of files at a time, and are never shuffled.
+
+    With a ``catalog``, every look at the whole store is recorded in it. Turn ``refresh`` off where another job keeps
+    the catalogue current; the store is then not listed at all.
     """
 
-    def __init__(self, root: Location, layout: StoreLayout = PLAIN, files_per_part: int = 50_000):
+    def __init__(
+        self,
+        root: Location,
+        layout: StoreLayout = PLAIN,
+        batch_size: BatchSize = BatchSize(),
+        catalog: StoreCatalog | None = None,
+        refresh: bool = True,
+    ):
         self.root = root
         self.layout = layout
-        self.files_per_part = files_per_part
+        self.batch_size = batch_size
+        self.catalog = catalog
+        self.refresh = refresh
 
     def metadata(self, landed_in: RunWindow | None = None, strict: bool = False) -> DataFrame:
-        files = read_text_files(self.root, documents.METADATA_FILE)
-        if landed_in is not None:
-            files = documents.discover_metadata(files, landed_in)
-        parsed = materialize(documents.parse_metadata(files))
+        with scratch_folder(self.root.spark) as scratch:
+            files = documents.metadata_documents(self._visible(self._listing(scratch)))
+            if landed_in is not None:
+                files = documents.discover_metadata(files, landed_in)
+            texts = with_texts(files, scratch).select("path", "created_at", "content")
+            parsed = materialize(documents.parse_metadata(texts))
         n_broken, example = documents.broken_documents(parsed).agg(F.count("*"), F.min("path")).first()
         if n_broken:
             report(f"{n_broken} metadata documents are broken, such as {example}", strict)
-        return documents.valid_runs(parsed)
+        return documents.typed_runs(parsed)
 
-    def output(self, kind: str, runs: DataFrame) -> list[DataFrame]:
-        return [part.drop("source_path") for part in self.read(kind, self.files_of(kind, runs))]
-
-    def files_of(self, kind: str, runs: DataFrame) -> DataFrame:
-        """The files of one kind that these runs have. Only the folders that would hold them are listed."""
+    def output(self, kind: str, runs: DataFrame, scratch: Location) -> TaskOutput:
+        """Only the paths at which these runs would have their files are looked at."""
         source_path = self.layout.path(F.col("job_id"), kind, F.col("task_id"))
         wanted = runs.select(*TASK_KEY, source_path.alias("source_path")).dropna().distinct()
-        names = wanted.select(_folder_of(F.col("source_path")).alias("name")).distinct()
-        folders = [self.root / row.name for row in names.toLocalIterator()]
-        with ThreadPoolExecutor() as pool:
-            folders = list(compress(folders, pool.map(Location.exists, folders)))
-        return materialize(self._listing(folders).join(wanted, "source_path"))
-
-    def all_files(self) -> DataFrame:
-        """Every file that has a place in the layout, with its ``kind`` and the ids that its path spells."""
+        paths = wanted.select(F.col("source_path").alias("path")).where(~is_hidden(F.col("path"))).distinct()
+        files = _by_source_path(self._visible(list_files(self.root, scratch, under=paths)))
+        return _FileOutput(kind, materialize_in(scratch, files.join(wanted, "source_path")), self.batch_size)
+
+    def task_files(self, scratch: Location) -> DataFrame:
+        """Every file that has a place in the layout, with its ``kind``, ``source_path`` and the ids that this spells."""
         path = F.col("source_path")
         readings = [
             F.struct(F.lit(kind).alias("kind"), *[self.layout.ids(path, kind)[name].alias(name) for name in TASK_KEY])
             for kind in KINDS
         ]
-        files = self._listing([self.root]).select("*", F.inline(F.array(*readings)))
-        return materialize(files.dropna(subset=TASK_KEY))
-
-    def read(self, kind: str, files: DataFrame) -> list[DataFrame]:
-        """The rows of exactly these Parquet files with their :data:`FILE_LABELS`, in parts of one schema."""
-        expected = {name: type_name for name, type_name in TABLES[f"task_{kind}"].items() if name not in TASK_KEY}
-        paths = (row.path for row in files.select("path").orderBy("path").toLocalIterator())
-        batches = {f"the files from {batch[0]} on": batch for batch in batched(paths, self.files_per_part)}
-        if not batches:
-            return [empty_table(self.root.spark, {**dict.fromkeys(FILE_LABELS, "string"), **expected})]
-        merged = read_drifting(self.root.spark, batches, expected, with_source=True)
-        for finding in merged.drift:
-            logger.info(finding)
-
-        def labelled(rows: DataFrame, batch: tuple[str, ...]) -> DataFrame:
-            require_columns(rows, REQUIRED_OUTPUT.get(kind, {}), f"{kind} files")
-            labels = files.where(F.col("path").between(batch[0], batch[-1])).select(SOURCE_FILE, *FILE_LABELS)
-            stored = [quoted(name) for name in rows.columns if name not in labels.columns]
-            return rows.drop(*FILE_LABELS).join(F.broadcast(labels), SOURCE_FILE).select(*FILE_LABELS, *stored)
-
-        return [labelled(merged.parts[name], batch) for name, batch in batches.items()]
-
-    def _listing(self, folders: list[Location]) -> DataFrame:
-        """Each file twice, with its own path and with its folder's as the ``source_path`` that a task may have."""
-        if not folders:
-            return empty_table(self.root.spark, dict.fromkeys(["path", SOURCE_FILE, "source_path"], "string"))
-        listing = self.root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        relative = _path_under(self.root)
-        own_or_parent = F.explode(F.array(relative, _folder_of(relative)))
-        return listing.load([folder.pattern for folder in folders]).select(
-            "path", F.col("_metadata.file_path").alias(SOURCE_FILE), own_or_parent.alias("source_path")
-        )
-
-
-def read_text_files(root: Location, name_pattern: str = "*") -> DataFrame:
-    """The files at any depth under ``root`` as ``path`` (relative), ``created_at`` and whole ``content``.
-
-    ``created_at`` is the modification time. A filter on it is applied before a file is opened.
-    """
-    reader = root.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return reader.load(root.pattern).select(
-        _path_under(root).alias("path"),
-        F.col("modificationTime").alias("created_at"),
-        F.col("content").cast("string").alias("content"),
-    )
-
+        files = _by_source_path(self._visible(self._listing(scratch))).select("*", F.inline(F.array(*readings)))
+        may_be_part = (F.col("kind") != "metadata") | (F.col("path") == path)
+        return materialize_in(scratch, files.dropna(subset=TASK_KEY).where(may_be_part))
 
-def _path_under(root: Location) -> Column:
-    """A listed file's ``path`` without the root."""
-    return F.substring("path", len(f"{root.absolute}/") + 1, F.length("path"))
+    def stored_columns(self) -> DataFrame:
+        """Per kind of file and job, each ``column`` and ``stored_type`` with its ``n_files`` and ``n_rows``.
 
-
-def _folder_of(path: Column) -> Column:
-    return F.regexp_replace(path, r"/?[^/]*\z", "")
+        Only footers are read. Files that are no readable Parquet are reported by name.
+        """
+        with scratch_folder(self.root.spark) as scratch:
+            census = take_census(self.task_files(scratch).where(F.col("kind") != "metadata"), scratch)
+            report_unreadable(census)
+            return materialize(column_census(census, "kind", "job_id"))
+
+    def _listing(self, scratch: Location) -> DataFrame:
+        if not self.root.exists():
+            raise DataProblem(f"There is no store at {self.root}")
+        if self.catalog is None:
+            return list_files(self.root, scratch)
+        if self.refresh:
+            self.catalog.refresh(self.root)
+        return self.catalog.files()
+
+    def _visible(self, files: DataFrame) -> DataFrame:
+        return files.where(~is_hidden(F.col("path"))).select("*", uri_in(self.root))
+
+
+def expected_columns(kind: str) -> Columns:
+    """What a task's file of this kind usually holds. Its ids are in its path."""
+    return {name: type_name for name, type_name in TABLES[f"task_{kind}"].items() if name not in TASK_KEY}
+
+
+class _TableOutput:
+    fingerprint = None
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+    def plan(self, draft: Location, strict: bool) -> None:
+        return None
+
+    def copy_to(self, draft: Location, write: Writer) -> DataFrame:
+        write(self.rows, draft)
+        return draft.spark.read.schema(self.rows.schema).parquet(draft.pattern)
+
+
+class _FileOutput:
+    def __init__(self, kind: str, files: DataFrame, batch_size: BatchSize):
+        self.kind = kind
+        self.files = files
+        self.batch_size = batch_size
+        state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("uri", *FILE_COLUMNS, *TASK_KEY))).first()
+        self.fingerprint = hashlib.sha256(repr(tuple(state)).encode()).hexdigest()[:16]
+
+    def plan(self, draft: Location, strict: bool) -> DataFrame:
+        expected, required = expected_columns(self.kind), REQUIRED_OUTPUT[self.kind]
+        manifest = FileManifest.plan(self.files, draft / MANIFEST, expected, self.batch_size)
+        if faults := column_faults(manifest.columns, required):
+            raise DataProblem(f"Unusable {self.kind} files: {'; '.join(faults)}")
+        report_unreadable(manifest.files, strict)
+        for schema in manifest.schemas.values():
+            for finding in drift_of(str(schema), schema.columns, expected, manifest.columns):
+                logger.info(finding)
+        sound = [name for name, schema in manifest.schemas.items() if not column_faults(schema.columns, required)]
+        with_rows = manifest.files.where(F.col("batch").isNotNull() & (F.col("n_rows") > 0))
+        tasks = with_rows.groupBy(*TASK_KEY).agg(F.every(F.col("schema_id").isin(sound)).alias("is_sound"))
+        return tasks.where("is_sound").select(*TASK_KEY)
+
+    def copy_to(self, draft: Location, write: Writer) -> DataFrame:
+        FileManifest(draft / MANIFEST).copy_to(draft, {name: name for name in TASK_KEY}, write)
+        return read_output(draft)
+
+
+def _by_source_path(files: DataFrame) -> DataFrame:
+    """Each file twice, with its own path and with its folder's as the ``source_path`` that a task may have."""
+    folder = F.regexp_replace("path", r"/?[^/]*\z", "")
+    return files.withColumn("source_path", F.explode(F.array("path", folder)))

@@ -1,9 +1,10 @@
 """The columns of the input tables, and a check that a DataFrame has them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendspark.problems import DataProblem
 
@@ -107,6 +108,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name`` with as many underscores added as set it apart from other columns, whose case Spark ignores."""
+    lowered = {column.lower() for column in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def ddl(columns: Columns) -> str:
     """The schema as text for Spark's readers."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
@@ -118,15 +127,20 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def require_columns(rows: DataFrame, columns: Columns, what: str) -> DataFrame:
-    """Return ``rows`` if they have the columns, else raise. Any number type stands in for another."""
-    found = dict(rows.dtypes)
+def column_faults(schema: StructType, columns: Columns) -> list[str]:
+    """Which of the columns a schema lacks or has with another type. Any number type stands in for another."""
+    found = {field.name: field.dataType.simpleString() for field in schema}
     faults = []
     for name, kind in columns.items():
         if name not in found:
             faults.append(f"{name} is absent")
         elif found[name] != kind and not (found[name] in NUMBER_TYPES and kind in NUMBER_TYPES):
             faults.append(f"{name} is {found[name]}, not {kind}")
-    if faults:
+    return faults
+
+
+def require_columns(rows: DataFrame, columns: Columns, what: str) -> DataFrame:
+    """Return ``rows`` if they have no :func:`column_faults`, else raise."""
+    if faults := column_faults(rows.schema, columns):
         raise DataProblem(f"Unusable {what}: {'; '.join(faults)}")
     return rows

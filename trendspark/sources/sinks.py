@@ -8,7 +8,7 @@ output that gets replaced is kept under ``_replaced`` beside it, so that a bad r
 from base64 import urlsafe_b64decode
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -67,12 +67,6 @@ def save(rows: DataFrame, draft: Location, zstd_level: int = DEFAULT_ZSTD_LEVEL)
     writer(rows, draft.name, zstd_level).save(draft.uri)
 
 
-def save_parts(parts: Iterable[DataFrame], draft: Location, zstd_level: int = DEFAULT_ZSTD_LEVEL) -> None:
-    """Like :func:`save`, for a table that is computed one part at a time."""
-    for part in parts:
-        writer(part, draft.name, zstd_level).mode("append").save(draft.uri)
-
-
 def publish(
     rows: DataFrame, target: Location, overwrite: bool = False, zstd_level: int = DEFAULT_ZSTD_LEVEL
 ) -> None:
@@ -82,13 +76,19 @@ def publish(
 
 
 @contextmanager
-def publishing(target: Location, overwrite: bool = False) -> Iterator[Location]:
-    """Yield a place to write and check a draft, which becomes ``target`` if the block ends without error."""
+def publishing(target: Location, overwrite: bool = False, resume_as: str | None = None) -> Iterator[Location]:
+    """Yield a place to write and check a draft, which becomes ``target`` if the block ends without error.
+
+    After an error the draft is dropped, unless it has a name to ``resume_as``. It then stays under ``_unfinished``,
+    and is yielded again to whoever gives that name.
+    """
     if recover(target) and not overwrite:
         raise OutputExists(target)
-    with target.parent.staging() as staging:
-        yield staging / target.name
-        install(staging / target.name, target)
+    place = nullcontext(target.parent / "_unfinished") if resume_as else target.parent.staging()
+    with place as folder:
+        draft = folder / (f"{resume_as}-{target.name}" if resume_as else target.name)
+        yield draft
+        install(draft, target)
 
 
 def publish_each(
