@@ -136,11 +136,12 @@ def test_the_report_is_never_skipped_unasked(build, root):
 
 
 def test_a_flawed_release_reaches_neither_the_latest_folder_nor_the_public(build, root, store, index, table):
-    def latest_files() -> set[Path]:
-        return set(Path((root / "out" / LATEST).uri).rglob("part-*"))
+    def latest_files() -> set[str]:
+        return {file for name in REPORT_TABLES for file in read_report_table(root / "out" / LATEST, name).inputFiles()}
 
     build(REVIEWED, snapshots=read_snapshots(root))
     sound, without_this_week = latest_files(), read_snapshots(root, [day(22)])
+    assert sound
 
     paused = build(REVIEWED, snapshots=without_this_week, stop_after="report")
     assert paused.problems == ["There is no snapshot of 2025-01-29"]

@@ -1,4 +1,4 @@
-"""Build a release, publish its public files, follow arriving files, compact a store, or run a named query."""
+"""Build a release, publish its public files, follow arriving files, look after a store, or run a named query."""
 
 import argparse
 import inspect
@@ -14,6 +14,7 @@ from trendspark.jobs.journal import STEPS
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.public_files import publish_public_files
 from trendspark.jobs.release import ReleaseRequest, run_release
+from trendspark.jobs.report import promote_report
 from trendspark.operators.runs import RunWindow
 from trendspark.plans.catalog import QUERIES
 from trendspark.plans.week import ReleaseWeek
@@ -21,10 +22,12 @@ from trendspark.problems import DataProblem, logger
 from trendspark.session import build_session
 from trendspark.sources.exclusion_files import read_exclusions
 from trendspark.sources.locations import Location
+from trendspark.sources.manifest import BatchSize
 from trendspark.sources.model_store import FileStore, TableStore
 from trendspark.sources.schemas import TABLES
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, OutputExists, publish
 from trendspark.sources.snapshot_files import read_snapshots
+from trendspark.sources.store_catalog import StoreCatalog
 from trendspark.sources.store_layouts import LAYOUTS
 from trendspark.sources.tables import Tables
 from trendspark.streaming.counts import CurrentCounts, RevisionAlerts
@@ -82,7 +85,7 @@ def _release(spark: SparkSession, arguments: argparse.Namespace) -> int:
         tables = Tables(spark, arguments.tables)
         store, snapshots = TableStore(tables), tables.snapshots
     else:
-        store, snapshots = FileStore(Location(spark, arguments.model_output), LAYOUTS[arguments.layout]), None
+        store, snapshots = _file_store(spark, arguments), None
     if arguments.snapshots:
         snapshots = read_snapshots(Location(spark, arguments.snapshots))
     if snapshots is None and request.review_report:
@@ -98,9 +101,30 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     publish_public_files(ReleaseFolder(Location(spark, arguments.output_root), arguments.name), exclusions)
 
 
-def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    store = FileStore(Location(spark, arguments.model_output), LAYOUTS[arguments.layout])
-    compact_store(store, Location(spark, arguments.archive), arguments.zstd_level)
+def _promote(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    release = ReleaseFolder(Location(spark, arguments.output_root), arguments.name)
+    print(f"The latest report shows {release.name} for {', '.join(promote_report(release, even_if_older=True))}")
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    outcome = compact_store(_file_store(spark, arguments), Location(spark, arguments.archive), arguments.zstd_level)
+    print("Archived files:", ", ".join(f"{n_files} of {kind}" for kind, n_files in outcome.n_archived.items()))
+    return 1 if outcome.problems else 0
+
+
+def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    found = StoreCatalog(Location(spark, arguments.catalog)).refresh(Location(spark, arguments.model_output))
+    print(f"Refresh {found.number}: {found.n_added} added, {found.n_changed} changed, {found.n_removed} removed")
+
+
+def _file_store(spark: SparkSession, arguments: argparse.Namespace) -> FileStore:
+    if arguments.no_refresh and not arguments.catalog:
+        raise UsageError("--no-refresh needs a --catalog")
+    if arguments.batch_files < 1:
+        raise UsageError("--batch-files must be at least 1")
+    catalog = StoreCatalog(Location(spark, arguments.catalog)) if arguments.catalog else None
+    root, layout = Location(spark, arguments.model_output), LAYOUTS[arguments.layout]
+    return FileStore(root, layout, BatchSize(arguments.batch_files), catalog, refresh=not arguments.no_refresh)
 
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -134,6 +158,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    def add_store_options(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--layout", choices=LAYOUTS, default="plain", help="where the files lie under that root")
+        command.add_argument("--catalog", help="folder of the store's catalogue, which is refreshed and then used")
+        command.add_argument("--no-refresh", action="store_true", help="trust the catalogue and do not list the store")
+        command.add_argument("--batch-files", type=int, default=BatchSize.n_files, help="files to read at a time")
+
     release = add_command("release", _release, "Build a release for review, or finish one that stopped.")
     release.add_argument("name", help="the release's folder, usually the day of publication")
     release.add_argument("min_runat", type=datetime.fromisoformat, help="start of the run window, UTC by default")
@@ -141,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     source = release.add_mutually_exclusive_group(required=True)
     source.add_argument("--model-output", help="root of the model's per-task files")
     source.add_argument("--tables", help="folder of input tables")
-    release.add_argument("--layout", choices=LAYOUTS, default="plain", help="where the files lie under that root")
+    add_store_options(release)
     release.add_argument("--no-report", action="store_true", help="leave out the review report")
     release.add_argument("--cluster", action="store_true", help="sort the merged rows of each file by task")
     release.add_argument("--snapshots", help="root that holds gold/<date>.parquet; needed for the review report")
@@ -161,12 +191,20 @@ def _parser() -> argparse.ArgumentParser:
     public.add_argument("--output-root", required=True, help="root of all releases")
     public.add_argument("--exclusions", required=True, help=".csv or .parquet with geo_value, disease, production_date")
 
-    compact = add_command("compact", _compact, "Copy all files of a model store into one table per kind.")
+    promote = add_command("promote", _promote, "Make a release's report the latest one, even if a newer one is shown.")
+    promote.add_argument("name", help="the release's folder")
+    promote.add_argument("--output-root", required=True, help="root of all releases")
+
+    compact = add_command("compact", _compact, "Add the new and changed files of a store to one table per kind.")
     compact.add_argument("--model-output", required=True, help="root of the model's per-task files")
-    compact.add_argument("--layout", choices=LAYOUTS, default="plain", help="where the files lie under that root")
+    add_store_options(compact)
     compact.add_argument("--archive", required=True, help="folder for the four tables")
     compact.add_argument("--zstd-level", type=int, default=DEFAULT_ZSTD_LEVEL, help="1 to 22")
 
+    catalog = add_command("catalog", _catalog, "Record which files of a store were added, changed or removed.")
+    catalog.add_argument("--model-output", required=True, help="root of the model's per-task files")
+    catalog.add_argument("--catalog", required=True, help="folder of the store's catalogue")
+
     follow = add_command("follow", _follow, "Keep a table current as Parquet files arrive.")
     follow.add_argument("table", choices=STREAMS)
     follow.add_argument("--inbox", required=True, help="folder with a subfolder per input table")

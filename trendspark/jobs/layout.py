@@ -4,10 +4,13 @@
 
     <release>/internal-review/metadata.parquet, samples.parquet, summaries.parquet
     <release>/internal-review/p_growing.parquet, p_growing.csv, wide_summaries.parquet
-    <release>/internal-review/report/<disease>/<table>.parquet, charts.json
+    <release>/internal-review/report/<edition>/<disease>/<table>.parquet
+    <release>/internal-review/report/current/<number>/pointer.json
+    <release>/internal-review/report/<disease>/rt_summaries.parquet, charts.json
     <release>/internal-review/job_<job_id>/merged.csv
     <release>/release/merged_release.csv, <run date>_<disease>_<map or timeseries>_data.csv
-    latest/<disease>/<table>.parquet
+    latest/current/<number>/pointer.json
+    latest/<disease>/rt_summaries.parquet
     production_index/<time>.csv
 """
 
@@ -69,5 +72,5 @@ def extract_name(kind: str, run_date: date, disease: str) -> str:
 
 
 def report_table(folder: Location, table: str, disease: str) -> Location:
-    """A table's place inside a release's report folder or the latest folder."""
+    """A table's place inside an edition, a release's report folder or the latest folder."""
     return folder / safe_name(disease) / f"{table}.parquet"

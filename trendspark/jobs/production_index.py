@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame
 from trendspark.checkpoints import materialize
 from trendspark.operators.production_index import index_entry, last_production_requests, upsert_index
 from trendspark.problems import report
-from trendspark.sources.index_files import IndexFiles
+from trendspark.sources.index_files import IndexFiles, IndexHead
 from trendspark.sources.locations import Location
+from trendspark.sources.sinks import OutputExists
 
 
-def advance_index(index: IndexFiles, runs: DataFrame, today: date, version_name: str | None = None) -> Location | None:
+def advance_index(
+    index: IndexFiles, runs: DataFrame, today: date, version_name: str | None = None, seen: IndexHead | None = None
+) -> Location | None:
     """Record that this Friday's release comes from ``runs``. Returns the new version, or None without runs.
 
     Call it only for production releases, and only once all their tables are published. With a
-    ``version_name`` a second call adds nothing.
+    ``version_name`` a second call adds nothing. Lines that other releases add meanwhile, or have added since the
+    index was ``seen``, are kept.
     """
     if version_name is not None and index.version_named(version_name).exists():
         return index.version_named(version_name)
@@ -26,7 +30,13 @@ def advance_index(index: IndexFiles, runs: DataFrame, today: date, version_name:
         return None
     if line.n_run_dates > 1:
         report(f"The selected tasks ran on {line.n_run_dates} days; the index records the first, {line.run_date}")
-    return index.add(upsert_index(index.read(), entry), version_name)
+    try:
+        return index.update(lambda lines: upsert_index(lines, entry), version_name, seen)
+    except OutputExists:
+        # An earlier call may have stopped with its version committed but not yet in view.
+        if version_name is None or not index.version_named(version_name).exists():
+            raise
+        return index.version_named(version_name)
 
 
 def replay_requests(index: IndexFiles, resolved_requests: DataFrame) -> DataFrame:
@@ -35,5 +45,5 @@ def replay_requests(index: IndexFiles, resolved_requests: DataFrame) -> DataFram
     Returns that version with the ``request_id`` that last set each line.
     """
     applied = materialize(last_production_requests(resolved_requests))
-    version = index.add(upsert_index(index.read(), applied))
+    version = index.update(lambda lines: upsert_index(lines, applied))
     return index.read(version).join(applied.drop("run_date"), "release_date", "left")

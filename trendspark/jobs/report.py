@@ -1,4 +1,8 @@
-"""Publish the tables behind the anomaly report, one folder per disease."""
+"""Publish the tables behind the anomaly report, one folder per disease.
+
+A report is written once, as an edition that is never changed. Readers find it through a pointer: the release has one,
+and so has the ``latest`` folder. A pointer moves only when all tables are there, and for all of them in one step.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,23 +11,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.functions.times import date_literal, release_friday, stamp
 from trendspark.jobs.concurrency import run_together
 from trendspark.jobs.layout import LATEST, ReleaseFolder, dated_name, report_table
 from trendspark.operators import review
 from trendspark.operators.charts import DOCUMENT_COLUMNS, panel_documents
 from trendspark.operators.runs import for_production_date, single_report_date
 from trendspark.operators.snapshots import CURRENT, PREVIOUS, snapshot_dates, snapshot_of, week_before
-from trendspark.operators.summaries import COUNT_VARIABLES, ESTIMATED_COUNTS, pivot_summaries, sort_wide
-from trendspark.problems import report
-from trendspark.sources.locations import Location
-from trendspark.sources.sinks import Published, publish, publish_each, read_output, read_outputs
-from trendspark.vocabulary import DISEASES
+from trendspark.operators.summaries import COUNT_VARIABLES, ESTIMATED_COUNTS, is_variable, pivot_summaries, sort_wide
+from trendspark.problems import DataProblem, report
+from trendspark.sources.locations import Location, safe_name
+from trendspark.sources.pointer import Pointer
+from trendspark.sources.sinks import OutputExists, Published, publish, publish_each, read_output, read_outputs
+from trendspark.vocabulary import DISEASES, NATION, RT, SERIES_KEY, TASK_KEY
 
 _SERIES = {"geo_value": "string", "disease": "string"}
 _DAY = {"reference_date": "date", **_SERIES}
 _ESTIMATE = {"value": "double", "_lower": "double", "_upper": "double"}
 
 REPORT_TABLES = {
+    "runs": {
+        **_SERIES,
+        "production_date": "date",
+        **dict.fromkeys(TASK_KEY, "string"),
+        "run_at": "timestamp",
+        "last_rt_date": "date",
+    },
     "observations": {
         **_DAY,
         "is_total": "boolean",
@@ -60,7 +73,28 @@ _ORDERS = {
     "ribbons": ["geo_value", "label", "position"],
     "rt_panels": review.NATIONAL_FIRST,
     "panels": ["geo_value"],
+    "runs": ["geo_value", "production_date"],
 }
+_POINTER = "current"
+
+
+class PublishedReport:
+    """What a release's report folder or the latest folder shows at this moment.
+
+    All tables that are read through one instance belong together, whatever is published in the meantime.
+
+    Attributes:
+        entries: Per disease the ``release`` and ``report_date`` that are shown, and the ``folder`` of the tables.
+    """
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self.entries = Pointer(folder / _POINTER).read()
+
+    def table(self, name: str, diseases: Sequence[str] = DISEASES) -> DataFrame:
+        """One of the :data:`REPORT_TABLES`, for those of the diseases that have a report."""
+        folders = [self.folder / self.entries[disease]["folder"] for disease in diseases if disease in self.entries]
+        return read_outputs(self.folder.spark, [folder / f"{name}.parquet" for folder in folders], REPORT_TABLES[name])
 
 
 def publish_report(
@@ -75,37 +109,26 @@ def publish_report(
 
     Returns a problem for each snapshot that is absent. The report date defaults to that of the release's runs.
     In ``strict`` mode it is an error if they have several, or if a snapshot is absent.
+    After a failed write the release shows the report that it had before, or none.
     """
-    shared_date = single_report_date(read_output(release.metadata, {"report_date": "date"}), strict)
+    if not overwrite and PublishedReport(release.report).entries.keys() & diseases:
+        raise OutputExists(release.report)
+    runs = read_output(release.metadata, {**REPORT_TABLES["runs"], "report_date": "date"}).drop("last_rt_date")
+    shared_date = single_report_date(runs, strict)
     report_date = report_date or shared_date
     compared = [week_before(report_date), report_date]
     present = snapshot_dates(snapshots.where(F.col("report_date").isin(compared)))
     problems = [report(f"There is no snapshot of {day}", strict) for day in compared if day not in present]
 
-    summaries = read_output(release.summaries)
     previous, current = (snapshot_of(snapshots, day) for day in compared)
-    charts = review.ReviewInputs(summaries, current, previous, report_date)
-
-    def write(table: str, rows: DataFrame) -> None:
-        _publish_table(rows, release.report, table, diseases, overwrite=overwrite, even_if_empty=diseases)
-
-    def write_observations_and_contents() -> None:
-        write("observations", charts.observations)
-        observations = read_report_table(release.report, "observations", diseases)
-        write("panels", review.panel_list(summaries, observations, report_date, diseases))
-
-    def write_rt_panels() -> None:
-        write("rt_panels", review.rt_chart_series(review.rt_with_national(summaries, report_date, diseases)))
-
-    run_together(
-        release.root.spark,
-        [
-            write_observations_and_contents,
-            write_rt_panels,
-            lambda: write("intervals", charts.intervals),
-            lambda: write("ribbons", charts.ribbons),
-        ],
-    )
+    inputs = review.ReviewInputs(read_output(release.summaries), current, previous, report_date)
+    edition = release.report / stamp()
+    with release.report.staging() as draft:
+        _write_tables(inputs, runs, draft, diseases)
+        draft.claim(edition)
+    shown = {"release": release.name, "report_date": report_date.isoformat()}
+    entries = {disease: {**shown, "folder": f"{edition.name}/{safe_name(disease)}"} for disease in diseases}
+    Pointer(release.report / _POINTER).update(lambda earlier: earlier | entries)
     return problems
 
 
@@ -123,14 +146,46 @@ def export_charts(inputs: review.ReviewInputs, release: ReleaseFolder, diseases:
     return read_outputs(release.root.spark, map(release.charts, diseases), DOCUMENT_COLUMNS)
 
 
-def promote_report(release: ReleaseFolder, diseases: Sequence[str] = DISEASES) -> None:
-    """Copy a release's report tables to the fixed folder that always shows the newest ones."""
+def promote_report(release: ReleaseFolder, even_if_older: bool = False) -> list[str]:
+    """Point the ``latest`` folder at a release's report, and return the diseases for which it now shows that one.
 
-    def copy(table: str) -> None:
-        rows = read_report_table(release.report, table, diseases)
-        _publish_table(rows, release.root / LATEST, table, diseases, overwrite=True, even_if_empty=diseases)
+    Nothing is copied. A disease keeps a report of a later date, so a slow release cannot undo a faster and newer one.
+    To take a bad release back, promote the one before it ``even_if_older``.
+    """
+    way = ".." + release.report.uri.removeprefix(release.root.uri)
+    offered = PublishedReport(release.report).entries
+    offered = {disease: entry | {"folder": f"{way}/{entry['folder']}"} for disease, entry in offered.items()}
+    if not offered:
+        raise DataProblem(f"{release.name} has no report")
 
-    run_together(release.root.spark, [partial(copy, table) for table in REPORT_TABLES])
+    def advanced(shown: dict) -> dict:
+        later = [name for name in shown.keys() & offered if shown[name]["report_date"] > offered[name]["report_date"]]
+        return shown | {disease: entry for disease, entry in offered.items() if even_if_older or disease not in later}
+
+    latest = Pointer(release.root / LATEST / _POINTER).update(advanced)
+    promoted = [disease for disease in offered if latest[disease] == offered[disease]]
+    for disease in offered.keys() - promoted:
+        report(f"The latest report on {disease} stays that of {latest[disease]['release']}, which is newer")
+    return promoted
+
+
+def report_overview(published: PublishedReport, index: DataFrame) -> DataFrame:
+    """A row per run of a report, with its series' ``visits`` over the review period and its release's run date.
+
+    The nation's visits are the total of the places. ``indexed_run_date`` is null while the release is not in ``index``.
+    """
+    own = published.table("observations").where(F.col("is_total") == (F.col("geo_value") == NATION))
+    # A day is listed once for each ``time`` that the model gave it.
+    days = own.select(*_DAY, CURRENT).distinct()
+    visits = days.groupBy(*SERIES_KEY).agg(F.sum(CURRENT).alias("visits"))
+    lines = index.groupBy("release_date").agg(F.min("run_date").alias("indexed_run_date"))
+    return (
+        published.table("runs")
+        .join(visits, SERIES_KEY, "left")
+        .join(lines, release_friday(F.col("production_date")) == F.col("release_date"), "left")
+        .fillna({"visits": 0})
+        .select("disease", "geo_value", "production_date", *TASK_KEY, "last_rt_date", "visits", "indexed_run_date")
+    )
 
 
 def publish_rt_review(
@@ -148,11 +203,44 @@ def publish_rt_review(
 
 
 def read_report_table(folder: Location, table: str, diseases: Sequence[str] = DISEASES) -> DataFrame:
-    """A table of a release's report folder or of the latest folder, for the diseases that have it."""
+    """A table of a release's report folder or of the latest folder, for the diseases that have it.
+
+    To read several tables that must belong together, use one :class:`PublishedReport`.
+    """
+    if table in REPORT_TABLES:
+        return PublishedReport(folder).table(table, diseases)
     outputs = [report_table(folder, table, disease) for disease in diseases]
     return read_outputs(folder.spark, [output for output in outputs if output.exists()], _COLUMNS[table])
 
 
+def _write_tables(inputs: review.ReviewInputs, runs: DataFrame, folder: Location, diseases: Sequence[str]) -> None:
+    summaries, report_date = inputs.summaries, inputs.report_date
+
+    def write(table: str, rows: DataFrame) -> Published:
+        return _publish_table(rows, folder, table, diseases, even_if_empty=diseases)
+
+    def write_observations_and_contents() -> None:
+        written = write("observations", inputs.observations).written
+        observations = read_outputs(folder.spark, written.values(), REPORT_TABLES["observations"])
+        write("panels", review.panel_list(summaries, observations, report_date, diseases))
+
+    def write_runs() -> None:
+        estimated = summaries.where(is_variable(RT) & (F.col("reference_date") <= date_literal(report_date)))
+        ends = estimated.groupBy(*TASK_KEY).agg(F.max("reference_date").alias("last_rt_date"))
+        write("runs", runs.join(ends, TASK_KEY, "left"))
+
+    run_together(
+        folder.spark,
+        [
+            write_observations_and_contents,
+            write_runs,
+            lambda: write("rt_panels", review.rt_chart_series(review.rt_with_national(summaries, report_date, diseases))),
+            lambda: write("intervals", inputs.intervals),
+            lambda: write("ribbons", inputs.ribbons),
+        ],
+    )
+
+
 def _publish_table(rows: DataFrame, folder: Location, table: str, diseases: Sequence[str], **options) -> Published:
     typed = rows.where(F.col("disease").isin(*diseases)).select(
         *[F.col(name).cast(kind) for name, kind in _COLUMNS[table].items()]

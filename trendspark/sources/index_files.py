@@ -1,14 +1,21 @@
-"""The saved versions of the production index. A version is added for every change and never touched again."""
+"""The saved versions of the production index. A version is added for every change and never touched again.
 
-from collections.abc import Iterator
+Releases may overlap, so a version is added by compare-and-swap. Every version has one slot for its successor, which a
+writer takes by a single rename with its finished draft inside. One that finds the slot taken applies its change again
+to the winner's version. Nobody holds a lock: a draft whose writer stopped is moved into view by the next writer.
+"""
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from trendspark.functions.times import stamp
 from trendspark.operators.production_index import INDEX_PREFIX, INDEX_SUFFIX, sort_index
-from trendspark.sources.locations import Location
+from trendspark.sources.locations import Location, safe_name
 from trendspark.sources.schemas import PRODUCTION_INDEX, empty_table
-from trendspark.sources.sinks import publish, reader
+from trendspark.sources.sinks import OutputExists, reader, save
 
 # Versions saved by other tools may end their lines with CRLF. They may also have colons in their names,
 # which Hadoop's checksum layer for local files cannot open.
@@ -18,6 +25,15 @@ _FOREIGN_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_SLOTS, _SUCCESSOR = "_successors", "successor"
+
+
+class IndexHead(NamedTuple):
+    """The newest version that a writer saw, if any, and the slot that was free for the next."""
+
+    version: Location | None
+    slot: Location
+
 
 class IndexFiles:
     """The CSV files under ``root`` whose path starts with ``production_index``."""
@@ -33,7 +49,7 @@ class IndexFiles:
 
     def read(self, version: Location | None = None) -> DataFrame:
         """A version's lines, by default the newest one's. With no version at all the index is empty."""
-        version = version or next(reversed(self.versions()), None)
+        version = version or self._follow(self._successor).version
         if version is None:
             return empty_table(self.root.spark, PRODUCTION_INDEX)
         csv = reader(self.root.spark, version.name, PRODUCTION_INDEX)
@@ -42,16 +58,75 @@ class IndexFiles:
     def version_named(self, name: str) -> Location:
         return self.root / INDEX_PREFIX / f"{name}{INDEX_SUFFIX}"
 
-    def add(self, index: DataFrame, name: str | None = None) -> Location:
-        """Save the whole index in order as a new version, by default named after the present time."""
+    def head(self) -> IndexHead:
+        """What the next version must be based on."""
+        return self._follow(self._bring_into_view)
+
+    def swap(self, seen: IndexHead, index: DataFrame, name: str | None = None) -> Location | None:
+        """Save the whole index in order as the successor of ``seen``. Returns None if another writer was first.
+
+        By default the version is named after the present time. A name that was used before is an error.
+        """
         version = self.version_named(name or stamp())
-        publish(sort_index(index.select(*PRODUCTION_INDEX)), version, overwrite=False)
-        return version
+        if version.exists() or self._slot_after(version).exists() or self._slot_after(version).uri == seen.slot.uri:
+            raise OutputExists(version)
+        with seen.slot.parent.staging() as bid:
+            save(sort_index(index.select(*PRODUCTION_INDEX)), bid / version.name)
+            (bid / version.name / "_SUCCESS").touch()
+            (bid / _SUCCESSOR).write_bytes(version.name.encode())
+            try:
+                bid.claim(seen.slot)
+            except FileExistsError:
+                return None
+        return self._bring_into_view(seen.slot)
+
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], name: str | None = None, seen: IndexHead | None = None
+    ) -> Location:
+        """Add ``change(newest index)`` as a version, starting from ``seen`` if given and again after each lost race."""
+        while True:
+            seen = seen or self.head()
+            lines = self.read(seen.version) if seen.version else empty_table(self.root.spark, PRODUCTION_INDEX)
+            if version := self.swap(seen, change(lines), name):
+                return version
+            seen = None
+
+    def add(self, index: DataFrame, name: str | None = None) -> Location:
+        """Add a version with exactly these lines, whatever the one before has."""
+        return self.update(lambda _: index, name)
 
     def adopt(self, index: DataFrame) -> None:
         """Start a root that has no version yet from an index that was kept elsewhere."""
-        if not self.versions():
-            self.add(index)
+        if (seen := self.head()).version is None:
+            self.swap(seen, index)
+
+    def _follow(self, successor_in: Callable[[Location], Location]) -> IndexHead:
+        """Go from the version saved last along the taken slots, which know better than a coarse or reset clock."""
+        version = next(reversed(self.versions()), None)
+        slot = self._slot_after(version)
+        while slot.exists():
+            successor = successor_in(slot)
+            version, slot = successor if successor.exists() else version, self._slot_after(successor)
+        return IndexHead(version, slot)
+
+    def _slot_after(self, version: Location | None) -> Location:
+        name = "start" if version is None else safe_name(version.uri.removeprefix(f"{self.root}/"))
+        return self.root / INDEX_PREFIX / _SLOTS / name
+
+    def _successor(self, slot: Location) -> Location:
+        return self.root / INDEX_PREFIX / (slot / _SUCCESSOR).read_bytes().decode()
+
+    def _bring_into_view(self, slot: Location) -> Location:
+        version = self._successor(slot)
+        draft = slot / version.name
+        try:
+            if draft.exists():
+                draft.move_to(version)
+        except (OSError, Py4JJavaError):
+            # If the draft is gone, another writer has just made the same move.
+            if draft.exists():
+                raise
+        return version
 
 
 def _finished_versions(entries: list[Location]) -> Iterator[tuple[int, Location]]:
