@@ -67,6 +67,16 @@ def test_a_rebuild_that_stops_between_its_tables_goes_on_with_the_unfinished(tab
     assert_matches_sql(backfill.read_backfill(root), releases_sql.BACKFILL_RELEASES, tables.folder.uri)
 
 
+def test_a_rebuild_of_other_releases_is_not_taken_for_a_restart(tables, root, monkeypatch):
+    winners = weekly_winners(tables.metadata)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(backfill, "growth_by_release", lambda *_: 1 / 0)
+        backfill.backfill(winners, tables.samples, root, [day(22)], rebuild=True)
+    assert backfill.backfill(winners, tables.samples, root, [day(29)]) == ["20250129"]
+    both = backfill.backfill(winners, tables.samples, root, [day(22), day(29)], rebuild=True)
+    assert both == ["20250122", "20250129"]
+
+
 def test_a_backfill_and_a_patch_tell_the_scan_only_the_jobs_that_they_need(tables, root, monkeypatch, capsys):
     def explained(samples, keys):
         samples.explain("formatted")

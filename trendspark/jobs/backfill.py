@@ -1,5 +1,6 @@
 """Build the trend tables of many past releases in one job."""
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date
 from itertools import batched
@@ -27,8 +28,8 @@ BACKFILL_COLUMNS = {
     "five_cat_p_growing": "string",
 }
 
-# What a backfill records for each release that it takes on, in order.
-_REQUESTED, _INSTALLING, _DONE = "requested", "installing", "done"
+# What a backfill records for each release that it takes on, after a digest of the request.
+_INSTALLING, _DONE = "installing", "done"
 
 
 def backfill(
@@ -72,18 +73,27 @@ def read_backfill(root: Location) -> DataFrame:
 
 
 def _take_on(releases: Sequence[ReleaseFolder], rebuild: bool) -> dict[str, Journal]:
-    """The journals of the releases to build. One backfill's journals have one name, which a restart takes over."""
+    """The journals of the releases to build.
+
+    One backfill's journals have one name. Only a start for the very same releases is its restart and takes that name
+    over; any other is a new backfill, for which no release counts as rebuilt yet.
+    """
+    request = hashlib.sha256(" ".join(release.name for release in releases).encode()).hexdigest()[:16]
     last = {release.name: Journal.last_in(release.backfills) for release in releases}
     stopped = {name: journal for name, journal in last.items() if journal and not journal.has(_DONE)}
-    build_name = max((journal.build_name for journal in stopped.values()), default=stamp())
+    restarted = [journal.build_name for journal in stopped.values() if journal.has(request)]
+    build_name = max(restarted, default=stamp())
     journals = {}
     for release in releases:
-        is_rebuilt = last[release.name] is not None and last[release.name].build_name >= build_name
-        if release.name in stopped:
-            journals[release.name] = stopped[release.name]
-        elif (rebuild and not is_rebuilt) or not release.trends.exists():
+        earlier = last[release.name]
+        is_taken_on = earlier is not None and earlier.build_name >= build_name
+        if release.name in stopped and is_taken_on:
+            journals[release.name] = earlier
+        elif release.name in stopped or (rebuild and not is_taken_on) or not release.trends.exists():
             journals[release.name] = Journal(release.backfills / build_name)
-            journals[release.name].record(_REQUESTED)
+            if release.name in stopped and earlier.has(_INSTALLING):
+                journals[release.name].record(_INSTALLING)
+            journals[release.name].record(request)
     return journals
 
 
