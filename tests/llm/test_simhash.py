@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, rows_of
 from trendspark.llm.components import component_labels
 from trendspark.llm.queries import near_duplicates
 from trendspark.llm.simhash import close_pairs, drop_near_duplicates
+from trendspark.settings import BROADCAST_ROWS
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -62,8 +63,9 @@ def test_components_of_a_long_chain_a_star_and_pairs(table, root, links_at_once)
     assert all(labels[node] in group[node] for node in group)
 
 
-def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(table, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+@pytest.mark.parametrize("limit", [0, 100])
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_at_most_once(table, configure, capsys, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_ROWS.key: limit})
     rows = [(3, prose(1, 50)), (2, prose(1, 50) + "\n"), (None, prose(1, 50)), (4, prose(2, 50)), (4, prose(2, 50))]
     rows += [(4, prose(3, 50)), (None, prose(4, 50)), (6, ""), (5, None)]
     kept = drop_near_duplicates(table(f"{DOCS}, key int, fingerprint int", *[(*row, 7, 8) for row in rows]))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from trendspark.llm.arrays import as_bytes
 from trendspark.llm.components import component_labels
 from trendspark.llm.documents import document_key, per_text, spare_name
-from trendspark.llm.runtime import store
+from trendspark.llm.runtime import store, store_counted
+from trendspark.settings import BROADCAST_ROWS
 from trendspark.sources.locations import Location, scratch_folder
 
 _SEED = 42
@@ -44,7 +45,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits. Texts without words, null ones too, have
     fingerprint 0 and link like any other. A null id passes links on, and is the ``component_id`` only of a group
-    without other ids. Repeated rows stay. ``bucket_size`` bounds the work per join key and changes no result.
+    without other ids. Repeated rows stay, other columns are ignored, and an empty table gives an empty one. A text may
+    have any length whose words fit into a task. ``bucket_size`` bounds the work per join key and changes no result.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -53,12 +55,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, bucket_size: int = 256
 ) -> DataFrame:
-    """Exactly one row of each of the :func:`near_duplicate_groups`, one with the smallest id, with all its columns."""
-    key = spare_name(docs, "key")
-    leaders = _grouped(docs, shingle_words, max_distance, bucket_size).select(F.col("leader").alias(key)).distinct()
-    # The texts are shuffled once, for both steps, only if the join is an inner one on keys of the very same type.
-    keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
-    return keyed.dropDuplicates([key]).join(leaders, key).drop(key)
+    """Exactly one row of each of the :func:`near_duplicate_groups`, one with the smallest id, with all its columns.
+
+    If the keys of the rows that go are few enough to broadcast, the others stay where they are. Otherwise all texts are
+    shuffled once.
+    """
+    key, leads = spare_name(docs, "key"), F.col("key") == F.col("leader")
+    grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
+    keyed = docs.withColumn(key, document_key().cast(grouped.schema["leader"].dataType))
+    surplus = grouped.groupBy("key", "leader").count().where(~leads | (F.col("count") > 1))
+    surplus, n_surplus = store_counted(surplus.select(F.col("key").alias(key), leads.alias("leads")))
+    if n_surplus <= BROADCAST_ROWS.of(docs.sparkSession):
+        repeated_leaders = keyed.join(F.broadcast(surplus.where("leads")), key, "left_semi").dropDuplicates([key])
+        return keyed.join(F.broadcast(surplus), key, "left_anti").union(repeated_leaders).drop(key)
+    # One shuffle serves both steps only if the join is an inner one on keys of the very same type.
+    return keyed.dropDuplicates([key]).join(grouped.select(F.col("leader").alias(key)).distinct(), key).drop(key)
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_size: int, scratch: Location) -> DataFrame:
