@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and works on all that the
 stage before it kept. All but the last return the columns that they were given. A null text counts as empty and stays
-null, and an empty table passes through as an empty table.
+null, and an empty table passes through as an empty table. Texts are taken whole, at any length whose words fit into the
+memory of a task. Further columns may have any name. Only the second stage removes copies; in the others, rows with the
+same text stay, go or are redacted alike.
 """
 
 import argparse
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from trendspark.llm import decontamination, quality, queries, secret_scan, simhash
 from trendspark.llm.documents import spare_name
 from trendspark.llm.runtime import write_table
+from trendspark.problems import DataProblem
 from trendspark.session import build_session
 from trendspark.sources.locations import Location, output_folder, scratch_folder
 from trendspark.sources.sinks import publishing, read_output
@@ -60,11 +63,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``, each to the written result of the one before, and return the last.
 
     With ``output``, every stage's table stays in that folder and appears only once it is whole. A run that was
-    stopped then continues with the first one that is missing, so use a new folder for new input. Without it, the
-    tables go to shared storage and only the last one stays.
+    stopped then continues with the first one that is missing, and a folder that was begun from other input is an error.
+    Without it, the tables go to shared storage and only the last one stays.
     """
     docs = queries.read_table(spark, sf_dir, "documents")
     lasting = output_folder(spark, output, "corpus")
+    if output:
+        _tie_to_input(lasting, sf_dir)
     with scratch_folder(spark) as scratch:
         for number, (name, stage) in enumerate(STAGES, 1):
             table = (lasting if output or number == len(STAGES) else scratch) / f"{number}_{name}.parquet"
@@ -75,6 +80,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _tie_to_input(output: Location, sf_dir: str) -> None:
+    """Note in a new output folder the names, sizes and times of the input's files, and hold an old one against them."""
+    tables = [Location(output.spark, sf_dir) / f"{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    files = output.spark.read.load([table.pattern for table in tables], "binaryFile", recursiveFileLookup=True)
+    marker = output / f"_input{files.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"
+    if output.children() and not marker.exists():
+        raise DataProblem(f"{output} was not made from the tables that {sf_dir} holds now; choose a new folder")
+    marker.touch()
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run or continue the pipeline, and print how many documents each stage kept."""
     parser = argparse.ArgumentParser(description=main.__doc__)

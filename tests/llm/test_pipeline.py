@@ -7,6 +7,7 @@ from tests.llm.corpus import ODD_ROWS, prose
 from tests.support import assert_same_rows, rows_of
 from trendspark.llm import queries
 from trendspark.llm.runtime import create_file, store
+from trendspark.problems import DataProblem
 
 
 def test_planted_cases_go_and_clean_documents_stay(spark, corpus_folder):
@@ -45,6 +46,8 @@ def test_a_stopped_run_continues_with_the_stage_that_it_did_not_finish(spark, co
     corpus_pipeline.main(arguments, spark)
     assert started == ["halve", "fail_once", "fail_once"]
     assert capsys.readouterr().out.splitlines() == ["1_halve.parquet 5", "2_fail_once.parquet 4"]
+    with pytest.raises(DataProblem, match="choose a new folder"):
+        corpus_pipeline.run(spark, corpus_folder(documents=[(0, "other input")]), root.uri)
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, corpus_folder):
