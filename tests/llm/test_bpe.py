@@ -67,3 +67,10 @@ def test_other_columns_pass_through_and_invalid_utf8_survives(table, packed):
     ranks, text = vocabulary_file(RANKS), b"ok \xff\xc3 end"
     docs = table("ids string, note string", ("clash", "mine")).withColumn("text", F.lit(text).cast("string"))
     assert rows_of(bpe.decode(bpe.encode(docs, ranks, packed), ranks), "note", "decoded") == [("mine", text)]
+
+
+def test_columns_of_any_name_pass_through_and_an_empty_table_stays_empty(table):
+    docs = table("text string, a.b bigint, `c` bigint", ("é word", 1, 2))
+    for rows, expected in ((docs, [(1, 2, "é word".encode())]), (docs.limit(0), [])):
+        decoded = bpe.decode(bpe.encode(rows, vocabulary_file(RANKS)), vocabulary_file(RANKS))
+        assert rows_of(decoded.drop("ids")) == expected and decoded.columns[:2] == ["a.b", "`c`"]

@@ -48,7 +48,8 @@ def encode(docs: DataFrame, ranks_file: str | PathLike, packed: bool = False, wi
     are no special tokens. The ids are a list, or if ``packed`` are bytes (see ``token_ids``). ``with_decoded`` also
     does :func:`decode` in the same pass, so that the round trip can be checked.
 
-    A null or empty text has no ids. Every row stays, and an older column ``ids`` is replaced.
+    A null or empty text has no ids. Every row stays, so an empty table gives an empty one. Other columns stay whatever
+    their names, but an older ``ids`` is replaced. A text may have any length that a task can hold a few times over.
     """
     ranks = Path(ranks_file).read_bytes()
 
@@ -179,10 +180,13 @@ def _convert_ids(rows: DataFrame, convert: Callable[[pa.Array], dict], outputs:
     """Add or replace columns by a function of the column ``ids``. The results go back to Spark in small batches."""
     ship_library(rows.sparkSession)
     schema = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in outputs.items()}).schema
+    names = rows.columns
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[portion] for batch in batches for portion in portions(batch["ids"])):
+        named = (batch.rename_columns(names) for batch in batches)
+        for part in (batch[portion] for batch in named for portion in portions(batch["ids"])):
             new = convert(part["ids"])
             yield pa.record_batch([new[name] if name in new else part[name] for name in schema.names], schema.names)
 
-    return rows.mapInArrow(convert_batches, schema)
+    # Spark would take a dot in the name of an input column for a path into a struct.
+    return rows.toDF(*map(str, range(len(names)))).mapInArrow(convert_batches, schema)
