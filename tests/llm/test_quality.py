@@ -1,3 +1,5 @@
+import math
+import re
 import zlib
 
 import numpy as np
@@ -6,15 +8,61 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCS, ODD_ROWS, prose, sample_rows
 from tests.support import assert_same_rows, data_folder, rows_of
-from trendspark.llm.quality import fit_quality, keep_good, score_quality
+from trendspark.llm.quality import fit_quality, keep_good, score_quality, text_statistics
 from trendspark.llm.queries import quality_model, quality_scores, read_table
-from trendspark.llm.rule_ensemble import fit_rules
+from trendspark.llm.rule_ensemble import _lasso_logistic, fit_rules
 
 
 def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 3 == 1
 
 
+def plain_statistics(text: str | None) -> dict[str, float]:
+    data = (text or "").encode()
+    words = re.findall(rb"\S+", data.lower())
+    lines = [line.strip() for line in re.split(rb"[\r\n]", data) if line.strip()]
+    triples = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+    classes = {"upper": rb"[A-Z]", "letter": rb"[A-Za-z\x80-\xff]", "digit": rb"\d", "space": rb"\s"}
+    classes |= {"stop": rb"[.,;:]", "exclamation": rb"[!?]", "symbol": rb"[#$%&*+=@\\^_`~]", "markup": rb"[][|<>{}]"}
+    ratios = {f"{name}_share": (len(re.findall(pattern, data)), data) for name, pattern in classes.items()} | {
+        "n_words": (len(words), [text]),
+        "word_length": (sum(map(len, words)), words),
+        "words_per_line": (len(words), lines),
+        "distinct_word_share": (len(set(words)), words),
+        "top_word_share": (max(map(words.count, set(words)), default=0), words),
+        "repeated_triple_share": (len(triples) - len(set(triples)), triples),
+        "repeated_line_share": (len(lines) - len(set(lines)), lines),
+        "ended_line_share": (sum(line[-1] in b'.!?"' for line in lines), lines),
+    }
+    return {name: count / len(whole) if whole else 0.0 for name, (count, whole) in ratios.items()}
+
+
+def applies(rule, features: dict[str, float]) -> bool:
+    return all((features[part.feature] > part.threshold) == part.above for part in rule.conditions)
+
+
+def test_statistics_and_scores_equal_a_plain_implementation(spark, table):
+    rows = [*ODD_ROWS[:-1], *sample_rows("documents", "doc_id", "text", size="sf0.001")]
+    model, expected = quality_model(spark, data_folder("sf0.001")), []
+    for doc_id, features in ((doc_id, plain_statistics(text)) for doc_id, text in rows):
+        log_odds = model.intercept + sum(weight for rule, weight in model.weights.items() if applies(rule, features))
+        expected.append((doc_id, *features.values(), 1 / (1 + math.exp(-log_odds))))
+    scored = score_quality(table(DOCS, *rows), model).withColumn("statistics", text_statistics(spark))
+    assert_same_rows(scored.select("doc_id", "statistics.*", "score"), expected)
+
+
+def test_the_weights_meet_the_optimality_conditions_of_the_lasso():
+    chance, penalty = np.random.default_rng(5), 0.01
+    design = chance.random((30, 1500)) < 0.3
+    labels = (chance.random(1500) < 1 / (1 + np.exp(1 - 3 * design[0] + 2 * design[1]))).astype(float)
+    intercept, weights = _lasso_logistic(design, labels, 0.0, penalty)
+    errors = 1 / (1 + np.exp(-intercept - weights @ design)) - labels
+    slopes, used = design @ errors / len(labels), weights != 0
+    assert 2 <= used.sum() < 10 and abs(errors.mean()) < penalty / 20
+    assert np.allclose(slopes[used], -penalty * np.sign(weights[used]), atol=penalty / 20)
+    assert np.abs(slopes[~used]).max() <= penalty * 1.05
+
+
 def test_held_out_documents_are_classified_well(spark):
     scores = {row[0]: row[1:] for row in rows_of(quality_scores(spark, data_folder("sf0.01")))}
     assert len(scores) == len(sample_rows("documents", "doc_id"))

@@ -78,7 +78,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
 def score_quality(docs: DataFrame, model: RuleEnsemble, output: str = "score") -> DataFrame:
     """``docs`` with the probability of good quality as ``output``, which replaces any column of that name.
 
-    Every row is scored by its own text, in one pass without a shuffle. A null text scores as an empty one.
+    Every row is scored by its own text, in one pass without a shuffle. A null text scores as an empty one, and an empty
+    table gives an empty one. A text may have any length whose words fit into the memory of a task.
     """
     statistics = spare_name(docs, f"{output}_statistics")
     return (

@@ -50,7 +50,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_suffixes: int =
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Each row is a document whatever its id,
     so repeated rows remove each other. A task sorts about ``bucket_suffixes`` suffixes of one bucket at most; that
-    number does not change the result.
+    number does not change the result. Other columns are ignored, and an empty table gives an empty one. A text may have
+    any length that a task can hold a few times over.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")

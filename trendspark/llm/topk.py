@@ -56,7 +56,7 @@ def top_k(
 
     Rows with the query's own id are not its candidates, and rows with a null id or vector take no part. Every other
     repeated row counts as a query or candidate of its own. Shorter vectors are padded with zeros. An empty table
-    gives no rows. Vectors so long that a score could overflow raise a ``ValueError``.
+    gives no rows, and other columns are ignored. Vectors so long that a score could overflow raise a ``ValueError``.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1 and bins at least 2")
