@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from trendspark.llm.chat import conversation_digests, prefix_examples, read_examples
 from trendspark.llm.chat_template import HEADERS, INSTRUCT, ChatTemplate
+from trendspark.settings import BROADCAST_ROWS
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -78,8 +79,8 @@ def test_every_example_reads_back_as_its_prefix_whatever_the_texts_say(table, te
     assert not any(control in text for (text,) in escaped for control in template.controls)
 
 
-def test_a_conversation_with_a_third_of_all_turns_comes_in_bounded_parts(table, configure, tmp_path, spark):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_a_conversation_with_a_third_of_all_turns_comes_in_bounded_parts(table, lower_limit, tmp_path, spark):
+    lower_limit(BROADCAST_ROWS, 3)
     rows = tricky_turns(INSTRUCT) + [(99, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(201)]
     rows += [(98, 0, "assistant", "again")] * 30 + [(97, 0, "user", "é" * 200_000), (97, 1, "assistant", "long")]
     whole, split = (prefix_examples(table(TURNS, *rows), INSTRUCT, True, size) for size in (10**6, 800))
@@ -101,7 +102,7 @@ def test_an_empty_table_gives_an_empty_one(table):
     assert rows_of(conversation_digests(prefix_examples(table(TURNS)))) == []
 
 
-@pytest.mark.parametrize("naming", [("<a>", "\n", "<e>"), ("<a>", "<e>", "<e>"), ("<a>", "##", "<e>"), ("<a", "<a>", "e!")])
+@pytest.mark.parametrize("naming", ["<a>,\n,<e>", "<a>,<e>,<e>", "<a>,##,<e>", "<a,<a>,e!"])
 def test_a_template_that_could_not_be_read_back_is_refused(naming):
     with pytest.raises(ValueError):
-        ChatTemplate("", {}, naming)
+        ChatTemplate("", {}, tuple(naming.split(",")))

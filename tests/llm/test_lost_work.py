@@ -5,7 +5,7 @@ from functools import partial
 import corpus_pipeline
 from tests.faults import assert_survive_lost_work
 from tests.support import data_folder
-from trendspark.llm import queries
+from trendspark.llm import chat, queries, spelling
 from trendspark.llm.licenses import scan_licenses
 
 
@@ -16,13 +16,26 @@ def licenses_by_language(spark, data_dir):
     return scan_licenses(docs.selectExpr("doc_id", "source as repository", path, "text"))
 
 
+def split_conversations(spark, data_dir):
+    turns = queries.read_table(spark, data_dir, "conversations")
+    return chat.conversation_digests(chat.prefix_examples(turns, part_chars=3000))
+
+
+def spelling_variants(spark, data_dir):
+    words = spelling.letter_runs(queries.read_table(spark, data_dir, "documents"))
+    return spelling.group_variants(spelling.word_counts(words))
+
+
 def test_jobs_that_shuffle_or_write_files(spark):
     jobs = [
         queries.nearest_embeddings,
         queries.repeated_passages,
         queries.token_file_contents,
         queries.archived_pages,
+        queries.best_matching_documents,
         licenses_by_language,
+        split_conversations,
+        spelling_variants,
         corpus_pipeline.run,
     ]
     drops_shuffle_files = partial(spark.conf.get, "spark.sql.classic.shuffleDependency.fileCleanup.enabled")

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import DOCS
 from tests.support import assert_same_rows, rows_of
 from trendspark.llm.spelling import PartEnum, group_variants, letter_runs, part_hashes, word_counts
+from trendspark.settings import BROADCAST_ROWS
 
 COUNTS = "word string, n bigint"
 SCHEMES = [PartEnum(), PartEnum(1, 3), PartEnum(2, 3), PartEnum(3, 1)]
@@ -49,7 +50,8 @@ def test_a_worked_example(table):
 
 
 @pytest.mark.parametrize(("scheme", "bucket_size"), [(SCHEMES[0], 128), (SCHEMES[2], 4)])
-def test_dense_words_and_anagrams_match_brute_force(table, scheme, bucket_size):
+def test_dense_words_and_anagrams_match_brute_force(table, configure, scheme, bucket_size):
+    configure({BROADCAST_ROWS.key: 30})
     chance = random.Random(5)
     words = ["".join(letters) for length in range(5) for letters in product("aé😀\uffff", repeat=length)]
     words += ["prefix" + "".join(letters) for length in (4, 5) for letters in permutations("abcdß", length)]
@@ -75,7 +77,8 @@ def test_nulls_repeats_other_columns_and_an_empty_table(table):
 
 
 def test_words_are_counted_over_whole_texts(table):
-    rows = [(1, "STRAßE Straße, ÉCOLES écoles short x×yzzy"), (2, None), (3, ""), (None, "filler " * 50_000 + "straße9")]
+    rows = [(1, "STRAßE Straße, ÉCOLES écoles short x×yzzy"), (2, None), (3, "")]
+    rows += [(None, "filler " * 50_000 + "straße9")]
     found = word_counts(letter_runs(table(f"{DOCS}, run string", *rows, rows[0])), min_count=2)
     assert Counter(dict(rows_of(found))) == {"straße": 5, "Écoles": 2, "écoles": 2, "x×yzzy": 2, "filler": 50_000}
 

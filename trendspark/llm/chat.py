@@ -7,6 +7,7 @@ for the examples that it belongs to. The output of a conversation grows with the
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from trendspark.llm.chat_template import INSTRUCT, ChatTemplate
 from trendspark.llm.documents import whole_text
 from trendspark.llm.runtime import n_shuffle_tasks, ship_library, store, store_counted
+from trendspark.llm.skew import split_off
 from trendspark.operators.joins import broadcast_if_small, join_null_safe
 from trendspark.operators.ordering import running_totals
 from trendspark.sources.locations import scratch_folder
@@ -48,12 +50,12 @@ def prefix_examples(
 
     An example's ``text`` is the conversation up to and including that reply. Only the reply's own text is trainable: it
     lies from ``loss_start`` to ``loss_end``, in code points from 0 with the end excluded, and only its closing mark
-    follows. ``example`` counts from 0 to the conversation's ``n_examples``. Turns after the last reply are in no example,
+    follows. ``example`` numbers the conversation's ``n_examples`` from 0. Turns after the last reply are in no example,
     unless ``keep_unanswered`` adds a last one that has the whole conversation and null for both positions.
 
-    A conversation of more than about ``part_chars`` has ``is_split``. Its examples are then several rows of whole turns,
-    to be read in order of ``part``, and the positions are given on the row that has the reply. Nothing is ever cut off;
-    one turn may be as long as a Spark string.
+    A conversation of more than about ``part_chars`` has ``is_split``. Its examples are then several rows of whole
+    turns, to be read in order of ``part``, and the positions are given on the row that has the reply. Nothing is ever
+    cut off; one turn may be as long as a Spark string.
 
     Turns are ordered by ``turn`` with null last, and ties by role and text. Repeated rows are repeated turns. A null
     role or text is empty, and the rows with a null id are one conversation. Other columns are ignored, and an empty
@@ -61,21 +63,19 @@ def prefix_examples(
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     turns = turns.select("conv_id", F.isnull("turn").alias("lacks_turn"), "turn", role, whole_text().alias("text"))
-    last_role = F.max(F.struct(*_ORDER[:-1]))["role"].alias("last_role")
-    sizes = turns.groupBy("conv_id").agg(F.sum(_size()).alias("size"), last_role)
-    long, n_long = store_counted(sizes.where(F.col("size") > part_chars).select("conv_id", _is_reply("last_role")))
+    is_answered = _is_reply(F.max(F.struct(*_ORDER[:-1]))["role"]).alias("is_answered")
+    sizes = turns.groupBy("conv_id").agg(F.sum(_size()).alias("size"), is_answered)
+    long, n_long = store_counted(sizes.where(F.col("size") > part_chars))
+    expanded = partial(_expanded, template=template, keep_unanswered=keep_unanswered)
     if not n_long:
-        return _expanded(_whole_conversations(turns), template, keep_unanswered, is_split=False)
-    long = broadcast_if_small(long.toDF("conv_id", "is_answered"), n_long)
-    short = _whole_conversations(join_null_safe(turns, long, ["conv_id"], "left_anti"))
-    parts = _parts(join_null_safe(turns, long, ["conv_id"], "left_semi"), part_chars)
-    return _expanded(short, template, keep_unanswered, is_split=False).unionByName(
-        _expanded(join_null_safe(parts, long, ["conv_id"]), template, keep_unanswered, is_split=True)
-    )
+        return expanded(_whole_conversations(turns), is_split=False)
+    of_long, of_short = split_off(turns, "conv_id", long, n_long)
+    parts = join_null_safe(_parts(of_long, part_chars), broadcast_if_small(long, n_long), ["conv_id"])
+    return expanded(_whole_conversations(of_short), is_split=False).union(expanded(parts, is_split=True))
 
 
 def read_examples(examples: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Add what the text of each row says: its ``turns`` of role and text, and the ``target`` under the loss, or null."""
+    """Add what each row's text says: its ``turns`` of role and text, and the ``target`` under the loss, or null."""
     text, start, end = F.col("text"), F.col("loss_start"), F.col("loss_end")
     written = F.when(F.col("part") == 0, F.substr(text, F.lit(len(template.start) + 1))).otherwise(text)
     target = template.unescape(F.substr(text, start + 1, end - start))
@@ -86,8 +86,8 @@ def conversation_digests(examples: DataFrame, template: ChatTemplate = INSTRUCT)
     """Control totals per conversation, from the examples' texts alone, to hold them against their source.
 
     ``n_turns`` and ``turns_sha256`` (of role and text, each ended by a line feed) describe the last example, which has
-    all the turns. ``loss_chars``, ``loss_sha256`` and ``n_replies`` describe the targets of all examples end to end, and
-    ``formatted_chars`` adds the lengths of all examples. A digest is fed one row at a time, so nothing is gathered.
+    all the turns. ``loss_chars``, ``loss_sha256`` and ``n_replies`` describe the targets of all examples end to end,
+    and ``formatted_chars`` adds the lengths of all examples. A digest is fed one row at a time, so nothing is gathered.
     """
     ship_library(examples.sparkSession)
     turns = F.when(F.col("example") == F.col("n_examples") - 1, F.col("turns")).otherwise(F.array())
@@ -115,8 +115,8 @@ def _size() -> Column:
     return F.length("role").cast("long") + F.length("text") + _TURN_CHARS
 
 
-def _is_reply(role: Column | str) -> Column:
-    return (F.col(role) if isinstance(role, str) else role) == REPLYING_ROLE
+def _is_reply(role: Column) -> Column:
+    return role == REPLYING_ROLE
 
 
 def _in_order() -> Column:
@@ -131,7 +131,7 @@ def _whole_conversations(turns: DataFrame) -> DataFrame:
         .groupBy("conv_id")
         .agg(_in_order())
         .withColumns(dict.fromkeys(["part", "replies_before"], F.lit(0).cast("long")))
-        .withColumn("n_replies", F.size(F.filter(roles, lambda role: _is_reply(role))).cast("long"))
+        .withColumn("n_replies", F.size(F.filter(roles, _is_reply)).cast("long"))
         .withColumn("is_answered", _is_reply(F.element_at(roles, -1)))
     )
 
@@ -141,7 +141,7 @@ def _parts(turns: DataFrame, part_chars: int) -> DataFrame:
     with scratch_folder(turns.sparkSession) as scratch:
         # The running totals would merge equal turns. Stored, the numbers that keep them apart cannot change.
         numbered = store(turns.withColumn("copy", F.monotonically_increasing_id()), scratch)
-        weighed = numbered.withColumns({"size": _size(), "replies": _is_reply("role").cast("long")})
+        weighed = numbered.withColumns({"size": _size(), "replies": _is_reply(F.col("role")).cast("long")})
         totals = running_totals(weighed, ["conv_id"], [*_ORDER, "copy"], ["size", "replies"], spread=True)
         part = F.floor((F.col("size_through") - F.col("size")) / part_chars).alias("part")
         before = F.min(F.col("replies_through") - F.col("replies")).alias("replies_before")

@@ -46,7 +46,7 @@ def per_text(spark: SparkSession, compute: Callable[..., pa.Array], result_type:
 
 
 def item_shares(items: DataFrame, share_bytes: int) -> Iterator[pa.Table]:
-    """The distinct rows of ``item_id`` and UTF-8 ``text`` in one or more tables of about ``share_bytes``, one by one."""
+    """The distinct rows of ``item_id`` and UTF-8 ``text`` as one or more tables of about ``share_bytes``."""
     distinct = items.select("item_id", text_bytes().alias("text")).distinct()
     n_shares = math.ceil((distinct.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / share_bytes)
     for number in range(n_shares):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trendspark.llm.arrays import offsets_of, portions
 from trendspark.llm.documents import whole_text
 from trendspark.llm.runtime import n_shuffle_tasks, ship_library, store, store_counted
-from trendspark.operators.joins import broadcast_if_small
+from trendspark.llm.skew import split_off
 from trendspark.sources.locations import Location, scratch_folder
 
 # ASCII letters and the letter block of Latin-1.
@@ -123,13 +123,13 @@ def near_pairs(words: DataFrame, scheme: PartEnum, bucket_size: int, scratch: Lo
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), shorter_middle.alias("undecided"))
         most = F.when(F.col("undecided") > _COMPARED_LETTERS, 1).otherwise(bucket_size)
         # Words that can differ in just one place cannot be divided, but then the alphabet bounds their number.
-        crowded = sizes.where((F.col("size") > most) & (F.col("undecided") > 1)).select("bucket")
+        crowded = sizes.where((F.col("size") > most) & (F.col("undecided") > 1))
         crowded, n_crowded = store_counted(crowded, scratch)
-        crowded = broadcast_if_small(crowded, n_crowded)
-        pairs.append(store(_verified(members.join(crowded, "bucket", "left_anti")), scratch))
+        to_divide, to_join = split_off(members, "bucket", crowded, n_crowded)
+        pairs.append(store(_verified(to_join), scratch))
         if not n_crowded:
             return reduce(DataFrame.union, pairs).distinct()
-        members = store(_divided(members.join(crowded, "bucket", "left_semi")), scratch)
+        members = store(_divided(to_divide), scratch)
 
 
 def part_hashes(n_parts: int, words: pa.Array) -> pa.Array:
