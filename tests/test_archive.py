@@ -108,6 +108,17 @@ def test_a_damaged_file_keeps_its_archived_rows_until_it_is_mended(root, put, co
     assert compact().problems == [] and archived(root) == [("a", 2.0)]
 
 
+def test_files_that_do_not_fit_the_archive_are_named_and_block_no_other(root, put, compact):
+    put("job", "a", 1.0)
+    compact()
+    put("job", "text", "one")
+    put("job", "b", 2)
+    write_file(put("job", "nanoseconds", 3.0), pa.table({"at": pa.array([1], pa.timestamp("ns"))}))
+    (problem,) = compact().problems
+    assert "text.parquet (Column value is" in problem and "nanoseconds.parquet" in problem
+    assert archived(root) == [("a", 1.0), ("b", 2.0)]
+
+
 def test_a_stopped_compaction_doubles_no_row_and_goes_on_with_the_rest(root, put, compact, monkeypatch):
     move = Location.move_to
 

@@ -44,7 +44,7 @@ def test_ties_nulls_and_a_hot_value_match_brute_force(table, route, direction, a
     positions = [None, math.nan, math.inf, -math.inf, *map(float, range(30))]
     left = [(chance.choice([None, *"aaabcx"]), chance.choice(positions), n % 150) for n in range(200)]
     left += [("a", 7.0, 0)] * 100
-    right = [(chance.choice([None, *"aabcy"]), chance.choice(positions), chance.choice([None, *"pq"])) for _ in range(60)]
+    right = [tuple(map(chance.choice, ([None, *"aabcy"], positions, [None, *"pq"]))) for _ in range(60)]
     right += [("a", 7.0, name) for name in "abcdefghijklmnopqrstuvwxyz"]
     joined = asof_join(table(LEFT, *left), table(RIGHT, *right), "at", "since", ["group"], direction, allow_exact)
     assert_same_rows(joined, brute_force(left, right, direction, allow_exact))

@@ -10,9 +10,10 @@ import pytest
 
 from tests.model_output import WINDOW, write_task
 from tests.support import assert_same_rows, day, rows_of
+from trendspark.cli import main
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.merge import publish_runs
-from trendspark.jobs.metadata_table import FIELDS, REJECTED, publish_metadata_table
+from trendspark.jobs.metadata_table import DOCUMENTS, FIELDS, REJECTED, publish_metadata_table
 from trendspark.operators.json_schema import leaf_values
 from trendspark.operators.json_tasks import MAX_DEPTH
 from trendspark.operators.runs import select_runs
@@ -101,7 +102,7 @@ def test_random_documents_with_awkward_names_match_brute_force(infer):
 
 def test_files_that_are_no_json_object_are_listed_by_path(infer, root, caplog):
     broken = [None, "", "[1]", "7", '{"a": 1', '{"a": 1} {}', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
-    assert leaves(infer(*broken, "{}", r'{"half": "\ud800"}')) == [(10, "/half", "string", "?")]
+    assert leaves(infer(*broken, "{}", r'{"_corrupt_record": "\ud800"}')) == [(10, "/_corrupt_record", "string", "?")]
     assert_same_rows(read_output(root / REJECTED), [(f"{number}/metadata.json",) for number in range(len(broken))])
     assert "9 metadata files are no JSON object, such as 0/metadata.json" in caplog.text
     assert leaves(infer()) == []
@@ -127,3 +128,11 @@ def test_a_release_publishes_typed_and_nested_extra_fields(root, tmp_path):
     runs = publish_runs(selected, ReleaseFolder(root, "release")).orderBy("task_id")
     expected = [(7.0, {"n.chains": 4, "widths": [0.5]}, True, None), (0.5, None, None, "mine")]
     assert rows_of(runs, "seed", "sampler", "status", "Path_") == expected
+
+
+def test_the_command_turns_a_store_of_files_into_the_table(spark, root, tmp_path):
+    write_task(tmp_path / "store", "job", "AA")
+    command = ["metadata", "--model-output", f"{root}/store", "--catalog", f"{root}/catalog", "--output", f"{root}/out"]
+    assert main([*command, "--no-refresh"], spark) == 1
+    assert main(command, spark) == 0
+    assert rows_of(read_output(root / "out" / DOCUMENTS), "task_id", "report_date", "seed") == [("AA", day(29), 7)]

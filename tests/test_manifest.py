@@ -8,6 +8,7 @@ import pytest
 
 from tests.model_output import write_file
 from tests.support import assert_same_rows, day, rows_of
+from trendspark.cli import main
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.merge import merge_file_sets, merge_output
 from trendspark.problems import DataProblem
@@ -134,11 +135,20 @@ def test_any_file_name_is_labelled_and_any_column_passes_through(write_draw, mer
     assert_same_rows(read_output(release.samples).select("task_id", *columns), [(t, *columns.values()) for t in tasks])
 
 
-def test_the_census_tells_which_job_changed_a_column(write_draw, root):
+def test_nested_columns_are_merged_by_name_and_case_is_ignored(write_draw, merge, release):
+    write_draw("a", chains=[{"id": 1, "seed": 5}], Engine="v1")
+    write_draw("b", chains=[{"rhat": 1.5, "id": 0.5}, None], engine="v2")
+    assert merge("ab", strict=True) == []
+    chains = [[{"id": 1.0, "seed": 5, "rhat": None}], [{"id": 0.5, "seed": None, "rhat": 1.5}, None]]
+    assert rows_of(read_output(release.samples).orderBy("task_id"), "chains", "engine") == [*zip(chains, ("v1", "v2"))]
+
+
+def test_the_census_tells_which_job_changed_a_column(spark, write_draw, root):
     write_draw("a")
     write_draw("b", value=1)
     write_draw("c", value=2)
-    found = FileStore(root / "store").stored_columns().where("column = 'value'").drop("column")
+    assert main(["census", "--model-output", f"{root}/store", "--save", f"{root}/columns.parquet"], spark) == 0
+    found = read_output(root / "columns.parquet").where("column = 'value'").drop("column")
     assert_same_rows(found, [("samples", "job", "double", 1, 1), ("samples", "job", "bigint", 2, 2)])
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendspark.jobs.archive import compact_store
 from trendspark.jobs.journal import STEPS
 from trendspark.jobs.layout import ReleaseFolder
+from trendspark.jobs.metadata_table import publish_metadata_table
 from trendspark.jobs.public_files import publish_public_files
 from trendspark.jobs.release import ReleaseRequest, run_release
 from trendspark.jobs.report import promote_report
@@ -21,7 +22,7 @@ from trendspark.plans.week import ReleaseWeek
 from trendspark.problems import DataProblem, logger
 from trendspark.session import build_session
 from trendspark.sources.exclusion_files import read_exclusions
-from trendspark.sources.locations import Location
+from trendspark.sources.locations import Location, materialize_in, scratch_folder
 from trendspark.sources.manifest import BatchSize
 from trendspark.sources.model_store import FileStore, TableStore
 from trendspark.sources.schemas import TABLES
@@ -117,6 +118,17 @@ def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"Refresh {found.number}: {found.n_added} added, {found.n_changed} changed, {found.n_removed} removed")
 
 
+def _census(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    columns = _file_store(spark, arguments).stored_columns()
+    publish(columns.orderBy("kind", "column", "job_id"), Location(spark, arguments.save))
+
+
+def _metadata(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    with scratch_folder(spark) as scratch:
+        files = materialize_in(scratch, _file_store(spark, arguments).read_documents(scratch))
+        publish_metadata_table(files, Location(spark, arguments.output), arguments.overwrite).printSchema()
+
+
 def _file_store(spark: SparkSession, arguments: argparse.Namespace) -> FileStore:
     if arguments.no_refresh and not arguments.catalog:
         raise UsageError("--no-refresh needs a --catalog")
@@ -205,6 +217,17 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--model-output", required=True, help="root of the model's per-task files")
     catalog.add_argument("--catalog", required=True, help="folder of the store's catalogue")
 
+    census = add_command("census", _census, "List the columns and types of each job's files, from their footers.")
+    census.add_argument("--model-output", required=True, help="root of the model's per-task files")
+    add_store_options(census)
+    census.add_argument("--save", required=True, help="a new .parquet or .csv for the list")
+
+    metadata = add_command("metadata", _metadata, "Turn all metadata documents of a store into one typed table.")
+    metadata.add_argument("--model-output", required=True, help="root of the model's per-task files")
+    add_store_options(metadata)
+    metadata.add_argument("--output", required=True, help="folder for the table, its fields and the rejected files")
+    metadata.add_argument("--overwrite", action="store_true", help="replace the tables of an earlier run")
+
     follow = add_command("follow", _follow, "Keep a table current as Parquet files arrive.")
     follow.add_argument("table", choices=STREAMS)
     follow.add_argument("--inbox", required=True, help="folder with a subfolder per input table")

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendspark.functions.numbers import finite
 from trendspark.functions.times import parse_date
@@ -39,7 +40,8 @@ def compact_store(store: FileStore, archive: Location, zstd_level: int = DEFAULT
 
     Only files whose path, size or time the archive does not know are opened. So a run without news writes nothing, and
     one that was stopped goes on at its batch. A changed file's rows replace its old ones, and the rows of a file that
-    has left the store stay. A file that cannot be read is reported, and tried again next time.
+    has left the store stay. A file that cannot be read, or has text where the others have numbers, is reported and
+    tried again next time.
 
     Rows stay as they are and gain the ids and path of their file. Spark packs many small files into each task, which
     writes them as one file in order of that path, so nothing is shuffled. A metadata document is kept whole, broken
@@ -58,7 +60,9 @@ def compact_store(store: FileStore, archive: Location, zstd_level: int = DEFAULT
                     return 0, []
             if kind == "metadata":
                 return _add_documents(table, materialize_in(scratch, with_texts(of_kind, scratch)))
-            return _add_rows(table, FileManifest.plan(of_kind, scratch / kind, expected_columns(kind), store.batch_size))
+            stored = StructType([field for field in table.schema() if field.name not in TASK_KEY])
+            manifest = FileManifest.plan(of_kind, scratch / kind, expected_columns(kind), store.batch_size, stored)
+            return _add_rows(table, manifest)
 
         counts, problems = zip(*run_together(archive.spark, [partial(compact, kind) for kind in KINDS]))
     return Compaction(dict(zip(KINDS, counts)), sum(problems, []))
@@ -101,6 +105,6 @@ def _add_documents(table: ArchiveTable, texts: DataFrame) -> tuple[int, list[str
     texts = texts.where(F.col("content").isNotNull())
     origin = F.col("source_path").alias(ORIGIN)
     production_date = parse_date(F.col("fields")["production_date"]).alias("production_date")
-    rows = documents.with_json_fields(texts).select(*TASK_KEY, origin, production_date, "created_at", "fields", "content")
-    table.add(rows, file_states(texts))
+    columns = [*TASK_KEY, origin, production_date, "created_at", "fields", "content"]
+    table.add(documents.with_json_fields(texts).select(columns), file_states(texts))
     return texts.count(), []

@@ -224,6 +224,9 @@ def _write_tables(inputs: review.ReviewInputs, runs: DataFrame, folder: Location
         observations = read_outputs(folder.spark, written.values(), REPORT_TABLES["observations"])
         write("panels", review.panel_list(summaries, observations, report_date, diseases))
 
+    def write_rt_panels() -> None:
+        write("rt_panels", review.rt_chart_series(review.rt_with_national(summaries, report_date, diseases)))
+
     def write_runs() -> None:
         estimated = summaries.where(is_variable(RT) & (F.col("reference_date") <= date_literal(report_date)))
         ends = estimated.groupBy(*TASK_KEY).agg(F.max("reference_date").alias("last_rt_date"))
@@ -234,7 +237,7 @@ def _write_tables(inputs: review.ReviewInputs, runs: DataFrame, folder: Location
         [
             write_observations_and_contents,
             write_runs,
-            lambda: write("rt_panels", review.rt_chart_series(review.rt_with_national(summaries, report_date, diseases))),
+            write_rt_panels,
             lambda: write("intervals", inputs.intervals),
             lambda: write("ribbons", inputs.ribbons),
         ],

@@ -26,6 +26,9 @@ JSON_NAME = "json_name"
 # In each object, the JSON text of the members that were too rare to get a column.
 OTHER_FIELDS = "_other_fields"
 
+# Spark's JSON reader would take a column of the last name for its own.
+_RESERVED_NAMES = ("", OTHER_FIELDS, "_corrupt_record")
+
 # A field gets the first of these types that takes in all its kinds of value, and otherwise is text.
 _FITTING_KINDS = {
     "boolean": ["boolean"],
@@ -120,7 +123,7 @@ def infer_schema(census: DataFrame, taken: Iterable[str] = (), skip: Collection[
 
     def describe_object(field: str, taken: Iterable[str], skip: Collection[str]) -> tuple[T.StructType, dict]:
         columns, shape = T.StructType(), dict.fromkeys(skip, (None, None))
-        used = {_folded(name) for name in (*taken, "", OTHER_FIELDS)}
+        used = {_folded(name) for name in (*taken, *_RESERVED_NAMES)}
         for row in members[field]:
             if (name := json_tasks.member_name(row.field)) not in skip:
                 column = name

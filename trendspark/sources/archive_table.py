@@ -1,7 +1,8 @@
 """A table of rows from many small files that grows in segments, each of which knows the files that it holds.
 
 A segment's list of files lies inside it and appears by the same rename as its rows. So wherever a job stops, the lists
-tell exactly what the table has, and no file's rows are ever in it twice. There is one writer per table.
+tell exactly what the table has, and no file's rows are ever in it twice. Rows that were being replaced may be missing
+until the job is started again. There is one writer per table.
 """
 
 import json
@@ -64,9 +65,13 @@ class ArchiveTable:
         merged = merged_schema([scan.schema for scan in scans], scans[0].columns)
         return reduce(DataFrame.union, [scan.select(*conformed(scan.schema, merged)) for scan in scans])
 
+    def schema(self) -> StructType:
+        """The columns of the rows so far, which new rows must fit."""
+        return StructType() if self.contents().isEmpty() else self.read().drop(ORIGIN).schema
+
     def repair(self) -> None:
         """Before writing: settle a rewrite that was cut short, and set aside a table that is not in segments."""
-        if len(self.folder.children()) > len(self._places()):
+        if self.folder.children() and not self._places():
             retire(self.folder)
         for segment in self._places().values():
             recover(segment)

@@ -4,8 +4,12 @@ Executors read the footers and reduce each schema to a hash. Spark then opens on
 need as many scans as they have schemas, however the model's versions are mixed among them.
 """
 
+from __future__ import annotations
+
+from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -13,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from trendspark.problems import DataProblem, report
 from trendspark.sources import file_tasks
+from trendspark.sources.drift import merged_schema
 from trendspark.sources.listing import with_footers
 from trendspark.sources.locations import Location, escape_glob, materialize_in
 
@@ -33,43 +38,70 @@ class StoredSchema(NamedTuple):
         return f"{self.n_files} files such as {self.example}"
 
 
-def take_census(files: DataFrame, scratch: Location) -> DataFrame:
-    """Add to each ``uri`` its ``n_rows`` and ``schema_id``, or if it is no readable Parquet file the ``error``."""
+class Census(NamedTuple):
+    """What the footers of some files tell.
+
+    Attributes:
+        files: The files with their ``n_rows`` and ``schema_id``, and with an ``error`` if they cannot be used.
+        schemas: What the ``schema_id`` of each usable file stands for, the commonest first.
+    """
+
+    files: DataFrame
+    schemas: dict[str, StoredSchema]
+
+    def fitting(self, table: StructType) -> Census:
+        """Give an ``error`` to the files whose types conflict with those of a table, or of commoner files."""
+        errors = {}
+        for schema_id, schema in self.schemas.items():
+            try:
+                table = merged_schema([table, schema.columns])
+            except DataProblem as conflict:
+                errors[schema_id] = str(conflict)
+        return self.refusing(errors)
+
+    def refusing(self, errors: Mapping[str, str]) -> Census:
+        """Give the files of some schemas an ``error``."""
+        reasons = [F.when(F.col("schema_id") == schema_id, error) for schema_id, error in errors.items()]
+        usable = {schema_id: schema for schema_id, schema in self.schemas.items() if schema_id not in errors}
+        return Census(self.files.withColumn("error", F.coalesce("error", *reasons)), usable)
+
+    def columns(self, *keys: str) -> DataFrame:
+        """Per key, ``column`` and ``stored_type``, how many files and rows have it: where a schema has changed."""
+        listed = [
+            (schema_id, field.name, field.dataType.simpleString())
+            for schema_id, schema in self.schemas.items()
+            for field in schema.columns
+        ]
+        columns = self.files.sparkSession.createDataFrame(listed, "schema_id string, column string, stored_type string")
+        return (
+            self.files.groupBy(*keys, "schema_id")
+            .agg(F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"))
+            .join(columns, "schema_id")
+            .groupBy(*keys, "column", "stored_type")
+            .agg(F.sum("n_files").alias("n_files"), F.sum("n_rows").alias("n_rows"))
+        )
+
+
+def take_census(files: DataFrame, scratch: Location) -> Census:
+    """Read the footer at each ``uri``. A file that is not Parquet, or has a type that Spark lacks, gets an error."""
     described = StructType([*files.schema, *from_arrow_schema(file_tasks.FOOTER)])
     footers = with_footers(files, scratch).select(*files.columns, "content")
-    return materialize_in(scratch, footers.mapInArrow(file_tasks.describe_footers, described))
-
-
-def stored_schemas(census: DataFrame) -> dict[str, StoredSchema]:
-    """What each ``schema_id`` of a census stands for."""
-    groups = census.where(F.col("error").isNull()).groupBy("schema_id").agg(F.count("*"), F.min("uri"))
-    found = sorted(groups.take(MAX_SCHEMAS + 1), key=lambda group: group[-1])
+    files = materialize_in(scratch, footers.mapInArrow(file_tasks.describe_footers, described))
+    groups = files.where(F.col("error").isNull()).groupBy("schema_id").agg(F.count("*").alias("n"), F.min("uri"))
+    found = groups.orderBy(F.desc("n"), "schema_id").take(MAX_SCHEMAS + 1)
     if len(found) > MAX_SCHEMAS:
         raise DataProblem(f"The files have more than {MAX_SCHEMAS} different schemas")
-    return {
-        schema_id: StoredSchema(census.sparkSession.read.parquet(escape_glob(example)).schema, n_files, example)
-        for schema_id, n_files, example in found
-    }
+    schemas, errors = {}, {}
+    for schema_id, n_files, example in found:
+        try:
+            schemas[schema_id] = StoredSchema(scratch.spark.read.parquet(escape_glob(example)).schema, n_files, example)
+        except AnalysisException as error:
+            errors[schema_id] = str(error).splitlines()[0]
+    return Census(files, schemas).refusing(errors)
 
 
-def report_unreadable(census: DataFrame, strict: bool = False) -> list[str]:
+def report_unreadable(files: DataFrame, strict: bool = False) -> list[str]:
     """Tell how many files have an ``error`` and name the first few, or raise that in ``strict`` mode."""
-    unreadable = census.where(F.col("error").isNotNull()).select("uri", "error")
+    unreadable = files.where(F.col("error").isNotNull()).select("uri", "error")
     named = "; ".join(f"{uri} ({error})" for uri, error in unreadable.orderBy("uri").take(_NAMED_FILES))
     return [report(f"{unreadable.count()} files cannot be read: {named}", strict)] if named else []
-
-
-def column_census(census: DataFrame, *keys: str) -> DataFrame:
-    """Per key, ``column`` and ``stored_type``, how many files and rows have it: where and when a schema changed."""
-    spark = census.sparkSession
-    columns = [
-        (schema_id, field.name, field.dataType.simpleString())
-        for schema_id, stored in stored_schemas(census).items()
-        for field in stored.columns
-    ]
-    totals = census.groupBy(*keys, "schema_id").agg(F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"))
-    return (
-        totals.join(spark.createDataFrame(columns, "schema_id string, column string, stored_type string"), "schema_id")
-        .groupBy(*keys, "column", "stored_type")
-        .agg(F.sum("n_files").alias("n_files"), F.sum("n_rows").alias("n_rows"))
-    )

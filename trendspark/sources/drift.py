@@ -1,11 +1,11 @@
 """Bring to one schema the tables of model versions that differ in column order, types and sets."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, NullType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, MapType, NullType, StructField, StructType
 
 from trendspark.problems import DataProblem
 from trendspark.sources.schemas import INTEGER_TYPES, NUMBER_TYPES, Columns, quoted
@@ -26,18 +26,18 @@ class Drift(NamedTuple):
 
 
 def merged_schema(schemas: Iterable[StructType], first: Iterable[str] = ()) -> StructType:
-    """Every column of the schemas with the wider of its number types: those named ``first``, then the rest by name."""
-    types: dict[str, DataType] = {}
-    for field in (field for schema in schemas for field in schema):
-        types[field.name] = _wider(field.name, types.get(field.name, NullType()), field.dataType)
-    order = dict.fromkeys([*[name for name in first if name in types], *sorted(types)])
-    return StructType([StructField(name, types[name]) for name in order])
+    """Every column of the schemas, in a type that holds all its values: those named ``first``, then the rest by name.
+
+    Numbers widen and structs gain each other's fields, at any depth. Names that differ only in case are one column.
+    """
+    fields = _united(schemas, "")
+    leading = [StructField(name, fields.pop(name.lower()).dataType) for name in first if name.lower() in fields]
+    return StructType([*leading, *sorted(fields.values(), key=lambda field: field.name)])
 
 
 def conformed(stored: StructType, merged: StructType) -> list[Column]:
     """The columns of ``merged`` from a table that is ``stored`` otherwise, with nulls for those that it lacks."""
-    present = {name: F.col(quoted(name)) for name in stored.names}
-    return [present.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in merged]
+    return _converted_fields(lambda name: F.col(quoted(name)), stored, merged)
 
 
 def drift_of(files: str, schema: StructType, expected: Columns, merged: StructType) -> list[Drift]:
@@ -51,7 +51,25 @@ def drift_of(files: str, schema: StructType, expected: Columns, merged: StructTy
     return [Drift(files, column, kind(column), stored.get(column), widened.get(column)) for column in differing]
 
 
+def _united(schemas: Iterable[StructType], parent: str) -> dict[str, StructField]:
+    fields = {}
+    for field in (field for schema in schemas for field in schema):
+        known = fields.get(field.name.lower(), field)
+        widened = _wider(parent + known.name, known.dataType, field.dataType)
+        fields[field.name.lower()] = StructField(known.name, widened)
+    return fields
+
+
 def _wider(column: str, one: DataType, other: DataType) -> DataType:
+    match one, other:
+        case StructType(), StructType():
+            return StructType([*_united([one, other], f"{column}.").values()])
+        case ArrayType(), ArrayType():
+            return ArrayType(_wider(column, one.elementType, other.elementType))
+        case MapType(), MapType() if one.keyType == other.keyType:
+            return MapType(one.keyType, _wider(column, one.valueType, other.valueType))
+        case DecimalType(), DecimalType() if one.scale == other.scale:
+            return DecimalType(max(one.precision, other.precision), one.scale)
     types = {kind.simpleString(): kind for kind in (one, other) if kind != NullType()}
     if len(types) < 2:
         return next(iter(types.values()), NullType())
@@ -60,3 +78,23 @@ def _wider(column: str, one: DataType, other: DataType) -> DataType:
     if all(name in NUMBER_TYPES for name in types):
         return DoubleType()
     raise DataProblem(f"Column {column} is {' in some files and '.join(types)} in others")
+
+
+def _converted_fields(read: Callable[[str], Column], stored: StructType, merged: StructType) -> list[Column]:
+    present = {field.name.lower(): (read(field.name), field.dataType) for field in stored}
+    sources = [present.get(field.name.lower(), (F.lit(None), NullType())) for field in merged]
+    return [_converted(*source, field.dataType).alias(field.name) for source, field in zip(sources, merged)]
+
+
+def _converted(value: Column, stored: DataType, merged: DataType) -> Column:
+    """Like a cast, which however would match the fields of structs by position."""
+    match stored:
+        case _ if stored.simpleString() == merged.simpleString():
+            return value
+        case StructType():
+            return F.when(value.isNotNull(), F.struct(*_converted_fields(value.getField, stored, merged)))
+        case ArrayType():
+            return F.transform(value, lambda element: _converted(element, stored.elementType, merged.elementType))
+        case MapType():
+            return F.transform_values(value, lambda _, entry: _converted(entry, stored.valueType, merged.valueType))
+    return value.cast(merged)

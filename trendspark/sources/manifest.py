@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from trendspark.operators.ordering import running_totals
 from trendspark.problems import DataProblem
-from trendspark.sources.census import StoredSchema, stored_schemas, take_census
+from trendspark.sources.census import StoredSchema, take_census
 from trendspark.sources.drift import conformed, merged_schema
 from trendspark.sources.locations import Location, escape_glob, scratch_folder
 from trendspark.sources.schemas import Columns, empty_table, quoted, unused_name
@@ -59,19 +59,29 @@ class FileManifest:
         }
 
     @classmethod
-    def plan(cls, files: DataFrame, folder: Location, expected: Columns, size: BatchSize = BatchSize()) -> FileManifest:
+    def plan(
+        cls,
+        files: DataFrame,
+        folder: Location,
+        expected: Columns,
+        size: BatchSize = BatchSize(),
+        fitting: StructType | None = None,
+    ) -> FileManifest:
         """Plan the reading of files with ``uri``, ``n_bytes`` and ``source_path``, unless the folder has a plan.
 
         The files of a ``source_path`` are parts of one whole. They stay in one batch, and if one of them cannot be
         read, none is in any. Batches follow the order of that path. Without a readable file there is one empty batch
         with the ``expected`` columns; otherwise these only set the order of the merged ones.
+
+        Types that cannot be merged are an error. For rows that are to join a table, give its schema as ``fitting``;
+        the files that are at odds with it or with most others are then left out instead.
         """
         if not folder.exists():
             with publishing(folder) as draft, scratch_folder(folder.spark) as scratch:
                 census = take_census(files, scratch)
-                schemas = stored_schemas(census)
+                counted, schemas = census if fitting is None else census.fitting(fitting)
                 stored = [schema.columns for schema in schemas.values()] or [empty_table(folder.spark, expected).schema]
-                numbered, batches = _in_batches(census, size)
+                numbered, batches = _in_batches(counted, size)
                 save(numbered, draft / _FILES)
                 plan = {
                     "batches": batches or [0],
@@ -143,7 +153,7 @@ def _in_batches(census: DataFrame, size: BatchSize) -> tuple[DataFrame, list[int
     if (weight or 0) <= capacity and not n_errors:
         return census.withColumn("batch", F.lit(0).cast("long")), [0]
     wholes = census.groupBy("source_path").agg(*totals).where(F.col("n_errors") == 0)
-    weighed = running_totals(wholes, ["n_errors"], ["source_path"], ["weight"], spread=True)
+    weighed = running_totals(wholes.withColumn("all", F.lit(0)), ["all"], ["source_path"], ["weight"], spread=True)
     numbers = weighed.select("source_path", F.expr(f"(weight_through - weight) div {capacity}").alias("batch"))
     batches = sorted(row.batch for row in numbers.select("batch").distinct().collect())
     return census.join(numbers, "source_path", "left").orderBy("batch", "uri"), batches

@@ -10,7 +10,7 @@ from trendspark.checkpoints import materialize
 from trendspark.operators import documents
 from trendspark.operators.runs import RunWindow, in_jobs_of, rows_of_runs
 from trendspark.problems import DataProblem, logger, report
-from trendspark.sources.census import column_census, report_unreadable, take_census
+from trendspark.sources.census import report_unreadable, take_census
 from trendspark.sources.drift import drift_of
 from trendspark.sources.listing import FILE_COLUMNS, is_hidden, list_files, uri_in, with_texts
 from trendspark.sources.locations import Location, materialize_in, scratch_folder
@@ -100,11 +100,7 @@ class FileStore:
 
     def metadata(self, landed_in: RunWindow | None = None, strict: bool = False) -> DataFrame:
         with scratch_folder(self.root.spark) as scratch:
-            files = documents.metadata_documents(self._visible(self._listing(scratch)))
-            if landed_in is not None:
-                files = documents.discover_metadata(files, landed_in)
-            texts = with_texts(files, scratch).select("path", "created_at", "content")
-            parsed = materialize(documents.parse_metadata(texts))
+            parsed = materialize(documents.parse_metadata(self.read_documents(scratch, landed_in)))
         n_broken, example = documents.broken_documents(parsed).agg(F.count("*"), F.min("path")).first()
         if n_broken:
             report(f"{n_broken} metadata documents are broken, such as {example}", strict)
@@ -118,8 +114,15 @@ class FileStore:
         files = _by_source_path(self._visible(list_files(self.root, scratch, under=paths)))
         return _FileOutput(kind, materialize_in(scratch, files.join(wanted, "source_path")), self.batch_size)
 
+    def read_documents(self, scratch: Location, landed_in: RunWindow | None = None) -> DataFrame:
+        """``path``, ``created_at`` and ``content`` of each ``metadata.json``. None outside the window is opened."""
+        files = documents.metadata_documents(self._visible(self._listing(scratch)))
+        if landed_in is not None:
+            files = documents.discover_metadata(files, landed_in)
+        return with_texts(files, scratch).select("path", "created_at", "content")
+
     def task_files(self, scratch: Location) -> DataFrame:
-        """Every file that has a place in the layout, with its ``kind``, ``source_path`` and the ids that this spells."""
+        """Every file that has a place in the layout, with its ``kind``, ``source_path`` and the ids in it."""
         path = F.col("source_path")
         readings = [
             F.struct(F.lit(kind).alias("kind"), *[self.layout.ids(path, kind)[name].alias(name) for name in TASK_KEY])
@@ -136,8 +139,8 @@ class FileStore:
         """
         with scratch_folder(self.root.spark) as scratch:
             census = take_census(self.task_files(scratch).where(F.col("kind") != "metadata"), scratch)
-            report_unreadable(census)
-            return materialize(column_census(census, "kind", "job_id"))
+            report_unreadable(census.files)
+            return materialize(census.columns("kind", "job_id"))
 
     def _listing(self, scratch: Location) -> DataFrame:
         if not self.root.exists():
@@ -146,6 +149,8 @@ class FileStore:
             return list_files(self.root, scratch)
         if self.refresh:
             self.catalog.refresh(self.root)
+        elif self.catalog.versions.newest() is None:
+            raise DataProblem(f"There is no catalogue at {self.catalog.versions.root}")
         return self.catalog.files()
 
     def _visible(self, files: DataFrame) -> DataFrame:

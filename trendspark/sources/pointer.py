@@ -10,7 +10,7 @@ _RECORD = "pointer.json"
 
 
 class Pointer:
-    """A JSON object under ``root``. Each state is a numbered folder that is never changed, and the highest one holds."""
+    """A JSON object under ``root``. Each state is a numbered folder that is never changed, and the highest holds."""
 
     def __init__(self, root: Location):
         self.versions = Versions(root)

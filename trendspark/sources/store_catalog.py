@@ -78,7 +78,7 @@ class StoreCatalog:
         return _present(self._read(self._live_tables(as_of))).select(*FILE_COLUMNS)
 
     def history(self, after: int = 0) -> DataFrame:
-        """A row per ``refresh`` and ``path`` whose entry it altered. Pass the last refresh that a job has dealt with."""
+        """A row per ``refresh`` and ``path`` whose entry it altered. ``after`` is the last one that a job has seen."""
         tables = [self.versions.folder(number) / _CHANGES for number in self.versions.numbers() if number > after]
         changes = self._read([table for table in tables if table.exists()])
         folder = job_folder(F.col("path")).alias("job_folder")
