@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 from hypothesis import given, settings
@@ -8,9 +9,11 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCS, ODD_ROWS, prose, sample_rows
 from tests.support import assert_same_rows
+from trendspark.llm import runtime
 from trendspark.llm.decontamination import drop_contaminated, find_contamination
 from trendspark.llm.queries import benchmark_overlap
 from trendspark.llm.wu_manber import WuManber
+from trendspark.sources import locations
 
 ITEMS = "item_id bigint, text string"
 
@@ -52,12 +55,23 @@ def test_sample_and_odd_documents_match_brute_force(spark, corpus_folder):
     assert_same_rows(benchmark_overlap(spark, corpus_folder(documents=rows, benchmark=items * 2)), expected)
 
 
-def test_a_benchmark_too_large_for_one_pass_gives_the_same(table):
+def test_a_benchmark_too_large_for_one_pass_gives_the_same_and_copies_no_text(table, tmp_path, monkeypatch):
+    def watched(rows, folder):
+        stored.append(rows.schema.simpleString())
+        return write_table(rows, folder)
+
+    stored, write_table = [], runtime.write_table
+    monkeypatch.setattr(runtime, "write_table", watched)
+    monkeypatch.setattr(locations, "shared_folder", lambda _: str(tmp_path))
     chance = random.Random(10)
     rows = [(n, " ".join(chance.choices("abcdef", k=chance.randint(0, 60)))) for n in range(80)]
     items = [(n % 20, " ".join(chance.choices("abcdef", k=chance.randint(3, 9)))) for n in range(25)]
-    found = find_contamination(table(DOCS, *rows), table(ITEMS, *items), window_words=4, pass_bytes=120)
+    rows += [rows[1], (2, rows[3][1]), (None, rows[4][1]), (81, None)]
+    found = find_contamination(table(DOCS, *rows), table(ITEMS, *items), window_words=4, pass_bytes=50)
     assert_same_rows(found.select("doc_id", "contamination.*").drop("spans"), brute_force(rows, items, 4))
+    assert len(stored) >= 6 and not any("text:" in schema for schema in stored)
+    left = {file.parent.name for file in tmp_path.rglob("part-*")}
+    assert left == {Path(file).parent.name for file in found.inputFiles()} and len(left) == 1
 
 
 def test_only_contaminated_rows_are_dropped(table):

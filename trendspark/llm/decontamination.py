@@ -1,9 +1,9 @@
 """Find the passages of documents that are also in benchmark items, so that a model is not trained on its tests.
 
-The benchmark's search tables are broadcast, and the corpus is scanned where it lies, without a shuffle.
+The benchmark's search tables are broadcast, and the corpus is scanned where it lies, without a shuffle. A benchmark
+too large for one broadcast is searched a share at a time, and only what each share hits is kept in between.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -12,14 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm.arrays import flagged_spans, flags_of, offsets_of, parents, ranges
-from trendspark.llm.documents import per_text, spare_name, text_bytes
+from trendspark.llm.documents import document_key, item_shares, per_text, spare_name
 from trendspark.llm.runtime import store
 from trendspark.llm.words import split_words
 from trendspark.llm.wu_manber import WuManber
+from trendspark.operators.joins import stack
+from trendspark.sources.locations import scratch_folder
 
 _FINDING = "struct<n_words: long, n_hit: long, spans: array<struct<start: long, end: long>>, item_ids: array<string>>"
 
@@ -39,19 +41,35 @@ def find_contamination(
     distinct ``item_ids`` of those windows as sorted text.
 
     Null texts have no words, and an item without words has no window. An item without an id hits but is not listed.
-    Every row stays. One pass broadcasts about ``pass_bytes`` of the benchmark; a larger one takes more passes.
+    Every row and column stays, so an empty table gives an empty one. A text may have any length that a task can hold a
+    few times over. One pass broadcasts about ``pass_bytes`` of the benchmark; a larger one reads ``docs`` more often.
     """
     if window_words < 1:
         raise ValueError("A window needs a word")
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
-    n_passes = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / pass_bytes)
-    for number in range(n_passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == number).toArrow()
-        search = partial(_search, spark.sparkContext.broadcast(BenchmarkIndex(share, window_words)))
-        docs, earlier = (store(docs), [F.col(output)]) if number else (docs, [])
-        docs = docs.withColumn(output, per_text(spark, search, _FINDING, *earlier))
-    return docs
+    shares = item_shares(benchmark.select(F.col("item_id").cast("string"), "text"), pass_bytes)
+    indexes = (spark.sparkContext.broadcast(BenchmarkIndex(share, window_words)) for share in shares)
+    last, key, earlier = next(indexes), spare_name(docs, f"{output}_key"), spare_name(docs, f"{output}_earlier")
+
+    def finding(index: Broadcast, *more: Column) -> Column:
+        return per_text(spark, partial(_search, index), _FINDING, *more)
+
+    with scratch_folder(spark) as scratch:
+        passes = []
+        for index in indexes:
+            hit = docs.select(document_key().alias(key), finding(index).alias("found")).where("found.n_hit > 0")
+            passes.append(store(hit.select(key, "found.spans", "found.item_ids").distinct(), scratch))
+            index.destroy()
+        if not passes:
+            return docs.withColumn(output, finding(last))
+        united = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids")])
+        hits = store(stack(passes).groupBy(key).agg(united.alias(earlier)))
+    return (
+        docs.withColumn(key, document_key())
+        .join(hits, key, "left")
+        .withColumn(output, finding(last, F.col(earlier)["spans"], F.col(earlier)["item_ids"]))
+        .drop(key, earlier)
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -92,13 +110,13 @@ class BenchmarkIndex:
                 yield start[in_one_text, None] + np.arange(search.length), row, item
 
 
-def _search(index: Broadcast, texts: pa.Array, earlier: pa.StructArray | None = None) -> pa.StructArray:
-    """What a share of the benchmark hits in these texts, together with the findings of the passes before."""
+def _search(index: Broadcast, texts: pa.Array, *earlier: pa.ListArray) -> pa.StructArray:
+    """What a share of the benchmark hits in these texts, together with the spans and item ids of the other shares."""
     words, offsets = split_words(texts)
-    if earlier is None:
-        is_hit, item_ids = np.zeros(len(words), bool), [set() for _ in range(len(texts))]
+    if earlier:
+        is_hit, item_ids = flags_of(earlier[0], offsets), [set(ids or ()) for ids in earlier[1].to_pylist()]
     else:
-        is_hit, item_ids = flags_of(earlier.field("spans"), offsets), [*map(set, earlier.field("item_ids").to_pylist())]
+        is_hit, item_ids = np.zeros(len(words), bool), [set() for _ in range(len(texts))]
     for hit, rows, items in index.value.occurrences(words, offsets):
         is_hit[hit] = True
         for row, item_id in zip(rows.tolist(), index.value.item_ids.take(items).to_pylist()):
