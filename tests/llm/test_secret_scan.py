@@ -3,7 +3,13 @@
 import hashlib
 import random
 import re
+import string
+from collections import defaultdict
+from pathlib import Path
 
+import pandas
+import pyarrow
+import pyspark
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCS, ODD_ROWS, sample_rows
@@ -16,14 +22,24 @@ HEX = "9f3c07b1e5a24d68c0b7f1a93e5d"
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def brute_force(doc_id, text):
+def base_spans(text):
     kinds = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-    spans = sorted(
+    return sorted(
         (match.start(group), order, name, match.end(group))
         for order, (name, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match.group(group)) >= least
     )
+
+
+def is_jumbled(word):
+    classes = re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", word)))
+    n_changes = sum(classes.count(change) for change in ("aA", "a0", "A0", "AAa", "0A", "0a"))
+    return set(classes) >= set("aA0") and 3 * n_changes >= len(word)
+
+
+def brute_force(doc_id, text):
+    spans = base_spans(text)
     listed = ",".join(f"{name}:{start}:{end}" for start, _, name, end in spans)
     counts = [sum(span[1] == order for span in spans) for order in range(3)]
     return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -42,6 +58,51 @@ def test_base_spans_match_plain_regular_expressions(spark, corpus_folder):
     assert_same_rows(found["doc_id", "n_assign", "n_access", "n_hex", "base_sha256"], [brute_force(*r) for r in rows])
 
 
+def test_all_spans_match_a_plain_count_of_owners(spark, corpus_folder):
+    chance = random.Random(3)
+    keys = ["".join(chance.choices("ghkmpGHJK2345_", k=chance.randint(19, 26))) for _ in range(150)]
+    parts = ["token=", " ", " ", " ", "\n", "é", "aB3" * 8 + " ", "convertUtf8ToUtf16String "]
+    rows = [
+        (n, "".join(chance.choices([*parts, *chance.sample(keys, 3)], k=12)), "en", chance.choice([*"abc", None]))
+        for n in range(200)
+    ]
+    spans, owners = {}, defaultdict(set)
+    for n, text, _, owner in rows:
+        words = [match for match in re.finditer(r"(?a)[\w-]{20,}", text) if is_jumbled(match[0])]
+        spans[n] = sorted(base_spans(text) + [(match.start(), 3, "owned", match.end()) for match in words])
+        for start, _, _, end in spans[n]:
+            owners[text[start:end]].add(owner)
+
+    def is_reported(text, start, order, end):
+        is_covered = any(first <= start and end <= last for first, _, _, last in base_spans(text))
+        return order < 3 or (len(owners[text[start:end]]) < 3 and len(set(text[start:end])) >= 6 and not is_covered)
+
+    expected = [
+        (n, ",".join(f"{kind}:{at}:{end}" for at, order, kind, end in spans[n] if is_reported(text, at, order, end)))
+        for n, text, _, _ in rows
+    ]
+    assert sum("owned" in listed for _, listed in expected) > 100
+    assert_same_rows(secrets_per_document(spark, corpus_folder(documents=rows))["doc_id", "spans"], expected)
+
+
+def test_names_in_real_source_files_stay_and_random_keys_go(table):
+    sources = [file for package in (pandas, pyarrow, pyspark) for file in Path(package.__file__).parent.rglob("*")]
+    text = " ".join(file.read_text(errors="ignore") for file in sources if file.suffix in (".py", ".pyx", ".h"))
+    # What stands in quotes is data, among it real random strings, and not a name.
+    code = re.sub(r""""[^"\n]*"|'[^'\n]*'""", " ", text)
+    names = {word for word in re.findall(r"(?a)[\w-]{20,}", code) if not base_spans(word)}
+    names = sorted(word for word in names if all(re.search(kind, word) for kind in ("[0-9]", "[a-z]", "[A-Z]")))
+    plain = ["convertUtf8ToUtf16String", "Base64EncoderFactoryImpl", "2020_United_States_presidential_election"]
+    chance, alphabet = random.Random(4), string.ascii_letters + string.digits
+    keys = ["".join(chance.choices(alphabet + more, k=chance.randint(20, 48))) for more in ("", "-_") * 250]
+
+    words = [*plain, *names, *keys]
+    redacted = redact_secrets(table(DOCS, *enumerate(words)), F.lit("owner"), F.lit("repository"))
+    kept = {text for (text,) in rows_of(redacted, "text")}
+    assert len(names) > 200 and kept >= set(plain)
+    assert len(kept & set(names)) >= 0.99 * len(names) and len(kept & set(keys)) <= 0.1 * len(keys)
+
+
 def test_ownership_separates_copied_examples_from_live_credentials(table):
     copied, private = "Zq7Lm2Xv9Rt4Kp8Wn3Bd", "Hj5Tc1Ys6Ge0Ua4Nf7Vk"
     files = table(

@@ -39,7 +39,10 @@ WITH docs AS MATERIALIZED (
     SELECT *, sum(length(gap) + length(whole)) OVER (PARTITION BY row_id, turn ORDER BY number) AS stop
     FROM matches
     QUALIFY length(value) >= min_length
-        AND (kind <> 'owned' OR value GLOB '*[0-9]*' AND value GLOB '*[a-z]*' AND value GLOB '*[A-Z]*')
+        AND (kind <> 'owned' OR value GLOB '*[0-9]*' AND value GLOB '*[a-z]*' AND value GLOB '*[A-Z]*'
+            AND NOT regexp_full_match(lower(value), '0x[0-9a-f]{1,16}[ul]+')
+            AND length(value) <= 3 * len([place FOR place IN range(1, length(value))
+                IF regexp_matches(value[place:place + 2], '^([a-z][A-Z0-9]|[A-Z][0-9]|[A-Z]{2}[a-z]|[0-9][A-Za-z])')]))
 ), verdicts AS (
     SELECT value, count(DISTINCT [source]) >= 3 AS is_example,
         list_unique(string_split(value, '')) >= 6 AND NOT regexp_matches(

@@ -22,6 +22,7 @@ class Kind:
     """A pattern whose matches end in the secret: ``group`` of the match, if it has ``min_length`` characters.
 
     ``clue`` is a quicker pattern that is found, after a leading space is added, in every text that has a match.
+    With ``jumbled``, a match must also change between cases and digits about as often as random characters do.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Kind:
     clue: str
     group: int = 0
     min_length: int = 1
+    jumbled: bool = False
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -44,7 +46,15 @@ BASE_KINDS = (
 )
 
 # A long word of digits and both cases of letters has no telling shape. It is reported if judged live or shared.
-OWNED = Kind("owned", r"(?<![\w-])(?=[\w-]{20})(?=[\w-]*?[0-9])(?=[\w-]*?[a-z])(?=[\w-]*?[A-Z])[\w-]+", _LONG_RUN)
+_MIXED_WORD = r"(?<![\w-])(?=[\w-]{20})(?=[\w-]*?[0-9])(?=[\w-]*?[a-z])(?=[\w-]*?[A-Z])[\w-]+"
+OWNED = Kind("owned", _MIXED_WORD, _LONG_RUN, jumbled=True)
+
+# The last character of each piece of a name such as parseHTTP2Frame. In random text about every second character is
+# one, and in names and slugs, whose pieces are words, hardly ever every third.
+_END_OF_PIECE = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9]|[A-Z][a-z])|[0-9](?=[A-Za-z])"
+_MAX_PIECE_LENGTH = 3
+# The 64-bit constants of source code look random too.
+_NUMBER = r"(?i)\A0x[0-9a-f]{1,16}[ul]+\z"
 
 KINDS = (*BASE_KINDS, OWNED)
 
@@ -67,7 +77,8 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, example_own
     * ``shared`` otherwise.
 
     Matches of one kind are leftmost and do not overlap. Null and empty texts have no secrets. Null counts as one
-    owner, and as one repository of an owner. Repeated rows stay and get the same list.
+    owner, and as one repository of an owner. Repeated rows stay and get the same list, and an empty table gives an
+    empty one. A text may be as long as a Spark string.
     """
     key = spare_name(docs, "key")
     with scratch_folder(docs.sparkSession) as scratch:
@@ -104,7 +115,7 @@ def redact_secrets(
 
 
 def _matches(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
-    """Every match in order, too short ones included, with how far its end lies from the end of the one before."""
+    """Every match in order, even one that does not count, with how far its end lies from the end of the one before."""
     rows = docs.select(
         document_key().alias("key"), owner.alias("owner"), repository.alias("repository"), whole_text().alias("text")
     )
@@ -120,12 +131,13 @@ def _matches_of(kind: Kind, order: int) -> Column:
     def describe(match: Column, number: Column, gaps: Column) -> Column:
         value = F.regexp_extract(match, kind.pattern, kind.group) if kind.group else match
         varied = _n_distinct_characters(value) >= _MIN_DISTINCT_CHARACTERS
+        counts = _is_jumbled(value) if kind.jumbled else F.length(value) >= kind.min_length
         return F.struct(
             F.lit(order).alias("order"),
             number.alias("number"),
             (F.length(gaps[number]) + F.length(match)).alias("advance"),
             F.length(value).alias("length"),
-            F.when(F.length(value) >= kind.min_length, F.unhex(F.sha2(value, 256))).alias("value_hash"),
+            F.when(counts, F.unhex(F.sha2(value, 256))).alias("value_hash"),
             (varied & ~value.rlike(_PLACEHOLDER)).alias("looks_random"),
         )
 
@@ -137,6 +149,11 @@ def _matches_of(kind: Kind, order: int) -> Column:
     return _let(F.regexp_extract_all("text", F.lit(kind.pattern), 0), described)
 
 
+def _is_jumbled(value: Column) -> Column:
+    n_pieces = F.length(value) - F.length(F.regexp_replace(value, _END_OF_PIECE, ""))
+    return (n_pieces >= F.length(value) / _MAX_PIECE_LENGTH) & ~value.rlike(_NUMBER)
+
+
 def _n_distinct_characters(value: Column) -> Column:
     """Counted by striking them from the alphabet, since a list of the characters of a long blob would fill the heap."""
     unused = F.call_function("translate", F.lit(string.printable), value, F.lit(""))
