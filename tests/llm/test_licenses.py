@@ -1,7 +1,9 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
+from importlib.metadata import distribution
 from itertools import product
 
 from tests.llm.corpus import prose
@@ -104,7 +106,7 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(table):
         (None, "k.c", "", None, None, "none"),
     ]
     scanned = scan_licenses(table(FILES, *[(None, *case[:3], None) for case in cases]))
-    assert_same_rows(scanned.drop("doc_id", "similarity"), [(*case[:2], *case[3:]) for case in cases])
+    assert_same_rows(scanned.drop("doc_id", "similarity", "licenses"), [(*case[:2], *case[3:]) for case in cases])
 
 
 def test_every_version_of_a_licence_is_told_apart_by_its_heading(table):
@@ -131,5 +133,94 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(table):
     assert_same_rows(scanned["license", "similarity"], [("A", round(cosine, 6))])
 
 
+def installed_license(package: str) -> str:
+    return next(file for file in distribution(package).files if "dist-info/licenses/LICENSE" in str(file)).read_text()
+
+
+def test_restricted_files_do_not_pass_for_free_ones(table):
+    tag, unknown = "// SPDX-License-Identifier: ", ["NOASSERTION"]
+    # The holder and the last two licences are made up for the test.
+    cases = [
+        ("COPYING", f"{TITLES['GPL-3.0']}\n\n{prose(8, 99)}\n\n{TEXTS['BSD-3-Clause']}", ["GPL-3.0", "BSD-3-Clause"]),
+        ("f.c", tag + "BSD-3-Clause AND GPL-3.0", ["BSD-3-Clause", "GPL-3.0"]),
+        ("f.c", tag + "((GPL-2.0-only WITH Linux-syscall-note) OR MIT) */", ["GPL-2.0", "MIT"]),
+        ("f.c", tag + "SSPL-1.0", unknown),
+        ("f.c", tag + "BUSL-1.1", unknown),
+        ("f.c", tag + "CC-BY-ND-4.0", ["CC-BY-ND-4.0"]),
+        ("f.c", tag + "BSD-4-Clause", ["BSD-4-Clause"]),
+        ("f.c", "This program is made available under the terms of the Eclipse Public License v1.0", ["EPL-1.0"]),
+        ("f.md", "Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        ("f.md", "This work is licensed under CC BY-NC 3.0.", unknown),
+        ("f.c", "Licensed under the Apache License, Version 1.1", unknown),
+        ("f.c", TEXTS["MIT"].replace("THE SOFTWARE IS", "It shall be used for Good, not Evil. IT IS"), unknown),
+        ("f.c", "Use of this software is governed by the Acme Source License included in acme.txt", unknown),
+        ("f.c", "Copyright Acme. All rights reserved. Licensed under the Acme Public License, version 2.0.", unknown),
+    ]
+    files = [(n, str(n), f"sub/{name}", text) for n, (name, text, _) in enumerate(cases)]
+    files += [(None, str(n), "LICENSE", TEXTS["MIT"]) for n in range(len(cases))] + [(-1, "0", "sub/f.c", "")]
+    scanned = scan_licenses(table(FILES, *files)).dropna(subset="doc_id")
+    assert dict(rows_of(scanned, "doc_id", "licenses")) == {-1: cases[0][2]} | {n: c[2] for n, c in enumerate(cases)}
+
+
+def test_real_licence_files_and_their_names_pass_down_over_reserved_rights(table):
+    # The holder is made up for the test.
+    header = "// Copyright 2009 The Acme Authors. All rights reserved.\n// Use of this source code is governed by a "
+    header += "BSD-style\n// license that can be found in the LICENSE file.\n\npackage main\n"
+    cases = {
+        "LICENSE": (TEXTS["BSD-3-Clause"], "BSD-3-Clause"),
+        "LICENSE.MIT": (TEXTS["MIT"], "MIT"),
+        "MIT-LICENSE": (TEXTS["MIT"], "MIT"),
+        "COPYING.LIB": (TITLES["LGPL-2.1"], "LGPL-2.1"),
+        "LICENSE.txt": (installed_license("pyarrow"), "Apache-2.0"),
+        "LICENSE.rst": ("PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2\n\n" + TEXTS["ISC"], "PSF-2.0"),
+    }
+    files = [row for name, (text, _) in cases.items() for row in ((0, name, name, text), (1, name, "a/f.go", header))]
+    scanned = scan_licenses(table(FILES, *files)).where("doc_id = 1")
+    expected = [(name, spdx_id, "inherited") for name, (_, spdx_id) in cases.items()]
+    assert_same_rows(scanned["license_path", "license", "origin"], expected)
+
+
+def test_random_repositories_match_a_scorer_of_all_windows_and_a_walk_up_the_folders(table):
+    # The licences are made up for the test.
+    chance, vocabulary = random.Random(9), ["".join(letters) for letters in product("kpt", "aeiou", "lmr")]
+    templates = {name: ["license", *chance.choices(vocabulary, k=19)] for name in "ABCD"}
+
+    def terms(words):
+        return Counter([*words, *zip(words, words[1:])])
+
+    holders = Counter(term for words in templates.values() for term in terms(words))
+
+    def vector(words):
+        weights = {t: (1 + math.log(n)) * (1 + math.log(5 / (1 + max(holders[t], 1)))) for t, n in terms(words).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def best_match(words):
+        windows = [vector(words[start : start + 20]) for start in range(len(words) - 19)]
+        pairs = product(windows, {name: vector(words) for name, words in templates.items()}.items())
+        scores = [(sum(w * other.get(t, 0) for t, w in window.items()), name) for window, (name, other) in pairs]
+        return max(((round(score, 6), name) for score, name in scores if score >= 0.6), default=None)
+
+    texts = {}
+    for number in range(150):
+        path = "/".join([*chance.choices("xy", k=chance.randrange(4)), chance.choice(["LICENSE", *[f"f{number}"] * 5])])
+        notice = list(chance.choice([*templates.values(), *[[]] * 4]))
+        if notice:
+            notice[chance.randrange(3, 17)] = chance.choice(vocabulary)
+        texts[chance.choice("rst"), path] = ["before"] * 5 + notice + ["after"] * 5
+
+    def applying(repository, path):
+        folders = path.split("/")[:-1]
+        for found_in in [path, *["/".join([*folders[:depth], "LICENSE"]) for depth in range(len(folders), -1, -1)]]:
+            match = best_match(texts.get((repository, found_in), []))
+            if match or ((repository, found_in) in texts and found_in.endswith("LICENSE")):
+                return *(match or (None, "NOASSERTION")), found_in
+        return None, None, None
+
+    files = table(FILES, *[(None, *key, " ".join(words)) for key, words in texts.items()])
+    scanned = scan_licenses(files, table("license string, text string", *[(n, " ".join(templates[n])) for n in "ABCD"]))
+    expected = [(*key, *applying(*key)) for key in texts]
+    assert_same_rows(scanned["repository", "path", "similarity", "license", "license_path"], expected)
+
+
 def test_no_files_give_no_rows(table):
     assert scan_licenses(table(FILES)).isEmpty()

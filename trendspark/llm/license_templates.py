@@ -1,12 +1,33 @@
 """The notices that ``licenses`` knows by default, by SPDX identifier. Pass a table of your own to know more."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+UNRECOGNISED = "NOASSERTION"
+
+# A template with this identifier explains a passage without making it a notice.
+MERE_MENTION = "NONE"
+
+# "All rights reserved" heads many a notice that goes on to grant a licence.
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
+# The words that name a family of licences. A notice must have those of its template.
+FAMILY_NAMES = r"\b(?:apache|boost|bsd|cc|creative|eclipse|gnu|[al]?gpl|isc|mit|mozilla|psf|python|unlicense|zlib)\b"
+
+# Versions, numbers of clauses and the words of restrictions. A notice must have exactly those of its template.
+DECIDING_TERMS = (
+    r"(?<=version |gpl |apache |apache license |mozilla public license |by |nc |nd |sa )\d(?:\.\d)?\b"
+    r"|\b\d(?:\.\d)?(?= clause| international| unported| generic)"
+    r"|\b(?:lesser|library general|affero|documentation license|nc|nd|sa|noderiv\w*|sharealike"
+    r"|noncommercial|non commercial|endorse|advertising materials|evil)\b"
+)
+
 # The names by which one-line notices call each licence.
 NAMES = {
     "MIT": ["the MIT License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "ISC": ["the ISC License"],
@@ -16,19 +37,27 @@ NAMES = {
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
     "LGPL-2.0": ["the GNU Library General Public License, version 2"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the LGPLv3"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPLv3"],
     "GFDL-1.2": ["the GNU Free Documentation License, version 1.2"],
     "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+    "EPL-1.0": ["the Eclipse Public License v1.0"],
+    "EPL-2.0": ["the Eclipse Public License v2.0"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "PSF-2.0": ["the Python Software Foundation License Version 2"],
+    "Zlib": ["the zlib License"],
     "Unlicense": ["the Unlicense"],
 }
 
-# How such notices are worded.
+# How such notices are worded. A name also counts on its own, without its article.
 PHRASES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
 # The headings of the licences whose full texts are long.
@@ -65,6 +94,9 @@ PARTICULAR PURPOSE ARE DISCLAIMED."""
 _NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder. 4"""
+
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -79,6 +111,7 @@ BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 language governing permissions and limitations under the License.""",
     "BSD-2-Clause": _BSD.format(""),
     "BSD-3-Clause": _BSD.format(_NO_ENDORSEMENT),
+    "BSD-4-Clause": _BSD.format(_NO_ENDORSEMENT.replace("3", _ADVERTISING)),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE
 IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE.""",
@@ -97,17 +130,48 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
 for any purpose, commercial or non-commercial, and by any means.""",
-    "LicenseRef-Proprietary": "All rights reserved.",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+and to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must
+not be misrepresented; you must not claim that you wrote the original software.""",
+    RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# The sentence that grants a GNU licence, which many headers have without the rest, and the licences that it can name.
+_GNU_GRANT = """you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free
+Software Foundation; {either}version {version}"""
+_GNU_NAMES = {
+    "GPL-2.0": "General Public License",
+    "GPL-3.0": "General Public License",
+    "LGPL-2.0": "Library General Public License",
+    "LGPL-2.1": "Lesser General Public License",
+    "LGPL-3.0": "Lesser General Public License",
+    "AGPL-3.0": "Affero General Public License",
+}
+
+# The passages of full licence texts that name other licences. Unmatched, they would pass for notices of those.
+CROSS_REFERENCES = (
+    "with a work licensed under version 3 of the GNU Affero General Public License into a single combined work",
+    "with a work licensed under version 3 of the GNU General Public License into a single combined work",
+    "It also counts as the successor of the GNU Library Public License, version 2, hence the version",
+    "so that they refer to the ordinary GNU General Public License, version 2, instead of to this License",
+    """Secondary License means either the GNU General Public License, Version 2.0, the GNU Lesser General Public
+License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later versions of those licenses.""",
+)
+
 
 def default_templates(spark: SparkSession) -> DataFrame:
     """A row per notice, with its ``license`` and ``text``."""
     notices = [
         *TEXTS.items(),
         *TITLES.items(),
-        *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
+        *((MERE_MENTION, passage) for passage in CROSS_REFERENCES),
         *((spdx_id, phrase.format(name)) for spdx_id, names in NAMES.items() for name in names for phrase in PHRASES),
+        *((spdx_id, re.sub("^(the|a) ", "", name)) for spdx_id, names in NAMES.items() for name in names),
+        *(
+            (spdx_id, _GNU_GRANT.format(name=name, either=either, version=spdx_id.partition("-")[2]))
+            for spdx_id, name in _GNU_NAMES.items()
+            for either in ("", "either ")
+        ),
     ]
     licenses, texts = (F.lit(list(column)) for column in zip(*notices))
     return spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(licenses, texts))).toDF("license", "text")

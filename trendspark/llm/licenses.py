@@ -1,96 +1,69 @@
-"""Tell which licence applies to each file of many repositories, with built-in Spark functions only.
+"""Tell which licences apply to each file of many repositories, with built-in Spark functions only.
 
-Notices in files and whole licence files are compared with templates by the cosine of sparse TF-IDF vectors of their
-words and word pairs. A file without a notice of its own takes the licence file of the nearest folder above it.
+Notices in files and licence files are compared with templates by TF-IDF; see ``license_notices``. A file without a
+notice of its own takes the licence files of the nearest folder above it. Only the text around cues is kept, and each
+distinct stretch of it is examined once, however many files it heads.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm.documents import whole_text
-from trendspark.llm.license_templates import default_templates
+from trendspark.llm.license_notices import declared_licenses, has_cue, notice_regions
+from trendspark.llm.license_templates import RIGHTS_RESERVED, UNRECOGNISED, default_templates
 from trendspark.llm.runtime import store, store_counted
 from trendspark.operators.joins import broadcast_if_small
 from trendspark.sources.locations import Location, scratch_folder
 
-UNRECOGNISED = "NOASSERTION"
-
-# "All rights reserved" heads many a notice that goes on to grant a licence.
-_RIGHTS_RESERVED = "LicenseRef-Proprietary"
-
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*|[-_][^/]*\d)?(\.(txt|md|rst|lesser))?$"
-
-# These only locate a notice. The text around them is scored whether it has one or not.
-_CUES = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "released under",
-    "permi",
-    "distribut",
-    "warrant",
-    "software",
-    "conditions",
-    "public domain",
+# Such as LICENSE, COPYING.LIB, LICENSE-APACHE-2.0.txt and MIT-LICENSE, but not license.py.
+_LICENSE_FILE = (
+    r"(?i)(^|/)([^/]{1,30}[-_])?((un)?licen[cs]e|copying\d?)([-_][^/.]*|[-_][^/]*\d)?"
+    r"(\.(lesser|lib|(apache|bsd|isc|mit|mpl|psf|[al]?gpl)[\w-]*(\.\d)?))?(\.(txt|md|rst))?$"
 )
 
-# An empty line ends a comment block. Within one, a line of nothing but comment marks ends a paragraph.
-_BLOCK_END = r"\n\s*\n"
-_PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
-_SENTENCE_END = r"[.!?]\s|/\*|\*/"
-
-# A template is laid over a text wherever the two have this many consecutive words in common.
-_ANCHOR_WORDS = 3
-
-# Who holds the copyright says nothing about the terms. The name ends at a punctuation mark or a word with a cue.
-_HOLDER = rf"copyright\W*(c\W+)?\d{{4}}[\d ,-]*[^\n]*?(?=[.,;:|(\r\n]| - |$|\b(all rights|spdx|{'|'.join(_CUES)}))"
-
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.6) -> DataFrame:
-    """Per row of ``doc_id``, ``repository``, ``path`` and ``text``: the first three, and the licence that applies.
+    """Per row of ``doc_id``, ``repository``, ``path`` and ``text``: the first three, and the licences that apply.
 
-    ``license`` is the identifier of a template (``license``, ``text``), ``similarity`` the cosine to it, and
-    ``license_path`` the file that it was found in. ``origin`` is ``own`` for a licence file or a file with a notice,
-    ``inherited`` from the nearest licence file above, or ``none``, where the other three are null.
+    ``licenses`` lists them in the order of their notices, as identifiers of templates (``license``, ``text``).
+    ``license`` is the first, ``similarity`` the cosine to its template, and ``license_path`` the file that has it.
+    ``origin`` is ``own`` for a licence file or a file with a notice, ``inherited`` from the licence files of the
+    nearest folder that has any, or ``none``, where the list is empty and the other three are null.
 
-    Notices are sought in the whole text, around cues such as "licence" or "copyright": in sentences, lines, paragraphs
-    and comment blocks, and in the template-sized runs of words that share three consecutive words with their template.
-    Of several that reach ``min_similarity``, the one that matches the most template text wins, and ties go to the
-    first identifier and path. "All rights reserved" yields to any other notice in its file. A licence file that
-    matches nothing is ``NOASSERTION``, and still hides the folders above it, since their terms may not apply. A
-    version of a licence that has no template is taken for the closest one that has.
+    Notices are sought in the whole text, which may be as long as a Spark string. One counts if it reaches
+    ``min_similarity`` and has its template's name, version and restrictions. A declaration of any other licence is
+    ``NOASSERTION``, and so is a licence file that declares nothing; both hide the folders above, whose terms may not
+    apply. "All rights reserved" yields to any other notice, and outside a licence file to an inherited licence. Among
+    the licence files of one folder, recognised licences come first, and then the order is by path.
 
-    A null text is empty. A file without repository or path neither inherits nor passes on. Repeated rows stay, and
-    other columns are ignored.
+    A null text is empty. A file without repository or path neither inherits nor passes on. Repeated rows stay, other
+    columns are ignored, and an empty table gives an empty one.
     """
-    spark = files.sparkSession
-    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    may_declare = is_license_file | _has_cue(F.lower(whole_text()))
-    described = files.select(
-        "doc_id",
-        "repository",
-        "path",
-        _folder().alias("folder"),
-        is_license_file.alias("is_license_file"),
-        F.when(may_declare, _passages(is_license_file)).alias("passages"),
-        F.when(may_declare, _words(whole_text())).alias("words"),
-    )
-    wording = F.when(F.size("passages") > 0, F.md5(F.to_json(F.struct("passages", "words"))))
-    described = store(described.withColumn("wording", wording))
+    spark, lowered = files.sparkSession, F.lower(whole_text())
+    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file")
+    regions = F.when(has_cue(lowered), notice_regions(lowered)).alias("regions")
+    wording = F.when(F.size("regions") > 0, F.unhex(F.md5(F.to_json("regions"))))
     with scratch_folder(spark) as scratch:
-        wordings = described.select("wording", "passages", "words").dropna().dropDuplicates(["wording"])
+        described = files.select("doc_id", "repository", "path", _folder().alias("folder"), is_license_file, regions)
+        described = store(described.withColumn("wording", wording), scratch)
         templates = default_templates(spark) if templates is None else templates
-        matches = store(_best_matches(wordings, templates, min_similarity, scratch))
-        own = _with_own_license(described.drop("passages", "words"), matches)
-        nearest = store(_nearest_license_files(own, described, scratch))
-    found = F.coalesce("own", "inherited")
-    origin = F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").otherwise("none")
-    return own.join(nearest, ["repository", "folder"], "left").select(
+        notices = store_counted(_notices_per_wording(described, templates, min_similarity, scratch), scratch)
+        own = store(_with_own_notices(described.drop("regions"), broadcast_if_small(*notices)))
+        nearest = store(_nearest_license_files(own, scratch))
+
+    # Files that cannot inherit pass by the join instead of meeting under a null key.
+    is_placed = F.col("repository").isNotNull() & F.col("folder").isNotNull()
+    joined = own.where(is_placed).join(nearest, ["repository", "folder"], "left")
+    only_reserves = ~F.col("is_license_file") & (F.col("own")[0]["license"] == RIGHTS_RESERVED)
+    is_own = F.col("own").isNotNull() & ~(only_reserves & F.col("inherited").isNotNull())
+    found = F.when(is_own, F.col("own")).otherwise(F.col("inherited"))
+    return joined.unionByName(own.where(~is_placed), allowMissingColumns=True).select(
         "doc_id",
         "repository",
         "path",
-        *[found[name].alias(name) for name in ("license", "similarity", "license_path")],
-        origin.alias("origin"),
+        *[found[0][name].alias(name) for name in ("license", "similarity", "license_path")],
+        F.when(is_own, "own").when(found.isNotNull(), "inherited").otherwise("none").alias("origin"),
+        F.coalesce(found["license"], F.array()).alias("licenses"),
     )
 
 
@@ -100,144 +73,46 @@ def _folder() -> Column:
     return F.regexp_extract(tidy, r"(?s)^/(.*/)?", 1)
 
 
-def _passages(is_license_file: Column) -> Column:
-    """The passages of the text without its copyright holders, and as it is, since the end of a name is only a guess."""
-    text = F.lower(whole_text())
-    readings = F.array_distinct(F.array(text, F.regexp_replace(text, _HOLDER, "")))
-    return F.array_distinct(F.flatten(F.transform(readings, lambda reading: _passages_of(reading, is_license_file))))
+def _notices_per_wording(files: DataFrame, templates: DataFrame, min_similarity: float, scratch: Location) -> DataFrame:
+    """For each distinct list of regions that declares something, its ``notices`` of ``license`` and ``similarity``."""
+    numbered = files.select("wording", F.posexplode("regions").alias("number", "text"))
+    numbered = numbered.withColumn("region", F.unhex(F.md5("text")))
+    regions = store(numbered.select("region", "text").distinct(), scratch)
+    declared = store(declared_licenses(regions, templates, min_similarity, scratch), scratch)
+    found = numbered.drop("text").distinct().join(declared, "region")
+    notices = _first_of_each_license(found, ["wording"], F.struct("number", "place", "license", "similarity"))
+    granting = F.filter("notices", lambda notice: notice["license"] != RIGHTS_RESERVED)
+    return notices.withColumn("notices", F.when(F.size(granting) > 0, granting).otherwise(F.col("notices")))
 
 
-def _passages_of(text: Column, is_license_file: Column) -> Column:
-    """Possible notices: sentences, lines, paragraphs and comment blocks with a cue, and series of such paragraphs.
+def _first_of_each_license(rows: DataFrame, keys: list[str], notice: Column) -> DataFrame:
+    """Per key the ordered ``notices``, of which there are at most as many as the templates have licences."""
+    firsts = rows.groupBy(*keys, "license").agg(F.min(notice).alias("notice"))
+    return firsts.groupBy(*keys).agg(F.sort_array(F.collect_list("notice")).alias("notices"))
 
-    A licence file also counts as a whole, and its blocks need no cue.
-    """
-    blocks, paragraphs = F.split(text, _BLOCK_END), F.split(text, _PARAGRAPH_END)
-    marked = F.transform(paragraphs, lambda paragraph: F.when(_has_cue(paragraph), paragraph).otherwise("\n\n"))
-    series = F.split(F.array_join(marked, " "), "\n\n")
-    sentences, lines = F.split(text, _SENTENCE_END), F.split(text, "\n")
-    with_cue = F.filter(F.concat(sentences, lines, paragraphs, blocks, series), _has_cue)
-    of_license_file = F.when(is_license_file, F.array_append(blocks, text)).otherwise(F.array())
-    as_words = F.transform(F.array_union(with_cue, of_license_file), _words)
-    return F.array_remove(as_words, "")
-
-
-def _has_cue(text: Column) -> Column:
-    return text.rlike("|".join(_CUES))
-
-
-def _words(text: Column) -> Column:
-    """The words of a text in lower case with single spaces between them. A version such as 2.0 is one word."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\d+\.\d+|[\p{L}\p{N}]+"), 0)
-    return F.replace(F.array_join(words, " "), F.lit("licenc"), F.lit("licens"))
-
-
-def _template_sized_runs(wordings: DataFrame, templates: DataFrame, scratch: Location) -> DataFrame:
-    """Per ``wording``, the ``words`` with a cue that a template covers when it is laid over the text at an anchor."""
-    templates = templates.withColumn("length", F.size(F.split("words", " ")))
-    n_words = templates.agg(F.least(F.min("length"), F.lit(_ANCHOR_WORDS))).first()[0]
-    anchors = F.regexp_extract_all("words", F.lit(rf"(?<![^ ])(?=({' '.join(['[^ ]++'] * n_words)}))"), 1)
-    placements = (
-        templates.withColumn("anchors", anchors)
-        .withColumn("anchor", F.explode(F.array_distinct("anchors")))
-        .select("anchor", "length", (F.array_position("anchors", F.col("anchor")) - 1).cast("int").alias("offset"))
-    )
-    spans = (
-        wordings.select("wording", F.posexplode(anchors).alias("at", "anchor"))
-        .join(broadcast_if_small(*store_counted(placements, scratch)), "anchor")
-        .select("wording", (F.col("at") - F.col("offset")).alias("start"), "length")
-        .distinct()
-    )
-    # A run that would stick out of the text is moved inside, so that it keeps the template's size.
-    start = F.greatest(F.least("start", F.size("all_words") - F.col("length")), F.lit(0))
-    run = F.array_join(F.slice("all_words", start + 1, "length"), " ")
-    texts = wordings.select("wording", F.split("words", " ").alias("all_words"))
-    # A merge join holds a text once for all of its spans, and never gathers the texts for a broadcast.
-    return spans.join(texts.hint("merge"), "wording").where(_has_cue(run)).select("wording", run.alias("words"))
-
-
-def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
-    """The damped count of each word and pair of neighbouring words in ``words``, per key."""
-    terms = F.concat(F.split("words", " "), F.regexp_extract_all("words", F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1))
-    counted = rows.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term")
-    return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
-
-
-def _term_index(templates: DataFrame, scratch: Location) -> tuple[DataFrame, Column]:
-    """Per ``term`` its ``idf`` and its ``postings`` in the templates, and the idf of a term that none of them has."""
-    n_licenses = templates.select("license").distinct().count()
-
-    def idf(n_licenses_with_term: Column) -> Column:
-        return 1 + F.log((1 + n_licenses) / (1 + n_licenses_with_term))
-
-    terms = _term_frequencies(templates.withColumn("template", F.xxhash64("words")), "license", "template")
-    rarity = terms.groupBy("term").agg(idf(F.count_distinct("license")).alias("idf"))
-    weighted = terms.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    norms = weighted.groupBy("license", "template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_norm"))
-    posting = F.struct("license", "template", "template_norm", F.col("weight").alias("template_weight"))
-    postings, n_postings = store_counted(weighted.join(norms, ["license", "template"]), scratch)
-    index = postings.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
-    return broadcast_if_small(index, n_postings), idf(F.lit(1))
-
-
-def _best_matches(wordings: DataFrame, templates: DataFrame, min_similarity: float, scratch: Location) -> DataFrame:
-    """Per ``wording``, its best template. A passage meets only the templates with which it shares a term."""
-    templates = store(templates.select("license", _words(F.col("text")).alias("words")).dropna().distinct(), scratch)
-    index, unseen_idf = _term_index(templates, scratch)
-    runs = _template_sized_runs(wordings, templates.where(F.col("words") != ""), scratch)
-    found = wordings.select("wording", F.explode("passages").alias("words")).unionByName(runs)
-    found = store(found.withColumn("passage", F.md5("words")), scratch)
-    # A notice is copied into a great many files, and each passage is scored once.
-    passages = found.select("passage", "words").dropDuplicates(["passage"])
-    terms = (
-        _term_frequencies(passages, "passage")
-        .join(index, "term", "left")
-        .withColumn("weight", F.col("tf") * F.coalesce("idf", unseen_idf))
-    )
-    norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = (
-        terms.select("passage", "weight", F.inline("postings"))
-        .groupBy("passage", "license", "template", "template_norm")
-        .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("product"))
-    )
-    # Rounding keeps the order in which sums were added from deciding a tie.
-    similarity = F.round(F.col("product") / F.col("norm") / F.col("template_norm"), 6)
-    evidence = F.round(F.col("similarity") * F.col("template_norm"), 4).alias("evidence")
-    closest = F.min_by(F.struct("license", "similarity", evidence), F.struct(-F.col("similarity"), "license"))
-    best_per_passage = (
-        products.join(norms, "passage")
-        .withColumn("similarity", similarity)
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("passage")
-        .agg(closest.alias("m"))
-    )
-    matched = found.select("wording", "passage").join(store(best_per_passage, scratch), "passage")
-    rank = F.struct(F.col("m.license") == _RIGHTS_RESERVED, -F.col("m.evidence"), "m.license", -F.col("m.similarity"))
-    return matched.groupBy("wording").agg(F.min_by("m", rank).alias("m")).select("wording", "m.*")
 
+def _with_own_notices(files: DataFrame, notices: DataFrame) -> DataFrame:
+    """Add the list ``own``. Most files have no wording, and pass by the join instead of meeting under a null key."""
+
+    def notice(spdx_id: Column, similarity: Column) -> Column:
+        return F.struct(spdx_id.alias("license"), similarity.alias("similarity"), F.col("path").alias("license_path"))
 
-def _with_own_license(files: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add the struct ``own``. Most files have no wording, and pass by the join instead of meeting under a null key."""
     has_wording = F.col("wording").isNotNull()
-    matched = files.where(has_wording).join(matches, "wording", "left")
+    matched = files.where(has_wording).join(notices, "wording", "left")
+    declared = F.transform("notices", lambda found: notice(found["license"], found["similarity"]))
+    silent = F.when(F.col("is_license_file"), F.array(notice(F.lit(UNRECOGNISED), F.lit(None).cast("double"))))
     rows = matched.unionByName(files.where(~has_wording), allowMissingColumns=True)
-    own = F.struct(
-        (-F.coalesce("evidence", F.lit(0.0))).alias("weakness"),
-        F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"),
-        F.col("path").alias("license_path"),
-        "similarity",
-    )
-    declares = F.col("license").isNotNull() | F.col("is_license_file")
-    return rows.select("doc_id", "repository", "path", "folder", "is_license_file", F.when(declares, own).alias("own"))
+    return rows.withColumn("own", F.coalesce(declared, silent)).drop("wording", "notices")
 
 
-def _nearest_license_files(licensed: DataFrame, files: DataFrame, scratch: Location) -> DataFrame:
-    """Per folder that holds files, the licence ``inherited`` from itself or its deepest ancestor that has one."""
-    declared = (
-        licensed.where("is_license_file")
-        .groupBy("repository", F.col("folder").alias("ancestor"))
-        .agg(F.min("own").alias("declared"))
-    )
+def _nearest_license_files(files: DataFrame, scratch: Location) -> DataFrame:
+    """Per folder that holds files, the notices ``inherited`` from the deepest one with a licence file."""
+    keys = ["repository", "ancestor"]
+    license_files = files.where("is_license_file").withColumnRenamed("folder", "ancestor")
+    listed = license_files.select(*keys, F.posexplode("own").alias("number", "notice")).select("*", "notice.license")
+    order = F.struct((F.col("license") == UNRECOGNISED).alias("is_unknown"), "notice.license_path", "number", "notice")
+    declared = _first_of_each_license(listed, keys, order).withColumn("notices", F.col("notices.notice"))
+
     depths = F.sequence(F.lit(0), F.regexp_count("folder", F.lit("/")))
     above = F.concat(F.call_function("substring_index", F.col("folder"), F.lit("/"), F.col("depth")), F.lit("/"))
     ancestors = (
@@ -248,7 +123,7 @@ def _nearest_license_files(licensed: DataFrame, files: DataFrame, scratch: Locat
         .withColumn("ancestor", F.when(F.col("depth") > 0, above).otherwise(""))
     )
     return (
-        ancestors.join(store(declared, scratch), ["repository", "ancestor"])
+        ancestors.join(store(declared, scratch), keys)
         .groupBy("repository", "folder")
-        .agg(F.max_by("declared", "depth").alias("inherited"))
+        .agg(F.max_by("notices", "depth").alias("inherited"))
     )
