@@ -48,7 +48,7 @@ def test_ties_nulls_and_a_hot_value_match_brute_force(table, route, direction, a
     right += [("a", 7.0, name) for name in "abcdefghijklmnopqrstuvwxyz"]
     joined = asof_join(table(LEFT, *left), table(RIGHT, *right), "at", "since", ["group"], direction, allow_exact)
     assert_same_rows(joined, brute_force(left, right, direction, allow_exact))
-    assert not re.search("Join|Cartesian", plan_of(joined))
+    assert not re.search("Join|Cartesian|AS entries", plan_of(joined))
 
 
 def test_a_tolerance_and_empty_tables(table, route):

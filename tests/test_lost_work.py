@@ -9,4 +9,5 @@ from trendspark.plans.catalog import QUERIES
 
 def test_jobs_that_publish_rank_in_ranges_or_iterate(spark):
     names = ["build_release", "backfill_releases", "probability_above_national", "nowcast_crps", "growing_clusters"]
+    names += ["infer_metadata_table"]
     assert_survive_lost_work(spark, [partial(QUERIES[name], spark, data_folder("sf0.01")) for name in names])

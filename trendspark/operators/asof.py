@@ -31,16 +31,23 @@ class _SortedList:
     rows: DataFrame
     max_rows: int
 
-    def entry(self, index: Column) -> Column:
-        return F.get(self.rows.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar(), index)
+    @property
+    def entries(self) -> Column:
+        return self.rows.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
     def count_below(self, keyed: DataFrame, name: str) -> DataFrame:
-        """Add how many entries have a smaller ``key`` than each row."""
-        keyed, count = keyed.withColumn(name, F.lit(0)), F.col(name)
-        for step in (1 << power for power in reversed(range(self.max_rows.bit_length()))):
-            is_below = self.entry(count + step - 1)["key"] < F.col("key")
-            keyed = keyed.withColumn(name, F.when(is_below, count + step).otherwise(count))
-        return keyed
+        """Add how many entries have a smaller ``key`` than each row.
+
+        The bisection is a loop. Written out step by step, it would generate a method too long for Java to compile.
+        """
+
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.get("entries", count + step - 1)["key"] < F.col("key"), count + step).otherwise(count)
+
+        steps = F.lit([1 << power for power in reversed(range(max(self.max_rows, 1).bit_length()))])
+        # A lambda may not hold a subquery. A column that is used once is merged into it later, and not copied per row.
+        listed = keyed.withColumn("entries", self.entries)
+        return listed.select(*keyed.columns, F.aggregate(steps, F.lit(0), advance).alias(name))
 
 
 def asof_join(
@@ -103,7 +110,8 @@ def asof_join(
 
 
 def _nearest_in_list(asking: DataFrame, offers: _SortedList, is_forward: bool) -> DataFrame:
-    return offers.count_below(asking, "below").withColumn("nearest", offers.entry(F.col("below") - int(not is_forward)))
+    nearest = F.get(offers.entries, F.col("below") - int(not is_forward))
+    return offers.count_below(asking, "below").withColumn("nearest", nearest)
 
 
 def _nearest_by_ranges(asking: DataFrame, offered: DataFrame, is_forward: bool) -> DataFrame:
@@ -112,7 +120,8 @@ def _nearest_by_ranges(asking: DataFrame, offered: DataFrame, is_forward: bool)
     outermost = (F.min if is_forward else F.max)(entry).alias("edge")
     edges = materialize(bounds.count_below(offered, "range").groupBy("range").agg(outermost).select("edge.*"))
 
-    order = map(F.desc if is_forward else F.asc, ("key", "offer"))
+    # Spark sorts by plain columns much faster than by a struct of them.
+    order = map(F.desc if is_forward else F.asc, [*(f"key.{name}" for name in line.select("key.*").columns), "offer"])
     swept = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_seen = F.last(F.when(F.col("own").isNull(), entry), ignorenulls=True).over(swept)
     in_range = bounds.count_below(line, "range").withColumn("in_range", last_seen).where(F.col("own").isNotNull())
