@@ -119,7 +119,7 @@ def test_files_that_do_not_fit_the_archive_are_named_and_block_no_other(root, pu
     assert archived(root) == [("a", 1.0), ("b", 2.0)]
 
 
-def test_a_stopped_compaction_doubles_no_row_and_goes_on_with_the_rest(root, put, compact, monkeypatch):
+def test_a_stopped_compaction_neither_loses_nor_doubles_a_row_and_goes_on(root, put, compact, monkeypatch):
     move = Location.move_to
 
     def stop_at(segment: int) -> None:
@@ -137,10 +137,11 @@ def test_a_stopped_compaction_doubles_no_row_and_goes_on_with_the_rest(root, put
     compact()
     put("job", "a", 3.0)
     put("job", "c", 4.0)
-    stop_at(1)
-    stop_at(3)
-    assert archived(root) == [("b", 2.0)]
-    stop_at(5)
-    assert archived(root) == [("a", 3.0), ("b", 2.0)]
+    stop_at(2)
+    assert archived(root) == [("a", 1.0), ("b", 2.0)]
+    for segment in (1, 4):
+        stop_at(segment)
+        assert archived(root) == [("a", 3.0), ("b", 2.0)]
     assert compact().n_archived["samples"] == 1
     assert archived(root) == [("a", 3.0), ("b", 2.0), ("c", 4.0)]
+    assert read_output(root / "archive/samples.parquet").count() == 3

@@ -1,8 +1,8 @@
 """A table of rows from many small files that grows in segments, each of which knows the files that it holds.
 
 A segment's list of files lies inside it and appears by the same rename as its rows. So wherever a job stops, the lists
-tell exactly what the table has, and no file's rows are ever in it twice. Rows that were being replaced may be missing
-until the job is started again. There is one writer per table.
+tell exactly what the table has. A changed file's new rows appear before its old ones are taken out, and in between the
+old ones are hidden on reading. There is one writer per table.
 """
 
 import json
@@ -18,7 +18,7 @@ from trendspark.operators.joins import broadcast_if_small
 from trendspark.sources.drift import conformed, merged_schema
 from trendspark.sources.listing import FILE_COLUMNS
 from trendspark.sources.locations import Location
-from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, publishing, read_outputs, recover, retire, save
+from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, last_whole, publishing, read_outputs, recover, retire, save
 
 # The path of the file that a row was taken from.
 ORIGIN = "archived_from"
@@ -27,6 +27,8 @@ ORIGIN = "archived_from"
 FILE_STATE = {"source_path": "string", "n_bytes": "bigint", "created_at": "timestamp", "parts_hash": "bigint"}
 
 _SEGMENT = "archive_segment"
+# Beside a segment, once no earlier one has rows of its files.
+_SETTLED = "_SETTLED"
 _ROWS, _CONTENTS, _SCHEMA = "rows.parquet", "_contents/files.parquet", "_contents/schema.json"
 
 
@@ -40,14 +42,15 @@ def file_states(files: DataFrame) -> DataFrame:
 
 
 class ArchiveTable:
-    """The table in ``folder``. Any Parquet reader can open it too, as long as the segments' types agree."""
+    """The table in ``folder``. After a finished job any Parquet reader can open it, if the segments' types agree."""
 
     def __init__(self, folder: Location, zstd_level: int = DEFAULT_ZSTD_LEVEL):
         self.folder = folder
         self.zstd_level = zstd_level
 
     def segments(self) -> dict[int, Location]:
-        return {number: segment for number, segment in self._places().items() if segment.exists()}
+        found = {number: last_whole(place) for number, place in self._places().items()}
+        return {number: segment for number, segment in found.items() if segment.exists()}
 
     def contents(self) -> DataFrame:
         """The :data:`FILE_STATE` of every archived file, with the number of its ``segment``."""
@@ -56,12 +59,13 @@ class ArchiveTable:
 
     def read(self) -> DataFrame:
         """All rows, with the wider number types and with nulls for the columns that a segment lacks."""
-        patterns = defaultdict(list)
-        for segment in self.segments().values():
-            patterns[(segment / _SCHEMA).read_bytes()].append(segment.pattern)
-        if not patterns:
+        if not (segments := list(self.segments().values())):
             raise FileNotFoundError(f"There is no archive at {self.folder}")
-        scans = [self._scan(StructType.fromJson(json.loads(schema)), paths) for schema, paths in patterns.items()]
+        *earlier, newest = segments
+        if (newest.parent / _SETTLED).exists():
+            scans = self._scans(segments)
+        else:
+            scans = [*(_without(scan, _paths_in(newest)) for scan in self._scans(earlier)), *self._scans([newest])]
         merged = merged_schema([scan.schema for scan in scans], scans[0].columns)
         return reduce(DataFrame.union, [scan.select(*conformed(scan.schema, merged)) for scan in scans])
 
@@ -70,39 +74,45 @@ class ArchiveTable:
         return StructType() if self.contents().isEmpty() else self.read().drop(ORIGIN).schema
 
     def repair(self) -> None:
-        """Before writing: settle a rewrite that was cut short, and set aside a table that is not in segments."""
+        """Before writing: finish what a stopped job has begun, and set aside a table that is not in segments."""
         if self.folder.children() and not self._places():
             retire(self.folder)
         for segment in self._places().values():
             recover(segment)
+        self._settle()
 
     def add(self, rows: DataFrame, states: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Add a segment with the ``rows`` of these files, if ``check`` accepts them as written.
 
-        Rows of earlier states of the files are taken out just before it appears. That rewrites only the segments that
-        have such rows, and keeps the old ones under ``_replaced``.
+        Rows of earlier states of the files are then taken out. That rewrites only the segments that have such rows, and
+        keeps the old ones under ``_replaced``.
         """
         number = max(self._places(), default=0) + 1
         with publishing(self._place(number)) as draft:
             self._write(draft, number, rows, states)
             if check is not None:
                 check(self._scan(rows.schema, [draft.pattern]))
-            if number > 1:
-                self._take_out(states.select("source_path"))
+        self._settle()
+
+    def _settle(self) -> None:
+        segments = self.segments()
+        newest = segments.pop(max(segments, default=None), None)
+        if newest is not None and not (newest.parent / _SETTLED).exists():
+            if segments:
+                self._take_out(_paths_in(newest), segments)
+            (newest.parent / _SETTLED).touch()
 
-    def _take_out(self, paths: DataFrame) -> None:
+    def _take_out(self, paths: DataFrame, segments: dict[int, Location]) -> None:
         marked = self.contents().join(paths.withColumn("is_outdated", F.lit(True)), "source_path", "left")
         counts = marked.groupBy("segment").agg(F.count("*"), F.count("is_outdated"))
         tally = {number: (n_files, n_outdated) for number, n_files, n_outdated in counts.collect()}
-        for number, segment in self.segments().items():
+        for number, segment in segments.items():
             n_files, n_outdated = tally.get(number, (0, 0))
             if n_outdated == n_files:
                 retire(segment)
             elif n_outdated:
                 held = read_outputs(segment.spark, [segment / _CONTENTS], FILE_STATE)
-                outdated = held.join(paths, "source_path", "left_semi").select(F.col("source_path").alias(ORIGIN))
-                rows = segment.spark.read.parquet(segment.pattern)
-                kept = rows.join(broadcast_if_small(outdated, n_outdated), rows[ORIGIN] == outdated[ORIGIN], "anti")
+                kept = _without(*self._scans([segment]), paths)
                 with publishing(segment, overwrite=True) as draft:
                     self._write(draft, number, kept, held.join(paths, "source_path", "left_anti"))
 
@@ -111,6 +121,13 @@ class ArchiveTable:
         save(states.select(*FILE_STATE, F.lit(number).alias("segment")), draft / _CONTENTS)
         (draft / _SCHEMA).write_bytes(rows.schema.toNullable().json().encode())
 
+    def _scans(self, segments: list[Location]) -> list[DataFrame]:
+        """One scan for each schema among the segments."""
+        patterns = defaultdict(list)
+        for segment in segments:
+            patterns[(segment / _SCHEMA).read_bytes()].append(segment.pattern)
+        return [self._scan(StructType.fromJson(json.loads(schema)), paths) for schema, paths in patterns.items()]
+
     def _scan(self, schema: StructType, patterns: list[str]) -> DataFrame:
         return self.folder.spark.read.schema(schema).options(recursiveFileLookup=True).parquet(*patterns)
 
@@ -120,3 +137,11 @@ class ArchiveTable:
 
     def _place(self, number: int) -> Location:
         return self.folder / f"{_SEGMENT}={number:06d}" / _ROWS
+
+
+def _paths_in(segment: Location) -> DataFrame:
+    return read_outputs(segment.spark, [segment / _CONTENTS], {"source_path": "string"})
+
+
+def _without(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(paths), rows[ORIGIN] == paths["source_path"], "left_anti")

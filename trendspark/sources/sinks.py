@@ -146,6 +146,11 @@ def recover(target: Location) -> bool:
     return target.exists()
 
 
+def last_whole(target: Location) -> Location:
+    """Where a reader, who may not :func:`recover`, finds an output whose replacement was perhaps cut short."""
+    return _aside(target) if not target.exists() and _aside(target).exists() else target
+
+
 def retire(target: Location) -> None:
     """Take an output out of view, if there is one, and keep it under ``_replaced``."""
     if target.exists():
