@@ -170,7 +170,9 @@ def _signed(words: DataFrame, scheme: PartEnum, scratch: Location) -> DataFrame:
     own = [member(False, choice) for choice in scheme.choices()]
     visits = [member(True, choice) for choice in scheme.choices_for_one_bit()]
     whole = [F.lit("").alias("head"), F.col("word").alias("middle"), F.lit("").alias("tail")]
-    return store(parts, scratch).select(F.inline(F.array(*own, *visits)), *whole)
+    # Each word becomes many rows, which is too much for the few tasks that the size of the table would get.
+    spread = store(parts, scratch).repartition(n_shuffle_tasks(words.sparkSession), "word")
+    return spread.select(F.inline(F.array(*own, *visits)), *whole)
 
 
 def _divided(members: DataFrame) -> DataFrame:
