@@ -13,8 +13,8 @@ from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.merge import merge_file_sets, merge_output
 from trendspark.problems import DataProblem
 from trendspark.sources.locations import Location
-from trendspark.sources.manifest import BatchSize, FileManifest
-from trendspark.sources.model_store import MANIFEST, FileStore
+from trendspark.sources.manifest import MANIFEST, BatchSize, FileManifest
+from trendspark.sources.model_store import FileStore
 from trendspark.sources.sinks import read_output
 
 DRAW = {"geo_value": "AA", "disease": "RSV", "reference_date": day(28), "_variable": "Rt", "value": 1.0}
@@ -100,6 +100,51 @@ def test_a_merge_starts_anew_if_a_file_changed_after_the_stop(write_draw, merge,
     assert_same_rows(read_output(release.samples).select("task_id", "value"), [("a", 2.0), ("stop", 1.0)])
 
 
+def test_a_restart_keeps_the_finished_batches_that_no_change_touches(write_draw, merge, release, planned_batches):
+    files = {task_id: write_draw(task_id) for task_id in [*"bcdefg", "stop"]}
+    with pytest.raises(OSError, match="made up"):
+        merge(["a", *files], BatchSize(n_files=2))
+    write_draw("a")
+    write_draw("b", value=2.0)
+    files["g"].unlink()
+    assert merge(["a", *files], BatchSize(n_files=2)) == ["1 of 8 selected tasks have no samples, such as job/g"]
+    assert planned_batches[4:] == [["a", "b"], ["c", "f"], ["stop"]]
+    expected = [("b", 2.0), *[(task_id, 1.0) for task_id in [*"acdef", "stop"]]]
+    assert_same_rows(read_output(release.samples).select("task_id", "value"), expected)
+
+
+def test_a_new_column_makes_a_restart_write_every_batch_again(write_draw, merge, release, planned_batches):
+    write_draw("a")
+    write_draw("stop")
+    with pytest.raises(OSError, match="made up"):
+        merge(["a", "late", "stop"], BatchSize(n_files=1))
+    write_draw("late", seed=7)
+    merge(["a", "late", "stop"], BatchSize(n_files=1))
+    assert planned_batches[2:] == [["a"], ["late"], ["stop"]]
+    assert dict(rows_of(read_output(release.samples), "task_id", "seed")) == {"a": None, "stop": None, "late": 7}
+
+
+def test_a_stop_while_a_batch_is_handed_over_loses_no_row(write_draw, merge, release, planned_batches, monkeypatch):
+    move, tasks, size = Location.move_to, ["a", "late", "stop"], BatchSize(n_files=1)
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if source.parent.name == target.parent.name == "_batches":
+            raise OSError("a second stop")
+        move(source, target)
+
+    write_draw("a")
+    write_draw("stop")
+    with pytest.raises(OSError, match="made up"):
+        merge(tasks, size)
+    write_draw("late")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="a second stop"):
+        patch.setattr(Location, "move_to", move_or_stop)
+        merge(tasks, size)
+    for selected in (tasks, ["a", "stop"]):
+        assert merge(selected, size) == []
+        assert sorted(rows_of(read_output(release.samples), "task_id")) == [(task_id,) for task_id in selected]
+
+
 def test_a_copy_with_other_rows_than_the_footers_promised_is_refused(write_draw, merge, release, monkeypatch):
     write_draw("a")
     rows = FileManifest.rows

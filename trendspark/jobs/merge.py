@@ -20,8 +20,8 @@ from trendspark.sources.census import report_unreadable
 from trendspark.sources.drift import Drift, drift_of
 from trendspark.sources.listing import is_hidden, uri_table, walk
 from trendspark.sources.locations import Location, scratch_folder
-from trendspark.sources.manifest import FileManifest
-from trendspark.sources.model_store import MANIFEST, ModelStore
+from trendspark.sources.manifest import MANIFEST, FileManifest
+from trendspark.sources.model_store import ModelStore
 from trendspark.sources.schemas import Columns
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, publish, publishing, read_output, save
 from trendspark.vocabulary import DAY_KEY, TASK_KEY
@@ -65,7 +65,8 @@ def merge_output(
     task's rows lie together within each written file.
 
     Files are merged from a manifest, a batch at a time, and one that cannot be read is named and left out. A merge
-    that is started again goes on at the batch where it stopped, unless a file has changed since.
+    that is started again goes on at the batch where it stopped. If files have come, gone or changed since, only their
+    batches are written again; all of them are if the merged columns change.
     """
 
     def write(rows: DataFrame, folder: Location) -> None:

@@ -1,7 +1,8 @@
 """A stored plan for reading any number of Parquet files as one table, a bounded batch at a time.
 
 The plan has a row per file with its size, schema, number of rows and batch. Only the paths of the batch in hand ever
-leave that table, and since it is stored, a job that starts again finds the same batches as before.
+leave that table, and since it is stored, a job that starts again finds the same batches as before. If files have come,
+gone or changed by then, a new plan keeps the batches that they do not touch.
 """
 
 from __future__ import annotations
@@ -24,12 +25,15 @@ from trendspark.operators.ordering import running_totals
 from trendspark.problems import DataProblem
 from trendspark.sources.census import StoredSchema, take_census
 from trendspark.sources.drift import conformed, merged_schema
-from trendspark.sources.locations import Location, escape_glob, scratch_folder
+from trendspark.sources.locations import Location, escape_glob, materialize_in, scratch_folder
 from trendspark.sources.schemas import Columns, empty_table, quoted, unused_name
 from trendspark.sources.sinks import publishing, save
 
 Writer = Callable[[DataFrame, Location], None]
 
+# The manifest of a merge is published with its table, in a folder that readers of the rows do not see.
+MANIFEST = "_manifest"
+
 _FILES, _PLAN = "files.parquet", "plan.json"
 
 
@@ -66,6 +70,7 @@ class FileManifest:
         expected: Columns,
         size: BatchSize = BatchSize(),
         fitting: StructType | None = None,
+        stopped: Location | None = None,
     ) -> FileManifest:
         """Plan the reading of files with ``uri``, ``n_bytes`` and ``source_path``, unless the folder has a plan.
 
@@ -75,21 +80,34 @@ class FileManifest:
 
         Types that cannot be merged are an error. For rows that are to join a table, give its schema as ``fitting``;
         the files that are at odds with it or with most others are then left out instead.
+
+        ``stopped`` is an unfinished copy of other files. Its finished batches whose files are all still wanted and
+        unchanged come first, and their rows move to this plan's table, unless the merged columns now differ.
+        Both plans must then be the :data:`MANIFEST` of their tables.
         """
-        if not folder.exists():
-            with publishing(folder) as draft, scratch_folder(folder.spark) as scratch:
-                census = take_census(files, scratch)
-                counted, schemas = census if fitting is None else census.fitting(fitting)
-                stored = [schema.columns for schema in schemas.values()] or [empty_table(folder.spark, expected).schema]
+        if folder.exists():
+            return cls(folder)
+        earlier = stopped and cls(stopped / MANIFEST)
+        with publishing(folder) as draft, scratch_folder(folder.spark) as scratch:
+            census = take_census(files, scratch)
+            counted, schemas = census if fitting is None else census.fitting(fitting)
+            stored = [schema.columns for schema in schemas.values()] or [empty_table(folder.spark, expected).schema]
+            if earlier:
+                numbered, batches = _after_kept_batches(earlier, counted, size, scratch)
+            else:
                 numbered, batches = _in_batches(counted, size)
-                save(numbered, draft / _FILES)
-                plan = {
-                    "batches": batches or [0],
-                    "columns": merged_schema(stored, expected).jsonValue(),
-                    "schemas": {key: [columns.jsonValue(), *rest] for key, (columns, *rest) in schemas.items()},
-                }
-                (draft / _PLAN).write_bytes(json.dumps(plan).encode())
-        return cls(folder)
+            save(numbered, draft / _FILES)
+            plan = {
+                "batches": batches or [0],
+                "columns": merged_schema(stored, expected).jsonValue(),
+                "schemas": {key: [columns.jsonValue(), *rest] for key, (columns, *rest) in schemas.items()},
+            }
+            (draft / _PLAN).write_bytes(json.dumps(plan).encode())
+        manifest = cls(folder)
+        if earlier and earlier.columns == manifest.columns:
+            for batch in {*earlier.batches} & {*batches}:
+                _hand_over(batch, stopped, folder.parent)
+        return manifest
 
     @cached_property
     def files(self) -> DataFrame:
@@ -132,16 +150,48 @@ class FileManifest:
     def copy_to(self, table: Location, labels: Mapping[str, str], write: Writer = save) -> None:
         """Fill a folder with the rows of all batches. Called again after a stop, it goes on at the unfinished batch."""
         for batch in self.batches:
-            done = table / "_batches" / f"{batch:06d}.parquet"
+            done = _finished(table, batch)
             if not done.exists():
                 with publishing(done) as draft:
                     rows = self.rows(batch, labels)
                     write(rows, draft)
                     self.check(batch, table.spark.read.schema(rows.schema).parquet(draft.pattern))
-            parts = done.children()
-            targets = [table / part.name.replace("part-", f"part-{batch:06d}-", 1) for part in parts]
-            with ThreadPoolExecutor() as pool:
-                list(pool.map(Location.move_to, parts, targets))
+            _move_parts(done, "part-", table, f"part-{batch:06d}-")
+
+
+def _finished(table: Location, batch: int) -> Location:
+    """The folder that a batch is written to. It stays, as the sign that the batch is whole, when its parts move on."""
+    return table / "_batches" / f"{batch:06d}.parquet"
+
+
+def _move_parts(source: Location, prefix: str, target: Location, new_prefix: str) -> None:
+    parts = [part for part in source.children() if part.name.startswith(prefix)]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(Location.move_to, parts, [target / part.name.replace(prefix, new_prefix, 1) for part in parts]))
+
+
+def _hand_over(batch: int, stopped: Location, table: Location) -> None:
+    """Gather a finished batch in its folder again, so that it changes tables by one rename."""
+    if (done := _finished(stopped, batch)).exists():
+        _move_parts(stopped, f"part-{batch:06d}-", done, "part-")
+        done.move_to(_finished(table, batch))
+
+
+def _after_kept_batches(
+    earlier: FileManifest, census: DataFrame, size: BatchSize, scratch: Location
+) -> tuple[DataFrame, list[int]]:
+    """Like :func:`_in_batches`, but a finished batch whose files are all as they were keeps them and its number."""
+    state = F.bit_xor(F.xxhash64(*census.columns))
+    done = [batch for batch in earlier.batches if _finished(earlier.folder.parent, batch).exists()]
+    planned = earlier.files.where(F.col("batch").isin(done)).groupBy("source_path", "batch").agg(state.alias("planned"))
+    compared = planned.join(census.groupBy("source_path").agg(state.alias("found")), "source_path", "left")
+    touched = compared.where(~F.col("planned").eqNullSafe(F.col("found"))).select("batch").distinct().collect()
+    kept = planned.where(~F.col("batch").isin([row.batch for row in touched])).select("source_path", "batch")
+    others, _ = _in_batches(materialize_in(scratch, census.join(kept, "source_path", "left_anti")), size)
+    others = others.withColumn("batch", F.col("batch") + max(earlier.batches) + 1)
+    numbered = materialize_in(scratch, census.join(kept, "source_path").unionByName(others))
+    batches = sorted(row.batch for row in numbered.select("batch").dropna().distinct().collect())
+    return numbered.orderBy("batch", "uri"), batches
 
 
 def _in_batches(census: DataFrame, size: BatchSize) -> tuple[DataFrame, list[int]]:

@@ -14,7 +14,7 @@ from trendspark.sources.census import report_unreadable, take_census
 from trendspark.sources.drift import drift_of
 from trendspark.sources.listing import FILE_COLUMNS, is_hidden, list_files, uri_in, with_texts
 from trendspark.sources.locations import Location, materialize_in, scratch_folder
-from trendspark.sources.manifest import BatchSize, FileManifest, Writer
+from trendspark.sources.manifest import MANIFEST, BatchSize, FileManifest, Writer
 from trendspark.sources.schemas import REQUIRED_OUTPUT, TABLES, Columns, column_faults, require_columns
 from trendspark.sources.sinks import read_output
 from trendspark.sources.store_catalog import StoreCatalog
@@ -22,9 +22,6 @@ from trendspark.sources.store_layouts import KINDS, PLAIN, StoreLayout
 from trendspark.sources.tables import Tables
 from trendspark.vocabulary import TASK_KEY
 
-# The manifest of a merge is published with its table, in a folder that readers of the rows do not see.
-MANIFEST = "_manifest"
-
 
 class TaskOutput(Protocol):
     """The ``samples`` or ``summaries`` of some runs.
@@ -71,7 +68,7 @@ class TableStore:
 
     def output(self, kind: str, runs: DataFrame, scratch: Location) -> TaskOutput:
         rows = require_columns(self.tables.read_as_stored(f"task_{kind}"), REQUIRED_OUTPUT[kind], kind)
-        return _TableOutput(rows_of_runs(rows.where(in_jobs_of(runs)), runs))
+        return TableOutput(rows_of_runs(rows.where(in_jobs_of(runs)), runs))
 
 
 class FileStore:
@@ -100,11 +97,7 @@ class FileStore:
 
     def metadata(self, landed_in: RunWindow | None = None, strict: bool = False) -> DataFrame:
         with scratch_folder(self.root.spark) as scratch:
-            parsed = materialize(documents.parse_metadata(self.read_documents(scratch, landed_in)))
-        n_broken, example = documents.broken_documents(parsed).agg(F.count("*"), F.min("path")).first()
-        if n_broken:
-            report(f"{n_broken} metadata documents are broken, such as {example}", strict)
-        return documents.typed_runs(parsed)
+            return runs_in_documents(self.read_documents(scratch, landed_in), strict)
 
     def output(self, kind: str, runs: DataFrame, scratch: Location) -> TaskOutput:
         """Only the paths at which these runs would have their files are looked at."""
@@ -157,12 +150,23 @@ class FileStore:
         return files.where(~is_hidden(F.col("path"))).select("*", uri_in(self.root))
 
 
+def runs_in_documents(files: DataFrame, strict: bool = False) -> DataFrame:
+    """The typed runs in ``path``, ``created_at`` and ``content``. A broken document is reported, or is an error."""
+    parsed = materialize(documents.parse_metadata(files))
+    n_broken, example = documents.broken_documents(parsed).agg(F.count("*"), F.min("path")).first()
+    if n_broken:
+        report(f"{n_broken} metadata documents are broken, such as {example}", strict)
+    return documents.typed_runs(parsed)
+
+
 def expected_columns(kind: str) -> Columns:
     """What a task's file of this kind usually holds. Its ids are in its path."""
     return {name: type_name for name, type_name in TABLES[f"task_{kind}"].items() if name not in TASK_KEY}
 
 
-class _TableOutput:
+class TableOutput:
+    """The :class:`TaskOutput` that is read from a table and copied in one step."""
+
     fingerprint = None
 
     def __init__(self, rows: DataFrame):
@@ -186,7 +190,8 @@ class _FileOutput:
 
     def plan(self, draft: Location, strict: bool) -> DataFrame:
         expected, required = expected_columns(self.kind), REQUIRED_OUTPUT[self.kind]
-        manifest = FileManifest.plan(self.files, draft / MANIFEST, expected, self.batch_size)
+        stopped = self._stopped_copy(draft)
+        manifest = FileManifest.plan(self.files, draft / MANIFEST, expected, self.batch_size, stopped=stopped)
         if faults := column_faults(manifest.columns, required):
             raise DataProblem(f"Unusable {self.kind} files: {'; '.join(faults)}")
         report_unreadable(manifest.files, strict)
@@ -202,6 +207,13 @@ class _FileOutput:
         FileManifest(draft / MANIFEST).copy_to(draft, {name: name for name in TASK_KEY}, write)
         return read_output(draft)
 
+    def _stopped_copy(self, draft: Location) -> Location | None:
+        """The last planned of the drafts whose names differ from this one's only in the fingerprint."""
+        ending = draft.name.removeprefix(self.fingerprint)
+        alike = [other for other in draft.parent.children() if other.name[len(self.fingerprint) :] == ending]
+        planned = [other for other in alike if (other / MANIFEST).exists()]
+        return max(planned, key=lambda other: (other / MANIFEST).modified_at(), default=None)
+
 
 def _by_source_path(files: DataFrame) -> DataFrame:
     """Each file twice, with its own path and with its folder's as the ``source_path`` that a task may have."""
