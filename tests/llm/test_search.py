@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCS, ODD_ROWS, prose
 from tests.support import assert_same_rows, rows_of
-from trendspark.llm.max_score import ShardSearch
+from trendspark.llm.max_score import ShardSearch, best_of_shards
 from trendspark.llm.postings import BLOCK_POSTINGS, build_shard, decode_integers, encode_integers
 from trendspark.llm.search import Bm25, build_index, rank_documents, search
 
@@ -39,8 +39,9 @@ def zipf_text(chance, n_words, n_terms=300):
     return " ".join(f"w{int(n_terms ** chance.random())}" for _ in range(n_words))
 
 
-def shard_of(texts):
-    docs = pa.table({"doc_id": range(len(texts)), "text": pa.array(texts).cast(pa.binary())})
+def shard_of(texts, ids=None):
+    doc_ids = pa.array(ids or range(len(texts)), pa.int64())
+    docs = pa.table({"doc_id": doc_ids, "text": pa.array(texts).cast(pa.binary())})
     return ShardSearch(pa.Table.from_batches(build_shard(0, docs, lambda length: 900 + 10 * length)))
 
 
@@ -101,3 +102,30 @@ def test_block_maxima_reject_candidates_that_the_bounds_of_whole_lists_would_kee
     shard, n_blocks = shard_of(texts), math.ceil(len(texts) / BLOCK_POSTINGS)
     assert shard.best({b"rare": 1000, b"common": 900}, 3)[0].tolist() == [0, 1, 2]
     assert n_blocks <= shard.n_decompressed <= n_blocks + 5
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.integers(), st.integers(1, 8), st.integers(1, 30), st.sampled_from([3, 300]))
+def test_shards_that_share_a_heap_give_what_one_shard_would_with_its_ties(seed, n_shards, k, n_terms):
+    chance = random.Random(seed)
+    texts = [zipf_text(chance, chance.randint(1, 4), n_terms) for _ in range(300)]
+    ids = [chance.choice([None, chance.randint(-500, 500), 2**62 + chance.randint(0, 9)]) for _ in texts]
+    query = {term: chance.choice([1, 40, 3000]) for term in terms(zipf_text(chance, 12, n_terms))}
+    whole, shards = shard_of(texts, ids), [shard_of(texts[n::n_shards], ids[n::n_shards]) for n in range(n_shards)]
+    document, score = whole.best(query, k)
+    found = best_of_shards(shards, [{}, query], k).to_pydict()
+    assert found == {"item": [1] * len(score), "doc_id": whole.doc_ids.take(document).to_pylist(), "score": [*score]}
+
+
+def test_a_shard_that_cannot_reach_the_heap_of_those_before_it_is_not_decompressed():
+    strong, weak = shard_of(["rare common"] * 3), shard_of(["common filler"] * 500, range(3, 503))
+    assert best_of_shards([strong, weak], [{b"rare": 1000, b"common": 900}], 3)["doc_id"].to_pylist() == [0, 1, 2]
+    assert weak.n_decompressed == 0
+
+
+def test_a_shard_may_span_the_batches_of_its_task(table, tmp_path, configure):
+    chance = random.Random(5)
+    rows, items = [(n, zipf_text(chance, 9, 30)) for n in range(400, 0, -1)], [(1, zipf_text(chance, 20, 30))]
+    build_index(table(DOCS, *rows), f"{tmp_path}/index", shard_bytes=3000)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    assert_same_rows(search(f"{tmp_path}/index", table(ITEMS, *items), 7), brute_force(rows, items, 7))

@@ -4,9 +4,11 @@ Once the heap is full, its lowest score is a threshold that a later document mus
 cannot beat it even together are non-essential: only the other lists propose candidates. A candidate is then held
 against the maxima of the non-essential blocks that it falls in, and a block is decompressed only for a candidate that
 can still win. Documents are taken a window at a time, so that every step is an operation on arrays.
+
+Shards that are searched in turn share one heap, so each starts at the threshold that those before it have reached.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +46,8 @@ class ShardSearch:
         np.maximum.at(self._list_maximum, self._list, self._maximum)
         self.n_decompressed = 0
 
-    def best(self, query: Mapping[bytes, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and scores of the ``k`` best documents above 0, for terms with weights. Ties go to the first."""
+    def best(self, query: Mapping[bytes, int], k: int, floor: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and scores of the ``k`` best documents above ``floor``, for weighted terms. Ties go to the first."""
         known = [(self._list_of[term], weight) for term, weight in query.items() if term in self._list_of]
         lists, weights = np.array(known, np.int64).reshape(-1, 2).T
         weakest_first = np.argsort(weights * self._list_maximum[lists])
@@ -53,13 +55,13 @@ class ShardSearch:
         reach = np.cumsum(weights * self._list_maximum[lists])
 
         heap = np.empty((2, 0), np.int64)
-        threshold, start, width = 0, 0, max(BLOCK_POSTINGS, 2 * k)
+        threshold, start, width = floor, 0, len(self._norms) if floor else max(BLOCK_POSTINGS, 2 * k)
         while start < len(self._norms) and (split := np.searchsorted(reach, threshold, "right")) < len(lists):
             width = min(width, len(self._norms), max(_BOUNDS_AT_ONCE // (split + 1), 1))
             proposed = self._propose(lists[split:], weights[split:], start, start + width)
             heap = np.hstack([heap, self._complete(*proposed, lists[:split], weights[:split], threshold)])
             heap = heap[:, np.lexsort((heap[0], -heap[1]))[:k]]
-            threshold = heap[1, -1] if heap.shape[1] == k else 0
+            threshold = heap[1, -1] if heap.shape[1] == k else floor
             start, width = start + width, width * _WINDOW_GROWTH
         return heap[0], heap[1]
 
@@ -108,3 +110,23 @@ class ShardSearch:
         n_postings, passed = self._n_postings[blocks], offsets_of(gaps)
         document = passed[1:] + np.repeat(self._base[blocks] - passed[offsets_of(n_postings)[:-1]], n_postings)
         return document, np.repeat(weights, n_postings) * impact(tf, self._norms[document])
+
+
+def best_of_shards(shards: Iterable[ShardSearch], queries: Sequence[Mapping[bytes, int]], k: int) -> pa.RecordBatch:
+    """Each query's number as ``item``, with ``doc_id`` and ``score`` of its ``k`` best documents in all these shards.
+
+    Ties go to the smaller id, with null last, in whatever order the shards come.
+    """
+    # A heap's rows are the keys of its order, from the last to the first: the id, its absence and the negated score.
+    empty = np.empty((3, 0), np.int64)
+    heaps = [empty] * len(queries)
+    for shard in shards:
+        ids = np.stack([shard.doc_ids.fill_null(0), shard.doc_ids.is_null()])
+        for item, (query, heap) in enumerate(zip(queries, heaps)):
+            # An equal score may still win by its id.
+            document, score = shard.best(query, k, floor=-heap[2, -1] - 1 if heap.shape[1] == k else 0)
+            heap = np.hstack([heap, np.vstack([ids[:, document], -score])])
+            heaps[item] = heap[:, np.lexsort(heap)[:k]]
+    doc_id, lacks_id, negated = np.hstack([empty, *heaps])
+    items = np.repeat(np.arange(len(heaps)), [heap.shape[1] for heap in heaps])
+    return pa.record_batch({"item": items, "doc_id": pa.array(doc_id, mask=lacks_id > 0), "score": -negated})

@@ -2,7 +2,8 @@
 
 The corpus is indexed where it lies, in shards of consecutive rows, so no text is shuffled and no term is ever hot: the
 commonest word has one bounded list in each shard. A search reads only the lists of its terms, finds each shard's best
-documents by Block-Max MaxScore, and merges the shards' heaps.
+documents by Block-Max MaxScore, and merges the shards' heaps: within a task as it goes, which raises the threshold for
+its next shard, and then across tasks.
 
 Terms are runs of digits, letters and characters beyond ASCII, with A to Z in lower case. Of ``N`` documents with
 ``L`` terms in all, ``df`` hold a term. One with ``n`` terms holds it ``tf`` times, and for each use of the term in the
@@ -17,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from trendspark.llm.arrays import as_bytes, offsets_of
 from trendspark.llm.documents import item_shares, per_text, text_bytes
-from trendspark.llm.max_score import ShardSearch
+from trendspark.llm.max_score import ShardSearch, best_of_shards
 from trendspark.llm.postings import DOCUMENTS_ROW, SHARD_ROWS, build_shard
 from trendspark.llm.runtime import ship_library, store_parts, write_table
 from trendspark.llm.words import count_words, split_words
@@ -90,8 +92,8 @@ def search(folder: str, items: DataFrame, k: int = 20, pass_bytes: int = 1 << 20
         for share in item_shares(items, pass_bytes):
             queries = _weighted_queries(index, share["text"].combine_chunks())
             shipped = spark.sparkContext.broadcast((share["item_id"].combine_chunks(), queries))
-            shards = _lists_of(index, set().union(*queries)).groupBy("shard")
-            heaps = shards.applyInArrow(lambda rows: _search_shard(shipped, k, rows), found)
+            shards = _lists_of(index, set().union(*queries)).repartition("shard").sortWithinPartitions("shard")
+            heaps = shards.mapInArrow(partial(_search_shards, shipped, k), found)
             ranked = heaps.withColumn("rank", F.row_number().over(best_first))
             yield ranked.where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
             shipped.destroy()
@@ -143,11 +145,10 @@ def _lists_of(index: DataFrame, terms: set[bytes]) -> DataFrame:
     return index.join(F.broadcast(wanted), "term", "left_semi")
 
 
-def _search_shard(shipped: Broadcast, k: int, rows: pa.Table) -> pa.Table:
+def _search_shards(shipped: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One heap per item for all of a task's shards, which arrive one after the other and are held one at a time."""
     item_ids, queries = shipped.value
-    shard = ShardSearch(rows)
-    heaps = [np.stack(shard.best(query, k)) for query in queries]
-    item = np.repeat(np.arange(len(heaps)), [heap.shape[1] for heap in heaps])
-    document, score = np.hstack([np.empty((2, 0), np.int64), *heaps])
-    found = {"item_id": item_ids.take(item), "item": item, "doc_id": shard.doc_ids.take(document), "score": score}
-    return pa.table(found)
+    pieces = (batch.filter(pc.equal(batch["shard"], shard)) for batch in batches for shard in batch["shard"].unique())
+    shards = (ShardSearch(pa.Table.from_batches(rows)) for _, rows in groupby(pieces, lambda piece: piece["shard"][0]))
+    found = best_of_shards(shards, queries, k)
+    yield found.add_column(0, "item_id", item_ids.take(found["item"]))
