@@ -8,7 +8,8 @@ import pytest
 from tests.model_output import write_file
 from tests.support import assert_same_rows, day, rows_of
 from trendspark.cli import main
-from trendspark.jobs.archive import archive_inventory, archive_table, compact_store
+from trendspark.jobs.archive import archive_inventory, compact_store
+from trendspark.sources.archive_table import archive_table
 from trendspark.sources.locations import Location
 from trendspark.sources.manifest import BatchSize
 from trendspark.sources.model_store import FileStore

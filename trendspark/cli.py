@@ -10,6 +10,7 @@ from textwrap import indent
 from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.jobs.archive import compact_store
+from trendspark.jobs.archive_audit import DIFFERS, UNREADABLE, audit_archive
 from trendspark.jobs.journal import STEPS
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.metadata_table import publish_metadata_table
@@ -21,6 +22,7 @@ from trendspark.plans.catalog import QUERIES
 from trendspark.plans.week import ReleaseWeek
 from trendspark.problems import DataProblem, logger
 from trendspark.session import build_session
+from trendspark.sources.archive_store import ArchiveStore
 from trendspark.sources.exclusion_files import read_exclusions
 from trendspark.sources.locations import Location, materialize_in, scratch_folder
 from trendspark.sources.manifest import BatchSize
@@ -85,6 +87,8 @@ def _release(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if arguments.tables:
         tables = Tables(spark, arguments.tables)
         store, snapshots = TableStore(tables), tables.snapshots
+    elif arguments.archive:
+        store, snapshots = ArchiveStore(Location(spark, arguments.archive), LAYOUTS[arguments.layout]), None
     else:
         store, snapshots = _file_store(spark, arguments), None
     if arguments.snapshots:
@@ -113,6 +117,14 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 1 if outcome.problems else 0
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    findings = audit_archive(_file_store(spark, arguments), Location(spark, arguments.archive))
+    publish(findings.orderBy("finding", "source_path"), Location(spark, arguments.save))
+    counts = dict(sorted(findings.groupBy("finding").count().collect()))
+    print("Files:", ", ".join(f"{n_files} {finding}" for finding, n_files in counts.items()) or "none")
+    return 1 if counts.keys() & {DIFFERS, UNREADABLE} else 0
+
+
 def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
     found = StoreCatalog(Location(spark, arguments.catalog)).refresh(Location(spark, arguments.model_output))
     print(f"Refresh {found.number}: {found.n_added} added, {found.n_changed} changed, {found.n_removed} removed")
@@ -183,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     source = release.add_mutually_exclusive_group(required=True)
     source.add_argument("--model-output", help="root of the model's per-task files")
     source.add_argument("--tables", help="folder of input tables")
+    source.add_argument("--archive", help="folder of the archive that the compact command made")
     add_store_options(release)
     release.add_argument("--no-report", action="store_true", help="leave out the review report")
     release.add_argument("--cluster", action="store_true", help="sort the merged rows of each file by task")
@@ -213,6 +226,12 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--archive", required=True, help="folder for the four tables")
     compact.add_argument("--zstd-level", type=int, default=DEFAULT_ZSTD_LEVEL, help="1 to 22")
 
+    audit = add_command("audit", _audit, "Compare an archive with its store, and list the files that may be cleared.")
+    audit.add_argument("--model-output", required=True, help="root of the model's per-task files")
+    add_store_options(audit)
+    audit.add_argument("--archive", required=True, help="folder of the four tables")
+    audit.add_argument("--save", required=True, help="a new .parquet or .csv for each file's finding")
+
     catalog = add_command("catalog", _catalog, "Record which files of a store were added, changed or removed.")
     catalog.add_argument("--model-output", required=True, help="root of the model's per-task files")
     catalog.add_argument("--catalog", required=True, help="folder of the store's catalogue")

@@ -12,11 +12,11 @@ from trendspark.functions.times import parse_date
 from trendspark.jobs.concurrency import run_together
 from trendspark.operators import documents
 from trendspark.operators.joins import stack
-from trendspark.sources.archive_table import FILE_STATE, ORIGIN, ArchiveTable, file_states
+from trendspark.sources.archive_table import FILE_STATE, ORIGIN, ArchiveTable, archive_table, file_states
 from trendspark.sources.census import report_unreadable
 from trendspark.sources.listing import with_texts
 from trendspark.sources.locations import Location, materialize_in, scratch_folder
-from trendspark.sources.manifest import FileManifest
+from trendspark.sources.manifest import BatchSize, FileManifest
 from trendspark.sources.model_store import FileStore, expected_columns
 from trendspark.sources.schemas import unused_name
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL
@@ -31,10 +31,6 @@ class Compaction(NamedTuple):
     problems: list[str]
 
 
-def archive_table(archive: Location, kind: str, zstd_level: int = DEFAULT_ZSTD_LEVEL) -> ArchiveTable:
-    return ArchiveTable(archive / f"{kind}.parquet", zstd_level)
-
-
 def compact_store(store: FileStore, archive: Location, zstd_level: int = DEFAULT_ZSTD_LEVEL) -> Compaction:
     """Bring ``archive/<kind>.parquet`` up to date with the store, whether or not a release ever used a task.
 
@@ -60,9 +56,7 @@ def compact_store(store: FileStore, archive: Location, zstd_level: int = DEFAULT
                     return 0, []
             if kind == "metadata":
                 return _add_documents(table, materialize_in(scratch, with_texts(of_kind, scratch)))
-            stored = StructType([field for field in table.schema() if field.name not in TASK_KEY])
-            manifest = FileManifest.plan(of_kind, scratch / kind, expected_columns(kind), store.batch_size, stored)
-            return _add_rows(table, manifest)
+            return _add_rows(table, plan_reading(kind, of_kind, table, store.batch_size, scratch / kind))
 
         counts, problems = zip(*run_together(archive.spark, [partial(compact, kind) for kind in KINDS]))
     return Compaction(dict(zip(KINDS, counts)), sum(problems, []))
@@ -86,16 +80,26 @@ def archive_inventory(archive: Location) -> DataFrame:
     )
 
 
-def _add_rows(table: ArchiveTable, manifest: FileManifest) -> tuple[int, list[str]]:
+def plan_reading(kind: str, files: DataFrame, table: ArchiveTable, size: BatchSize, folder: Location) -> FileManifest:
+    """A manifest of a store's files, in which those that do not fit the table's types are left out."""
+    stored = StructType([field for field in table.schema() if field.name not in TASK_KEY])
+    return FileManifest.plan(files, folder, expected_columns(kind), size, stored)
+
+
+def rows_to_archive(manifest: FileManifest, batch: int) -> DataFrame:
+    """The rows of a batch with the ids and the path of their file."""
     # Rows that were archived once before bring an origin of their own, which is kept under a spare name.
     spare = unused_name(ORIGIN, manifest.columns.names)
     swapped = {spare: ORIGIN, ORIGIN: spare}
+    rows = manifest.rows(batch, {**{name: name for name in TASK_KEY}, spare: "source_path"})
+    return rows.toDF(*[swapped.get(name.lower(), name) for name in rows.columns])
+
+
+def _add_rows(table: ArchiveTable, manifest: FileManifest) -> tuple[int, list[str]]:
     for batch in manifest.batches:
         files = manifest.files_of(batch)
         if not (files.isEmpty() and table.segments()):
-            rows = manifest.rows(batch, {**{name: name for name in TASK_KEY}, spare: "source_path"})
-            rows = rows.toDF(*[swapped.get(name.lower(), name) for name in rows.columns])
-            table.add(rows, file_states(files), partial(manifest.check, batch))
+            table.add(rows_to_archive(manifest, batch), file_states(files), partial(manifest.check, batch))
     archived = manifest.files.where(F.col("batch").isNotNull()).select("source_path").distinct()
     return archived.count(), report_unreadable(manifest.files)
 

@@ -61,13 +61,14 @@ class ArchiveTable:
         """All rows, with the wider number types and with nulls for the columns that a segment lacks."""
         if not (segments := list(self.segments().values())):
             raise FileNotFoundError(f"There is no archive at {self.folder}")
-        *earlier, newest = segments
-        if (newest.parent / _SETTLED).exists():
-            scans = self._scans(segments)
-        else:
-            scans = [*(_without(scan, _paths_in(newest)) for scan in self._scans(earlier)), *self._scans([newest])]
-        merged = merged_schema([scan.schema for scan in scans], scans[0].columns)
-        return reduce(DataFrame.union, [scan.select(*conformed(scan.schema, merged)) for scan in scans])
+        return self._read(segments)
+
+    def read_around(self, files: DataFrame) -> DataFrame | None:
+        """Like :meth:`read` for only the segments that hold one of these ``source_path``; None if none does."""
+        holding = self.contents().join(files, "source_path", "left_semi").select("segment").distinct()
+        numbers = {row.segment for row in holding.collect()}
+        segments = [segment for number, segment in self.segments().items() if number in numbers]
+        return self._read(segments) if segments else None
 
     def schema(self) -> StructType:
         """The columns of the rows so far, which new rows must fit."""
@@ -94,6 +95,15 @@ class ArchiveTable:
                 check(self._scan(rows.schema, [draft.pattern]))
         self._settle()
 
+    def _read(self, segments: list[Location]) -> DataFrame:
+        *earlier, newest = segments
+        if (newest.parent / _SETTLED).exists():
+            scans = self._scans(segments)
+        else:
+            scans = [*(_without(scan, _paths_in(newest)) for scan in self._scans(earlier)), *self._scans([newest])]
+        merged = merged_schema([scan.schema for scan in scans], scans[0].columns)
+        return reduce(DataFrame.union, [scan.select(*conformed(scan.schema, merged)) for scan in scans])
+
     def _settle(self) -> None:
         segments = self.segments()
         newest = segments.pop(max(segments, default=None), None)
@@ -139,6 +149,10 @@ class ArchiveTable:
         return self.folder / f"{_SEGMENT}={number:06d}" / _ROWS
 
 
+def archive_table(archive: Location, kind: str, zstd_level: int = DEFAULT_ZSTD_LEVEL) -> ArchiveTable:
+    return ArchiveTable(archive / f"{kind}.parquet", zstd_level)
+
+
 def _paths_in(segment: Location) -> DataFrame:
     return read_outputs(segment.spark, [segment / _CONTENTS], {"source_path": "string"})
 
