@@ -2,13 +2,15 @@ import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from tests.model_output import WINDOW, write_task
 from tests.support import assert_same_rows, rows_of
 from trendspark.cli import main
 from trendspark.problems import DataProblem
-from trendspark.sources import listing, store_catalog
+from trendspark.sources import file_tasks, listing, store_catalog
 from trendspark.sources.locations import Location
 from trendspark.sources.model_store import FileStore
 from trendspark.sources.store_catalog import StoreCatalog
@@ -44,6 +46,21 @@ def test_a_large_folder_is_listed_by_many_tasks_and_files_of_every_name_count(sp
     assert found.where("uri like '%/hot/%'").selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_the_task_that_opens_a_flat_folder_looks_up_only_its_share_of_the_files(spark, root, put, monkeypatch):
+    def sizes_after_one_visit() -> pa.Array:
+        (entries,) = file_tasks.walk(4, [pa.record_batch({"uri": [f"{root.absolute}/store"]})])
+        return entries["n_bytes"]
+
+    expected = [(f"file:{put(f'é {size}', 'x' * size)}", size, at(1)) for size in range(50)]
+    assert_same_rows(listing.walk(listing.uri_table(spark, [root / "store"]), root / "scratch", 4), expected)
+    assert sizes_after_one_visit().null_count == 46
+
+    # A stand-in for remote storage, whose listings bring the sizes with them.
+    remote = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
+    monkeypatch.setattr(file_tasks.Storage, "locate", lambda _, uri: (remote, uri.removeprefix("file:/")))
+    assert sorted(sizes_after_one_visit().to_pylist()) == [*range(50)]
+
+
 def test_each_refresh_records_what_was_added_changed_and_removed(root, put, catalog):
     put("old/resized")
     put("old/touched")

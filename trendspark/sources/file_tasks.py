@@ -1,9 +1,11 @@
 """What tasks do with files themselves: list folders, read small files, and read the footers of Parquet files."""
 
 import hashlib
+import os
 import re
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
@@ -44,10 +46,15 @@ class Storage:
         system, path = self.locate(uri)
         return system.get_file_info(path)
 
-    def entries(self, uri: str) -> list[tuple[str, fs.FileInfo]]:
+    def entries(self, uri: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
+        """What a folder holds. A mounted one is streamed as bare names; pyarrow fetches any other whole, with sizes."""
         system, path = self.locate(uri)
-        found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return [(f"{uri}/{status.path.rstrip('/').rpartition('/')[2]}", status) for status in found]
+        if isinstance(system, fs.LocalFileSystem):
+            with suppress(FileNotFoundError), os.scandir(path.encode()) as names:
+                yield from ((f"{uri}/{entry.name.decode()}", None) for entry in names)
+        else:
+            found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            yield from ((f"{uri}/{status.path.rstrip('/').rpartition('/')[2]}", status) for status in found)
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The file system of a URI as Hadoop spells it, and the path within it."""
@@ -59,21 +66,26 @@ class Storage:
 
 
 def walk(entries_per_visit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The files at and under each ``uri``. Folders that are left for another task come out without a size."""
+    """The files at and under each ``uri``. Entries that are left for another task come out without a size."""
     storage = Storage()
 
+    def described(uri: str, status: fs.FileInfo | None) -> tuple:
+        return (uri, status.size, status.mtime_ns // 1000) if status and status.is_file else (uri, None, None)
+
     def visit(start: str) -> Iterator[tuple]:
-        waiting, n_seen = [(start, storage.status(start))], 0
+        waiting, n_seen = [(start, None)], 0
         while waiting:
             uri, status = waiting.pop()
-            if status.is_file:
-                yield uri, status.size, status.mtime_ns // 1000
-            elif status.type == fs.FileType.Directory and n_seen >= entries_per_visit:
-                yield uri, None, None
-            elif status.type == fs.FileType.Directory:
-                entries = storage.entries(uri)
-                waiting += entries
-                n_seen += len(entries)
+            status = status or storage.status(uri)
+            is_folder = status.type == fs.FileType.Directory
+            if is_folder and n_seen < entries_per_visit:
+                for n_seen, entry in enumerate(storage.entries(uri), n_seen + 1):
+                    if n_seen <= entries_per_visit:
+                        waiting.append(entry)
+                    else:
+                        yield described(*entry)
+            elif is_folder or status.is_file:
+                yield described(uri, status)
 
     found = (entry for batch in batches for start in batch["uri"].to_pylist() for entry in visit(start))
     for entries in batched(found, _ENTRIES_PER_BATCH):

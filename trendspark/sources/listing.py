@@ -46,7 +46,8 @@ def walk(starts: DataFrame, scratch: Location, entries_per_visit: int = 2000) ->
     """``uri``, ``n_bytes`` and ``created_at`` of the files at and under each ``uri``. One that is absent has none.
 
     A task goes down from a folder until it has seen ``entries_per_visit``. The folders that it has not opened by then
-    are dealt out again, so a job with a third of all tasks is listed by many executors.
+    are dealt out again, so a job with a third of all tasks is listed by many executors. On a mounted file system that
+    also holds within one folder: its task only streams the further names, and others look up their sizes and times.
     """
     folders, found = materialize_in(scratch, starts), []
     while True:
