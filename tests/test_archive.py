@@ -8,8 +8,8 @@ import pytest
 from tests.model_output import write_file
 from tests.support import assert_same_rows, day, rows_of
 from trendspark.cli import main
-from trendspark.jobs.archive import archive_inventory, compact_store
-from trendspark.sources.archive_table import archive_table
+from trendspark.jobs.archive import archive_inventory, compact_store, consolidate_archive
+from trendspark.sources.archive_table import archive_table, smallest_to_combine
 from trendspark.sources.locations import Location
 from trendspark.sources.manifest import BatchSize
 from trendspark.sources.model_store import FileStore
@@ -146,3 +146,35 @@ def test_a_stopped_compaction_neither_loses_nor_doubles_a_row_and_goes_on(root,
     assert compact().n_archived["samples"] == 1
     assert archived(root) == [("a", 3.0), ("b", 2.0), ("c", 4.0)]
     assert read_output(root / "archive/samples.parquet").count() == 3
+
+
+def test_small_segments_of_one_schema_are_combined_even_across_a_stop(spark, root, put, compact, monkeypatch):
+    move, table = Location.move_to, archive_table(root / "archive", "samples")
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if source.uri.endswith("samples.parquet/archive_segment=000002/rows.parquet"):
+            raise OSError("made up for the test")
+        move(source, target)
+
+    expected = [("a", 1.0), ("b", 2.0), ("c", 3.0), ("whole", 4)]
+    for task_id, value in expected:
+        put("job", task_id, value)
+        compact()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Location, "move_to", move_or_stop)
+        consolidate_archive(root / "archive")
+    assert archived(root) == expected
+
+    command = ["compact", "--model-output", f"{root}/store", "--archive", f"{root}/archive", "--consolidate"]
+    assert main(command, spark) == 0
+    assert [*table.segments()] == [4, 5] and archived(root) == expected
+
+
+def test_a_thousand_runs_leave_few_segments_and_rewrite_each_row_few_times():
+    sizes, n_rewritten = {}, 0
+    for number in range(1000):
+        sizes[number] = 1
+        while chosen := smallest_to_combine(sizes, max_bytes=256, min_growth=2):
+            sizes[number] = sum([sizes.pop(old) for old in chosen])
+            n_rewritten += sizes[number]
+    assert sorted(sizes.values()) == [8, 32, 64, 128, 256, 256, 256] and n_rewritten <= 8 * 1000

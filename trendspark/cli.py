@@ -9,7 +9,7 @@ from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendspark.jobs.archive import compact_store
+from trendspark.jobs.archive import compact_store, consolidate_archive
 from trendspark.jobs.archive_audit import DIFFERS, UNREADABLE, audit_archive
 from trendspark.jobs.journal import STEPS
 from trendspark.jobs.layout import ReleaseFolder
@@ -112,8 +112,11 @@ def _promote(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    outcome = compact_store(_file_store(spark, arguments), Location(spark, arguments.archive), arguments.zstd_level)
+    archive = Location(spark, arguments.archive)
+    outcome = compact_store(_file_store(spark, arguments), archive, arguments.zstd_level)
     print("Archived files:", ", ".join(f"{n_files} of {kind}" for kind, n_files in outcome.n_archived.items()))
+    if arguments.consolidate:
+        print(sum(consolidate_archive(archive, zstd_level=arguments.zstd_level).values()), "segments fewer")
     return 1 if outcome.problems else 0
 
 
@@ -225,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     add_store_options(compact)
     compact.add_argument("--archive", required=True, help="folder for the four tables")
     compact.add_argument("--zstd-level", type=int, default=DEFAULT_ZSTD_LEVEL, help="1 to 22")
+    compact.add_argument("--consolidate", action="store_true", help="then combine the small segments of earlier runs")
 
     audit = add_command("audit", _audit, "Compare an archive with its store, and list the files that may be cleared.")
     audit.add_argument("--model-output", required=True, help="root of the model's per-task files")

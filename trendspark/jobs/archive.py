@@ -62,6 +62,24 @@ def compact_store(store: FileStore, archive: Location, zstd_level: int = DEFAULT
     return Compaction(dict(zip(KINDS, counts)), sum(problems, []))
 
 
+def consolidate_archive(
+    archive: Location, size: BatchSize = BatchSize(), min_growth: float = 2, zstd_level: int = DEFAULT_ZSTD_LEVEL
+) -> dict[str, int]:
+    """Combine the small segments that frequent compactions leave, and tell how many fewer each kind then has.
+
+    The rows read the same before, after and wherever the job stops. It must not run beside a compaction.
+    """
+
+    def consolidate(kind: str) -> int:
+        table = archive_table(archive, kind, zstd_level)
+        if not table.segments():
+            return 0
+        table.repair()
+        return table.consolidate(size.n_bytes, min_growth)
+
+    return dict(zip(KINDS, run_together(archive.spark, [partial(consolidate, kind) for kind in KINDS])))
+
+
 def archive_inventory(archive: Location) -> DataFrame:
     """Control totals for each file that went into an archive, with the production date of its task."""
     tables = {kind: archive_table(archive, kind).read() for kind in KINDS}

@@ -7,14 +7,16 @@ old ones are hidden on reading. There is one writer per table.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendspark.operators.joins import broadcast_if_small
+from trendspark.problems import DataProblem
 from trendspark.sources.drift import conformed, merged_schema
 from trendspark.sources.listing import FILE_COLUMNS
 from trendspark.sources.locations import Location
@@ -95,6 +97,24 @@ class ArchiveTable:
                 check(self._scan(rows.schema, [draft.pattern]))
         self._settle()
 
+    def consolidate(self, max_bytes: int, min_growth: float = 2) -> int:
+        """Put small segments of equal schema together, up to ``max_bytes`` of their files, and tell how many went.
+
+        A segment is rewritten only into one at least ``min_growth`` times its size. So a row moves a logarithmic number
+        of times in its life, and a second call does nothing. The old segments are kept under ``_replaced``.
+        """
+        n_before = len(self.segments())
+        while True:
+            segments, by_schema = self.segments(), defaultdict(dict)
+            for number, n_bytes in self.contents().groupBy("segment").sum("n_bytes").collect():
+                by_schema[(segments[number] / _SCHEMA).read_bytes()][number] = n_bytes
+            choices = [smallest_to_combine(sizes, max_bytes, min_growth) for sizes in by_schema.values()]
+            if not any(choices):
+                return n_before - len(segments)
+            for numbers in filter(None, choices):
+                rows = self._read([segments[number] for number in numbers])
+                self.add(rows, self.contents().where(F.col("segment").isin(numbers)), partial(_check_copy, rows))
+
     def _read(self, segments: list[Location]) -> DataFrame:
         *earlier, newest = segments
         if (newest.parent / _SETTLED).exists():
@@ -153,6 +173,19 @@ def archive_table(archive: Location, kind: str, zstd_level: int = DEFAULT_ZSTD_L
     return ArchiveTable(archive / f"{kind}.parquet", zstd_level)
 
 
+def smallest_to_combine(sizes: Mapping[int, int], max_bytes: int, min_growth: float) -> list[int]:
+    """As many of the smallest segments as fit together and outgrow the largest of them enough; perhaps none."""
+    ascending = sorted(sizes, key=lambda number: (sizes[number], number))
+    totals = enumerate(zip(ascending, accumulate(map(sizes.get, ascending))), 1)
+    lengths = [n for n, (last, total) in totals if n > 1 and min_growth * sizes[last] <= total <= max_bytes]
+    return sorted(ascending[: max(lengths, default=0)])
+
+
+def _check_copy(rows: DataFrame, written: DataFrame) -> None:
+    if (found := written.count()) != (expected := rows.count()):
+        raise DataProblem(f"The combined segment has {found} rows, not {expected}")
+
+
 def _paths_in(segment: Location) -> DataFrame:
     return read_outputs(segment.spark, [segment / _CONTENTS], {"source_path": "string"})
 
