@@ -4,10 +4,12 @@ import io
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, sample_rows
 from tests.support import assert_same_rows, rows_of
 from trendspark.llm.queries import archived_pages
+from trendspark.llm.skew import look_up
 from trendspark.llm.warc import normalize_archives, read_index, read_records, write_archives
 from trendspark.llm.warc_records import DamagedArchive, rewrite_as_members
 from trendspark.settings import BROADCAST_ROWS
@@ -41,6 +43,17 @@ def test_pages_read_back_as_responses_and_revisits(spark, corpus_folder, lower_l
     assert_same_rows(archived_pages(spark, corpus_folder(pages=pages)), brute_force(pages))
 
 
+def test_beyond_the_broadcast_limit_no_task_gets_all_copies_of_a_hot_or_a_small_payload(spark, lower_limit, configure):
+    lower_limit(BROADCAST_ROWS, 10)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    small, hot = 0, 1
+    rows = spark.range(1200, numPartitions=8).selectExpr("id", "if(id % 3 < 2, id % 3, 2 + id div 6) AS hash")
+    groups = rows.where(F.col("hash").between(hot, 100)).groupBy("hash").agg(F.count("*").alias("size"), F.max("id"))
+    found = look_up(rows, "hash", groups, groups.count(), F.col("hash") != small)
+    assert_same_rows(found, rows.join(groups, "hash", "left"))
+    assert found.groupBy("hash", F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 400 // 8
+
+
 def test_normalizing_keeps_the_bytes_and_makes_each_record_a_member(spark, table, tmp_path):
     (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(b"".join(FOREIGN)))
     sources = table("archive string", *[(str(tmp_path / "crawl.warc.gz"),)] * 2, (None,))

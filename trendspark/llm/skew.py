@@ -1,6 +1,6 @@
 """Set the rows of large groups apart from the others, without ever sending a large group to one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.operators.joins import join_null_safe
@@ -24,3 +24,19 @@ def split_off(rows: DataFrame, key: str, groups: DataFrame, n_groups: int) -> tu
     hottest, rest = split(rows, F.broadcast(groups.where(is_hot).select(key)))
     large, others = split(rest, groups.where(~is_hot).select(key))
     return hottest.union(large), others
+
+
+def look_up(rows: DataFrame, key: str, groups: DataFrame, n_groups: int, may_match: Column) -> DataFrame:
+    """A left join with narrow ``groups``, each of which has its own ``key`` and its ``size``.
+
+    If they are too many to broadcast, the hottest still are, as in :func:`split_off`, and the rows for which
+    ``may_match`` is false go round the shuffle too. The rows are then read twice.
+    """
+    limit = BROADCAST_ROWS.of(rows.sparkSession)
+    if n_groups <= limit:
+        return rows.join(F.broadcast(groups), key, "left")
+    is_hot = F.col("size") * float(limit) > groups.agg(F.sum("size")).first()[0]
+    marked = rows.join(F.broadcast(groups.where(is_hot)), key, "left")
+    is_open = F.col("size").isNull() & may_match
+    shuffled = marked.where(is_open).select(rows.columns).join(groups.where(~is_hot), key, "left")
+    return marked.where(~is_open).unionByName(shuffled)

@@ -26,8 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trendspark.llm.arrays import portions
 from trendspark.llm.runtime import create_file, open_file, ship_library, store_counted, unused_folder, write_table
+from trendspark.llm.skew import look_up
 from trendspark.llm.warc_records import DamagedArchive, gzip_member, page_record, read_member, rewrite_as_members
-from trendspark.operators.joins import broadcast_if_small
 from trendspark.sources.locations import Location, scratch_folder
 
 MANIFEST = "manifest.parquet"
@@ -75,16 +75,17 @@ def write_archives(
     rows = pages.select(
         F.col("page_id").cast("long"), "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("hash")
     )
+    may_revisit = F.length("payload") >= min_revisit_bytes
     responses = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
+        rows.where(may_revisit)
         .groupBy("hash")
-        .agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+        .agg(F.max("page_id").alias("response_id"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
     )
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("response_id")), F.col("response_id"))
     with scratch_folder(spark) as scratch:
         records = (
-            rows.join(broadcast_if_small(*store_counted(responses, scratch)), "hash", "left")
+            look_up(rows, "hash", *store_counted(responses, scratch), may_revisit)
             .sortWithinPartitions("page_id", "hash", "url")
             .select("page_id", "url", "payload", refers_to.alias("refers_to"))
         )
