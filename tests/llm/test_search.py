@@ -11,9 +11,11 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCS, ODD_ROWS, prose
 from tests.support import assert_same_rows, rows_of
+from trendspark.llm import postings
 from trendspark.llm.max_score import ShardSearch, best_of_shards
 from trendspark.llm.postings import BLOCK_POSTINGS, build_shard, decode_integers, encode_integers
-from trendspark.llm.search import Bm25, build_index, rank_documents, search
+from trendspark.llm.search import Bm25, build_index, extend_index, rank_documents, search
+from trendspark.sources.locations import Location
 
 ITEMS = "item_id bigint, text string"
 
@@ -42,7 +44,7 @@ def zipf_text(chance, n_words, n_terms=300):
 def shard_of(texts, ids=None):
     doc_ids = pa.array(ids or range(len(texts)), pa.int64())
     docs = pa.table({"doc_id": doc_ids, "text": pa.array(texts).cast(pa.binary())})
-    return ShardSearch(pa.Table.from_batches(build_shard(0, docs, lambda length: 900 + 10 * length)))
+    return ShardSearch(pa.Table.from_batches(build_shard(0, docs)), lambda lengths: 900 + 10 * lengths)
 
 
 def test_odd_documents_and_items_match_brute_force(table):
@@ -57,9 +59,9 @@ def test_small_shards_several_passes_and_other_parameters_match_brute_force(tabl
     rows = [(chance.randrange(10**6), zipf_text(chance, chance.randint(0, 40))) for _ in range(1500)]
     rows += [(n, rows[0][1] + " w7 w250") for n in range(700, 0, -1)]
     items = [(f"item {n}", zipf_text(chance, chance.randint(1, 12))) for n in range(30)] + [("copies", "w7 w250")]
-    build_index(table(DOCS, *rows), f"{tmp_path}/index", Bm25(9, 75), shard_bytes=20_000)
+    build_index(table(DOCS, *rows), f"{tmp_path}/index", shard_bytes=20_000)
     for k, pass_bytes in ((5, 300), (1000, 10**6)):
-        found = search(f"{tmp_path}/index", table("item_id string, text string", *items), k, pass_bytes)
+        found = search(f"{tmp_path}/index", table("item_id string, text string", *items), k, pass_bytes, Bm25(9, 75))
         assert_same_rows(found, brute_force(rows, items, k, 9, 75))
 
 
@@ -129,3 +131,48 @@ def test_a_shard_may_span_the_batches_of_its_task(table, tmp_path, configure):
     build_index(table(DOCS, *rows), f"{tmp_path}/index", shard_bytes=3000)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
     assert_same_rows(search(f"{tmp_path}/index", table(ITEMS, *items), 7), brute_force(rows, items, 7))
+
+
+def test_an_index_that_grows_by_unlike_segments_equals_one_of_all_documents(table, tmp_path):
+    chance, folder = random.Random(8), f"{tmp_path}/index"
+    items, rows = [(n, zipf_text(chance, 8)) for n in range(20)], []
+    for segment, (n_documents, n_words) in enumerate([(600, 5), (0, 0), (150, 400), (900, 2)]):
+        added = [(chance.randrange(2000), zipf_text(chance, chance.randint(0, n_words))) for _ in range(n_documents)]
+        before = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*")}
+        assert extend_index(table(DOCS, *added), folder, segment)
+        assert all(file.stat().st_mtime_ns == written for file, written in before.items())
+        rows += added
+        assert_same_rows(search(folder, table(ITEMS, *items), 4), brute_force(rows, items, 4))
+
+
+def test_a_segment_that_stopped_is_not_seen_and_one_that_is_repeated_counts_once(table, tmp_path, monkeypatch):
+    def found() -> list[tuple]:
+        return sorted(rows_of(search(folder, table(ITEMS, (1, "word"))), "doc_id"))
+
+    folder, later = f"{tmp_path}/index", table(DOCS, (2, "another word"))
+    with pytest.raises(FileNotFoundError):
+        found()
+    build_index(table(DOCS, (1, "word")), folder)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "claim", lambda *_: 1 / 0)
+        extend_index(later, folder, 1)
+    assert found() == [(1,)]
+    assert [extend_index(later, folder, 1) for _ in range(2)] == [True, False]
+    assert found() == [(1,), (2,)]
+    with pytest.raises(FileExistsError):
+        build_index(later, folder)
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.integers(1, 10**9) | st.integers(1, 9), st.integers(0, 10**6)), min_size=1, max_size=5),
+    st.builds(Bm25, st.integers(0, 40), st.integers(0, 100)),
+    st.integers(1, 10**12),
+    st.integers(1, 10**5),
+)
+def test_converted_maxima_bound_the_impacts_in_any_corpus(documents, ranking, n_documents, mean_length):
+    tf, other_words = np.array(documents).T
+    lengths = tf + other_words
+    norms = ranking.norms(n_documents, n_documents * mean_length, lengths)
+    bounds = postings.converted_maxima(postings.impact(tf, postings.own_norms(lengths)), lengths, norms)
+    assert (bounds >= postings.impact(tf, norms)).all()

@@ -8,13 +8,13 @@ can still win. Documents are taken a window at a time, so that every step is an
 Shards that are searched in turn share one heap, so each starts at the threshold that those before it have reached.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from trendspark.llm.arrays import as_bytes, flat, offsets_of, parents, ranges
-from trendspark.llm.postings import BLOCK_POSTINGS, DOCUMENTS_ROW, decode_integers, impact
+from trendspark.llm.postings import BLOCK_POSTINGS, DOCUMENTS_ROW, converted_maxima, decode_integers, impact
 
 # Windows start small, so that a threshold is soon known, and grow by this factor.
 _WINDOW_GROWTH = 4
@@ -25,17 +25,22 @@ _STEPS = 3
 
 
 class ShardSearch:
-    """Searches the rows of a shard. They need only include the queries' terms and the row of the documents."""
+    """Searches the rows of a shard. They need only include the queries' terms and the row of the documents.
 
-    def __init__(self, rows: pa.Table):
+    ``norms_of`` maps the lengths of documents to their norms in the whole corpus.
+    """
+
+    def __init__(self, rows: pa.Table, norms_of: Callable[[np.ndarray], np.ndarray]):
         self._list_of = {term: number for number, term in enumerate(as_bytes(rows["term"].combine_chunks()))}
         described = self._list_of[DOCUMENTS_ROW]
         self.doc_ids = rows["doc_ids"][described].values
-        self._norms = rows["norms"][described].values.to_numpy()
+        lengths = rows["lengths"][described].values.to_numpy()
+        self._norms = norms_of(lengths)
 
         blocks = rows["blocks"].combine_chunks()
         self._list = parents(blocks)
-        last, self._maximum, self._n_bytes = (field.to_numpy().astype(np.int64) for field in blocks.flatten().flatten())
+        last, maxima, self._n_bytes = (field.to_numpy().astype(np.int64) for field in blocks.flatten().flatten())
+        self._maximum = converted_maxima(maxima, lengths, self._norms)
         self._data, self._offsets = flat(rows["postings"].combine_chunks())[0], offsets_of(self._n_bytes)
         self._first_block = np.searchsorted(self._list, np.arange(len(rows) + 1))
         place = np.arange(len(last)) - self._first_block[self._list]

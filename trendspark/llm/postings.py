@@ -3,8 +3,13 @@
 A shard numbers its documents from 0 in order of their ids. A block holds up to :data:`BLOCK_POSTINGS` pairs of the
 gap to the document before and the term's count, each as a variable-length integer. Outside the compressed bytes it
 keeps its last document and its highest impact, which is all that a search needs in order to pass it by.
+
+Impacts depend on the corpus's mean length, which is unknown while a shard is built and moves as the corpus grows. So a
+shard takes its maxima as if it were the whole corpus, and a search converts them by :func:`converted_maxima`.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,16 +31,48 @@ SHARD_ROWS = pa.schema(
         ("blocks", pa.list_(_BLOCK)),
         ("postings", pa.binary()),
         ("doc_ids", pa.list_(pa.int64())),
-        ("norms", pa.list_(pa.int64())),
+        ("lengths", pa.list_(pa.int64())),
     ]
 )
 
 
+@dataclass(frozen=True)
+class Bm25:
+    """How soon repeats of a term stop counting, and how much a document's length is held against it."""
+
+    k1_tenths: int = 12
+    b_percent: int = 25
+
+    def __post_init__(self):
+        if self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
+            raise ValueError("k1 cannot be negative, and b is a percentage")
+
+    def norms(self, n_documents: int, n_terms: int, lengths: np.ndarray) -> np.ndarray:
+        """For documents of these lengths in a corpus of that size. The products are taken beyond 64 bits."""
+        relative = self.b_percent * n_documents * lengths.astype(object) // n_terms
+        return self.k1_tenths * (100 - self.b_percent + relative.astype(np.int64))
+
+
+def own_norms(lengths: np.ndarray) -> np.ndarray:
+    """The norms under which a shard takes its maxima. All are positive."""
+    return Bm25().norms(int(np.count_nonzero(lengths)), int(lengths.sum()), lengths)
+
+
 def impact(tf: np.ndarray, norm: np.ndarray) -> np.ndarray:
     """BM25's saturated term count in millionths. ``norm`` is in thousandths, and grows with the document's length."""
     return 1_000_000_000 * tf // (1000 * tf + norm)
 
 
+def converted_maxima(maxima: np.ndarray, lengths: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """Upper bounds of a shard's impacts under other ``norms``, from its stored maxima.
+
+    An impact is 10**6 / (1 + z), where z is the norm over 1000 times the count. No document's z is multiplied by less
+    than the least ratio of new to own norms. One is added before and after, for what was lost by rounding.
+    """
+    z = 1e6 / (maxima + 1) - 1
+    return (1e6 / (1 + z * np.min(norms / own_norms(lengths)))).astype(np.int64) + 1
+
+
 def encode_integers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seven bits to a byte, lowest first, with the eighth set on all but a value's last; and each value's offset."""
     sizes = 1 + np.searchsorted(1 << np.arange(7, 63, 7), values, "right")
@@ -57,14 +94,13 @@ def decode_integers(data: np.ndarray) -> np.ndarray:
     return values
 
 
-def build_shard(shard: int, docs: pa.Table, norm_of) -> list[pa.RecordBatch]:
-    """The rows of a shard of ``doc_id`` and UTF-8 ``text``. ``norm_of`` maps a document's length to its norm."""
+def build_shard(shard: int, docs: pa.Table) -> list[pa.RecordBatch]:
+    """The rows of a shard of ``doc_id`` and UTF-8 ``text``; none if no text has a term."""
     docs = docs.take(pc.sort_indices(docs["doc_id"]))
     vocabulary, term, document, tf = _invert(docs["text"].combine_chunks())
     if not len(vocabulary):
         return []
     lengths = np.bincount(document, tf, len(docs)).astype(np.int64)
-    norms = np.array([norm_of(length) for length in lengths.tolist()], np.int64)
 
     df = np.bincount(term)
     list_starts, n_blocks = offsets_of(df), -(-df // BLOCK_POSTINGS)
@@ -75,11 +111,11 @@ def build_shard(shard: int, docs: pa.Table, norm_of) -> list[pa.RecordBatch]:
     data, offsets = encode_integers(np.column_stack([gaps, tf]).ravel())
     headers = [
         document[block_bounds[1:] - 1],
-        np.maximum.reduceat(impact(tf, norms[document]), block_starts),
+        np.maximum.reduceat(impact(tf, own_norms(lengths)[document]), block_starts),
         np.diff(offsets[2 * block_bounds]),
     ]
     blocks = pa.StructArray.from_arrays([header.astype(np.int32) for header in headers], fields=list(_BLOCK))
-    described = {"df": [np.count_nonzero(lengths)], "doc_ids": [docs["doc_id"].to_pylist()], "norms": [norms]}
+    described = {"df": [np.count_nonzero(lengths)], "doc_ids": [docs["doc_id"].to_pylist()], "lengths": [lengths]}
     lists = {
         "df": df,
         "blocks": pa.ListArray.from_arrays(offsets_of(n_blocks), blocks),

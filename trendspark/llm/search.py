@@ -3,7 +3,7 @@
 The corpus is indexed where it lies, in shards of consecutive rows, so no text is shuffled and no term is ever hot: the
 commonest word has one bounded list in each shard. A search reads only the lists of its terms, finds each shard's best
 documents by Block-Max MaxScore, and merges the shards' heaps: within a task as it goes, which raises the threshold for
-its next shard, and then across tasks.
+its next shard, and then across tasks. A shard depends on nothing outside it, so an index can grow segment by segment.
 
 Terms are runs of digits, letters and characters beyond ASCII, with A to Z in lower case. Of ``N`` documents with
 ``L`` terms in all, ``df`` hold a term. One with ``n`` terms holds it ``tf`` times, and for each use of the term in the
@@ -15,8 +15,7 @@ query scores ``w * (10**9 * tf // (1000 * tf + k1 * m))``, where::
 
 import math
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -30,70 +29,77 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from trendspark.llm.arrays import as_bytes, offsets_of
-from trendspark.llm.documents import item_shares, per_text, text_bytes
+from trendspark.llm.documents import item_shares, text_bytes
 from trendspark.llm.max_score import ShardSearch, best_of_shards
-from trendspark.llm.postings import DOCUMENTS_ROW, SHARD_ROWS, build_shard
-from trendspark.llm.runtime import ship_library, store_parts, write_table
-from trendspark.llm.words import count_words, split_words
+from trendspark.llm.postings import DOCUMENTS_ROW, SHARD_ROWS, Bm25, build_shard
+from trendspark.llm.runtime import ship_library, store_parts, unused_folder, write_table
+from trendspark.llm.words import split_words
 from trendspark.sources.locations import Location, scratch_folder
+from trendspark.sources.versions import Versions
 
 # What a row counts towards a shard beside its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_SHARDS = "shards.parquet"
+# A shard's key is made of the numbers of its segment, of its task, and of the shard within that task.
+_SEGMENT_BITS, _TASK_BITS, _SHARD_BITS = 19, 24, 20
 
-@dataclass(frozen=True)
-class Bm25:
-    """How soon repeats of a term stop counting, and how much a document's length is held against it."""
 
-    k1_tenths: int = 12
-    b_percent: int = 25
-
-    def __post_init__(self):
-        if self.k1_tenths < 0 or not 0 <= self.b_percent <= 100:
-            raise ValueError("k1 cannot be negative, and b is a percentage")
+def build_index(docs: DataFrame, folder: str, shard_bytes: int = 16 << 20) -> None:
+    """Index every row of an integer ``doc_id`` and a ``text`` into a new folder, which serves any number of searches.
 
-    def norm(self, n_documents: int, n_terms: int, length: int) -> int:
-        return self.k1_tenths * (100 - self.b_percent + self.b_percent * length * n_documents // n_terms)
+    Each row is a document, repeated ones too. A null text or one without terms counts for nothing and is never found.
+    An empty table gives an empty index, and other columns are ignored. The texts are read once. A task holds about
+    ``shard_bytes`` of them at a time, or one longer text; the size changes no result.
+    """
+    unused_folder(docs.sparkSession, folder)
+    extend_index(docs, folder, 0, shard_bytes)
 
 
-def build_index(docs: DataFrame, folder: str, ranking: Bm25 = Bm25(), shard_bytes: int = 16 << 20) -> None:
-    """Index every row of an integer ``doc_id`` and a ``text`` into a new folder, which serves any number of searches.
+def extend_index(docs: DataFrame, folder: str, segment: int, shard_bytes: int = 16 << 20) -> bool:
+    """Add documents to an index as the ``segment`` of that number, unless it has one, and tell whether they were added.
 
-    Each row is a document, repeated ones too. A null text or one without terms counts for nothing and is never found.
-    An empty table gives an empty index, and other columns are ignored. A task holds about ``shard_bytes`` of text at a
-    time, or one longer text; the size changes no result.
+    The older segments are neither read nor changed, yet searches give just what one index of all documents would. A
+    segment appears whole or not at all, so a job that stopped, or a batch of a stream, can simply be run again. The
+    first segment starts the index; that of :func:`build_index` is number 0, and its rules for rows hold here too.
     """
-    spark = docs.sparkSession
-    lengths = docs.select(per_text(spark, count_words, "long").alias("n"))
-    n_documents, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
-    build = partial(_build_shards, partial(ranking.norm, n_documents, n_terms), shard_bytes)
+    if not 0 <= segment < 1 << _SEGMENT_BITS:
+        raise ValueError(f"A segment's number must be from 0 to {(1 << _SEGMENT_BITS) - 1}")
+    segments = Versions(Location(docs.sparkSession, folder))
+    if segments.has(segment):
+        return False
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    write_table(texts.mapInArrow(build, from_arrow_schema(SHARD_ROWS)), Location(spark, folder))
+    shards = texts.mapInArrow(partial(_build_shards, segment, shard_bytes), from_arrow_schema(SHARD_ROWS))
+    with segments.commit(segment) as draft:
+        write_table(shards, draft / _SHARDS)
+    return True
 
 
-def search(folder: str, items: DataFrame, k: int = 20, pass_bytes: int = 1 << 20) -> DataFrame:
+def search(folder: str, items: DataFrame, k: int = 20, pass_bytes: int = 1 << 20, ranking: Bm25 = Bm25()) -> DataFrame:
     """For each item (``item_id``, ``text``) its ``k`` best documents as ``item_id``, ``rank``, ``doc_id``, ``score``.
 
     Only scores above 0 count, so an item may get fewer rows, and one with a null text or no known term gets none. Ties
     go to the smaller ``doc_id``, with null last. Repeated items count once, and different texts under one id, null
     included, are ranked each on its own. Other columns are ignored, and no items give no rows. One pass over the index
-    serves about ``pass_bytes`` of the items, or one longer item.
+    serves about ``pass_bytes`` of the items, or one longer item. All passes see the segments of the search's start.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = items.sparkSession
     ship_library(spark)
-    index = spark.read.schema(from_arrow_schema(SHARD_ROWS)).parquet(Location(spark, folder).pattern)
+    index = _read_index(Location(spark, folder))
     found = StructType().add("item_id", items.schema["item_id"].dataType)
     found = found.add("item", "long").add("doc_id", "long").add("score", "long")
     best_first = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
 
     def passes() -> Iterator[DataFrame]:
         for share in item_shares(items, pass_bytes):
-            queries = _weighted_queries(index, share["text"].combine_chunks())
+            queries, n_documents, n_terms = _weighted_queries(index, share["text"].combine_chunks())
+            norms_of = partial(ranking.norms, n_documents, n_terms)
             shipped = spark.sparkContext.broadcast((share["item_id"].combine_chunks(), queries))
             shards = _lists_of(index, set().union(*queries)).repartition("shard").sortWithinPartitions("shard")
-            heaps = shards.mapInArrow(partial(_search_shards, shipped, k), found)
+            heaps = shards.mapInArrow(partial(_search_shards, shipped, norms_of, k), found)
             ranked = heaps.withColumn("rank", F.row_number().over(best_first))
             yield ranked.where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
             shipped.destroy()
@@ -104,13 +110,23 @@ def search(folder: str, items: DataFrame, k: int = 20, pass_bytes: int = 1 << 20
 def rank_documents(docs: DataFrame, items: DataFrame, k: int = 20, ranking: Bm25 = Bm25()) -> DataFrame:
     """:func:`search` an index that is built for this one use."""
     with scratch_folder(docs.sparkSession) as scratch:
-        build_index(docs, (scratch / "index").uri, ranking)
-        return search((scratch / "index").uri, items, k)
+        build_index(docs, (scratch / "index").uri)
+        return search((scratch / "index").uri, items, k, ranking=ranking)
+
+
+def _read_index(folder: Location) -> DataFrame:
+    segments = Versions(folder)
+    if not (tables := [(segments.folder(number) / _SHARDS).pattern for number in segments.numbers()]):
+        raise FileNotFoundError(f"There is no index at {folder}")
+    return folder.spark.read.schema(from_arrow_schema(SHARD_ROWS)).parquet(*tables)
 
 
-def _build_shards(norm_of, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_shards(segment: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task = TaskContext.get().partitionId()
     for number, docs in enumerate(_gathered(batches, shard_bytes)):
-        yield from build_shard(TaskContext.get().partitionId() << 32 | number, docs, norm_of)
+        if task >> _TASK_BITS or number >> _SHARD_BITS:
+            raise ValueError("A segment has too many shards; use larger shards or several segments")
+        yield from build_shard((segment << _TASK_BITS | task) << _SHARD_BITS | number, docs)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
@@ -128,15 +144,18 @@ def _gathered(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def _weighted_queries(index: DataFrame, texts: pa.Array) -> list[dict[bytes, int]]:
-    """Per text, the terms that can add to a score, each with its weight times its repeats."""
+def _weighted_queries(index: DataFrame, texts: pa.Array) -> tuple[list[dict[bytes, int]], int, int]:
+    """Per text, the terms that can add to a score, each with its weight times its repeats; then ``N`` and ``L``."""
     words, offsets = split_words(texts)
     words = as_bytes(words)
     queries = [Counter(words[start:end]) for start, end in zip(offsets, offsets[1:])]
-    df = {bytes(term): n for term, n in _lists_of(index, set(words)).groupBy("term").agg(F.sum("df")).collect()}
-    n_documents = df.pop(DOCUMENTS_ROW, 0)
+    shard_terms = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
+    totals = _lists_of(index, set(words)).groupBy("term").agg(F.sum("df"), F.sum(shard_terms)).collect()
+    df = {bytes(term): n for term, n, _ in totals}
+    n_documents, n_terms = df.pop(DOCUMENTS_ROW, 0), sum(n or 0 for _, _, n in totals)
     weights = {term: math.floor(1000 * math.log((2 * n_documents + 2) / (2 * n + 1))) for term, n in df.items()}
-    return [{term: n * weights[term] for term, n in query.items() if weights.get(term)} for query in queries]
+    weighted = [{term: n * weights[term] for term, n in query.items() if weights.get(term)} for query in queries]
+    return weighted, n_documents, n_terms
 
 
 def _lists_of(index: DataFrame, terms: set[bytes]) -> DataFrame:
@@ -145,10 +164,12 @@ def _lists_of(index: DataFrame, terms: set[bytes]) -> DataFrame:
     return index.join(F.broadcast(wanted), "term", "left_semi")
 
 
-def _search_shards(shipped: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    shipped: Broadcast, norms_of: Callable, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One heap per item for all of a task's shards, which arrive one after the other and are held one at a time."""
     item_ids, queries = shipped.value
     pieces = (batch.filter(pc.equal(batch["shard"], shard)) for batch in batches for shard in batch["shard"].unique())
-    shards = (ShardSearch(pa.Table.from_batches(rows)) for _, rows in groupby(pieces, lambda piece: piece["shard"][0]))
-    found = best_of_shards(shards, queries, k)
+    shards = (pa.Table.from_batches(rows) for _, rows in groupby(pieces, lambda piece: piece["shard"][0]))
+    found = best_of_shards((ShardSearch(rows, norms_of) for rows in shards), queries, k)
     yield found.add_column(0, "item_id", item_ids.take(found["item"]))

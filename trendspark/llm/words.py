@@ -17,13 +17,6 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut(data[in_word], offsets_of(ends - starts)), np.searchsorted(starts, offsets)
 
 
-def count_words(texts: pa.Array) -> pa.Array:
-    """How many words :func:`split_words` finds in each text."""
-    data, offsets = _word_bytes(texts)
-    starts, _ = flagged_runs(data != 0, offsets)
-    return pa.array(np.diff(np.searchsorted(starts, offsets)))
-
-
 def _word_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat(texts)
     return np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8), offsets
