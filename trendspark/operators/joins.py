@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.checkpoints import materialize
-from trendspark.settings import BROADCAST_ROWS
+from trendspark.settings import BROADCAST_ROWS, GROUP_ROWS
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,3 +41,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     shuffle, which is the only kind whose skewed partitions Spark's adaptive execution will split.
     """
     return broadcast_if_small(materialize(rows))
+
+
+def rows_of_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str) -> DataFrame:
+    """A semi-join in which no task gets a large group whole. ``groups`` has a row per key, with its ``size`` in rows.
+
+    A group is cut into as many slices as its size calls for, by a hash of the rows' column ``spread_by``. The groups of
+    more than one slice are few, since each has very many rows, so only they have to be known before the shuffle.
+    """
+    n_slices = F.ceil(F.col(size) / GROUP_ROWS.of(rows.sparkSession)).alias("_n_slices")
+    sliced = groups.select(*keys, n_slices)
+    wanted = sliced.select(*keys, F.explode(F.sequence(F.lit(1), "_n_slices")).alias("_slice"))
+    own_slice = F.pmod(F.xxhash64(spread_by), F.coalesce("_n_slices", F.lit(1))) + 1
+    return (
+        rows.join(broadcast_if_small(sliced.where(F.col("_n_slices") > 1)), list(keys), "left")
+        .withColumn("_slice", own_slice)
+        .join(wanted, [*keys, "_slice"], "left_semi")
+        .select(rows.columns)
+    )

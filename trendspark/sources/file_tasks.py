@@ -92,6 +92,14 @@ def walk(entries_per_visit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch([list(column) for column in zip(*entries)], schema=ENTRY)
 
 
+def entries_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``uri`` of each file and folder that lies directly in the folder at each ``uri``."""
+    storage = Storage()
+    found = (uri for batch in batches for folder in batch["uri"].to_pylist() for uri, _ in storage.entries(folder))
+    for uris in batched(found, _ENTRIES_PER_BATCH):
+        yield pa.record_batch({"uri": list(uris)})
+
+
 def with_bytes(read: Callable[[pa.NativeFile], bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add as ``content`` what ``read`` takes from the file at each ``uri``, or null if it has vanished.
 

@@ -38,8 +38,16 @@ def list_files(root: Location, scratch: Location, under: DataFrame | None = None
         starts = uri_table(root.spark, [root])
     else:
         starts = uri_table(root.spark, root.children())
-    relative = F.substr("uri", F.lit(len(root.absolute) + 2))
-    return walk(starts, scratch).withColumn("path", relative).select(*FILE_COLUMNS)
+    return walk(starts, scratch).withColumn("path", _path_in(root)).select(*FILE_COLUMNS)
+
+
+def list_top(root: Location, scratch: Location) -> DataFrame:
+    """The ``path`` of each file and folder directly under the root. None of the folders is opened."""
+    if file_tasks.Storage().reaches(root.absolute):
+        entries = uri_table(root.spark, [root]).mapInArrow(file_tasks.entries_in, "uri string")
+    else:
+        entries = uri_table(root.spark, root.children())
+    return materialize_in(scratch, entries.select(_path_in(root).alias("path")))
 
 
 def walk(starts: DataFrame, scratch: Location, entries_per_visit: int = 2000) -> DataFrame:
@@ -93,6 +101,10 @@ def is_hidden(path: Column) -> Column:
     return path.rlike(r"(\A|/)(\.|_[^/=]*(/|\z))|\._COPYING_\z")
 
 
+def _path_in(root: Location) -> Column:
+    return F.substr("uri", F.lit(len(root.absolute) + 2))
+
+
 def _with_bytes(files: DataFrame, scratch: Location, read: Callable, from_whole_file: Column) -> DataFrame:
     spread, _, is_direct = _dealt_out(files)
     if not is_direct:

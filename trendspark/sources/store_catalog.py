@@ -2,17 +2,24 @@
 
 Each refresh is a numbered folder that appears by one rename. It holds only the entries that changed, or no data at
 all, and now and then the whole catalogue too, which bounds the number of folders that the present state is read from.
+
+Nearly all folders of an old store belong to jobs that ended long ago. With a :class:`Rota` these take turns, so that a
+refresh lists the running jobs and a fixed share of the others instead of the store's whole history.
 """
 
+from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.labels import job_folder
 from trendspark.functions.rules import first_that_applies
+from trendspark.functions.times import as_utc
+from trendspark.operators.joins import rows_of_groups
 from trendspark.problems import DataProblem
-from trendspark.sources.listing import FILE_COLUMNS, list_files
+from trendspark.sources.listing import FILE_COLUMNS, list_files, list_top
 from trendspark.sources.locations import Location, materialize_in, scratch_folder
 from trendspark.sources.sinks import read_outputs, save
 from trendspark.sources.versions import Versions
@@ -23,6 +30,29 @@ _CHANGES, _ALL_FILES = "changes.parquet", "files.parquet"
 _ENTRY_COLUMNS = {"refresh": "int", "change": "string", **FILE_COLUMNS}
 
 
+@dataclass(frozen=True)
+class Rota:
+    """Which top folders a refresh lists. A file at the top counts as a folder of its own.
+
+    A folder is listed every time if it is new, has a file that was written since ``active_since``, or was found changed
+    by the refresh before, the very first aside. The other folders are quiet, and each is listed once in ``n_turns``
+    refreshes. So a change in a quiet folder is recorded up to that many refreshes late, but is never lost. A folder
+    that has vanished is noticed at once.
+    """
+
+    active_since: datetime
+    n_turns: int = 8
+
+    def __post_init__(self):
+        if self.n_turns < 1:
+            raise ValueError("A rota needs at least one turn")
+
+    def passes_over(self, number: int, folder: Column, last_written: Column) -> Column:
+        """Whether the refresh of this number leaves out a folder that has not changed lately."""
+        turn = F.conv(F.substring(F.md5(folder), 1, 8), 16, 10).cast("long") % self.n_turns
+        return (last_written < F.lit(as_utc(self.active_since))) & (turn != number % self.n_turns)
+
+
 class Refresh(NamedTuple):
     """What one refresh found. They are numbered from 1."""
 
@@ -53,8 +83,10 @@ class StoreCatalog:
         self.versions = Versions(root)
         self.snapshot_every = snapshot_every
 
-    def refresh(self, store: Location) -> Refresh:
-        """List the whole store on the executors and record what differs in path, size or time. No file is opened.
+    def refresh(self, store: Location, rota: Rota | None = None) -> Refresh:
+        """List the store on the executors and record what differs in path, size or time. No file is opened.
+
+        Without a ``rota`` the whole store is listed. With one, the folders that it passes over keep their entries.
 
         A refresh that stops records nothing, so the next one finds the same changes. One that is overtaken by another
         looks again. A store that is absent is an error, since a missing mount would pass for the loss of every file.
@@ -67,7 +99,10 @@ class StoreCatalog:
             number = (self.versions.newest() or 0) + 1
             try:
                 with scratch_folder(store.spark) as scratch:
-                    changes = file_changes(self.files(as_of=number - 1), list_files(store, scratch))
+                    if rota is None:
+                        changes = file_changes(self.files(as_of=number - 1), list_files(store, scratch))
+                    else:
+                        changes = self._changes_in_due_folders(store, rota, number, scratch)
                     return self._record(number, materialize_in(scratch, changes))
             except FileExistsError:
                 if not self.versions.has(number):
@@ -84,6 +119,20 @@ class StoreCatalog:
         folder = job_folder(F.col("path")).alias("job_folder")
         return changes.select("refresh", "path", "change", folder, "n_bytes", "created_at")
 
+    def _changes_in_due_folders(self, store: Location, rota: Rota, number: int, scratch: Location) -> DataFrame:
+        top = F.substring_index("path", "/", 1).alias("top")
+        known = materialize_in(scratch, self.files(as_of=number - 1).select("*", top))
+        present = list_top(store, scratch).select(top)
+        just_changed = self.history(after=max(number - 2, 1)).select(top).distinct()
+        folders = known.groupBy("top").agg(F.max("created_at").alias("last_written"), F.count("*").alias("n_files"))
+        folders = materialize_in(scratch, folders)
+        quiet = folders.where(rota.passes_over(number, F.col("top"), F.col("last_written")))
+        passed_over = quiet.join(present, "top", "left_semi").join(just_changed, "top", "left_anti")
+        passed_over = materialize_in(scratch, passed_over.select("top"))
+        seen = list_files(store, scratch, under=present.join(passed_over, "top", "left_anti").toDF("path"))
+        compared = folders.join(passed_over, "top", "left_anti")
+        return file_changes(rows_of_groups(known, compared, ["top"], size="n_files", spread_by="path"), seen)
+
     def _record(self, number: int, changes: DataFrame) -> Refresh:
         counts = dict(changes.groupBy("change").count().collect())
         entries, earlier = changes.select(F.lit(number).alias("refresh"), "*"), self._live_tables(number - 1)
