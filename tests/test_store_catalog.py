@@ -9,11 +9,13 @@ from pyarrow import fs
 from tests.model_output import WINDOW, write_task
 from tests.support import assert_same_rows, rows_of
 from trendspark.cli import main
+from trendspark.operators.joins import rows_of_groups
 from trendspark.problems import DataProblem
+from trendspark.settings import GROUP_ROWS
 from trendspark.sources import file_tasks, listing, store_catalog
 from trendspark.sources.locations import Location
 from trendspark.sources.model_store import FileStore
-from trendspark.sources.store_catalog import StoreCatalog
+from trendspark.sources.store_catalog import Rota, StoreCatalog
 
 
 def at(microseconds: int) -> datetime:
@@ -152,3 +154,61 @@ def test_documents_are_found_on_storage_that_only_hadoop_can_reach(tmp_path, had
     write_task(tmp_path / "store", "job", "AA")
     runs = FileStore(hadoop_only / "store").metadata(WINDOW, strict=True)
     assert rows_of(runs, "path", "seed") == [("job/tasks/AA/metadata.json", 7)]
+
+
+@pytest.fixture
+def listed_folders(monkeypatch) -> list[set[str]]:
+    """The top folders that each refresh with a rota went into."""
+    listed = []
+
+    def watched(store, scratch, under=None):
+        if under is not None:
+            listed.append({path for (path,) in rows_of(under)})
+        return listing.list_files(store, scratch, under)
+
+    monkeypatch.setattr(store_catalog, "list_files", watched)
+    return listed
+
+
+def test_quiet_folders_take_turns_and_no_change_is_lost(root, put, catalog, listed_folders, lower_limit):
+    lower_limit(GROUP_ROWS, 2)
+    quiet, rota = {f"job {number}" for number in range(12)}, Rota(at(100), n_turns=3)
+    logs = [put(f"{folder}/tasks/{task}/log") for folder in quiet for task in range(5)]
+    put("running/first", microseconds=100)
+    vanished = put("vanished/file")
+    catalog.refresh(root / "store")
+    for folder in (*quiet, "running", "new"):
+        put(f"{folder}/late")
+    for file in (*logs[::5], vanished):
+        file.unlink()
+    vanished.parent.rmdir()
+
+    catalog.refresh(root / "store", rota)
+    assert {"running", "new"} < listed_folders[0] and len(listed_folders[0] & quiet) < len(quiet)
+    assert {folder for (folder,) in rows_of(catalog.history(after=1), "job_folder")} == {*listed_folders[0], "vanished"}
+    catalog.refresh(root / "store", rota)
+    catalog.refresh(root / "store", rota)
+    assert listed_folders[0] <= listed_folders[1] and not listed_folders[0] & listed_folders[2] & quiet
+    assert_same_rows(catalog.files(), listing.list_files(root / "store", root / "scratch"))
+    assert catalog.history(after=1).count() == 2 * len(quiet) + 3
+
+
+def test_a_first_refresh_with_a_rota_lists_everything(spark, root, put, catalog, hadoop_only):
+    put("top")
+    put("50% é [x]/deep/file")
+    assert main(["catalog", "--model-output", f"{root}/store", "--catalog", f"{root}/catalog", "--turns=9"], spark) == 0
+    assert sorted(rows_of(catalog.files(), "path")) == [("50% é [x]/deep/file",), ("top",)]
+    assert StoreCatalog(root / "other").refresh(hadoop_only / "store", Rota(at(100))) == (1, 2, 0, 0)
+    with pytest.raises(ValueError):
+        Rota(at(100), n_turns=0)
+
+
+def test_the_files_of_one_large_folder_are_compared_in_many_tasks(spark, lower_limit, configure):
+    lower_limit(GROUP_ROWS, 20)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    files = spark.range(3000).selectExpr("id AS path", "if(id < 1000, -1, id % 500) AS top")
+    folders = files.groupBy("top").count().where("top < 10")
+    kept = rows_of_groups(files, folders, ["top"], size="count", spread_by="path")
+    assert_same_rows(kept, files.where("top < 10"))
+    per_task = kept.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(rows_of(per_task, "count")) < (400,)

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 from textwrap import indent
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from trendspark.jobs.archive_audit import DIFFERS, UNREADABLE, audit_archive
 from trendspark.jobs.journal import STEPS
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.metadata_table import publish_metadata_table
+from trendspark.jobs.provenance import OUTDATED, releases_under, trace_sources
 from trendspark.jobs.public_files import publish_public_files
 from trendspark.jobs.release import ReleaseRequest, run_release
 from trendspark.jobs.report import promote_report
@@ -30,7 +31,7 @@ from trendspark.sources.model_store import FileStore, TableStore
 from trendspark.sources.schemas import TABLES
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, OutputExists, publish
 from trendspark.sources.snapshot_files import read_snapshots
-from trendspark.sources.store_catalog import StoreCatalog
+from trendspark.sources.store_catalog import Rota, StoreCatalog
 from trendspark.sources.store_layouts import LAYOUTS
 from trendspark.sources.tables import Tables
 from trendspark.streaming.counts import CurrentCounts, RevisionAlerts
@@ -111,6 +112,18 @@ def _promote(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"The latest report shows {release.name} for {', '.join(promote_report(release, even_if_older=True))}")
 
 
+def _trace(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    releases = {release.name: release for release in releases_under(Location(spark, arguments.output_root))}
+    if unknown := sorted({*arguments.names} - releases.keys()):
+        raise DataProblem(f"There is no release {unknown[0]} under {arguments.output_root}")
+    chosen = [release for name, release in releases.items() if name in arguments.names or not arguments.names]
+    findings = trace_sources(chosen, FileStore(Location(spark, arguments.model_output)))
+    publish(findings.orderBy("release", "finding", "source_path"), Location(spark, arguments.save))
+    outdated = sorted(findings.where(findings["finding"].isin(*OUTDATED)).groupBy("release").count().collect())
+    print("Outdated files:", ", ".join(f"{n_files} in {name}" for name, n_files in outdated) or "none")
+    return 1 if outdated else 0
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
     archive = Location(spark, arguments.archive)
     outcome = compact_store(_file_store(spark, arguments), archive, arguments.zstd_level)
@@ -129,7 +142,11 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    found = StoreCatalog(Location(spark, arguments.catalog)).refresh(Location(spark, arguments.model_output))
+    if arguments.turns < 1:
+        raise UsageError("--turns must be at least 1")
+    active_since = datetime.now(timezone.utc) - timedelta(days=arguments.active_days)
+    rota = Rota(active_since, arguments.turns) if arguments.turns > 1 else None
+    found = StoreCatalog(Location(spark, arguments.catalog)).refresh(Location(spark, arguments.model_output), rota)
     print(f"Refresh {found.number}: {found.n_added} added, {found.n_changed} changed, {found.n_removed} removed")
 
 
@@ -223,6 +240,12 @@ def _parser() -> argparse.ArgumentParser:
     promote.add_argument("name", help="the release's folder")
     promote.add_argument("--output-root", required=True, help="root of all releases")
 
+    trace = add_command("trace", _trace, "Tell which files of built releases have changed, gone or landed since.")
+    trace.add_argument("names", nargs="*", help="the releases' folders; by default all")
+    trace.add_argument("--output-root", required=True, help="root of all releases")
+    trace.add_argument("--model-output", required=True, help="root of the model's per-task files")
+    trace.add_argument("--save", required=True, help="a new .parquet or .csv for each file's finding")
+
     compact = add_command("compact", _compact, "Add the new and changed files of a store to one table per kind.")
     compact.add_argument("--model-output", required=True, help="root of the model's per-task files")
     add_store_options(compact)
@@ -239,6 +262,8 @@ def _parser() -> argparse.ArgumentParser:
     catalog = add_command("catalog", _catalog, "Record which files of a store were added, changed or removed.")
     catalog.add_argument("--model-output", required=True, help="root of the model's per-task files")
     catalog.add_argument("--catalog", required=True, help="folder of the store's catalogue")
+    catalog.add_argument("--turns", type=int, default=1, help="list a quiet job only once in this many refreshes")
+    catalog.add_argument("--active-days", type=float, default=14, help="a job is quiet this long after its last file")
 
     census = add_command("census", _census, "List the columns and types of each job's files, from their footers.")
     census.add_argument("--model-output", required=True, help="root of the model's per-task files")

@@ -159,6 +159,11 @@ class FileManifest:
             _move_parts(done, "part-", table, f"part-{batch:06d}-")
 
 
+def planned_files(table: Location) -> Location:
+    """Where a table that was merged from files keeps the :attr:`FileManifest.files` of its manifest."""
+    return table / MANIFEST / _FILES
+
+
 def _finished(table: Location, batch: int) -> Location:
     """The folder that a batch is written to. It stays, as the sign that the batch is whole, when its parts move on."""
     return table / "_batches" / f"{batch:06d}.parquet"

@@ -103,9 +103,12 @@ class FileStore:
         """Only the paths at which these runs would have their files are looked at."""
         source_path = self.layout.path(F.col("job_id"), kind, F.col("task_id"))
         wanted = runs.select(*TASK_KEY, source_path.alias("source_path")).dropna().distinct()
+        return _FileOutput(kind, materialize_in(scratch, self.files_at(wanted, scratch)), self.batch_size)
+
+    def files_at(self, wanted: DataFrame, scratch: Location) -> DataFrame:
+        """Join each row with the file at its ``source_path``, or with the part files there. Nothing else is listed."""
         paths = wanted.select(F.col("source_path").alias("path")).where(~is_hidden(F.col("path"))).distinct()
-        files = _by_source_path(self._visible(list_files(self.root, scratch, under=paths)))
-        return _FileOutput(kind, materialize_in(scratch, files.join(wanted, "source_path")), self.batch_size)
+        return _by_source_path(self._visible(list_files(self.root, scratch, under=paths))).join(wanted, "source_path")
 
     def read_documents(self, scratch: Location, landed_in: RunWindow | None = None) -> DataFrame:
         """``path``, ``created_at`` and ``content`` of each ``metadata.json``. None outside the window is opened."""
