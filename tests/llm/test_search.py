@@ -176,3 +176,13 @@ def test_converted_maxima_bound_the_impacts_in_any_corpus(documents, ranking, n_
     norms = ranking.norms(n_documents, n_documents * mean_length, lengths)
     bounds = postings.converted_maxima(postings.impact(tf, postings.own_norms(lengths)), lengths, norms)
     assert (bounds >= postings.impact(tf, norms)).all()
+
+
+def test_a_shard_is_the_same_in_whatever_portions_it_is_built(monkeypatch):
+    chance = random.Random(9)
+    texts = [zipf_text(chance, chance.choice([0, 3, 200])) for _ in range(300)]
+    docs = pa.table({"doc_id": range(len(texts)), "text": pa.array(texts).cast(pa.binary())})
+    whole = build_shard(0, docs)
+    monkeypatch.setattr(postings, "portions", lambda texts: [slice(n, n + 1) for n in range(len(texts))])
+    monkeypatch.setattr(postings, "_BLOCKS_AT_ONCE", 3)
+    assert build_shard(0, docs) == whole

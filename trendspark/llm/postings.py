@@ -8,7 +8,9 @@ Impacts depend on the corpus's mean length, which is unknown while a shard is bu
 shard takes its maxima as if it were the whole corpus, and a search converts them by :func:`converted_maxima`.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from trendspark.llm.arrays import cut, offsets_of, portions, ranges
 from trendspark.llm.words import split_words
 
 BLOCK_POSTINGS = 64
+# Compressing takes many times the memory of its input, so it is done for this many blocks at a time.
+_BLOCKS_AT_ONCE = 1024
 
 # No text has the empty term. Its row describes the shard's documents, and its ``df`` counts those that have a term.
 DOCUMENTS_ROW = b""
@@ -97,50 +101,75 @@ def decode_integers(data: np.ndarray) -> np.ndarray:
 def build_shard(shard: int, docs: pa.Table) -> list[pa.RecordBatch]:
     """The rows of a shard of ``doc_id`` and UTF-8 ``text``; none if no text has a term."""
     docs = docs.take(pc.sort_indices(docs["doc_id"]))
-    vocabulary, term, document, tf = _invert(docs["text"].combine_chunks())
-    if not len(vocabulary):
+    texts = docs["text"].combine_chunks()
+    runs, lengths = zip(*[_invert(texts, part) for part in portions(texts)])
+    lists, lengths = _merged(runs), np.concatenate(lengths)
+    if not len(lists.terms):
         return []
-    lengths = np.bincount(document, tf, len(docs)).astype(np.int64)
 
-    df = np.bincount(term)
-    list_starts, n_blocks = offsets_of(df), -(-df // BLOCK_POSTINGS)
-    block_starts = np.repeat(list_starts[:-1], n_blocks) + BLOCK_POSTINGS * ranges(np.zeros_like(df), n_blocks)
-    block_bounds = np.append(block_starts, len(term))
-    gaps = np.diff(document, prepend=0)
-    gaps[list_starts[:-1]] = document[list_starts[:-1]]
-    data, offsets = encode_integers(np.column_stack([gaps, tf]).ravel())
-    headers = [
-        document[block_bounds[1:] - 1],
-        np.maximum.reduceat(impact(tf, own_norms(lengths)[document]), block_starts),
-        np.diff(offsets[2 * block_bounds]),
+    df, norms = lists.df, own_norms(lengths)
+    n_blocks = -(-df // BLOCK_POSTINGS)
+    place = ranges(np.zeros_like(df), n_blocks)
+    bounds = np.append(np.repeat(offsets_of(df)[:-1], n_blocks) + BLOCK_POSTINGS * place, df.sum())
+    last = lists.document[bounds[1:] - 1]
+    bases = np.where(place > 0, np.roll(last, 1), 0)
+    pieces = [
+        _compress(lists, norms, bounds[first : first + _BLOCKS_AT_ONCE + 1], bases[first : first + _BLOCKS_AT_ONCE])
+        for first in range(0, len(last), _BLOCKS_AT_ONCE)
     ]
-    blocks = pa.StructArray.from_arrays([header.astype(np.int32) for header in headers], fields=list(_BLOCK))
+    data, maxima, n_bytes = map(np.concatenate, zip(*pieces))
+    headers = [header.astype(np.int32) for header in (last, maxima, n_bytes)]
+    first_blocks = offsets_of(n_blocks)
     described = {"df": [np.count_nonzero(lengths)], "doc_ids": [docs["doc_id"].to_pylist()], "lengths": [lengths]}
-    lists = {
+    columns = {
         "df": df,
-        "blocks": pa.ListArray.from_arrays(offsets_of(n_blocks), blocks),
-        "postings": cut(data, offsets[2 * list_starts]).cast(pa.binary()),
+        "blocks": pa.ListArray.from_arrays(first_blocks, pa.StructArray.from_arrays(headers, fields=list(_BLOCK))),
+        "postings": cut(data, offsets_of(n_bytes)[first_blocks]).cast(pa.binary()),
     }
-    return [_rows(shard, [DOCUMENTS_ROW], **described), _rows(shard, vocabulary.cast(pa.binary()), **lists)]
-
-
-def _invert(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms, and the number of the term, the document and the count of every posting, in that order."""
-    vocabularies, keys, counts, n_known = [], [], [], 0
-    for part in portions(texts):
-        words, offsets = split_words(texts[part])
-        coded = words.dictionary_encode()
-        document = np.repeat(np.arange(part.start, part.stop), np.diff(offsets))
-        key, count = np.unique(coded.indices.to_numpy().astype(np.int64) + n_known << 32 | document, return_counts=True)
-        vocabularies.append(coded.dictionary)
-        keys.append(key)
-        counts.append(count)
-        n_known += len(coded.dictionary)
-    shared = pa.concat_arrays(vocabularies).dictionary_encode()
-    local_term, document = np.divmod(np.concatenate(keys), 1 << 32)
-    term = shared.indices.to_numpy()[local_term]
-    order = np.argsort(term, kind="stable")
-    return shared.dictionary, term[order], document[order], np.concatenate(counts)[order]
+    return [_rows(shard, [DOCUMENTS_ROW], **described), _rows(shard, lists.terms.cast(pa.binary()), **columns)]
+
+
+class _Lists(NamedTuple):
+    """Distinct ``terms`` with ``df`` postings each, whose ``document`` and ``tf`` lie end to end in 32 bits."""
+
+    terms: pa.Array
+    df: np.ndarray
+    document: np.ndarray
+    tf: np.ndarray
+
+
+def _invert(texts: pa.Array, part: slice) -> tuple[_Lists, np.ndarray]:
+    """The lists of some consecutive texts, and the number of words in each text."""
+    words, offsets = split_words(texts[part])
+    coded, lengths = words.dictionary_encode(), np.diff(offsets)
+    document = np.repeat(np.arange(part.start, part.stop), lengths)
+    key, tf = np.unique(coded.indices.to_numpy().astype(np.int64) << 32 | document, return_counts=True)
+    return _Lists(coded.dictionary, np.bincount(key >> 32), key.astype(np.int32), tf.astype(np.int32)), lengths
+
+
+def _merged(runs: Sequence[_Lists]) -> _Lists:
+    """The runs come in order of their documents, so each list is appended to its term's without any sorting."""
+    shared = pa.concat_arrays([run.terms for run in runs]).dictionary_encode()
+    numbers = np.split(shared.indices.to_numpy(), np.cumsum([len(run.terms) for run in runs]))
+    df = np.zeros(len(shared.dictionary), np.int64)
+    for run, term in zip(runs, numbers):
+        df[term] += run.df
+    free, (document, tf) = offsets_of(df), np.empty((2, df.sum()), np.int32)
+    for run, term in zip(runs, numbers):
+        places = ranges(free[term], run.df)
+        document[places], tf[places] = run.document, run.tf
+        free[term] += run.df
+    return _Lists(shared.dictionary, df, document, tf)
+
+
+def _compress(lists: _Lists, norms: np.ndarray, bounds: np.ndarray, bases: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The bytes of the blocks between ``bounds``, and each one's maximum and size. Its gaps start at its base."""
+    document, tf = (values[bounds[0] : bounds[-1]].astype(np.int64) for values in (lists.document, lists.tf))
+    bounds = bounds - bounds[0]
+    gaps = np.diff(document, prepend=0)
+    gaps[bounds[:-1]] = document[bounds[:-1]] - bases
+    data, offsets = encode_integers(np.column_stack([gaps, tf]).ravel())
+    return data, np.maximum.reduceat(impact(tf, norms[document]), bounds[:-1]), np.diff(offsets[2 * bounds])
 
 
 def _rows(shard: int, terms, **columns) -> pa.RecordBatch:
