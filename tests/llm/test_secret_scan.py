@@ -22,10 +22,10 @@ HEX = "9f3c07b1e5a24d68c0b7f1a93e5d"
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def base_spans(text):
+def base_spans(text, whole_match=False):
     kinds = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     return sorted(
-        (match.start(group), order, name, match.end(group))
+        (match.start(0 if whole_match else group), order, name, match.end(group))
         for order, (name, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match.group(group)) >= least
@@ -39,7 +39,7 @@ def is_jumbled(word):
 
 
 def brute_force(doc_id, text):
-    spans = base_spans(text)
+    spans = base_spans(text, whole_match=True)
     listed = ",".join(f"{name}:{start}:{end}" for start, _, name, end in spans)
     counts = [sum(span[1] == order for span in spans) for order in range(3)]
     return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -58,6 +58,12 @@ def test_base_spans_match_plain_regular_expressions(spark, corpus_folder):
     assert_same_rows(found["doc_id", "n_assign", "n_access", "n_hex", "base_sha256"], [brute_force(*r) for r in rows])
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, corpus_folder):
+    found = secrets_per_document(spark, corpus_folder(documents=[(1, f'😀 my_Token = "{HEX}" token=short')]))
+    spans = "assign:5:42,hex:14:42"
+    assert rows_of(found, "spans", "base_sha256") == [(spans, hashlib.sha256(spans.encode()).hexdigest())]
+
+
 def test_all_spans_match_a_plain_count_of_owners(spark, corpus_folder):
     chance = random.Random(3)
     keys = ["".join(chance.choices("ghkmpGHJK2345_", k=chance.randint(19, 26))) for _ in range(150)]
@@ -77,8 +83,9 @@ def test_all_spans_match_a_plain_count_of_owners(spark, corpus_folder):
         is_covered = any(first <= start and end <= last for first, _, _, last in base_spans(text))
         return order < 3 or (len(owners[text[start:end]]) < 3 and len(set(text[start:end])) >= 6 and not is_covered)
 
+    whole = {n: sorted(base_spans(text, True) + [span for span in spans[n] if span[1] == 3]) for n, text, _, _ in rows}
     expected = [
-        (n, ",".join(f"{kind}:{at}:{end}" for at, order, kind, end in spans[n] if is_reported(text, at, order, end)))
+        (n, ",".join(f"{kind}:{at}:{end}" for at, order, kind, end in whole[n] if is_reported(text, at, order, end)))
         for n, text, _, _ in rows
     ]
     assert sum("owned" in listed for _, listed in expected) > 100

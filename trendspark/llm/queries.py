@@ -55,15 +55,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets, how many of each kind, and how many look live or are copied examples."""
+    """Where each document has secrets, how many of each kind, and how many look live or are copied examples.
+
+    A span is a pattern's whole match, so that of an assignment begins at its name.
+    """
     scanned = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), **ownership())
     base_kinds = [kind.name for kind in secret_scan.BASE_KINDS]
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda span: span[field].isin(*values))
 
+    def whole_match(span: Column) -> Column:
+        order = F.array_position(F.lit([kind.name for kind in secret_scan.KINDS]), span.kind)
+        return F.struct(span.match_start.alias("start"), order, span.kind.alias("kind"), span.end.alias("end"))
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        matches = F.sort_array(F.transform(spans, whole_match))
+        return F.array_join(F.transform(matches, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     return scanned.select(
         "doc_id",

@@ -76,6 +76,9 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, example_own
     * ``live`` if one owner holds it, in however many repositories;
     * ``shared`` otherwise.
 
+    ``match_start`` is where the whole match begins. That is ``start``, except for an assignment, whose match also has
+    the name before the value.
+
     Matches of one kind are leftmost and do not overlap. Null and empty texts have no secrets. Null counts as one
     owner, and as one repository of an owner. Repeated rows stay and get the same list, and an empty table gives an
     empty one. A text may be as long as a Spark string.
@@ -136,6 +139,7 @@ def _matches_of(kind: Kind, order: int) -> Column:
             F.lit(order).alias("order"),
             number.alias("number"),
             (F.length(gaps[number]) + F.length(match)).alias("advance"),
+            F.length(match).alias("match_length"),
             F.length(value).alias("length"),
             F.when(counts, F.unhex(F.sha2(value, 256))).alias("value_hash"),
             (varied & ~value.rlike(_PLACEHOLDER)).alias("looks_random"),
@@ -163,10 +167,11 @@ def _n_distinct_characters(value: Column) -> Column:
 def _with_positions(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key", "order").orderBy("number")
     return (
-        matches.select("key", "order", "number", "advance", "length", "value_hash")
+        matches.select("key", "order", "number", "advance", "match_length", "length", "value_hash")
         .distinct()
         .withColumn("end", F.sum("advance").over(in_order))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
     )
 
 
@@ -194,7 +199,7 @@ def _per_document(spans: DataFrame) -> DataFrame:
     is_base = F.col("order") < len(BASE_KINDS)
     base_reach = F.max(F.when(is_base, F.col("end"))).over(Window.partitionBy("key").orderBy("start", "order"))
     kind = F.lit([kind.name for kind in KINDS])[F.col("order")].alias("kind")
-    span = F.struct("start", "order", "end", kind, "n_repositories", "n_owners", "verdict")
+    span = F.struct("start", "order", "end", kind, "n_repositories", "n_owners", "verdict", "match_start")
     return (
         spans.where(is_base | F.col("verdict").isin("live", "shared"))
         .withColumn("base_reach", F.coalesce(base_reach, F.lit(0)))
