@@ -20,6 +20,7 @@ from trendspark.sources.manifest import BatchSize, FileManifest
 from trendspark.sources.model_store import FileStore, expected_columns
 from trendspark.sources.schemas import unused_name
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL
+from trendspark.sources.small_files import can_pack
 from trendspark.sources.store_layouts import KINDS
 from trendspark.vocabulary import TASK_KEY
 
@@ -39,8 +40,8 @@ def compact_store(store: FileStore, archive: Location, zstd_level: int = DEFAULT
     has left the store stay. A file that cannot be read, or has text where the others have numbers, is reported and
     tried again next time.
 
-    Rows stay as they are and gain the ids and path of their file. Spark packs many small files into each task, which
-    writes them as one file in order of that path, so nothing is shuffled. A metadata document is kept whole, broken
+    Rows stay as they are and gain the ids and path of their file. Many small files are packed into each task, which
+    writes them as one file in order of that path, so no row is shuffled. A metadata document is kept whole, broken
     or not. The store is only read.
     """
     with scratch_folder(archive.spark) as scratch:
@@ -106,18 +107,37 @@ def plan_reading(kind: str, files: DataFrame, table: ArchiveTable, size: BatchSi
 
 def rows_to_archive(manifest: FileManifest, batch: int) -> DataFrame:
     """The rows of a batch with the ids and the path of their file."""
+    return _with_origin(manifest.rows(batch, _labels(manifest)))
+
+
+def _labels(manifest: FileManifest) -> dict[str, str]:
+    return {**{name: name for name in TASK_KEY}, unused_name(ORIGIN, manifest.columns.names): "source_path"}
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
     # Rows that were archived once before bring an origin of their own, which is kept under a spare name.
-    spare = unused_name(ORIGIN, manifest.columns.names)
+    spare = rows.columns[len(TASK_KEY)]
     swapped = {spare: ORIGIN, ORIGIN: spare}
-    rows = manifest.rows(batch, {**{name: name for name in TASK_KEY}, spare: "source_path"})
     return rows.toDF(*[swapped.get(name.lower(), name) for name in rows.columns])
 
 
+def _add_batch(table: ArchiveTable, manifest: FileManifest, batch: int) -> None:
+    """The tasks that open small files also pack them, where they can. Spark writes the rows of the others."""
+    labels, pack = _labels(manifest), None
+    columns = manifest.columns_beside(labels)
+    if can_pack(columns, table.folder):
+        small, others = manifest.split(batch)
+        rows = _with_origin(manifest.scan(others, labels))
+        pack = small and partial(small.pack, columns, labels, rows.columns, table.zstd_level)
+    else:
+        rows = rows_to_archive(manifest, batch)
+    table.add(rows, file_states(manifest.files_of(batch)), partial(manifest.check, batch), pack)
+
+
 def _add_rows(table: ArchiveTable, manifest: FileManifest) -> tuple[int, list[str]]:
     for batch in manifest.batches:
-        files = manifest.files_of(batch)
-        if not (files.isEmpty() and table.segments()):
-            table.add(rows_to_archive(manifest, batch), file_states(files), partial(manifest.check, batch))
+        if not (manifest.files_of(batch).isEmpty() and table.segments()):
+            _add_batch(table, manifest, batch)
     archived = manifest.files.where(F.col("batch").isNotNull()).select("source_path").distinct()
     return archived.count(), report_unreadable(manifest.files)
 

@@ -28,6 +28,9 @@ BROADCAST_ROWS = Limit("spark.trendspark.maxBroadcastRows", 500_000)
 # Beyond this many jobs, a scan is narrowed by the range of their ids instead of a list.
 LISTED_JOBS = Limit("spark.trendspark.maxListedJobs", 10_000)
 
+# If a batch has more small files of one schema than this, tasks open them instead of Spark's reader.
+SCANNED_FILES = Limit("spark.trendspark.maxScannedFiles", 100)
+
 # The map's borders are cut into blocks of about this many edges, and a task works on one at a time.
 BLOCK_EDGES = Limit("spark.trendspark.blockEdges", 250_000)
 

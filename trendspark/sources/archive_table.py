@@ -84,15 +84,25 @@ class ArchiveTable:
             recover(segment)
         self._settle()
 
-    def add(self, rows: DataFrame, states: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+    def add(
+        self,
+        rows: DataFrame,
+        states: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        pack: Callable[[Location], None] | None = None,
+    ) -> None:
         """Add a segment with the ``rows`` of these files, if ``check`` accepts them as written.
 
+        Before that, ``pack`` may put more of their rows into the segment's folder, as part files in order of origin.
+
         Rows of earlier states of the files are then taken out. That rewrites only the segments that have such rows, and
         keeps the old ones under ``_replaced``.
         """
         number = max(self._places(), default=0) + 1
         with publishing(self._place(number)) as draft:
             self._write(draft, number, rows, states)
+            if pack is not None:
+                pack(draft)
             if check is not None:
                 check(self._scan(rows.schema, [draft.pattern]))
         self._settle()

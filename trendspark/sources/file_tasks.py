@@ -1,17 +1,23 @@
-"""What tasks do with files themselves: list folders, read small files, and read the footers of Parquet files."""
+"""What tasks do with files themselves: list folders, read and pack small files, and read the footers of Parquet files."""
 
 import hashlib
+import heapq
 import os
 import re
 import sys
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
-from itertools import batched
+from functools import partial
+from itertools import batched, chain, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # These functions travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,10 +28,15 @@ FOOTER = pa.schema({"n_rows": pa.int64(), "schema_id": pa.string(), "error": pa.
 # A Parquet file ends with its footer, the footer's length in four bytes, and four letters.
 TRAILER_BYTES = 8
 
+# Begins the schema id of a file whose dates are in Spark's former calendar, which only Spark's reader converts.
+OLD_CALENDAR = "julian-"
+
 # Spark notes its own types in the footers that it writes, and reads them in preference to Parquet's.
 _SPARK_TYPES = b"org.apache.spark.sql.parquet.row.metadata"
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
+_ROWS_PER_BATCH = 20_000
+_ROW_GROUP_BYTES = 32 << 20
 
 
 class Storage:
@@ -135,6 +146,58 @@ def read_footer(file: pa.NativeFile) -> bytes:
     return last(int.from_bytes(trailer[:4], "little") + TRAILER_BYTES) if trailer.endswith(b"PAR1") else trailer
 
 
+def read_rows(columns: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``columns`` of the Parquet files that the first column names, each row led by its file's other values."""
+    rows_in = partial(_rows_in, Storage(), columns)
+    for batch in batches:
+        numbered = ((rows, number) for number, uri in enumerate(batch[0].to_pylist()) for rows in rows_in(uri))
+        for portion in gathered(numbered, lambda pair: len(pair[0]), _ROWS_PER_BATCH):
+            parts, numbers = zip(*portion)
+            owners = pa.array(np.repeat(numbers, [len(part) for part in parts]))
+            labels = [label.take(owners) for label in batch.columns[1:]]
+            names = [*batch.schema.names[1:], *columns.names]
+            yield pa.record_batch([*labels, *pa.concat_batches(parts).columns], names)
+
+
+def read_in_order(columns: pa.Schema, key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the Parquet files at each ``uri`` in order of ``key``, which each file must have already."""
+    rows_in = partial(_rows_in, Storage(), columns)
+
+    def stretches(uri: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for rows in rows_in(uri):
+            runs = pc.run_end_encode(rows[key])
+            bounds = pairwise([0, *runs.run_ends.to_pylist()])
+            yield from zip(runs.values.to_pylist(), (rows[start:end] for start, end in bounds))
+
+    files = [stretches(uri) for batch in batches for uri in batch["uri"].to_pylist()]
+    return (rows for _, rows in heapq.merge(*files, key=itemgetter(0)))
+
+
+def write_part(rows: Iterator[pa.RecordBatch], schema: pa.Schema, zstd_level: int, drafts: str, folder: str) -> None:
+    """Write a task's rows, if any, as one Parquet file. It appears whole, and under the same name on every attempt."""
+    storage, row_groups = Storage(), gathered(rows, lambda part: part.nbytes, _ROW_GROUP_BYTES)
+    if (first := next(row_groups, None)) is None:
+        return
+    system, draft = storage.locate(f"{drafts}/{uuid.uuid4().hex}")
+    with pq.ParquetWriter(draft, schema, system, compression="zstd", compression_level=zstd_level) as writer:
+        for group in chain([first], row_groups):
+            writer.write(pa.Table.from_batches(group).rename_columns(schema.names).cast(schema))
+    system.move(draft, storage.locate(f"{folder}/part-{TaskContext.get().partitionId():05d}-packed.zstd.parquet")[1])
+
+
+def gathered(parts: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
+    """Consecutive parts in lists, each of which ends as soon as it has reached ``size``."""
+    portion, total = [], 0
+    for part in parts:
+        portion.append(part)
+        total += size_of(part)
+        if total >= size:
+            yield portion
+            portion, total = [], 0
+    if portion:
+        yield portion
+
+
 def describe_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the footer in ``content`` by the columns of :data:`FOOTER`."""
     for batch in batches:
@@ -143,6 +206,20 @@ def describe_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch([*files.columns, *described.columns], [*files.schema.names, *FOOTER.names])
 
 
+def _rows_in(storage: Storage, columns: pa.Schema, uri: str) -> Iterator[pa.RecordBatch]:
+    """A Parquet file's rows in the types of ``columns``, with nulls for those that it lacks. Case is ignored."""
+    system, path = storage.locate(uri)
+    with system.open_input_file(path) as file:
+        content = pq.ParquetFile(pa.BufferReader(file.read_buffer()), pre_buffer=False)
+    for rows in content.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+        if rows.schema != columns:
+            stored = {name.lower(): values for name, values in zip(rows.schema.names, rows.columns)}
+            absent = pa.nulls(len(rows))
+            widened = [stored.get(field.name.lower(), absent).cast(field.type, safe=False) for field in columns]
+            rows = pa.record_batch(widened, schema=columns)
+        yield rows
+
+
 def _describe(footer: bytes | None) -> dict:
     if footer is None:
         return {"error": "The file has vanished"}
@@ -150,6 +227,9 @@ def _describe(footer: bytes | None) -> dict:
         metadata = pq.read_metadata(pa.BufferReader(footer))
     except (pa.ArrowException, OSError) as error:
         return {"error": str(error).strip()}
+    notes = metadata.metadata or {}
     # The first two lines name the object and the root, not the columns.
-    columns = str(metadata.schema).split("\n", 2)[2].encode() + (metadata.metadata or {}).get(_SPARK_TYPES, b"")
-    return {"n_rows": metadata.num_rows, "schema_id": hashlib.sha256(columns).hexdigest()[:16]}
+    columns = str(metadata.schema).split("\n", 2)[2].encode() + notes.get(_SPARK_TYPES, b"")
+    is_old = b"org.apache.spark.legacyDateTime" in notes or notes.get(b"org.apache.spark.version", b"")[:2] == b"2."
+    schema_id = (OLD_CALENDAR if is_old else "") + hashlib.sha256(columns).hexdigest()[:16]
+    return {"n_rows": metadata.num_rows, "schema_id": schema_id}

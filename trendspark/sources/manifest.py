@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 
 from trendspark.operators.ordering import running_totals
 from trendspark.problems import DataProblem
-from trendspark.sources.census import StoredSchema, take_census
+from trendspark.sources.census import Census, StoredSchema, take_census
 from trendspark.sources.drift import conformed, merged_schema
 from trendspark.sources.locations import Location, escape_glob, materialize_in, scratch_folder
 from trendspark.sources.schemas import Columns, empty_table, quoted, unused_name
 from trendspark.sources.sinks import publishing, save
+from trendspark.sources.small_files import SmallFiles, split_off_small
 
 Writer = Callable[[DataFrame, Location], None]
 
@@ -118,13 +119,27 @@ class FileManifest:
         return self.files.where(F.col("batch") == batch)
 
     def rows(self, batch: int, labels: Mapping[str, str]) -> DataFrame:
-        """The rows of a batch in the merged schema, from one scan per stored schema and without a shuffle.
+        """The rows of a batch in the merged schema, none of which is shuffled.
 
+        Tasks open small files themselves where there are many. The others take one scan per stored schema.
         ``labels`` maps further columns to those of :attr:`files` that fill them. They replace stored ones of that name.
         """
-        spark = self.folder.spark
-        files = self.files_of(batch).select("uri", "schema_id", *labels.values()).toArrow()
-        kept = StructType([field for field in self.columns if field.name.lower() not in labels])
+        small, others = self.split(batch)
+        scanned = self.scan(others, labels)
+        return scanned.union(small.rows(self.columns_beside(labels), labels)) if small else scanned
+
+    def split(self, batch: int) -> tuple[SmallFiles | None, DataFrame]:
+        """The files of a batch that tasks had better open themselves, if any, and those to :meth:`scan`."""
+        return split_off_small(Census(self.files_of(batch), self.schemas))
+
+    def columns_beside(self, labels: Mapping[str, str]) -> StructType:
+        """The merged columns that no label replaces."""
+        return StructType([field for field in self.columns if field.name.lower() not in labels])
+
+    def scan(self, planned: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+        """Like :meth:`rows` for some of a batch's files, all through Spark's reader."""
+        spark, kept = self.folder.spark, self.columns_beside(labels)
+        files = planned.select("uri", "schema_id", *labels.values()).toArrow()
         key = unused_name("file", [*kept.names, *labels])
 
         def scan(schema_id: str) -> DataFrame:
