@@ -86,3 +86,12 @@ def test_tasks_read_the_same_rows_as_sparks_reader(spark, root, tmp_path, config
     scanned, opened = (archive_table(root / name, "samples").read() for name in ("scanned", "opened"))
     assert opened.schema == scanned.schema and len(rows_of(opened)) == 6
     assert_same_rows(opened, scanned)
+
+
+def test_an_audit_of_many_small_files_names_none_to_sparks_reader(land, root, scanned_paths):
+    store = land()
+    compact_store(store, root / "archive")
+    scanned_paths.clear()
+    findings = audit_archive(store, root / "archive")
+    assert rows_of(findings, "finding", "n_stored_rows", "n_archived_rows") == [("verified", 3, 3)] * len(TASKS)
+    assert max(scanned_paths) == 1

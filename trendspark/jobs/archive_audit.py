@@ -5,6 +5,7 @@ order of rows changes. Both are sums, so a very large file is added up where its
 """
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,9 +55,12 @@ def audit_archive(store: FileStore, archive: Location) -> DataFrame:
 def file_totals(rows: DataFrame, columns: StructType) -> DataFrame:
     """For the rows of each file, as ``source_path``, their ``n_rows`` and the ``checksum`` of these ``columns``."""
     widened = rows.select(*conformed(rows.schema, columns))
-    values = [_hashable(F.col(quoted(field.name)), field.dataType) for field in columns if field.name != ORIGIN]
-    checksum = F.sum(F.xxhash64(*values).cast(_TOTALS["checksum"]))
-    return widened.groupBy(ORIGIN).agg(F.count("*"), checksum).toDF(*_TOTALS)
+    values = [_hashed_parts(F.col(quoted(field.name)), field.dataType) for field in columns if field.name != ORIGIN]
+    hashed = widened.select(ORIGIN, F.xxhash64(*chain.from_iterable(values)).alias("hash"))
+    # Wide decimals are slow to add. Pieces of the hashes are added as integers, which have room for 2^47 rows.
+    pieces = {shift: F.shiftright("hash", shift).bitwiseAND(0xFFFF if shift < 48 else -1) for shift in (0, 16, 32, 48)}
+    checksum = sum(F.sum(piece).cast("decimal(19,0)") * (1 << shift) for shift, piece in pieces.items())
+    return hashed.groupBy(ORIGIN).agg(F.count("*"), checksum.cast(_TOTALS["checksum"])).toDF(*_TOTALS)
 
 
 def _findings(kind: str, files: DataFrame, table: ArchiveTable, size: BatchSize, scratch: Location) -> DataFrame:
@@ -110,6 +114,10 @@ def _side_by_side(stored: DataFrame, archived: DataFrame) -> DataFrame:
 
 
 def _hashable(value: Column, kind: DataType) -> Column:
+    return F.struct(*_hashed_parts(value, kind))
+
+
+def _hashed_parts(value: Column, kind: DataType) -> list[Column]:
     """Spark's hash skips nulls, runs lists together and refuses maps. This makes each of them count."""
     match kind:
         case StructType():
@@ -123,4 +131,4 @@ def _hashable(value: Column, kind: DataType) -> Column:
             parts = [F.to_json(value)]
         case _:
             parts = [value]
-    return F.struct(value.isNull(), *parts)
+    return [value.isNull(), *parts]
