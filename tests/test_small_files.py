@@ -95,3 +95,12 @@ def test_an_audit_of_many_small_files_names_none_to_sparks_reader(land, root, sc
     findings = audit_archive(store, root / "archive")
     assert rows_of(findings, "finding", "n_stored_rows", "n_archived_rows") == [("verified", 3, 3)] * len(TASKS)
     assert max(scanned_paths) == 1
+
+
+def test_segments_with_interleaved_paths_are_combined_into_one_ordered_part(land, root, tmp_path):
+    for task_ids in (TASKS[::2], TASKS[1::2]):
+        compact_store(land(task_ids), root / "archive")
+    assert consolidate_archive(root / "archive", min_growth=1.5)["samples"] == 1
+    (origins,) = origins_by_part(tmp_path)
+    assert origins == sorted(origins)
+    assert_same_rows(archive_table(root / "archive", "samples").read()["task_id", "value"], ROWS)

@@ -17,10 +17,12 @@ from pyspark.sql.types import StructType
 
 from trendspark.operators.joins import broadcast_if_small
 from trendspark.problems import DataProblem
+from trendspark.sources.census import take_census
 from trendspark.sources.drift import conformed, merged_schema
-from trendspark.sources.listing import FILE_COLUMNS
-from trendspark.sources.locations import Location
+from trendspark.sources.listing import FILE_COLUMNS, uri_table, walk
+from trendspark.sources.locations import Location, scratch_folder
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, last_whole, publishing, read_outputs, recover, retire, save
+from trendspark.sources.small_files import as_parts, can_pack
 
 # The path of the file that a row was taken from.
 ORIGIN = "archived_from"
@@ -122,8 +124,19 @@ class ArchiveTable:
             if not any(choices):
                 return n_before - len(segments)
             for numbers in filter(None, choices):
-                rows = self._read([segments[number] for number in numbers])
-                self.add(rows, self.contents().where(F.col("segment").isin(numbers)), partial(_check_copy, rows))
+                states = self.contents().where(F.col("segment").isin(numbers))
+                self._combine([segments[number] for number in numbers], states)
+
+    def _combine(self, segments: list[Location], states: DataFrame) -> None:
+        """Each part file is in order already, so tasks that can open the parts need not sort their rows again."""
+        rows, spark = self._read(segments), self.folder.spark
+        with scratch_folder(spark) as scratch:
+            pack = None
+            if can_pack(rows.schema, self.folder):
+                files = walk(uri_table(spark, segments), scratch).where(F.col("uri").rlike(rf"/{_ROWS}/part-[^/]*\z"))
+                parts = as_parts(take_census(files, scratch))
+                pack = parts and partial(parts.repack, rows.schema, ORIGIN, self.zstd_level)
+            self.add(rows.limit(0) if pack else rows, states, partial(_check_copy, rows), pack)
 
     def _read(self, segments: list[Location]) -> DataFrame:
         *earlier, newest = segments
