@@ -104,3 +104,15 @@ def test_segments_with_interleaved_paths_are_combined_into_one_ordered_part(land
     (origins,) = origins_by_part(tmp_path)
     assert origins == sorted(origins)
     assert_same_rows(archive_table(root / "archive", "samples").read()["task_id", "value"], ROWS)
+
+
+@pytest.fixture
+def runs(table):
+    return table("job_id string, task_id string", *[("job", task_id) for task_id in TASKS])
+
+
+def test_a_release_opens_few_parts_of_an_archive_of_many_small_files(land, root, runs):
+    compact_store(land(), root / "archive")
+    rows = ArchiveStore(root / "archive").output("samples", runs, root).rows
+    assert len(rows.inputFiles()) <= 2
+    assert_same_rows(rows["task_id", "value"], ROWS)
