@@ -116,3 +116,21 @@ def test_a_release_opens_few_parts_of_an_archive_of_many_small_files(land, root,
     rows = ArchiveStore(root / "archive").output("samples", runs, root).rows
     assert len(rows.inputFiles()) <= 2
     assert_same_rows(rows["task_id", "value"], ROWS)
+
+
+def test_a_stopped_merge_of_many_small_files_goes_on(land, root, runs, scanned_paths, monkeypatch):
+    store, release = FileStore(land().root, batch_size=BatchSize(n_files=120)), ReleaseFolder(root, "release")
+    rows, batches = FileManifest.rows, []
+
+    def stopping_once(manifest, batch, labels):
+        batches.append(batch)
+        if batches == [0, 1]:
+            raise OSError("made up for the test")
+        return rows(manifest, batch, labels)
+
+    monkeypatch.setattr(FileManifest, "rows", stopping_once)
+    with pytest.raises(OSError, match="made up"):
+        merge_output(store, "samples", runs, release)
+    assert merge_output(store, "samples", runs, release) == []
+    assert batches == [0, 1, 1] and max(scanned_paths) == 1
+    assert_same_rows(read_output(release.samples)["task_id", "value"], ROWS)
