@@ -120,3 +120,14 @@ def test_a_hot_task_is_split_when_the_runs_are_too_many_to_broadcast(spark, conf
         "sin(id) AS value",
     )
     assert "SortMergeJoin(skew=true)" in "".join(plans_run(operator, weekly_winners(metadata), samples))
+
+
+@pytest.mark.parametrize(("broadcast_rows", "join"), [(5, "BroadcastHashJoin"), (4, "ShuffledHashJoin")])
+def test_thinning_looks_up_one_row_per_task_and_never_sorts_the_draws(spark, configure, capsys, broadcast_rows, join):
+    configure({BROADCAST_ROWS.key: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
+    samples = spark.range(1000).selectExpr("'job' AS job_id", "string(id % 5) AS task_id", "id div 10 AS _draw")
+    thinned = posterior.rows_of_draws(samples, materialize(posterior.choose_draws(samples)))
+    thinned.explain()
+    plan = capsys.readouterr().out
+    assert join in plan and "Sort" not in plan
+    assert thinned.schema == samples.schema and thinned.count() == 5 * 10 * 2

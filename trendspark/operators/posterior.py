@@ -14,6 +14,7 @@ from trendspark.operators.quantiles import exact_quantiles
 from trendspark.operators.runs import distinct_tasks, label_by_run, run_lookup, weekly_winners
 from trendspark.operators.summaries import is_variable
 from trendspark.operators.trends import TASK_DAY
+from trendspark.settings import BROADCAST_ROWS
 from trendspark.vocabulary import GROWTH_THRESHOLD, NATION, NOWCAST, RT, RUN_KEY, TASK_KEY, WEEK_DAYS
 
 CURVE_KEY = [*TASK_KEY, "_draw"]
@@ -246,5 +247,12 @@ def choose_draws(samples: DataFrame, per_task: int = 10, seed: int = 42) -> Data
 
 
 def rows_of_draws(samples: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Every row of the chosen curves, with all columns."""
-    return samples.join(chosen.select(*CURVE_KEY), CURVE_KEY, "left_semi").to(samples.schema)
+    """Every row of the chosen curves, of which each task has a few, with all columns.
+
+    The rows are looked up in a table with one row per task. If even that is too large to broadcast, they are shuffled
+    once and stream past its partitions, so they are never sorted or spilled.
+    """
+    picks = materialize(chosen.groupBy(*TASK_KEY).agg(F.collect_list("_draw")).toDF("job", "task", "draws"))
+    strategy = "broadcast" if picks.count() <= BROADCAST_ROWS.of(samples.sparkSession) else "shuffle_hash"
+    in_task = (samples["job_id"] == picks["job"]) & (samples["task_id"] == picks["task"])
+    return samples.join(picks.hint(strategy), in_task & F.array_contains(picks["draws"], samples["_draw"]), "left_semi")
