@@ -134,3 +134,10 @@ def test_a_stopped_merge_of_many_small_files_goes_on(land, root, runs, scanned_p
     assert merge_output(store, "samples", runs, release) == []
     assert batches == [0, 1, 1] and max(scanned_paths) == 1
     assert_same_rows(read_output(release.samples)["task_id", "value"], ROWS)
+
+
+def test_many_small_files_are_merged_with_each_tasks_rows_together(land, root, runs, scanned_paths):
+    release = ReleaseFolder(root, "release")
+    assert merge_output(land(), "samples", runs, release, strict=True, cluster=True) == []
+    parts = [pq.read_table(part)["task_id"].to_pylist() for part in Path(release.samples.uri).glob("part-*")]
+    assert [*filter(None, parts)] == [[task_id for task_id, _ in ROWS]] and max(scanned_paths) == 1
