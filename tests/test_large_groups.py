@@ -5,9 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
-from trendspark.operators import ordering
+from trendspark.operators import ordering, posterior
 from trendspark.operators.joins import broadcast_if_small
 from trendspark.operators.quantiles import exact_quantiles
 from trendspark.plans.catalog import QUERIES
@@ -100,3 +101,25 @@ def test_queries_give_the_same_result_when_groups_are_spread(spark, odd_data, lo
     lower_limit(BROADCAST_ROWS, 5)
     statement = getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
     assert_matches_sql(QUERIES[name](spark, odd_data), statement, odd_data)
+
+
+def test_more_reruns_are_compared_by_more_tasks_and_not_by_larger_ones(spark, configure):
+    configure({GROUP_ROWS.key: 200})
+    metadata = spark.range(2).selectExpr(
+        "string(id) AS job_id",
+        "'task' AS task_id",
+        "'AA' AS geo_value",
+        "'RSV' AS disease",
+        "DATE '2025-01-29' AS production_date",
+        "'2025-01-29T10:00:00Z' AS run_at",
+    )
+    samples = spark.range(8000).selectExpr(
+        "string(id % 2) AS job_id",
+        "'task' AS task_id",
+        "date_add(DATE '2025-01-01', int(id div 4)) AS reference_date",
+        "double(id) AS value",
+    )
+    draws = samples.join(posterior._contested_tasks(metadata), ["job_id", "task_id"])
+    distances = posterior._distances_from_winner(draws, spread=False).withColumn("task", F.spark_partition_id())
+    tasks, found = zip(*rows_of(distances, "task", "ks_distance"))
+    assert found == (0.5,) * 2000 and 4 * np.bincount(tasks).max() <= 2 * 200

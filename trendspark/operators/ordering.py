@@ -8,6 +8,7 @@ has to meet the others.
 List a group's most varied key first: Spark sorts by a prefix of that one before it compares whole rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -41,6 +42,17 @@ def by_group_size(
     return in_one_task.unionByName(compute(join_null_safe(rows, large, keys, "left_semi"), True))
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal small groups out whole, to so many tasks that each gets about as many rows as one group may have.
+
+    Spark sizes tasks by compressed bytes, up to a fixed number of them, so what each has to sort grows with the table.
+    Counting runs a job, so pass rows that are cheap to read again.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(math.ceil(rows.count() / GROUP_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *keys)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str], spread: bool
 ) -> DataFrame:

@@ -9,7 +9,13 @@ from trendspark.checkpoints import materialize
 from trendspark.functions import bits
 from trendspark.functions.numbers import is_finite, variance
 from trendspark.operators.joins import as_lookup
-from trendspark.operators.ordering import by_group_size, place_among_baseline, rank_sums, running_totals
+from trendspark.operators.ordering import (
+    by_group_size,
+    in_bounded_tasks,
+    place_among_baseline,
+    rank_sums,
+    running_totals,
+)
 from trendspark.operators.quantiles import exact_quantiles
 from trendspark.operators.runs import distinct_tasks, label_by_run, run_lookup, weekly_winners
 from trendspark.operators.summaries import is_variable
@@ -137,6 +143,8 @@ def _distances_from_winner(draws: DataFrame, spread: bool) -> DataFrame:
     before one. The winner's values therefore need not be copied to each task it replaced.
     """
     keys = ["reference_date", *TASK_KEY, *_WINNER_KEY, "n_baseline"]
+    if not spread:
+        draws = in_bounded_tasks(draws, _WINNER_DAY)
     placed = place_among_baseline(draws, _WINNER_DAY, TASK_KEY, spread).where(F.col("n_baseline") > 0)
     steps = running_totals(placed, keys, ["value", "n_below", "n_up_to"], ["n"], spread)
     n_old, n_new = F.col("n_total"), F.col("n_baseline")
