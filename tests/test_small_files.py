@@ -15,6 +15,7 @@ from trendspark.jobs.archive_audit import audit_archive
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.jobs.merge import merge_output
 from trendspark.settings import SCANNED_FILES
+from trendspark.sources import file_tasks
 from trendspark.sources.archive_store import ArchiveStore
 from trendspark.sources.archive_table import ORIGIN, archive_table
 from trendspark.sources.manifest import BatchSize, FileManifest
@@ -141,3 +142,44 @@ def test_many_small_files_are_merged_with_each_tasks_rows_together(land, root, r
     assert merge_output(land(), "samples", runs, release, strict=True, cluster=True) == []
     parts = [pq.read_table(part)["task_id"].to_pylist() for part in Path(release.samples.uri).glob("part-*")]
     assert [*filter(None, parts)] == [[task_id for task_id, _ in ROWS]] and max(scanned_paths) == 1
+
+
+def parts_packed_by_tasks(release: ReleaseFolder) -> list[pa.Table]:
+    """The filled parts of the merged draws, none of whose rows may have gone through Spark's writer."""
+    parts = [part for path in Path(release.samples.uri).glob("part-*") if (part := pq.ParquetFile(path)).num_row_groups]
+    assert all(part.metadata.created_by.startswith("parquet-cpp") for part in parts)
+    assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+    assert {part.schema_arrow.field("task_id").type for part in parts} == {pa.string()}
+    return [part.read() for part in parts]
+
+
+@pytest.mark.parametrize("is_settled", [True, False])
+def test_many_tasks_are_copied_out_of_an_archive_as_ranges(land, root, tmp_path, table, monkeypatch, is_settled):
+    archive, release = root / "archive +%é", ReleaseFolder(root, "release")
+    compact_store(land(), archive)
+    rerun = pa.Table.from_pylist([{**DRAW, "value": 7, "engine": "v2"}])
+    write_file(tmp_path / f"store/job/samples/{TASKS[0]}.parquet", rerun)
+    if not is_settled:
+        monkeypatch.setattr("trendspark.sources.archive_table.ArchiveTable._settle", lambda _: None)
+    compact_store(land([]), archive)
+    runs = table("job_id string, task_id string", *[("job", task_id) for task_id in [*TASKS[::2], TASKS[2]]])
+    assert merge_output(ArchiveStore(archive), "samples", runs, release, strict=True, cluster=True) == []
+    kept = [(task_id, value, None) for task_id, value in ROWS if task_id in TASKS[2::2]]
+    assert_same_rows(read_output(release.samples)["task_id", "value", "engine"], [(TASKS[0], 7, "v2"), *kept])
+    parts = sorted(part["task_id"].to_pylist() for part in parts_packed_by_tasks(release))
+    assert parts == [TASKS[:1], [task_id for task_id, *_ in kept]]
+
+
+def test_ranges_may_cross_batches_and_row_groups_and_bring_no_other_texts(tmp_path):
+    numbers = range(130_000)
+    stored = pa.table({"n": numbers, "text": [f"text {n}" if n % 7 else None for n in numbers]})
+    pq.write_table(stored, tmp_path / "whole.parquet", row_group_size=30_000)
+    ranges = [[129_999, 130_000], [0, 1], [1, 5], [19_990, 30_010], [59_000, 60_000]]
+    schema = file_tasks.coded(stored.schema)
+    rows = file_tasks.read_ranges(schema, f"{tmp_path}/whole.parquet", ranges)
+    file_tasks.write_part(rows, schema, 3, str(tmp_path), str(tmp_path), "copy")
+    (copy,) = tmp_path.glob("part-*")
+    expected = stored.take([n for start, end in sorted(ranges) for n in range(start, end)])
+    assert pq.read_table(copy) == expected
+    texts = pq.read_table(copy, read_dictionary=["text"])["text"].combine_chunks().dictionary
+    assert len(texts) == len(expected["text"].drop_null())

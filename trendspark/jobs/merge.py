@@ -80,7 +80,7 @@ def merge_output(
             if strict and sound is not None:
                 # Stop before the copy instead of after it.
                 _missing_output(kind, runs, sound.withColumn("n_usable", F.lit(1)), strict)
-            tallies = _tallies(kind, output.copy_to(draft, write), draft)
+            tallies = _tallies(kind, output.copy_to(draft, write, zstd_level), draft)
             delivered = tallies if sound is None else tallies.join(sound, TASK_KEY, "left_semi")
             return _missing_output(kind, runs, delivered, strict)
 

@@ -42,7 +42,7 @@ class ReleaseRequest:
         check_landing: Whether a task's metadata must also have landed inside the window.
         strict: Whether flawed input stops the job instead of being reported.
         review_report: Whether to prepare the review's tables, which needs the visit snapshots.
-        cluster: Whether to sort the merged rows of each written file by task.
+        cluster: Whether each task's merged rows must lie together within each written file.
     """
 
     name: str

@@ -7,10 +7,13 @@ from trendspark.operators.documents import discover_metadata
 from trendspark.operators.joins import as_lookup
 from trendspark.operators.runs import RunWindow, in_jobs_of, rows_of_runs
 from trendspark.problems import DataProblem
+from trendspark.settings import SCANNED_FILES
 from trendspark.sources.archive_table import ORIGIN, ArchiveTable, archive_table
-from trendspark.sources.locations import Location
+from trendspark.sources.locations import Location, materialize_in
+from trendspark.sources.manifest import Writer
 from trendspark.sources.model_store import TableOutput, TaskOutput, expected_columns, runs_in_documents
 from trendspark.sources.schemas import REQUIRED_OUTPUT, empty_table, require_columns
+from trendspark.sources.small_files import can_pack, copy_ranges
 from trendspark.sources.store_layouts import PLAIN, StoreLayout
 from trendspark.vocabulary import TASK_KEY
 
@@ -33,14 +36,39 @@ class ArchiveStore:
         """Only the segments that hold these runs' files are opened, and only their columns are in the result."""
         tasks = as_lookup(runs.select(*TASK_KEY))
         paths = tasks.select(self.layout.path(F.col("job_id"), kind, F.col("task_id")).alias("source_path"))
-        rows = self._table(kind).read_around(paths)
+        table = self._table(kind)
+        rows = table.read_around(paths)
         if rows is None:
             rows = empty_table(self.root.spark, {**dict.fromkeys(TASK_KEY, "string"), **expected_columns(kind)})
         rows = require_columns(rows.drop(ORIGIN), REQUIRED_OUTPUT[kind], kind)
-        return TableOutput(rows_of_runs(rows.where(in_jobs_of(tasks)), tasks))
+        rows = rows_of_runs(rows.where(in_jobs_of(tasks)), tasks)
+        is_worthwhile = tasks.count() > SCANNED_FILES.of(self.root.spark) and can_pack(rows.schema, table.folder)
+        ranges = table.ranges_around(paths, TASK_KEY, scratch) if is_worthwhile else None
+        if ranges is None:
+            return TableOutput(rows)
+        return _ArchivedOutput(rows, materialize_in(scratch, rows_of_runs(ranges, tasks)))
 
     def _table(self, kind: str) -> ArchiveTable:
         table = archive_table(self.root, kind)
         if not table.segments():
             raise DataProblem(f"There is no archive at {table.folder}")
         return table
+
+
+class _ArchivedOutput(TableOutput):
+    """A task's rows lie together in the archive's parts, so they are copied as ranges and need no sort."""
+
+    def __init__(self, rows: DataFrame, ranges: DataFrame):
+        super().__init__(rows)
+        self.ranges = ranges
+
+    def copy_to(self, draft: Location, write: Writer, zstd_level: int) -> DataFrame:
+        if not can_pack(self.rows.schema, draft):
+            return super().copy_to(draft, write, zstd_level)
+        write(self.rows.limit(0), draft)
+        copy_ranges(self.ranges, self.rows.schema, zstd_level, draft)
+        written = draft.spark.read.schema(self.rows.schema).parquet(draft.pattern)
+        planned = self.ranges.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+        if (found := written.count()) != planned:
+            raise DataProblem(f"The copy in {draft} has {found} rows, not {planned}; did the archive change?")
+        return written

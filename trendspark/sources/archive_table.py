@@ -7,7 +7,7 @@ old ones are hidden on reading. There is one writer per table.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from itertools import accumulate
 
@@ -17,12 +17,12 @@ from pyspark.sql.types import StructType
 
 from trendspark.operators.joins import broadcast_if_small
 from trendspark.problems import DataProblem
-from trendspark.sources.census import take_census
+from trendspark.sources.census import Census, take_census
 from trendspark.sources.drift import conformed, merged_schema
 from trendspark.sources.listing import FILE_COLUMNS, uri_table, walk
 from trendspark.sources.locations import Location, scratch_folder
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, last_whole, publishing, read_outputs, recover, retire, save
-from trendspark.sources.small_files import as_parts, can_pack
+from trendspark.sources.small_files import as_parts, can_open, can_pack, ranges_in
 
 # The path of the file that a row was taken from.
 ORIGIN = "archived_from"
@@ -69,11 +69,22 @@ class ArchiveTable:
 
     def read_around(self, files: DataFrame) -> DataFrame | None:
         """Like :meth:`read` for only the segments that hold one of these ``source_path``; None if none does."""
-        holding = self.contents().join(files, "source_path", "left_semi").select("segment").distinct()
-        numbers = {row.segment for row in holding.collect()}
-        segments = [segment for number, segment in self.segments().items() if number in numbers]
+        segments = self._holding(files)
         return self._read(segments) if segments else None
 
+    def ranges_around(self, files: DataFrame, keys: Sequence[str], scratch: Location) -> DataFrame | None:
+        """Where the rows of :meth:`read_around` lie; None if there are none or if only Spark's reader can open them.
+
+        Each range has its rows' origin and ``keys``, the ``uri`` of a part, and its ``start`` and ``end`` in that.
+        """
+        if not (segments := self._holding(files)) or not can_open(parts := _parts_of(segments, scratch)):
+            return None
+        ranges, newest = ranges_in(parts, [ORIGIN, *keys]), segments[-1]
+        if (newest.parent / _SETTLED).exists():
+            return ranges
+        is_new = F.col("uri").startswith(f"{newest.absolute}/")
+        return ranges.where(is_new).union(_without(ranges.where(~is_new), _paths_in(newest)))
+
     def schema(self) -> StructType:
         """The columns of the rows so far, which new rows must fit."""
         return StructType() if self.contents().isEmpty() else self.read().drop(ORIGIN).schema
@@ -133,11 +144,15 @@ class ArchiveTable:
         with scratch_folder(spark) as scratch:
             pack = None
             if can_pack(rows.schema, self.folder):
-                files = walk(uri_table(spark, segments), scratch).where(F.col("uri").rlike(rf"/{_ROWS}/part-[^/]*\z"))
-                parts = as_parts(take_census(files, scratch))
+                parts = as_parts(_parts_of(segments, scratch))
                 pack = parts and partial(parts.repack, rows.schema, ORIGIN, self.zstd_level)
             self.add(rows.limit(0) if pack else rows, states, partial(_check_copy, rows), pack)
 
+    def _holding(self, files: DataFrame) -> list[Location]:
+        holding = self.contents().join(files, "source_path", "left_semi").select("segment").distinct()
+        numbers = {row.segment for row in holding.collect()}
+        return [segment for number, segment in self.segments().items() if number in numbers]
+
     def _read(self, segments: list[Location]) -> DataFrame:
         *earlier, newest = segments
         if (newest.parent / _SETTLED).exists():
@@ -209,6 +224,11 @@ def _check_copy(rows: DataFrame, written: DataFrame) -> None:
         raise DataProblem(f"The combined segment has {found} rows, not {expected}")
 
 
+def _parts_of(segments: list[Location], scratch: Location) -> Census:
+    files = walk(uri_table(scratch.spark, segments), scratch)
+    return take_census(files.where(F.col("uri").rlike(rf"/{_ROWS}/part-[^/]*\z")), scratch)
+
+
 def _paths_in(segment: Location) -> DataFrame:
     return read_outputs(segment.spark, [segment / _CONTENTS], {"source_path": "string"})
 

@@ -6,6 +6,7 @@ import os
 import re
 import sys
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
@@ -36,7 +37,9 @@ _SPARK_TYPES = b"org.apache.spark.sql.parquet.row.metadata"
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 64
 _ROWS_PER_BATCH = 20_000
+_KEYS_PER_BATCH = 250_000
 _ROW_GROUP_BYTES = 32 << 20
+_CODED_TEXT = pa.dictionary(pa.int32(), pa.string())
 
 
 class Storage:
@@ -146,17 +149,59 @@ def read_footer(file: pa.NativeFile) -> bytes:
     return last(int.from_bytes(trailer[:4], "little") + TRAILER_BYTES) if trailer.endswith(b"PAR1") else trailer
 
 
-def read_rows(columns: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``columns`` of the Parquet files that the first column names, each row led by its file's other values."""
+def coded(columns: pa.Schema) -> pa.Schema:
+    """The columns with their texts as dictionary codes, so that a copy need not spell out and hash each row's text."""
+    return pa.schema(field.with_type(_CODED_TEXT) if field.type == pa.string() else field for field in columns)
+
+
+def read_rows(labels: pa.Schema, columns: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``columns`` of the Parquet files that the first column names, each row led by its file's ``labels``."""
     rows_in = partial(_rows_in, Storage(), columns)
     for batch in batches:
         numbered = ((rows, number) for number, uri in enumerate(batch[0].to_pylist()) for rows in rows_in(uri))
         for portion in gathered(numbered, lambda pair: len(pair[0]), _ROWS_PER_BATCH):
             parts, numbers = zip(*portion)
-            owners = pa.array(np.repeat(numbers, [len(part) for part in parts]))
-            labels = [label.take(owners) for label in batch.columns[1:]]
-            names = [*batch.schema.names[1:], *columns.names]
-            yield pa.record_batch([*labels, *pa.concat_batches(parts).columns], names)
+            files = batch.take(pa.array(numbers))
+            owners = pa.array(np.repeat(np.arange(len(parts)), [len(part) for part in parts]))
+            leading = [values.cast(kind).take(owners) for values, kind in zip(files.columns[1:], labels.types)]
+            yield pa.record_batch([*leading, *pa.concat_batches(parts).columns], [*labels.names, *columns.names])
+
+
+def find_ranges(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each stretch of rows with equal texts in ``keys``: those, its file's ``uri``, its ``start`` and ``end``."""
+    storage = Storage()
+    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+        (system, path), position = storage.locate(uri), 0
+        with system.open_input_file(path) as file:
+            content = pq.ParquetFile(file, read_dictionary=keys, pre_buffer=False)
+            for rows in content.iter_batches(_KEYS_PER_BATCH, columns=keys, use_threads=False):
+                changes = [np.diff(rows[key].indices.fill_null(-1).to_numpy(), prepend=-2) != 0 for key in keys]
+                starts = np.flatnonzero(np.any(changes, axis=0))
+                bounds = np.append(starts, len(rows)) + position
+                found = {key: rows[key].take(starts).cast(pa.string()) for key in keys}
+                yield pa.record_batch({**found, "uri": [uri] * len(starts), "start": bounds[:-1], "end": bounds[1:]})
+                position += len(rows)
+
+
+def read_ranges(columns: pa.Schema, uri: str, ranges: Iterable[list[int]]) -> Iterator[pa.RecordBatch]:
+    """The rows of a Parquet file from each start to before its end. Row groups without any of them are not read."""
+    (system, path), waiting, group_end = Storage().locate(uri), deque(sorted(ranges)), 0
+    with system.open_input_file(path) as file:
+        content = _opened(file, columns)
+        for group in range(content.num_row_groups):
+            position, group_end = group_end, group_end + content.metadata.row_group(group).num_rows
+            if not waiting or waiting[0][0] >= group_end:
+                continue
+            for rows in content.iter_batches(_ROWS_PER_BATCH, [group], use_threads=False):
+                is_wanted, batch_end = np.zeros(len(rows), bool), position + len(rows)
+                while waiting and waiting[0][0] < batch_end:
+                    start, end = waiting.popleft()
+                    is_wanted[start - position : end - position] = True
+                    if end > batch_end:
+                        waiting.appendleft([batch_end, end])
+                if is_wanted.any():
+                    yield _conformed(rows, columns).filter(is_wanted)
+                position = batch_end
 
 
 def read_in_order(columns: pa.Schema, key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,16 +218,24 @@ def read_in_order(columns: pa.Schema, key: str, batches: Iterator[pa.RecordBatch
     return (rows for _, rows in heapq.merge(*files, key=itemgetter(0)))
 
 
-def write_part(rows: Iterator[pa.RecordBatch], schema: pa.Schema, zstd_level: int, drafts: str, folder: str) -> None:
-    """Write a task's rows, if any, as one Parquet file. It appears whole, and under the same name on every attempt."""
-    storage, row_groups = Storage(), gathered(rows, lambda part: part.nbytes, _ROW_GROUP_BYTES)
+def write_part(
+    rows: Iterator[pa.RecordBatch], schema: pa.Schema, zstd_level: int, drafts: str, folder: str, name: str = ""
+) -> None:
+    """Write a task's rows, if any, as one Parquet file. It appears whole, and under the same name on every attempt.
+
+    A task that writes several files gives each a ``name``.
+    """
+    storage, row_groups = Storage(), gathered(map(_trimmed, rows), lambda part: part.nbytes, _ROW_GROUP_BYTES)
     if (first := next(row_groups, None)) is None:
         return
     system, draft = storage.locate(f"{drafts}/{uuid.uuid4().hex}")
-    with pq.ParquetWriter(draft, schema, system, compression="zstd", compression_level=zstd_level) as writer:
+    options = {"compression": "zstd", "compression_level": zstd_level, "write_batch_size": _ROWS_PER_BATCH}
+    # Without Arrow's own schema in the footer, coded texts are plain ones to every reader.
+    with pq.ParquetWriter(draft, schema, system, store_schema=False, **options) as writer:
         for group in chain([first], row_groups):
-            writer.write(pa.Table.from_batches(group).rename_columns(schema.names).cast(schema))
-    system.move(draft, storage.locate(f"{folder}/part-{TaskContext.get().partitionId():05d}-packed.zstd.parquet")[1])
+            writer.write(pa.Table.from_batches(group).rename_columns(schema.names).cast(schema).combine_chunks())
+    name = name or f"{TaskContext.get().partitionId():05d}"
+    system.move(draft, storage.locate(f"{folder}/part-{name}-packed.zstd.parquet")[1])
 
 
 def gathered(parts: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
@@ -207,17 +260,37 @@ def describe_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _rows_in(storage: Storage, columns: pa.Schema, uri: str) -> Iterator[pa.RecordBatch]:
-    """A Parquet file's rows in the types of ``columns``, with nulls for those that it lacks. Case is ignored."""
     system, path = storage.locate(uri)
     with system.open_input_file(path) as file:
-        content = pq.ParquetFile(pa.BufferReader(file.read_buffer()), pre_buffer=False)
+        content = _opened(pa.BufferReader(file.read_buffer()), columns)
     for rows in content.iter_batches(_ROWS_PER_BATCH, use_threads=False):
-        if rows.schema != columns:
-            stored = {name.lower(): values for name, values in zip(rows.schema.names, rows.columns)}
-            absent = pa.nulls(len(rows))
-            widened = [stored.get(field.name.lower(), absent).cast(field.type, safe=False) for field in columns]
-            rows = pa.record_batch(widened, schema=columns)
-        yield rows
+        yield _conformed(rows, columns)
+
+
+def _opened(file: pa.NativeFile, columns: pa.Schema) -> pq.ParquetFile:
+    # Positions need not exist in the file, as names must, and those that hold no text are passed over.
+    positions = range(len(columns) + 1) if _CODED_TEXT in columns.types else None
+    return pq.ParquetFile(file, read_dictionary=positions, pre_buffer=False)
+
+
+def _conformed(rows: pa.RecordBatch, columns: pa.Schema) -> pa.RecordBatch:
+    """The rows in the types of ``columns``, with nulls for those that they lack. Case is ignored."""
+    if rows.schema == columns:
+        return rows
+    stored = {name.lower(): values for name, values in zip(rows.schema.names, rows.columns)}
+    absent = pa.nulls(len(rows))
+    widened = [stored.get(field.name.lower(), absent).cast(field.type, safe=False) for field in columns]
+    return pa.record_batch(widened, schema=columns)
+
+
+def _trimmed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows without the dictionary entries that only other rows of their files use, which would be written too."""
+    for place, field in enumerate(rows.schema):
+        if field.type == _CODED_TEXT:
+            used = rows[place].indices.dictionary_encode()
+            texts = pa.DictionaryArray.from_arrays(used.indices, rows[place].dictionary.take(used.dictionary))
+            rows = rows.set_column(place, field, texts)
+    return rows
 
 
 def _describe(footer: bytes | None) -> dict:

@@ -36,8 +36,11 @@ class TaskOutput(Protocol):
     def plan(self, draft: Location, strict: bool) -> DataFrame | None:
         """Prepare a copy. Gives the tasks that have rows with the required columns, if that is known beforehand."""
 
-    def copy_to(self, draft: Location, write: Writer) -> DataFrame:
-        """Write each row once, with all stored columns, and give the rows back as written."""
+    def copy_to(self, draft: Location, write: Writer, zstd_level: int) -> DataFrame:
+        """Write each row once, with all stored columns, and give the rows back as written.
+
+        Rows that Spark reads go to ``write``. Tasks that open files themselves keep each task's rows together.
+        """
 
 
 class ModelStore(Protocol):
@@ -178,7 +181,7 @@ class TableOutput:
     def plan(self, draft: Location, strict: bool) -> None:
         return None
 
-    def copy_to(self, draft: Location, write: Writer) -> DataFrame:
+    def copy_to(self, draft: Location, write: Writer, zstd_level: int) -> DataFrame:
         write(self.rows, draft)
         return draft.spark.read.schema(self.rows.schema).parquet(draft.pattern)
 
@@ -206,7 +209,7 @@ class _FileOutput:
         tasks = with_rows.groupBy(*TASK_KEY).agg(F.every(F.col("schema_id").isin(sound)).alias("is_sound"))
         return tasks.where("is_sound").select(*TASK_KEY)
 
-    def copy_to(self, draft: Location, write: Writer) -> DataFrame:
+    def copy_to(self, draft: Location, write: Writer, zstd_level: int) -> DataFrame:
         FileManifest(draft / MANIFEST).copy_to(draft, {name: name for name in TASK_KEY}, write)
         return read_output(draft)
 

@@ -21,6 +21,7 @@ from trendspark.sources import file_tasks
 from trendspark.sources.census import Census
 from trendspark.sources.drift import conformed
 from trendspark.sources.locations import Location
+from trendspark.sources.schemas import ddl
 
 # The types that pyarrow and Spark read alike, whatever the session's settings.
 _PLAIN_TYPES = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "string", "date"}
@@ -29,6 +30,7 @@ _PLAIN_TYPES = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "dou
 _LOAD_FILES, _LOAD_ROWS, _LOAD_BYTES = 2_000, 1_000_000, 32 << 20
 # A task that streams its rows to a file gets several.
 _LOADS_PER_PART = 4
+_PARTS_PER_SEARCH = 8
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,8 @@ class SmallFiles:
     def rows(self, columns: StructType, labels: Mapping[str, str]) -> DataFrame:
         """The files' rows in these ``columns``, after ``labels`` that are filled from columns of :attr:`files`."""
         dealt, plain = self._dealt_out(labels, 1), _plain(columns)
-        labelled = StructType([*dealt.schema.fields[1:], *plain]).toNullable()
-        rows = dealt.mapInArrow(partial(file_tasks.read_rows, to_arrow_schema(plain)), labelled)
+        read = partial(file_tasks.read_rows, to_arrow_schema(dealt.schema[1:]), to_arrow_schema(plain))
+        rows = dealt.mapInArrow(read, StructType([*dealt.schema[1:], *plain]).toNullable())
         return rows.select(*labels, *conformed(plain, columns))
 
     def pack(
@@ -50,9 +52,9 @@ class SmallFiles:
     ) -> None:
         """Add those :meth:`rows` to a folder, under these ``names``. Each part file is in order of ``source_path``."""
         dealt = self._dealt_out(labels, _LOADS_PER_PART)
-        labelled = to_arrow_schema(StructType([*dealt.schema.fields[1:], *columns]))
-        read = partial(file_tasks.read_rows, to_arrow_schema(columns))
-        _write_parts(dealt, read, pa.schema(zip(names, labelled.types)), zstd_level, folder)
+        leading, stored = (file_tasks.coded(to_arrow_schema(fields)) for fields in (dealt.schema[1:], columns))
+        read = partial(file_tasks.read_rows, leading, stored)
+        _write_parts(dealt, read, pa.schema(zip(names, [*leading.types, *stored.types])), zstd_level, folder)
 
     def repack(self, columns: StructType, order_by: str, zstd_level: int, folder: Location) -> None:
         """Add the rows of part files to a folder, in larger parts that are ordered by the same column."""
@@ -88,6 +90,31 @@ def as_parts(census: Census) -> SmallFiles | None:
     return _if_within_reach(parts, 0) if parts.where(~is_fit.eqNullSafe(True)).isEmpty() else None
 
 
+def ranges_in(parts: Census, keys: list[str]) -> DataFrame:
+    """The ``uri``, ``start`` and ``end`` of the stretches of rows with equal ``keys``. No other column is read."""
+    n_parts, n_cores = parts.files.count(), parts.files.sparkSession.sparkContext.defaultParallelism
+    dealt = parts.files.select("uri").repartition(max(n_parts // _PARTS_PER_SEARCH, min(n_parts, n_cores), 1))
+    columns = {**dict.fromkeys([*keys, "uri"], "string"), "start": "bigint", "end": "bigint"}
+    return dealt.mapInArrow(partial(file_tasks.find_ranges, keys), ddl(columns))
+
+
+def copy_ranges(ranges: DataFrame, columns: StructType, zstd_level: int, folder: Location) -> None:
+    """Add to a folder the rows of some distinct :func:`ranges_in`, as a file for each part, in their stored order."""
+    parts = ranges.groupBy("uri").agg(F.collect_list(F.array("start", "end")).alias("ranges"))
+    schema = file_tasks.coded(to_arrow_schema(columns.toNullable()))
+
+    def copy(places: tuple[str, str], batches: Iterator[pa.RecordBatch]) -> None:
+        for uri, ranges, name in (part.values() for batch in batches for part in batch.to_pylist()):
+            file_tasks.write_part(file_tasks.read_ranges(schema, uri, ranges), schema, zstd_level, *places, name)
+
+    _write_in_tasks(parts.select("uri", "ranges", F.md5("uri")).repartition(max(parts.count(), 1)), copy, folder)
+
+
+def can_open(census: Census) -> bool:
+    """Whether tasks read the same from all these files as Spark's reader does."""
+    return census.files.where(~F.col("schema_id").isin(_plain_schemas(census)).eqNullSafe(True)).isEmpty()
+
+
 def can_pack(columns: StructType, folder: Location) -> bool:
     """Whether tasks can write these columns there themselves."""
     return _plain(columns) == columns and file_tasks.Storage().reaches(folder.absolute)
@@ -100,15 +127,22 @@ def _if_within_reach(files: DataFrame, more_than: int) -> SmallFiles | None:
 
 
 def _write_parts(dealt: DataFrame, read: Callable, schema: pa.Schema, zstd_level: int, folder: Location) -> None:
+    def write(places: tuple[str, str], batches: Iterator[pa.RecordBatch]) -> None:
+        file_tasks.write_part(read(batches), schema, zstd_level, *places)
+
+    _write_in_tasks(dealt, write, folder)
+
+
+def _write_in_tasks(dealt: DataFrame, write: Callable, folder: Location) -> None:
     with folder.staging() as drafts:
         (drafts / "_BEGUN").touch()
         places = drafts.absolute, folder.absolute
 
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_tasks.write_part(read(batches), schema, zstd_level, *places)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            write(places, batches)
             yield from ()
 
-        dealt.mapInArrow(write, dealt.schema).write.format("noop").mode("append").save()
+        dealt.mapInArrow(run, dealt.schema).write.format("noop").mode("append").save()
 
 
 def _plain(columns: StructType) -> StructType:
