@@ -183,3 +183,13 @@ def test_ranges_may_cross_batches_and_row_groups_and_bring_no_other_texts(tmp_pa
     assert pq.read_table(copy) == expected
     texts = pq.read_table(copy, read_dictionary=["text"])["text"].combine_chunks().dictionary
     assert len(texts) == len(expected["text"].drop_null())
+
+
+def test_tasks_pack_every_batch_of_a_merge_that_stopped_after_a_write(land, root, runs, monkeypatch):
+    store, release = FileStore(land().root, batch_size=BatchSize(n_files=120)), ReleaseFolder(root, "release")
+    with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
+        outage.setattr(FileManifest, "check", lambda _, batch, written: 1 / (1 - batch))
+        merge_output(store, "samples", runs, release)
+    assert merge_output(store, "samples", runs, release) == []
+    assert [len(part) for part in parts_packed_by_tasks(release)] == [360, 360]
+    assert_same_rows(read_output(release.samples)["task_id", "value"], ROWS)

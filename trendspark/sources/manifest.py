@@ -28,7 +28,7 @@ from trendspark.sources.drift import conformed, merged_schema
 from trendspark.sources.locations import Location, escape_glob, materialize_in, scratch_folder
 from trendspark.sources.schemas import Columns, empty_table, quoted, unused_name
 from trendspark.sources.sinks import publishing, save
-from trendspark.sources.small_files import SmallFiles, split_off_small
+from trendspark.sources.small_files import SmallFiles, can_pack, split_off_small
 
 Writer = Callable[[DataFrame, Location], None]
 
@@ -62,6 +62,7 @@ class FileManifest:
             schema_id: StoredSchema(StructType.fromJson(columns), *described)
             for schema_id, (columns, *described) in plan["schemas"].items()
         }
+        self._splits: dict[int, tuple[SmallFiles | None, DataFrame]] = {}
 
     @classmethod
     def plan(
@@ -130,7 +131,9 @@ class FileManifest:
 
     def split(self, batch: int) -> tuple[SmallFiles | None, DataFrame]:
         """The files of a batch that tasks had better open themselves, if any, and those to :meth:`scan`."""
-        return split_off_small(Census(self.files_of(batch), self.schemas))
+        if batch not in self._splits:
+            self._splits[batch] = split_off_small(Census(self.files_of(batch), self.schemas))
+        return self._splits[batch]
 
     def columns_beside(self, labels: Mapping[str, str]) -> StructType:
         """The merged columns that no label replaces."""
@@ -162,14 +165,26 @@ class FileManifest:
         if found != planned:
             raise DataProblem(f"Batch {batch} of {self.folder} has {found} rows, not {planned}; did a file change?")
 
-    def copy_to(self, table: Location, labels: Mapping[str, str], write: Writer = save) -> None:
-        """Fill a folder with the rows of all batches. Called again after a stop, it goes on at the unfinished batch."""
+    def copy_to(
+        self, table: Location, labels: Mapping[str, str], write: Writer = save, zstd_level: int | None = None
+    ) -> None:
+        """Fill a folder with the rows of all batches. Called again after a stop, it goes on at the unfinished batch.
+
+        With a ``zstd_level``, the tasks that open small files also pack them where they can, in order of the labels.
+        Only the rows of the other files then go to ``write``.
+        """
+        columns = self.columns_beside(labels)
+        may_pack = zstd_level is not None and can_pack(columns, table)
         for batch in self.batches:
             done = _finished(table, batch)
             if not done.exists():
                 with publishing(done) as draft:
-                    rows = self.rows(batch, labels)
-                    write(rows, draft)
+                    rows, (small, others) = self.rows(batch, labels), self.split(batch)
+                    if small and may_pack:
+                        write(self.scan(others, labels), draft)
+                        small.pack(columns, labels, rows.columns, zstd_level, draft, order_by=labels.values())
+                    else:
+                        write(rows, draft)
                     self.check(batch, table.spark.read.schema(rows.schema).parquet(draft.pattern))
             _move_parts(done, "part-", table, f"part-{batch:06d}-")
 

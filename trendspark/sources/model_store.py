@@ -210,7 +210,7 @@ class _FileOutput:
         return tasks.where("is_sound").select(*TASK_KEY)
 
     def copy_to(self, draft: Location, write: Writer, zstd_level: int) -> DataFrame:
-        FileManifest(draft / MANIFEST).copy_to(draft, {name: name for name in TASK_KEY}, write)
+        FileManifest(draft / MANIFEST).copy_to(draft, {name: name for name in TASK_KEY}, write, zstd_level)
         return read_output(draft)
 
     def _stopped_copy(self, draft: Location) -> Location | None:

@@ -6,7 +6,7 @@ dealt out by what their files really hold, and the tasks open the files through
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -48,10 +48,19 @@ class SmallFiles:
         return rows.select(*labels, *conformed(plain, columns))
 
     def pack(
-        self, columns: StructType, labels: Mapping[str, str], names: Sequence[str], zstd_level: int, folder: Location
+        self,
+        columns: StructType,
+        labels: Mapping[str, str],
+        names: Sequence[str],
+        zstd_level: int,
+        folder: Location,
+        order_by: Iterable[str] = (),
     ) -> None:
-        """Add those :meth:`rows` to a folder, under these ``names``. Each part file is in order of ``source_path``."""
-        dealt = self._dealt_out(labels, _LOADS_PER_PART)
+        """Add those :meth:`rows` to a folder, under these ``names``.
+
+        Each part file is ordered by the columns ``order_by`` of :attr:`files`, and then by ``source_path``.
+        """
+        dealt = self._dealt_out(labels, _LOADS_PER_PART, order_by)
         leading, stored = (file_tasks.coded(to_arrow_schema(fields)) for fields in (dealt.schema[1:], columns))
         read = partial(file_tasks.read_rows, leading, stored)
         _write_parts(dealt, read, pa.schema(zip(names, [*leading.types, *stored.types])), zstd_level, folder)
@@ -62,7 +71,7 @@ class SmallFiles:
         read = partial(file_tasks.read_in_order, schema, order_by)
         _write_parts(self._dealt_out({}, _LOADS_PER_PART), read, schema, zstd_level, folder)
 
-    def _dealt_out(self, labels: Mapping[str, str], loads_per_task: int) -> DataFrame:
+    def _dealt_out(self, labels: Mapping[str, str], loads_per_task: int, order_by: Iterable[str] = ()) -> DataFrame:
         """Equal shares of neighbouring paths, so that a job's rows stay together and later scans can skip them."""
         n_cores = self.files.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(math.ceil(self.n_loads / loads_per_task), min(math.ceil(self.n_loads * 4), n_cores))
@@ -71,7 +80,7 @@ class SmallFiles:
         return (
             self.files.withColumn("_task", task)
             .repartitionById(n_tasks, "_task")
-            .sortWithinPartitions("source_path", "uri")
+            .sortWithinPartitions(*order_by, "source_path", "uri")
             .select("uri", *[F.col(of).alias(name) for name, of in labels.items()])
         )
 
