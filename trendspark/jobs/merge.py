@@ -14,7 +14,7 @@ from trendspark.jobs.concurrency import run_together
 from trendspark.jobs.layout import ReleaseFolder
 from trendspark.operators.joins import stack
 from trendspark.operators.runs import Layout, cluster_by_task, with_artifact_paths
-from trendspark.operators.trends import pooled_trends, row_tallies, sort_trends
+from trendspark.operators.trends import TALLIED, pooled_trends, row_tallies, sort_trends
 from trendspark.problems import report
 from trendspark.sources.census import report_unreadable
 from trendspark.sources.drift import Drift, drift_of
@@ -24,7 +24,8 @@ from trendspark.sources.manifest import MANIFEST, FileManifest
 from trendspark.sources.model_store import ModelStore
 from trendspark.sources.schemas import Columns
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, publish, publishing, read_output, save
-from trendspark.vocabulary import DAY_KEY, TASK_KEY
+from trendspark.sources.small_files import counted_rows
+from trendspark.vocabulary import DAY_KEY, GROWTH_THRESHOLD, TASK_KEY
 
 # The merged draws are counted once, for the check of their tasks and for the trends. The counts are published
 # with them, in a folder that readers of the draws do not see.
@@ -126,7 +127,8 @@ def _tallies(kind: str, merged: DataFrame, draft: Location) -> DataFrame:
     if kind != "samples":
         return row_tallies(merged, TASK_KEY)
     if not (draft / _TALLIES).exists():
-        publish(row_tallies(merged, [*TASK_KEY, *DAY_KEY]), draft / _TALLIES)
+        draws = counted_rows(draft, dict(merged.select(*TASK_KEY, *TALLIED).dtypes), value=GROWTH_THRESHOLD)
+        publish(row_tallies(draws, [*TASK_KEY, *DAY_KEY], weight="n_rows"), draft / _TALLIES)
     return read_output(draft / _TALLIES, _TALLY_COLUMNS)
 
 

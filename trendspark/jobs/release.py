@@ -25,6 +25,7 @@ from trendspark.sources.locations import Location
 from trendspark.sources.model_store import ModelStore
 from trendspark.sources.schemas import Columns
 from trendspark.sources.sinks import DEFAULT_ZSTD_LEVEL, OutputExists, read_output, read_outputs
+from trendspark.sources.small_files import counted_rows
 from trendspark.vocabulary import SERIES_KEY, TASK_KEY
 
 
@@ -233,8 +234,8 @@ def release_inventory(release: ReleaseFolder) -> DataFrame:
     """Count for each run of a release its rows in the published tables, to reconcile them with the store."""
 
     def tally(table: Location, keys: list[str], name: str) -> DataFrame:
-        rows = _read_if_published(table, dict.fromkeys(keys, "string"))
-        return rows.groupBy(*keys).agg(F.count("*").alias(name))
+        rows = counted_rows(table, dict.fromkeys(keys, "string"))
+        return rows.groupBy(*keys).agg(F.sum("n_rows").alias(name))
 
     inventory = (
         tally(release.metadata, [*TASK_KEY, *SERIES_KEY], "n_metadata")

@@ -17,7 +17,7 @@ from trendspark.jobs.layout import LATEST, ReleaseFolder, dated_name, report_tab
 from trendspark.operators import review
 from trendspark.operators.charts import DOCUMENT_COLUMNS, panel_documents
 from trendspark.operators.runs import for_production_date, single_report_date
-from trendspark.operators.snapshots import CURRENT, PREVIOUS, snapshot_dates, snapshot_of, week_before
+from trendspark.operators.snapshots import CURRENT, PREVIOUS, snapshot_of, week_before
 from trendspark.operators.summaries import COUNT_VARIABLES, ESTIMATED_COUNTS, is_variable, pivot_summaries, sort_wide
 from trendspark.problems import DataProblem, report
 from trendspark.sources.locations import Location, safe_name
@@ -116,11 +116,10 @@ def publish_report(
     runs = read_output(release.metadata, {**REPORT_TABLES["runs"], "report_date": "date"}).drop("last_rt_date")
     shared_date = single_report_date(runs, strict)
     report_date = report_date or shared_date
-    compared = [week_before(report_date), report_date]
-    present = snapshot_dates(snapshots.where(F.col("report_date").isin(compared)))
-    problems = [report(f"There is no snapshot of {day}", strict) for day in compared if day not in present]
+    compared = {day: snapshot_of(snapshots, day) for day in (week_before(report_date), report_date)}
+    problems = [report(f"There is no snapshot of {day}", strict) for day, rows in compared.items() if rows.isEmpty()]
 
-    previous, current = (snapshot_of(snapshots, day) for day in compared)
+    previous, current = compared.values()
     inputs = review.ReviewInputs(read_output(release.summaries), current, previous, report_date)
     edition = release.report / stamp()
     with release.report.staging() as draft:
@@ -219,10 +218,17 @@ def _write_tables(inputs: review.ReviewInputs, runs: DataFrame, folder: Location
     def write(table: str, rows: DataFrame) -> Published:
         return _publish_table(rows, folder, table, diseases, even_if_empty=diseases)
 
-    def write_observations_and_contents() -> None:
+    def write_visit_charts_and_contents() -> None:
         written = write("observations", inputs.observations).written
         observations = read_outputs(folder.spark, written.values(), REPORT_TABLES["observations"])
-        write("panels", review.panel_list(summaries, observations, report_date, diseases))
+        # The charts end with the last visits for any disease. If all were written, the snapshot need not be read again.
+        observed = observations if {*DISEASES} <= {*diseases} else inputs.visits
+        tables = {
+            "intervals": review.interval_rows(pivot_summaries(summaries), observed),
+            "ribbons": review.interval_ribbons(summaries, observed),
+            "panels": review.panel_list(summaries, observations, report_date, diseases),
+        }
+        run_together(folder.spark, [partial(write, table, rows) for table, rows in tables.items()])
 
     def write_rt_panels() -> None:
         write("rt_panels", review.rt_chart_series(review.rt_with_national(summaries, report_date, diseases)))
@@ -232,16 +238,7 @@ def _write_tables(inputs: review.ReviewInputs, runs: DataFrame, folder: Location
         ends = estimated.groupBy(*TASK_KEY).agg(F.max("reference_date").alias("last_rt_date"))
         write("runs", runs.join(ends, TASK_KEY, "left"))
 
-    run_together(
-        folder.spark,
-        [
-            write_observations_and_contents,
-            write_runs,
-            write_rt_panels,
-            lambda: write("intervals", inputs.intervals),
-            lambda: write("ribbons", inputs.ribbons),
-        ],
-    )
+    run_together(folder.spark, [write_visit_charts_and_contents, write_runs, write_rt_panels])
 
 
 def _publish_table(rows: DataFrame, folder: Location, table: str, diseases: Sequence[str], **options) -> Published:

@@ -54,20 +54,20 @@ class ReviewInputs:
 
     @property
     def intervals(self) -> DataFrame:
-        return interval_rows(pivot_summaries(self.summaries), self._visits)
+        return interval_rows(pivot_summaries(self.summaries), self.visits)
 
     @property
     def nowcast_intervals(self) -> DataFrame:
         """Only the intervals that the nowcast has, which are the ones that get shaded."""
         nowcasts = self.summaries.where(is_variable(NOWCAST) & F.col("_width").isNotNull())
-        return interval_rows(pivot_summaries(nowcasts), self._visits)
+        return interval_rows(pivot_summaries(nowcasts), self.visits)
 
     @property
     def ribbons(self) -> DataFrame:
-        return interval_ribbons(self.summaries, self._visits)
+        return interval_ribbons(self.summaries, self.visits)
 
     @property
-    def _visits(self) -> DataFrame:
+    def visits(self) -> DataFrame:
         """These end on the same day as the observations, and are far cheaper to ask for it."""
         return clean_snapshot(self.current, lookback_start(F.lit(self.report_date)))
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.bands import band_field, exceeds, or_not_estimated, trend_category
-from trendspark.functions.rules import each_of
+from trendspark.functions.numbers import total
+from trendspark.functions.rules import any_of, each_of
 from trendspark.operators.asof import asof_join
 from trendspark.operators.runs import label_by_run
 from trendspark.operators.summaries import final_dates, is_variable
@@ -24,6 +25,7 @@ from trendspark.vocabulary import (
 )
 
 TASK_DAY = [*TASK_KEY, "reference_date"]
+TALLIED = [*DAY_KEY, "_variable", "value"]
 BAND_COLUMNS = {"cat": "string", "hex": "string", "lower_threshold": "double", "upper_threshold": "double"}
 TREND_COLUMNS = {
     "geo_value": "string",
@@ -62,13 +64,19 @@ def growth_probability(samples: DataFrame, threshold: float = GROWTH_THRESHOLD)
     return classify(growth_counts(samples, DAY_KEY, threshold)).select(*TREND_COLUMNS)
 
 
-def row_tallies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`growth_counts`, but for every key, and with ``n_usable``: its rows that have all they need."""
-    needed = F.array(*[F.col(name).isNotNull() for name in [*DAY_KEY, "_variable", "value"]])
+def row_tallies(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Like :func:`growth_counts`, but for every key, and with ``n_usable``: its rows that have all they need.
+
+    With a ``weight``, each row stands for as many rows as that column says.
+    """
+
+    def count_if(condition: Column) -> Column:
+        return total(F.when(condition, F.col(weight) if weight else 1))
+
     return rows.groupBy(*keys).agg(
-        F.count_if(F.array_min(needed)).alias("n_usable"),
-        F.count_if(is_variable(RT)).alias("n_draws"),
-        F.count_if(is_variable(RT) & exceeds(F.col("value"), GROWTH_THRESHOLD)).alias("n_growing"),
+        count_if(~any_of(F.col(name).isNull() for name in TALLIED)).alias("n_usable"),
+        count_if(is_variable(RT)).alias("n_draws"),
+        count_if(is_variable(RT) & exceeds(F.col("value"), GROWTH_THRESHOLD)).alias("n_growing"),
     )
 
 

@@ -32,6 +32,9 @@ TRAILER_BYTES = 8
 # Begins the schema id of a file whose dates are in Spark's former calendar, which only Spark's reader converts.
 OLD_CALENDAR = "julian-"
 
+# Ends the name of a part file that a task has written itself.
+PACKED = "-packed.zstd.parquet"
+
 # Spark notes its own types in the footers that it writes, and reads them in preference to Parquet's.
 _SPARK_TYPES = b"org.apache.spark.sql.parquet.row.metadata"
 _ENTRIES_PER_BATCH = 10_000
@@ -183,6 +186,31 @@ def find_ranges(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[
                 position += len(rows)
 
 
+def count_alike(
+    columns: pa.Schema, thresholds: dict[str, float], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The ``columns`` of the files at each ``uri``, with one row and its ``n_rows`` for those alike in a batch.
+
+    Numbers that have one of the ``thresholds`` are alike if they lie on the same side of it. NaN lies above.
+    """
+    storage, stored = Storage(), coded(columns)
+    wanted, keys = {name.lower() for name in columns.names}, [name for name in columns.names if name not in thresholds]
+    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+        system, path = storage.locate(uri)
+        with system.open_input_file(path) as file:
+            names = [name for name in pq.read_schema(file).names if name.lower() in wanted]
+            content = pq.ParquetFile(file, read_dictionary=names, pre_buffer=False)
+            for batch in content.iter_batches(_KEYS_PER_BATCH, columns=names, use_threads=False):
+                rows = _conformed(batch, stored)
+                alike = {name: rows[name].indices if rows[name].type == _CODED_TEXT else rows[name] for name in keys}
+                for name, threshold in thresholds.items():
+                    alike[name] = pc.less_equal(rows[name].cast(pa.float64(), safe=False), threshold)
+                groups = pa.table({**alike, "_row": np.arange(len(rows))}).group_by(list(alike), use_threads=False)
+                found = groups.aggregate([("_row", "min"), ([], "count_all")])
+                examples = pa.table(rows).take(found["_row_min"]).cast(columns)
+                yield from examples.append_column("n_rows", found["count_all"]).to_batches()
+
+
 def read_ranges(columns: pa.Schema, uri: str, ranges: Iterable[list[int]]) -> Iterator[pa.RecordBatch]:
     """The rows of a Parquet file from each start to before its end. Row groups without any of them are not read."""
     (system, path), waiting, group_end = Storage().locate(uri), deque(sorted(ranges)), 0
@@ -235,7 +263,7 @@ def write_part(
         for group in chain([first], row_groups):
             writer.write(pa.Table.from_batches(group).rename_columns(schema.names).cast(schema).combine_chunks())
     name = name or f"{TaskContext.get().partitionId():05d}"
-    system.move(draft, storage.locate(f"{folder}/part-{name}-packed.zstd.parquet")[1])
+    system.move(draft, storage.locate(f"{folder}/part-{name}{PACKED}")[1])
 
 
 def gathered(parts: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:

@@ -109,7 +109,9 @@ def publish_each(
     output is an error, or with ``skip_existing`` is reported and stays. A value without rows is published
     only if it is among ``even_if_empty``.
     """
-    ordered = rows.withColumn(_PART, _encoded(column)).orderBy(_PART, *order_by)
+    # Spark computes the rows twice to find the ranges, so the folders' names are only added after the shuffle.
+    spread = rows.repartitionByRange(column, *order_by)
+    ordered = spread.withColumn(_PART, _encoded(column)).sortWithinPartitions(_PART, *order_by)
     with root.staging() as staging:
         writer(ordered, target_of("any").name).partitionBy(_PART).save(staging.uri)
         parts = {_decoded(part.name.removeprefix(f"{_PART}=")): part for part in staging.children()}
@@ -188,7 +190,10 @@ def _replaced(target: Location) -> Location:
 
 def _encoded(column: str) -> Column:
     """Any text as a short partition value. The prefix keeps empty text apart from Spark's folder for nulls."""
-    return F.concat(F.lit("v"), F.translate(F.base64(column), "+/=\r\n", "-_"))
+    text = F.base64(column)
+    for old, new in {"+": "-", "/": "_", "=": "", "\r\n": ""}.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.concat(F.lit("v"), text)
 
 
 def _decoded(partition_value: str) -> str:

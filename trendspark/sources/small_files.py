@@ -20,8 +20,10 @@ from trendspark.settings import SCANNED_FILES
 from trendspark.sources import file_tasks
 from trendspark.sources.census import Census
 from trendspark.sources.drift import conformed
+from trendspark.sources.listing import uri_table
 from trendspark.sources.locations import Location
-from trendspark.sources.schemas import ddl
+from trendspark.sources.schemas import Columns, ddl
+from trendspark.sources.sinks import read_outputs
 
 # The types that pyarrow and Spark read alike, whatever the session's settings.
 _PLAIN_TYPES = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "double", "string", "date"}
@@ -119,6 +121,23 @@ def copy_ranges(ranges: DataFrame, columns: StructType, zstd_level: int, folder:
     _write_in_tasks(parts.select("uri", "ranges", F.md5("uri")).repartition(max(parts.count(), 1)), copy, folder)
 
 
+def counted_rows(table: Location, columns: Columns, **thresholds: float) -> DataFrame:
+    """Some columns of a table, with each row standing for ``n_rows`` that are alike. Others may be alike too.
+
+    Numbers with one of the ``thresholds`` need only lie on the same side of it. Tasks count the parts that were packed
+    by their texts' dictionary codes, where Spark would hash each text of each row. Other parts give their rows singly.
+    """
+    spark, parts = table.spark, table.children()
+    packed = [part for part in parts if part.name.endswith(file_tasks.PACKED)]
+    once = F.lit(1).cast("long")
+    if not (packed and can_pack(schema := StructType.fromDDL(ddl(columns)), table)):
+        return read_outputs(spark, [table] if parts else [], columns).withColumn("n_rows", once)
+    others = read_outputs(spark, [part for part in parts if not part.name.endswith(file_tasks.PACKED)], columns)
+    count = partial(file_tasks.count_alike, to_arrow_schema(schema), thresholds)
+    dealt = uri_table(spark, packed).repartition(len(packed))
+    return dealt.mapInArrow(count, ddl({**columns, "n_rows": "bigint"})).union(others.withColumn("n_rows", once))
+
+
 def can_open(census: Census) -> bool:
     """Whether tasks read the same from all these files as Spark's reader does."""
     return census.files.where(~F.col("schema_id").isin(_plain_schemas(census)).eqNullSafe(True)).isEmpty()
