@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trendspark.llm.arrays import cut, flat, portions
 from trendspark.llm.documents import text_bytes
-from trendspark.llm.runtime import ship_library
+from trendspark.llm.runtime import release_memory, ship_library
 from trendspark.llm.token_ids import flat_ids, ids_column, ids_type
 from trendspark.llm.word_cache import SPLIT_PATTERN, WordCache
 
@@ -37,7 +37,9 @@ _AFTER_UNICODE_16 = """
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 
-_REMEMBERED_PAIRS = 340_000
+# A prime, so that the numbers of pairs spread evenly over the slots.
+_PAIR_SLOTS = 524_287
+_EMPTY_SLOT = -(2**63)
 _NONE = -1
 
 
@@ -79,7 +81,8 @@ class BacktrackingEncoder:
         self._tokens = {rank: token for token, rank in self._ranks.items()}
         self._size = max(self._tokens) + 1
         self._pieces_of = _splitter().findall
-        self._compatible: dict[int, bool] = {}
+        # A slot holds the number of the pair last checked there, with its bits inverted if it is not compatible.
+        self._checked = array("q", [_EMPTY_SLOT]) * _PAIR_SLOTS
         # A token that merges never produce is used only for a piece that is exactly that token.
         reachable = {token: rank for token, rank in self._ranks.items() if self._merged(token) == [token]}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -101,7 +104,7 @@ class BacktrackingEncoder:
         return ids
 
     def _backtrack(self, piece: str) -> list[int]:
-        lengths, next_shorter, known, size = self._lengths, self._next_shorter, self._compatible, self._size
+        lengths, next_shorter, known, size = self._lengths, self._next_shorter, self._checked, self._size
         # The automaton reports the matches that end at one byte from the longest to the shortest.
         longest = []
         for last, token in self._automaton.iter(piece):
@@ -109,8 +112,12 @@ class BacktrackingEncoder:
                 longest.append(token)
         chosen, end, token = [], len(piece), longest[-1]
         while True:
-            fits = not chosen or known.get(token * size + chosen[-1])
-            if fits or (fits is None and self._check_pair(token, chosen[-1])):
+            fits = True
+            if chosen:
+                pair = token * size + chosen[-1]
+                slot = known[pair % _PAIR_SLOTS]
+                fits = slot == pair or (slot != ~pair and self._check_pair(token, chosen[-1]))
+            if fits:
                 chosen.append(token)
                 end -= lengths[token]
                 if not end:
@@ -123,10 +130,9 @@ class BacktrackingEncoder:
             token = next_shorter[token]
 
     def _check_pair(self, left: int, right: int) -> bool:
-        if len(self._compatible) >= _REMEMBERED_PAIRS:
-            self._compatible.clear()
-        pair = [self._tokens[left], self._tokens[right]]
-        fits = self._compatible[left * self._size + right] = self._merged("".join(pair)) == pair
+        tokens, pair = [self._tokens[left], self._tokens[right]], left * self._size + right
+        fits = self._merged("".join(tokens)) == tokens
+        self._checked[pair % _PAIR_SLOTS] = pair if fits else ~pair
         return fits
 
     def _merged(self, text: str) -> list[str]:
@@ -188,5 +194,9 @@ def _convert_ids(rows: DataFrame, convert: Callable[[pa.Array], dict], outputs:
             new = convert(part["ids"])
             yield pa.record_batch([new[name] if name in new else part[name] for name in schema.names], schema.names)
 
+    def convert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from convert_batches(batches)
+        release_memory()
+
     # Spark would take a dot in the name of an input column for a path into a struct.
-    return rows.toDF(*map(str, range(len(names)))).mapInArrow(convert_batches, schema)
+    return rows.toDF(*map(str, range(len(names)))).mapInArrow(convert_partition, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.llm.arrays import portions
-from trendspark.llm.runtime import ship_library
+from trendspark.llm.runtime import release_memory, ship_library
 
 
 def whole_text() -> Column:
@@ -39,7 +39,9 @@ def per_text(spark: SparkSession, compute: Callable[..., pa.Array], result_type:
     ship_library(spark)
 
     def in_portions(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in portions(columns[0])])
+        values = pa.concat_arrays([compute(*(column[part] for column in columns)) for part in portions(columns[0])])
+        release_memory()
+        return values
 
     # The mark keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(in_portions, result_type).asNondeterministic()(text_bytes(), *more)

@@ -40,6 +40,16 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """In a task, give the system back the memory that has been freed.
+
+    Spark reuses its Python workers, whose allocators would otherwise hold on to it through all later steps.
+    """
+    pa.default_memory_pool().release_unused()
+    # This pool is the C library's allocator, which numpy and Python's larger objects use too.
+    pa.system_memory_pool().release_unused()
+
+
 def store(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute ``rows`` once into a table that outlives any executor, by default in the shared folder."""
     spark = rows.sparkSession

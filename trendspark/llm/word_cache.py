@@ -5,10 +5,10 @@ white space or looks back, so a text can be cut there and its words encoded on t
 """
 
 from collections.abc import Callable, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from trendspark.llm.arrays import as_bytes, cut, flat
 from trendspark.llm.token_ids import ID_TYPE
@@ -27,41 +27,44 @@ class WordCache:
     """Encodes texts through ``encode_words``, which gives each word's ids packed as :data:`ID_TYPE`.
 
     It remembers about ``max_bytes`` of words and ids. When full it forgets the newer half, since the frequent
-    words are the ones that were seen first.
+    words are the ones that were seen first. They are kept in two Arrow arrays: as Python objects they would take
+    several times the space, and a worker process would not get it back when they are forgotten.
     """
 
-    _ENTRY_OVERHEAD = 120
-
-    def __init__(self, encode_words: Callable[[list[bytes]], Sequence[bytes]], max_bytes: int = 48 << 20):
+    def __init__(self, encode_words: Callable[[list[bytes]], Sequence[bytes]], max_bytes: int = 14 << 20):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts end to end, and the offsets at which each starts and the last ends."""
         data, offsets = flat(texts)
         cuts = _word_offsets(data, offsets)
         words = cut(data, cuts).dictionary_encode()
-        packed, word_offsets = flat(self._look_up(as_bytes(words.dictionary)).take(words.indices))
+        packed, word_offsets = flat(self._look_up(words.dictionary).take(words.indices))
         return packed.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        new_words = [words[number] for number in missing]
-        learned = dict(zip(new_words, self._encode_words(new_words)))
-        for number, ids in zip(missing, learned.values()):
-            packed[number] = ids
-        self._known.update(learned)
-        self._bytes += self._size_of(learned)
-        while self._bytes > self._max_bytes:
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._bytes = self._size_of(self._known)
-        return pa.array(packed, pa.large_binary())
-
-    def _size_of(self, entries: dict[bytes, bytes]) -> int:
-        return self._ENTRY_OVERHEAD * len(entries) + sum(map(len, entries)) + sum(map(len, entries.values()))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
+        # This way round, the hash table holds only the words asked for and not all that are known.
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        found = np.flatnonzero(asked >= 0)
+        places = np.full(len(words), -1)
+        places[asked[found]] = found
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            places[missing] = len(self._words) + np.arange(len(missing))
+            self._learn(words.take(missing))
+        packed = self._ids.take(places)
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            # A slice would keep the whole array alive.
+            older = np.arange(len(self._words) // 2)
+            self._words, self._ids = self._words.take(older), self._ids.take(older)
+        return packed
+
+    def _learn(self, words: pa.Array) -> None:
+        ids = pa.array(self._encode_words(as_bytes(words)), pa.large_binary())
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
 
 
 def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
