@@ -1,6 +1,7 @@
 """With the size limits lowered, a few rows take the routes meant for hot groups and must give the same results."""
 
 import importlib
+import math
 import random
 
 import numpy as np
@@ -51,6 +52,26 @@ def test_quantiles_of_a_group_far_larger_than_its_sketch_are_exact(spark):
     assert_same_rows(exact_quantiles(values, ["key"], "value", probabilities), [("hot", 1_000_001, *expected.tolist())])
 
 
+def test_a_large_split_is_dealt_out_before_its_values_are_collected(spark, configure, capsys):
+    configure({GROUP_ROWS.key: 200})
+    values = spark.range(8000, numPartitions=1).selectExpr("id div 4 AS key", "double(id) AS value")
+    medians = exact_quantiles(values, ["key"], "value", {"median": 0.5})
+    medians.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("partial_collect_list") < plan.index("Exchange")
+    tasks, offsets = zip(*rows_of(medians.select(F.spark_partition_id(), F.col("median") - 4 * F.col("key"))))
+    assert offsets == (1.5,) * 2000 and 4 * np.bincount(tasks).max() <= 2 * 200
+
+
+def test_summaries_keep_null_keys_and_repeats_and_skip_unusable_draws(table):
+    draws = {"repeated": [1.0, 1.0, 4.0, None, math.nan], None: [2.0], "unusable": [None, math.inf]}
+    rows = [("job", task, None, None, value) for task, values in draws.items() for value in values]
+    samples = table("job_id string, task_id string, _variable string, reference_date date, value double", *rows)
+    summaries = posterior.summarize_draws(samples, [50]).select("task_id", "n_values", "value", "_lower", "_upper")
+    assert_same_rows(summaries, [("repeated", 3, 1.0, 1.0, 2.5), (None, 1, 2.0, 2.0, 2.0)])
+    assert posterior.summarize_draws(samples.limit(0)).isEmpty()
+
+
 def test_ties_share_a_rank(values, groups):
     expected = [
         (key, value, 1 + sum(other > value for other in group)) for key, group in groups.items() for value in group

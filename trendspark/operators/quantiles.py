@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.numbers import interpolate, quantile_position, sorted_quantile
 from trendspark.operators.joins import as_lookup, join_null_safe
-from trendspark.operators.ordering import by_group_size, running_totals
+from trendspark.operators.ordering import by_group_size, in_bounded_tasks, running_totals
 from trendspark.settings import GROUP_ROWS
 
 # Spark's quantile sketch is off by at most one part in this many of a group's ranks.
@@ -25,7 +25,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, probabili
 
 
 def _from_sorted_lists(values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    lists = values.groupBy(*keys).agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
+    # To collect lists Spark sorts all rows of a task. Before the shuffle those would be a whole split of the scan.
+    lists = in_bounded_tasks(values, keys).groupBy(*keys).agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
     return lists.select(
         *keys,
         F.size("_sorted").cast("bigint").alias("n_values"),
