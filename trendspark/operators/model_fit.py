nowcast_crps: rank the draws where their join leaves them

Symptom: On 0.08 GB of input nowcast_crps wrote 275 MB of shuffle and read 416 MB.
Evidence: With too many truths to broadcast, the draws were shuffled for the join (128 MB), the join ran twice to find range bounds (141 MB read each time), and the draws were shuffled again to be ranked (87 MB).
Fix: Deal the draws out once by task and day, to as many tasks as their count calls for, and join, rank and sum them there. Very large groups are still cut into ranges; their few keys are the only new broadcast, and only if counted to be few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 759 -> 640 s, shuffle 2.92 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 2.32 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 608 -> 403 MB; at 6 GB of input CPU 2740 -> 2160 s, shuffle 17.48 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 13.91 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 575 -> 436 MB; with hot keys, at 1 GB of input CPU 678 -> 603 s, shuffle 2.84 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 2.41 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 579 -> 403 MB.

@@ -1,15 +1,18 @@
 """Hold the model's input and estimates against the visits that were reported, then and later."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.numbers import has_width, is_finite
 from trendspark.functions.rules import first_that_applies
 from trendspark.operators.joins import as_lookup
-from trendspark.operators.ordering import rank_descending, rank_sums
+from trendspark.operators.ordering import by_group_size, in_bounded_tasks, rank_descending, rank_sums
 from trendspark.operators.posterior import finite_draws
 from trendspark.operators.runs import distinct_tasks, label_by_run
 from trendspark.operators.summaries import daily_estimates, is_variable
+from trendspark.settings import BROADCAST_ROWS
 from trendspark.vocabulary import (
     DAY_KEY,
     DISEASES,
@@ -98,17 +101,38 @@ def nowcast_crps(runs: DataFrame, samples: DataFrame, truths: DataFrame) -> Data
 
     The score is the mean error less half the mean gap between two draws. In sorted order a draw is the greater
     of a pair as often as its rank says, so the gaps follow from ranks. Only days with a truth are sorted.
+
+    If the truths are too many to broadcast, their join brings each task's draws of a day together. The draws are then
+    ranked where they are, and only very large groups are shuffled a second time.
     """
-    targets = place_runs(runs).select(*TASK_KEY, *RUN_KEY).join(truths, SERIES_KEY)
-    keys = ["geo_value", "reference_date", "disease", "production_date", "truth"]
-    errors = (
-        finite_draws(samples, NOWCAST)
-        .drop(*SERIES_KEY)
-        .join(as_lookup(targets), [*TASK_KEY, "reference_date"])
-        .select(*keys, "_draw", (F.col("value") - F.col("truth")).alias("amount"), F.lit(1).alias("weight"))
-    )
+    runs = place_runs(runs).select(*TASK_KEY, *RUN_KEY)
+    targets = as_lookup(runs.join(truths, SERIES_KEY))
+    n_targets = targets.count()
+    task_day = ["task_id", "reference_date", "job_id"]
+    run_day = ["geo_value", "reference_date", "disease", "production_date", "truth"]
+
+    def score(part: DataFrame, spread: bool) -> DataFrame:
+        if spread:
+            return _crps(part.join(targets, task_day), run_day, spread)
+        # The targets count too, so that no task has to hash more than a bounded number of them.
+        dealt = in_bounded_tasks(part, task_day, part.count() + n_targets)
+        return _crps(dealt.join(targets.hint("shuffle_hash"), task_day), [*run_day, *TASK_KEY], spread)
+
+    draws = finite_draws(samples, NOWCAST).drop(*SERIES_KEY)
+    # Tasks that share a series and week are scored as one, and the join does not bring those together.
+    pooled = runs.groupBy(*RUN_KEY).count().where(F.col("count") > 1)
+    if n_targets <= BROADCAST_ROWS.of(samples.sparkSession) or not pooled.isEmpty():
+        return score(draws, spread=True)
+    return by_group_size(draws, task_day, score)
+
+
+def _crps(draws: DataFrame, keys: Sequence[str], spread: bool) -> DataFrame:
+    """The score of each group of draws that have their ``truth`` beside them."""
+    errors = draws.select(*keys, "_draw", (F.col("value") - F.col("truth")).alias("amount"), F.lit(1).alias("weight"))
+    # Equal errors may come in any order. The draw's number only lets a range end among them.
+    order = ["amount", "_draw"] if spread else ["amount"]
     n = F.col("n")
     half_mean_gap = (2 * F.col("rank_sum") - (n - 1) * F.col("amount")) / n / n
-    return rank_sums(errors, keys, ["amount", "_draw"]).select(
+    return rank_sums(errors, keys, order, spread=spread).select(
         *RUN_KEY, "reference_date", "truth", n.alias("n_values"), (F.col("absolute") / n - half_mean_gap).alias("crps")
     )

@@ -42,14 +42,15 @@ def by_group_size(
     return in_one_task.unionByName(compute(join_null_safe(rows, large, keys, "left_semi"), True))
 
 
-def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """Deal small groups out whole, to so many tasks that each gets about as many rows as one group may have.
 
     Spark sizes tasks by compressed bytes, up to a fixed number of them, so what each has to sort grows with the table.
-    Counting runs a job, so pass rows that are cheap to read again.
+    Counting runs a job, so pass rows that are cheap to read again, or the number of rows that the tasks will hold.
     """
     spark = rows.sparkSession
-    n_tasks = max(math.ceil(rows.count() / GROUP_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
+    n_rows = rows.count() if n_rows is None else n_rows
+    n_tasks = max(math.ceil(n_rows / GROUP_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
     return rows.repartition(n_tasks, *keys)
 
 
@@ -94,16 +95,27 @@ def _accumulate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weig
     )
 
 
-def rank_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], owner: Sequence[str] = ()) -> DataFrame:
+def rank_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], owner: Sequence[str] = (), spread: bool = True
+) -> DataFrame:
     """Statistics over all pairs of a group's rows, from one shuffle and no pairs, for groups of any size.
 
     Each row has an ``amount`` and a whole-number ``weight``, and its rank is the weight of the group's rows before
     it in ``order``. Per group and ``owner`` this gives the number of rows ``n``, their ``amount`` and its
     ``absolute`` total, the ``rank_sum`` of amount times rank, and the whole group's ``weight_total``.
 
-    The rows are dealt into ranges, which may end in the middle of a group, and are ranked within them. What the
-    earlier ranges add to the ranks is then made up for on the sums alone.
+    With ``spread`` the rows are dealt into ranges, which may end in the middle of a group, and are ranked within them.
+    What the earlier ranges add to the ranks is then made up for on the sums alone. Without it each group is ranked in
+    one task, and rows that were already dealt out by some of the ``keys`` are not shuffled again.
     """
+    amount = F.col("amount")
+    sums = {"n": F.lit(1), "amount": amount, "absolute": F.abs(amount), "rank_sum": amount * F.col("_rank")}
+    totals = [F.sum(term).alias(name) for name, term in sums.items()]
+    if not spread:
+        counted = _accumulate(rows, keys, order, ["weight"])
+        ranked = counted.withColumn("_rank", F.col("weight_through") - F.col("weight"))
+        return ranked.groupBy(*keys, *owner).agg(F.max("weight_total").alias("weight_total"), *totals)
+
     count_before = F.arrow_udf(kernels.weight_before, "long").asNondeterministic()
     ranked = (
         rows.repartitionByRange(*keys, *order)
@@ -111,11 +123,8 @@ def rank_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], owner:
         .withColumn("_rank", count_before(F.xxhash64(*keys), F.col("weight").cast("long")))
         .withColumn("_range", F.spark_partition_id())
     )
-    amount, range_keys = F.col("amount"), [*keys, "_range"]
-    sums = {"n": F.lit(1), "amount": amount, "absolute": F.abs(amount), "rank_sum": amount * F.col("_rank")}
-    partial = ranked.groupBy(*range_keys, *owner).agg(
-        F.sum("weight").alias("weight"), *[F.sum(term).alias(name) for name, term in sums.items()]
-    )
+    range_keys = [*keys, "_range"]
+    partial = ranked.groupBy(*range_keys, *owner).agg(F.sum("weight").alias("weight"), *totals)
     # The checkpoint pins the ranges, since their sums are read twice.
     partial = materialize(partial)
     weights = partial.groupBy(*range_keys).agg(F.sum("weight").alias("weight"))
