@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
-from trendspark.operators import ordering, posterior
+from trendspark.operators import ordering, posterior, quantiles
 from trendspark.operators.joins import broadcast_if_small
 from trendspark.operators.quantiles import exact_quantiles
 from trendspark.plans.catalog import QUERIES
@@ -63,6 +63,30 @@ def test_a_large_split_is_dealt_out_before_its_values_are_collected(spark, confi
     assert offsets == (1.5,) * 2000 and 4 * np.bincount(tasks).max() <= 2 * 200
 
 
+def test_a_key_enters_the_shuffle_once_per_batch_and_not_with_every_value(spark, configure, monkeypatch):
+    def watched(rows, *arguments):
+        n_shuffled.append(rows.count())
+        return ordering.in_bounded_tasks(rows, *arguments)
+
+    n_shuffled = []
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1000})
+    monkeypatch.setattr(quantiles, "in_bounded_tasks", watched)
+    values = spark.range(8000, numPartitions=1).selectExpr("id % 10 AS key", "double(id) AS value")
+    medians = exact_quantiles(values, ["key"], "value", {"median": 0.5})
+    assert_same_rows(medians, [(key, 800, 3995.0 + key) for key in range(10)])
+    assert n_shuffled == [8 * 10]
+
+
+@pytest.mark.parametrize("batch_rows", [1, 4, 1000])
+def test_quantiles_do_not_depend_on_where_batches_end(table, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    keys = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), (None, None)]
+    rows = [(*key, value) for value in (4.0, 1.0, None, 1.0, 2.0) for key in keys] + [("no", "value", None)]
+    values = table("one string, other string, value double", *rows).coalesce(1)
+    medians = exact_quantiles(values, ["one", "other"], "value", {"median": 0.5})
+    assert_same_rows(medians, [*[(*key, 4, 1.5) for key in keys], ("no", "value", 0, None)])
+
+
 def test_summaries_keep_null_keys_and_repeats_and_skip_unusable_draws(table):
     draws = {"repeated": [1.0, 1.0, 4.0, None, math.nan], None: [2.0], "unusable": [None, math.inf]}
     rows = [("job", task, None, None, value) for task, values in draws.items() for value in values]

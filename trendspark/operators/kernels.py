@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # These functions travel with the tasks, so executors do not need this package installed.
@@ -24,6 +25,14 @@ def weight_before(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
         yield pa.array(before)
 
 
+def values_of_key(values: pa.Array, *keys: pa.Array) -> pa.Array:
+    """For the first row of each key in a batch, the list of that key's values in the batch. Other rows get null."""
+    named = {f"key_{number}": key for number, key in enumerate(keys)}
+    rows = pa.table({**named, "value": values, "row": np.arange(len(values))})
+    groups = rows.group_by(list(named), use_threads=False).aggregate([("value", "list"), ("row", "min")])
+    return groups["value_list"].take(pc.index_in(rows["row"], groups["row_min"])).combine_chunks()
+
+
 def on_edges(kernel, keys):
     """Make a block kernel fit ``applyInPandas``: its rows get the key of the graph that the block is part of."""
     return lambda key, edges: kernel(edges).assign(**dict(zip(keys, key)))

@@ -4,8 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trendspark.functions.numbers import interpolate, quantile_position, sorted_quantile
+from trendspark.operators import kernels
 from trendspark.operators.joins import as_lookup, join_null_safe
 from trendspark.operators.ordering import by_group_size, in_bounded_tasks, running_totals
 from trendspark.settings import GROUP_ROWS
@@ -26,7 +28,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, probabili
 
 def _from_sorted_lists(values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
     # To collect lists Spark sorts all rows of a task. Before the shuffle those would be a whole split of the scan.
-    lists = in_bounded_tasks(values, keys).groupBy(*keys).agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
+    pieces = in_bounded_tasks(_listed_by_batch(values, keys), keys, values.count())
+    whole = F.array_compact(F.flatten(F.collect_list("_values")))
+    lists = pieces.groupBy(*keys).agg(F.sort_array(whole).alias("_sorted"))
     return lists.select(
         *keys,
         F.size("_sorted").cast("bigint").alias("n_values"),
@@ -34,6 +38,16 @@ def _from_sorted_lists(values: DataFrame, keys: Sequence[str], probabilities: Ma
     )
 
 
+def _listed_by_batch(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for each key in each Arrow batch, with its ``_values`` there.
+
+    A task that writes to hundreds of shuffle partitions holds all its rows, and spills what does not fit. Keys are most
+    of those bytes, so they are sent once per batch and not with every value.
+    """
+    listed = F.arrow_udf(kernels.values_of_key, ArrayType(values.schema["_value"].dataType)).asNondeterministic()
+    return values.select(*keys, listed("_value", *keys).alias("_values")).where(F.col("_values").isNotNull())
+
+
 def _from_running_counts(values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
     blurred = _blur_away_from(values, keys, probabilities.values()).withColumn("n", F.lit(1))
     counted = running_totals(blurred, keys, ["_value", "_side"], ["n"], spread=True)
