@@ -1,8 +1,10 @@
 """A release handles its large inputs no more often than it must, and publishes the same for it."""
 
 import math
+import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from tests.model_output import WINDOW, write_task
 from tests.support import assert_same_rows, day, rows_of
 from trendspark.jobs import merge
 from trendspark.jobs.release import ReleaseRequest, read_trends, release_inventory, run_release
-from trendspark.jobs.report import publish_report, read_report_table
+from trendspark.jobs.report import REPORT_TABLES, publish_report, read_report_table
 from trendspark.operators.trends import row_tallies
 from trendspark.settings import SCANNED_FILES
+from trendspark.sources import sinks
+from trendspark.sources.locations import safe_name
 from trendspark.sources.model_store import FileStore
 from trendspark.sources.schemas import VISIT_SNAPSHOTS
-from trendspark.sources.sinks import read_output
+from trendspark.sources.sinks import publish_each, read_output, writer
 from trendspark.sources.small_files import counted_rows
 from trendspark.vocabulary import DISEASES, VISIT_METRIC
 
@@ -80,3 +84,31 @@ def test_charts_end_with_the_last_visits_for_any_disease_even_one_not_reported(b
         assert problems == ["There is no snapshot of 2025-01-22"]
         assert set(rows_of(read_report_table(release.report, "intervals"), "reference_date")) == {(day(27),)}
         assert set(rows_of(read_report_table(release.report, "ribbons"), "x")) == {(day(27),)}
+
+
+def test_report_rows_are_written_without_encoding_or_comparing_their_disease(build, table, tmp_path, monkeypatch):
+    def watched(rows, name):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return writer(rows, name)
+
+    write_task(tmp_path / "store", "job", "AA")
+    plans, release = [], build()
+    monkeypatch.setattr(sinks, "writer", watched)
+    publish_report(release, table(VISIT_SNAPSHOTS))
+    assert len(plans) == len(REPORT_TABLES)
+    for plan in plans:
+        assert "base64" not in plan and "disease" not in re.match("Sort .*", plan)[0]
+
+
+@pytest.mark.parametrize("only", [["b/é", "", "absent", "b/é"], ["1"], []])
+def test_listed_outputs_get_all_their_rows_in_order_and_no_others(table, root, tmp_path, only):
+    def target_of(key):
+        return root / f"of_{safe_name(key)}.parquet"
+
+    keys = ["", "1", "b/é", None]
+    rows = table("key string, value int", *[(key, value) for value in (2, None, 1, 2) for key in keys])
+    written = publish_each(rows, "key", root, target_of, order_by=["value", "key"], only=only).written
+    assert written.keys() == {*only} - {"absent"}
+    for key, target in written.items():
+        stored = pq.read_table(sorted((tmp_path / target.name).glob("part-*")))
+        assert stored.to_pydict() == {"key": [key] * 4, "value": [None, 1, 2, 2]}

@@ -242,8 +242,6 @@ def _write_tables(inputs: review.ReviewInputs, runs: DataFrame, folder: Location
 
 
 def _publish_table(rows: DataFrame, folder: Location, table: str, diseases: Sequence[str], **options) -> Published:
-    typed = rows.where(F.col("disease").isin(*diseases)).select(
-        *[F.col(name).cast(kind) for name, kind in _COLUMNS[table].items()]
-    )
-    order = _ORDERS.get(table, _BY_PLACE_AND_DATE)
-    return publish_each(typed, "disease", folder, partial(report_table, folder, table), order_by=order, **options)
+    typed = rows.select(*[F.col(name).cast(kind) for name, kind in _COLUMNS[table].items()])
+    order, target_of = _ORDERS.get(table, _BY_PLACE_AND_DATE), partial(report_table, folder, table)
+    return publish_each(typed, "disease", folder, target_of, order_by=order, only=diseases, **options)

@@ -101,6 +101,7 @@ def publish_each(
     overwrite: bool = False,
     skip_existing: bool = False,
     even_if_empty: Iterable[str] = (),
+    only: Sequence[str] | None = None,
 ) -> Published:
     """Write one ordered output per value of a text column, all in a single pass over ``rows``.
 
@@ -108,13 +109,23 @@ def publish_each(
     large output is written by many tasks and its part files are in order. Without ``overwrite`` an existing
     output is an error, or with ``skip_existing`` is reported and stays. A value without rows is published
     only if it is among ``even_if_empty``.
+
+    If ``only`` a few values are wanted, list them. Rows then carry a value's place in that list, which is much cheaper
+    to make and to sort by than its encoded text.
     """
+    if only is None:
+        name, value_of = _encoded(column), _decoded
+    else:
+        rows = rows.where(F.col(column).isin(*only))
+        name = F.array_position(F.lit([*only]).cast("array<string>"), F.col(column))
+        value_of = {str(place): value for place, value in enumerate(only, 1)}.get
+    order_by = [key for key in order_by if key != column]
     # Spark computes the rows twice to find the ranges, so the folders' names are only added after the shuffle.
     spread = rows.repartitionByRange(column, *order_by)
-    ordered = spread.withColumn(_PART, _encoded(column)).sortWithinPartitions(_PART, *order_by)
+    ordered = spread.withColumn(_PART, name).sortWithinPartitions(_PART, *order_by)
     with root.staging() as staging:
         writer(ordered, target_of("any").name).partitionBy(_PART).save(staging.uri)
-        parts = {_decoded(part.name.removeprefix(f"{_PART}=")): part for part in staging.children()}
+        parts = {value_of(part.name.removeprefix(f"{_PART}=")): part for part in staging.children()}
         for number, value in enumerate(even_if_empty):
             parts.setdefault(value, staging / f"empty-{number}")
         targets = {value: target_of(value) for value in parts}
